@@ -59,6 +59,12 @@ def to_milliseconds(seconds: ColumnOrName) -> Column:
     return F.round(finite_or_null(seconds) * 1000)
 
 
+def clamp(value: ColumnOrName, low: float, high: float) -> Column:
+    """The value held within bounds. Null stays null, and NaN becomes the upper bound."""
+    value = as_column(value)
+    return F.when(value < low, low).when(value > high, high).otherwise(value)
+
+
 def percent_over(value: ColumnOrName, base: ColumnOrName) -> Column:
     """By how many percent ``value`` exceeds ``base``."""
     return (F.try_divide(value, base) - 1) * 100
