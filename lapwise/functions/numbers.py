@@ -41,14 +41,21 @@ def positive_or_null(value: ColumnOrName) -> Column:
     return F.when((value > 0) & (value < math.inf), value)
 
 
-def is_decimal_text(text: ColumnOrName) -> Column:
-    """Whether text is ASCII digits with an optional sign, point and exponent, outer white space aside."""
-    return as_column(text).cast("string").rlike(_DECIMAL_TEXT)
+def parse_decimal(text: ColumnOrName) -> Column:
+    """The number that ASCII digits with an optional sign, point and exponent spell, outer white space aside.
+
+    Anything else gives null, and a number too large for a double gives infinity.
+    """
+    text = as_column(text).cast("string")
+    # Nearly all values start with 1 to 9 and end in a digit. None of the cast's extra forms does, so these
+    # skip the pattern, which costs more than reading and casting them together.
+    is_plain = (text >= "1") & (text < ":") & F.substring(text, -1, 1).between("0", "9")
+    return F.when(is_plain | text.rlike(_DECIMAL_TEXT), text.try_cast("double"))
 
 
 def parse_number(text: ColumnOrName) -> Column:
     """The finite decimal number that the text spells, or null for anything else."""
-    return F.when(is_decimal_text(text), finite_or_null(as_column(text).try_cast("double")))
+    return finite_or_null(parse_decimal(text))
 
 
 def to_milliseconds(seconds: ColumnOrName) -> Column:

@@ -87,9 +87,10 @@ def _residuals(tagged_laps: DataFrame) -> DataFrame:
         .agg(F.percentile_approx(time - F.col("trend_s"), 0.5).alias("field_loss_s"), F.count("trend_s").alias("cars"))
         .where(F.col("cars") >= MIN_FIELD)
     )
-    expected = F.col("trend_s") + F.coalesce("field_loss_s", F.lit(0.0))
+    # A slow lap of the whole field, as in a shower or an unrecorded yellow, excuses a car but asks nothing of it.
+    excused = F.greatest(F.least(time - F.col("trend_s"), F.coalesce("field_loss_s", F.lit(0.0))), F.lit(0.0))
     return (
         laps.join(track, ["race_id", "lap"], "left")
-        .withColumn("expected_lap_s", F.when(expected > 0, expected))
+        .withColumn("expected_lap_s", F.when(F.col("trend_s") > 0, F.col("trend_s") + excused))
         .withColumn("residual_s", time - F.col("expected_lap_s"))
     )

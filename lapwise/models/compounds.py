@@ -1,67 +1,95 @@
 """Recognise a tyre compound from how a stint went, to fill in those that were not recorded."""
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.functions.numbers import clamp
 from lapwise.functions.tyres import DRY_COMPOUNDS, UNKNOWN_COMPOUND, WET_COMPOUNDS, offered_compounds
 from lapwise.keys import DRIVE, STINT
-from lapwise.models.learning import FORECAST_SEASON, feature_vector
+from lapwise.models.learning import FORECAST_SEASON, feature_array, with_probability
 from lapwise.models.stint_types import MAX_WEAR_RATE
 from lapwise.operators.races import with_race
 from lapwise.sources.workspace import materialize
 
 LABELS = [*DRY_COMPOUNDS, *WET_COMPOUNDS]
 
-_MAX_PACE_GAP = 0.15
-_RIDGE = 1e-3
+# What a compound is within its race's offer.
+_ROLES = ["hardest", "middle", "softest", *WET_COMPOUNDS]
+# Bounds that keep a stint spoilt by rain or damage from outweighing the others.
+_DRY_WEAR = (-0.03, 0.25)
+_MAX_GAP_S = 1.5
+_MAX_GAP_SHARE = 0.15
 
 
 def missing_compound_guess(stints: DataFrame, races: DataFrame, season: int = FORECAST_SEASON) -> DataFrame:
     """Guess the compound of every stint that lacks one and, as a check, of the labelled stints of ``season``.
 
-    A multinomial logistic regression learns from the labelled stints of earlier seasons. It sees which compounds
-    a race offered, and a stint's wear, length and pace both as they are and against the rest of the race. It
-    never sees a compound recorded in that race.
+    Softer tyres are faster, wear more and are changed sooner, but only compared with the other tyres of the same
+    day. So a logistic regression, trained on earlier seasons, scores each compound that the race offered by its
+    role in the offer and by how the stint compares with the rest of its drive and race. It never sees a compound
+    recorded in that race.
     """
-    drive = Window.partitionBy(*DRIVE)
-    pace = F.log(F.col("base_pace") + F.col("deg_rate") * (F.col("fit_laps") + 1) / 2)
-    shapes = materialize(
-        stints.select(
-            *STINT,
-            *("compound", "is_last", "start_lap"),
-            clamp("deg_rate", -MAX_WEAR_RATE, MAX_WEAR_RATE).alias("wear"),
-            F.log("total_laps").alias("length"),
-            clamp(pace - F.avg(pace).over(drive), -_MAX_PACE_GAP, _MAX_PACE_GAP).alias("pace"),
-        )
+    is_labelled = F.col("compound").isin(LABELS)
+    is_asked = (F.col("compound") == UNKNOWN_COMPOUND) | (is_labelled & (F.col("season") == season))
+    candidates = _candidates(_describe(stints, races))
+    training = candidates.where(is_labelled & (F.col("season") < season)).withColumns(
+        {"trials": F.lit(1), "events": (F.col("candidate") == F.col("compound")).cast("int")}
     )
-    fields = shapes.groupBy("race_id").agg(
-        F.avg(F.greatest("wear", F.lit(0.0))).alias("race_wear"), F.avg("length").alias("race_length")
+    best = F.max(F.when(F.col("chance").isNotNull(), F.struct("chance", "candidate")))
+    return (
+        with_probability(training, candidates.where(is_asked), "chance")
+        .groupBy(*STINT, "compound")
+        .agg(best.candidate.alias("guessed_compound"))
     )
-    wear, length, offer = F.col("wear"), F.col("length"), F.col("offer")
-    features = [
-        *(F.array_contains(offer, compound) for compound in DRY_COMPOUNDS),
-        *(wear, F.abs(wear), wear * wear, F.col("race_wear"), wear / (F.col("race_wear") + 0.05)),
-        *(length, length - F.col("race_length"), F.col("pace")),
-        *(F.col("stint_no") == 1, F.col("is_last"), clamp(F.try_divide("start_lap", "nolapsplanned"), 0, 1)),
+
+
+def _describe(stints: DataFrame, races: DataFrame) -> DataFrame:
+    def within_drive(value: Column) -> Column:
+        return value - F.avg(value).over(Window.partitionBy(*DRIVE))
+
+    length, mean_lap = F.log("total_laps"), F.col("base_pace") + F.col("deg_rate") * (F.col("fit_laps") + 1) / 2
+    in_drive = {
+        "drive_wear": within_drive(clamp("deg_rate", *_DRY_WEAR)),
+        "drive_length": within_drive(length),
+        "drive_pace": clamp(within_drive(mean_lap), -_MAX_GAP_S, _MAX_GAP_S),
+        "drive_fresh_pace": clamp(within_drive(F.col("base_pace")), -_MAX_GAP_S, _MAX_GAP_S),
+        "drive_fuel": within_drive(F.col("start_lap") + F.col("total_laps") / 2),
+        "is_first": F.col("stint_no") == 1,
+        "is_last": F.col("is_last"),
+    }
+    own = {"wear": clamp("deg_rate", -MAX_WEAR_RATE, MAX_WEAR_RATE), "length": length, "pace": mean_lap}
+    shapes = materialize(stints.withColumns(in_drive | own).select(*STINT, "compound", *in_drive, *own))
+    fields = shapes.groupBy("race_id").agg(*(F.percentile_approx(name, 0.5).alias(f"race_{name}") for name in own))
+
+    wear, race_wear = F.col("wear"), F.col("race_wear")
+    relative_wear = clamp((wear - race_wear) / (F.greatest(race_wear, F.lit(0.0)) + 0.05), -1, 1)
+    in_race = [
+        relative_wear,
+        relative_wear * relative_wear,
+        F.col("length") - F.col("race_length"),
+        clamp(F.try_divide("pace", "race_pace") - 1, -_MAX_GAP_SHARE, _MAX_GAP_SHARE),
     ]
-    context = with_race(fields, races, "season", "nolapsplanned", offered_compounds().alias("offer"))
-    described = materialize(
-        shapes.join(context, "race_id").select(
-            *STINT,
-            "compound",
-            "season",
-            (F.array_position(F.lit(LABELS), F.col("compound")) - 1).alias("label"),
-            feature_vector(features).alias("features"),
-        )
+    return shapes.join(with_race(fields, races, "season", "availablecompounds"), "race_id").withColumn(
+        "shape", feature_array([F.lit(1), wear, F.abs(wear), *map(F.col, in_drive), *in_race])
     )
 
-    is_labelled = F.col("label") >= 0
-    training = described.where(is_labelled & (F.col("season") < season))
-    asked = described.where((F.col("compound") == UNKNOWN_COMPOUND) | (is_labelled & (F.col("season") == season)))
-    if training.isEmpty():
-        return asked.select(*STINT, "compound", F.lit(None).cast("string").alias("guessed_compound"))
-    model = LogisticRegression(family="multinomial", regParam=_RIDGE, maxIter=40, tol=1e-4).fit(training)
-    guess = F.get(F.lit(LABELS), F.col("prediction").cast("int"))
-    return model.transform(asked).select(*STINT, "compound", guess.alias("guessed_compound"))
+
+def _candidates(described: DataFrame) -> DataFrame:
+    """One row per stint and compound on offer. Without a usable offer, every compound is a candidate."""
+    listed = F.array_intersect(F.lit(LABELS), offered_compounds())
+    dry, candidate = F.array_except("offer", F.lit(list(WET_COMPOUNDS))), F.col("candidate")
+    role = (
+        F.when(candidate.isin(*WET_COMPOUNDS), candidate)
+        .when(candidate == F.array_min(dry), "hardest")
+        .when(candidate == F.array_max(dry), "softest")
+        .otherwise("middle")
+    )
+    # Each role has its own block of features, and so its own coefficients.
+    blank = F.array_repeat(F.lit(0.0), F.size("shape"))
+    blocks = [F.when(F.col("role") == name, F.col("shape")).otherwise(blank) for name in _ROLES]
+    return (
+        described.withColumn("offer", F.when(F.array_size(listed) > 0, listed).otherwise(F.lit(LABELS)))
+        .withColumn("candidate", F.explode("offer"))
+        .withColumn("role", role)
+        .withColumn("features", F.concat(*blocks))
+    )

@@ -1,13 +1,12 @@
 """Forecast a season's racing lap times from qualifying, the circuit and the tyres."""
 
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.functions.numbers import clamp, positive_or_null
 from lapwise.functions.tyres import DRY_COMPOUNDS, WET_COMPOUNDS
 from lapwise.keys import DRIVE, LAP
-from lapwise.models.learning import FORECAST_SEASON, feature_vector, one_hot
+from lapwise.models.learning import FORECAST_SEASON, feature_array, fit_linear, one_hot
 from lapwise.operators.pace import best_qualifying_laps
 from lapwise.operators.races import race_details
 from lapwise.scaling.joins import join_per_drive
@@ -17,7 +16,6 @@ from lapwise.sources.workspace import materialize
 _MAX_LAP_DEVIATION = 0.25
 _MAX_QUALIFYING_GAP = 0.1
 _MAX_LAPS = 100
-_RIDGE = 1e-6
 
 
 def lap_time_forecast(
@@ -29,7 +27,7 @@ def lap_time_forecast(
     regression on the log scale then moves the baseline by qualifying pace, tyres and fuel load. Whatever is
     unknown about a lap simply moves nothing.
     """
-    typical = F.percentile("lap_time_s", 0.5).over(Window.partitionBy(*DRIVE))
+    typical = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lap_time_s)").over(Window.partitionBy(*DRIVE))
     laps = materialize(
         green.where(F.col("season") <= season).select(
             *LAP, "driver_id", "season", "lap_time_s", "compound", "tireage", typical.alias("typical_s")
@@ -43,11 +41,12 @@ def lap_time_forecast(
 
     described = join_per_drive(laps, optional=[materialize(baselines), best_laps]).withColumn("features", _features())
     training = described.where(is_past & (F.abs(_log_ratio("lap_time_s", "typical_s")) <= _MAX_LAP_DEVIATION))
-    model = LinearRegression(solver="normal", regParam=_RIDGE).fit(
-        training.withColumn("label", clamp(_log_ratio("lap_time_s", "baseline_s"), -1, 1))
+    model = fit_linear(training.withColumn("label", clamp(_log_ratio("lap_time_s", "baseline_s"), -1, 1)))
+    return (
+        described.where(~is_past)
+        .withColumn("shift", model.score("features"))
+        .select(*result, (F.col("baseline_s") * F.exp(clamp("shift", -1, 1))).alias("pred_lap_s"))
     )
-    forecast = F.col("baseline_s") * F.exp(clamp("prediction", -1, 1))
-    return model.transform(described.where(~is_past)).select(*result, forecast.alias("pred_lap_s"))
 
 
 def _race_baselines(past_laps: DataFrame, races: DataFrame, best_laps: DataFrame) -> DataFrame | None:
@@ -69,7 +68,7 @@ def _race_baselines(past_laps: DataFrame, races: DataFrame, best_laps: DataFrame
 def _features() -> Column:
     compounds = one_hot("compound", DRY_COMPOUNDS + WET_COMPOUNDS)
     age = clamp("tireage", 0, _MAX_LAPS)
-    return feature_vector(
+    return feature_array(
         [
             F.isnull("field_quali_s"),
             clamp(_log_ratio("field_quali_s", "baseline_s"), -1, 1),

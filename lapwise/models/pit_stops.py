@@ -1,73 +1,81 @@
 """Give each lap its chance of ending in the pits, from what is known when the lap begins."""
 
-from pyspark.ml.feature import FeatureHasher
+from itertools import accumulate
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.functions.numbers import clamp
-from lapwise.functions.tyres import WET_COMPOUNDS, offered_compounds
+from lapwise.functions.tyres import DRY_COMPOUNDS, WET_COMPOUNDS
 from lapwise.keys import DRIVE, LAP
-from lapwise.models.learning import FORECAST_SEASON, with_probability
+from lapwise.models.learning import FORECAST_SEASON, fit_logistic, probability
 from lapwise.operators.races import race_details
 
 # Drivers react to a yellow phase within this many laps of its start.
 _REACTION_LAPS = 3
-_HASHED_FEATURES = 1024
+
+
+class _Fact(NamedTuple):
+    """Something known about a lap, as a level from 0 to ``levels - 1``."""
+
+    level: Column
+    levels: int
 
 
 def race_context(races: DataFrame, phases: DataFrame) -> list[DataFrame]:
     """The per-race tables that :func:`pit_stop_forecast` needs attached to its laps."""
     starts = phases.groupBy("race_id").agg(F.collect_set(F.struct("startlap", "type")).alias("phase_starts"))
-    return [race_details(races, "nolapsplanned", offered_compounds().alias("offer")), starts]
+    return [race_details(races, "nolapsplanned"), starts]
 
 
 def pit_stop_forecast(laps: DataFrame, season: int = FORECAST_SEASON) -> DataFrame:
     """Add ``pit_probability`` to the clean laps of ``season``, learning only from those of earlier seasons.
 
-    A lap's situation is a handful of coarse facts. Training laps are totalled per situation, so the logistic
-    regression iterates over a table of bounded size however many laps there are.
+    A lap's situation is a handful of coarse facts, and a logistic regression gives each level of each fact a
+    weight. Training laps are totalled per situation first, so the fit iterates over a table of bounded size
+    however many laps there are.
     """
     facts = _situation()
-    described = laps.where(F.col("season") <= season).withColumns(facts)
-    training = (
-        described.where(F.col("season") < season)
-        .groupBy(*facts)
+    *offsets, width = accumulate((fact.levels for fact in facts.values()), initial=0)
+    flags = {name: fact.level + offset for (name, fact), offset in zip(facts.items(), offsets)}
+    one_hot = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: i.isin(*map(F.col, flags)).cast("double"))
+    model = fit_logistic(
+        laps.where(F.col("season") < season)
+        .withColumns(flags)
+        .groupBy(*flags)
         .agg(F.count("*").alias("trials"), F.count_if("is_pit").alias("events"))
+        .withColumn("features", one_hot)
     )
-    scored = with_probability(
-        _with_features(training), _with_features(described.where(F.col("season") == season)), "pit_probability"
-    )
-    return scored.select(*LAP, "driver_id", "is_pit", "pit_probability")
+    chance = probability(model.score_flags(list(flags.values()))) if model else F.lit(None).cast("double")
+    return laps.where(F.col("season") == season).select(*LAP, "driver_id", "is_pit", chance.alias("pit_probability"))
 
 
-def _situation() -> dict[str, Column]:
+def _situation() -> dict[str, _Fact]:
     # A range frame, unlike a row frame, also hides a second record of the same lap.
     earlier_laps = Window.partitionBy(*DRIVE).orderBy("lap").rangeBetween(Window.unboundedPreceding, -1)
     lap, planned = F.col("lap"), F.when(F.col("nolapsplanned") > 0, F.col("nolapsplanned"))
     changed_tyres = F.col("is_pit") | (F.col("nextcompound") != "")
     last_change = F.coalesce(F.max(F.when(changed_tyres, lap)).over(earlier_laps), F.lit(0))
-    age = F.coalesce(F.when(F.col("tireage") >= 0, F.col("tireage")), lap - last_change)
     recent = F.array_max(F.filter("phase_starts", lambda phase: phase.startlap.between(lap - _REACTION_LAPS, lap - 1)))
-    softness = F.least(F.array_position("offer", F.col("compound")), F.lit(4))
+    compounds = [*DRY_COMPOUNDS, *WET_COMPOUNDS]
+
+    progress = _banded(lap / planned * 16, 16)
+    stops = _banded(F.count_if(changed_tyres).over(earlier_laps), 2)
     return {
-        "progress": F.floor(clamp(lap / planned, 0, 1) * 16),
-        "wear": F.floor(clamp(age / planned, 0, 0.75) * 16),
-        "age": F.floor(clamp(age, 0, 40) / 4),
-        "stops": F.least(F.count_if(changed_tyres).over(earlier_laps), F.lit(3)),
-        "tyre": F.when(F.col("compound").isin(*WET_COMPOUNDS), -1).otherwise(softness),
-        "yellow": (lap - recent.startlap) * F.when(recent.type == "SC", 1).otherwise(-1),
+        "progress": progress,
+        "progress_by_stops": _crossed(progress, stops),
+        "wear": _banded(F.coalesce("tireage", lap - last_change) / planned * 16, 12),
+        "tyre": _banded(F.array_position(F.lit(compounds), F.col("compound")), len(compounds)),
+        "distance": _banded(planned / 10, 8),
+        "yellow": _crossed(_banded(lap - recent.startlap, _REACTION_LAPS), _banded((recent.type == "SC").cast("int"), 1)),
     }
 
 
-def _with_features(situations: DataFrame) -> DataFrame:
-    crosses = [
-        *([name] for name in ("progress", "wear", "age", "stops", "tyre", "yellow")),
-        ["progress", "stops"],
-        ["wear", "stops"],
-        ["wear", "tyre"],
-    ]
-    terms = {
-        "_by_".join(["term", *names]): F.format_string("/".join(["%s"] * len(names)), *names) for names in crosses
-    }
-    hasher = FeatureHasher(inputCols=list(terms), outputCol="features", numFeatures=_HASHED_FEATURES)
-    return hasher.transform(situations.withColumns(terms))
+def _banded(value: Column, top: int) -> _Fact:
+    """Whole-number bands from 0 to ``top``, and one more for null."""
+    return _Fact(F.coalesce(F.floor(clamp(value, 0, top)), F.lit(top + 1)).cast("int"), top + 2)
+
+
+def _crossed(first: _Fact, second: _Fact) -> _Fact:
+    return _Fact(first.level * second.levels + second.level, first.levels * second.levels)

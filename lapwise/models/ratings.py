@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapwise.models.learning import probability
 from lapwise.operators.results import FINISHED
 from lapwise.operators.teammates import teammate_pairs
 from lapwise.scaling.descent import minimise
@@ -28,19 +29,18 @@ def teammate_ratings(starters: DataFrame, tolerance: float = STRENGTH_TOLERANCE)
         .agg(F.count("*").alias("duels"), F.count_if(place_a < place_b).alias("wins_a"))
     )
     duels, wins_a = F.col("duels"), F.col("wins_a")
+    chance_a = probability(F.col("rating_a") - F.col("rating_b"))
+    shortfall_a, curvature = duels * chance_a - wins_a, duels * chance_a * (1 - chance_a)
+    both_sides = F.inline(
+        F.array(
+            F.struct(F.col("id_a").alias("id"), shortfall_a.alias("slope"), curvature.alias("curvature")),
+            F.struct(F.col("id_b").alias("id"), (-shortfall_a).alias("slope"), curvature.alias("curvature")),
+        )
+    )
 
     def slopes(ratings: DataFrame) -> DataFrame:
-        chance_a = 1 / (1 + F.exp(F.col("rating_b") - F.col("rating_a")))
-        shortfall_a, curvature = duels * chance_a - wins_a, duels * chance_a * (1 - chance_a)
-        sides = [
-            F.struct(F.col(side).alias("id"), slope.alias("slope"), curvature.alias("curvature"))
-            for side, slope in (("id_a", shortfall_a), ("id_b", -shortfall_a))
-        ]
-        return (
-            records.join(ratings.toDF("id_a", "rating_a"), "id_a")
-            .join(ratings.toDF("id_b", "rating_b"), "id_b")
-            .select(F.inline(F.array(*sides)))
-        )
+        rated = records.join(ratings.toDF("id_a", "rating_a"), "id_a").join(ratings.toDF("id_b", "rating_b"), "id_b")
+        return rated.select(both_sides)
 
     tallies = (
         records.select(F.col("id_a").alias("id"), duels, wins_a.alias("wins"))
@@ -60,13 +60,13 @@ def driver_race_effects(pace: DataFrame, tolerance: float = PACE_TOLERANCE) -> D
     with few races towards 1. Given the drivers, the best race effect is a plain mean, so only they are unknowns.
     """
     drives = materialize(pace.select("race_id", F.col("driver_id").alias("id"), F.log("median_lap_s").alias("pace")))
+    adjusted = F.col("pace") - F.col("value")
+    per_race = [F.avg(adjusted).alias("race_effect"), (1 - 1 / F.count("*")).alias("curvature")]
+    per_drive = [F.col("id"), (F.col("race_effect") - adjusted).alias("slope"), F.col("curvature")]
 
     def slopes(effects: DataFrame) -> DataFrame:
-        adjusted = drives.join(effects, "id").withColumn("pace", F.col("pace") - F.col("value"))
-        races = adjusted.groupBy("race_id").agg(F.avg("pace").alias("race_effect"), F.count("*").alias("cars"))
-        return adjusted.join(races, "race_id").select(
-            "id", (F.col("race_effect") - F.col("pace")).alias("slope"), (1 - 1 / F.col("cars")).alias("curvature")
-        )
+        rated = drives.join(effects, "id")
+        return rated.join(rated.groupBy("race_id").agg(*per_race), "race_id").select(*per_drive)
 
     careers = drives.groupBy("id").agg(F.count("*").alias("races"))
     return careers.join(minimise(careers, slopes, tolerance), "id").select(

@@ -1,11 +1,11 @@
 """Estimate how likely each starter is to retire, from the record of their engine, team, circuit and own driving."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.functions.numbers import clamp
 from lapwise.keys import DRIVE
-from lapwise.models.learning import FORECAST_SEASON, feature_vector, with_probability
+from lapwise.models.learning import FORECAST_SEASON, feature_array, with_probability
 from lapwise.operators.races import with_race
 from lapwise.operators.results import completed_starts, is_retirement
 from lapwise.sources.workspace import materialize
@@ -48,12 +48,12 @@ def retirement_risk(
             seasons = seasons.drop("events").join(reported, ["driver_id", "season"], "left")
         described = described.join(_record(seasons, key, is_past, name), [key, "season"], "left")
     features = [*map(F.col, _RECORDS), clamp("gridposition", 0, _MAX_GRID_SLOT) / _MAX_GRID_SLOT - 0.5]
-    described = materialize(described).withColumn("features", feature_vector(features))
+    described = materialize(described).withColumn("features", feature_array(features))
     scored = with_probability(described.where(is_past), described.where(~is_past), "dnf_probability")
     return scored.select(*DRIVE, (F.col("events") == 1).alias("retired"), "dnf_probability")
 
 
-def _record(seasons: DataFrame, key: str, is_past, name: str) -> DataFrame:
+def _record(seasons: DataFrame, key: str, is_past: Column, name: str) -> DataFrame:
     """Per key and season, how far the event rate of the other past seasons lies above everybody's."""
     usable = is_past & F.col("events").between(0, F.col("trials"))
     events, trials = (F.when(usable, F.col(column)).otherwise(0) for column in ("events", "trials"))

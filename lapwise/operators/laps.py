@@ -6,7 +6,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapwise.functions.numbers import is_decimal_text, is_positive, nan_to_null, parse_number
+from lapwise.functions.numbers import is_positive, nan_to_null, parse_decimal, parse_number
 from lapwise.functions.tyres import UNKNOWN_COMPOUND, compound_name
 from lapwise.keys import DRIVE, LAP, LAP_ORDER
 from lapwise.operators.races import race_details
@@ -79,7 +79,7 @@ def laps_with_grid(laps: DataFrame, starters: DataFrame) -> DataFrame:
 def has_valid_time() -> Column:
     """Whether a stored lap's time is a finite decimal number above zero."""
     # The logarithm is null at or below zero, so one parse of the text checks both bounds.
-    return is_decimal_text("laptime") & (F.log(F.col("laptime").try_cast("double")) < math.inf)
+    return F.log(parse_decimal("laptime")) < math.inf
 
 
 def valid_laps(laps: DataFrame) -> DataFrame:

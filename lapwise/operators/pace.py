@@ -7,6 +7,7 @@ from lapwise.functions.numbers import percent_over, positive_or_null, row_no
 from lapwise.keys import DRIVE, LAP, so_far
 from lapwise.operators.laps import OPENING_LAPS, driver_laps, skip_opening_laps
 from lapwise.operators.races import with_race
+from lapwise.operators.yellows import laps_under_fcy
 from lapwise.scaling import quantiles, running
 
 TOP_DRIVERS = 4
@@ -78,8 +79,10 @@ def fastest_driver_laps(laps: DataFrame, ranking: DataFrame) -> DataFrame:
     return laps.join(compared, DRIVE).select(*LAP, "driver_id", "driver_code", "pace_rank", "lap_time_s")
 
 
-def driver_trace(laps: DataFrame, driver_code: str | None = None, ranking: DataFrame | None = None) -> DataFrame:
-    """One driver's lap trace per race, with stops and yellow phases, from laps tagged with those phases.
+def driver_trace(
+    laps: DataFrame, phases: DataFrame, driver_code: str | None = None, ranking: DataFrame | None = None
+) -> DataFrame:
+    """One driver's lap trace per race, marked with stops and yellow phases.
 
     The driver is the one with ``driver_code``, by default the race's fastest. A ``ranking`` of
     :func:`fastest_drivers` that is already at hand saves computing it.
@@ -89,7 +92,7 @@ def driver_trace(laps: DataFrame, driver_code: str | None = None, ranking: DataF
     else:
         ranking = fastest_drivers(driver_totals(laps)) if ranking is None else ranking
         trace = laps.join(ranking.where(F.col("pace_rank") == 1), DRIVE, "left_semi")
-    return trace.select(*LAP, "driver_id", "driver_code", "lap_time_s", "is_pit", "fcy_types")
+    return laps_under_fcy(trace, phases).select(*LAP, "driver_id", "driver_code", "lap_time_s", "is_pit", "fcy_types")
 
 
 def mark_outliers(laps: DataFrame, opening_laps: int = OPENING_LAPS) -> DataFrame:

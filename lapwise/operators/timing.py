@@ -23,9 +23,14 @@ def with_race_time(current: DataFrame) -> DataFrame:
     return current.withColumn("race_time_ms", F.when(unbroken, F.try_sum(usable_ms).over(up_to_here)))
 
 
+def is_timed() -> Column:
+    """Whether a lap's race time is known."""
+    return F.col("race_time_ms").isNotNull()
+
+
 def timed_laps(current: DataFrame) -> DataFrame:
     """The laps whose race time is known."""
-    return with_race_time(current).where(F.col("race_time_ms").isNotNull())
+    return with_race_time(current).where(is_timed())
 
 
 def with_gaps(timed: DataFrame) -> DataFrame:
@@ -72,12 +77,13 @@ def starting_tyre_age(current: DataFrame, starters: DataFrame) -> DataFrame:
     )
 
 
-def with_tyre_age(timed: DataFrame, starters: DataFrame) -> DataFrame:
+def with_tyre_age(current: DataFrame, starters: DataFrame) -> DataFrame:
     """Add ``tireage``: the laps since the last noted tyre change, or since the start plus the wear before it."""
     last_change = F.max(F.when(F.col("nextcompound") != "", F.col("lapno"))).over(earlier(_by_lap()))
-    worn_at_start = start_age("gridposition", F.first("compound").over(so_far(_by_lap())))
+    first_compound = F.max(F.when(F.col("lapno") == 1, F.col("compound"))).over(so_far(_by_lap()))
+    worn_at_start = start_age("gridposition", first_compound)
     return (
-        timed.join(starters.select(*DRIVE, "gridposition"), DRIVE, "left")
+        current.join(starters.select(*DRIVE, "gridposition"), DRIVE, "left")
         .withColumn("tireage", F.col("lapno") - F.coalesce(last_change, -worn_at_start))
         .drop("gridposition")
     )
@@ -131,19 +137,21 @@ def fcy_race_progress(timed: DataFrame, phases: DataFrame) -> DataFrame:
     )
 
 
-def archive_laps(timed: DataFrame, starters: DataFrame, phases: DataFrame) -> DataFrame:
-    """Timed laps in the archive's terms: seconds, positions, gaps, tyre ages and yellow-phase progress."""
+def archive_laps(laps: DataFrame, starters: DataFrame, phases: DataFrame) -> DataFrame:
+    """The timed laps of :func:`with_race_time` in the archive's terms, with times in seconds."""
     shares = {}
     for suffix, phase_type in PHASE_TYPES.items():
         of_type = F.col("type") == phase_type
         shares[f"startlapprog_{suffix}"] = F.min(F.when(of_type, F.col("start_share")))
         shares[f"endlapprog_{suffix}"] = F.max(F.when(of_type, F.col("end_share")))
     yellows = (
-        fcy_lap_progress(timed, phases).groupBy(*FEED_LAP).agg(*(share.alias(name) for name, share in shares.items()))
+        fcy_lap_progress(laps.where(is_timed()), phases)
+        .groupBy(*FEED_LAP)
+        .agg(*(share.alias(name) for name, share in shares.items()))
     )
     seconds = {"laptime": "laptime_ms", "racetime": "race_time_ms", "gap": "gap_ms", "interval": "interval_ms"}
     return (
-        with_gaps(with_tyre_age(timed, starters).drop("msg_id", "crossed_at"))
+        with_gaps(with_tyre_age(laps, starters).where(is_timed()).drop("msg_id", "crossed_at"))
         .join(yellows, FEED_LAP, "left")
         .select(
             *STORED_LAP,

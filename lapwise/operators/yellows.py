@@ -7,7 +7,6 @@ from lapwise.functions.numbers import is_finite, row_no
 from lapwise.functions.text import comma_list
 from lapwise.keys import along_drive, earlier, so_far
 from lapwise.operators.laps import OPENING_LAPS
-from lapwise.scaling.joins import join_per_drive
 
 # Phases are first merged among those that start within the same stretch of race time.
 _MERGE_STRETCH_S = 60
@@ -33,7 +32,10 @@ def yellow_spans(phases: DataFrame) -> DataFrame:
 
 
 def tag_yellow_laps(laps: DataFrame) -> DataFrame:
-    """Add ``under_fcy`` and ``fcy_types`` to laps that carry their race's :func:`yellow_spans`."""
+    """Add ``under_fcy`` and ``fcy_types`` to laps that carry their race's :func:`yellow_spans`.
+
+    A phase covers its first and its last lap. One with a null bound covers nothing.
+    """
     covering = F.filter("yellow_spans", lambda span: F.col("lap").between(span.start_lap, span.end_lap))
     return laps.withColumns(
         {"under_fcy": F.coalesce(F.array_size(covering) > 0, F.lit(False)), "fcy_types": comma_list(covering.type)}
@@ -41,8 +43,8 @@ def tag_yellow_laps(laps: DataFrame) -> DataFrame:
 
 
 def laps_under_fcy(laps: DataFrame, phases: DataFrame) -> DataFrame:
-    """Tag each lap with the phases that cover it, both bounds included. A null bound covers nothing."""
-    return tag_yellow_laps(join_per_drive(laps, optional=[yellow_spans(phases)]))
+    """Tag a selection of laps with the phases that cover them. For all laps, attach the spans while loading."""
+    return tag_yellow_laps(laps.join(yellow_spans(phases), "race_id", "left"))
 
 
 def green_laps(laps: DataFrame, opening_laps: int = OPENING_LAPS) -> DataFrame:

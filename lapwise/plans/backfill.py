@@ -8,15 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.dataset import TimingData
+from lapwise.keys import DRIVE, LAP_ORDER
+from lapwise.operators import stints
+from lapwise.operators.backtest import backtest_totals
 from lapwise.operators.races import race_details, seasons
+from lapwise.scaling.joins import fits_in_broadcast, race_filter
 from lapwise.sources import files
 from lapwise.sources.constants import constant_rows
 from lapwise.sources.parquet import table_path
+from lapwise.sources.workspace import materialize
 
 Season = int | None
 
 # The folder name that Spark reads back as a null partition value.
 _NO_SEASON = "__HIVE_DEFAULT_PARTITION__"
+_MODELLED_COLUMNS = (*DRIVE, *LAP_ORDER, "driver_code", "lap_time_s", "compound", "tireage", "is_pit", "pitstopduration")
 
 
 class SeasonBackfill:
@@ -52,9 +58,7 @@ class SeasonBackfill:
 
     def write(self, season: Season) -> None:
         """Backtest one season's races into its partition."""
-        races = race_details(self.data["races"].where(F.col("season").eqNullSafe(F.lit(season))))
-        totals = self.data.only_races(races).backtest_totals
-        totals.write.mode("overwrite").parquet(files.join(self.table, _partition(season)))
+        self._backtest(season).write.mode("overwrite").parquet(files.join(self.table, _partition(season)))
 
     def record(self, season: Season) -> None:
         """Note durably that a season's partition is complete."""
@@ -82,6 +86,22 @@ class SeasonBackfill:
             )
         )
 
+    def _backtest(self, season: Season) -> DataFrame:
+        """Laps do not know their season. While the races can be broadcast, the scan picks out a season's laps.
+
+        Beyond that, every season would shuffle the whole archive to find its own, so the laps are sorted into
+        one folder per season first.
+        """
+        in_season = F.col("season").eqNullSafe(F.lit(season))
+        if fits_in_broadcast(race_details(self.data["races"])):
+            return self.data.backtest_totals.transform(race_filter(race_details(self.data["races"].where(in_season))))
+        laps = stints.number_stints(self._laps_by_season.where(in_season))
+        return backtest_totals(stints.fit_stints(stints.index_pace_laps(laps)))
+
+    @cached_property
+    def _laps_by_season(self) -> DataFrame:
+        return materialize(self.data.clean_laps.select(*_MODELLED_COLUMNS, "season"), "season")
+
 
 def _partition(season: Season) -> str:
     return f"season={_NO_SEASON if season is None else season}"

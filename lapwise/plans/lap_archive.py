@@ -27,11 +27,10 @@ def prepare_archive(data: TimingData, output: str) -> DataFrame:
 
     archive = table("laps", "race_id")
     with cached(timing.with_race_time(data.feed_laps)) as current:
-        is_timed = F.col("race_time_ms").isNotNull()
-        with cached(timing.archive_laps(current.where(is_timed), starters, phases)) as laps:
+        with cached(timing.archive_laps(current, starters, phases)) as laps:
             _check_unique_positions(laps)
             archive.replace(laps, races)
-        table("untimed_laps", "race_id").replace(current.where(~is_timed).drop("race_time_ms"), races)
+        table("untimed_laps", "race_id").replace(current.where(~timing.is_timed()).drop("race_time_ms"), races)
     table("unkeyed_messages", "msg_id").replace(feed.unkeyed_messages(messages))
     return archive.read()
 

@@ -1,20 +1,22 @@
 """The race analysis: clean the laps, rank the drivers, and write the chart tables and the CSV export."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.dataset import TimingData
 from lapwise.functions.text import race_tag
-from lapwise.keys import DRIVE
-from lapwise.operators import pace, yellows
+from lapwise.keys import DRIVE, LAP_ORDER
+from lapwise.operators import pace
 from lapwise.operators.laps import starter_grid
 from lapwise.operators.races import with_race
-from lapwise.sources import files, lap_csv
+from lapwise.session import run_together
+from lapwise.sources import lap_csv
 from lapwise.sources.parquet import write_table, write_tables
 from lapwise.sources.workspace import cached
 
 INPUT_TABLES = ("laps", "races", "drivers", "starterfields", "fcyphases")
-EXPORT_FOLDER = "clean_laps_csv"
 
 
 def analyse_races(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -26,32 +28,41 @@ def write_analysis(data: TimingData, output: str, top: int = pace.TOP_DRIVERS) -
     """Write the analysis of every race that has clean laps, and return its summary, one row per race.
 
     ``output`` gets the tables ``fastest_drivers``, ``driver_trace``, ``fastest_driver_laps``,
-    ``lap_time_distribution``, ``lap_time_outliers`` and ``race_summary``, which a rerun replaces, and the CSV
-    export, which it replaces race by race. The laps are read, joined and cleaned once for all of them.
+    ``lap_time_distribution``, ``lap_time_outliers`` and ``race_summary``, and the CSV export in
+    ``clean_laps_csv``. A rerun replaces them all.
     """
     data.require(*INPUT_TABLES)
-    detailed = data.clean_laps_with(starter_grid(data["starterfields"]), yellows.yellow_spans(data["fcyphases"]))
-    needed = yellows.tag_yellow_laps(detailed).select(*lap_csv.EXPORT_COLUMNS, "fcy_types")
-    with cached(needed.repartition(*DRIVE)) as laps:
+    export = partial(lap_csv.replace_export, _export_rows(data), output)
+    summary, _ = run_together(partial(_write_tables, data, output, top), export)
+    return summary
+
+
+def export_clean_laps(data: TimingData, output: str) -> DataFrame:
+    """Write only the CSV export, with race, driver and grid details, and return the files read back."""
+    lap_csv.write_laps(_export_rows(data), output)
+    return lap_csv.read_laps(data.spark, output)
+
+
+def _export_rows(data: TimingData) -> DataFrame:
+    return data.clean_laps_with(starter_grid(data["starterfields"]))
+
+
+def _write_tables(data: TimingData, output: str, top: int) -> DataFrame:
+    """All tables come from one narrow copy of the clean laps, shuffled by drive once."""
+    charted = data.clean_laps.select(*DRIVE, *LAP_ORDER, "driver_code", "lap_time_s", "is_pit")
+    with cached(charted.repartition(*DRIVE)) as laps:
         totals, marked = pace.driver_totals(laps), pace.mark_outliers(laps)
         ranking = write_table(pace.fastest_drivers(totals, top), output, "fastest_drivers")
         charts = {
-            "driver_trace": pace.driver_trace(laps, ranking=ranking),
+            "driver_trace": pace.driver_trace(laps, data["fcyphases"], ranking=ranking),
             "fastest_driver_laps": pace.fastest_driver_laps(laps, ranking),
             "lap_time_distribution": pace.lap_time_distribution(marked),
             "lap_time_outliers": pace.lap_time_outliers(marked),
         }
         outliers = write_tables(charts, output)["lap_time_outliers"]
-        lap_csv.write_laps(laps, files.join(output, EXPORT_FOLDER))
         return write_table(_summary(data, totals, ranking, outliers), output, "race_summary")
 
 
-def export_clean_laps(data: TimingData, output: str) -> DataFrame:
-    """Write only the CSV export, with race, driver and grid details, and return the files read back."""
-    lap_csv.write_laps(data.clean_laps_with(starter_grid(data["starterfields"])), output)
-    return lap_csv.read_laps(data.spark, output)
-
-
 def _summary(data: TimingData, totals: DataFrame, ranking: DataFrame, outliers: DataFrame) -> DataFrame:
     fields = totals.groupBy("race_id").agg(
         F.count("*").alias("drivers"), F.sum("laps").alias("laps"), F.sum("pit_laps").alias("pit_laps")

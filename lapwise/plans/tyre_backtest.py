@@ -34,10 +34,9 @@ def write_backtest(
     ``backtest_totals``, which a rerun replaces. The laps are shuffled and segmented once for all four.
     """
     indexed = stints.index_pace_laps(stints.number_stints(stints.estimate_pit_losses(clean_laps)))
-    with cached(indexed.select(*_LAP_COLUMNS)) as laps:
-        # Fill the cache first, or the four writes would race to compute it.
-        laps.count()
-        fitted = stints.fit_stints(laps, default_pit_loss_s)
+    with cached(indexed.select(*_LAP_COLUMNS)) as laps, cached(stints.fit_stints(laps, default_pit_loss_s)) as fitted:
+        # Fill the caches first, or the four writes would race to compute them.
+        fitted.count()
         tables = {
             "stint_summary": stints.stint_summary(fitted, races),
             "stint_models": stints.stint_models(fitted),

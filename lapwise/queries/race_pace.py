@@ -37,7 +37,8 @@ def fastest_driver_laps(spark: SparkSession, folder: str) -> DataFrame:
 
 def driver_trace(spark: SparkSession, folder: str, driver_code: str | None = None) -> DataFrame:
     """Give the lap trace of each race's fastest driver, or of one named by code, with stops and yellow phases."""
-    return pace.driver_trace(TimingData(spark, folder).tagged_laps, driver_code)
+    data = TimingData(spark, folder)
+    return pace.driver_trace(data.clean_laps, data["fcyphases"], driver_code)
 
 
 def lap_time_distribution(spark: SparkSession, folder: str) -> DataFrame:

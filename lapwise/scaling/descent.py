@@ -38,15 +38,13 @@ def minimise(
         "change_slope": F.sum(change * slope / curvature),
         "change_change": F.sum(change * change / curvature),
     }
+    observed = [total.alias(name) for name, total in sums.items()]
+    penalty = {"slope": value, "curvature": F.lit(1.0)}
+    per_unknown = [F.sum(name).alias(name) for name in ("value", "step", "last_slope", *penalty)]
     for _ in range(max_steps):
-        penalty = trial.withColumns({"slope": value, "curvature": F.lit(1.0)})
-        terms = penalty.unionByName(slopes(trial.select("id", "value")), allowMissingColumns=True)
+        terms = trial.withColumns(penalty).unionByName(slopes(trial.select("id", "value")), allowMissingColumns=True)
         seen = Observation()
-        state = materialize(
-            terms.groupBy("id")
-            .agg(*(F.sum(name).alias(name) for name in penalty.columns if name != "id"))
-            .observe(seen, *(total.alias(name) for name, total in sums.items()))
-        )
+        state = materialize(terms.groupBy("id").agg(*per_unknown).observe(seen, *observed))
         totals = seen.get
         if (totals.pop("worst_slope") or 0.0) <= tolerance:
             return state.select("id", "value")

@@ -23,7 +23,7 @@ def summarise(
 ) -> DataFrame:
     """``groupBy(group).agg(...)`` with exact quantiles, each given as ``name: (column, probability)``.
 
-    The rows are read more than once and are checkpointed for that, so pass only the columns needed.
+    The rows are read more than once and are written out for that, so pass only the columns needed.
     """
     rows = materialize(rows)
     summary = rows.groupBy(*group).agg(*aggregates)
@@ -50,7 +50,7 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], quantiles: Mapping[st
     is_wanted = [
         of_measure & (_holds(F.floor(_index(p))) | _holds(F.ceil(_index(p)))) for of_measure, p in wanted.values()
     ]
-    bins = (
+    bins = materialize(
         values.groupBy(*series, "_bin")
         .agg(F.count("*").alias("_rows"))
         .withColumns({"_end": F.sum("_rows").over(so_far(by_bin)), "_n": F.sum("_rows").over(whole(by_bin))})
@@ -60,9 +60,9 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], quantiles: Mapping[st
 
     by_value = Window.partitionBy(*series, "_bin").orderBy("_value")
     ranked = (
-        join_null_safe(
-            values.groupBy(*series, "_bin", "_value").agg(F.count("*").alias("_rows")), bins, [*series, "_bin"]
-        )
+        join_null_safe(values, bins, [*series, "_bin"])
+        .groupBy(*bins.columns, "_value")
+        .agg(F.count("*").alias("_rows"))
         .withColumn("_end", F.col("_below") + F.sum("_rows").over(so_far(by_value)))
     )
     return ranked.groupBy(*group).agg(*(_interpolate(*quantile).alias(name) for name, quantile in wanted.items()))

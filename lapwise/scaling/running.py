@@ -55,7 +55,7 @@ def accumulate(
     within each slice, and the few groups that cross a slice boundary get their other slices' aggregates
     carried in. ``order`` must tell a group's rows apart.
 
-    The boundaries come from a sample, so the slices are checkpointed: a retried task must not see new ones.
+    The boundaries come from a sample, so the slices are written out: a retried task must not see new ones.
     """
     folds = {name: (fold, earlier) for name, fold in before.items()}
     folds |= {name: (fold, whole) for name, fold in (overall or {}).items()}
@@ -84,12 +84,11 @@ def accumulate(
     local = sliced.withColumns(
         {name: fold.aggregate(fold.value).over(frame(within)) for name, (fold, frame) in folds.items()}
     )
+    results = {name: fold.combine(F.col(carried[name]), F.col(name)) for name, fold in before.items()}
+    results |= {name: F.coalesce(carried[name], name) for name in overall or {}}
     # Only a slice's first and last group can cross a boundary: at most two rows per shuffle partition.
-    return (
-        join_null_safe(local, F.broadcast(carries), [*group, _SLICE], "left")
-        .withColumns({name: fold.combine(F.col(carried[name]), F.col(name)) for name, (fold, _) in folds.items()})
-        .drop(_SLICE, "_slices", *carried.values())
-    )
+    joined = join_null_safe(local, F.broadcast(carries), [*group, _SLICE], "left")
+    return joined.withColumns(results).drop(_SLICE, "_slices", *carried.values())
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:

@@ -1,7 +1,9 @@
 """A Spark session set up for the jobs. The library also runs on any session that the caller brings."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -22,3 +24,14 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     """Start or join a session. Without ``master``, the one given to ``spark-submit`` applies."""
     builder = SparkSession.builder.appName("lapwise").config(map={**SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def run_together(*actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that one's last tasks do not leave the cluster idle.
+
+    They keep the caller's job group, so cancelling it cancels them. Returns their results in order.
+    """
+    inherit = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(len(actions)) as pool:
+        running = [pool.submit(inherit(action)) for action in actions]
+    return [action.result() for action in running]

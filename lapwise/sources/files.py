@@ -48,6 +48,12 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(f"{path} exists already; is another job writing to the same table?")
 
 
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application has just created removed when it ends."""
+    file_system, target = _locate(spark, path)
+    file_system.deleteOnExit(target)
+
+
 def _locate(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

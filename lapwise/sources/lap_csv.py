@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.functions.text import path_safe, race_tag
+from lapwise.sources import files
+
+EXPORT_FOLDER = "clean_laps_csv"
 
 # The columns of an export, in file order.
 EXPORT_COLUMNS = {
@@ -44,24 +47,18 @@ def select_existing(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 
 
 def write_laps(laps: DataFrame, folder: str) -> None:
-    """Write each race to ``race=<id>_<tag>``, replacing that race's earlier files and no other's.
+    """Write each race to ``race=<id>_<tag>`` in ``folder``, replacing that race's earlier files and no other's.
 
-    Export columns that ``laps`` lacks are skipped. Rows run by driver code, driver and lap. Partitioning by
-    range spreads a mass race over several tasks; its files, taken in name order, keep that row order.
+    Export columns that ``laps`` lacks are skipped. A race that is exported again keeps its folder even if its tag
+    has changed, so it never appears twice.
     """
-    rows = select_existing(laps, EXPORT_COLUMNS)
-    tag = [path_safe(race_tag())] if {"location", "season"} <= set(rows.columns) else []
-    order = [F.col(name).asc_nulls_last() for name in _ROW_ORDER if name in rows.columns]
-    (
-        rows.repartitionByRange("race_id", *order)
-        .withColumn(_FOLDER, F.concat_ws("_", F.col("race_id").cast("string"), *tag))
-        .sortWithinPartitions(_FOLDER, *order)
-        .write.mode("overwrite")
-        .partitionBy(_FOLDER)
-        .options(**_DIALECT, partitionOverwriteMode="dynamic", emptyValue="")
-        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-        .csv(str(folder))
-    )
+    earlier = _exported_races(laps.sparkSession, folder) if files.exists(laps.sparkSession, folder) else None
+    _write(laps, folder, "dynamic", earlier)
+
+
+def replace_export(laps: DataFrame, output: str) -> None:
+    """Like :func:`write_laps`, but make these races the whole of the export ``clean_laps_csv`` in ``output``."""
+    _write(laps, files.join(output, EXPORT_FOLDER), "static")
 
 
 def read_laps(spark: SparkSession, folder: str, columns: Iterable[str] = tuple(EXPORT_COLUMNS)) -> DataFrame:
@@ -78,3 +75,31 @@ def read_laps(spark: SparkSession, folder: str, columns: Iterable[str] = tuple(E
         .csv(str(folder))
     )
     return rows.fillna("", [name for name in ("compound", "nextcompound") if name in written])
+
+
+def _exported_races(spark: SparkSession, folder: str) -> DataFrame:
+    listing = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
+    name = F.regexp_extract("path", f"/{_FOLDER}=([^/]+)/[^/]+$", 1)
+    race_id = F.substring_index(name, "_", 1).try_cast("long")
+    return listing.groupBy(race_id.alias("race_id")).agg(F.min(name).alias("earlier_folder"))
+
+
+def _write(laps: DataFrame, folder: str, overwrite_mode: str, earlier: DataFrame | None = None) -> None:
+    """Partitioning by range spreads a mass race over several tasks. Its files, in name order, keep the row order."""
+    rows = select_existing(laps, EXPORT_COLUMNS)
+    columns = rows.columns
+    tag = [path_safe(race_tag())] if {"location", "season"} <= set(columns) else []
+    race_folder = F.concat_ws("_", F.col("race_id").cast("string"), *tag)
+    if earlier is not None:
+        rows, race_folder = rows.join(earlier, "race_id", "left"), F.coalesce("earlier_folder", race_folder)
+    order = [F.col(name).asc_nulls_last() for name in _ROW_ORDER if name in columns]
+    (
+        rows.repartitionByRange("race_id", *order)
+        .select(*columns, race_folder.alias(_FOLDER))
+        .sortWithinPartitions(_FOLDER, *order)
+        .write.mode("overwrite")
+        .partitionBy(_FOLDER)
+        .options(**_DIALECT, partitionOverwriteMode=overwrite_mode, emptyValue="")
+        .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+        .csv(str(folder))
+    )

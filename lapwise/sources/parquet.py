@@ -1,12 +1,12 @@
 """Folders of Parquet tables, in which the table NAME is the file or folder ``NAME.parquet``."""
 
 from collections.abc import Mapping
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwise.errors import MissingInputError
+from lapwise.session import run_together
 from lapwise.sources import files
 from lapwise.sources.schemas import SCHEMAS
 
@@ -37,10 +37,5 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
 
 
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Write independent tables side by side, so that one's last tasks do not leave the cluster idle."""
-    with ThreadPoolExecutor(len(tables)) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(rows.sparkSession)(write_table), rows, folder, name)
-            for name, rows in tables.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
+    """Write independent tables side by side, and return them as stored."""
+    return dict(zip(tables, run_together(*(partial(write_table, rows, folder, name) for name, rows in tables.items()))))

@@ -93,6 +93,8 @@ def _row_ranges(database: sqlite3.Connection, table: str, names: list[str], rows
     if absent := [name for name in names if name not in stored]:
         raise LookupError(f"table '{table}' lacks the columns {', '.join(absent)}")
     (rows,) = database.execute(f"SELECT count(*) FROM [{table}]").fetchone()
+    if not rows:
+        return []
     if rows <= rows_per_split or not _has_row_ids(database, table):
         return [(None, None)]
     first, last = (database.execute(f"SELECT {end}(rowid) FROM [{table}]").fetchone()[0] for end in ("min", "max"))

@@ -10,17 +10,17 @@ from pyspark.sql import DataFrame, SparkSession
 from lapwise.errors import ConfigurationError
 from lapwise.sources import files
 
+_SETTING = "spark.checkpoint.dir"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
-    context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    folder = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder is None:
-        if context.master.partition("[")[0] != "local":
-            raise ConfigurationError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="lapwise-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+        if spark.sparkContext.master.partition("[")[0] != "local":
+            raise ConfigurationError(f"set {_SETTING} to a folder that all executors share")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lapwise-"))
+        folder = spark.sparkContext.getCheckpointDir()
     return folder
 
 
@@ -29,11 +29,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), f"lapwise-{label}-{uuid.uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows now and keep them in a reliable checkpoint, for reuse or to cut a growing lineage."""
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute rows now and keep them as a table in the shared folder, for reuse or to cut a growing lineage.
+
+    Unlike a checkpoint, a Parquet table has a known size and can be read by column, so Spark plans what follows
+    with true figures. It is removed when the application ends.
+    """
     spark = rows.sparkSession
     path = new_folder(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
+    files.remove_at_exit(spark, path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -11,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from lapwise.dataset import TimingData
 from lapwise.queries import sql
 from lapwise.sources.schemas import SCHEMAS
 
@@ -84,3 +85,34 @@ def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
     naive = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in rows.schema]
     exact_first = sorted(rows.schema, key=lambda field: pa.types.is_floating(field.type))
     return rows.cast(pa.schema(naive)).sort_by([(field.name, "ascending") for field in exact_first])
+
+
+def drive(*laps: tuple, race_id: int = 1, driver_id: int = 1) -> list[dict]:
+    """Stored laps 1, 2, ... of one drive, each given as (time, compound, tyre age, stop duration) or a start of it."""
+    rows = []
+    for lapno, lap in enumerate(laps, 1):
+        time, compound, age, duration = (*lap, *(None, "A3", lapno, None)[len(lap) :])
+        rows.append(
+            {"race_id": race_id, "lapno": lapno, "position": driver_id, "driver_id": driver_id}
+            | {"laptime": _text(time), "compound": compound, "tireage": _text(age), "pitstopduration": duration}
+        )
+    return rows
+
+
+def timing_data(spark: SparkSession, laps: list[dict], **tables: list[dict]) -> TimingData:
+    """Laps in memory. Their races and drivers are known unless those tables are given; other tables are empty."""
+    known = {
+        "races": [{"id": race_id, "season": 2019, "location": "Yelabry"} for race_id in {lap["race_id"] for lap in laps}],
+        "drivers": [{"id": number, "initials": f"D{number}"} for number in {lap["driver_id"] for lap in laps}],
+    }
+    rows = known | tables | {"laps": laps}
+    return TimingData(spark, "", {name: table(spark, name, rows.get(name, [])) for name in SCHEMAS})
+
+
+def column(frame: DataFrame, name: str, *order: str) -> list:
+    """One column's values in the order of others."""
+    return [row[name] for row in frame.orderBy(*order).collect()]
+
+
+def _text(value) -> str | None:
+    return None if value is None else str(value)
