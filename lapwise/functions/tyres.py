@@ -48,7 +48,7 @@ def compound_name(
 
 def offered_compounds(available: ColumnOrName = "availablecompounds") -> Column:
     """A race's comma-separated list of compounds as an array, without outer spaces and empty items."""
-    return F.array_remove(F.transform(F.split(available, ","), lambda item: F.trim(item)), "")
+    return F.array_remove(F.split(F.trim(available), " *, *"), "")
 
 
 def start_age(grid_slot: ColumnOrName, compound: ColumnOrName, wet: Sequence[str] = WET_COMPOUNDS) -> Column:

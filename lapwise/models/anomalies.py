@@ -8,6 +8,7 @@ from lapwise.keys import DRIVE, LAP_ORDER, along_drive, along_stint, so_far, who
 from lapwise.operators.audits import MAX_DRIFT_S, with_clock_drift
 from lapwise.operators.stints import MIN_RELIABLE_FIT_LAPS, number_stints
 from lapwise.operators.yellows import green_laps
+from lapwise.scaling.joins import join_summary
 from lapwise.sources.workspace import materialize
 
 # Deviations from the expected lap time, as shares of it.
@@ -90,7 +91,7 @@ def _residuals(tagged_laps: DataFrame) -> DataFrame:
     # A slow lap of the whole field, as in a shower or an unrecorded yellow, excuses a car but asks nothing of it.
     excused = F.greatest(F.least(time - F.col("trend_s"), F.coalesce("field_loss_s", F.lit(0.0))), F.lit(0.0))
     return (
-        laps.join(track, ["race_id", "lap"], "left")
+        join_summary(laps, track, ["race_id", "lap"], "left")
         .withColumn("expected_lap_s", F.when(F.col("trend_s") > 0, F.col("trend_s") + excused))
         .withColumn("residual_s", time - F.col("expected_lap_s"))
     )

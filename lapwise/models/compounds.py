@@ -1,14 +1,16 @@
 """Recognise a tyre compound from how a stint went, to fill in those that were not recorded."""
 
+from pyspark.ml.feature import Interaction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.functions.numbers import clamp
 from lapwise.functions.tyres import DRY_COMPOUNDS, UNKNOWN_COMPOUND, WET_COMPOUNDS, offered_compounds
 from lapwise.keys import DRIVE, STINT
-from lapwise.models.learning import FORECAST_SEASON, feature_array, with_probability
+from lapwise.models.learning import FORECAST_SEASON, one_hot, with_probability, with_vector
 from lapwise.models.stint_types import MAX_WEAR_RATE
 from lapwise.operators.races import with_race
+from lapwise.scaling.joins import join_summary
 from lapwise.sources.workspace import materialize
 
 LABELS = [*DRY_COMPOUNDS, *WET_COMPOUNDS]
@@ -69,27 +71,26 @@ def _describe(stints: DataFrame, races: DataFrame) -> DataFrame:
         F.col("length") - F.col("race_length"),
         clamp(F.try_divide("pace", "race_pace") - 1, -_MAX_GAP_SHARE, _MAX_GAP_SHARE),
     ]
-    return shapes.join(with_race(fields, races, "season", "availablecompounds"), "race_id").withColumn(
-        "shape", feature_array([F.lit(1), wear, F.abs(wear), *map(F.col, in_drive), *in_race])
-    )
+    described = join_summary(shapes, with_race(fields, races, "season", "availablecompounds"), "race_id")
+    features = [F.lit(1), wear, F.abs(wear), *map(F.col, in_drive), *in_race]
+    return with_vector(described.repartition(*DRIVE), features, "shape")
 
 
 def _candidates(described: DataFrame) -> DataFrame:
     """One row per stint and compound on offer. Without a usable offer, every compound is a candidate."""
     listed = F.array_intersect(F.lit(LABELS), offered_compounds())
-    dry, candidate = F.array_except("offer", F.lit(list(WET_COMPOUNDS))), F.col("candidate")
+    candidate = F.col("candidate")
     role = (
         F.when(candidate.isin(*WET_COMPOUNDS), candidate)
-        .when(candidate == F.array_min(dry), "hardest")
-        .when(candidate == F.array_max(dry), "softest")
+        .when(candidate == F.array_min("dry_offer"), "hardest")
+        .when(candidate == F.array_max("dry_offer"), "softest")
         .otherwise("middle")
     )
-    # Each role has its own block of features, and so its own coefficients.
-    blank = F.array_repeat(F.lit(0.0), F.size("shape"))
-    blocks = [F.when(F.col("role") == name, F.col("shape")).otherwise(blank) for name in _ROLES]
-    return (
+    candidates = (
         described.withColumn("offer", F.when(F.array_size(listed) > 0, listed).otherwise(F.lit(LABELS)))
+        .withColumn("dry_offer", F.array_except("offer", F.lit(list(WET_COMPOUNDS))))
         .withColumn("candidate", F.explode("offer"))
         .withColumn("role", role)
-        .withColumn("features", F.concat(*blocks))
     )
+    per_role = Interaction(inputCols=["role_flags", "shape"], outputCol="features")
+    return per_role.transform(with_vector(candidates, one_hot("role", _ROLES), "role_flags"))

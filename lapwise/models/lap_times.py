@@ -1,21 +1,24 @@
 """Forecast a season's racing lap times from qualifying, the circuit and the tyres."""
 
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.functions.numbers import clamp, positive_or_null
 from lapwise.functions.tyres import DRY_COMPOUNDS, WET_COMPOUNDS
 from lapwise.keys import DRIVE, LAP
-from lapwise.models.learning import FORECAST_SEASON, feature_array, fit_linear, one_hot
+from lapwise.models.learning import FORECAST_SEASON, one_hot, with_vector
 from lapwise.operators.pace import best_qualifying_laps
 from lapwise.operators.races import race_details
-from lapwise.scaling.joins import join_per_drive
+from lapwise.scaling.joins import join_per_drive, join_summary
 from lapwise.sources.workspace import materialize
 
 # A training lap this far from its drive's median, on a log scale, is a stoppage or a timing fault.
 _MAX_LAP_DEVIATION = 0.25
 _MAX_QUALIFYING_GAP = 0.1
 _MAX_LAPS = 100
+# Just enough to make features that vary together harmless.
+_RIDGE = 1e-6
 
 
 def lap_time_forecast(
@@ -39,14 +42,13 @@ def lap_time_forecast(
     if baselines is None:
         return laps.select(*result, F.lit(None).cast("double").alias("pred_lap_s"))
 
-    described = join_per_drive(laps, optional=[materialize(baselines), best_laps]).withColumn("features", _features())
+    described = with_vector(join_per_drive(laps, optional=[materialize(baselines), best_laps]), _features())
     training = described.where(is_past & (F.abs(_log_ratio("lap_time_s", "typical_s")) <= _MAX_LAP_DEVIATION))
-    model = fit_linear(training.withColumn("label", clamp(_log_ratio("lap_time_s", "baseline_s"), -1, 1)))
-    return (
-        described.where(~is_past)
-        .withColumn("shift", model.score("features"))
-        .select(*result, (F.col("baseline_s") * F.exp(clamp("shift", -1, 1))).alias("pred_lap_s"))
+    model = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE).fit(
+        training.withColumn("label", clamp(_log_ratio("lap_time_s", "baseline_s"), -1, 1))
     )
+    forecast = F.col("baseline_s") * F.exp(clamp("prediction", -1, 1))
+    return model.transform(described.where(~is_past)).select(*result, forecast.alias("pred_lap_s"))
 
 
 def _race_baselines(past_laps: DataFrame, races: DataFrame, best_laps: DataFrame) -> DataFrame | None:
@@ -59,29 +61,27 @@ def _race_baselines(past_laps: DataFrame, races: DataFrame, best_laps: DataFrame
     fields = best_laps.groupBy("race_id").agg(_middle(F.col("best_quali_s")).alias("field_quali_s"))
     baseline = F.coalesce("circuit_s", clamp(F.col("metres") * F.lit(pace), lap_s / 4, lap_s * 4), F.lit(lap_s))
     return (
-        calendar.join(circuits, "location", "left")
+        join_summary(calendar, circuits, "location", "left")
         .join(fields, "race_id", "left")
         .select("race_id", "nolapsplanned", "field_quali_s", baseline.alias("baseline_s"))
     )
 
 
-def _features() -> Column:
+def _features() -> list[Column]:
     compounds = one_hot("compound", DRY_COMPOUNDS + WET_COMPOUNDS)
     age = clamp("tireage", 0, _MAX_LAPS)
-    return feature_array(
-        [
-            F.isnull("field_quali_s"),
-            clamp(_log_ratio("field_quali_s", "baseline_s"), -1, 1),
-            clamp(_log_ratio("best_quali_s", "field_quali_s"), -_MAX_QUALIFYING_GAP, _MAX_QUALIFYING_GAP),
-            clamp("lap", 0, _MAX_LAPS),
-            F.isnull("nolapsplanned"),
-            clamp(F.try_subtract("nolapsplanned", "lap"), 0, _MAX_LAPS),
-            F.isnull("tireage"),
-            age,
-            *compounds,
-            *(F.when(on_compound, age) for on_compound in compounds),
-        ]
-    )
+    return [
+        F.isnull("field_quali_s"),
+        clamp(_log_ratio("field_quali_s", "baseline_s"), -1, 1),
+        clamp(_log_ratio("best_quali_s", "field_quali_s"), -_MAX_QUALIFYING_GAP, _MAX_QUALIFYING_GAP),
+        clamp("lap", 0, _MAX_LAPS),
+        F.isnull("nolapsplanned"),
+        clamp(F.try_subtract("nolapsplanned", "lap"), 0, _MAX_LAPS),
+        F.isnull("tireage"),
+        age,
+        *compounds,
+        *(F.when(on_compound, age) for on_compound in compounds),
+    ]
 
 
 def _middle(value: Column) -> Column:

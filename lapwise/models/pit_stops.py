@@ -1,26 +1,20 @@
 """Give each lap its chance of ending in the pits, from what is known when the lap begins."""
 
-from itertools import accumulate
-from typing import NamedTuple
-
+from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.functions.numbers import clamp
 from lapwise.functions.tyres import DRY_COMPOUNDS, WET_COMPOUNDS
 from lapwise.keys import DRIVE, LAP
-from lapwise.models.learning import FORECAST_SEASON, fit_logistic, probability
+from lapwise.models.learning import FORECAST_SEASON, with_probability
 from lapwise.operators.races import race_details
+from lapwise.sources.workspace import materialize
 
-# Drivers react to a yellow phase within this many laps of its start.
+# Teams react to a yellow phase within this many laps of its start.
 _REACTION_LAPS = 3
-
-
-class _Fact(NamedTuple):
-    """Something known about a lap, as a level from 0 to ``levels - 1``."""
-
-    level: Column
-    levels: int
+# Progress and tyre age are measured in this many parts of the planned distance.
+_RACE_PARTS = 16
 
 
 def race_context(races: DataFrame, phases: DataFrame) -> list[DataFrame]:
@@ -32,50 +26,43 @@ def race_context(races: DataFrame, phases: DataFrame) -> list[DataFrame]:
 def pit_stop_forecast(laps: DataFrame, season: int = FORECAST_SEASON) -> DataFrame:
     """Add ``pit_probability`` to the clean laps of ``season``, learning only from those of earlier seasons.
 
-    A lap's situation is a handful of coarse facts, and a logistic regression gives each level of each fact a
+    A lap's situation is a handful of coarse facts, and a logistic regression gives each value of each fact a
     weight. Training laps are totalled per situation first, so the fit iterates over a table of bounded size
     however many laps there are.
     """
     facts = _situation()
-    *offsets, width = accumulate((fact.levels for fact in facts.values()), initial=0)
-    flags = {name: fact.level + offset for (name, fact), offset in zip(facts.items(), offsets)}
-    one_hot = F.transform(F.sequence(F.lit(0), F.lit(width - 1)), lambda i: i.isin(*map(F.col, flags)).cast("double"))
-    model = fit_logistic(
+    terms = F.array(
+        *(F.concat_ws(" ", F.lit(name), name) for name in facts if name != "stops"),
+        F.concat_ws(" ", F.lit("stops"), "stops", F.lit("by"), "progress"),
+    )
+    situations = materialize(
         laps.where(F.col("season") < season)
-        .withColumns(flags)
-        .groupBy(*flags)
-        .agg(F.count("*").alias("trials"), F.count_if("is_pit").alias("events"))
-        .withColumn("features", one_hot)
+        .withColumns(facts)
+        .groupBy(*facts)
+        .agg(terms.alias("terms"), F.count("*").alias("trials"), F.count_if("is_pit").alias("events"))
     )
-    chance = probability(model.score_flags(list(flags.values()))) if model else F.lit(None).cast("double")
-    return laps.where(F.col("season") == season).select(*LAP, "driver_id", "is_pit", chance.alias("pit_probability"))
+    asked = laps.where(F.col("season") == season).withColumns(facts).withColumn("terms", terms)
+    encoder = CountVectorizer(inputCol="terms", outputCol="features").fit(situations)
+    scored = with_probability(encoder.transform(situations), encoder.transform(asked), "pit_probability")
+    return scored.select(*LAP, "driver_id", "is_pit", "pit_probability")
 
 
-def _situation() -> dict[str, _Fact]:
+def _situation() -> dict[str, Column]:
     # A range frame, unlike a row frame, also hides a second record of the same lap.
     earlier_laps = Window.partitionBy(*DRIVE).orderBy("lap").rangeBetween(Window.unboundedPreceding, -1)
-    lap, planned = F.col("lap"), F.when(F.col("nolapsplanned") > 0, F.col("nolapsplanned"))
+    lap, planned = F.col("lap").cast("double"), F.when(F.col("nolapsplanned") > 0, F.col("nolapsplanned"))
     changed_tyres = F.col("is_pit") | (F.col("nextcompound") != "")
     last_change = F.coalesce(F.max(F.when(changed_tyres, lap)).over(earlier_laps), F.lit(0))
-    recent = F.array_max(F.filter("phase_starts", lambda phase: phase.startlap.between(lap - _REACTION_LAPS, lap - 1)))
-    compounds = [*DRY_COMPOUNDS, *WET_COMPOUNDS]
-
-    progress = _banded(lap / planned * 16, 16)
-    stops = _banded(F.count_if(changed_tyres).over(earlier_laps), 2)
+    recent = F.array_max(F.filter("phase_starts", lambda phase: (lap - phase.startlap).between(1, _REACTION_LAPS)))
     return {
-        "progress": progress,
-        "progress_by_stops": _crossed(progress, stops),
-        "wear": _banded(F.coalesce("tireage", lap - last_change) / planned * 16, 12),
-        "tyre": _banded(F.array_position(F.lit(compounds), F.col("compound")), len(compounds)),
-        "distance": _banded(planned / 10, 8),
-        "yellow": _crossed(_banded(lap - recent.startlap, _REACTION_LAPS), _banded((recent.type == "SC").cast("int"), 1)),
+        "progress": _band(lap / planned * _RACE_PARTS, _RACE_PARTS),
+        "stops": _band(F.count_if(changed_tyres).over(earlier_laps), 2),
+        "wear": _band(F.coalesce("tireage", lap - last_change) / planned * _RACE_PARTS, _RACE_PARTS * 3 // 4),
+        "tyre": F.array_position(F.lit([*DRY_COMPOUNDS, *WET_COMPOUNDS]), F.col("compound")),
+        "distance": _band(planned / 10, 8),
+        "yellow": (lap - recent.startlap).cast("int") * F.when(recent.type == "SC", 1).otherwise(-1),
     }
 
 
-def _banded(value: Column, top: int) -> _Fact:
-    """Whole-number bands from 0 to ``top``, and one more for null."""
-    return _Fact(F.coalesce(F.floor(clamp(value, 0, top)), F.lit(top + 1)).cast("int"), top + 2)
-
-
-def _crossed(first: _Fact, second: _Fact) -> _Fact:
-    return _Fact(first.level * second.levels + second.level, first.levels * second.levels)
+def _band(value: Column, top: int) -> Column:
+    return F.floor(clamp(value, 0, top))

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.models.learning import probability
 from lapwise.operators.results import FINISHED
 from lapwise.operators.teammates import teammate_pairs
 from lapwise.scaling.descent import minimise
+from lapwise.scaling.joins import join_summary
 from lapwise.sources.workspace import materialize
 
 # Both fits are on a log scale, so these are relative errors of the results.
@@ -29,7 +29,7 @@ def teammate_ratings(starters: DataFrame, tolerance: float = STRENGTH_TOLERANCE)
         .agg(F.count("*").alias("duels"), F.count_if(place_a < place_b).alias("wins_a"))
     )
     duels, wins_a = F.col("duels"), F.col("wins_a")
-    chance_a = probability(F.col("rating_a") - F.col("rating_b"))
+    chance_a = 1 / (1 + F.exp(F.col("rating_b") - F.col("rating_a")))
     shortfall_a, curvature = duels * chance_a - wins_a, duels * chance_a * (1 - chance_a)
     both_sides = F.inline(
         F.array(
@@ -66,7 +66,7 @@ def driver_race_effects(pace: DataFrame, tolerance: float = PACE_TOLERANCE) -> D
 
     def slopes(effects: DataFrame) -> DataFrame:
         rated = drives.join(effects, "id")
-        return rated.join(rated.groupBy("race_id").agg(*per_race), "race_id").select(*per_drive)
+        return join_summary(rated, rated.groupBy("race_id").agg(*per_race), "race_id").select(*per_drive)
 
     careers = drives.groupBy("id").agg(F.count("*").alias("races"))
     return careers.join(minimise(careers, slopes, tolerance), "id").select(

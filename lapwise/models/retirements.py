@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapwise.functions.numbers import clamp
 from lapwise.keys import DRIVE
-from lapwise.models.learning import FORECAST_SEASON, feature_array, with_probability
+from lapwise.models.learning import FORECAST_SEASON, with_probability, with_vector
 from lapwise.operators.races import with_race
 from lapwise.operators.results import completed_starts, is_retirement
 from lapwise.sources.workspace import materialize
@@ -48,7 +48,7 @@ def retirement_risk(
             seasons = seasons.drop("events").join(reported, ["driver_id", "season"], "left")
         described = described.join(_record(seasons, key, is_past, name), [key, "season"], "left")
     features = [*map(F.col, _RECORDS), clamp("gridposition", 0, _MAX_GRID_SLOT) / _MAX_GRID_SLOT - 0.5]
-    described = materialize(described).withColumn("features", feature_array(features))
+    described = with_vector(materialize(described), features)
     scored = with_probability(described.where(is_past), described.where(~is_past), "dnf_probability")
     return scored.select(*DRIVE, (F.col("events") == 1).alias("retired"), "dnf_probability")
 

@@ -13,7 +13,7 @@ from lapwise.keys import DRIVE, LAP, along_drive
 from lapwise.operators.laps import has_valid_time
 from lapwise.operators.races import with_race
 from lapwise.operators.results import completed_starts, is_retirement
-from lapwise.scaling.joins import join_per_drive
+from lapwise.scaling.joins import join_per_drive, join_summary
 from lapwise.sources.constants import constant_rows
 
 # Each table's foreign keys, and the table whose id each such column holds.
@@ -102,7 +102,7 @@ def lap_sequence_audit(laps: DataFrame, starters: DataFrame) -> DataFrame:
             (F.sum("rows") - F.sum(F.bit_count("seen"))).alias("repeated_laps"),
         )
     )
-    entered = starters.join(driven.select("race_id").distinct(), "race_id", "left_semi").select(
+    entered = join_summary(starters, driven.select("race_id").distinct(), "race_id", "left_semi").select(
         *DRIVE, F.lit(True).alias("is_starter"), "completedlaps"
     )
     faulty = (

@@ -7,6 +7,7 @@ from lapwise.keys import DRIVE
 from lapwise.operators.races import race_details
 from lapwise.operators.results import DISQUALIFIED, FINISHED, RETIRED
 from lapwise.scaling import running
+from lapwise.scaling.joins import join_summary
 from lapwise.sources.workspace import cached
 
 # Where crossing times are missing, a car that covered this share of the winner's laps counts as a finisher.
@@ -32,11 +33,9 @@ def classify(latest: DataFrame, starters: DataFrame, races: DataFrame) -> DataFr
     ``provisional`` while the winner is short of the planned distance, as in a race that is still running.
     """
     with cached(_last_crossings(latest)) as drives:
-        entries = (
-            drives.join(starters.select(*DRIVE, "status", F.lit(True).alias("is_starter")), DRIVE, "full")
-            .join(_flags(drives).join(race_details(races, "nolapsplanned"), "race_id", "left"), "race_id")
-            .fillna({"completedlaps": 0, "is_starter": False})
-        )
+        field = drives.join(starters.select(*DRIVE, "status", F.lit(True).alias("is_starter")), DRIVE, "full")
+        flags = _flags(drives).join(race_details(races, "nolapsplanned"), "race_id", "left")
+        entries = join_summary(field, flags, "race_id").fillna({"completedlaps": 0, "is_starter": False})
         laps, distance = F.col("completedlaps"), F.col("nolaps")
         basis = (
             F.when(F.col("status") == DISQUALIFIED, "stewards")

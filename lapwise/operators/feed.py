@@ -36,13 +36,13 @@ def unkeyed_messages(messages: DataFrame) -> DataFrame:
 def latest_messages(messages: DataFrame) -> DataFrame:
     """The message with the highest id for each lap, withdrawals included.
 
-    Laps are shuffled by drive, so that later windows along a drive need no second shuffle.
+    Each task passes on only its own newest message for a lap, so a storm of redeliveries never meets in one.
     """
-    newest_first = Window.partitionBy(*DRIVE).orderBy("lapno", F.desc("msg_id"))
+    newest_first = Window.partitionBy(*FEED_LAP).orderBy(F.desc("msg_id"))
     return (
         messages.where(has_lap_key())
-        .withColumn("superseded", F.lag("lapno").over(newest_first).eqNullSafe(F.col("lapno")))
-        .where(~F.col("superseded"))
+        .withColumn("age_rank", F.row_number().over(newest_first))
+        .where(F.col("age_rank") == 1)
         .withColumn("pitstopduration", nan_to_null("pitstopduration"))
         .select(*FEED_LAP, "msg_id", *_LAP_FIELDS)
     )

@@ -7,8 +7,10 @@ from lapwise.functions.numbers import percent_over, positive_or_null, row_no
 from lapwise.keys import DRIVE, LAP, so_far
 from lapwise.operators.laps import OPENING_LAPS, driver_laps, skip_opening_laps
 from lapwise.operators.races import with_race
-from lapwise.operators.yellows import laps_under_fcy
+from lapwise.operators.yellows import green_time, laps_under_fcy, mark_green_laps
 from lapwise.scaling import quantiles, running
+from lapwise.scaling.joins import join_summary
+from lapwise.sources.workspace import materialize
 
 TOP_DRIVERS = 4
 WHISKER_REACH = 1.5
@@ -90,7 +92,7 @@ def driver_trace(
     if driver_code is not None:
         trace = driver_laps(laps, driver_code)
     else:
-        ranking = fastest_drivers(driver_totals(laps)) if ranking is None else ranking
+        ranking = materialize(fastest_drivers(driver_totals(laps))) if ranking is None else ranking
         trace = laps.join(ranking.where(F.col("pace_rank") == 1), DRIVE, "left_semi")
     return laps_under_fcy(trace, phases).select(*LAP, "driver_id", "driver_code", "lap_time_s", "is_pit", "fcy_types")
 
@@ -139,23 +141,21 @@ def racing_pace(green: DataFrame) -> DataFrame:
     )
 
 
-def with_pace_deficit(pace: DataFrame) -> DataFrame:
-    """Add ``behind_pct``, how far a drive's :func:`racing_pace` is off the best in its race."""
-    best = pace.groupBy("race_id").agg(F.min("median_lap_s").alias("best"))
-    return pace.join(best, "race_id").withColumn("behind_pct", percent_over("median_lap_s", "best")).drop("best")
-
-
 def rank_racing_pace(pace: DataFrame) -> DataFrame:
     """Rank each race's whole field by :func:`racing_pace`. Equal medians share a rank."""
     ranked = running.rank_with_tolerance(pace, ["race_id"], "driver_id", "median_lap_s", "pace_rank", SAME_RANK_S)
     return ranked.select(*pace.columns, percent_over("median_lap_s", "best").alias("behind_pct"), "pace_rank")
 
 
-def fcy_slowdown(laps: DataFrame, pace: DataFrame, races: DataFrame) -> DataFrame:
-    """How much slower than a driver's :func:`racing_pace` the laps under yellow are, by circuit and type."""
-    slowed = laps.where(F.col("fcy_types") != "").select(*DRIVE, "fcy_types", "is_pit", "lap_time_s")
-    ratio = F.when(~F.col("is_pit"), F.col("lap_time_s") / F.col("median_lap_s"))
-    ratios = slowed.join(pace, DRIVE).select("race_id", "fcy_types", "is_pit", ratio.alias("ratio"))
+def fcy_slowdown(laps: DataFrame, races: DataFrame) -> DataFrame:
+    """How much slower than a driver's racing pace the tagged laps under yellow are, by circuit and type."""
+    ratio = F.when(~F.col("is_pit"), F.try_divide("lap_time_s", "usual_s"))
+    ratios = (
+        mark_green_laps(laps)
+        .withColumn("usual_s", F.percentile(green_time(), 0.5).over(Window.partitionBy(*DRIVE)))
+        .where((F.col("fcy_types") != "") & F.col("usual_s").isNotNull())
+        .select("race_id", "fcy_types", "is_pit", ratio.alias("ratio"))
+    )
     return quantiles.summarise(
         with_race(ratios, races, "location"),
         ["location", "fcy_types"],
@@ -183,15 +183,11 @@ def qualifying_vs_race(qualifyings: DataFrame, pace: DataFrame) -> DataFrame:
     """Each best qualifying lap against the race's fastest qualifier and the driver's :func:`racing_pace`."""
     best_laps = best_qualifying_laps(qualifyings)
     fastest = best_laps.groupBy("race_id").agg(F.min("best_quali_s").alias("fastest_s"))
-    return (
-        best_laps.join(pace, DRIVE, "left")
-        .join(fastest, "race_id")
-        .select(
-            *DRIVE,
-            "quali_position",
-            "best_quali_s",
-            (F.col("best_quali_s") - F.col("fastest_s")).alias("behind_best_s"),
-            F.col("median_lap_s").alias("race_pace_s"),
-            (F.col("median_lap_s") - F.col("best_quali_s")).alias("race_offset_s"),
-        )
+    return join_summary(best_laps.join(pace, DRIVE, "left"), fastest, "race_id").select(
+        *DRIVE,
+        "quali_position",
+        "best_quali_s",
+        (F.col("best_quali_s") - F.col("fastest_s")).alias("behind_best_s"),
+        F.col("median_lap_s").alias("race_pace_s"),
+        (F.col("median_lap_s") - F.col("best_quali_s")).alias("race_offset_s"),
     )

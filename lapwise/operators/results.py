@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapwise.functions.numbers import positive_or_null
+from lapwise.functions.numbers import percent_over, positive_or_null
 from lapwise.keys import DRIVE, LAP_ORDER
-from lapwise.operators.pace import with_pace_deficit
 from lapwise.operators.races import with_race
+from lapwise.operators.yellows import green_time, mark_green_laps
 from lapwise.scaling import quantiles, running
+from lapwise.scaling.joins import join_summary
 from lapwise.sources.workspace import cached
 
 # A starter's status once the race is over. It is null until then.
@@ -26,19 +27,14 @@ def completed_starts(starters: DataFrame) -> DataFrame:
     return starters.where(F.col("status").isNotNull())
 
 
-def grid_slot_outcomes(starters: DataFrame, laps: DataFrame, pace: DataFrame) -> DataFrame:
-    """What each grid slot is worth: wins, retirements, mean result and the time lost on a green first lap.
+def grid_slot_outcomes(starters: DataFrame, laps: DataFrame) -> DataFrame:
+    """What each grid slot is worth: wins, retirements, mean result and the time lost on an undisturbed first lap.
 
-    Takes clean laps tagged with yellow phases, and each drive's racing pace.
+    Takes clean laps tagged with yellow phases.
     """
-    green_time = F.when(~F.col("is_pit") & ~F.col("under_fcy"), F.col("lap_time_s"))
-    start_losses = (
-        laps.where(F.col("lap") == 1)
-        .groupBy(*DRIVE)
-        .agg(F.min_by(green_time, "position").alias("first_lap_s"))
-        .join(pace, DRIVE)
-        .select(*DRIVE, (F.col("first_lap_s") - F.col("median_lap_s")).alias("start_loss_s"))
-    )
+    undisturbed_time = F.when(~F.col("is_pit") & ~F.col("under_fcy"), F.col("lap_time_s"))
+    first_lap = F.min_by(undisturbed_time, F.when(F.col("lap") == 1, F.col("position")))
+    start_losses = mark_green_laps(laps).groupBy(*DRIVE).agg((first_lap - F.median(green_time())).alias("start_loss_s"))
     starts = completed_starts(starters).where(F.col("gridposition") >= 1).join(start_losses, DRIVE, "left")
     return quantiles.summarise(
         starts.select("gridposition", "resultposition", "status", "start_loss_s"),
@@ -77,8 +73,10 @@ def driver_form(pace: DataFrame, races: DataFrame, form_races: int = FORM_RACES,
     block before, so that not even a placeholder driver entered in every race fills one task.
     """
     with cached(pace.select(*DRIVE, "median_lap_s")) as medians:
+        best = medians.groupBy("race_id").agg(F.min("median_lap_s").alias("best_s"))
+        dated = join_summary(medians, with_race(best, races.dropna(subset="date"), "date"), "race_id")
         careers = running.accumulate(
-            with_race(with_pace_deficit(medians), races.where(F.col("date").isNotNull()), "date"),
+            dated.select(*DRIVE, "date", percent_over("median_lap_s", "best_s").alias("behind_pct")),
             group=["driver_id"],
             order=["date", "race_id"],
             before={"races_before": running.count(), "deficit_before": running.total("behind_pct")},

@@ -11,7 +11,7 @@ from lapwise.operators.races import with_race
 from lapwise.operators.results import FINISHED
 from lapwise.operators.stints import MIN_RELIABLE_FIT_LAPS
 from lapwise.scaling import quantiles, running
-from lapwise.scaling.joins import join_null_safe
+from lapwise.scaling.joins import join_null_safe, join_summary
 from lapwise.sources.workspace import materialize
 
 COMMON_STRATEGY_PCT = 2
@@ -67,11 +67,11 @@ def best_pit_lap(stints: DataFrame, min_fit_laps: int = MIN_RELIABLE_FIT_LAPS) -
         F.sequence(F.lit(1), combined - 1),
         lambda laps: driving_time(laps) + driving_time(combined - laps, "next_base_pace", "next_deg_rate"),
     )
-    is_best = F.transform("costs", lambda cost: cost <= F.col("lowest_cost") + SAME_RANK_S)
+    limits = F.array_repeat(F.array_min("costs") + SAME_RANK_S, F.size("costs"))
+    is_best = F.zip_with("costs", limits, lambda cost, limit: cost <= limit)
     actual_cost, best_cost = (F.element_at("costs", F.col(laps).cast("int")) for laps in ("actual_laps", "best_laps"))
     return (
         stops.withColumn("costs", costs)
-        .withColumn("lowest_cost", F.array_min("costs"))
         .withColumn("best_laps", F.array_position(is_best, True))
         .select(*STINT, "actual_laps", "combined_laps", "best_laps", (actual_cost - best_cost).alias("gain_s"))
     )
@@ -103,10 +103,9 @@ def team_pit_ranking(laps: DataFrame, starters: DataFrame) -> DataFrame:
     """Rank each season's pit crews by how their stops compare with the median stop of the same race."""
     stops = materialize(laps.where("is_pit").select(*DRIVE, "season", "pitstopduration"))
     pit_lanes = quantiles.exact_quantiles(stops, ["race_id"], {"race_median_s": ("pitstopduration", 0.5)})
-    excesses = (
-        stops.join(starters.where(F.col("team").isNotNull()), DRIVE)
-        .join(pit_lanes, "race_id")
-        .select("season", "team", (F.col("pitstopduration") - F.col("race_median_s")).alias("excess_s"))
+    crewed = stops.join(starters.where(F.col("team").isNotNull()), DRIVE)
+    excesses = join_summary(crewed, pit_lanes, "race_id").select(
+        "season", "team", (F.col("pitstopduration") - F.col("race_median_s")).alias("excess_s")
     )
     crews = quantiles.summarise(
         excesses,

@@ -10,6 +10,7 @@ from lapwise.functions.numbers import percent_over
 from lapwise.keys import DRIVE
 from lapwise.operators.races import with_race
 from lapwise.scaling.components import connected_components
+from lapwise.scaling.joins import join_summary
 from lapwise.sources.workspace import materialize
 
 LINE_UP = ["race_id", "team"]
@@ -21,7 +22,7 @@ def with_line_up(starters: DataFrame) -> DataFrame:
     """The starters who have a team, with their line-up's number of ``cars`` and its ``lowest_id``."""
     entered = starters.where(F.col("team").isNotNull())
     sizes = entered.groupBy(*LINE_UP).agg(F.count("*").alias("cars"), F.min("driver_id").alias("lowest_id"))
-    return entered.join(sizes, LINE_UP)
+    return join_summary(entered, sizes, LINE_UP)
 
 
 def teammate_pairs(starters: DataFrame, *columns: str, tile: int = MAX_ORDINARY_LINE_UP) -> DataFrame:
@@ -70,13 +71,15 @@ def networks(starters: DataFrame, max_ordinary: int = MAX_ORDINARY_LINE_UP) -> D
     entries = materialize(with_line_up(starters.select(*LINE_UP, "driver_id")))
     links = connected_components(entries, "driver_id", "lowest_id").toDF("driver_id", "network_id")
     sizes = links.groupBy("network_id").agg((F.count("*") + 1).alias("network_size"))
-    return (
+    drivers = (
         starters.select("driver_id")
         .distinct()
         .join(links, "driver_id", "left")
         .join(_count_teammates(entries, max_ordinary), "driver_id", "left")
         .withColumn("network_id", F.coalesce("network_id", "driver_id"))
-        .join(sizes, "network_id", "left")
+    )
+    return (
+        join_summary(drivers, sizes, "network_id", "left")
         .fillna({"network_size": 1, "teammates": 0})
         .select("driver_id", "network_id", "network_size", "teammates")
     )

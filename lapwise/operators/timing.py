@@ -10,6 +10,7 @@ from lapwise.functions.numbers import to_milliseconds
 from lapwise.functions.tyres import start_age
 from lapwise.keys import DRIVE, FEED_LAP, STORED_LAP, earlier, so_far
 from lapwise.scaling import running
+from lapwise.scaling.joins import join_summary
 
 # The phase types whose progress the archive stores, by the suffix of their columns.
 PHASE_TYPES = {"vsc": "VSC", "sc": "SC"}
@@ -59,10 +60,10 @@ def driven_laps(current: DataFrame, starters: DataFrame) -> DataFrame:
     """Laps driven per driver and per race: the highest lap number seen, 0 for a starter who never appeared."""
     drives = current.where(F.col("lapno") >= 1).groupBy(*DRIVE).agg(F.max("lapno").alias("completedlaps"))
     distances = drives.groupBy("race_id").agg(F.max("completedlaps").alias("nolaps"))
+    field = drives.join(starters.select(*DRIVE, F.lit(True).alias("is_starter")), DRIVE, "full")
     return (
-        drives.join(starters.select(*DRIVE, F.lit(True).alias("is_starter")), DRIVE, "full")
+        join_summary(field, distances, "race_id")
         .fillna({"completedlaps": 0, "is_starter": False})
-        .join(distances, "race_id")
         .withColumn("laps_down", F.col("nolaps") - F.col("completedlaps"))
         .select(*DRIVE, "completedlaps", "nolaps", "laps_down", "is_starter")
     )
@@ -144,8 +145,10 @@ def archive_laps(laps: DataFrame, starters: DataFrame, phases: DataFrame) -> Dat
         of_type = F.col("type") == phase_type
         shares[f"startlapprog_{suffix}"] = F.min(F.when(of_type, F.col("start_share")))
         shares[f"endlapprog_{suffix}"] = F.max(F.when(of_type, F.col("end_share")))
+    # Without a shuffle of its own, the aggregate would keep the join's partitioning by race.
     yellows = (
         fcy_lap_progress(laps.where(is_timed()), phases)
+        .repartition(*FEED_LAP)
         .groupBy(*FEED_LAP)
         .agg(*(share.alias(name) for name, share in shares.items()))
     )

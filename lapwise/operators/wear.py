@@ -42,13 +42,16 @@ def tyre_age_curve(green_stint_laps: DataFrame) -> DataFrame:
     losses = (
         green_stint_laps.withColumn("loss_s", loss)
         .where(F.col("tireage") >= 0)
-        .select("compound", F.floor("tireage").alias("tyre_age"), "loss_s")
+        .groupBy("compound", F.floor("tireage").alias("tyre_age"), "loss_s")
+        .count()
     )
+    laps = F.sum("count")
     return quantiles.summarise(
         losses,
         ["compound", "tyre_age"],
-        [F.count("*").alias("laps"), F.avg("loss_s").alias("mean_loss_s")],
+        [laps.alias("laps"), (F.sum(F.col("loss_s") * F.col("count")) / laps).alias("mean_loss_s")],
         {"median_loss_s": ("loss_s", 0.5)},
+        weight="count",
     )
 
 

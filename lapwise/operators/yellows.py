@@ -1,12 +1,13 @@
 """Full-course-yellow (FCY) phases: safety cars and virtual safety cars, and the laps they leave untouched."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.functions.numbers import is_finite, row_no
 from lapwise.functions.text import comma_list
 from lapwise.keys import along_drive, earlier, so_far
 from lapwise.operators.laps import OPENING_LAPS
+from lapwise.scaling.joins import join_summary
 
 # Phases are first merged among those that start within the same stretch of race time.
 _MERGE_STRETCH_S = 60
@@ -44,31 +45,37 @@ def tag_yellow_laps(laps: DataFrame) -> DataFrame:
 
 def laps_under_fcy(laps: DataFrame, phases: DataFrame) -> DataFrame:
     """Tag a selection of laps with the phases that cover them. For all laps, attach the spans while loading."""
-    return tag_yellow_laps(laps.join(yellow_spans(phases), "race_id", "left"))
+    return tag_yellow_laps(join_summary(laps, yellow_spans(phases), "race_id", "left"))
+
+
+def mark_green_laps(laps: DataFrame, opening_laps: int = OPENING_LAPS) -> DataFrame:
+    """Add ``is_green`` to tagged laps: past the start, not into or out of the pits, and not under yellow."""
+    disturbed = F.col("is_pit") | F.lag("is_pit", 1, False).over(along_drive()) | F.col("under_fcy")
+    return laps.withColumn("is_green", (F.col("lap") > opening_laps) & ~disturbed)
 
 
 def green_laps(laps: DataFrame, opening_laps: int = OPENING_LAPS) -> DataFrame:
-    """Keep the tagged laps at racing speed: past the start, not into or out of the pits, not under yellow."""
-    flagged = laps.withColumn("is_out_lap", F.lag("is_pit", 1, False).over(along_drive()))
-    racing = (F.col("lap") > opening_laps) & ~(F.col("is_pit") | F.col("is_out_lap") | F.col("under_fcy"))
-    return flagged.where(racing).drop("is_out_lap")
+    """Keep the tagged laps that were driven at racing speed."""
+    return mark_green_laps(laps, opening_laps).where("is_green").drop("is_green")
+
+
+def green_time() -> Column:
+    """The time of a lap that :func:`mark_green_laps` found green, else null."""
+    return F.when(F.col("is_green"), F.col("lap_time_s"))
 
 
 def neutralised_periods(phases: DataFrame) -> DataFrame:
     """Merge each race's overlapping, touching and repeated phases into disjoint periods of race time.
 
-    Phases without both times, or that do not end after they start, are left out. Merging neighbours first
-    means that a race flooded with phases reaches the race-wide pass already thinned out.
+    Phases without both times, or that do not end after they start, are left out. Merging copies and then
+    neighbours first means that a race flooded with phases reaches the race-wide pass already thinned out.
     """
     start, end = F.col("startracetime"), F.col("endracetime")
     usable = phases.where(F.col("race_id").isNotNull() & is_finite(start) & is_finite(end) & (end > start))
-    spans = usable.select(
-        "race_id",
-        F.floor(start / _MERGE_STRETCH_S).alias("stretch"),
-        start.alias("start_s"),
-        end.alias("end_s"),
-        F.lit(1).alias("phases"),
-        F.array("type").alias("types"),
+    spans = (
+        usable.groupBy("race_id", start.alias("start_s"), end.alias("end_s"))
+        .agg(F.count("*").alias("phases"), F.collect_set("type").alias("types"))
+        .withColumn("stretch", F.floor(F.col("start_s") / _MERGE_STRETCH_S))
     )
     periods = _merge_spans(_merge_spans(spans, "race_id", "stretch"), "race_id")
     return periods.select(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapwise.dataset import TimingData
 from lapwise.keys import DRIVE, LAP
 from lapwise.operators import pace, yellows
+from lapwise.sources.workspace import materialize
 
 
 def driver_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -32,7 +33,7 @@ def fastest_drivers(spark: SparkSession, folder: str) -> DataFrame:
 def fastest_driver_laps(spark: SparkSession, folder: str) -> DataFrame:
     """Give the lap traces of each race's four fastest drivers."""
     laps = TimingData(spark, folder).clean_laps
-    return pace.fastest_driver_laps(laps, pace.fastest_drivers(pace.driver_totals(laps)))
+    return pace.fastest_driver_laps(laps, materialize(pace.fastest_drivers(pace.driver_totals(laps))))
 
 
 def driver_trace(spark: SparkSession, folder: str, driver_code: str | None = None) -> DataFrame:
@@ -75,7 +76,7 @@ def laps_under_fcy(spark: SparkSession, folder: str) -> DataFrame:
 def fcy_slowdown(spark: SparkSession, folder: str) -> DataFrame:
     """Measure how much real and virtual safety cars slow the field at each circuit."""
     data = TimingData(spark, folder)
-    return pace.fcy_slowdown(data.tagged_laps, data.racing_pace, data["races"])
+    return pace.fcy_slowdown(data.tagged_laps, data["races"])
 
 
 def neutralised_periods(spark: SparkSession, folder: str) -> DataFrame:

@@ -40,7 +40,7 @@ def teammate_networks(spark: SparkSession, folder: str) -> DataFrame:
 def grid_slot_outcomes(spark: SparkSession, folder: str) -> DataFrame:
     """Show what each grid slot is worth: first-lap loss, retirements, wins and mean result."""
     data = TimingData(spark, folder)
-    return results.grid_slot_outcomes(data["starterfields"], data.tagged_laps, data.racing_pace)
+    return results.grid_slot_outcomes(data["starterfields"], data.tagged_laps)
 
 
 def driver_form(spark: SparkSession, folder: str) -> DataFrame:

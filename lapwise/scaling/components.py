@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapwise.scaling.joins import join_summary
 from lapwise.sources.workspace import materialize
 
 # The most edges that a task contracts at a time.
@@ -36,14 +37,15 @@ def connected_components(edges: DataFrame, a: str, b: str, edges_per_chunk: int
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's higher neighbours to the lowest in its neighbourhood."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
-    return links.join(lowest, "root", "left").select("node", F.coalesce("lowest", "root").alias("root")).distinct()
+    relinked = join_summary(links, lowest, "root", "left")
+    return relinked.select("node", F.coalesce("lowest", "root").alias("root")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its lower neighbours to the lowest of those."""
     lowest = links.groupBy("node").agg(F.min("root").alias("lowest"))
     moved = F.when(F.col("root") == F.col("lowest"), F.col("node")).otherwise(F.col("root"))
-    return links.join(lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root"))
+    return join_summary(links, lowest, "node").select(moved.alias("node"), F.col("lowest").alias("root"))
 
 
 def _is_settled(links: DataFrame) -> bool:

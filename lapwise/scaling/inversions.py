@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lapwise.keys import so_far, whole
 from lapwise.scaling import running
+from lapwise.scaling.joins import join_summary
 
 # A block of 2**6 places fits the bits of one BIGINT.
 _BLOCK_BITS = 6
@@ -61,7 +62,7 @@ def _across_blocks(rows: DataFrame, group: Sequence[str], old: str, new: str) ->
     )
     block, level, divide = old_block - F.col("_first"), F.col("_level"), F.col("_divide")
     halves = (
-        rows.join(wide_groups, list(group))
+        join_summary(rows, wide_groups, list(group))
         .withColumn("_level", F.explode(F.sequence(F.lit(0), F.length(F.bin("_last")) - 1)))
         .withColumn("_divide", _shift_left(F.call_function("shiftright", block, level).bitwiseOR(1), level))
         .where((divide <= F.col("_last")) & (block - divide).between(-F.col("_reach"), F.col("_reach") - 1))

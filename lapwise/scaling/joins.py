@@ -1,6 +1,8 @@
 """Joins that keep the lap table from being shuffled by race, or more often than it has to be."""
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,21 +31,26 @@ def join_per_drive(
     a single partition that later windows inherit. So large lookups are joined to the distinct drives first.
     The laps are shuffled once, by drive, which is the partitioning that the analyses need anyway.
     """
-
-    def attach(rows: DataFrame) -> DataFrame:
-        for lookups, how in ((required, "inner"), (optional, "left")):
-            for lookup in lookups:
-                rows = rows.join(lookup, [key for key in DRIVE if key in lookup.columns], how)
-        return rows
-
-    if all(fits_in_broadcast(lookup) for lookup in (*required, *optional)):
-        return attach(laps)
-    drives = attach(laps.select(*DRIVE).distinct())
-    if all(any(key in lookup.columns for lookup in required) for key in DRIVE):
+    lookups = [_Lookup.of(rows, "inner") for rows in required] + [_Lookup.of(rows, "left") for rows in optional]
+    if all(fits_in_broadcast(lookup.rows) for lookup in lookups):
+        return reduce(lambda rows, lookup: rows.join(*lookup), lookups, laps)
+    drives = laps.select(*DRIVE).distinct()
+    for lookup in _one_per_key(lookups):
+        drives = join_summary(drives, *lookup)
+    if {key for lookup in lookups if lookup.how == "inner" for key in lookup.keys} == set(DRIVE):
         return laps.join(drives, DRIVE)
     return join_null_safe(laps, drives, DRIVE)
 
 
+def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join rows to a table that was aggregated on the join key, such as one row per race.
+
+    Adaptive execution splits a hot key over several tasks only if both sides of the join come straight from a
+    shuffle. An aggregate is partitioned by its key already and would go without, so it is rebalanced first.
+    """
+    return rows.join(summary if fits_in_broadcast(summary) else summary.hint("rebalance"), on, how)
+
+
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner or left join in which a null key matches a null key, as it does in ``groupBy``."""
     renamed = {key: f"_right_{key}" for key in keys}
@@ -60,5 +67,27 @@ def race_filter(races: DataFrame, max_listed: int = MAX_LISTED_RACES) -> Callabl
     ids = races.select("race_id").dropna().distinct()
     listed = [row.race_id for row in ids.take(max_listed + 1)]
     if len(listed) > max_listed:
-        return lambda rows: rows.join(ids, "race_id", "left_semi").select(*rows.columns)
-    return lambda rows: rows.where(F.col("race_id").isin(listed))
+        return lambda rows: join_summary(rows, ids, "race_id", "left_semi").select(*rows.columns)
+    is_listed = F.expr(f"race_id IN ({', '.join(f'{race_id:d}L' for race_id in listed) or 'NULL'})")
+    return lambda rows: rows.where(is_listed)
+
+
+class _Lookup(NamedTuple):
+    rows: DataFrame
+    keys: list[str]
+    how: str
+
+    @classmethod
+    def of(cls, rows: DataFrame, how: str) -> "_Lookup":
+        return cls(rows, [key for key in DRIVE if key in rows.columns], how)
+
+
+def _one_per_key(lookups: Sequence[_Lookup]) -> list[_Lookup]:
+    """Merge lookups with the same key. Spark does not split a hot key if the next join is on that key again."""
+    merged: dict[tuple[str, ...], _Lookup] = {}
+    for lookup in lookups:
+        if first := merged.get(tuple(lookup.keys)):
+            how = lookup.how if first.how == "inner" else "full"
+            lookup = first._replace(rows=first.rows.join(lookup.rows, lookup.keys, how))
+        merged[tuple(lookup.keys)] = lookup
+    return list(merged.values())

@@ -18,6 +18,7 @@ from pyspark.sql.types import DoubleType, IntegerType, StructType
 
 from lapwise.keys import whole
 from lapwise.scaling import running
+from lapwise.scaling.joins import join_summary
 from lapwise.sources.workspace import materialize
 
 LEAF_SIZE = 1024
@@ -64,7 +65,7 @@ def nearest_earlier(
     targets = _pack(points.withColumnRenamed("leaf", "node"), ["node"], axes, "candidates")
     by_distance = Window.partitionBy("key").orderBy("distance", "match")
     return (
-        nearby.unionByName(_search(packs.join(targets, ["group", "node"]), axes, k))
+        nearby.unionByName(_search(join_summary(packs, targets, ["group", "node"]), axes, k))
         .withColumn("match_no", F.row_number().over(by_distance))
         .where(F.col("match_no") <= k)
     )
@@ -83,7 +84,7 @@ def _cut_into_leaves(points: DataFrame, axes: Sequence[str], leaf_size: int) ->
     }
     # Reading a binary numeral in base 2**d spreads its bits d places apart, ready to be interleaved.
     curve = sum(F.conv(F.bin(cell), 2 ** len(axes), 10).cast("long") * 2**i for i, cell in enumerate(cells))
-    placed = points.join(spans, "group").withColumns(cells).select(*points.columns, curve.alias("curve"))
+    placed = join_summary(points, spans, "group").withColumns(cells).select(*points.columns, curve.alias("curve"))
     numbered = running.accumulate(
         placed, ["group"], ["curve", *axes, "key"], {"before": running.count()}, {"group_size": running.count()}
     )

@@ -19,29 +19,38 @@ _BINS_PER_E_FOLD = 2**14
 
 
 def summarise(
-    rows: DataFrame, group: Sequence[str], aggregates: Sequence[Column], quantiles: Mapping[str, tuple[str, float]]
+    rows: DataFrame,
+    group: Sequence[str],
+    aggregates: Sequence[Column],
+    quantiles: Mapping[str, tuple[str, float]],
+    weight: str | None = None,
 ) -> DataFrame:
-    """``groupBy(group).agg(...)`` with exact quantiles, each given as ``name: (column, probability)``.
+    """``groupBy(group).agg(*aggregates)`` together with :func:`exact_quantiles`.
 
     The rows are read more than once and are written out for that, so pass only the columns needed.
     """
     rows = materialize(rows)
     summary = rows.groupBy(*group).agg(*aggregates)
-    return join_null_safe(summary, exact_quantiles(rows, group, quantiles), group, "left")
+    return join_null_safe(summary, exact_quantiles(rows, group, quantiles, weight), group, "left")
 
 
-def exact_quantiles(rows: DataFrame, group: Sequence[str], quantiles: Mapping[str, tuple[str, float]]) -> DataFrame:
+def exact_quantiles(
+    rows: DataFrame, group: Sequence[str], quantiles: Mapping[str, tuple[str, float]], weight: str | None = None
+) -> DataFrame:
     """One row per group that has values, with the quantiles ``name: (column, probability)``.
 
     The results equal ``percentile``: nulls are ignored, and the quantile is interpolated at sorted index
     ``probability * (n - 1)``. But no task holds a group's values. A histogram finds the bins in which the
     wanted ranks fall, and only the distinct values of those bins are sorted.
+
+    If equal rows have been counted beforehand, ``weight`` names the column of counts.
     """
     measures = list(dict.fromkeys(column for column, _ in quantiles.values()))
     wanted = {name: (F.col("_measure") == measures.index(column), p) for name, (column, p) in quantiles.items()}
     series = [*group, "_measure"]
+    by_measure = F.posexplode(F.array(*measures).cast("array<double>")).alias("_measure", "_value")
     values = (
-        rows.select(*group, F.posexplode(F.array(*measures).cast("array<double>")).alias("_measure", "_value"))
+        rows.select(*group, (F.col(weight) if weight else F.lit(1)).alias("_rows"), by_measure)
         .where(F.col("_value").isNotNull())
         .withColumn("_bin", _bin("_value"))
     )
@@ -52,7 +61,7 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], quantiles: Mapping[st
     ]
     bins = materialize(
         values.groupBy(*series, "_bin")
-        .agg(F.count("*").alias("_rows"))
+        .agg(F.sum("_rows").alias("_rows"))
         .withColumns({"_end": F.sum("_rows").over(so_far(by_bin)), "_n": F.sum("_rows").over(whole(by_bin))})
         .where(reduce(or_, is_wanted))
         .select(*series, "_bin", "_n", (F.col("_end") - F.col("_rows")).alias("_below"))
@@ -62,7 +71,7 @@ def exact_quantiles(rows: DataFrame, group: Sequence[str], quantiles: Mapping[st
     ranked = (
         join_null_safe(values, bins, [*series, "_bin"])
         .groupBy(*bins.columns, "_value")
-        .agg(F.count("*").alias("_rows"))
+        .agg(F.sum("_rows").alias("_rows"))
         .withColumn("_end", F.col("_below") + F.sum("_rows").over(so_far(by_value)))
     )
     return ranked.groupBy(*group).agg(*(_interpolate(*quantile).alias(name) for name, quantile in wanted.items()))

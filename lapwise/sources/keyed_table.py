@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
 from lapwise.errors import MissingInputError
+from lapwise.scaling.joins import join_summary
 from lapwise.sources import files
 
 _CLEARS_KEY = "_clears_key"
@@ -57,7 +58,7 @@ class KeyedTable:
         if not version.changes:
             return base
         changes = self._net_changes(version.changes, version.schema)
-        untouched = base.join(changes.select(*self.keys).distinct(), self.keys, "left_anti")
+        untouched = join_summary(base, changes.select(*self.keys).distinct(), self.keys, "left_anti")
         return untouched.unionByName(changes.where(~F.col(_CLEARS_KEY)).drop(_CLEARS_KEY)).select(*base.columns)
 
     def overwrite(self, rows: DataFrame) -> None:

@@ -1,4 +1,4 @@
-"""Read tables from SQLite timing databases, in parallel and without a JDBC driver.
+"""Read tables from SQLite timing databases, in parallel and without JDBC.
 
 Tasks open the files read-only, so they have to lie on a file system that every executor has mounted. A table is
 split by file and by row-id range. SQLite lets any column hold any type; a value that is not of its column's
@@ -131,4 +131,4 @@ def _connect(path: str) -> sqlite3.Connection:
 
 
 def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
-    return pa.record_batch([pa.array(column, field.type) for column, field in zip(zip(*rows), schema)], schema=schema)
+    return pa.RecordBatch.from_struct_array(pa.array(rows, pa.struct(schema)))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from lapwise.operators.feed import unkeyed_messages
-from lapwise.scaling.joins import race_filter
+from lapwise.scaling.joins import join_summary, race_filter
 from lapwise.sources import files
 from lapwise.sources.constants import constant_rows
 from lapwise.sources.keyed_table import KeyedTable
@@ -66,13 +66,17 @@ class LiveJob:
         unkeyed = unkeyed_messages(messages)
         if not self.quarantine.exists() or not unkeyed.isEmpty():
             self.quarantine.replace(unkeyed)
-        fresh = self.view.ledger.distil(messages)
+        fresh = self._distil(messages)
         if self.ledger.exists():
             with cached(fresh):
                 self._update(fresh)
         else:
             self._create(fresh)
 
+    def _distil(self, messages: DataFrame) -> DataFrame:
+        """Sorting by race lets later batches skip the row groups of races that are over."""
+        return self.view.ledger.distil(messages).sortWithinPartitions("race_id")
+
     def _create(self, fresh: DataFrame) -> None:
         self.ledger.overwrite(fresh)
         for stage, source, table in zip(self.view.stages, [self.ledger, *self.tables], self.tables):
@@ -82,8 +86,8 @@ class LiveJob:
         of_live_races = race_filter(fresh)
 
         def touched(table: KeyedTable, keys: list[str]) -> DataFrame:
-            return of_live_races(table.read()).join(fresh.select(*keys).distinct(), keys, "left_semi")
+            return join_summary(of_live_races(table.read()), fresh.select(*keys).distinct(), keys, "left_semi")
 
-        self.ledger.replace(self.view.ledger.distil(touched(self.ledger, self.ledger.keys).unionByName(fresh)))
+        self.ledger.replace(self._distil(touched(self.ledger, self.ledger.keys).unionByName(fresh)))
         for stage, source, table in zip(self.view.stages, [self.ledger, *self.tables], self.tables):
             table.replace(stage.derive(touched(source, table.keys)), fresh)
