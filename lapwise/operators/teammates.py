@@ -32,7 +32,8 @@ def teammate_pairs(starters: DataFrame, *columns: str, tile: int = MAX_ORDINARY_
     separately, so its pairs are spread over the cluster.
     """
     tiles = F.ceil(F.col("cars") / tile)
-    entries = with_line_up(starters).select(*LINE_UP, tiles.alias("tiles"), F.struct("driver_id", *columns).alias("car"))
+    car = F.struct("driver_id", *columns)
+    entries = with_line_up(starters).select(*LINE_UP, tiles.alias("tiles"), car.alias("car"))
     a = entries.select(*LINE_UP, F.pmod(F.xxhash64("car.driver_id"), "tiles").alias("tile"), F.col("car").alias("a"))
     b = entries.select(
         *LINE_UP, F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), F.col("car").alias("b")

@@ -22,7 +22,7 @@ Season = int | None
 
 # The folder name that Spark reads back as a null partition value.
 _NO_SEASON = "__HIVE_DEFAULT_PARTITION__"
-_MODELLED_COLUMNS = (*DRIVE, *LAP_ORDER, "driver_code", "lap_time_s", "compound", "tireage", "is_pit", "pitstopduration")
+_MODELLED_COLUMNS = ("driver_code", "lap_time_s", "compound", "tireage", "is_pit", "pitstopduration")
 
 
 class SeasonBackfill:
@@ -100,7 +100,7 @@ class SeasonBackfill:
 
     @cached_property
     def _laps_by_season(self) -> DataFrame:
-        return materialize(self.data.clean_laps.select(*_MODELLED_COLUMNS, "season"), "season")
+        return materialize(self.data.clean_laps.select(*DRIVE, *LAP_ORDER, *_MODELLED_COLUMNS, "season"), "season")
 
 
 def _partition(season: Season) -> str:

@@ -6,6 +6,7 @@ declared kind becomes null, and a number in a text column becomes its text.
 """
 
 import math
+import re
 import sqlite3
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
@@ -14,7 +15,7 @@ from pathlib import Path
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from lapwise.errors import MissingInputError
 from lapwise.sources.schemas import DATABASE_TABLES, SCHEMAS
@@ -25,8 +26,9 @@ ROWS_PER_SPLIT = 100_000
 _ROWS_PER_BATCH = 10_000
 _TASKS_PER_CORE = 4
 _PROBLEMS_SHOWN = 5
-_SPLIT = "path string, table_name string, first_row long, last_row long, problem string"
-_SPLIT_TYPES = [pa.string(), pa.string(), pa.int64(), pa.int64(), pa.string()]
+_SPLIT = pa.schema(
+    dict(path=pa.string(), table_name=pa.string(), first_row=pa.int64(), last_row=pa.int64(), problem=pa.string())
+)
 # Comparing a value with its cast converts it only if it is a well-formed number, so junk fails the test.
 _AS_DECLARED = {
     "bigint": "CASE WHEN CAST({0} AS INTEGER) = {0} THEN CAST({0} AS INTEGER) END",
@@ -45,7 +47,7 @@ def read_database(
 
     Every file must hold every table. Anything missing is reported before a row is read.
     """
-    sources = sorted({str(Path(str(path).removeprefix("file:")).resolve()) for path in paths})
+    sources = sorted({str(mounted_path(path)) for path in paths})
     if not sources:
         raise MissingInputError("no timing database file was given")
     columns = {name: SCHEMAS[name].fieldNames() for name in tables}
@@ -54,11 +56,9 @@ def read_database(
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = [split for path in batch["path"].to_pylist() for split in _splits(path, columns, rows_per_split)]
-            if found:
-                names = ["path", "table_name", "first_row", "last_row", "problem"]
-                yield _record_batch(found, pa.schema(zip(names, _SPLIT_TYPES)))
+            yield _record_batch(found, _SPLIT)
 
-    splits = materialize(spark.createDataFrame(pa.table({"path": sources})).mapInArrow(plan, _SPLIT))
+    splits = materialize(spark.createDataFrame(pa.table({"path": sources})).mapInArrow(plan, from_arrow_schema(_SPLIT)))
     counts = dict(splits.groupBy("table_name").count().collect())
     if None in counts:
         problems = splits.dropna(subset="problem").take(_PROBLEMS_SHOWN)
@@ -71,6 +71,14 @@ def read_database(
     }
 
 
+def mounted_path(path: str) -> Path:
+    """The absolute form of a plain path or a ``file:`` URI. SQLite cannot open any other kind."""
+    plain = str(path).removeprefix("file:")
+    if re.match(r"\w+://", plain):
+        raise MissingInputError(f"{path}: SQLite files have to lie on a file system that the executors have mounted")
+    return Path(plain).resolve()
+
+
 def _splits(path: str, columns: dict[str, list[str]], rows_per_split: int) -> list[tuple]:
     """A file's row-id ranges for every table, or a single row that says what is wrong with it."""
     try:

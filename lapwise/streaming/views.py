@@ -53,7 +53,8 @@ def current_laps() -> LiveView:
 
 def leaderboard() -> LiveView:
     """Every race's running order. A message re-reads one drive's laps, and the race is ranked from summaries."""
-    return LiveView(_LAPS, [_per_drive("standings", feed.drive_standings), Stage("order", ["race_id"], feed.leaderboard)])
+    standings = _per_drive("standings", feed.drive_standings)
+    return LiveView(_LAPS, [standings, Stage("leaderboard", ["race_id"], feed.leaderboard)])
 
 
 def stint_models() -> LiveView:

@@ -1,62 +1,56 @@
 """A small data set that is far dirtier than real ones. All names and all corrupted values are made up for the tests."""
 
 import math
+from collections import defaultdict
 from datetime import UTC, datetime, timedelta
 from random import Random
 
 NAN, INF = math.nan, math.inf
 
-NUMBER_TEXTS = [None, "", " ", "0", "-1", " 91.5\t", "+9.2E1", ".5e2", "93.", "091", "1:31.5", "91,5", "91.5d", "0x1p6"]
-NUMBER_TEXTS += ["NaN", "inf", "1e999", "９１", "91\x01", " 91", "9 1", "1800.25", "91\n", "9" * 400]
+ODD_NUMBERS = [" 91.5\t", "+9.2E1", ".5e2", "93.", "091", "91\n", "1800.25", "0", "-1"]
+NOT_NUMBERS = [None, "", " ", "1:31.5", "91,5", "91.5d", "0x1p6", "NaN", "inf", "1e999", "９１", "91\x01", "\xa091"]
+NUMBER_TEXTS = [*ODD_NUMBERS, *NOT_NUMBERS, "9 1", "9" * 400]
 COMPOUNDS = ["A2", "A3", "A4", "I", "W"]
 ODD_COMPOUNDS = [None, "", "a3", "A3 ", "UNK", "A7"]
-LOCATIONS = ["Velmora Marina", "velmora marina", " São Quirelo", "SÃO QUIRELO", 'A/B, "C" 100%', "x=1:\\y", "🏁 Ring", ""]
-PATTERNS = ["%Marina%", "%marina", "_são%", "SÃO%", "%100%", "%\\_", "_ Ring", "🏁%", "%", "", None, "%a%a%a", ".*", "[v]%"]
-NAMES = ["Doe, Jo", 'Al "Ace" Roe', " padded ", "two\nlines", "cr\rlf\r\n", "back\\slash\\", '"', "#1", "Zoë 🏎", "", None]
+LOCATIONS = ["velmora marina", " São Quirelo", "SÃO QUIRELO", 'A/B, "C" 100%', "x=1:\\y", "🏁 Ring", "", None, None]
+PATTERNS = ["%Marina%", "_são%", "SÃO%", "%100%", "%\\_", "_ Ring", "🏁%", "%", "", None, "%a%a%a", ".*", "[v]%"]
+NAMES = ["Doe, Jo", 'Al "Ace" Roe', " padded ", "two\nlines", "cr\rlf\r\n", "a\rb", "back\\slash\\", '"', "Zoë 🏎", ""]
 CODES = ["ZOR", "ZOR", "zor", "ABE", "ÉLA", "🏎", "￮", "", None]
+DRIVER_IDS = [-5, 0, *range(1, 11), 2**62 + 1]
+RACE_IDS = [-3, *range(1, 19), 2**53 + 1]
+UNKNOWN_DRIVER, UNKNOWN_RACE = 10, 9
 START = datetime(2020, 3, 8, 6, tzinfo=UTC)
 
 
 def tables(seed: int) -> dict[str, list[dict]]:
-    """Rows for every input table. They keep the tables' keys and nothing else."""
-    return _Maker(seed).tables
+    """Rows for every input table. They respect the tables' keys and nothing else."""
+    maker = _Maker(seed)
+    maker.drivers()
+    maker.requests()
+    for race_id in RACE_IDS:
+        field = maker.random.sample(DRIVER_IDS, maker.pick(1, 2, 7, 9, 12, 12))
+        maker.race(race_id)
+        maker.entries(race_id, field)
+        maker.phases(race_id)
+        if race_id % 7:
+            maker.laps(race_id, field)
+        if race_id % 3 == 1:
+            for driver_id in [*field, 88]:
+                maker.messages(race_id, driver_id)
+                maker.plans(race_id, driver_id)
+    maker.amendments()
+    for rows in maker.tables.values():
+        maker.random.shuffle(rows)
+    return dict(maker.tables)
 
 
 class _Maker:
     def __init__(self, seed: int):
         self.random = Random(seed)
-        self.driver_ids = [-5, 0, *range(1, 11), 2**62 + 1]
-        self.tables = {
-            name: [] for name in "laps starterfields qualifyings fcyphases lap_feed lap_amendments stint_plans".split()
-        }
-        race_ids = [-3, *range(1, 19), 2**53 + 1]
-        self.tables["drivers"] = [
-            {"id": driver_id, "initials": CODES[i % len(CODES)], "name": NAMES[i % len(NAMES)]}
-            for i, driver_id in enumerate(self.driver_ids)
-            if driver_id != 10
-        ]
-        self.tables["races"] = [self.race(race_id) for race_id in race_ids if race_id != 9]
-        self.tables["retirements"] = [
-            {"season": season, "driver_id": driver, "accidents": self.pick(0, 1, None), "failures": self.pick(0, 1, -1)}
-            for season in (2016, 2018, 2019)
-            for driver in self.random.sample([*self.driver_ids, 99], 8)
-        ]
-        self.tables["race_requests"] = [
-            {"request_id": i, "season": self.pick(2017, 2018, 2019, 2019, 2020, 1999, None)}
-            | {"location_like": PATTERNS[i % len(PATTERNS)], "driver_code": self.pick(*CODES, "QQQ")}
-            for i in range(70)
-        ]
-        for race_id in race_ids:
-            field = self.random.sample(self.driver_ids, self.pick(1, 2, 7, 9, 12))
-            self.entries(race_id, field)
-            self.phases(race_id)
-            if race_id % 7:
-                self.laps(race_id, field)
-            if race_id % 3 == 1:
-                self.feed(race_id, field)
-        self.amendments()
-        for rows in self.tables.values():
-            self.random.shuffle(rows)
+        self.tables = defaultdict(list)
+
+    def add(self, table: str, copies: int = 1, **row) -> None:
+        self.tables[table] += [row] * copies
 
     def pick(self, *values):
         return self.random.choice(values)
@@ -64,104 +58,150 @@ class _Maker:
     def mostly(self, usual, *odd, rate: float = 0.1):
         return self.pick(*odd) if self.random.random() < rate else usual
 
-    def race(self, race_id: int) -> dict:
-        return {
-            "id": race_id,
-            "date": self.pick("2019-03-01", "2019-03-01", "2019-03-01 14:00", "2018-11-30", "", None),
-            "season": self.pick(2017, 2018, 2018, 2019, 2019, 2020, None),
-            "location": self.pick(*LOCATIONS, *LOCATIONS[:1] * 5, None, None),
-            "availablecompounds": self.pick("A2,A3,A4,I,W", " A3 , A4,,I", "", None),
-            "nolaps": self.pick(30, None),
-            "nolapsplanned": self.pick(30, 30, 12, 0, None),
-            "tracklength": self.mostly(5000.5, None, NAN, INF, 0.0, rate=0.3),
-        }
+    def drivers(self) -> None:
+        for i, driver_id in enumerate(DRIVER_IDS):
+            if driver_id != UNKNOWN_DRIVER:
+                self.add("drivers", id=driver_id, initials=CODES[i % len(CODES)], name=dict(enumerate(NAMES)).get(i))
+        for season in (2016, 2018, 2019):
+            for driver_id in self.random.sample([*DRIVER_IDS, 99], 8):
+                counts = {"accidents": self.pick(0, 1, None), "failures": self.pick(0, 1, -1)}
+                self.add("retirements", season=season, driver_id=driver_id, **counts)
+
+    def requests(self) -> None:
+        for i in range(70):
+            self.add(
+                "race_requests",
+                request_id=i,
+                season=self.pick(2017, 2018, 2019, 2019, 2020, 1999, None),
+                location_like=PATTERNS[i % len(PATTERNS)],
+                driver_code=self.pick(*CODES, "QQQ"),
+            )
+
+    def race(self, race_id: int) -> None:
+        self.add(
+            "races",
+            copies=int(race_id != UNKNOWN_RACE),
+            id=race_id,
+            date=self.pick("2019-03-01", "2019-03-01", "2019-03-01 14:00", "2018-11-30", "", None),
+            season=self.pick(2017, 2018, 2018, 2019, 2019, 2020, None),
+            location=self.mostly("Velmora Marina", *LOCATIONS, rate=0.6),
+            availablecompounds=self.pick("A2,A3,A4,I,W", " A3 , A4,,I", "", None),
+            nolaps=self.pick(30, None),
+            nolapsplanned=self.pick(30, 30, 12, 0, None),
+            tracklength=self.mostly(5000.5, None, NAN, INF, 0.0, rate=0.3),
+        )
 
     def entries(self, race_id: int, field: list[int]) -> None:
         for place, driver_id in enumerate([*field, 77], 1):
-            drive = {"race_id": race_id, "driver_id": driver_id}
-            if self.mostly(True, False):
-                self.tables["starterfields"].append(
-                    drive
-                    | {"team": self.pick("Red", "Red", "red", "Blue", "", None)}
-                    | {"enginemanufacturer": self.pick("Korvath", "Ulmeric", None)}
-                    | {"gridposition": self.mostly(place, 0, -1, 1, None, rate=0.3)}
-                    | {"status": self.pick("F", "F", "F", "DNF", "DQ", "f", None)}
-                    | {"resultposition": self.pick(1, 2, 3, 4, 5, 0, None), "completedlaps": self.pick(30, 0, -1, None)}
-                )
-            times = {f"q{n}laptime": self.mostly(85 + self.pick(0, 0.5, 1.25), None, 0.0, NAN, INF, rate=0.5) for n in "123"}
+            self.add(
+                "starterfields",
+                copies=self.mostly(1, 0),
+                race_id=race_id,
+                driver_id=driver_id,
+                team=self.pick("Red", "Red", "red", "Blue", "", None),
+                enginemanufacturer=self.pick("Korvath", "Ulmeric", None),
+                gridposition=self.mostly(place, 0, -1, 1, None, rate=0.3),
+                status=self.pick("F", "F", "F", "DNF", "DQ", "f", None),
+                resultposition=self.pick(1, 2, 3, 4, 5, 0, None),
+                completedlaps=self.pick(30, 0, -1, None),
+            )
+            times = {f"q{n}laptime": self.pick(85.0, 85.5, 86.25, 87.0, None, 0.0, NAN, INF) for n in "123"}
             listed = self.mostly(driver_id, None, field[0], rate=0.2)
-            self.tables["qualifyings"].append({"race_id": race_id, "position": place, "driver_id": listed} | times)
+            self.add("qualifyings", race_id=race_id, position=place, driver_id=listed, **times)
 
     def phases(self, race_id: int) -> None:
         for _ in range(self.pick(0, 1, 3, 7)):
             lap, start = self.random.randrange(25), self.random.randrange(20) * 45.0
-            self.tables["fcyphases"].append(
-                {"id": len(self.tables["fcyphases"]), "race_id": self.mostly(race_id, None, 999)}
-                | {"startracetime": self.mostly(start, None, NAN, -INF, -5.0, 100.0625, rate=0.2)}
-                | {"endracetime": self.mostly(start + self.pick(45, 90, 200), None, NAN, INF, start, 1.0, 1e30, rate=0.2)}
-                | {"startlap": self.mostly(lap, None), "endlap": self.mostly(lap + self.pick(0, 2), None, 0, 2**62)}
-                | {"type": self.pick("SC", "SC", "VSC", "VSC", "sc", "", None)}
+            self.add(
+                "fcyphases",
+                id=len(self.tables["fcyphases"]),
+                race_id=self.mostly(race_id, None, 999),
+                startracetime=self.mostly(start, None, NAN, -INF, -5.0, 100.0625, rate=0.2),
+                endracetime=self.mostly(start + self.pick(45, 90, 200), None, NAN, INF, start, 1.0, 1e30, rate=0.2),
+                startlap=self.mostly(lap, None),
+                endlap=self.mostly(lap + self.pick(0, 2), None, 0, 2**62),
+                type=self.pick("SC", "SC", "VSC", "VSC", "sc", "", None),
             )
 
     def laps(self, race_id: int, field: list[int]) -> None:
         tyres = {driver_id: (self.pick(*COMPOUNDS), 0) for driver_id in field}
-        spacing, order = self.pick(1, 1, 1, 37, 10**12), list(field)
+        spacing, order = self.pick(1, 1, 1, 37, 10**12), field
         for lapno in range(31):
-            order.sort(key=lambda driver_id, was=tuple(order): was.index(driver_id) + self.random.gauss(0, 0.8))
+            jostled = {driver_id: place + self.random.gauss(0, 0.8) for place, driver_id in enumerate(order)}
+            order = sorted(order, key=jostled.get)
             for place, driver_id in enumerate(order + self.mostly([], order[:1], order[-1:])):
                 compound, since = tyres[driver_id]
                 time = 90 + (lapno - since) * 0.125 + self.pick(0, 0, 0.25, 0.5, 0.013, 3, 3.125)
                 duration = self.mostly(None, 21.5, 22.0, 24.25, 300.0, 0.0, -1.0, NAN, rate=0.12)
                 if duration and duration > 0:
                     tyres[driver_id] = (self.pick(*COMPOUNDS), lapno)
-                if self.mostly(True, False, rate=0.02):
-                    self.tables["laps"].append(
-                        {"race_id": race_id, "lapno": lapno, "position": 1 + place * spacing}
-                        | {"driver_id": self.mostly(driver_id, None, 404, rate=0.02)}
-                        | {"laptime": self.mostly(str(time), *NUMBER_TEXTS, rate=0.06)}
-                        | {"racetime": self.mostly(str(91.0 * lapno), *NUMBER_TEXTS)}
-                        | {"interval": self.mostly(0.5, 0.0, 1.0, 1.001, -0.1, NAN, None, rate=0.3)}
-                        | {"compound": self.mostly(compound, *ODD_COMPOUNDS, rate=0.02)}
-                        | {"tireage": self.mostly(str(lapno - since), *NUMBER_TEXTS, "2.5", rate=0.02)}
-                        | {"pitstopduration": duration, "nextcompound": self.pick("A3", "", None) if duration else None}
-                    )
-
-    def feed(self, race_id: int, field: list[int]) -> None:
-        messages = self.tables["lap_feed"]
-        for driver_id in [*field, 88]:
-            crossed = START
-            for lapno in range(self.pick(-1, 0, 1, 1, 1), self.pick(1, 5, 13, 13, 13)):
-                crossed += timedelta(seconds=self.mostly(90, 300, 300.000001, 30))
-                for _ in range(self.mostly(1, 0, 2, 2, 3)):
-                    message = (
-                        {"msg_id": len(messages), "race_id": self.mostly(race_id, None, rate=0.01)}
-                        | {"driver_id": self.mostly(driver_id, None, rate=0.01), "lapno": self.mostly(lapno, None, rate=0.01)}
-                        | {"laptime_ms": self.mostly(self.pick(90_000, 90_250, 93_000), None, 0, -5, rate=0.03)}
-                        | {"compound": self.mostly("A3", "A4", "I", "W", *ODD_COMPOUNDS)}
-                        | {"pitstopduration": self.mostly(None, 21.5, 22.5, 0.0, NAN, rate=0.25)}
-                        | {"nextcompound": self.mostly(None, "A4", ""), "withdrawn": self.mostly(False, True, rate=0.04)}
-                        | {"crossed_at": self.mostly(crossed, None)}
-                        | {"received_at": crossed + timedelta(seconds=self.mostly(1, 600, 600.000001, 90_000, -4, rate=0.3))}
-                    )
-                    messages.extend([message] * self.mostly(1, 2, 3))
-            for plan_no in range(self.pick(0, 2, 5)):
-                self.tables["stint_plans"].extend(
-                    {"race_id": race_id, "driver_id": driver_id, "plan_no": plan_no, "stint_no": stint_no}
-                    | {"total_laps": self.mostly(5, 0, -2, 1, rate=0.3), "base_pace": self.mostly(90.0, 90.00000001, NAN, 91.0)}
-                    | {"deg_rate": self.pick(0.1, -0.05), "pit_loss": self.pick(22.0, 22.0, None, NAN, 0.0, -3.0)}
-                    for stint_no in (1, 4)
+                self.add(
+                    "laps",
+                    copies=self.mostly(1, 0, rate=0.02),
+                    race_id=race_id,
+                    lapno=lapno,
+                    position=1 + place * spacing,
+                    driver_id=self.mostly(driver_id, None, 404, rate=0.02),
+                    laptime=self.mostly(str(time), *NUMBER_TEXTS, rate=0.06),
+                    racetime=self.mostly(str(91.0 * lapno), *NUMBER_TEXTS),
+                    interval=self.mostly(0.5, 0.0, 1.0, 1.001, -0.1, NAN, None, rate=0.3),
+                    compound=self.mostly(compound, *ODD_COMPOUNDS, rate=0.02),
+                    tireage=self.mostly(str(lapno - since), *NUMBER_TEXTS, "2.5", rate=0.02),
+                    pitstopduration=duration,
+                    nextcompound=self.pick("A3", "", None) if duration else None,
+                )
+
+    def messages(self, race_id: int, driver_id: int) -> None:
+        crossed = START
+        for lapno in range(self.pick(-1, 0, 0, 1, 1), self.pick(1, 5, 13, 13, 13)):
+            crossed += timedelta(seconds=self.mostly(90, 300, 300.000001, 30))
+            for _ in range(self.mostly(1, 0, 2, 2, 3)):
+                self.add(
+                    "lap_feed",
+                    copies=self.mostly(1, 2, 3),
+                    msg_id=len(self.tables["lap_feed"]),
+                    race_id=self.mostly(race_id, None, rate=0.01),
+                    driver_id=self.mostly(driver_id, None, rate=0.01),
+                    lapno=self.mostly(lapno, None, rate=0.01),
+                    laptime_ms=self.mostly(self.pick(90_000, 90_250, 93_000), None, 0, -5, rate=0.03),
+                    compound=self.mostly("A3", "A4", "I", "W", *ODD_COMPOUNDS),
+                    pitstopduration=self.mostly(None, 21.5, 22.5, 0.0, NAN, rate=0.25),
+                    nextcompound=self.mostly(None, "A4", "", rate=0.5 if lapno < 1 else 0.1),
+                    withdrawn=self.mostly(False, True, rate=0.04),
+                    crossed_at=self.mostly(crossed, None),
+                    received_at=crossed + timedelta(seconds=self.mostly(1, 600, 600.000001, 90_000, -4, rate=0.3)),
+                )
+
+    def plans(self, race_id: int, driver_id: int) -> None:
+        for plan_no in range(self.pick(0, 2, 5)):
+            for stint_no in (1, 4):
+                self.add(
+                    "stint_plans",
+                    race_id=race_id,
+                    driver_id=driver_id,
+                    plan_no=plan_no,
+                    stint_no=stint_no,
+                    total_laps=self.mostly(5, 0, -2, 1, rate=0.3),
+                    base_pace=self.mostly(90.0, 90.00000001, NAN, 91.0),
+                    deg_rate=self.pick(0.1, -0.05),
+                    pit_loss=self.pick(22.0, 22.0, None, NAN, 0.0, -3.0),
                 )
 
     def amendments(self) -> None:
-        amended = [lap for lap in self.tables["laps"] if lap["race_id"] % 2]
-        for lap in self.random.sample(amended, 40):
+        for lap in self.random.sample([lap for lap in self.tables["laps"] if lap["race_id"] % 2], 40):
             for _ in range(self.pick(1, 2, 4)):
-                amendment = (
-                    {"amend_id": len(self.tables["lap_amendments"]), "op": self.pick("U", "U", "D", "D", "u", None)}
-                    | {"issued_at": self.pick(None, START, START + timedelta(days=1))}
-                    | {"race_id": self.mostly(lap["race_id"], None, 7), "lapno": self.mostly(lap["lapno"], None, 99)}
-                    | {"position": self.mostly(lap["position"], None, 50), "driver_id": self.mostly(lap["driver_id"], None, 1)}
-                    | {"laptime": self.mostly("92.5", *NUMBER_TEXTS), "compound": self.pick(lap["compound"], None)}
-                    | {"tireage": lap["tireage"], "pitstopduration": self.pick(None, 23.0, NAN)}
+                self.add(
+                    "lap_amendments",
+                    copies=self.mostly(1, 2),
+                    amend_id=len(self.tables["lap_amendments"]),
+                    issued_at=self.pick(None, START, START + timedelta(days=1)),
+                    op=self.pick("U", "U", "D", "D", "u", None),
+                    race_id=self.mostly(lap["race_id"], None, 7),
+                    lapno=self.mostly(lap["lapno"], None, 99),
+                    position=self.mostly(lap["position"], None, 50),
+                    driver_id=self.mostly(lap["driver_id"], None, 1),
+                    laptime=self.mostly("92.5", *NUMBER_TEXTS),
+                    compound=self.pick(lap["compound"], None),
+                    tireage=lap["tireage"],
+                    pitstopduration=self.pick(None, 23.0, NAN),
                 )
-                self.tables["lap_amendments"].extend([amendment] * self.mostly(1, 2))

@@ -102,7 +102,7 @@ def drive(*laps: tuple, race_id: int = 1, driver_id: int = 1) -> list[dict]:
 def timing_data(spark: SparkSession, laps: list[dict], **tables: list[dict]) -> TimingData:
     """Laps in memory. Their races and drivers are known unless those tables are given; other tables are empty."""
     known = {
-        "races": [{"id": race_id, "season": 2019, "location": "Yelabry"} for race_id in {lap["race_id"] for lap in laps}],
+        "races": [{"id": race, "season": 2019, "location": "Yelabry"} for race in {lap["race_id"] for lap in laps}],
         "drivers": [{"id": number, "initials": f"D{number}"} for number in {lap["driver_id"] for lap in laps}],
     }
     rows = known | tables | {"laps": laps}

@@ -15,6 +15,8 @@ from lapwise.sources.constants import constant_rows
 from tests.support import column, drive, rows_of, table, timing_data
 
 few_batches = settings(max_examples=6, deadline=None, database=None, derandomize=True)
+locations = st.text("aAéÉ🏁\\.\n$", max_size=3)
+patterns = st.text("%_aAé🏁\\.$", min_size=1, max_size=4)
 
 
 def test_only_finite_decimal_times_above_zero_survive(spark):
@@ -72,7 +74,7 @@ def test_numbers_parse_as_python_parses_plain_decimals(spark, texts):
 
 
 @few_batches
-@given(st.lists(st.tuples(st.text("aAéÉ🏁\\.\n$", max_size=3), st.text("%%__aAé🏁\\.$", min_size=1, max_size=4)), min_size=150))
+@given(st.lists(st.tuples(locations, patterns), min_size=150))
 def test_patterns_match_as_sqlite_like_does(spark, pairs):
     rows = constant_rows(spark, pairs, "text string, pattern string")
     with closing(sqlite3.connect(":memory:")) as database:
@@ -95,7 +97,8 @@ CALENDAR = [
 
 def test_the_earliest_match_is_picked_else_the_earliest_race(spark):
     asked = [(2019, "%Marina%"), (2019, "%ostrelmarina%"), (2019, "%Nowhere%"), (2019, ""), (2019, None), (2020, "%")]
-    requests = constant_rows(spark, [(i, *ask) for i, ask in enumerate(asked)], "n int, season long, location_like string")
+    numbered = [(i, *ask) for i, ask in enumerate(asked)]
+    requests = constant_rows(spark, numbered, "n int, season long, location_like string")
     picks = races.pick_race(requests, table(spark, "races", CALENDAR))
     assert column(picks, "race_id", "n") == [2, 1, 3, 3, 3, None]
     assert column(picks, "matched", "n") == [True, True, False, False, False, False]

@@ -58,7 +58,9 @@ def test_lap_time_forecasts_ignore_the_lap_times_that_they_forecast(spark, odd_f
         return {"laptime": "1" + lap["laptime"]} if (lap["laptime"] or "").startswith("90.") else {}
 
     other = with_other_outcomes(odd_folder, tmp_path, "laps", slower)
-    first, second = (learned.lap_time_forecast(spark, folder).drop("lap_time_s").toArrow() for folder in (odd_folder, other))
+    first, second = (
+        learned.lap_time_forecast(spark, folder).drop("lap_time_s").toArrow() for folder in (odd_folder, other)
+    )
     assert first.num_rows > 0 and np.isfinite(np.log(first["pred_lap_s"].to_numpy())).all()
     assert_same(first, second, tolerance=1e-6)
 
@@ -69,7 +71,8 @@ def test_pit_forecasts_ignore_the_laps_own_stop_and_later_ones(spark, odd_folder
 
     other = with_other_outcomes(odd_folder, tmp_path, "laps", stopping)
     first, second = (
-        learned.pit_stop_forecast(spark, folder).where("lap <= 15").drop("is_pit").toArrow() for folder in (odd_folder, other)
+        learned.pit_stop_forecast(spark, folder).where("lap <= 15").drop("is_pit").toArrow()
+        for folder in (odd_folder, other)
     )
     assert first.num_rows > 0 and first.to_pandas().pit_probability.between(0, 1).all()
     assert_same(first, second)
@@ -90,6 +93,8 @@ def test_compound_guesses_ignore_the_compounds_of_their_race(spark, odd_folder,
         return {"compound": {"A2": "A4", "A4": "A2"}.get(lap["compound"], lap["compound"]), "nextcompound": None}
 
     other = with_other_outcomes(odd_folder, tmp_path, "laps", swapped)
-    first, second = (learned.missing_compound_guess(spark, folder).drop("compound").toArrow() for folder in (odd_folder, other))
+    first, second = (
+        learned.missing_compound_guess(spark, folder).drop("compound").toArrow() for folder in (odd_folder, other)
+    )
     assert first.num_rows > 0 and set(first["guessed_compound"].to_pylist()) <= set(LABELS)
     assert_same(first, second)

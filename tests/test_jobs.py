@@ -50,7 +50,7 @@ def two_races(spark):
 def test_the_race_analysis_writes_every_table_in_place_of_earlier_output(spark, odd_folder, two_races, tmp_path):
     race_analysis.write_analysis(two_races, tmp_path)
     race_analysis.analyse_races(spark, odd_folder, tmp_path)
-    for name in ("fastest_drivers", "driver_trace", "fastest_driver_laps", "lap_time_distribution", "lap_time_outliers"):
+    for name in "fastest_drivers driver_trace fastest_driver_laps lap_time_distribution lap_time_outliers".split():
         assert_same(written(spark, tmp_path, name), expected(odd_folder, name))
     assert_same(lap_csv.read_laps(spark, tmp_path / lap_csv.EXPORT_FOLDER), expected(odd_folder, "export_clean_laps"))
 
@@ -75,7 +75,8 @@ def test_a_missing_table_is_named_before_anything_is_written(spark, odd_folder,
 
 
 def test_one_request_analyses_only_its_race(spark, two_races, tmp_path, caplog):
-    assert rows_of(requests.analyse_race(two_races, tmp_path), "race_id", "pace_rank", "driver_id") == [(2, 1, 1), (2, 2, 2)]
+    report = requests.analyse_race(two_races, tmp_path)
+    assert rows_of(report, "race_id", "pace_rank", "driver_id") == [(2, 1, 1), (2, 2, 2)]
     assert rows_of(written(spark, tmp_path, "race_summary"), "race_tag") == [("Velmora_Marina_2019",)]
     assert "matches" not in caplog.text
 
@@ -107,7 +108,8 @@ def test_preparing_a_race_again_replaces_only_that_race(spark, odd_folder, tmp_p
 
     withdrawn = data["lap_feed"].where("race_id = 1").withColumn("withdrawn", F.lit(True))
     assert first.where("race_id = 1").count() > 0
-    assert_same(lap_archive.prepare_archive(data.with_tables(lap_feed=withdrawn), tmp_path), first.where("race_id <> 1"))
+    second = lap_archive.prepare_archive(data.with_tables(lap_feed=withdrawn), tmp_path)
+    assert_same(second, first.where("race_id <> 1"))
 
 
 def test_an_archive_with_a_shared_position_is_not_written(spark, odd_folder, tmp_path, monkeypatch):

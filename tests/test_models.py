@@ -33,7 +33,7 @@ def test_ratings_equal_newtons_method_on_all_duels(spark, odd_folder):
 
     finishers = entries.query("status == 'F'")
     duels = finishers.merge(finishers, on=["race_id", "team"]).query("resultposition_x < resultposition_y")
-    won, lost = (duels[side].to_numpy()[:, None] == rated.driver_id.to_numpy() for side in ("driver_id_x", "driver_id_y"))
+    won, lost = (duels[[side]].to_numpy() == rated.driver_id.to_numpy() for side in ("driver_id_x", "driver_id_y"))
     design, best = won * 1.0 - lost, np.zeros(len(rated))
     for _ in range(50):
         upset = 1 / (1 + np.exp(design @ best))
@@ -79,7 +79,8 @@ def test_no_line_has_a_clearly_lower_huber_loss(spark, odd_folder):
         return losses.min()
 
     fits = learned.robust_stint_fit(spark, odd_folder).toPandas().set_index(STINT)
-    stints = {key: laps for key, laps in frame(odd_folder, "stint_laps").query("not is_pit").groupby(STINT) if len(laps) >= 5}
+    on_track = frame(odd_folder, "stint_laps").query("not is_pit")
+    stints = {key: laps for key, laps in on_track.groupby(STINT) if len(laps) >= 5}
     assert sorted(fits.index) == sorted(stints)
     for key, laps in stints.items():
         x, y, fit = laps.stint_lap.to_numpy(), laps.lap_time_s.to_numpy(), fits.loc[key]
@@ -96,18 +97,22 @@ def test_wear_intervals_agree_with_a_plain_bootstrap_of_races(spark, odd_folder)
         drawn = np.random.default_rng(0).integers(len(sizes), size=(50_000, len(sizes)))
         q01, q05, q95, q99 = np.quantile(totals[drawn].sum(axis=1) / sizes[drawn].sum(axis=1), [0.01, 0.05, 0.95, 0.99])
         found = intervals.loc[compound]
-        assert (found.races, found.stints, found.mean_deg_rate) == approx((len(sizes), len(stints), stints.deg_rate.mean()))
+        assert (found.races, found.stints) == (len(sizes), len(stints))
+        assert found.mean_deg_rate == approx(stints.deg_rate.mean())
         assert q01 - 1e-9 <= found.low_deg_rate <= q05 + 1e-9 and q95 - 1e-9 <= found.high_deg_rate <= q99 + 1e-9
 
 
 def test_similar_stints_are_the_nearest_of_all_candidates(spark, odd_folder):
     stints = reliable_stints(odd_folder).dropna(subset=["season", "location"])
-    pairs = stints.merge(stints.add_prefix("match_"), left_on=["location", "compound"], right_on=["match_location", "match_compound"])
+    pairs = stints.merge(
+        stints.add_prefix("match_"), left_on=["location", "compound"], right_on=["match_location", "match_compound"]
+    )
     scales = {"total_laps": 0.2, "base_pace": 1, "deg_rate": 50}
-    pairs["truth"] = np.sqrt(sum(((pairs[name] - pairs[f"match_{name}"]) * scale) ** 2 for name, scale in scales.items()))
+    gaps = [(pairs[name] - pairs[f"match_{name}"]) * scale for name, scale in scales.items()]
+    pairs["truth"] = np.linalg.norm(gaps, axis=0)
     pairs = pairs.query("match_season < season").sort_values([*STINT, "truth"])
 
-    found = learned.similar_stints(spark, odd_folder).toPandas().merge(pairs, how="left").sort_values([*STINT, "match_no"])
+    found = learned.similar_stints(spark, odd_folder).orderBy(*STINT, "match_no").toPandas().merge(pairs, how="left")
     assert len(found) > 0
     assert found.distance.to_numpy() == approx(found.truth.to_numpy())
     assert found.distance.to_numpy() == approx(pairs.groupby(STINT).head(3).truth.to_numpy())
@@ -159,10 +164,11 @@ def test_planted_faults_are_flagged_and_ordinary_events_are_not(spark):
     times[2, 12] *= 2
     times[3, 15] -= 20
     times[4, [5, 11, 12, 30]] += 4
+    stops = [21.0 if lap == 20 else None for lap in range(1, 41)]
     laps = [
         lap
         for driver_id, trace in enumerate(times.tolist())
-        for lap in drive(*zip(trace, ["A3"] * 40, ages.tolist(), [None] * 19 + [21.0] + [None] * 20), driver_id=driver_id)
+        for lap in drive(*zip(trace, ["A3"] * 40, ages.tolist(), stops), driver_id=driver_id)
     ]
     safety_car = [{"id": 1, "race_id": 1, "startlap": 8, "endlap": 9, "type": "SC"}]
     flagged = anomalies.unusual_drives(timing_data(spark, laps, fcyphases=safety_car).tagged_laps)

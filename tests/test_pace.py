@@ -10,7 +10,8 @@ TEN_LAPS = drive(*((time,) for time in (95, 90, 90.5, 91, 94, 110, 89, 89.25, 89
 
 def test_the_box_plot_skips_the_opening_laps(spark):
     marked = pace.mark_outliers(timing_data(spark, TEN_LAPS).clean_laps)
-    box = rows_of(pace.lap_time_distribution(marked), "laps", "whisker_low_s", "q1_s", "median_s", "q3_s", "whisker_high_s")
+    figures = ("laps", "whisker_low_s", "q1_s", "median_s", "q3_s", "whisker_high_s")
+    box = rows_of(pace.lap_time_distribution(marked), *figures)
     assert box == [approx((7, 89, 89.375, 89.75, 92.5, 94))]
     assert rows_of(pace.lap_time_outliers(marked), "lap", "side") == [(6, "slow")]
 

@@ -79,7 +79,8 @@ def test_inversions_equal_a_count_of_all_pairs(cluster_spark):
         "far apart": (random.integers(-(2**63), 2**63, 50), random.integers(-(2**63), 2**63, 50)),
     }
     rows = [(name, *pair) for name, (old, new) in fields.items() for pair in zip(old.tolist(), new.tolist())]
-    parts = count_inversions(constant_rows(cluster_spark, rows, "name string, old long, new long"), ["name"], "old", "new")
+    places = constant_rows(cluster_spark, rows, "name string, old long, new long")
+    parts = count_inversions(places, ["name"], "old", "new")
     assert rows_of(parts.groupBy("name", "old").sum("passed", "passed_by")) == sorted(
         (name, was, ((old < was) & (new > now)).sum(), ((old > was) & (new < now)).sum())
         for name, (old, new) in fields.items()

@@ -62,12 +62,13 @@ def test_a_table_is_read_whole_from_many_splits(spark, tmp_path, layout):
     script = f"CREATE TABLE drivers {layout.format('carno, initials, name')};"
     script += "".join(f"INSERT INTO drivers (id) VALUES ({number});" for number in ids)
     path = write_database(tmp_path / "db.sqlite", {}, script)
-    assert rows_of(sqlite.read_database(spark, [path], ["drivers"], 7)["drivers"], "id") == [(number,) for number in ids]
+    drivers = sqlite.read_database(spark, [path], ["drivers"], rows_per_split=7)["drivers"]
+    assert rows_of(drivers, "id") == [(number,) for number in ids]
 
 
 def test_loosely_typed_values_take_their_declared_type_or_become_null(spark, tmp_path):
     laps = [
-        {"race_id": "12", "lapno": 1.0, "driver_id": "12abc", "laptime": 91.5, "tireage": 3, "gap": "1.5", "interval": 2},
+        {"race_id": "12", "lapno": 1.0, "driver_id": "12x", "laptime": 91.5, "tireage": 3, "gap": "1.5", "interval": 2},
         {"race_id": 13, "lapno": 1.5, "driver_id": "", "laptime": "junk", "gap": "n/a", "interval": math.inf},
     ]
     rows = sqlite.read_database(spark, [write_database(tmp_path / "db.sqlite", {"laps": laps})], ["laps"])["laps"]
@@ -155,7 +156,7 @@ def test_a_change_that_fails_halfway_leaves_the_table_as_it_was(spark, tmp_path)
     table = KeyedTable(spark, tmp_path, ["id"])
     table.replace(spark.range(3))
     with pytest.raises(Exception, match="task lost"):
-        table.replace(spark.range(9).select(F.when(F.col("id") < 8, F.col("id")).otherwise(F.raise_error("task lost")).alias("id")))
+        table.replace(spark.range(9).selectExpr("if(id < 8, id, raise_error('task lost')) AS id"))
     assert KeyedTable(spark, tmp_path, ["id"]).read().count() == 3
 
 

@@ -39,8 +39,9 @@ EVERY_BOUNDARY = drive(
 
 def test_a_one_stop_race(spark):
     data = timing_data(spark, ONE_STOP)
-    fitted = stints.fit_stints(stints.index_pace_laps(stints.number_stints(stints.estimate_pit_losses(data.clean_laps))))
-    assert rows_of(fitted, "stint_no", "end_lap", "avg_lap_s", "pit_loss_est_s", "base_pace", "deg_rate", "pit_loss") == [
+    stint_laps = stints.number_stints(stints.estimate_pit_losses(data.clean_laps))
+    figures = ("stint_no", "end_lap", "avg_lap_s", "pit_loss_est_s", "base_pace", "deg_rate", "pit_loss")
+    assert rows_of(stints.fit_stints(stints.index_pace_laps(stint_laps)), *figures) == [
         approx((1, 5, 92.1, 3, 89.5, 0.5, 21)),
         approx((2, 10, 93.5, None, 88.75, 0.25, None)),
     ]
@@ -85,7 +86,8 @@ def test_scoring_skips_empty_stints_and_losses_that_are_not_positive(spark):
     models = constant_rows(
         spark,
         [(1, 1, no, *stint) for no, stint in enumerate(stint_rows)],
-        "race_id long, driver_id long, stint_no long, total_laps long, base_pace double, deg_rate double, pit_loss double",
+        "race_id long, driver_id long, stint_no long, "
+        "total_laps long, base_pace double, deg_rate double, pit_loss double",
     )
     assert column(scoring.predict_laps(models), "pred_race_time_s", "lap_seq") == [90, 200.5, 291.5, 383.5, 474.5]
     assert rows_of(scoring.predicted_totals(models), "stints", "laps", "pred_total_s") == [(3, 5, 474.5)]
@@ -93,7 +95,8 @@ def test_scoring_skips_empty_stints_and_losses_that_are_not_positive(spark):
 
 def test_replaying_from_index_one_stays_on_the_fitted_line(spark):
     data = timing_data(spark, drive((90,), (90.5,), (91,), (91.5,)))
-    assert column(backtest.actual_vs_predicted(data.indexed_laps, index_origin=1), "residual_s", "lap") == approx([0] * 4)
+    compared = backtest.actual_vs_predicted(data.indexed_laps, index_origin=1)
+    assert column(compared, "residual_s", "lap") == approx([0] * 4)
     assert backtest.backtest_totals(data.fitted_stints, index_origin=1).first().diff_s == approx(0)
     assert data.backtest_totals.first().diff_s == approx(-2)
 

@@ -14,7 +14,7 @@ from lapwise.streaming.job import LiveJob, read_feed
 from tests.odd_data import START
 from tests.support import assert_same, expected, rows_of, table
 
-VIEWS = ["current_laps", "leaderboard", "stint_models", "pit_losses", "plan_deviation", "pace_windows", "running_spells"]
+VIEWS = "current_laps leaderboard stint_models pit_losses plan_deviation pace_windows running_spells".split()
 
 
 def stop(*args):
@@ -46,7 +46,8 @@ def stream_with_a_stop(spark, source: str, name: str, folder: Path) -> LiveJob:
 def jobs(spark, odd_folder, tmp_path_factory):
     with ThreadPoolExecutor(4) as pool:
         yield {
-            name: pool.submit(stream_with_a_stop, spark, odd_folder, name, tmp_path_factory.mktemp(name)) for name in VIEWS
+            name: pool.submit(stream_with_a_stop, spark, odd_folder, name, tmp_path_factory.mktemp(name))
+            for name in VIEWS
         }
 
 
