@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from lapwise.dataset import TimingData
 from lapwise.errors import LapwiseError
 from lapwise.functions.lines import DEFAULT_PIT_LOSS_S
-from lapwise.operators.pace import driver_trace
 from lapwise.plans import ingest, lap_archive, plan_scoring, quarantine, race_analysis, requests, tyre_backtest
 from lapwise.plans.amendments import LapStore, ModelStore
 from lapwise.plans.backfill import SeasonBackfill
 from lapwise.queries import catalogue
+from lapwise.queries.race_pace import driver_trace
 from lapwise.session import build_session
 from lapwise.sources.parquet import require_table, write_table
 from lapwise.streaming import views
@@ -86,8 +86,7 @@ def _backtest_requests(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _trace(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write one driver's lap trace in every race, by default that of each race's fastest."""
-    data = TimingData(spark, args.source)
-    return write_table(driver_trace(data.clean_laps, data["fcyphases"], args.code), args.output, "driver_trace")
+    return write_table(driver_trace(spark, args.source, args.code), args.output, "driver_trace")
 
 
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:

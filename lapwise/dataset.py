@@ -1,6 +1,6 @@
 """A folder of timing tables, and the frames that most analyses start from."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -43,11 +43,21 @@ class TimingData:
         """Clean laps with race and driver details and any further per-race or per-drive tables."""
         return laps.clean(laps.laps_with_meta(self["laps"], self["races"], self["drivers"], *extras))
 
+    def per_drive(self, summarise: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Reduce each drive's clean laps to a row, and only then attach the race and driver details."""
+        drives = summarise(laps.clean(laps.race_laps(self["laps"])))
+        return laps.drives_with_meta(drives, self["races"], self["drivers"])
+
     @cached_property
     def clean_laps(self) -> DataFrame:
         """The laps of known races and drivers that have a usable time."""
         return self.clean_laps_with()
 
+    @cached_property
+    def driver_totals(self) -> DataFrame:
+        """Each drive's lap counts and its total, mean and best time."""
+        return self.per_drive(pace.driver_totals)
+
     @cached_property
     def tagged_laps(self) -> DataFrame:
         """Clean laps, tagged with the yellow phases that cover them."""

@@ -21,13 +21,10 @@ def fit_line(
 
     A single lap gives its own time and no slope. With ``over`` they are window functions instead.
     """
-    parts = [
-        F.regr_intercept(time, index),
-        F.avg(F.when(F.isnotnull(index), as_column(time))),
-        F.regr_slope(time, index),
-    ]
-    intercept, mean, slope = parts if over is None else [part.over(over) for part in parts]
-    return F.coalesce(intercept, mean), F.coalesce(slope, F.lit(0.0))
+    parts = [aggregate(time, index) for aggregate in (F.regr_avgy, F.regr_avgx, F.regr_slope)]
+    mean_time, mean_index, slope = parts if over is None else [part.over(over) for part in parts]
+    slope = F.coalesce(slope, F.lit(0.0))
+    return mean_time - slope * mean_index, slope
 
 
 def stint_pit_loss(is_last: ColumnOrName, duration: ColumnOrName, default_s: float = DEFAULT_PIT_LOSS_S) -> Column:

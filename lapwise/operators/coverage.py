@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapwise.keys import DRIVE
-
 LAP_QUANTILES = {"p05_s": 0.05, "p50_s": 0.5, "p95_s": 0.95}
 
 
@@ -16,17 +14,15 @@ def lap_time_quantiles(laps: DataFrame, rank_error: float = 0.001) -> DataFrame:
     )
 
 
-def archive_coverage(laps: DataFrame, sketch_bits: int = 15) -> DataFrame:
-    """Laps, drivers and drives by season and circuit, by season, and overall.
+def archive_coverage(drives: DataFrame, sketch_bits: int = 15) -> DataFrame:
+    """Laps, drivers and drives by season and circuit, by season, and overall, from one row per drive.
 
     Laps and drives add up across circuits and are exact. Drivers do not, so their HyperLogLog sketches are
     merged instead; at the default size the standard error is 0.6%.
     """
     level = F.element_at(F.lit(["location", "season", "all"]), F.bit_count(F.grouping_id()) + 1)
     return (
-        laps.groupBy("season", "location", *DRIVE)
-        .agg(F.count("*").alias("laps"))
-        .groupBy("season", "location")
+        drives.groupBy("season", "location")
         .agg(
             F.sum("laps").alias("laps"),
             F.hll_sketch_agg("driver_id", sketch_bits).alias("drivers"),

@@ -10,7 +10,7 @@ from lapwise.functions.numbers import is_positive, nan_to_null, parse_decimal, p
 from lapwise.functions.tyres import UNKNOWN_COMPOUND, compound_name
 from lapwise.keys import DRIVE, LAP, LAP_ORDER
 from lapwise.operators.races import race_details
-from lapwise.scaling.joins import join_per_drive
+from lapwise.scaling.joins import join_lookups, join_per_drive
 
 OPENING_LAPS = 3
 PREVIEW_ROWS = 12
@@ -65,12 +65,16 @@ def laps_with_meta(laps: DataFrame, races: DataFrame, drivers: DataFrame, *extra
     ``extras`` are further tables with one row per race or per drive, such as :func:`starter_grid`. A lap
     without a row in one of those stays, with nulls.
     """
-    details = [race_details(races, *_RACE_COLUMNS), driver_details(drivers)]
-    joined = join_per_drive(race_laps(laps), required=details, optional=extras)
+    joined = join_per_drive(race_laps(laps), required=_details(races, drivers), optional=extras)
     leading = ["race_id", *_RACE_COLUMNS, "driver_id", "driver_code", "driver_name"]
     return joined.select(*leading, *(name for name in joined.columns if name not in leading))
 
 
+def drives_with_meta(drives: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
+    """:func:`laps_with_meta` for rows that sum up a drive. Summing first spares the laps a shuffle."""
+    return join_lookups(drives, required=_details(races, drivers))
+
+
 def laps_with_grid(laps: DataFrame, starters: DataFrame) -> DataFrame:
     """Attach :func:`starter_grid` to laps from any source. A lap without a starter row stays, with nulls."""
     return normalize_keys(laps).join(normalize_keys(starter_grid(starters)), DRIVE, "left")
@@ -144,3 +148,7 @@ def compound_names(laps: DataFrame) -> DataFrame:
         compound_name("season", "compound").alias("compound_name"),
         compound_name("season", "nextcompound").alias("next_compound_name"),
     )
+
+
+def _details(races: DataFrame, drivers: DataFrame) -> list[DataFrame]:
+    return [race_details(races, *_RACE_COLUMNS), driver_details(drivers)]

@@ -5,12 +5,11 @@ from pyspark.sql import functions as F
 
 from lapwise.functions.numbers import percent_over, positive_or_null, row_no
 from lapwise.keys import DRIVE, LAP, so_far
-from lapwise.operators.laps import OPENING_LAPS, driver_laps, skip_opening_laps
+from lapwise.operators.laps import OPENING_LAPS, skip_opening_laps
 from lapwise.operators.races import with_race
 from lapwise.operators.yellows import green_time, laps_under_fcy, mark_green_laps
 from lapwise.scaling import quantiles, running
 from lapwise.scaling.joins import join_summary
-from lapwise.sources.workspace import materialize
 
 TOP_DRIVERS = 4
 WHISKER_REACH = 1.5
@@ -22,7 +21,8 @@ SAME_RANK_S = 1e-6
 
 def driver_totals(laps: DataFrame) -> DataFrame:
     """One row per drive with its lap range, counts and total, mean and best time. Every clean lap counts."""
-    return laps.groupBy(*DRIVE, "driver_code").agg(
+    labels = ["driver_code"] if "driver_code" in laps.columns else []
+    return laps.groupBy(*DRIVE, *labels).agg(
         F.min("lap").alias("first_lap"),
         F.max("lap").alias("last_lap"),
         F.count("*").alias("laps"),
@@ -81,20 +81,14 @@ def fastest_driver_laps(laps: DataFrame, ranking: DataFrame) -> DataFrame:
     return laps.join(compared, DRIVE).select(*LAP, "driver_id", "driver_code", "pace_rank", "lap_time_s")
 
 
-def driver_trace(
-    laps: DataFrame, phases: DataFrame, driver_code: str | None = None, ranking: DataFrame | None = None
-) -> DataFrame:
-    """One driver's lap trace per race, marked with stops and yellow phases.
+def laps_of_fastest(laps: DataFrame, ranking: DataFrame) -> DataFrame:
+    """The laps of the first of each race's :func:`fastest_drivers`."""
+    return laps.join(ranking.where(F.col("pace_rank") == 1), DRIVE, "left_semi")
 
-    The driver is the one with ``driver_code``, by default the race's fastest. A ``ranking`` of
-    :func:`fastest_drivers` that is already at hand saves computing it.
-    """
-    if driver_code is not None:
-        trace = driver_laps(laps, driver_code)
-    else:
-        ranking = materialize(fastest_drivers(driver_totals(laps))) if ranking is None else ranking
-        trace = laps.join(ranking.where(F.col("pace_rank") == 1), DRIVE, "left_semi")
-    return laps_under_fcy(trace, phases).select(*LAP, "driver_id", "driver_code", "lap_time_s", "is_pit", "fcy_types")
+
+def lap_trace(laps: DataFrame, phases: DataFrame) -> DataFrame:
+    """The lap times of some drives, marked with stops and yellow phases."""
+    return laps_under_fcy(laps, phases).select(*LAP, "driver_id", "driver_code", "lap_time_s", "is_pit", "fcy_types")
 
 
 def mark_outliers(laps: DataFrame, opening_laps: int = OPENING_LAPS) -> DataFrame:

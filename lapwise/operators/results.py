@@ -1,5 +1,7 @@
 """Race results over time: grid slots, reliability, form and lap records."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -98,16 +100,20 @@ def driver_form(pace: DataFrame, races: DataFrame, form_races: int = FORM_RACES,
     )
 
 
+def best_laps(laps: DataFrame, per: Sequence[str] = DRIVE) -> DataFrame:
+    """The fastest lap of each drive or other group, the earliest on a tie. Tasks pass on only their own best."""
+    place = F.row_number().over(Window.partitionBy(*per).orderBy("lap_time_s", *LAP_ORDER))
+    return laps.withColumn("place", place).where(F.col("place") == 1).select(*DRIVE, *LAP_ORDER, "lap_time_s")
+
+
 def circuit_records(laps: DataFrame, races: DataFrame) -> DataFrame:
-    """Every race lap that beat the best of all earlier races at its circuit. Undated races are left out."""
-    best_laps = (
-        laps.withColumn("place", F.row_number().over(Window.partitionBy("race_id").orderBy("lap_time_s", *LAP_ORDER)))
-        .where(F.col("place") == 1)
-        .select(*DRIVE, "lap", "lap_time_s")
-    )
+    """Every race lap that beat the best of all earlier races at its circuit. Undated races are left out.
+
+    Takes clean laps, or just the :func:`best_laps` of each drive.
+    """
     circuit, in_time = ["location"], ["date", "race_id"]
     visits = running.accumulate(
-        with_race(best_laps, races.dropna(subset=["location", "date"]), "location", "date"),
+        with_race(best_laps(laps, ["race_id"]), races.dropna(subset=["location", "date"]), "location", "date"),
         circuit,
         in_time,
         before={"record_s": running.lowest("lap_time_s")},

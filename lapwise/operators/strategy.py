@@ -102,7 +102,12 @@ def circuit_pit_loss(laps: DataFrame, races: DataFrame, default_s: float = DEFAU
 def team_pit_ranking(laps: DataFrame, starters: DataFrame) -> DataFrame:
     """Rank each season's pit crews by how their stops compare with the median stop of the same race."""
     stops = materialize(laps.where("is_pit").select(*DRIVE, "season", "pitstopduration"))
-    pit_lanes = quantiles.exact_quantiles(stops, ["race_id"], {"race_median_s": ("pitstopduration", 0.5)})
+    pit_lanes = quantiles.summarise(
+        stops.select("race_id", "pitstopduration"),
+        ["race_id"],
+        [F.count("*").alias("race_stops")],
+        {"race_median_s": ("pitstopduration", 0.5)},
+    )
     crewed = stops.join(starters.where(F.col("team").isNotNull()), DRIVE)
     excesses = join_summary(crewed, pit_lanes, "race_id").select(
         "season", "team", (F.col("pitstopduration") - F.col("race_median_s")).alias("excess_s")

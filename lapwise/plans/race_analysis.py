@@ -54,7 +54,7 @@ def _write_tables(data: TimingData, output: str, top: int) -> DataFrame:
         totals, marked = pace.driver_totals(laps), pace.mark_outliers(laps)
         ranking = write_table(pace.fastest_drivers(totals, top), output, "fastest_drivers")
         charts = {
-            "driver_trace": pace.driver_trace(laps, data["fcyphases"], ranking=ranking),
+            "driver_trace": pace.lap_trace(pace.laps_of_fastest(laps, ranking), data["fcyphases"]),
             "fastest_driver_laps": pace.fastest_driver_laps(laps, ranking),
             "lap_time_distribution": pace.lap_time_distribution(marked),
             "lap_time_outliers": pace.lap_time_outliers(marked),

@@ -4,42 +4,44 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapwise.dataset import TimingData
 from lapwise.keys import DRIVE, LAP
-from lapwise.operators import pace, yellows
+from lapwise.operators import laps, pace, yellows
 from lapwise.sources.workspace import materialize
 
 
 def driver_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Give each drive's first and last lap and the sum of its clean laps."""
-    totals = pace.driver_totals(TimingData(spark, folder).clean_laps)
-    return totals.select(*DRIVE, "driver_code", "first_lap", "last_lap", "total_s")
+    return TimingData(spark, folder).driver_totals.select(*DRIVE, "driver_code", "first_lap", "last_lap", "total_s")
 
 
 def driver_mean_pace(spark: SparkSession, folder: str) -> DataFrame:
     """Give each drive's mean clean lap."""
-    return pace.driver_totals(TimingData(spark, folder).clean_laps).select(*DRIVE, "driver_code", "laps", "mean_lap_s")
+    return TimingData(spark, folder).driver_totals.select(*DRIVE, "driver_code", "laps", "mean_lap_s")
 
 
 def driver_race_pace(spark: SparkSession, folder: str) -> DataFrame:
     """Put every starter's grid slot and result beside their mean lap, best lap and total time."""
     data = TimingData(spark, folder)
-    return pace.driver_race_pace(data["starterfields"], pace.driver_totals(data.clean_laps))
+    return pace.driver_race_pace(data["starterfields"], data.driver_totals)
 
 
 def fastest_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the four fastest drivers of every race by mean lap time."""
-    return pace.fastest_drivers(pace.driver_totals(TimingData(spark, folder).clean_laps))
+    return pace.fastest_drivers(TimingData(spark, folder).driver_totals)
 
 
 def fastest_driver_laps(spark: SparkSession, folder: str) -> DataFrame:
     """Give the lap traces of each race's four fastest drivers."""
-    laps = TimingData(spark, folder).clean_laps
-    return pace.fastest_driver_laps(laps, materialize(pace.fastest_drivers(pace.driver_totals(laps))))
+    return pace.fastest_driver_laps(TimingData(spark, folder).clean_laps, materialize(fastest_drivers(spark, folder)))
 
 
 def driver_trace(spark: SparkSession, folder: str, driver_code: str | None = None) -> DataFrame:
     """Give the lap trace of each race's fastest driver, or of one named by code, with stops and yellow phases."""
     data = TimingData(spark, folder)
-    return pace.driver_trace(data.clean_laps, data["fcyphases"], driver_code)
+    if driver_code is None:
+        traced = pace.laps_of_fastest(data.clean_laps, materialize(fastest_drivers(spark, folder)))
+    else:
+        traced = laps.driver_laps(data.clean_laps, driver_code)
+    return pace.lap_trace(traced, data["fcyphases"])
 
 
 def lap_time_distribution(spark: SparkSession, folder: str) -> DataFrame:

@@ -52,7 +52,7 @@ def driver_form(spark: SparkSession, folder: str) -> DataFrame:
 def circuit_records(spark: SparkSession, folder: str) -> DataFrame:
     """Trace how each circuit's race lap record fell over time."""
     data = TimingData(spark, folder)
-    return results.circuit_records(data.clean_laps, data["races"])
+    return results.circuit_records(data.per_drive(results.best_laps), data["races"])
 
 
 def engine_reliability(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,4 +68,4 @@ def approx_lap_quantiles(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_distinct_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Estimate how many drivers and drives the archive covers: by season and circuit, by season, and overall."""
-    return coverage.archive_coverage(TimingData(spark, folder).clean_laps)
+    return coverage.archive_coverage(TimingData(spark, folder).driver_totals)

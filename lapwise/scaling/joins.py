@@ -1,8 +1,6 @@
 """Joins that keep the lap table from being shuffled by race, or more often than it has to be."""
 
 from collections.abc import Callable, Sequence
-from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +8,7 @@ from pyspark.sql import functions as F
 from lapwise.keys import DRIVE
 
 # The longest list of race ids that is turned into a filter.
-MAX_LISTED_RACES = 2_000
+MAX_LISTED_RACES = 10_000
 
 
 def fits_in_broadcast(rows: DataFrame) -> bool:
@@ -22,37 +20,56 @@ def fits_in_broadcast(rows: DataFrame) -> bool:
 def join_per_drive(
     laps: DataFrame, required: Sequence[DataFrame] = (), optional: Sequence[DataFrame] = ()
 ) -> DataFrame:
-    """Attach lookup tables, each with one row per race, per driver or per drive.
-
-    Laps without a row in a ``required`` table are dropped; an ``optional`` table leaves nulls instead.
+    """:func:`join_lookups` for laps.
 
     While the lookups are small, Spark broadcasts them and the laps stay where they are. They grow with the
     archive, though, and joining them one by one would then shuffle all laps once per key, with a mass race in
     a single partition that later windows inherit. So large lookups are joined to the distinct drives first.
     The laps are shuffled once, by drive, which is the partitioning that the analyses need anyway.
     """
-    lookups = [_Lookup.of(rows, "inner") for rows in required] + [_Lookup.of(rows, "left") for rows in optional]
-    if all(fits_in_broadcast(lookup.rows) for lookup in lookups):
-        return reduce(lambda rows, lookup: rows.join(*lookup), lookups, laps)
-    drives = laps.select(*DRIVE).distinct()
-    for lookup in _one_per_key(lookups):
-        drives = join_summary(drives, *lookup)
-    if {key for lookup in lookups if lookup.how == "inner" for key in lookup.keys} == set(DRIVE):
+    if all(fits_in_broadcast(lookup) for lookup in (*required, *optional)):
+        for lookup, how in _with_join_types(required, optional):
+            laps = laps.join(lookup, _lookup_keys(lookup), how)
+        return laps
+    drives = join_lookups(laps.select(*DRIVE).distinct(), required, optional)
+    if {key for lookup in required for key in _lookup_keys(lookup)} == set(DRIVE):
         return laps.join(drives, DRIVE)
     return join_null_safe(laps, drives, DRIVE)
 
 
+def join_lookups(
+    drives: DataFrame, required: Sequence[DataFrame] = (), optional: Sequence[DataFrame] = ()
+) -> DataFrame:
+    """Attach lookup tables, each with one row per race, per driver or per drive.
+
+    Rows without a match in a ``required`` table are dropped; an ``optional`` table leaves nulls instead. Tables
+    with the same key are merged first, since Spark does not split a hot key if the next join is on that key again.
+    """
+    merged: dict[tuple[str, ...], tuple[DataFrame, str]] = {}
+    for lookup, how in _with_join_types(required, optional):
+        keys = _lookup_keys(lookup)
+        if tuple(keys) in merged:
+            first, first_how = merged[tuple(keys)]
+            lookup, how = first.join(lookup, keys, how if first_how == "inner" else "full"), first_how
+        merged[tuple(keys)] = lookup, how
+    for keys, (lookup, how) in merged.items():
+        drives = join_summary(drives, lookup, list(keys), how)
+    return drives
+
+
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
     """Join rows to a table that was aggregated on the join key, such as one row per race.
 
     Adaptive execution splits a hot key over several tasks only if both sides of the join come straight from a
-    shuffle. An aggregate is partitioned by its key already and would go without, so it is rebalanced first.
+    shuffle. An aggregate is partitioned by its key already and would go without, so it is scattered first. That
+    is done by a hash of the key, because dealing rows out in turn could place them differently in a retried task.
     """
-    return rows.join(summary if fits_in_broadcast(summary) else summary.hint("rebalance"), on, how)
+    keys = [on] if isinstance(on, str) else on
+    return rows.join(summary if fits_in_broadcast(summary) else summary.repartition(F.xxhash64(*keys)), keys, how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """An inner or left join in which a null key matches a null key, as it does in ``groupBy``."""
+    """A join in which a null key matches a null key, as it does in ``groupBy``. The left side's keys are kept."""
     renamed = {key: f"_right_{key}" for key in keys}
     condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
@@ -68,26 +85,14 @@ def race_filter(races: DataFrame, max_listed: int = MAX_LISTED_RACES) -> Callabl
     listed = [row.race_id for row in ids.take(max_listed + 1)]
     if len(listed) > max_listed:
         return lambda rows: join_summary(rows, ids, "race_id", "left_semi").select(*rows.columns)
+    # One parsed expression, where isin() would send the ids to the JVM one call at a time.
     is_listed = F.expr(f"race_id IN ({', '.join(f'{race_id:d}L' for race_id in listed) or 'NULL'})")
     return lambda rows: rows.where(is_listed)
 
 
-class _Lookup(NamedTuple):
-    rows: DataFrame
-    keys: list[str]
-    how: str
-
-    @classmethod
-    def of(cls, rows: DataFrame, how: str) -> "_Lookup":
-        return cls(rows, [key for key in DRIVE if key in rows.columns], how)
+def _lookup_keys(lookup: DataFrame) -> list[str]:
+    return [key for key in DRIVE if key in lookup.columns]
 
 
-def _one_per_key(lookups: Sequence[_Lookup]) -> list[_Lookup]:
-    """Merge lookups with the same key. Spark does not split a hot key if the next join is on that key again."""
-    merged: dict[tuple[str, ...], _Lookup] = {}
-    for lookup in lookups:
-        if first := merged.get(tuple(lookup.keys)):
-            how = lookup.how if first.how == "inner" else "full"
-            lookup = first._replace(rows=first.rows.join(lookup.rows, lookup.keys, how))
-        merged[tuple(lookup.keys)] = lookup
-    return list(merged.values())
+def _with_join_types(required: Sequence[DataFrame], optional: Sequence[DataFrame]) -> list[tuple[DataFrame, str]]:
+    return [(lookup, "inner") for lookup in required] + [(lookup, "left") for lookup in optional]

@@ -8,8 +8,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapwise.functions import ColumnOrName, as_column
 from lapwise.keys import so_far, whole
+from lapwise.scaling.groups import by_group_size
 from lapwise.scaling.joins import join_null_safe
 from lapwise.sources.workspace import materialize
 
@@ -17,42 +17,41 @@ from lapwise.sources.workspace import materialize
 # double bounds their number, whatever the number of rows.
 _BINS_PER_E_FOLD = 2**14
 
+Quantiles = Mapping[str, tuple[str, float]]
+
 
 def summarise(
-    rows: DataFrame,
-    group: Sequence[str],
-    aggregates: Sequence[Column],
-    quantiles: Mapping[str, tuple[str, float]],
-    weight: str | None = None,
+    rows: DataFrame, group: Sequence[str], aggregates: Sequence[Column], quantiles: Quantiles, weight: str | None = None
 ) -> DataFrame:
-    """``groupBy(group).agg(*aggregates)`` together with :func:`exact_quantiles`.
+    """``groupBy(group).agg(*aggregates)`` with exact quantiles, each given as ``name: (column, probability)``.
 
-    The rows are read more than once and are written out for that, so pass only the columns needed.
+    They are those of ``percentile``: nulls are ignored, and the quantile is interpolated at sorted index
+    ``probability * (n - 1)``. That function holds a group's values in one task, so it gets only the groups of
+    bounded size. If equal rows have been counted beforehand, ``weight`` names the column of counts.
     """
-    rows = materialize(rows)
-    summary = rows.groupBy(*group).agg(*aggregates)
-    return join_null_safe(summary, exact_quantiles(rows, group, quantiles, weight), group, "left")
+    frequency = F.col(weight) if weight else F.lit(1)
 
+    def ordinary(part: DataFrame) -> DataFrame:
+        exact = (F.percentile(column, float(p), frequency).alias(name) for name, (column, p) in quantiles.items())
+        return part.groupBy(*group).agg(*aggregates, *exact)
 
-def exact_quantiles(
-    rows: DataFrame, group: Sequence[str], quantiles: Mapping[str, tuple[str, float]], weight: str | None = None
-) -> DataFrame:
-    """One row per group that has values, with the quantiles ``name: (column, probability)``.
+    def crowded(part: DataFrame) -> DataFrame:
+        summary = part.groupBy(*group).agg(*aggregates)
+        return join_null_safe(summary, _by_histogram(part, group, quantiles, frequency), group, "left")
 
-    The results equal ``percentile``: nulls are ignored, and the quantile is interpolated at sorted index
-    ``probability * (n - 1)``. But no task holds a group's values. A histogram finds the bins in which the
-    wanted ranks fall, and only the distinct values of those bins are sorted.
+    return by_group_size(rows, group, ordinary, crowded)
 
-    If equal rows have been counted beforehand, ``weight`` names the column of counts.
-    """
+
+def _by_histogram(rows: DataFrame, group: Sequence[str], quantiles: Quantiles, frequency: Column) -> DataFrame:
+    """A histogram finds the bins in which the wanted ranks fall, and only their distinct values are sorted."""
     measures = list(dict.fromkeys(column for column, _ in quantiles.values()))
     wanted = {name: (F.col("_measure") == measures.index(column), p) for name, (column, p) in quantiles.items()}
     series = [*group, "_measure"]
     by_measure = F.posexplode(F.array(*measures).cast("array<double>")).alias("_measure", "_value")
     values = (
-        rows.select(*group, (F.col(weight) if weight else F.lit(1)).alias("_rows"), by_measure)
+        rows.select(*group, frequency.alias("_rows"), by_measure)
         .where(F.col("_value").isNotNull())
-        .withColumn("_bin", _bin("_value"))
+        .withColumn("_bin", _bin(F.col("_value")))
     )
 
     by_bin = Window.partitionBy(*series).orderBy("_bin")
@@ -77,8 +76,8 @@ def exact_quantiles(
     return ranked.groupBy(*group).agg(*(_interpolate(*quantile).alias(name) for name, quantile in wanted.items()))
 
 
-def _bin(value: ColumnOrName) -> Column:
-    value = F.nanvl(as_column(value), F.lit(math.inf))
+def _bin(value: Column) -> Column:
+    value = F.nanvl(value, F.lit(math.inf))
     return F.floor(F.signum(value) * F.log1p(F.abs(value)) * _BINS_PER_E_FOLD)
 
 

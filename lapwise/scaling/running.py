@@ -3,13 +3,14 @@
 from collections.abc import Callable, Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lapwise.functions import ColumnOrName, as_column
 from lapwise.keys import earlier, whole
+from lapwise.scaling.groups import by_group_size
 from lapwise.scaling.joins import join_null_safe
-from lapwise.sources.workspace import cached, materialize
+from lapwise.sources.workspace import materialize
 
 _SLICE = "_slice"
 
@@ -20,11 +21,16 @@ class Fold(NamedTuple):
     value: Column
     aggregate: Callable[[Column], Column]
     combine: Callable[[Column, Column], Column]
+    of_nothing: int | None = None
+
+    def over(self, frame: WindowSpec) -> Column:
+        """The aggregate of a window frame."""
+        return F.coalesce(self.aggregate(self.value).over(frame), F.lit(self.of_nothing))
 
 
 def total(value: ColumnOrName) -> Fold:
     """The sum, 0 over no rows."""
-    return Fold(as_column(value), F.sum, lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)))
+    return Fold(as_column(value), F.sum, lambda carried, own: F.coalesce(carried + own, own), of_nothing=0)
 
 
 def count() -> Fold:
@@ -51,44 +57,36 @@ def accumulate(
 ) -> DataFrame:
     """Add aggregates of the rows ``before`` each row in its group, and ``overall`` ones of the whole group.
 
-    Range partitioning cuts the sorted rows into even slices, however skewed the groups are. A window runs
-    within each slice, and the few groups that cross a slice boundary get their other slices' aggregates
-    carried in. ``order`` must tell a group's rows apart.
-
-    The boundaries come from a sample, so the slices are written out: a retried task must not see new ones.
+    The result is that of a window over the group. ``order`` must tell a group's rows apart.
     """
-    folds = {name: (fold, earlier) for name, fold in before.items()}
-    folds |= {name: (fold, whole) for name, fold in (overall or {}).items()}
-    carried = {name: f"_carried_{name}" for name in folds}
-
-    with cached(rows):
-        sliced = materialize(rows.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
-
-    across = Window.partitionBy(*group).orderBy(_SLICE)
-    carries = (
-        sliced.groupBy(*group, _SLICE)
-        .agg(*(fold.aggregate(fold.value).alias(name) for name, (fold, _) in folds.items()))
-        .select(
-            *group,
-            _SLICE,
-            F.count("*").over(whole(across)).alias("_slices"),
-            *(
-                fold.aggregate(F.col(name)).over(frame(across)).alias(carried[name])
-                for name, (fold, frame) in folds.items()
-            ),
+    frames = {name: (fold, earlier) for name, fold in before.items()}
+    frames |= {name: (fold, whole) for name, fold in (overall or {}).items()}
+
+    def within(part: DataFrame, *finer: str) -> DataFrame:
+        window = Window.partitionBy(*group, *finer).orderBy(*order)
+        return part.withColumns({name: fold.over(frame(window)) for name, (fold, frame) in frames.items()})
+
+    def in_slices(part: DataFrame) -> DataFrame:
+        """Range partitioning cuts the sorted rows into even slices, however skewed the groups are.
+
+        The window runs within each slice, and the aggregates of the group's other slices are carried in. The
+        boundaries come from a sample, so the slices are written out: a second read must not see new ones.
+        """
+        sliced = materialize(part.repartitionByRange(*group, *order).withColumn(_SLICE, F.spark_partition_id()))
+        across = Window.partitionBy(*group).orderBy(_SLICE)
+        totals = sliced.groupBy(*group, _SLICE).agg(
+            *(fold.aggregate(fold.value).alias(name) for name, (fold, _) in frames.items())
         )
-        .where(F.col("_slices") > 1)
-    )
+        carried = F.struct(
+            *(fold.aggregate(F.col(name)).over(frame(across)).alias(name) for name, (fold, frame) in frames.items())
+        )
+        carries = totals.select(*group, _SLICE, carried.alias("_carried"))
+        results = {name: F.col("_carried")[name] for name in frames}
+        results |= {name: fold.combine(results[name], F.col(name)) for name, fold in before.items()}
+        joined = join_null_safe(within(sliced, _SLICE), materialize(carries), [*group, _SLICE])
+        return joined.withColumns(results).drop(_SLICE, "_carried")
 
-    within = Window.partitionBy(*group, _SLICE).orderBy(*order)
-    local = sliced.withColumns(
-        {name: fold.aggregate(fold.value).over(frame(within)) for name, (fold, frame) in folds.items()}
-    )
-    results = {name: fold.combine(F.col(carried[name]), F.col(name)) for name, fold in before.items()}
-    results |= {name: F.coalesce(carried[name], name) for name in overall or {}}
-    # Only a slice's first and last group can cross a boundary: at most two rows per shuffle partition.
-    joined = join_null_safe(local, F.broadcast(carries), [*group, _SLICE], "left")
-    return joined.withColumns(results).drop(_SLICE, "_slices", *carried.values())
+    return by_group_size(rows, group, ordinary=within, crowded=in_slices)
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:

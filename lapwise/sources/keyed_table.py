@@ -29,20 +29,22 @@ class _Version:
     number: int
     schema: dict
     base: str
-    changes: list[str]
+    # The folders of changes, oldest first, each with the number of times that its rows have been folded.
+    changes: dict[str, int]
 
 
 class KeyedTable:
     """The table at ``path``. A key may have many rows, and key columns are never null.
 
-    When more than ``max_changes`` changes have piled up they are folded into one, which keeps reads short.
+    Every ``fold_size`` changes are folded into one, and so are as many folded ones in turn. Over a long stream,
+    both the folders to read and the rewrites of a row then grow only with the logarithm of the number of changes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], max_changes: int = 8):
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_size: int = 4):
         self.spark = spark
         self.path = str(path)
         self.keys = list(keys)
-        self.max_changes = max_changes
+        self.fold_size = fold_size
         self._known: _Version | None = None
 
     def exists(self) -> bool:
@@ -57,7 +59,7 @@ class KeyedTable:
         base = self._scan(version.base, StructType.fromJson(version.schema))
         if not version.changes:
             return base
-        changes = self._net_changes(version.changes, version.schema)
+        changes = self._net_changes(list(version.changes), version.schema)
         untouched = join_summary(base, changes.select(*self.keys).distinct(), self.keys, "left_anti")
         return untouched.unionByName(changes.where(~F.col(_CLEARS_KEY)).drop(_CLEARS_KEY)).select(*base.columns)
 
@@ -65,7 +67,7 @@ class KeyedTable:
         """Make ``rows`` the whole table."""
         version = self._latest()
         number = version.number + 1 if version else 1
-        self._commit(_Version(number, rows.schema.jsonValue(), self._store(rows), []))
+        self._commit(_Version(number, rows.schema.jsonValue(), self._store(rows), {}))
 
     def replace(self, rows: DataFrame, touched: DataFrame | None = None) -> None:
         """Replace the rows of every key in ``rows``, and remove those of any other key in ``touched``."""
@@ -77,9 +79,11 @@ class KeyedTable:
         if touched is not None:
             cleared = touched.select(*self.keys).distinct().withColumn(_CLEARS_KEY, F.lit(True))
             change = change.unionByName(cleared, allowMissingColumns=True)
-        changes = [*version.changes, self._store(change)]
-        if len(changes) > self.max_changes:
-            changes = [self._store(self._net_changes(changes, version.schema))]
+        changes, folder, folds = dict(version.changes), self._store(change), 0
+        while len(peers := [name for name in changes if changes[name] == folds]) + 1 >= max(self.fold_size, 2):
+            folder, folds = self._store(self._net_changes([*peers, folder], version.schema)), folds + 1
+            changes = {name: changes[name] for name in changes if name not in peers}
+        changes[folder] = folds
         self._commit(_Version(version.number + 1, version.schema, version.base, changes))
 
     def compact(self) -> None:
@@ -115,11 +119,16 @@ class KeyedTable:
         self._known = version
 
     def _latest(self) -> _Version | None:
-        if self._known is None or files.exists(self.spark, self._version_file(self._known.number + 1)):
-            names = files.list_names(self.spark, files.join(self.path, "versions"))
-            if names:
-                text = files.read_text(self.spark, files.join(self.path, "versions", names[-1]))
-                self._known = _Version(**json.loads(text))
+        """Versions are numbered without gaps, so probing in doubling strides finds the newest without a listing."""
+        known = self._known.number if self._known else 0
+        newest, stride = known, 1
+        while stride:
+            if files.exists(self.spark, self._version_file(newest + stride)):
+                newest, stride = newest + stride, stride * 2
+            else:
+                stride //= 2
+        if newest > known:
+            self._known = _Version(**json.loads(files.read_text(self.spark, self._version_file(newest))))
         return self._known
 
     def _version_file(self, number: int) -> str:

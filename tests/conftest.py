@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import SparkSession
 
+from lapwise.scaling.groups import MAX_GROUP_ROWS_SETTING
 from lapwise.session import build_session
 from tests import odd_data
 from tests.support import write_folder
@@ -27,10 +28,11 @@ def spark(tmp_path_factory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def cluster_spark(spark) -> SparkSession:
-    """A session that plans as it would for huge tables: nothing is broadcast and no partitions are merged."""
+    """A session that plans as it would for huge tables: no broadcasts, no merged partitions, most groups crowded."""
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    session.conf.set(MAX_GROUP_ROWS_SETTING, "3")
     return session
 
 

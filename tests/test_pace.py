@@ -3,7 +3,8 @@
 from pytest import approx
 
 from lapwise.operators import pace
-from tests.support import column, drive, rows_of, timing_data
+from lapwise.queries.race_pace import driver_trace
+from tests.support import column, drive, rows_of, timing_data, write_folder
 
 TEN_LAPS = drive(*((time,) for time in (95, 90, 90.5, 91, 94, 110, 89, 89.25, 89.5, 89.75)))
 
@@ -36,10 +37,15 @@ def test_means_that_differ_by_rounding_tie_and_go_by_code(spark):
     assert column(ranking, "driver_code", "pace_rank") == ["ZZZ", "CCC", "DDD", "EEE"]
 
 
-def test_a_trace_is_of_the_fastest_driver_unless_a_code_is_given(spark):
-    data = timing_data(spark, drive((95,), (95,)) + drive((90,), driver_id=2))
-    assert rows_of(pace.driver_trace(data.clean_laps, data["fcyphases"]), "driver_id", "lap") == [(2, 1)]
-    assert rows_of(pace.driver_trace(data.clean_laps, data["fcyphases"], "D1"), "driver_id", "lap") == [(1, 1), (1, 2)]
+def test_a_trace_is_of_the_fastest_driver_unless_a_code_is_given(spark, tmp_path):
+    folder = write_folder(
+        tmp_path,
+        laps=drive((95,), (95,)) + drive((90,), driver_id=2),
+        races=[{"id": 1}],
+        drivers=[{"id": 1, "initials": "ZOR"}, {"id": 2}],
+    )
+    assert rows_of(driver_trace(spark, folder), "driver_id", "lap") == [(2, 1)]
+    assert rows_of(driver_trace(spark, folder, "ZOR"), "driver_id", "lap") == [(1, 1), (1, 2)]
 
 
 def test_a_lone_driver_has_nobody_to_be_compared_with(spark):

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from lapwise.dataset import TimingData
 from lapwise.queries import catalogue
+from lapwise.scaling.joins import join_summary
 from lapwise.sources.constants import constant_rows
 
 QUERIES = catalogue()
@@ -61,3 +62,20 @@ def test_only_the_needed_columns_are_read(spark, odd_folder, plan_of):
 def test_chosen_races_reach_the_scan_as_a_filter(spark, odd_folder, plan_of):
     chosen = TimingData(spark, odd_folder).only_races(constant_rows(spark, [(2,), (5,)], "race_id long"))
     assert re.search(r"PushedFilters: \[[^\n]*In\(race_id, \[2,5\]\)", plan_of(chosen.clean_laps))
+
+
+def test_laps_are_summed_before_any_shuffle_even_when_no_lookup_can_be_broadcast(cluster_spark, odd_folder, plan_of):
+    plan = plan_of(QUERIES["fastest_drivers"](cluster_spark, odd_folder))
+    down_to_the_lap_scan = plan[: re.search(r"FileScan parquet \[[^\]]*laptime", plan).start()]
+    assert "partial_avg" in down_to_the_lap_scan.rpartition("Exchange")[2]
+
+
+def test_a_mass_race_is_split_over_tasks_when_joined_to_its_own_summary(cluster_spark, plan_of):
+    session = cluster_spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "1k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "1k")
+    rows = session.range(20_000, numPartitions=4).selectExpr("id", "if(id % 10 = 0, id, 1) AS race_id")
+    joined = join_summary(rows, rows.groupBy("race_id").count(), "race_id")
+    assert len(joined.collect()) == 20_000
+    assert "skew=true" in plan_of(joined)

@@ -19,7 +19,7 @@ from lapwise.scaling.components import connected_components
 from lapwise.scaling.inversions import count_inversions
 from lapwise.scaling.joins import race_filter
 from lapwise.scaling.neighbours import nearest_earlier
-from lapwise.scaling.quantiles import exact_quantiles
+from lapwise.scaling.quantiles import summarise
 from lapwise.sources.constants import constant_rows
 from tests.support import assert_same, expected, rows_of
 
@@ -66,7 +66,8 @@ def test_rank_counts_the_values_that_are_lower_by_more_than_the_tolerance(skewed
 def test_quantiles_equal_percentile(skewed):
     wanted = {f"q{i}": ("value", p) for i, p in enumerate([0, 0.1, 0.5, 0.9, 1])} | {"middle_id": ("id", 0.5)}
     plain = skewed.groupBy("name").agg(*(F.percentile(*quantile).alias(name) for name, quantile in wanted.items()))
-    assert_same(exact_quantiles(skewed, ["name"], wanted), plain, tolerance=1e-12)
+    summary = summarise(skewed, ["name"], [F.count("*").alias("rows")], wanted)
+    assert_same(summary.drop("rows"), plain, tolerance=1e-12)
 
 
 def test_inversions_equal_a_count_of_all_pairs(cluster_spark):

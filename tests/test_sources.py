@@ -136,7 +136,7 @@ def test_the_newest_change_decides_a_key_before_and_after_folding(spark, tmp_pat
     def rows(*pairs):
         return constant_rows(spark, pairs, "race_id long, value string")
 
-    table = KeyedTable(spark, tmp_path, ["race_id"], max_changes=2)
+    table = KeyedTable(spark, tmp_path, ["race_id"], fold_size=2)
     with pytest.raises(MissingInputError):
         table.read()
     table.replace(rows((1, "a"), (1, "b"), (2, "c"), (3, "d")))
@@ -152,6 +152,16 @@ def test_the_newest_change_decides_a_key_before_and_after_folding(spark, tmp_pat
     assert first.count() == 4
 
 
+def test_a_long_run_of_changes_leaves_few_folders_to_read(spark, tmp_path):
+    table, wanted = KeyedTable(spark, tmp_path, ["id"], fold_size=2), {}
+    for step in range(8):
+        table.replace(constant_rows(spark, [(step % 3, step)], "id long, step long"))
+        wanted[step % 3] = step
+    current = KeyedTable(spark, tmp_path, ["id"]).read()
+    assert dict(current.collect()) == wanted
+    assert len({Path(file).parent for file in current.inputFiles()}) == 4
+
+
 def test_a_change_that_fails_halfway_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["id"])
     table.replace(spark.range(3))
