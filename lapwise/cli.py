@@ -58,13 +58,14 @@ def _analyse(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _analyse_race(spark: SparkSession, args: Arguments) -> DataFrame:
     """Analyse one race, picked by season and location pattern."""
-    return requests.analyse_race(TimingData(spark, args.source), args.output, args.season, args.location)
+    data = TimingData(spark, args.source)
+    return requests.analyse_race(data, args.output, args.season, args.location).orderBy("pace_rank")
 
 
 def _analyse_requests(spark: SparkSession, args: Arguments) -> DataFrame:
     """Analyse the races that the table race_requests asks for."""
     data = TimingData(spark, args.source)
-    return requests.analyse_requests(data, data["race_requests"], args.output)
+    return requests.analyse_requests(data, data["race_requests"], args.output).orderBy("request_id", "pace_rank")
 
 
 def _backtest(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -81,7 +82,7 @@ def _backtest_driver(spark: SparkSession, args: Arguments) -> DataFrame:
 def _backtest_requests(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fit and replay the drives that the table race_requests asks for."""
     data = TimingData(spark, args.source)
-    return requests.backtest_requests(data, data["race_requests"], args.output, args.pit_loss)
+    return requests.backtest_requests(data, data["race_requests"], args.output, args.pit_loss).orderBy("request_id")
 
 
 def _trace(spark: SparkSession, args: Arguments) -> DataFrame:

@@ -19,16 +19,25 @@ def fcy_phases(phases: DataFrame) -> DataFrame:
 
 
 def yellow_spans(phases: DataFrame) -> DataFrame:
-    """One row per race with ``yellow_spans``, its distinct lap ranges under yellow.
+    """One row per race with ``yellow_spans``, its lap ranges under each type of phase.
 
-    With one row per race, overlapping phases cannot multiply laps in a join. The race distance bounds the
-    number of distinct ranges, however often a phase is entered.
+    With one row per race, overlapping phases cannot multiply laps in a join. The ranges of a type are disjoint,
+    so the race distance bounds their number, however many phases are entered.
     """
+
+    def add(merged: Column, span: Column) -> Column:
+        last = F.get(merged, F.size(merged) - 1)
+        overlaps = last.type.eqNullSafe(span.type) & (span.start_lap <= last.end_lap)
+        widened = last.withField("end_lap", F.greatest(last.end_lap, span.end_lap))
+        all_but_last = F.slice(merged, 1, F.size(merged) - 1)
+        return F.when(overlaps, F.array_append(all_but_last, widened)).otherwise(F.array_append(merged, span))
+
+    spans = F.sort_array(F.collect_set(F.struct("type", "start_lap", "end_lap")))
     return (
         fcy_phases(phases)
         .where(F.col("start_lap") <= F.col("end_lap"))
         .groupBy("race_id")
-        .agg(F.collect_set(F.struct("start_lap", "end_lap", "type")).alias("yellow_spans"))
+        .agg(F.aggregate(spans, F.slice(spans, 1, 1), add).alias("yellow_spans"))
     )
 
 

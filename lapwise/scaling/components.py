@@ -2,7 +2,7 @@
 
 This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in MapReduce and
 Beyond" (2014), which need a number of passes logarithmic in the length of the longest chain. Between passes each
-task contracts the edges that it holds, as a combiner would, and that settles most small components at once.
+task condenses the edges that it holds, as a combiner would, and that settles most small components at once.
 """
 
 from collections.abc import Iterator
@@ -15,22 +15,22 @@ from pyspark.sql import functions as F
 from lapwise.scaling.joins import join_summary
 from lapwise.sources.workspace import materialize
 
-# The most edges that a task contracts at a time.
+# The most edges that a task condenses at a time.
 EDGES_PER_CHUNK = 2_000_000
 
 
 def connected_components(edges: DataFrame, a: str, b: str, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Give every ``node`` its component's lowest id as ``root``. The roots themselves have no row."""
 
-    def contract(links: DataFrame) -> DataFrame:
+    def condense(links: DataFrame) -> DataFrame:
         distinct = links.where(F.col("node") != F.col("root")).distinct()
         return materialize(
-            distinct.mapInArrow(lambda batches: _contract(batches, edges_per_chunk), "node long, root long")
+            distinct.mapInArrow(lambda batches: _condense(batches, edges_per_chunk), "node long, root long")
         )
 
-    links = contract(edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")))
+    links = condense(edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")))
     while not _is_settled(links):
-        links = contract(_small_star(_large_star(links)))
+        links = condense(_small_star(_large_star(links)))
     return links
 
 
@@ -55,7 +55,7 @@ def _is_settled(links: DataFrame) -> bool:
     return roles.where((F.col("has_root") == 1) & (F.col("links") > 1)).isEmpty()
 
 
-def _contract(batches: Iterator[pa.RecordBatch], edges_per_chunk: int) -> Iterator[pa.RecordBatch]:
+def _condense(batches: Iterator[pa.RecordBatch], edges_per_chunk: int) -> Iterator[pa.RecordBatch]:
     chunk, size = [], 0
     for batch in batches:
         for start in range(0, len(batch), edges_per_chunk):

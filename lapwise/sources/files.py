@@ -54,6 +54,13 @@ def remove_at_exit(spark: SparkSession, path: str) -> None:
     file_system.deleteOnExit(target)
 
 
+def remove_early(spark: SparkSession, path: str) -> None:
+    """Remove a folder now if it is due for :func:`remove_at_exit`. Any other path is left alone."""
+    file_system, target = _locate(spark, path)
+    if file_system.cancelDeleteOnExit(target):
+        file_system.delete(target, True)
+
+
 def _locate(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,7 @@ from lapwise.errors import ConfigurationError
 from lapwise.sources import files
 
 _SETTING = "spark.checkpoint.dir"
+_tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,9 +41,23 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     path = new_folder(spark, "stage")
     rows.write.partitionBy(*partition_by).parquet(path)
     files.remove_at_exit(spark, path)
+    _tables_in_scope.get([]).append(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what :func:`materialize` writes within a block as soon as that ends, as an endless job has to."""
+    created: list[str] = []
+    token = _tables_in_scope.set(created)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for path in created:
+            files.remove_early(spark, path)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows while a block reads them several times. Lost blocks are recomputed from their lineage."""

@@ -16,7 +16,7 @@ from lapwise.sources import files
 from lapwise.sources.constants import constant_rows
 from lapwise.sources.keyed_table import KeyedTable
 from lapwise.sources.schemas import SCHEMAS
-from lapwise.sources.workspace import cached
+from lapwise.sources.workspace import cached, short_lived_tables
 from lapwise.streaming.views import LiveView
 
 
@@ -67,11 +67,12 @@ class LiveJob:
         if not self.quarantine.exists() or not unkeyed.isEmpty():
             self.quarantine.replace(unkeyed)
         fresh = self._distil(messages)
-        if self.ledger.exists():
-            with cached(fresh):
-                self._update(fresh)
-        else:
-            self._create(fresh)
+        with short_lived_tables(self.spark):
+            if self.ledger.exists():
+                with cached(fresh):
+                    self._update(fresh)
+            else:
+                self._create(fresh)
 
     def _distil(self, messages: DataFrame) -> DataFrame:
         """Sorting by race lets later batches skip the row groups of races that are over."""

@@ -112,6 +112,13 @@ def test_preparing_a_race_again_replaces_only_that_race(spark, odd_folder, tmp_p
     assert_same(second, first.where("race_id <> 1"))
 
 
+def test_prepared_laps_can_be_analysed_like_stored_ones(spark, two_races, tmp_path):
+    lap = {"race_id": 3, "driver_id": 1, "withdrawn": False}
+    messages = [lap | {"msg_id": n, "lapno": n, "laptime_ms": 90_000 + 250 * n} for n in (1, 2)]
+    laps = lap_archive.prepare_archive(two_races.with_tables(lap_feed=table(spark, "lap_feed", messages)), tmp_path)
+    assert rows_of(two_races.with_tables(laps=laps).fitted_stints, "base_pace", "deg_rate") == [(90, 0.25)]
+
+
 def test_an_archive_with_a_shared_position_is_not_written(spark, odd_folder, tmp_path, monkeypatch):
     sound = timing.archive_laps
     monkeypatch.setattr(timing, "archive_laps", lambda *tables: sound(*tables).withColumn("position", F.lit(1)))

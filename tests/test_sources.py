@@ -178,11 +178,16 @@ def test_a_published_file_is_never_replaced(spark, tmp_path):
     assert files.list_names(spark, tmp_path) == ["note"]
 
 
-def test_intermediate_tables_go_to_the_configured_shared_folder(spark, tmp_path):
+def test_intermediate_tables_go_to_the_shared_folder_and_nothing_else_is_removed(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
     session.conf.set("spark.checkpoint.dir", str(tmp_path))
-    assert all(str(tmp_path) in path for path in workspace.materialize(session.range(5)).inputFiles())
+    lasting = workspace.materialize(session.range(5))
+    with workspace.short_lived_tables(session):
+        workspace.materialize(session.range(5))
+        assert len(list(tmp_path.iterdir())) == 2
+    files.remove_early(session, tmp_path)
+    assert len(list(tmp_path.iterdir())) == 1 and lasting.count() == 5
 
 
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
