@@ -48,7 +48,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Land SQLite timing databases as Parquet tables."""
-    return ingest.column_profile(ingest.ingest_database(spark, args.databases, args.output))
+    return ingest.column_profile(ingest.ingest_database(spark, args.databases, args.output, args.lap_buckets))
 
 
 def _analyse(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -158,7 +158,8 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    command("ingest", _ingest, "databases", nargs="+", help="SQLite files that every executor can open")
+    landing = command("ingest", _ingest, "databases", nargs="+", help="SQLite files that every executor can open")
+    landing.add_argument("--lap-buckets", type=int, help="store laps by drive, which spares later jobs their shuffle")
     command("analyse", _analyse)
     one_race = command("analyse-race", _analyse_race)
     command("analyse-requests", _analyse_requests)

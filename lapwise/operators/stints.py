@@ -3,7 +3,7 @@
 Every step is a window or an aggregate within a drive, so the whole chain costs one shuffle of the laps.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.functions.lines import DEFAULT_PIT_LOSS_S, fit_line, stint_pit_loss
@@ -156,9 +156,19 @@ def stint_summary(stints: DataFrame, races: DataFrame) -> DataFrame:
 
 
 def laps_in_stints(laps: DataFrame, stints: DataFrame) -> DataFrame:
-    """Label laps with the stints of a stored or hand-edited stint table, by lap range."""
-    ranges = stints.select(*STINT, "start_lap", "end_lap")
-    return laps.join(ranges, DRIVE).where(F.col("lap").between(F.col("start_lap"), F.col("end_lap")))
+    """Label laps with the stints of a stored or hand-edited stint table, by lap range. Other laps are dropped.
+
+    A lap belongs to the last stint that has started by then, unless that has ended. Sorting the stints in among
+    the laps finds it in one pass, where a range join would pair each lap with all of its drive's stints.
+    """
+    starts = stints.select(*DRIVE, F.col("start_lap").alias("lap"), F.struct("stint_no", "end_lap").alias("start"))
+    in_order = Window.partitionBy(*DRIVE).orderBy("lap", F.asc_nulls_last("start"))
+    return (
+        laps.unionByName(starts, allowMissingColumns=True)
+        .withColumn("stint", F.last("start", ignorenulls=True).over(so_far(in_order)))
+        .where(F.col("start").isNull() & (F.col("lap") <= F.col("stint.end_lap")))
+        .select(*laps.columns, "stint.stint_no")
+    )
 
 
 def modal_compound(stint_laps: DataFrame) -> DataFrame:

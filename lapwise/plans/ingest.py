@@ -9,16 +9,25 @@ from pyspark.sql.types import StructField
 
 from lapwise.sources import sqlite
 from lapwise.sources.constants import constant_rows
-from lapwise.sources.parquet import write_tables
+from lapwise.sources.parquet import write_bucketed_laps, write_tables
 
 
-def ingest_database(spark: SparkSession, paths: Iterable[str], output: str) -> dict[str, DataFrame]:
+def ingest_database(
+    spark: SparkSession, paths: Iterable[str], output: str, lap_buckets: int | None = None
+) -> dict[str, DataFrame]:
     """Write the seven tables of the SQLite files to ``output`` and return them as stored.
 
     Each table is written whole in place of its earlier version, so a rerun after a stop at any point loses
     and doubles nothing. The sources are only read.
+
+    With ``lap_buckets``, the laps are shuffled by drive now instead of in every later analysis. A bucket is read
+    by one task, so aim for a few hundred megabytes in each.
     """
-    return write_tables(sqlite.read_database(spark, paths), output)
+    tables = sqlite.read_database(spark, paths)
+    if lap_buckets is None:
+        return write_tables(tables, output)
+    laps = write_bucketed_laps(tables.pop("laps"), output, lap_buckets)
+    return write_tables(tables, output) | {"laps": laps}
 
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -1,6 +1,8 @@
 WITH parsed AS (
     SELECT race_id, lapno AS lap, position,
-           [TRY_CAST(regexp_extract(t, '^[ \t\n\v\f\r]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[ \t\n\v\f\r]*$', 1) AS DOUBLE)
+           [TRY_CAST(regexp_extract(
+               t, '^[ \t\n\v\f\r]*([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?)[ \t\n\v\f\r]*$', 1
+            ) AS DOUBLE)
             FOR t IN [laptime, racetime, tireage]] AS n
     FROM laps
 )

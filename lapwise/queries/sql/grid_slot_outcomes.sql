@@ -4,7 +4,8 @@ WITH first_laps AS (
     WHERE lap = 1
     QUALIFY position = min(position) OVER (PARTITION BY race_id, driver_id)
 )
-SELECT gridposition, count(*) AS starts, count(*) FILTER (resultposition = 1) AS wins, count(*) FILTER (status = 'DNF') AS dnfs,
+SELECT gridposition, count(*) AS starts, count(*) FILTER (resultposition = 1) AS wins,
+       count(*) FILTER (status = 'DNF') AS dnfs,
        avg(resultposition) AS mean_result, median(first_s - median_lap_s) AS median_start_loss_s
 FROM starterfields LEFT JOIN first_laps USING (race_id, driver_id) LEFT JOIN racing_pace USING (race_id, driver_id)
 WHERE gridposition >= 1 AND status IS NOT NULL

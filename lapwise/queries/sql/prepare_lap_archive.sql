@@ -1,7 +1,9 @@
 WITH shares AS (
     SELECT race_id, driver_id, lapno,
-           min(start_share) FILTER (type = 'VSC') AS startlapprog_vsc, max(end_share) FILTER (type = 'VSC') AS endlapprog_vsc,
-           min(start_share) FILTER (type = 'SC') AS startlapprog_sc, max(end_share) FILTER (type = 'SC') AS endlapprog_sc
+           min(start_share) FILTER (type = 'VSC') AS startlapprog_vsc,
+           max(end_share) FILTER (type = 'VSC') AS endlapprog_vsc,
+           min(start_share) FILTER (type = 'SC') AS startlapprog_sc,
+           max(end_share) FILTER (type = 'SC') AS endlapprog_sc
     FROM fcy_lap_progress GROUP BY ALL
 )
 SELECT race_id, lapno, position, driver_id, g.laptime_ms / 1000 AS laptime, race_time_ms / 1000 AS racetime,

@@ -2,7 +2,8 @@ WITH fields AS (
     SELECT race_id, count(DISTINCT driver_id) AS drivers, count(*) AS laps, count(*) FILTER (is_pit) AS pit_laps
     FROM clean_laps GROUP BY ALL
 ), podiums AS (
-    SELECT race_id, arg_min(driver_id, pace_rank) AS fastest_driver_id, arg_min(mean_lap_s, pace_rank) AS fastest_mean_s,
+    SELECT race_id, arg_min(driver_id, pace_rank) AS fastest_driver_id,
+           arg_min(mean_lap_s, pace_rank) AS fastest_mean_s,
            string_agg(coalesce(driver_code, '?'), ',' ORDER BY pace_rank) AS fastest_codes
     FROM fastest_drivers GROUP BY ALL
 )

@@ -7,4 +7,5 @@ WITH marked AS (
     SELECT *, count(*) FILTER (new_stint) OVER (PARTITION BY race_id, driver_id ORDER BY lap, position) AS stint_no
     FROM marked
 )
-SELECT *, row_number() OVER (PARTITION BY race_id, driver_id, stint_no ORDER BY lap, position) AS stint_lap FROM numbered
+SELECT *, row_number() OVER (PARTITION BY race_id, driver_id, stint_no ORDER BY lap, position) AS stint_lap
+FROM numbered

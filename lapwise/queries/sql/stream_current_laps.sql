@@ -1,4 +1,5 @@
-SELECT race_id, driver_id, lapno, msg_id, laptime_ms, compound, nullif(pitstopduration, 'NaN'::DOUBLE) AS pitstopduration,
+SELECT race_id, driver_id, lapno, msg_id, laptime_ms, compound,
+       nullif(pitstopduration, 'NaN'::DOUBLE) AS pitstopduration,
        nextcompound, crossed_at::TIMESTAMP AS crossed_at
 FROM lap_feed
 WHERE race_id IS NOT NULL AND driver_id IS NOT NULL AND lapno IS NOT NULL

@@ -4,5 +4,6 @@ WITH judged AS (
     FROM lap_feed WHERE race_id IS NOT NULL AND crossed_at IS NOT NULL
 )
 SELECT race_id, time_bucket(INTERVAL 5 MINUTE, crossed_at::TIMESTAMP) AS window_start, count(*) AS messages,
-       count(*) FILTER (late) AS late_messages, count(pace) AS pace_messages, avg(pace) AS mean_lap_ms, min(pace) AS best_lap_ms
+       count(*) FILTER (late) AS late_messages, count(pace) AS pace_messages, avg(pace) AS mean_lap_ms,
+       min(pace) AS best_lap_ms
 FROM judged GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH excesses AS (
-    SELECT *, pitstopduration - median(pitstopduration) OVER (PARTITION BY race_id) AS excess FROM clean_laps WHERE is_pit
+    SELECT *, pitstopduration - median(pitstopduration) OVER (PARTITION BY race_id) AS excess
+    FROM clean_laps WHERE is_pit
 ), crews AS (
     SELECT season, team, count(*) AS stops, median(excess) AS median_excess_s, min(excess) AS best_excess_s
     FROM excesses JOIN starterfields USING (race_id, driver_id) JOIN races ON id = race_id

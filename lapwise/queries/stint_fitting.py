@@ -111,7 +111,7 @@ def stints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def laps_in_stints(spark: SparkSession, folder: str) -> DataFrame:
-    """Match clean laps to stints by lap range. A repeated lap on a boundary belongs to both stints."""
+    """Match clean laps to stints by lap range. A repeated lap on a boundary goes to the later stint."""
     data = TimingData(spark, folder)
     return ops.laps_in_stints(data.clean_laps, data.fitted_stints).select(*_DRIVEN_LAP, "stint_no", "lap_time_s")
 

@@ -16,6 +16,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    file_system, target = _locate(spark, path)
+    return file_system.isDirectory(target)
+
+
+def absolute(spark: SparkSession, path: str) -> str:
+    """The path as a full URI."""
+    file_system, target = _locate(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder, without hidden ones; none if the folder does not exist."""
     file_system, target = _locate(spark, folder)

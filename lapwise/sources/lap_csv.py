@@ -37,7 +37,7 @@ EXPORT_COLUMNS = {
 _ROW_ORDER = ("driver_code", "driver_id", "lap", "position")
 _FOLDER = "race"
 # Quotes are doubled, as spreadsheets and pandas expect. A fixed line end keeps '\r' inside a value as it is.
-_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "lineSep": "\n"}
+_DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 
 def select_existing(rows: DataFrame, columns: Iterable[str]) -> DataFrame:

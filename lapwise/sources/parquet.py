@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapwise.errors import MissingInputError
 from lapwise.session import run_together
-from lapwise.sources import files
+from lapwise.sources import bucketing, files
 from lapwise.sources.schemas import SCHEMAS
 
 
@@ -25,8 +25,11 @@ def require_table(spark: SparkSession, folder: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """An input table, read with its declared schema."""
-    return spark.read.schema(SCHEMAS[name]).parquet(require_table(spark, folder, name))
+    """An input table, read with its declared schema and, if it has them, its buckets."""
+    path = require_table(spark, folder, name)
+    if name == "laps" and bucketing.is_bucketed(spark, path):
+        return bucketing.read_by_drive(spark, path, SCHEMAS[name])
+    return spark.read.schema(SCHEMAS[name]).parquet(path)
 
 
 def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
@@ -36,6 +39,12 @@ def write_table(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def write_bucketed_laps(laps: DataFrame, folder: str, buckets: int) -> DataFrame:
+    """Write the table ``laps`` so that analyses of this folder need not shuffle it, and return it as stored."""
+    bucketing.write_by_drive(laps, table_path(folder, "laps"), buckets)
+    return read_table(laps.sparkSession, folder, "laps")
+
+
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Write independent tables side by side, and return them as stored."""
     return dict(zip(tables, run_together(*(partial(write_table, rows, folder, name) for name, rows in tables.items()))))

@@ -15,6 +15,7 @@ ODD_COMPOUNDS = [None, "", "a3", "A3 ", "UNK", "A7"]
 LOCATIONS = ["velmora marina", " São Quirelo", "SÃO QUIRELO", 'A/B, "C" 100%', "x=1:\\y", "🏁 Ring", "", None, None]
 PATTERNS = ["%Marina%", "_são%", "SÃO%", "%100%", "%\\_", "_ Ring", "🏁%", "%", "", None, "%a%a%a", ".*", "[v]%"]
 NAMES = ["Doe, Jo", 'Al "Ace" Roe', " padded ", "two\nlines", "cr\rlf\r\n", "a\rb", "back\\slash\\", '"', "Zoë 🏎", ""]
+NAMES += ['nul after "\0']
 CODES = ["ZOR", "ZOR", "zor", "ABE", "ÉLA", "🏎", "￮", "", None]
 DRIVER_IDS = [-5, 0, *range(1, 11), 2**62 + 1]
 RACE_IDS = [-3, *range(1, 19), 2**53 + 1]

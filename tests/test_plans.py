@@ -1,6 +1,7 @@
 """The physical plans keep the properties that make the queries work on huge tables."""
 
 import re
+import shutil
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,6 +10,8 @@ from lapwise.dataset import TimingData
 from lapwise.queries import catalogue
 from lapwise.scaling.joins import join_summary
 from lapwise.sources.constants import constant_rows
+from lapwise.sources.parquet import write_bucketed_laps
+from tests.support import assert_same, expected
 
 QUERIES = catalogue()
 PER_DRIVE = [
@@ -31,6 +34,10 @@ def plan_of(capsys):
     return explain
 
 
+def down_to_the_lap_scan(plan: str) -> str:
+    return plan[: re.search(r"FileScan parquet \S*\[[^\]]*laptime", plan).start()]
+
+
 def shuffle_keys(plan: str) -> list[str]:
     return [re.sub(r"#\d+L?", "", keys) for keys in re.findall(r"Exchange hashpartitioning\((.*), \d+\)", plan)]
 
@@ -44,8 +51,7 @@ def test_per_drive_work_takes_one_shuffle_and_no_python(spark, odd_folder, plan_
 
 def test_lap_times_are_shuffled_once_and_by_drive_when_no_lookup_can_be_broadcast(cluster_spark, odd_folder, plan_of):
     plan = plan_of(QUERIES["backtest"](cluster_spark, odd_folder))
-    down_to_the_lap_scan = plan[: re.search(r"FileScan parquet \[[^\]]*laptime", plan).start()]
-    assert shuffle_keys(down_to_the_lap_scan) == ["race_id, driver_id"]
+    assert shuffle_keys(down_to_the_lap_scan(plan)) == ["race_id, driver_id"]
     assert "Broadcast" not in plan
 
 
@@ -66,8 +72,7 @@ def test_chosen_races_reach_the_scan_as_a_filter(spark, odd_folder, plan_of):
 
 def test_laps_are_summed_before_any_shuffle_even_when_no_lookup_can_be_broadcast(cluster_spark, odd_folder, plan_of):
     plan = plan_of(QUERIES["fastest_drivers"](cluster_spark, odd_folder))
-    down_to_the_lap_scan = plan[: re.search(r"FileScan parquet \[[^\]]*laptime", plan).start()]
-    assert "partial_avg" in down_to_the_lap_scan.rpartition("Exchange")[2]
+    assert "partial_avg" in down_to_the_lap_scan(plan).rpartition("Exchange")[2]
 
 
 def test_a_mass_race_is_split_over_tasks_when_joined_to_its_own_summary(cluster_spark, plan_of):
@@ -79,3 +84,15 @@ def test_a_mass_race_is_split_over_tasks_when_joined_to_its_own_summary(cluster_
     joined = join_summary(rows, rows.groupBy("race_id").count(), "race_id")
     assert len(joined.collect()) == 20_000
     assert "skew=true" in plan_of(joined)
+
+
+def test_bucketed_laps_give_the_same_backtest_without_a_shuffle(spark, cluster_spark, odd_folder, tmp_path, plan_of):
+    folder = shutil.copytree(odd_folder, tmp_path / "d'Orvenne 100%", ignore=shutil.ignore_patterns("laps.*"))
+    for buckets in (3, 5):
+        write_bucketed_laps(TimingData(spark, odd_folder)["laps"], folder, buckets)
+    assert not spark.catalog.listTables()
+
+    for session in (spark, cluster_spark):
+        totals = QUERIES["backtest"](session, folder)
+        assert shuffle_keys(down_to_the_lap_scan(plan_of(totals))) == []
+        assert_same(totals, expected(odd_folder, "backtest"))

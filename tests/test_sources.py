@@ -42,7 +42,7 @@ def test_ingest_lands_every_row_once_however_it_is_spread_or_rerun(spark, tmp_pa
     ]
     sources = [Path(path).read_bytes() for path in paths]
 
-    ingest_database(spark, paths[:1], tmp_path / "out")
+    ingest_database(spark, paths[:1], tmp_path / "out", lap_buckets=2)
     landed = ingest_database(spark, [*paths, paths[0]], tmp_path / "out")
 
     for name in DATABASE_TABLES:
