@@ -1,6 +1,7 @@
 """Intermediate results that outlive an executor, in the shared folder named by ``spark.checkpoint.dir``."""
 
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -11,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from lapwise.errors import ConfigurationError
 from lapwise.sources import files
 
-_SETTING = "spark.checkpoint.dir"
+_FOLDER_SETTING = "spark.checkpoint.dir"
+_ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_settings_lock = threading.Lock()
 _tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
-    folder = spark.conf.get(_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    folder = spark.conf.get(_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder is None:
         if spark.sparkContext.master.partition("[")[0] != "local":
-            raise ConfigurationError(f"set {_SETTING} to a folder that all executors share")
+            raise ConfigurationError(f"set {_FOLDER_SETTING} to a folder that all executors share")
         spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="lapwise-"))
         folder = spark.sparkContext.getCheckpointDir()
     return folder
@@ -65,6 +68,21 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
         return
     try:
-        yield rows.persist()
+        yield _persist_adaptively(rows)
     finally:
         rows.unpersist()
+
+
+def _persist_adaptively(rows: DataFrame) -> DataFrame:
+    """By default a cache keeps every shuffle partition, however small, and each would become an output file.
+
+    Spark reads the setting against this when the cache is declared, so it is changed for just that moment.
+    """
+    settings = rows.sparkSession.conf
+    with _settings_lock:
+        original = settings.get(_ADAPTIVE_CACHE_SETTING)
+        settings.set(_ADAPTIVE_CACHE_SETTING, "true")
+        try:
+            return rows.persist()
+        finally:
+            settings.set(_ADAPTIVE_CACHE_SETTING, original)
