@@ -18,6 +18,8 @@ WHISKER_REACH = 1.5
 _SAME_TIME_S = 1e-9
 SAME_RANK_S = 1e-6
 
+_SALTS = 1024
+
 
 def driver_totals(laps: DataFrame) -> DataFrame:
     """One row per drive with its lap range, counts and total, mean and best time. Every clean lap counts."""
@@ -51,17 +53,25 @@ def fastest_drivers(totals: DataFrame, top: int = TOP_DRIVERS) -> DataFrame:
 
     There is no minimum distance, so an early retirement can rank first. Ties go by driver code, then id.
 
-    Means are first cut into bands wider than a tie. The winners lie in a race's lowest ``top + 1`` bands, a
-    limit that Spark applies before the shuffle, so a mass race's field never meets in one task.
+    Two limits, which Spark applies before shuffling, keep a mass race's field from meeting in one task. Of
+    identical means only the first ``top`` can win. And with means cut into bands wider than a tie, the winners lie
+    in a race's lowest ``top + 1`` bands.
     """
     race = Window.partitionBy("race_id")
+    tie_break = [F.col("driver_code").asc_nulls_last(), F.col("driver_id")]
+    identical = Window.partitionBy("race_id", "salt", "mean_lap_s").orderBy(*tie_break)
+    # The mean is no shuffle key, since a retried task may get its last bit differently and send it elsewhere.
     contenders = (
-        totals.withColumn("band", F.rint(F.col("mean_lap_s") / (2 * _SAME_TIME_S)))
+        totals.withColumn("salt", F.pmod(F.xxhash64("driver_id"), F.lit(_SALTS)))
+        .repartition("race_id", "salt")
+        .withColumn("copy_no", F.row_number().over(identical))
+        .where(F.col("copy_no") <= top)
+        .withColumn("band", F.rint(F.col("mean_lap_s") / (2 * _SAME_TIME_S)))
         .withColumn("band_rank", F.dense_rank().over(race.orderBy("band")))
         .where(F.col("band_rank") <= top + 1)
     )
     by_mean = race.orderBy("mean_lap_s", "driver_id")
-    by_pace = race.orderBy("tie_no", F.col("driver_code").asc_nulls_last(), "driver_id")
+    by_pace = race.orderBy("tie_no", *tie_break)
     return (
         contenders.withColumn("slower", F.col("mean_lap_s") - F.lag("mean_lap_s").over(by_mean) > _SAME_TIME_S)
         .withColumn("tie_no", F.count_if("slower").over(so_far(by_mean)))

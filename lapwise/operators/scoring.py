@@ -9,6 +9,7 @@ from lapwise.functions.lines import charged_loss, driving_time, replayed_lap
 from lapwise.functions.numbers import is_finite, row_no
 from lapwise.keys import DRIVE, PLAN, earlier, so_far
 from lapwise.operators.pace import SAME_RANK_S
+from lapwise.scaling.running import rank_with_tolerance
 
 
 def predict_laps(models: DataFrame, race: Sequence[str] = DRIVE, index_origin: int = 0) -> DataFrame:
@@ -53,19 +54,9 @@ def predicted_totals(models: DataFrame, race: Sequence[str] = DRIVE, index_origi
 
 def rank_plans(plans: DataFrame) -> DataFrame:
     """Rank a driver's plans of equal distance by total time. Equal totals share a rank."""
-    rivals = "PARTITION BY race_id, driver_id, laps ORDER BY pred_total_s"
-    not_faster = F.expr(f"count(*) OVER ({rivals} DESC RANGE BETWEEN UNBOUNDED PRECEDING AND {SAME_RANK_S} FOLLOWING)")
-    field = Window.partitionBy(*DRIVE, "laps")
-    return (
-        predicted_totals(plans.repartition(*DRIVE), PLAN)
-        .where(is_finite("pred_total_s"))
-        .withColumns(
-            {
-                "plan_rank": F.count("*").over(field) - not_faster + 1,
-                "behind_best_s": F.col("pred_total_s") - F.min("pred_total_s").over(field),
-            }
-        )
-    )
+    totals = predicted_totals(plans, PLAN).where(is_finite("pred_total_s"))
+    ranked = rank_with_tolerance(totals, [*DRIVE, "laps"], "plan_no", "pred_total_s", "plan_rank", SAME_RANK_S)
+    return ranked.select(*totals.columns, "plan_rank", (F.col("pred_total_s") - F.col("best")).alias("behind_best_s"))
 
 
 def plan_deviation(laps: DataFrame, plans: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.functions.text import path_safe, race_tag
+from lapwise.scaling.joins import join_summary
 from lapwise.sources import files
 
 EXPORT_FOLDER = "clean_laps_csv"
@@ -71,7 +72,7 @@ def read_laps(spark: SparkSession, folder: str, columns: Iterable[str] = tuple(E
     names = [name for name in EXPORT_COLUMNS if name in written]
     rows = (
         spark.read.schema(", ".join(f"{name} {EXPORT_COLUMNS[name]}" for name in names))
-        .options(**_DIALECT, multiLine=True, mode="FAILFAST", recursiveFileLookup=True)
+        .options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False, recursiveFileLookup=True)
         .csv(str(folder))
     )
     return rows.fillna("", [name for name in ("compound", "nextcompound") if name in written])
@@ -91,7 +92,8 @@ def _write(laps: DataFrame, folder: str, overwrite_mode: str, earlier: DataFrame
     tag = [path_safe(race_tag())] if {"location", "season"} <= set(columns) else []
     race_folder = F.concat_ws("_", F.col("race_id").cast("string"), *tag)
     if earlier is not None:
-        rows, race_folder = rows.join(earlier, "race_id", "left"), F.coalesce("earlier_folder", race_folder)
+        rows = join_summary(rows, earlier, "race_id", "left")
+        race_folder = F.coalesce("earlier_folder", race_folder)
     order = [F.col(name).asc_nulls_last() for name in _ROW_ORDER if name in columns]
     (
         rows.repartitionByRange("race_id", *order)

@@ -37,6 +37,11 @@ def test_means_that_differ_by_rounding_tie_and_go_by_code(spark):
     assert column(ranking, "driver_code", "pace_rank") == ["ZZZ", "CCC", "DDD", "EEE"]
 
 
+def test_a_field_of_identical_drives_is_ranked_by_code(cluster_spark):
+    data = timing_data(cluster_spark, [lap for i in range(10, 40) for lap in drive((90,), driver_id=i)][::-1])
+    assert column(pace.fastest_drivers(data.driver_totals), "driver_code", "pace_rank") == ["D10", "D11", "D12", "D13"]
+
+
 def test_a_trace_is_of_the_fastest_driver_unless_a_code_is_given(spark, tmp_path):
     folder = write_folder(
         tmp_path,
