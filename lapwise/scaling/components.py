@@ -13,19 +13,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.scaling.joins import join_summary
-from lapwise.sources.workspace import materialize
+from lapwise.sources.workspace import RollingTable
 
 # The most edges that a task condenses at a time.
-EDGES_PER_CHUNK = 2_000_000
+EDGES_PER_CHUNK = 500_000
 
 
 def connected_components(edges: DataFrame, a: str, b: str, edges_per_chunk: int = EDGES_PER_CHUNK) -> DataFrame:
     """Give every ``node`` its component's lowest id as ``root``. The roots themselves have no row."""
+    table = RollingTable()
 
     def condense(links: DataFrame) -> DataFrame:
-        distinct = links.where(F.col("node") != F.col("root")).distinct()
-        return materialize(
-            distinct.mapInArrow(lambda batches: _condense(batches, edges_per_chunk), "node long, root long")
+        distinct = table.advance(links.where(F.col("node") != F.col("root")).distinct())
+        # The fuller a task's chunk, the more it settles.
+        chunks = distinct.coalesce(distinct.count() // edges_per_chunk + 1)
+        return table.advance(
+            chunks.mapInArrow(lambda batches: _condense(batches, edges_per_chunk), "node long, root long")
         )
 
     links = condense(edges.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root")))
@@ -34,6 +37,19 @@ def connected_components(edges: DataFrame, a: str, b: str, edges_per_chunk: int
     return links
 
 
+def star_edges(edges: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Replace the edges in a task, given as two rows of ids, by links from each node to the lowest that it reaches."""
+    nodes, ends = np.unique(edges, return_inverse=True)
+    ends = ends.reshape(edges.shape)
+    root = np.arange(len(nodes))
+    while (root[ends[0]] != root[ends[1]]).any():
+        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+        while (root[root] != root).any():
+            root = root[root]
+    is_member = root != np.arange(len(nodes))
+    return nodes[is_member], nodes[root[is_member]]
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's higher neighbours to the lowest in its neighbourhood."""
     lowest = links.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("lowest"))
@@ -70,13 +86,4 @@ def _condense(batches: Iterator[pa.RecordBatch], edges_per_chunk: int) -> Iterat
 
 
 def _stars(edges: np.ndarray) -> pa.RecordBatch:
-    """Replace edges by links to the lowest node that they reach."""
-    nodes, ends = np.unique(edges, return_inverse=True)
-    ends = ends.reshape(edges.shape)
-    root = np.arange(len(nodes))
-    while (root[ends[0]] != root[ends[1]]).any():
-        np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
-        while (root[root] != root).any():
-            root = root[root]
-    is_member = root != np.arange(len(nodes))
-    return pa.record_batch({"node": nodes[is_member], "root": nodes[root[is_member]]})
+    return pa.record_batch(list(star_edges(edges)), names=["node", "root"])

@@ -19,13 +19,12 @@ def by_group_size(rows: DataFrame, group: Sequence[str], ordinary: Transform, cr
     """Apply one method to the groups of bounded size and another, with the same result, to the rest.
 
     The method that spreads a group over the cluster takes more passes, so only the groups that need it get it.
-    The rows are read more than once and are written out for that, so pass only the columns needed.
+    They are found by a count that reads only the keys. Nothing is written unless there is one.
     """
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    rows = materialize(rows)
     large = rows.groupBy(*group).agg(F.count("*").alias("_size")).where(F.col("_size") > limit).drop("_size")
     if large.isEmpty():
         return ordinary(rows)
     large = materialize(large)
     ordinary_rows, crowded_rows = (join_null_safe(rows, large, group, how) for how in ("left_anti", "left_semi"))
-    return ordinary(ordinary_rows).unionByName(crowded(crowded_rows))
+    return ordinary(ordinary_rows).unionByName(crowded(materialize(crowded_rows)))

@@ -1,9 +1,10 @@
 """Intermediate results that outlive an executor, in the shared folder named by ``spark.checkpoint.dir``."""
 
+import functools
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -14,6 +15,7 @@ from lapwise.sources import files
 
 _FOLDER_SETTING = "spark.checkpoint.dir"
 _ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _settings_lock = threading.Lock()
 _tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
 
@@ -40,12 +42,40 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     Unlike a checkpoint, a Parquet table has a known size and can be read by column, so Spark plans what follows
     with true figures. It is removed when the application ends.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "stage")
+    path = new_folder(rows.sparkSession, "stage")
     rows.write.partitionBy(*partition_by).parquet(path)
-    files.remove_at_exit(spark, path)
-    _tables_in_scope.get([]).append(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _adopt(path, rows)
+
+
+class RollingTable:
+    """The state of an iteration. Writing one step's rows removes those of the step before."""
+
+    def __init__(self) -> None:
+        self._path: str | None = None
+
+    def advance(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`. What the previous call returned must not be read afterwards."""
+        spark = rows.sparkSession
+        previous, self._path = self._path, new_folder(spark, "stage")
+        rows.write.parquet(self._path)
+        if previous:
+            files.remove_early(spark, previous)
+        return _adopt(self._path, rows)
+
+
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorate an operator of many steps: its result is materialized, and all that led to it is removed."""
+
+    @functools.wraps(operator)
+    def run(rows: DataFrame, *args, **options) -> DataFrame:
+        spark = rows.sparkSession
+        path = new_folder(spark, "stage")
+        with short_lived_tables(spark), short_lived_shuffles(spark):
+            result = operator(rows, *args, **options)
+            result.write.parquet(path)
+        return _adopt(path, result)
+
+    return run
 
 
 @contextmanager
@@ -61,6 +91,20 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
             files.remove_early(spark, path)
 
 
+@contextmanager
+def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free the shuffle files of each write within a block when that write ends.
+
+    It otherwise keeps them until a garbage collection, so that the large shuffles of a job would add up on disk.
+    """
+    original = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, original)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache rows while a block reads them several times. Lost blocks are recomputed from their lineage."""
@@ -73,6 +117,13 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+def _adopt(path: str, written: DataFrame) -> DataFrame:
+    """Schedule a table that was just written for removal, and read it."""
+    files.remove_at_exit(written.sparkSession, path)
+    _tables_in_scope.get([]).append(path)
+    return written.sparkSession.read.schema(written.schema).parquet(path)
+
+
 def _persist_adaptively(rows: DataFrame) -> DataFrame:
     """By default a cache keeps every shuffle partition, however small, and each would become an output file.
 
