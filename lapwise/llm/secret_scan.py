@@ -51,8 +51,11 @@ IDENTIFIER_WORDS = """
     system table target template test timeout token type update user valid value variable verify version with your
 """.split()
 
-# A short input that gains little is stored as it is, which would make any name in it look random.
-_PREAMBLE = bytes(64)
+# Comes before all surroundings. Any ordinary text of about this length would do.
+_PREAMBLE = (
+    b"a very short input is stored as it is, without entropy coding, and then any name in it would look random. "
+    b"with some plain words ahead of it there are always enough letters to learn what ordinary writing costs.\n"
+)
 _SPAN_FIELDS = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
 
 
@@ -101,7 +104,10 @@ class Scanner:
         before = text[max(start - width, 0) : start].replace(candidate, "\0" * len(candidate))[-self.context :]
         after = text[end : end + width].replace(candidate, "\0" * len(candidate))[: self.context]
         surroundings = (after + before).replace("\0", "")
-        return (self._cost(surroundings + candidate) - self._cost(surroundings)) / len(candidate)
+        # Capitals throughout say no more than small letters, though they are rare and so cost more.
+        spellings = [candidate, candidate.lower()] if candidate.isupper() else [candidate]
+        with_it = min(self._cost(surroundings + spelling) for spelling in spellings)
+        return (with_it - self._cost(surroundings)) / len(candidate)
 
     def redact(self, text: str, placeholder: str) -> str:
         """The text with one placeholder for each stretch of overlapping secrets."""
