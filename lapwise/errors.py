@@ -18,7 +18,7 @@ class DataCheckError(LapwiseError):
 
 
 class ConfigurationError(LapwiseError):
-    """The Spark session lacks a setting that the job needs."""
+    """A setting or a folder that the job needs is missing or unfit."""
 
 
 class ConvergenceError(LapwiseError):

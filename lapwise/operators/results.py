@@ -11,7 +11,7 @@ from lapwise.operators.races import with_race
 from lapwise.operators.yellows import green_time, mark_green_laps
 from lapwise.scaling import quantiles, running
 from lapwise.scaling.joins import join_summary
-from lapwise.sources.workspace import cached
+from lapwise.sources.workspace import materialize
 
 # A starter's status once the race is over. It is null until then.
 FINISHED, RETIRED, DISQUALIFIED = "F", "DNF", "DQ"
@@ -74,15 +74,15 @@ def driver_form(pace: DataFrame, races: DataFrame, form_races: int = FORM_RACES,
     Undated races are left out. The recent mean is taken in blocks of a career, each led in by the tail of the
     block before, so that not even a placeholder driver entered in every race fills one task.
     """
-    with cached(pace.select(*DRIVE, "median_lap_s")) as medians:
-        best = medians.groupBy("race_id").agg(F.min("median_lap_s").alias("best_s"))
-        dated = join_summary(medians, with_race(best, races.dropna(subset="date"), "date"), "race_id")
-        careers = running.accumulate(
-            dated.select(*DRIVE, "date", percent_over("median_lap_s", "best_s").alias("behind_pct")),
-            group=["driver_id"],
-            order=["date", "race_id"],
-            before={"races_before": running.count(), "deficit_before": running.total("behind_pct")},
-        )
+    medians = materialize(pace.select(*DRIVE, "median_lap_s"))
+    best = medians.groupBy("race_id").agg(F.min("median_lap_s").alias("best_s"))
+    dated = join_summary(medians, with_race(best, races.dropna(subset="date"), "date"), "race_id")
+    careers = running.accumulate(
+        dated.select(*DRIVE, "date", percent_over("median_lap_s", "best_s").alias("behind_pct")),
+        group=["driver_id"],
+        order=["date", "race_id"],
+        before={"races_before": running.count(), "deficit_before": running.total("behind_pct")},
+    )
     own_block, last_block = (F.floor((F.col("races_before") + ahead) / block) for ahead in (0, form_races))
     recent = Window.partitionBy("driver_id", "block").orderBy("races_before").rowsBetween(-form_races, -1)
     return (

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.scaling.joins import join_null_safe
@@ -15,13 +15,18 @@ DEFAULT_MAX_GROUP_ROWS = 50_000
 Transform = Callable[[DataFrame], DataFrame]
 
 
+def max_group_rows(spark: SparkSession) -> int:
+    """The most rows that a group may bring to a single task."""
+    return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
 def by_group_size(rows: DataFrame, group: Sequence[str], ordinary: Transform, crowded: Transform) -> DataFrame:
     """Apply one method to the groups of bounded size and another, with the same result, to the rest.
 
     The method that spreads a group over the cluster takes more passes, so only the groups that need it get it.
     They are found by a count that reads only the keys. Nothing is written unless there is one.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    limit = max_group_rows(rows.sparkSession)
     large = rows.groupBy(*group).agg(F.count("*").alias("_size")).where(F.col("_size") > limit).drop("_size")
     if large.isEmpty():
         return ordinary(rows)

@@ -73,6 +73,20 @@ def remove_early(spark: SparkSession, path: str) -> None:
         file_system.delete(target, True)
 
 
+def remove_now(spark: SparkSession, path: str) -> None:
+    """Remove a folder that this application has created and no longer needs."""
+    file_system, target = _locate(spark, path)
+    file_system.delete(target, True)
+
+
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a name that is not taken."""
+    file_system, source = _locate(spark, path)
+    _, target = _locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(source, target):
+        raise FileExistsError(f"{path} cannot be renamed to {new_path}")
+
+
 def _locate(spark: SparkSession, path: str):
     target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

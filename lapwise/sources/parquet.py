@@ -1,15 +1,18 @@
 """Folders of Parquet tables, in which the table NAME is the file or folder ``NAME.parquet``."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapwise.errors import MissingInputError
+from lapwise.errors import ConfigurationError, MissingInputError
 from lapwise.session import run_together
 from lapwise.sources import bucketing, files
 from lapwise.sources.schemas import SCHEMAS
 
+# Stores tables by name, and returns them as stored.
+Writer = Callable[[Mapping[str, DataFrame]], dict[str, DataFrame]]
+
 
 def table_path(folder: str, name: str) -> str:
     """Where a table lies in its folder."""
@@ -24,6 +27,12 @@ def require_table(spark: SparkSession, folder: str, name: str) -> str:
     return path
 
 
+def require_other_folder(spark: SparkSession, source: str, output: str) -> None:
+    """Refuse to write a changed copy of input tables over those tables."""
+    if source and files.absolute(spark, source) == files.absolute(spark, output):
+        raise ConfigurationError(f"the output would replace the input tables in {source}; name another folder")
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """An input table, read with its declared schema and, if it has them, its buckets."""
     path = require_table(spark, folder, name)

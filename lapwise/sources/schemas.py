@@ -121,7 +121,26 @@ SCHEMAS = {
         pit_loss=_REAL,
     ),
     "race_requests": _schema(request_id=_INTEGER, season=_INTEGER, location_like=_TEXT, driver_code=_TEXT),
+    "race_rulings": _schema(ruling_id=_INTEGER, race_id=_INTEGER, driver_id=_INTEGER, ruling=_TEXT, laps=_INTEGER),
+    "guest_laps": _schema(
+        race_id=_INTEGER,
+        driver_id=_INTEGER,
+        lapno=_INTEGER,
+        laptime=_TEXT,
+        compound=_TEXT,
+        tireage=_TEXT,
+        pitstopduration=_REAL,
+    ),
 }
 
-# The tables that a timing database file holds.
-DATABASE_TABLES = ("drivers", "races", "laps", "starterfields", "qualifyings", "fcyphases", "retirements")
+# The tables that a timing database file holds, and their keys.
+DATABASE_KEYS = {
+    "drivers": ["id"],
+    "races": ["id"],
+    "laps": ["race_id", "lapno", "position"],
+    "starterfields": ["race_id", "driver_id"],
+    "qualifyings": ["race_id", "position"],
+    "fcyphases": ["id"],
+    "retirements": ["season", "driver_id"],
+}
+DATABASE_TABLES = tuple(DATABASE_KEYS)

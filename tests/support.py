@@ -2,22 +2,27 @@
 
 import os
 from collections.abc import Iterable, Mapping
+from datetime import timedelta
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from lapwise.dataset import TimingData
 from lapwise.queries import sql
 from lapwise.sources.schemas import SCHEMAS
+from tests.odd_data import START
 
 
 def sample_folder(scale: str) -> str:
     """One of the generated data sets, such as ``sf0.01``."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -99,6 +104,19 @@ def drive(*laps: tuple, race_id: int = 1, driver_id: int = 1) -> list[dict]:
     return rows
 
 
+def feed_drive(driver_id: int, *lap_times_s: float | None, race_id: int = 1, compound: str | None = "A3") -> list[dict]:
+    """A message for each of the laps 1, 2, ... of one drive."""
+    rows, crossed_at = [], START
+    for lapno, time in enumerate(lap_times_s, 1):
+        crossed_at += timedelta(seconds=time or 0)
+        rows.append(
+            {"msg_id": race_id * 10**6 + driver_id * 1000 + lapno, "race_id": race_id, "driver_id": driver_id}
+            | {"lapno": lapno, "laptime_ms": time and round(time * 1000), "compound": compound}
+            | {"withdrawn": False, "crossed_at": crossed_at, "received_at": crossed_at}
+        )
+    return rows
+
+
 def timing_data(spark: SparkSession, laps: list[dict], **tables: list[dict]) -> TimingData:
     """Laps in memory. Their races and drivers are known unless those tables are given; other tables are empty."""
     known = {
