@@ -5,9 +5,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapwise.operators import backtest, feed, laps, pace, stints, timing, yellows
+from lapwise.errors import MissingInputError
+from lapwise.operators import backtest, classification, feed, laps, pace, stints, timing, yellows
 from lapwise.scaling.joins import race_filter
+from lapwise.sources.constants import constant_rows
 from lapwise.sources.parquet import read_table
+from lapwise.sources.schemas import SCHEMAS
 
 
 class TimingData:
@@ -27,6 +30,13 @@ class TimingData:
             self._tables[name] = read_table(self.spark, self.folder, name)
         return self._tables[name]
 
+    def optional(self, name: str) -> DataFrame:
+        """A table that counts as empty if the folder lacks it."""
+        try:
+            return self[name]
+        except MissingInputError:
+            return constant_rows(self.spark, [], SCHEMAS[name])
+
     def require(self, *names: str) -> dict[str, DataFrame]:
         """Several tables at once, so that a job fails on a missing one before it writes anything."""
         return {name: self[name] for name in names}
@@ -107,3 +117,9 @@ class TimingData:
     def timed_feed_laps(self) -> DataFrame:
         """The feed laps whose race time is known."""
         return timing.timed_laps(self.feed_laps)
+
+    @cached_property
+    def classification(self) -> DataFrame:
+        """The result of each race of the feed, after any rulings of the stewards."""
+        latest = feed.latest_messages(self["lap_feed"])
+        return classification.classify(latest, self["starterfields"], self["races"], self.optional("race_rulings"))

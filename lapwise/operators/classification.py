@@ -1,82 +1,143 @@
 """Derive a race's classification from raw timing: who finished, who retired, and in which order."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapwise.keys import DRIVE
+from lapwise.keys import DRIVE, FEED_LAP
 from lapwise.operators.races import race_details
 from lapwise.operators.results import DISQUALIFIED, FINISHED, RETIRED
 from lapwise.scaling import running
 from lapwise.scaling.joins import join_summary
-from lapwise.sources.workspace import cached
+from lapwise.sources.workspace import materialize
 
 # Where crossing times are missing, a car that covered this share of the winner's laps counts as a finisher.
 CLASSIFIED_SHARE = 0.9
+# Before the flag, a car is out once it has been silent for this many laps, both the leader's and its own usual ones.
+SILENT_LAPS = 2
 
+REINSTATED, DISTANCE = "REINSTATED", "DISTANCE"
 
-def classify(latest: DataFrame, starters: DataFrame, races: DataFrame) -> DataFrame:
+
+def classify(latest: DataFrame, starters: DataFrame, races: DataFrame, rulings: DataFrame) -> DataFrame:
     """One row for everyone who started or was timed in a race of the feed, from each lap's latest message.
 
-    The winner is the first to complete the most laps, and the flag falls as they do. ``basis`` says which
-    rule gave a car its ``status``:
+    The flag falls when the first car completes the :func:`race_distances`. Each car's race ends with its next
+    crossing, and later laps do not count. Until then, or if no distance is known, the result is ``provisional``: what
+    it would be if the race were stopped now. ``basis`` says which rule gave a car its ``status``:
 
     ==================  ======  ================================================================
-    ``stewards``        DQ      the starter list says so; timing alone cannot show such a ruling
+    ``stewards``        DQ      their latest ruling says so, or without one, the starter list
     ``laps_struck_out`` DQ      the car was timed, but every one of its laps has been withdrawn
+    ``running``         F       there is no flag yet, and the car has not fallen silent
     ``no_laps``         DNF     the car never completed a lap
     ``took_flag``       F       it is on the winner's lap, or crossed the line after the flag fell
-    ``stopped_early``   DNF     its last crossing came before the flag
+    ``stopped_early``   DNF     its last crossing came before the flag, or it has fallen silent
     ``distance``        F, DNF  a crossing time is missing, so the share of laps covered decides
     ==================  ======  ================================================================
 
-    Results run by laps completed and then by who got there first, with disqualified cars last. They are
-    ``provisional`` while the winner is short of the planned distance, as in a race that is still running.
+    Results run by laps completed and then by who completed them first, with disqualified cars last. As in the
+    archive's official results, a car that then retired thus stays ahead of a slower finisher on the same lap.
     """
-    with cached(_last_crossings(latest)) as drives:
-        field = drives.join(starters.select(*DRIVE, "status", F.lit(True).alias("is_starter")), DRIVE, "full")
-        flags = _flags(drives).join(race_details(races, "nolapsplanned"), "race_id", "left")
-        entries = join_summary(field, flags, "race_id").fillna({"completedlaps": 0, "is_starter": False})
-        laps, distance = F.col("completedlaps"), F.col("nolaps")
-        basis = (
-            F.when(F.col("status") == DISQUALIFIED, "stewards")
-            .when((laps == 0) & (F.col("withdrawn_laps") > 0), "laps_struck_out")
-            .when(laps == 0, "no_laps")
-            .when((laps == distance) | (F.col("crossed_at") >= F.col("flag_at")), "took_flag")
-            .when(F.col("crossed_at") < F.col("flag_at"), "stopped_early")
-            .otherwise("distance")
-        )
-        status = (
-            F.when(F.col("basis").isin("stewards", "laps_struck_out"), DISQUALIFIED)
-            .when(F.col("basis") == "took_flag", FINISHED)
-            .when((F.col("basis") == "distance") & (laps >= F.floor(distance * CLASSIFIED_SHARE)), FINISHED)
-            .otherwise(RETIRED)
-        )
-        judged = entries.withColumn("basis", basis).withColumn("status", status)
-        order = [F.col("status") == DISQUALIFIED, laps.desc(), F.asc_nulls_last("crossed_at"), "driver_id"]
-        classified = running.number_rows(judged, ["race_id"], order, "resultposition")
-    return classified.select(
+    laps = materialize(latest.where(F.col("lapno") >= 1).select(*FEED_LAP, "crossed_at", "withdrawn"))
+    flags = materialize(_flags(laps, race_distances(races, rulings)))
+    field = (
+        _last_crossings(join_summary(laps, flags, "race_id"))
+        .join(starters.select(*DRIVE, "status", F.lit(True).alias("is_starter")), DRIVE, "full")
+        .join(disqualifications(rulings), DRIVE, "left")
+    )
+    entries = join_summary(field, flags, "race_id").fillna({"completedlaps": 0, "is_starter": False})
+    completed, distance, basis = F.col("completedlaps"), F.col("nolaps"), F.col("basis")
+    status = (
+        F.when(basis.isin("stewards", "laps_struck_out"), DISQUALIFIED)
+        .when(basis.isin("running", "took_flag"), FINISHED)
+        .when((basis == "distance") & (completed >= F.floor(distance * CLASSIFIED_SHARE)), FINISHED)
+        .otherwise(RETIRED)
+    )
+    judged = materialize(entries.withColumn("basis", _basis()).withColumn("status", status))
+    order = [F.col("status") == DISQUALIFIED, completed.desc(), F.asc_nulls_last("crossed_at"), "driver_id"]
+    return running.number_rows(judged, ["race_id"], order, "resultposition").select(
         *DRIVE,
         *("status", "resultposition", "completedlaps"),
-        (distance - laps).alias("laps_down"),
-        *("basis", "is_starter"),
-        F.coalesce(distance < F.col("nolapsplanned"), F.lit(False)).alias("provisional"),
+        (distance - completed).alias("laps_down"),
+        *("basis", "is_starter", "provisional"),
+    )
+
+
+def race_distances(races: DataFrame, rulings: DataFrame) -> DataFrame:
+    """The laps ``planned`` for each race: by the stewards' latest usable ruling, or else by the calendar."""
+    ruled = (
+        rulings.where((_ruling() == DISTANCE) & (F.col("laps") > 0) & F.col("race_id").isNotNull())
+        .groupBy("race_id")
+        .agg(F.max_by("laps", "ruling_id").alias("ruled"))
     )
+    announced = race_details(races.where(F.col("nolapsplanned") > 0), "nolapsplanned")
+    planned = F.coalesce("ruled", "nolapsplanned").alias("planned")
+    return announced.join(ruled, "race_id", "full").select("race_id", planned)
+
+
+def disqualifications(rulings: DataFrame) -> DataFrame:
+    """For each drive that the stewards have disqualified or reinstated, whether it is ``ruled_out`` in the end."""
+    decisions = rulings.where(_ruling().isin(DISQUALIFIED, REINSTATED))
+    return decisions.groupBy(*DRIVE).agg(F.max_by(_ruling() == DISQUALIFIED, "ruling_id").alias("ruled_out"))
+
+
+def _ruling() -> Column:
+    return F.upper(F.trim("ruling"))
 
 
-def _last_crossings(latest: DataFrame) -> DataFrame:
-    standing_lap = F.when(~F.col("withdrawn"), F.col("lapno"))
+def _flags(laps: DataFrame, distances: DataFrame) -> DataFrame:
+    """Each race's ``nolaps`` so far, when its flag fell, and when the leader was ``SILENT_LAPS`` laps back.
+
+    The window runs over one row per lap of a race.
+    """
+    lap, nolaps, planned, stands = F.col("lapno"), F.col("nolaps"), F.col("planned"), ~F.col("withdrawn")
+    crossing = F.when(stands, F.col("crossed_at"))
+    lead = laps.groupBy("race_id", "lapno").agg(
+        F.bool_or(stands).alias("driven"), F.min(crossing).alias("first_at"), F.max(crossing).alias("last_at")
+    )
+    counted_lap = F.when(F.col("driven") & (planned.isNull() | (lap <= planned)), lap).otherwise(0)
     return (
-        latest.where(F.col("lapno") >= 1)
-        .groupBy(*DRIVE)
+        lead.join(distances, "race_id", "left")
+        .withColumn("nolaps", F.max(counted_lap).over(Window.partitionBy("race_id")))
+        .groupBy("race_id", "nolaps", (~nolaps.eqNullSafe(planned)).alias("provisional"))
         .agg(
-            F.coalesce(F.max(standing_lap), F.lit(0)).alias("completedlaps"),
-            F.max_by("crossed_at", standing_lap).alias("crossed_at"),
-            F.count_if("withdrawn").alias("withdrawn_laps"),
+            F.max(F.when(lap == planned, F.col("first_at"))).alias("flag_at"),
+            F.max(F.when(lap <= nolaps - SILENT_LAPS, F.col("first_at"))).alias("overdue_before"),
+            F.max("last_at").alias("now"),
         )
     )
 
 
-def _flags(drives: DataFrame) -> DataFrame:
-    """Each race's distance, and the moment at which the first car completed it."""
-    first_home = F.min(F.struct(-F.col("completedlaps"), F.isnull("crossed_at"), "crossed_at"))
-    return drives.groupBy("race_id").agg(F.max("completedlaps").alias("nolaps"), first_home.crossed_at.alias("flag_at"))
+def _last_crossings(laps: DataFrame) -> DataFrame:
+    """Each drive's last lap that counts, and how long its laps usually take."""
+    lap = F.when(~F.col("withdrawn") & (F.col("lapno") <= F.col("nolaps")), F.col("lapno"))
+    flagged_lap = F.when(F.col("crossed_at") >= F.col("flag_at"), lap)
+    timed_lap, second = F.when(F.isnotnull("crossed_at"), lap), F.when(lap.isNotNull(), _seconds("crossed_at"))
+    return laps.groupBy(*DRIVE).agg(
+        F.coalesce(F.min(flagged_lap), F.max(lap), F.lit(0)).alias("completedlaps"),
+        F.coalesce(F.min_by("crossed_at", flagged_lap), F.max_by("crossed_at", lap)).alias("crossed_at"),
+        F.try_divide(F.max(second) - F.min(second), F.max(timed_lap) - F.min(timed_lap)).alias("usual_lap_s"),
+        F.bool_and("withdrawn").alias("struck_out"),
+    )
+
+
+def _basis() -> Column:
+    laps, crossed_at, is_open = F.col("completedlaps"), F.col("crossed_at"), F.col("provisional")
+    is_circulating = (
+        (F.col("nolaps") <= SILENT_LAPS)
+        | (crossed_at >= F.coalesce("overdue_before", crossed_at))
+        | (_seconds("now") - _seconds("crossed_at") <= SILENT_LAPS * F.col("usual_lap_s"))
+    )
+    return (
+        F.when(F.coalesce("ruled_out", F.col("status") == DISQUALIFIED), "stewards")
+        .when(F.col("struck_out"), "laps_struck_out")
+        .when(is_open & is_circulating, "running")
+        .when(laps == 0, "no_laps")
+        .when(~is_open & ((laps == F.col("nolaps")) | (crossed_at >= F.col("flag_at"))), "took_flag")
+        .when(crossed_at < F.when(is_open, F.col("overdue_before")).otherwise(F.col("flag_at")), "stopped_early")
+        .otherwise("distance")
+    )
+
+
+def _seconds(instant: str) -> Column:
+    return F.col(instant).cast("double")

@@ -2,51 +2,122 @@
 
 from datetime import timedelta
 
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.dataset import TimingData
 from lapwise.keys import DRIVE
 from lapwise.operators.classification import classify
-from lapwise.operators.feed import latest_messages
 from tests.odd_data import START
-from tests.support import rows_of, sample_folder, table
+from tests.support import rows_of, sample_folder, table, timing_data
 
 
-def test_every_rule_of_the_classification(spark):
-    def last_lap(driver_id: int, lapno: int, second: int | None, withdrawn: bool = False) -> dict:
-        crossed_at = None if second is None else START + timedelta(seconds=second)
-        lap = {"race_id": 1, "driver_id": driver_id, "lapno": lapno}
-        return lap | {"msg_id": driver_id, "crossed_at": crossed_at, "withdrawn": withdrawn}
+def crossing(driver_id: int, lapno: int, second: int | None, withdrawn: bool = False) -> dict:
+    crossed_at = None if second is None else START + timedelta(seconds=second)
+    lap = {"race_id": 1, "driver_id": driver_id, "lapno": lapno}
+    return lap | {"msg_id": 1000 * driver_id + lapno, "crossed_at": crossed_at, "withdrawn": withdrawn}
 
+
+def steady(driver_id: int, laps: int, lap_s: int) -> list[dict]:
+    return [crossing(driver_id, lapno, lapno * lap_s) for lapno in range(1, laps + 1)]
+
+
+def result(spark, messages: list[dict], planned: int | None, **tables: list[dict]) -> DataFrame:
+    races = [{"id": 1, "nolapsplanned": planned}]
+    return timing_data(spark, [], lap_feed=messages, races=races, **tables).classification
+
+
+def test_every_rule_of_a_finished_race(spark):
     messages = [
-        last_lap(1, 20, 1805),
-        last_lap(2, 20, 1800),
-        last_lap(3, 19, 1830),
-        last_lap(4, 19, 1750),
-        last_lap(5, 18, None),
-        last_lap(6, 9, None),
-        last_lap(7, 20, 1802),
-        last_lap(8, 1, 90, withdrawn=True),
+        crossing(1, 20, 1805),
+        crossing(2, 20, 1800),
+        crossing(3, 19, 1830),
+        crossing(4, 19, 1750),
+        crossing(5, 18, None),
+        crossing(6, 9, None),
+        crossing(7, 20, 1802),
+        crossing(8, 1, 90, withdrawn=True),
     ]
     starters = [{"race_id": 1, "driver_id": i, "status": "DQ" if i == 7 else None} for i in range(2, 10)]
-    result = classify(
-        latest_messages(table(spark, "lap_feed", messages)),
-        table(spark, "starterfields", [*starters, {"race_id": 2, "driver_id": 1}]),
-        table(spark, "races", [{"id": 1, "nolapsplanned": 25}]),
-    )
-    assert rows_of(result, "resultposition", "driver_id", "status", "basis", "is_starter", "provisional") == [
-        (1, 2, "F", "took_flag", True, True),
-        (2, 1, "F", "took_flag", False, True),
-        (3, 4, "DNF", "stopped_early", True, True),
-        (4, 3, "F", "took_flag", True, True),
-        (5, 5, "F", "distance", True, True),
-        (6, 6, "DNF", "distance", True, True),
-        (7, 9, "DNF", "no_laps", True, True),
-        (8, 7, "DQ", "stewards", True, True),
-        (9, 8, "DQ", "laps_struck_out", True, True),
+    found = result(spark, messages, 20, starterfields=[*starters, {"race_id": 2, "driver_id": 1}])
+    assert rows_of(found, "resultposition", "driver_id", "status", "basis", "is_starter", "provisional") == [
+        (1, 2, "F", "took_flag", True, False),
+        (2, 1, "F", "took_flag", False, False),
+        (3, 4, "DNF", "stopped_early", True, False),
+        (4, 3, "F", "took_flag", True, False),
+        (5, 5, "F", "distance", True, False),
+        (6, 6, "DNF", "distance", True, False),
+        (7, 9, "DNF", "no_laps", True, False),
+        (8, 7, "DQ", "stewards", True, False),
+        (9, 8, "DQ", "laps_struck_out", True, False),
     ]
 
 
+def test_in_mid_race_only_a_car_that_has_fallen_silent_is_out(spark):
+    messages = [*steady(1, 15, 90), *steady(2, 14, 91), *steady(3, 9, 90), *steady(4, 3, 350)]
+    assert rows_of(result(spark, messages, 50), "resultposition", "driver_id", "status", "basis", "provisional") == [
+        (1, 1, "F", "running", True),
+        (2, 2, "F", "running", True),
+        (3, 3, "DNF", "stopped_early", True),
+        (4, 4, "F", "running", True),
+    ]
+
+
+def test_a_stoppage_retires_nobody_and_a_race_of_unknown_distance_stays_provisional(spark):
+    messages = [*steady(1, 15, 90), crossing(1, 16, 3300), *steady(2, 15, 91)]
+    assert rows_of(result(spark, messages, None), "basis", "provisional") == [("running", True)] * 2
+
+
+def test_laps_after_the_flag_change_nothing(spark):
+    messages = [*steady(1, 50, 90), *steady(2, 50, 91), *steady(3, 49, 92), *steady(4, 10, 90)]
+    strays = [crossing(2, 51, 4641), crossing(3, 50, 4600), crossing(4, 51, 4700)]
+    for feed in (messages, messages + strays):
+        assert rows_of(result(spark, feed, 50), "resultposition", "driver_id", "status", "completedlaps") == [
+            (1, 1, "F", 50),
+            (2, 2, "F", 50),
+            (3, 3, "F", 49),
+            (4, 4, "DNF", 10),
+        ]
+
+
+def test_the_latest_usable_ruling_on_a_matter_holds(spark):
+    decisions = [
+        (None, "DISTANCE", 8),
+        (None, "DISTANCE", 10),
+        (None, "DISTANCE", 0),
+        (1, "DQ", None),
+        (2, "DQ", None),
+        (1, "REINSTATED", None),
+        (2, "REINSTATED", None),
+        (1, "dq", None),
+        (1, "FINE", None),
+        (3, "WARNING", None),
+        (None, "DQ", None),
+        (3, None, None),
+    ]
+    rulings = [
+        {"ruling_id": no, "race_id": 1, "driver_id": driver_id, "ruling": ruling, "laps": laps}
+        for no, (driver_id, ruling, laps) in enumerate(decisions)
+    ]
+    messages = [lap for driver_id in (1, 2, 3) for lap in steady(driver_id, 10, 90 + driver_id)]
+    found = result(spark, messages, 50, race_rulings=rulings[::-1] * 2)
+    assert rows_of(found, "resultposition", "driver_id", "status", "completedlaps", "provisional") == [
+        (1, 2, "F", 10, False),
+        (2, 3, "F", 10, False),
+        (3, 1, "DQ", 10, False),
+    ]
+
+
+def test_a_feed_cut_in_mid_race_calls_no_later_finisher_retired(spark):
+    data = TimingData(spark, sample_folder("sf0.01"))
+    cuts = data.feed_laps.where("lapno = 15").groupBy("race_id").agg(F.min("crossed_at").alias("cut_at"))
+    so_far = data["lap_feed"].join(cuts, "race_id").where("crossed_at <= cut_at + INTERVAL 5 SECONDS").drop("cut_at")
+    early = data.with_tables(lap_feed=so_far).classification.toPandas()
+    both = early.merge(data.classification.toPandas(), on=DRIVE)
+    assert len(both) > 100 and both.provisional_x.all()
+    assert both.query("status_x == 'DNF' and status_y == 'F'").empty
+
+
 def test_replaying_the_archive_as_a_feed_recovers_its_official_results(spark):
     data = TimingData(spark, sample_folder("sf0.01"))
     latest = data.clean_laps.select(
@@ -56,7 +127,7 @@ def test_replaying_the_archive_as_a_feed_recovers_its_official_results(spark):
         F.lit(False).alias("withdrawn"),
     )
     rulings_only = data["starterfields"].withColumn("status", F.when(F.col("status") == "DQ", "DQ"))
-    derived = classify(latest, rulings_only, data["races"]).toPandas()
+    derived = classify(latest, rulings_only, data["races"], table(spark, "race_rulings", [])).toPandas()
     both = derived.merge(data["starterfields"].dropna(subset="status").toPandas(), on=DRIVE)
     assert len(both) > 1000
     assert (both.status_x == both.status_y).mean() >= 0.97
