@@ -6,11 +6,13 @@ The input is the feed's current laps. Times stay whole milliseconds until the en
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lapwise.functions.lines import DEFAULT_PIT_LOSS_S
 from lapwise.functions.numbers import to_milliseconds
 from lapwise.functions.tyres import start_age
 from lapwise.keys import DRIVE, FEED_LAP, STORED_LAP, earlier, so_far
 from lapwise.scaling import running
-from lapwise.scaling.joins import join_summary
+from lapwise.scaling.joins import fits_in_broadcast, join_summary
+from lapwise.sources.workspace import materialize
 
 # The phase types whose progress the archive stores, by the suffix of their columns.
 PHASE_TYPES = {"vsc": "VSC", "sc": "SC"}
@@ -56,6 +58,39 @@ def race_gaps(timed: DataFrame) -> DataFrame:
     return with_gaps(timed.select(*FEED_LAP, "laptime_ms", "race_time_ms"))
 
 
+def pit_rejoin_positions(timed: DataFrame, pit_loss_s: float = DEFAULT_PIT_LOSS_S) -> DataFrame:
+    """Where each car would be if it alone lost a stop's time on this lap, and the rivals just ahead and behind.
+
+    Each lap stands in its field's order twice: at its race time, where it is counted, and at its rejoin time, where it
+    reads off the count so far. That count is a position, at which the two rivals are looked up.
+    """
+    field, time, is_rejoin = ["race_id", "lapno"], F.col("race_time_ms"), F.col("is_rejoin")
+    twice = (
+        timed.select(*FEED_LAP, time, F.explode(F.array(F.lit(False), F.lit(True))).alias("is_rejoin"))
+        .withColumn("at_ms", time + F.when(is_rejoin, round(pit_loss_s * 1000)).otherwise(0))
+        .drop("race_time_ms")
+    )
+    cars = {"cars_before": running.total((~is_rejoin).cast("long"))}
+    placed = materialize(running.accumulate(twice, field, ["at_ms", "is_rejoin", "driver_id"], before=cars))
+    position, rejoin_position = F.col("position"), F.col("rejoin_position")
+    stops = placed.groupBy(*FEED_LAP).agg(
+        F.max(F.when(~is_rejoin, F.col("cars_before") + 1)).alias("position"),
+        F.max(F.when(is_rejoin, F.col("cars_before"))).alias("rejoin_position"),
+        F.max(F.when(is_rejoin, F.col("at_ms"))).alias("rejoin_ms"),
+    )
+    places = {"ahead": rejoin_position - (rejoin_position == position).cast("long"), "behind": rejoin_position + 1}
+    for side, place in places.items():
+        rivals = placed.where(~is_rejoin).select(*field, F.col("cars_before") + 1, "driver_id", "at_ms")
+        rivals = rivals.toDF(*field, "place", f"{side}_driver_id", f"{side}_ms")
+        stops = stops.withColumn("place", place).join(rivals, [*field, "place"], "left")
+    return stops.select(
+        *FEED_LAP,
+        *("position", "rejoin_position"),
+        *("ahead_driver_id", (F.col("rejoin_ms") - F.col("ahead_ms")).alias("ahead_gap_ms")),
+        *("behind_driver_id", (F.col("behind_ms") - F.col("rejoin_ms")).alias("behind_gap_ms")),
+    )
+
+
 def driven_laps(current: DataFrame, starters: DataFrame) -> DataFrame:
     """Laps driven per driver and per race: the highest lap number seen, 0 for a starter who never appeared."""
     drives = current.where(F.col("lapno") >= 1).groupBy(*DRIVE).agg(F.max("lapno").alias("completedlaps"))
@@ -91,12 +126,18 @@ def with_tyre_age(current: DataFrame, starters: DataFrame) -> DataFrame:
 
 
 def fcy_lap_progress(timed: DataFrame, phases: DataFrame) -> DataFrame:
-    """One row per lap and phase that overlap, with the shares of the lap's time at which that starts and ends."""
+    """One row per lap and phase that overlap, with the shares of the lap's time at which that starts and ends.
+
+    Phases that are too many to broadcast go to their race's drives first, so the laps are never shuffled by race.
+    """
     phase_start, phase_end, lap_end = F.col("start_ms"), F.col("end_ms"), F.col("race_time_ms")
     lap_start = lap_end - F.col("laptime_ms")
     overlap_start, overlap_end = F.greatest(phase_start, lap_start), F.least(phase_end, lap_end)
+    spans, key = _phase_times(phases).where(phase_end > phase_start), ["race_id"]
+    if not fits_in_broadcast(spans):
+        spans, key = timed.where(F.col("lapno") == 1).select(*DRIVE).join(spans, "race_id"), DRIVE
     return (
-        timed.join(_phase_times(phases).where(phase_end > phase_start), "race_id")
+        timed.join(spans, key)
         .where(overlap_start < overlap_end)
         .select(
             *FEED_LAP,
@@ -145,10 +186,8 @@ def archive_laps(laps: DataFrame, starters: DataFrame, phases: DataFrame) -> Dat
         of_type = F.col("type") == phase_type
         shares[f"startlapprog_{suffix}"] = F.min(F.when(of_type, F.col("start_share")))
         shares[f"endlapprog_{suffix}"] = F.max(F.when(of_type, F.col("end_share")))
-    # Without a shuffle of its own, the aggregate would keep the join's partitioning by race.
     yellows = (
         fcy_lap_progress(laps.where(is_timed()), phases)
-        .repartition(*FEED_LAP)
         .groupBy(*FEED_LAP)
         .agg(*(share.alias(name) for name, share in shares.items()))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwise.dataset import TimingData
-from lapwise.operators import classification, feed, timing
+from lapwise.operators import timing
 
 
 def race_gaps(spark: SparkSession, folder: str) -> DataFrame:
@@ -11,6 +11,11 @@ def race_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return timing.race_gaps(TimingData(spark, folder).timed_feed_laps)
 
 
+def pit_rejoin_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Show for every car and lap where it would rejoin the field if it stopped now, and between which rivals."""
+    return timing.pit_rejoin_positions(TimingData(spark, folder).timed_feed_laps)
+
+
 def driven_laps(spark: SparkSession, folder: str) -> DataFrame:
     """Derive the number of laps driven per starter and per race."""
     data = TimingData(spark, folder)
@@ -19,8 +24,7 @@ def driven_laps(spark: SparkSession, folder: str) -> DataFrame:
 
 def finishing_status(spark: SparkSession, folder: str) -> DataFrame:
     """Derive each starter's result, and whether they finished, retired or were disqualified."""
-    data = TimingData(spark, folder)
-    return classification.classify(feed.latest_messages(data["lap_feed"]), data["starterfields"], data["races"])
+    return TimingData(spark, folder).classification
 
 
 def fcy_lap_progress(spark: SparkSession, folder: str) -> DataFrame:
