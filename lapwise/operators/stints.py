@@ -3,14 +3,15 @@
 Every step is a window or an aggregate within a drive, so the whole chain costs one shuffle of the laps.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.functions.lines import DEFAULT_PIT_LOSS_S, fit_line, stint_pit_loss
 from lapwise.functions.numbers import row_no
 from lapwise.functions.windows import centred_median
-from lapwise.keys import DRIVE, LAP, STINT, along_drive, along_stint, so_far, whole
+from lapwise.keys import DRIVE, LAP, LAP_ORDER, STINT, along_drive, along_stint, so_far, whole
 from lapwise.operators.races import with_race
+from lapwise.sources.workspace import materialize
 
 SMOOTHING_LAPS = 5
 SLOW_LAP_CUT_S = 3.0
@@ -21,6 +22,8 @@ MODEL_COLUMNS = (*STINT, "compound", "total_laps", "fit_laps", "base_pace", "deg
 
 # A missing tyre age is lower than any real one, so it reads as a fresh set.
 _UNKNOWN_AGE = -1.0
+# Laps meet their stints in blocks of 2**4 laps, or of a power of that for a stint too long for so many blocks.
+_BLOCK_BITS = 4
 
 
 def estimate_pit_losses(laps: DataFrame, smoothing_laps: int = SMOOTHING_LAPS) -> DataFrame:
@@ -155,19 +158,46 @@ def stint_summary(stints: DataFrame, races: DataFrame) -> DataFrame:
     )
 
 
+def stint_ranges(stint_laps: DataFrame) -> DataFrame:
+    """Each stint's first and last lap, with the positions that tell two records of the same lap apart."""
+    ends = {"start": F.col("new_stint"), "end": F.col("ends_stint")}
+    return stint_laps.groupBy(*STINT).agg(
+        *(F.max(F.when(ends[end], F.col(name))).alias(f"{end}_{name}") for end in ends for name in LAP_ORDER)
+    )
+
+
 def laps_in_stints(laps: DataFrame, stints: DataFrame) -> DataFrame:
-    """Label laps with the stints of a stored or hand-edited stint table, by lap range. Other laps are dropped.
+    """Label laps with the stints of a stored or hand-edited table: a row for each stint whose lap range holds the lap.
 
-    A lap belongs to the last stint that has started by then, unless that has ended. Sorting the stints in among
-    the laps finds it in one pass, where a range join would pair each lap with all of its drive's stints.
+    Ranges may overlap, nest or leave gaps. If the table has the positions of :func:`stint_ranges`, they settle on
+    which side of a boundary each record of a repeated lap falls. The join is on blocks of laps, so a long drive does
+    not pair every lap with every stint.
     """
-    starts = stints.select(*DRIVE, F.col("start_lap").alias("lap"), F.struct("stint_no", "end_lap").alias("start"))
-    in_order = Window.partitionBy(*DRIVE).orderBy("lap", F.asc_nulls_last("start"))
+    lap, start, end, bits = F.col("lap"), F.col("start_lap"), F.col("end_lap"), F.col("block_bits")
+    is_inside = lap.between(start, end)
+    beyond = {
+        "start_position": (lap == start) & (F.col("position") < F.col("start_position")),
+        "end_position": (lap == end) & (F.col("position") > F.col("end_position")),
+    }
+    positions = [name for name in beyond if name in stints.columns]
+    for name in positions:
+        is_inside &= ~F.coalesce(beyond[name], F.lit(False))
+
+    def block(number: Column) -> Column:
+        return F.call_function("shiftright", number.cast("long"), bits)
+
+    scale = F.greatest(F.floor((F.log2(end.cast("double") - start) - 1) / _BLOCK_BITS), F.lit(1)) * _BLOCK_BITS
+    ranges = materialize(
+        stints.where(start <= end).select(*STINT, start, end, *positions, scale.cast("int").alias("block_bits"))
+    )
+    scales = F.lit(ranges.agg(F.collect_set(bits)).first()[0] or [_BLOCK_BITS])
+    blocks = ranges.withColumn("block", F.explode(F.sequence(block(start), block(end))))
     return (
-        laps.unionByName(starts, allowMissingColumns=True)
-        .withColumn("stint", F.last("start", ignorenulls=True).over(so_far(in_order)))
-        .where(F.col("start").isNull() & (F.col("lap") <= F.col("stint.end_lap")))
-        .select(*laps.columns, "stint.stint_no")
+        laps.withColumn("block_bits", F.explode(scales))
+        .withColumn("block", block(lap))
+        .join(blocks, [*DRIVE, "block_bits", "block"])
+        .where(is_inside)
+        .select(*laps.columns, "stint_no")
     )
 
 

@@ -1,4 +1 @@
-SELECT race_id, lap, position, driver_id, max(stint_no) AS stint_no, lap_time_s
-FROM clean_laps JOIN stint_summary USING (race_id, driver_id)
-WHERE lap BETWEEN start_lap AND end_lap
-GROUP BY ALL
+SELECT race_id, lap, position, driver_id, stint_no, lap_time_s FROM stint_laps

@@ -111,9 +111,10 @@ def stints(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def laps_in_stints(spark: SparkSession, folder: str) -> DataFrame:
-    """Match clean laps to stints by lap range. A repeated lap on a boundary goes to the later stint."""
+    """Match clean laps to stints by lap range, as one would to a stored table of stints."""
     data = TimingData(spark, folder)
-    return ops.laps_in_stints(data.clean_laps, data.fitted_stints).select(*_DRIVEN_LAP, "stint_no", "lap_time_s")
+    matched = ops.laps_in_stints(data.clean_laps, ops.stint_ranges(data.stint_laps))
+    return matched.select(*_DRIVEN_LAP, "stint_no", "lap_time_s")
 
 
 def _stints_with_estimates(data: TimingData) -> DataFrame:

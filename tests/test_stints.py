@@ -129,3 +129,39 @@ def test_fuel_and_tyre_effects_are_recovered_only_where_a_stop_separates_them(sp
         approx((1, -0.05, 0.11, 0), abs=1e-9),
         (2, None, None, None),
     ]
+
+
+def matched(spark, stored: list[dict], *ranges: tuple):
+    edited = [(1, 1, no, start, end) for no, (start, end) in enumerate(ranges, 1)]
+    table = constant_rows(spark, edited, "race_id long, driver_id long, stint_no long, start_lap long, end_lap long")
+    return stints.laps_in_stints(timing_data(spark, stored).clean_laps, table)
+
+
+@pytest.mark.parametrize(
+    ("ranges", "laps_of_stints"),
+    [
+        ([(1, 20), (5, 8)], {1: range(1, 21), 2: range(5, 9)}),
+        ([(1, 17), (15, 33), (38, 38)], {1: range(1, 18), 2: range(15, 34), 3: [38]}),
+        ([(-(2**63), 2**63 - 1), (39, 5000), (9, 3), (None, 9)], {1: range(1, 41), 2: [39, 40]}),
+        ([], {}),
+    ],
+    ids=["nested", "overlap and gap", "odd bounds", "no stints"],
+)
+def test_a_lap_belongs_to_every_stint_whose_range_holds_it(spark, ranges, laps_of_stints):
+    found = rows_of(matched(spark, drive(*[(90,)] * 40), *ranges), "stint_no", "lap")
+    assert found == [(no, lap) for no, laps in laps_of_stints.items() for lap in laps]
+
+
+def test_positions_settle_a_repeated_lap_on_a_boundary(spark):
+    stored = drive((90, "A4"), (90, "A4"))
+    stored.append(stored[1] | {"position": 5, "compound": "A3"})
+    data = timing_data(spark, stored)
+    settled = stints.laps_in_stints(data.clean_laps, stints.stint_ranges(data.stint_laps))
+    assert rows_of(settled, "stint_no", "lap", "position") == [(1, 1, 1), (1, 2, 1), (2, 2, 5)]
+    assert matched(spark, stored, (1, 2), (2, 2)).count() == 5
+
+
+def test_the_most_frequent_compound_wins_and_the_first_in_the_alphabet_on_a_tie(spark):
+    stored = drive(*((90, compound) for compound in "A2 A4 A4 A5 A5 A3 A3 A5 A1".split()))
+    modes = stints.modal_compound(matched(spark, stored, (1, 4), (5, 9)))
+    assert rows_of(modes, "stint_no", "compound") == [(1, "A4"), (2, "A3")]
