@@ -19,6 +19,8 @@ MISSED_CROSSING_SHARE = 0.8
 DAMAGE_LAPS = 4
 # A lap needs this many cars before their median says anything about the track.
 MIN_FIELD = 3
+# Two cars do not set the very same times on this many laps in a row by chance.
+COPIED_LAPS = 4
 
 
 def unusual_drives(tagged_laps: DataFrame) -> DataFrame:
@@ -29,7 +31,8 @@ def unusual_drives(tagged_laps: DataFrame) -> DataFrame:
     - ``sustained_slow_running``: several slow laps in a row, as with damage;
     - ``impossibly_fast_lap``: a lap far quicker than the car could go;
     - ``missed_crossing``: a lap about twice as long as it should be, while the field ran normally;
-    - ``clock_mismatch``: a race time that does not follow from the lap times.
+    - ``clock_mismatch``: a race time that does not follow from the lap times;
+    - ``copied_times``: several laps in a row with exactly another car's times. Both cars are flagged.
 
     ``suspect`` is 'damage' if only the first applies, else 'timing'. ``first_lap`` is where to start looking,
     and ``unexplained_s`` is the net time lost on the laps that stand out.
@@ -49,6 +52,7 @@ def unusual_drives(tagged_laps: DataFrame) -> DataFrame:
         "impossibly_fast_lap": share < IMPOSSIBLY_FAST_SHARE,
         "missed_crossing": share > MISSED_CROSSING_SHARE,
         "clock_mismatch": F.abs("drift_s") > MAX_DRIFT_S,
+        "copied_times": F.col("is_copied"),
     }
     is_faulty = F.coalesce(F.greatest(*faults.values()), F.lit(False))
     findings = {"sustained_slow_running": is_damaged, **faults}
@@ -76,12 +80,19 @@ def _residuals(tagged_laps: DataFrame) -> DataFrame:
     stint, time = whole(along_stint()), F.col("lap_time_s")
     detrended = time - F.col("slope") * F.col("lap")
     trend = F.percentile(detrended, 0.25).over(stint) + F.col("slope") * F.col("lap")
+    recent = [F.lag(time, back).over(along_drive()) for back in range(COPIED_LAPS)]
+    traced = tagged_laps.withColumn("trace", F.when(recent[-1].isNotNull(), F.xxhash64("lap", *recent)))
     laps = materialize(
-        green_laps(number_stints(with_clock_drift(tagged_laps)))
+        green_laps(number_stints(with_clock_drift(traced)))
         .withColumn("step", time - on_adjacent_lap(time, along_stint(), -1))
         .withColumn("slope", F.coalesce(F.percentile("step", 0.5).over(stint), F.lit(0.0)))
         .withColumn("trend_s", F.when(F.count("*").over(stint) >= MIN_RELIABLE_FIT_LAPS, trend))
-        .select(*DRIVE, *LAP_ORDER, "lap_time_s", "trend_s", "drift_s")
+        .select(*DRIVE, *LAP_ORDER, "lap_time_s", "trend_s", "drift_s", "trace")
+    )
+    copies = (
+        laps.groupBy("race_id", "lap", "trace")
+        .agg((F.min("driver_id") < F.max("driver_id")).alias("is_copied"))
+        .where("is_copied")
     )
     track = (
         laps.groupBy("race_id", "lap")
@@ -91,7 +102,7 @@ def _residuals(tagged_laps: DataFrame) -> DataFrame:
     # A slow lap of the whole field, as in a shower or an unrecorded yellow, excuses a car but asks nothing of it.
     excused = F.greatest(F.least(time - F.col("trend_s"), F.coalesce("field_loss_s", F.lit(0.0))), F.lit(0.0))
     return (
-        join_summary(laps, track, ["race_id", "lap"], "left")
+        join_summary(join_summary(laps, copies, ["race_id", "lap", "trace"], "left"), track, ["race_id", "lap"], "left")
         .withColumn("expected_lap_s", F.when(F.col("trend_s") > 0, F.col("trend_s") + excused))
         .withColumn("residual_s", time - F.col("expected_lap_s"))
     )

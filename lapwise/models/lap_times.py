@@ -13,22 +13,27 @@ from lapwise.operators.races import race_details
 from lapwise.scaling.joins import join_per_drive, join_summary
 from lapwise.sources.workspace import materialize
 
-# A training lap this far from its drive's median, on a log scale, is a stoppage or a timing fault.
-_MAX_LAP_DEVIATION = 0.25
-_MAX_QUALIFYING_GAP = 0.1
-_MAX_LAPS = 100
+# A training lap this far from its drive's median, on a log scale, has half the weight of an ordinary one.
+HALF_WEIGHT_DEVIATION = 0.05
+# A gap to the field in qualifying says less and less about race pace as it grows beyond this, on a log scale.
+_TELLING_QUALIFYING_GAP = 0.1
 # Just enough to make features that vary together harmless.
 _RIDGE = 1e-6
 
 
 def lap_time_forecast(
-    green: DataFrame, races: DataFrame, qualifyings: DataFrame, season: int = FORECAST_SEASON
+    green: DataFrame,
+    races: DataFrame,
+    qualifyings: DataFrame,
+    season: int = FORECAST_SEASON,
+    half_weight_deviation: float = HALF_WEIGHT_DEVIATION,
 ) -> DataFrame:
     """Add ``pred_lap_s`` to the green laps of ``season``, learning only from those of earlier seasons.
 
     Each race has a baseline: the circuit's usual lap, or failing that a guess from its length. A linear
     regression on the log scale then moves the baseline by qualifying pace, tyres and fuel load. Whatever is
-    unknown about a lap simply moves nothing.
+    unknown about a lap simply moves nothing. Every earlier lap is learned from, but the further one lies from its
+    drive's median or from the baseline, as after a stoppage or a timing fault, the less it weighs.
     """
     typical = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lap_time_s)").over(Window.partitionBy(*DRIVE))
     laps = materialize(
@@ -43,11 +48,11 @@ def lap_time_forecast(
         return laps.select(*result, F.lit(None).cast("double").alias("pred_lap_s"))
 
     described = with_vector(join_per_drive(laps, optional=[materialize(baselines), best_laps]), _features())
-    training = described.where(is_past & (F.abs(_log_ratio("lap_time_s", "typical_s")) <= _MAX_LAP_DEVIATION))
-    model = GeneralizedLinearRegression(family="gaussian", regParam=_RIDGE).fit(
-        training.withColumn("label", clamp(_log_ratio("lap_time_s", "baseline_s"), -1, 1))
-    )
-    forecast = F.col("baseline_s") * F.exp(clamp("prediction", -1, 1))
+    label = _log_ratio("lap_time_s", "baseline_s")
+    weight = 1 / (1 + (_log_ratio("lap_time_s", "typical_s") / half_weight_deviation) ** 2 + label**2)
+    regression = GeneralizedLinearRegression(family="gaussian", weightCol="weight", regParam=_RIDGE)
+    model = regression.fit(described.where(is_past).withColumns({"label": label, "weight": weight}))
+    forecast = F.coalesce(positive_or_null(F.col("baseline_s") * F.exp("prediction")), "baseline_s")
     return model.transform(described.where(~is_past)).select(*result, forecast.alias("pred_lap_s"))
 
 
@@ -60,23 +65,29 @@ def _race_baselines(past_laps: DataFrame, races: DataFrame, best_laps: DataFrame
     circuits = past.groupBy("location").agg(_middle(F.col("lap_s")).alias("circuit_s"))
     fields = best_laps.groupBy("race_id").agg(_middle(F.col("best_quali_s")).alias("field_quali_s"))
     baseline = F.coalesce("circuit_s", clamp(F.col("metres") * F.lit(pace), lap_s / 4, lap_s * 4), F.lit(lap_s))
+    planned = positive_or_null("nolapsplanned")
+    distance = F.coalesce(planned, F.lit(calendar.agg(_middle(planned)).first()[0] or 1)).alias("distance")
     return (
         join_summary(calendar, circuits, "location", "left")
         .join(fields, "race_id", "left")
-        .select("race_id", "nolapsplanned", "field_quali_s", baseline.alias("baseline_s"))
+        .select("race_id", planned.alias("nolapsplanned"), distance, "field_quali_s", baseline.alias("baseline_s"))
     )
 
 
 def _features() -> list[Column]:
+    """Laps count as shares of the distance. ``asinh`` leaves ordinary values as they are and tames absurd ones."""
     compounds = one_hot("compound", DRY_COMPOUNDS + WET_COMPOUNDS)
-    age = clamp("tireage", 0, _MAX_LAPS)
+    age, progress = (F.asinh(F.col(laps) / F.col("distance") / 2) for laps in ("tireage", "lap"))
     return [
         F.isnull("field_quali_s"),
-        clamp(_log_ratio("field_quali_s", "baseline_s"), -1, 1),
-        clamp(_log_ratio("best_quali_s", "field_quali_s"), -_MAX_QUALIFYING_GAP, _MAX_QUALIFYING_GAP),
-        clamp("lap", 0, _MAX_LAPS),
+        F.asinh(_log_ratio("field_quali_s", "baseline_s")),
+        F.tanh(_log_ratio("best_quali_s", "field_quali_s") / _TELLING_QUALIFYING_GAP),
+        progress,
         F.isnull("nolapsplanned"),
-        clamp(F.try_subtract("nolapsplanned", "lap"), 0, _MAX_LAPS),
+        # How much slower a race is than its qualifying depends on the fuel carried and on the length of the lap.
+        *(F.when(F.isnotnull("field_quali_s"), F.log(name)) for name in ("distance", "baseline_s")),
+        F.log("distance") * progress,
+        F.log("distance") * age,
         F.isnull("tireage"),
         age,
         *compounds,

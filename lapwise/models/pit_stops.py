@@ -18,8 +18,12 @@ _RACE_PARTS = 16
 
 
 def race_context(races: DataFrame, phases: DataFrame) -> list[DataFrame]:
-    """The per-race tables that :func:`pit_stop_forecast` needs attached to its laps."""
-    starts = phases.groupBy("race_id").agg(F.collect_set(F.struct("startlap", "type")).alias("phase_starts"))
+    """The per-race tables that :func:`pit_stop_forecast` needs attached to its laps.
+
+    A race has one entry for each lap on which phases start, however many those are.
+    """
+    by_lap = phases.groupBy("race_id", "startlap").agg(F.bool_or(F.col("type") == "SC").alias("is_safety_car"))
+    starts = by_lap.groupBy("race_id").agg(F.collect_list(F.struct("startlap", "is_safety_car")).alias("phase_starts"))
     return [race_details(races, "nolapsplanned"), starts]
 
 
@@ -60,7 +64,7 @@ def _situation() -> dict[str, Column]:
         "wear": _band(F.coalesce("tireage", lap - last_change) / planned * _RACE_PARTS, _RACE_PARTS * 3 // 4),
         "tyre": F.array_position(F.lit([*DRY_COMPOUNDS, *WET_COMPOUNDS]), F.col("compound")),
         "distance": _band(planned / 10, 8),
-        "yellow": (lap - recent.startlap).cast("int") * F.when(recent.type == "SC", 1).otherwise(-1),
+        "yellow": (lap - recent.startlap).cast("int") * F.when(recent.is_safety_car, 1).otherwise(-1),
     }
 
 

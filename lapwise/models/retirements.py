@@ -3,7 +3,6 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapwise.functions.numbers import clamp
 from lapwise.keys import DRIVE
 from lapwise.models.learning import FORECAST_SEASON, with_probability, with_vector
 from lapwise.operators.races import with_race
@@ -20,7 +19,6 @@ _RECORDS = {
 }
 # A record is diluted with this many average starts, so a short one says little and a newcomer's nothing.
 _PRIOR_STARTS = 40
-_MAX_GRID_SLOT = 24
 
 
 def retirement_risk(
@@ -47,7 +45,9 @@ def retirement_risk(
             reported = retirements.select("driver_id", "season", F.col(event).alias("events"))
             seasons = seasons.drop("events").join(reported, ["driver_id", "season"], "left")
         described = described.join(_record(seasons, key, is_past, name), [key, "season"], "left")
-    features = [*map(F.col, _RECORDS), clamp("gridposition", 0, _MAX_GRID_SLOT) / _MAX_GRID_SLOT - 0.5]
+    # The logarithm tells slots apart in a field of any size. It is null for a start from the pit lane.
+    slot = F.log("gridposition")
+    features = [*map(F.col, _RECORDS), slot, slot.isNull()]
     described = with_vector(materialize(described), features)
     scored = with_probability(described.where(is_past), described.where(~is_past), "dnf_probability")
     return scored.select(*DRIVE, (F.col("events") == 1).alias("retired"), "dnf_probability")

@@ -8,25 +8,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapwise.errors import ConvergenceError
 from lapwise.functions.numbers import row_no
 from lapwise.keys import STINT, along_stint
 from lapwise.operators.stints import MIN_RELIABLE_FIT_LAPS
 
 # A residual costs its square up to this many seconds, and in proportion beyond.
 HUBER_THRESHOLD_S = 0.5
+MAX_STEPS = 200_000
 
 _SCHEMA = "race_id long, driver_id long, stint_no long, fit_laps long, base_pace double, deg_rate double, loss double"
 _RELATIVE_GAP, _ABSOLUTE_GAP = 1e-4, 1e-9
-_MAX_STEPS = 5_000
 
 
 def robust_stint_fit(
-    stint_laps: DataFrame, threshold_s: float = HUBER_THRESHOLD_S, min_laps: int = MIN_RELIABLE_FIT_LAPS
+    stint_laps: DataFrame,
+    threshold_s: float = HUBER_THRESHOLD_S,
+    min_laps: int = MIN_RELIABLE_FIT_LAPS,
+    max_steps: int = MAX_STEPS,
 ) -> DataFrame:
     """The line of least Huber ``loss`` through each stint's laps, pit lap aside. Laps count from 1.
 
     The fit has no closed form. Spark gathers each stint into a row without a further shuffle, and NumPy
-    iterates on a whole Arrow batch of stints at once.
+    iterates on a whole Arrow batch of stints at once. A stint whose loss is not provably within 0.01% of the lowest
+    after ``max_steps`` fails the job with a :class:`ConvergenceError`.
     """
     stints = (
         stint_laps.withColumn("x", row_no(along_stint()).cast("double"))
@@ -35,25 +40,25 @@ def robust_stint_fit(
         .agg(F.count("*").alias("fit_laps"), F.collect_list(F.struct("x", "lap_time_s")).alias("laps"))
         .where(F.col("fit_laps") >= max(min_laps, 2))
     )
-    return stints.mapInArrow(partial(_fit_batches, threshold=threshold_s), _SCHEMA)
+    return stints.mapInArrow(partial(_fit_batches, threshold=threshold_s, max_steps=max_steps), _SCHEMA)
 
 
-def _fit_batches(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
+def _fit_batches(batches: Iterator[pa.RecordBatch], threshold: float, max_steps: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         x, y = (column.to_numpy() for column in batch["laps"].flatten().flatten())
-        lines = _huber_lines(x, y, batch["fit_laps"].to_numpy(), threshold)
+        lines = _huber_lines(x, y, batch["fit_laps"].to_numpy(), threshold, max_steps)
         keys = {name: batch[name] for name in (*STINT, "fit_laps")}
         yield pa.record_batch(keys | dict(zip(("base_pace", "deg_rate", "loss"), lines)))
 
 
-def _huber_lines(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, threshold: float) -> np.ndarray:
+def _huber_lines(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, threshold: float, max_steps: int) -> np.ndarray:
     """Intercept, slope and loss for consecutive runs of points, by iteratively reweighted least squares.
 
     A step's weighted residuals, scaled into the threshold, are feasible for the dual problem and so bound the
     lowest loss from below. A run leaves the loop once its loss is provably that close to the lowest.
     """
     lines, unsettled, weight = np.empty((3, len(sizes))), np.arange(len(sizes)), np.ones(len(x))
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         if not len(unsettled):
             break
         total, spread = partial(np.add.reduceat, indices=np.cumsum(sizes) - sizes), partial(np.repeat, repeats=sizes)
@@ -71,4 +76,6 @@ def _huber_lines(x: np.ndarray, y: np.ndarray, sizes: np.ndarray, threshold: flo
         stays = spread(goes_on)
         unsettled, sizes, x, y = unsettled[goes_on], sizes[goes_on], x[stays], y[stays]
         weight = threshold / np.maximum(np.abs(residual[stays]), threshold)
+    if len(unsettled):
+        raise ConvergenceError(f"the lines of {len(unsettled)} stints have not converged in {max_steps} steps")
     return lines

@@ -5,6 +5,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapwise.errors import ConvergenceError
 from lapwise.functions.numbers import clamp
 from lapwise.keys import STINT
 from lapwise.operators.races import with_race
@@ -16,6 +17,7 @@ SEED = 42
 REPLICATES = 2_000
 MATCHES = 3
 CLUSTERS = 6
+MAX_CLUSTER_STEPS = 1_000
 
 # Five laps of length, a second of pace and 0.02 seconds per lap of wear count as equally different.
 _LAPS_PER_UNIT, _UNITS_PER_WEAR = 5, 50
@@ -59,8 +61,13 @@ def similar_stints(stints: DataFrame, races: DataFrame, matches: int = MATCHES)
     )
 
 
-def stint_clusters(stints: DataFrame, clusters: int = CLUSTERS, seed: int = SEED) -> DataFrame:
-    """Group stints into types by k-means on their standardised length and wear rate."""
+def stint_clusters(
+    stints: DataFrame, clusters: int = CLUSTERS, seed: int = SEED, max_steps: int = MAX_CLUSTER_STEPS
+) -> DataFrame:
+    """Group stints into types by k-means on their standardised length and wear rate.
+
+    Raises :class:`ConvergenceError` if the centres need all of ``max_steps`` to come to rest.
+    """
     axes = ["length_z", "wear_z"]
     raw = materialize(
         stints.select(
@@ -76,5 +83,7 @@ def stint_clusters(stints: DataFrame, clusters: int = CLUSTERS, seed: int = SEED
         {axis: (F.col(axis) - mean) / spread if spread else F.lit(0.0) for axis, (mean, spread) in zip(axes, scales)}
     )
     points = VectorAssembler(inputCols=axes, outputCol="features").transform(standardised)
-    model = KMeans(k=clusters, seed=seed, maxIter=100, tol=0.005).fit(points)
+    model = KMeans(k=clusters, seed=seed, maxIter=max_steps, tol=0.005).fit(points)
+    if model.summary.numIter >= max_steps:
+        raise ConvergenceError(f"the clusters have not converged in {max_steps} steps")
     return model.transform(points).select(*STINT, *axes, F.col("prediction").cast("long").alias("cluster_no"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwise.dataset import TimingData
+from lapwise.keys import DRIVE
 from lapwise.models import anomalies, compounds, lap_times, pit_stops, ratings, retirements, robust_fit, stint_types
 
 
@@ -64,3 +65,11 @@ def missing_compound_guess(spark: SparkSession, folder: str) -> DataFrame:
 def unusual_drives(spark: SparkSession, folder: str) -> DataFrame:
     """Flag drives whose lap traces suggest damage or timing faults."""
     return anomalies.unusual_drives(TimingData(spark, folder).tagged_laps)
+
+
+def unusual_guest_drives(spark: SparkSession, folder: str) -> DataFrame:
+    """Flag the unreviewed drives of guest cars in the same way, judged among the field that they ran with."""
+    data = TimingData(spark, folder)
+    guests = data["guest_laps"]
+    together = data.with_tables(laps=data["laps"].unionByName(guests, allowMissingColumns=True))
+    return anomalies.unusual_drives(together.tagged_laps).join(guests.select(*DRIVE).distinct(), DRIVE, "left_semi")

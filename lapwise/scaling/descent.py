@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from lapwise.errors import ConvergenceError
-from lapwise.sources.workspace import materialize
+from lapwise.sources.workspace import RollingTable
 
 MAX_STEPS = 1_000
 
@@ -41,10 +41,11 @@ def minimise(
     observed = [total.alias(name) for name, total in sums.items()]
     penalty = {"slope": value, "curvature": F.lit(1.0)}
     per_unknown = [F.sum(name).alias(name) for name in ("value", "step", "last_slope", *penalty)]
+    table = RollingTable()
     for _ in range(max_steps):
         terms = trial.withColumns(penalty).unionByName(slopes(trial.select("id", "value")), allowMissingColumns=True)
         seen = Observation()
-        state = materialize(terms.groupBy("id").agg(*per_unknown).observe(seen, *observed))
+        state = table.advance(terms.groupBy("id").agg(*per_unknown).observe(seen, *observed))
         totals = seen.get
         if (totals.pop("worst_slope") or 0.0) <= tolerance:
             return state.select("id", "value")

@@ -8,7 +8,7 @@ from pytest import approx
 from lapwise.models.compounds import LABELS
 from lapwise.queries import learned
 from lapwise.sources.schemas import DATABASE_TABLES
-from tests.support import assert_same, expected, sample_folder, write_folder
+from tests.support import assert_same, drive, expected, sample_folder, write_folder
 
 
 def area_under_roc(happened: pd.Series, score: pd.Series) -> float:
@@ -34,6 +34,30 @@ def test_lap_times_are_forecast_better_than_by_the_circuits_median(spark):
     assert (laps.pred_lap_s - laps.lap_time_s).abs().mean() <= 0.5 * (usual - laps.lap_time_s).abs().mean()
 
 
+def test_late_laps_of_a_long_race_are_told_apart_and_a_stoppage_is_damped(spark, tmp_path):
+    burning_fuel = [(100 - 0.02 * lap, "A3", lap % 40) for lap in range(1, 401)]
+    with_stoppage = [*burning_fuel[:200], (1800, "A3", 1), *burning_fuel[201:]]
+    folder = write_folder(
+        tmp_path,
+        laps=[*drive(*with_stoppage, race_id=2018), *drive(*burning_fuel, race_id=2019)],
+        races=[{"id": year, "season": year, "location": "Yelabry", "nolapsplanned": 400} for year in (2018, 2019)],
+        drivers=[{"id": 1}],
+    )
+    forecasts = dict(learned.lap_time_forecast(spark, folder).select("lap", "pred_lap_s").collect())
+    assert [forecasts[lap] for lap in (101, 250, 400)] == approx([97.98, 95, 92], abs=0.2)
+
+
+def test_grid_slots_deep_in_a_mass_race_are_told_apart(spark, tmp_path):
+    starters = [
+        {"race_id": season, "driver_id": slot, "gridposition": slot, "status": "DNF" if slot % 10 < slot / 80 else "F"}
+        for season in (2018, 2019)
+        for slot in range(1, 401)
+    ]
+    folder = write_folder(tmp_path, starterfields=starters, races=[{"id": no, "season": no} for no in (2018, 2019)])
+    risks = dict(learned.retirement_risk(spark, folder).select("driver_id", "dnf_probability").collect())
+    assert risks[30] + 0.05 < risks[100] < risks[400] - 0.05
+
+
 def test_pit_laps_are_ranked_high_and_the_chances_add_up(spark):
     laps = learned.pit_stop_forecast(spark, sample_folder("sf0.01")).toPandas()
     assert area_under_roc(laps.is_pit, laps.pit_probability) >= 0.85

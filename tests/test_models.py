@@ -3,14 +3,16 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.errors import PythonException
 from pyspark.sql import functions as F
 from pytest import approx
 
+from lapwise.dataset import TimingData
 from lapwise.errors import ConvergenceError
-from lapwise.models import anomalies, ratings
+from lapwise.models import anomalies, learning, ratings, robust_fit, stint_types
 from lapwise.queries import learned, racing
 from lapwise.scaling.descent import minimise
-from tests.support import drive, expected, rows_of, sample_folder, table, timing_data
+from tests.support import drive, expected, rows_of, sample_folder, table, timing_data, write_folder
 
 STINT = ["race_id", "driver_id", "stint_no"]
 
@@ -63,6 +65,21 @@ def test_a_fit_that_runs_out_of_steps_says_so(spark):
         minimise(spark.range(2), slopes, tolerance=1e-9, max_steps=1)
 
 
+def test_a_regression_that_runs_out_of_steps_says_so(spark):
+    counts = spark.range(9).selectExpr("id", "20 AS trials", "id * id % 17 AS events")
+    cases = learning.with_vector(counts, [F.col("id")])
+    with pytest.raises(ConvergenceError):
+        learning.with_probability(cases, cases, "chance", max_steps=2)
+
+
+def test_clusters_and_robust_lines_that_run_out_of_steps_say_so(spark, odd_folder):
+    data = TimingData(spark, odd_folder)
+    with pytest.raises(ConvergenceError):
+        stint_types.stint_clusters(data.reliable_stints, max_steps=1)
+    with pytest.raises(PythonException, match="ConvergenceError"):
+        robust_fit.robust_stint_fit(data.stint_laps, max_steps=1).collect()
+
+
 def test_no_line_has_a_clearly_lower_huber_loss(spark, odd_folder):
     def huber(residuals: np.ndarray) -> np.ndarray:
         size = np.abs(residuals)
@@ -177,3 +194,13 @@ def test_planted_faults_are_flagged_and_ordinary_events_are_not(spark):
         (2, "timing", "missed_crossing", 13),
         (3, "timing", "impossibly_fast_lap", 16),
     ]
+
+
+def test_a_guest_car_that_is_given_another_cars_times_is_flagged(spark, tmp_path):
+    times = 90 + np.random.default_rng(0).normal(0, 0.15, (5, 30))
+    times[4, 10:16] = times[0, 10:16]
+    drives = [drive(*zip(trace), driver_id=driver_id) for driver_id, trace in enumerate(times.tolist())]
+    known = {"races": [{"id": 1}], "drivers": [{"id": driver_id} for driver_id in range(5)]}
+    folder = write_folder(tmp_path, laps=sum(drives[:3], []), guest_laps=sum(drives[3:], []), **known)
+    flagged = learned.unusual_guest_drives(spark, folder)
+    assert rows_of(flagged, "driver_id", "suspect", "reasons") == [(4, "timing", "copied_times")]
