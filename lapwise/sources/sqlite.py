@@ -1,8 +1,10 @@
 """Read tables from SQLite timing databases, in parallel and without JDBC.
 
-Tasks open the files read-only, so they have to lie on a file system that every executor has mounted. A table is
-split by file and by row-id range. SQLite lets any column hold any type; a value that is not of its column's
-declared kind becomes null, and a number in a text column becomes its text.
+A file on a mounted file system is opened in place, read-only, and split by row-id range. A file on any other, such as
+HDFS or an object store, is fetched by Spark and opened in memory by one task, so it may have 2 GB at most.
+
+SQLite lets any column hold any type; a value that is not of its column's declared kind becomes null, and a number in a
+text column becomes its text.
 """
 
 import math
@@ -18,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
 from lapwise.errors import MissingInputError
+from lapwise.sources import files
+from lapwise.sources.constants import constant_rows
 from lapwise.sources.schemas import DATABASE_TABLES, SCHEMAS
 from lapwise.sources.workspace import materialize
 
@@ -43,55 +47,67 @@ def read_database(
     tables: Sequence[str] = DATABASE_TABLES,
     rows_per_split: int = ROWS_PER_SPLIT,
 ) -> dict[str, DataFrame]:
-    """The rows of ``tables`` from all the files, with their declared schemas. A file named twice counts once.
+    """The rows of ``tables`` from all the files, with their declared schemas.
 
-    Every file must hold every table. Anything missing is reported before a row is read.
+    A folder stands for the files in it, and a file named twice counts once. Every file must hold every table.
+    Anything missing is reported before a row is read.
     """
-    sources = sorted({str(mounted_path(path)) for path in paths})
-    if not sources:
-        raise MissingInputError("no timing database file was given")
+    mounted, fetched = _sources(spark, paths)
     columns = {name: SCHEMAS[name].fieldNames() for name in tables}
     most_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
 
     def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = [split for path in batch["path"].to_pylist() for split in _splits(path, columns, rows_per_split)]
-            yield _record_batch(found, _SPLIT)
+        for source in (source for batch in batches for source in batch.to_pylist()):
+            yield _record_batch(_splits(source, columns, rows_per_split), _SPLIT)
 
-    splits = materialize(spark.createDataFrame(pa.table({"path": sources})).mapInArrow(plan, from_arrow_schema(_SPLIT)))
+    def with_fetched(work: DataFrame) -> DataFrame:
+        return work if fetched is None else work.unionByName(fetched, allowMissingColumns=True)
+
+    splits = materialize(with_fetched(mounted).mapInArrow(plan, from_arrow_schema(_SPLIT)))
     counts = dict(splits.groupBy("table_name").count().collect())
     if None in counts:
         problems = splits.dropna(subset="problem").take(_PROBLEMS_SHOWN)
         raise MissingInputError("; ".join(row.problem for row in problems))
-    return {
-        name: _read_splits(
-            splits.where(F.col("table_name") == name).repartition(min(counts.get(name, 1), most_tasks)), name
-        )
-        for name in tables
-    }
 
+    def read(name: str) -> DataFrame:
+        own = splits.where(F.col("table_name") == name).repartition(min(counts.get(name, 1), most_tasks))
+        return _read_splits(with_fetched(own), name)
 
-def mounted_path(path: str) -> Path:
-    """The absolute form of a plain path or a ``file:`` URI. SQLite cannot open any other kind."""
-    plain = str(path).removeprefix("file:")
-    if re.match(r"\w+://", plain):
-        raise MissingInputError(f"{path}: SQLite files have to lie on a file system that the executors have mounted")
-    return Path(plain).resolve()
+    return {name: read(name) for name in tables}
 
 
-def _splits(path: str, columns: dict[str, list[str]], rows_per_split: int) -> list[tuple]:
-    """A file's row-id ranges for every table, or a single row that says what is wrong with it."""
+def _sources(spark: SparkSession, paths: Iterable[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The ``path`` of each file that tasks can open, and the ``path`` and ``content`` of any others."""
+    found = set()
+    for path in (files.absolute(spark, path) for path in paths):
+        is_folder = files.is_folder(spark, path)
+        found.update([files.join(path, name) for name in files.list_names(spark, path)] if is_folder else [path])
+    if not found:
+        raise MissingInputError("no timing database file was given")
+    local = sorted((path.removeprefix("file:"),) for path in found if path.startswith("file:"))
+    remote = sorted(path for path in found if not path.startswith("file:"))
+    if absent := [path for path in remote if not files.exists(spark, path)]:
+        raise MissingInputError("; ".join(f"{path}: file not found" for path in absent[:_PROBLEMS_SHOWN]))
+    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in remote]
+    fetched = spark.read.load(literal, "binaryFile").select("path", "content") if remote else None
+    return constant_rows(spark, local, "path string"), fetched
+
+
+def _splits(source: dict, columns: dict[str, list[str]], rows_per_split: int) -> list[tuple]:
+    """A mounted file's row-id ranges for every table, or a single row that says what is wrong with a file."""
+    path, is_mounted = source["path"], source.get("content") is None
     try:
-        if not Path(path).is_file():
+        if is_mounted and not Path(path).is_file():
             raise LookupError("file not found")
-        with closing(_connect(path)) as database:
-            return [
+        with closing(_connect(source)) as database:
+            splits = [
                 (path, table, *bounds, None)
                 for table, names in columns.items()
                 for bounds in _row_ranges(database, table, names, rows_per_split)
             ]
     except (LookupError, sqlite3.Error) as error:
         return [(path, None, None, None, f"{path}: {error}")]
+    return splits if is_mounted else []
 
 
 def _row_ranges(database: sqlite3.Connection, table: str, names: list[str], rows_per_split: int) -> list[tuple]:
@@ -126,7 +142,7 @@ def _read_splits(splits: DataFrame, table: str) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (split for batch in batches for split in batch.to_pylist()):
             in_range = "" if split["first_row"] is None else "WHERE rowid BETWEEN :first_row AND :last_row"
-            with closing(_connect(split["path"])) as database:
+            with closing(_connect(split)) as database:
                 cursor = database.execute(f"SELECT {values} FROM [{table}] {in_range}", split)
                 while rows := cursor.fetchmany(_ROWS_PER_BATCH):
                     yield _record_batch(rows, arrow_schema)
@@ -134,8 +150,13 @@ def _read_splits(splits: DataFrame, table: str) -> DataFrame:
     return splits.mapInArrow(read, schema)
 
 
-def _connect(path: str) -> sqlite3.Connection:
-    return sqlite3.connect(f"{Path(path).as_uri()}?mode=ro", uri=True)
+def _connect(source: dict) -> sqlite3.Connection:
+    if source.get("content") is None:
+        return sqlite3.connect(f"{Path(source['path']).as_uri()}?mode=ro", uri=True)
+    database = sqlite3.connect(":memory:")
+    # Bytes 18 and 19 of the header may ask for a write-ahead log, which a database in memory cannot have.
+    database.deserialize(source["content"][:18] + b"\x01\x01" + source["content"][20:])
+    return database
 
 
 def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
