@@ -9,8 +9,9 @@ reader never sees half a change. One job at a time may write to a table.
 import json
 import uuid
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import asdict, dataclass, field
 from functools import reduce
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +32,7 @@ class _Version:
     base: str
     # The folders of changes, oldest first, each with the number of times that its rows have been folded.
     changes: dict[str, int]
+    keys: list[str] = field(default_factory=list)
 
 
 class KeyedTable:
@@ -38,14 +40,31 @@ class KeyedTable:
 
     Every ``fold_size`` changes are folded into one, and so are as many folded ones in turn. Over a long stream,
     both the folders to read and the rewrites of a row then grow only with the logarithm of the number of changes.
+
+    With ``kept_versions``, this object removes the folders that it wrote itself once that many versions have done
+    without them, which leaves readers time to finish. Folders of other runs are never removed.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], fold_size: int = 4):
+    def __init__(
+        self, spark: SparkSession, path: str, keys: Sequence[str], fold_size: int = 4, kept_versions: int | None = None
+    ):
         self.spark = spark
         self.path = str(path)
         self.keys = list(keys)
         self.fold_size = fold_size
+        self.kept_versions = kept_versions
         self._known: _Version | None = None
+        # The folders that this object wrote, each with the last version that needed it.
+        self._own_folders: dict[str, int] = {}
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> Self:
+        """An existing table, with the keys that it was written with."""
+        table = cls(spark, path, [])
+        if not table.exists():
+            raise MissingInputError(f"no table has been written at {path}")
+        table.keys = table._known.keys
+        return table
 
     def exists(self) -> bool:
         """Whether a first version has been written."""
@@ -67,7 +86,7 @@ class KeyedTable:
         """Make ``rows`` the whole table."""
         version = self._latest()
         number = version.number + 1 if version else 1
-        self._commit(_Version(number, rows.schema.jsonValue(), self._store(rows), {}))
+        self._commit(_Version(number, rows.schema.jsonValue(), self._store(rows), {}, self.keys))
 
     def replace(self, rows: DataFrame, touched: DataFrame | None = None) -> None:
         """Replace the rows of every key in ``rows``, and remove those of any other key in ``touched``."""
@@ -84,7 +103,7 @@ class KeyedTable:
             folder, folds = self._store(self._net_changes([*peers, folder], version.schema)), folds + 1
             changes = {name: changes[name] for name in changes if name not in peers}
         changes[folder] = folds
-        self._commit(_Version(version.number + 1, version.schema, version.base, changes))
+        self._commit(_Version(version.number + 1, version.schema, version.base, changes, self.keys))
 
     def compact(self) -> None:
         """Fold all changes into a new base, after which a read is a plain scan again."""
@@ -112,11 +131,19 @@ class KeyedTable:
     def _store(self, rows: DataFrame) -> str:
         folder = uuid.uuid4().hex
         rows.write.parquet(files.join(self.path, "data", folder))
+        if self.kept_versions is not None:
+            self._own_folders[folder] = 0
         return folder
 
     def _commit(self, version: _Version) -> None:
         files.publish_text(self.spark, self._version_file(version.number), json.dumps(asdict(version)))
         self._known = version
+        for folder, last_needed in list(self._own_folders.items()):
+            if folder == version.base or folder in version.changes:
+                self._own_folders[folder] = version.number
+            elif version.number - last_needed > self.kept_versions:
+                files.remove_now(self.spark, files.join(self.path, "data", folder))
+                del self._own_folders[folder]
 
     def _latest(self) -> _Version | None:
         """Versions are numbered without gaps, so probing in doubling strides finds the newest without a listing."""

@@ -19,6 +19,9 @@ from lapwise.sources.schemas import SCHEMAS
 from lapwise.sources.workspace import cached, short_lived_tables
 from lapwise.streaming.views import LiveView
 
+# How many batches a reader of a live table may take before the files that it reads can be gone.
+KEPT_VERSIONS = 50
+
 
 def read_feed(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the messages in a Parquet file, or in a folder that new files keep arriving in."""
@@ -36,13 +39,16 @@ class LiveJob:
     Spark replays the unfinished batch, so nothing is lost or counted twice.
     """
 
-    def __init__(self, spark: SparkSession, view: LiveView, folder: str):
+    def __init__(self, spark: SparkSession, view: LiveView, folder: str, kept_versions: int = KEPT_VERSIONS):
+        def table(name: str, keys: list[str]) -> KeyedTable:
+            return KeyedTable(spark, files.join(folder, name), keys, kept_versions=kept_versions)
+
         self.spark = spark
         self.view = view
         self.checkpoint = files.join(folder, "checkpoint")
-        self.quarantine = KeyedTable(spark, files.join(folder, "unkeyed_messages"), ["msg_id"])
-        self.ledger = KeyedTable(spark, files.join(folder, view.ledger.name), view.ledger.keys)
-        self.tables = [KeyedTable(spark, files.join(folder, stage.name), stage.scope) for stage in view.stages]
+        self.quarantine = table("unkeyed_messages", ["msg_id"])
+        self.ledger = table(view.ledger.name, view.ledger.keys)
+        self.tables = [table(stage.name, stage.scope) for stage in view.stages]
 
     def start(self, messages: DataFrame, **trigger) -> StreamingQuery:
         """Start or resume the stream. ``trigger`` is passed on, for instance ``processingTime="10 seconds"``."""
