@@ -2,12 +2,17 @@
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.functions.text import path_safe, race_tag
+from lapwise.keys import DRIVE
+from lapwise.scaling import running
+from lapwise.scaling.groups import max_group_rows
 from lapwise.scaling.joins import join_summary
 from lapwise.sources import files
+from lapwise.sources.constants import constant_rows
+from lapwise.sources.workspace import materialize
 
 EXPORT_FOLDER = "clean_laps_csv"
 
@@ -37,6 +42,8 @@ EXPORT_COLUMNS = {
 
 _ROW_ORDER = ("driver_code", "driver_id", "lap", "position")
 _FOLDER = "race"
+# A table of every folder that a race has been written to, which spares a later export listing them all.
+_FOLDER_LOG = "_log/folders"
 # Quotes are doubled, as spreadsheets and pandas expect. A fixed line end keeps '\r' inside a value as it is.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
@@ -47,19 +54,37 @@ def select_existing(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.select(*(name for name in columns if name in present))
 
 
-def write_laps(laps: DataFrame, folder: str) -> None:
+def write_laps(laps: DataFrame, folder: str, races: DataFrame | None = None, drives: DataFrame | None = None) -> None:
     """Write each race to ``race=<id>_<tag>`` in ``folder``, replacing that race's earlier files and no other's.
 
-    Export columns that ``laps`` lacks are skipped. A race that is exported again keeps its folder even if its tag
-    has changed, so it never appears twice.
+    A race whose ``race_id`` is in ``races`` but not in ``laps`` is emptied. If a race's tag has changed, so does the
+    name of its folder. Export columns that ``laps`` lacks are skipped. ``drives`` may bring each drive's season,
+    location, code and number of ``laps``, if they have been counted already.
     """
-    earlier = _exported_races(laps.sparkSession, folder) if files.exists(laps.sparkSession, folder) else None
-    _write(laps, folder, "dynamic", earlier)
-
-
-def replace_export(laps: DataFrame, output: str) -> None:
+    spark, log = laps.sparkSession, files.join(folder, _FOLDER_LOG)
+    rows, drives = _with_folder(laps), drives or _count_laps(laps)
+    current = _with_folder(drives).select("race_id", _FOLDER).distinct()
+    outdated = _outdated_folders(current, races, folder) if files.exists(spark, log) else {}
+    current.write.mode("append").parquet(log)
+
+    # A race is replaced where it lies and renamed afterwards, so that no stop in between leaves it there twice.
+    renamed = [(new, old) for old, new in outdated.items() if new]
+    if renamed:
+        rows = rows.join(constant_rows(spark, renamed, f"{_FOLDER} string, old_folder string"), _FOLDER, "left")
+        rows = rows.withColumn(_FOLDER, F.coalesce("old_folder", _FOLDER)).drop("old_folder")
+    _write(rows, drives, folder, "dynamic")
+    for old, new in outdated.items():
+        if new:
+            files.rename(spark, _path(folder, old), _path(folder, new))
+        else:
+            rows.drop(_FOLDER).limit(0).write.mode("overwrite").options(**_DIALECT).csv(_path(folder, old))
+
+
+def replace_export(laps: DataFrame, output: str, drives: DataFrame | None = None) -> None:
     """Like :func:`write_laps`, but make these races the whole of the export ``clean_laps_csv`` in ``output``."""
-    _write(laps, files.join(output, EXPORT_FOLDER), "static")
+    drives, folder = drives or _count_laps(laps), files.join(output, EXPORT_FOLDER)
+    _write(_with_folder(laps), drives, folder, "static")
+    _with_folder(drives).select("race_id", _FOLDER).distinct().write.parquet(files.join(folder, _FOLDER_LOG))
 
 
 def read_laps(spark: SparkSession, folder: str, columns: Iterable[str] = tuple(EXPORT_COLUMNS)) -> DataFrame:
@@ -78,30 +103,60 @@ def read_laps(spark: SparkSession, folder: str, columns: Iterable[str] = tuple(E
     return rows.fillna("", [name for name in ("compound", "nextcompound") if name in written])
 
 
-def _exported_races(spark: SparkSession, folder: str) -> DataFrame:
-    listing = spark.read.load(str(folder), "binaryFile", recursiveFileLookup=True, pathGlobFilter="*.csv")
-    name = F.regexp_extract("path", f"/{_FOLDER}=([^/]+)/[^/]+$", 1)
-    race_id = F.substring_index(name, "_", 1).try_cast("long")
-    return listing.groupBy(race_id.alias("race_id")).agg(F.min(name).alias("earlier_folder"))
+def _count_laps(laps: DataFrame) -> DataFrame:
+    labels = select_existing(laps, [*DRIVE, "season", "location", "driver_code"]).columns
+    return materialize(laps.groupBy(*labels).agg(F.count("*").alias("laps")))
 
 
-def _write(laps: DataFrame, folder: str, overwrite_mode: str, earlier: DataFrame | None = None) -> None:
-    """Partitioning by range spreads a mass race over several tasks. Its files, in name order, keep the row order."""
+def _with_folder(laps: DataFrame) -> DataFrame:
     rows = select_existing(laps, EXPORT_COLUMNS)
-    columns = rows.columns
-    tag = [path_safe(race_tag())] if {"location", "season"} <= set(columns) else []
-    race_folder = F.concat_ws("_", F.col("race_id").cast("string"), *tag)
-    if earlier is not None:
-        rows = join_summary(rows, earlier, "race_id", "left")
-        race_folder = F.coalesce("earlier_folder", race_folder)
-    order = [F.col(name).asc_nulls_last() for name in _ROW_ORDER if name in columns]
+    tag = [path_safe(race_tag())] if {"location", "season"} <= set(rows.columns) else []
+    return rows.withColumn(_FOLDER, F.concat_ws("_", F.col("race_id").cast("string"), *tag))
+
+
+def _path(folder: str, race: str) -> str:
+    return files.join(folder, f"{_FOLDER}={race}")
+
+
+def _outdated_folders(current: DataFrame, races: DataFrame | None, folder: str) -> dict[str, str | None]:
+    """The folders of the exported races that have been retagged, with their new names, or have lost all laps."""
+    spark = current.sparkSession
+    exported = current if races is None else current.join(races.select("race_id").distinct(), "race_id", "full")
+    logged = spark.read.schema(current.schema).parquet(files.join(folder, _FOLDER_LOG)).toDF("race_id", "old")
+    changed = logged.join(exported, "race_id").where(~F.col("old").eqNullSafe(F.col(_FOLDER)))
+    names = changed.select("old", _FOLDER).distinct().collect()
+    return {old: new for old, new in names if files.exists(spark, _path(folder, old))}
+
+
+def _write(rows: DataFrame, drives: DataFrame, folder: str, overwrite_mode: str) -> None:
     (
-        rows.repartitionByRange("race_id", *order)
-        .select(*columns, race_folder.alias(_FOLDER))
-        .sortWithinPartitions(_FOLDER, *order)
+        select_existing(_deal(rows, drives), [*EXPORT_COLUMNS, _FOLDER])
+        .sortWithinPartitions(_FOLDER, *_order(rows))
         .write.mode("overwrite")
         .partitionBy(_FOLDER)
         .options(**_DIALECT, partitionOverwriteMode=overwrite_mode, emptyValue="")
         .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(str(folder))
     )
+
+
+def _deal(rows: DataFrame, drives: DataFrame) -> DataFrame:
+    """Send each race to one task, and a mass race's drives to consecutive ones, so that its files stay in order."""
+    spark = rows.sparkSession
+    tasks, most_rows = int(spark.conf.get("spark.sql.shuffle.partitions")), max_group_rows(spark)
+    sizes = drives.groupBy("race_id").agg(F.sum("laps").alias("race_laps"))
+    total, largest = sizes.agg(F.sum("race_laps"), F.max("race_laps")).fillna(0).first()
+    tasks = min(tasks, max(total // most_rows, spark.sparkContext.defaultParallelism))
+    task = F.pmod(F.xxhash64("race_id"), F.lit(tasks))
+    if largest > most_rows and "driver_id" in rows.columns:
+        crowded = join_summary(drives, sizes.where(F.col("race_laps") > most_rows), "race_id")
+        placed = running.accumulate(crowded, ["race_id"], _order(drives), {"laps_before": running.total("laps")})
+        spread = F.least(F.ceil(F.col("race_laps") / most_rows), F.lit(tasks))
+        first = F.pmod(F.xxhash64("race_id"), tasks - spread + 1)
+        own = first + F.floor(F.col("laps_before") / F.col("race_laps") * spread)
+        rows, task = rows.join(placed.select(*DRIVE, own.alias("task")), DRIVE, "left"), F.coalesce("task", task)
+    return rows.repartitionById(tasks, task.cast("int"))
+
+
+def _order(rows: DataFrame) -> list[Column]:
+    return [F.col(name).asc_nulls_last() for name in _ROW_ORDER if name in rows.columns]

@@ -56,6 +56,19 @@ def test_ingest_lands_every_row_once_however_it_is_spread_or_rerun(spark, tmp_pa
     assert profile["drivers", "initials"][2] == len({row["initials"] for row in tables["drivers"]} - {None})
 
 
+def test_ingest_reads_files_and_folders_of_a_file_system_that_only_spark_can_open(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.timing.link./store", tmp_path.as_uri())
+    (tmp_path / "older").mkdir()
+    for number, name in enumerate(["older/a.sqlite", "older/b.sqlite", "new [1].sqlite", "mounted.sqlite"]):
+        tables = dict.fromkeys(DATABASE_TABLES, []) | {"drivers": [{"id": number}]}
+        write_database(tmp_path / name, tables, "PRAGMA journal_mode = WAL" * (number % 2))
+    paths = ["viewfs://timing/store/older", "viewfs://timing/store/new [1].sqlite", tmp_path / "mounted.sqlite"]
+    landed = ingest_database(spark, paths, "viewfs://timing/store/out")
+    assert rows_of(landed["drivers"], "id") == [(0,), (1,), (2,), (3,)]
+    with pytest.raises(MissingInputError, match="absent: file not found"):
+        sqlite.read_database(spark, ["viewfs://timing/store/absent"])
+
+
 @pytest.mark.parametrize("layout", ["(id INTEGER PRIMARY KEY, {})", "(id INTEGER PRIMARY KEY, {}) WITHOUT ROWID"])
 def test_a_table_is_read_whole_from_many_splits(spark, tmp_path, layout):
     ids = [-(2**63), *range(-3, 40), 2**63 - 1]
@@ -123,9 +136,12 @@ def test_exporting_a_race_again_replaces_only_that_race(spark, tmp_path):
         races=[{"id": race_id, "season": 2019, "location": place} for race_id, place in enumerate(places)],
     )
     lap_csv.write_laps(data.clean_laps, tmp_path)
+    others = {path: path.stat().st_mtime_ns for path in tmp_path.glob("race=[023]*/*.csv")}
     lap_csv.write_laps(data.clean_laps.where("race_id = 1 AND lap = 2").withColumn("season", F.lit(2020)), tmp_path)
 
-    assert len([path for path in tmp_path.iterdir() if path.is_dir()]) == 4
+    assert len(files.list_names(spark, tmp_path)) == 4
+    assert [path.name for path in tmp_path.glob("race=1_*")] == ["race=1_---A-B-_100-_2020"]
+    assert len(others) >= 3 and others == {path: path.stat().st_mtime_ns for path in others}
     exported = lap_csv.read_laps(spark, tmp_path, data.clean_laps.columns)
     assert rows_of(exported.groupBy("race_id", "location").count()) == [
         (race_id, place, 1 if race_id == 1 else 2) for race_id, place in enumerate(places)
@@ -162,6 +178,32 @@ def test_a_long_run_of_changes_leaves_few_folders_to_read(spark, tmp_path):
     assert len({Path(file).parent for file in current.inputFiles()}) == 4
 
 
+def test_an_endless_writer_removes_its_own_superseded_folders_but_not_those_of_other_runs(spark, tmp_path):
+    KeyedTable(spark, tmp_path, ["id"]).overwrite(spark.range(9))
+    inherited, table = KeyedTable.open(spark, tmp_path).read(), KeyedTable(spark, tmp_path, ["id"], kept_versions=1)
+    for size in range(1, 5):
+        previous = table.read()
+        table.overwrite(spark.range(size))
+    assert len(list((tmp_path / "data").iterdir())) == 3
+    assert (inherited.count(), previous.count(), table.read().count()) == (9, 3, 4)
+
+
+def test_an_iteration_keeps_only_its_latest_table_and_an_operator_only_its_result(spark):
+    folder = Path(workspace.shared_folder(spark).removeprefix("file:"))
+    before = set(folder.iterdir())
+
+    @workspace.keeps_only_result
+    def add_three(rows):
+        table = workspace.RollingTable()
+        for _ in range(3):
+            rows = table.advance(rows.selectExpr("id + 1 AS id"))
+            assert len(set(folder.iterdir()) - before) == 1
+        return rows
+
+    assert rows_of(add_three(spark.range(2))) == [(3,), (4,)]
+    assert len(set(folder.iterdir()) - before) == 1
+
+
 def test_a_change_that_fails_halfway_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, tmp_path, ["id"])
     table.replace(spark.range(3))
