@@ -1,5 +1,6 @@
 """The race analysis: clean the laps, rank the drivers, and write the chart tables and the CSV export."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,14 +8,15 @@ from pyspark.sql import functions as F
 
 from lapwise.dataset import TimingData
 from lapwise.functions.text import race_tag
-from lapwise.keys import DRIVE, LAP_ORDER
+from lapwise.keys import DRIVE
 from lapwise.operators import pace
-from lapwise.operators.laps import starter_grid
+from lapwise.operators.laps import lap_preview, starter_grid
 from lapwise.operators.races import with_race
 from lapwise.session import run_together
-from lapwise.sources import lap_csv
-from lapwise.sources.parquet import write_table, write_tables
-from lapwise.sources.workspace import cached
+from lapwise.sources import files, lap_csv
+from lapwise.sources.parquet import Writer, write_tables
+from lapwise.sources.result_store import replace_results
+from lapwise.sources.workspace import cached, materialize
 
 INPUT_TABLES = ("laps", "races", "drivers", "starterfields", "fcyphases")
 
@@ -31,36 +33,61 @@ def write_analysis(data: TimingData, output: str, top: int = pace.TOP_DRIVERS) -
     ``lap_time_distribution``, ``lap_time_outliers`` and ``race_summary``, and the CSV export in
     ``clean_laps_csv``. A rerun replaces them all.
     """
-    data.require(*INPUT_TABLES)
-    export = partial(lap_csv.replace_export, _export_rows(data), output)
-    summary, _ = run_together(partial(_write_tables, data, output, top), export)
-    return summary
+    return _analyse(data, top, partial(write_tables, folder=output), partial(lap_csv.replace_export, output=output))
+
+
+def add_analysis(data: TimingData, races: DataFrame, output: str, top: int = pace.TOP_DRIVERS) -> DataFrame:
+    """Like :func:`write_analysis` for the races with a ``race_id`` in ``races``, leaving other races' results alone.
+
+    The tables, among them ``lap_preview``, are those of a :mod:`~lapwise.sources.result_store`.
+    """
+    scope = races.select("race_id").dropna().distinct()
+    write = partial(replace_results, folder=output, scope=scope)
+
+    def export(laps: DataFrame, drives: DataFrame) -> None:
+        lap_csv.write_laps(laps, files.join(output, lap_csv.EXPORT_FOLDER), scope, drives)
+        write({"lap_preview": lap_preview(laps)})
+
+    return _analyse(data.only_races(scope), top, write, export)
+
 
+def export_clean_laps(data: TimingData, output: str, races: DataFrame | None = None) -> DataFrame:
+    """Write only the CSV export, with race, driver and grid details, and return the files read back.
 
-def export_clean_laps(data: TimingData, output: str) -> DataFrame:
-    """Write only the CSV export, with race, driver and grid details, and return the files read back."""
-    lap_csv.write_laps(_export_rows(data), output)
+    It replaces the ``races`` named, by default those that have any stored lap, whether or not that is clean.
+    """
+    chosen = data if races is None else data.only_races(races)
+    lap_csv.write_laps(_export_rows(chosen), output, data["laps"] if races is None else races)
     return lap_csv.read_laps(data.spark, output)
 
 
 def _export_rows(data: TimingData) -> DataFrame:
-    return data.clean_laps_with(starter_grid(data["starterfields"]))
-
-
-def _write_tables(data: TimingData, output: str, top: int) -> DataFrame:
-    """All tables come from one narrow copy of the clean laps, shuffled by drive once."""
-    charted = data.clean_laps.select(*DRIVE, *LAP_ORDER, "driver_code", "lap_time_s", "is_pit")
-    with cached(charted.repartition(*DRIVE)) as laps:
-        totals, marked = pace.driver_totals(laps), pace.mark_outliers(laps)
-        ranking = write_table(pace.fastest_drivers(totals, top), output, "fastest_drivers")
-        charts = {
-            "driver_trace": pace.lap_trace(pace.laps_of_fastest(laps, ranking), data["fcyphases"]),
-            "fastest_driver_laps": pace.fastest_driver_laps(laps, ranking),
-            "lap_time_distribution": pace.lap_time_distribution(marked),
-            "lap_time_outliers": pace.lap_time_outliers(marked),
-        }
-        outliers = write_tables(charts, output)["lap_time_outliers"]
-        return write_table(_summary(data, totals, ranking, outliers), output, "race_summary")
+    return lap_csv.select_existing(data.clean_laps_with(starter_grid(data["starterfields"])), lap_csv.EXPORT_COLUMNS)
+
+
+def _analyse(data: TimingData, top: int, write: Writer, export: Callable[..., None]) -> DataFrame:
+    """The tables and the export all come from one copy of the clean laps, shuffled by drive once."""
+    data.require(*INPUT_TABLES)
+    with cached(_export_rows(data).repartition(*DRIVE)) as laps:
+        totals = materialize(pace.driver_totals(laps))
+        charts = partial(_write_charts, data, laps, totals, top, write)
+        drives = with_race(totals, data["races"], "season", "location")
+        summary, _ = run_together(charts, partial(export, laps, drives=drives))
+    return summary
+
+
+def _write_charts(data: TimingData, laps: DataFrame, totals: DataFrame, top: int, write: Writer) -> DataFrame:
+    (ranking,) = write({"fastest_drivers": pace.fastest_drivers(totals, top)}).values()
+    marked = pace.mark_outliers(laps)
+    charts = {
+        "driver_trace": pace.lap_trace(pace.laps_of_fastest(laps, ranking), data["fcyphases"]),
+        "fastest_driver_laps": pace.fastest_driver_laps(laps, ranking),
+        "lap_time_distribution": pace.lap_time_distribution(marked),
+        "lap_time_outliers": pace.lap_time_outliers(marked),
+    }
+    outliers = write(charts)["lap_time_outliers"]
+    (summary,) = write({"race_summary": _summary(data, totals, ranking, outliers)}).values()
+    return summary
 
 
 def _summary(data: TimingData, totals: DataFrame, ranking: DataFrame, outliers: DataFrame) -> DataFrame:

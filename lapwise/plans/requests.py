@@ -1,24 +1,29 @@
 """Run the race analysis or the tyre-wear job for what users ask: a season, a location pattern and a driver.
 
 A table of requests reports a ``status`` for each and carries on. A single request raises instead. Either way,
-only the laps of the chosen races are read.
+only the laps of the chosen races are read. Results go to a :mod:`~lapwise.sources.result_store`, so any number of runs
+can share a folder: each replaces its own races and drives and no others.
 """
 
 import logging
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.dataset import TimingData
 from lapwise.errors import EmptySelectionError
 from lapwise.functions.lines import DEFAULT_PIT_LOSS_S
-from lapwise.keys import DRIVE
-from lapwise.operators.laps import driver_laps
+from lapwise.keys import DRIVE, LAP_ORDER
+from lapwise.operators import pace
+from lapwise.operators.laps import driver_details, driver_laps
 from lapwise.operators.races import pick_race
-from lapwise.plans.race_analysis import write_analysis
-from lapwise.plans.tyre_backtest import write_backtest
+from lapwise.plans.race_analysis import add_analysis
+from lapwise.plans.tyre_backtest import add_backtest
+from lapwise.session import run_together
+from lapwise.sources import files, lap_csv
 from lapwise.sources.constants import constant_rows
-from lapwise.sources.parquet import table_path
+from lapwise.sources.result_store import read_results, replace_results
 from lapwise.sources.schemas import SCHEMAS
 from lapwise.sources.workspace import materialize
 
@@ -36,8 +41,8 @@ def analyse_requests(data: TimingData, requests: DataFrame, output: str) -> Data
     A request that cannot be served gets one row with ``pace_rank`` 0.
     """
     picks = _pick_races(data, requests).drop("driver_code")
-    write_analysis(data.only_races(picks), output)
-    ranking = data.spark.read.parquet(table_path(output, "fastest_drivers"))
+    add_analysis(data, picks, output)
+    ranking = read_results(data.spark, output, "fastest_drivers")
     status = F.when(F.isnull("race_id"), "no_races").when(F.isnull("pace_rank"), "no_laps").otherwise("ok")
     return picks.join(ranking, "race_id", "left").select(
         "request_id",
@@ -53,9 +58,7 @@ def backtest_requests(
     """Backtest the drive that each request picks, and report the error. Drivers who share a code stay apart."""
     picks = _pick_races(data, requests)
     laps = data.only_races(picks).clean_laps
-    drives = materialize(laps.select(*DRIVE, "driver_code").distinct())
-    wanted = drives.join(picks, ["race_id", "driver_code"], "left_semi")
-    totals = write_backtest(laps.join(wanted, DRIVE, "left_semi"), data["races"], output, default_pit_loss_s)
+    totals = _backtest_picks(data, picks, output, default_pit_loss_s)
     status = (
         F.when(F.isnull("race_id"), "no_races")
         .when(F.isnull("has_laps"), "no_laps")
@@ -63,7 +66,7 @@ def backtest_requests(
         .otherwise("ok")
     )
     return (
-        picks.join(drives.select("race_id", F.lit(True).alias("has_laps")).distinct(), "race_id", "left")
+        picks.join(laps.select("race_id", F.lit(True).alias("has_laps")).distinct(), "race_id", "left")
         .join(totals, ["race_id", "driver_code"], "left")
         .select(
             *("request_id", "driver_id", status.alias("status"), "race_id", "matched"),
@@ -72,6 +75,61 @@ def backtest_requests(
     )
 
 
+def trace_requests(data: TimingData, requests: DataFrame, output: str) -> DataFrame:
+    """Trace the drives that each request picks, into the table ``requested_traces``, and return each request's laps.
+
+    A request without a code means the race's fastest driver. One that finds no laps is warned of and gives no rows.
+    """
+    picks = _pick_races(data, requests)
+    chosen = data.only_races(picks)
+    fastest = pace.fastest_drivers(chosen.driver_totals, top=1).select(*DRIVE)
+    unnamed = picks.where(F.isnull("driver_code")).join(fastest, "race_id")
+    wanted = materialize(_named_drives(data, picks).unionByName(unnamed).select("request_id", "matched", *DRIVE))
+    drives = wanted.select(*DRIVE).distinct()
+    traces = pace.lap_trace(chosen.clean_laps.join(drives, DRIVE, "left_semi"), data["fcyphases"])
+    (stored,) = replace_results({"requested_traces": traces}, output, drives).values()
+    report = wanted.join(stored, DRIVE).select(
+        "request_id", "race_id", "matched", "driver_id", "driver_code", *LAP_ORDER, "lap_time_s", "is_pit", "fcy_types"
+    )
+    unserved = picks.join(report, "request_id", "left_anti").select("request_id", "driver_code", "season")
+    _warn_of_each(unserved, "request %s: no laps were found for the driver %r in the chosen race of %s")
+    return report
+
+
+def serve_requests(
+    data: TimingData, requests: DataFrame, output: str, default_pit_loss_s: float = DEFAULT_PIT_LOSS_S
+) -> None:
+    """Analyse the race and backtest the drive that each request picks. See :func:`stored_results` for the outcome."""
+    picks = _pick_races(data, requests)
+    backtests = partial(_backtest_picks, data, picks, output, default_pit_loss_s)
+    run_together(partial(add_analysis, data, picks, output), backtests)
+
+
+def stored_results(spark: SparkSession, output: str) -> DataFrame:
+    """For each race that has been analysed into a folder, how much the folder holds about it."""
+    stored = partial(read_results, spark, output)
+    counted = {
+        "exported_laps": lap_csv.read_laps(spark, files.join(output, lap_csv.EXPORT_FOLDER)),
+        "preview_laps": stored("lap_preview"),
+        "trace_laps": stored("driver_trace"),
+        "drives": stored("backtest_totals"),
+        "stints": stored("stint_models"),
+        "compared_laps": stored("actual_vs_predicted"),
+    }
+    races = stored("race_summary").select("race_id", "race_tag", "fastest_driver_id")
+    for name, rows in counted.items():
+        races = races.join(rows.groupBy("race_id").agg(F.count("*").alias(name)), "race_id", "left")
+    return races.fillna(0, list(counted)).select(
+        *("race_id", "race_tag", "exported_laps", "preview_laps", "trace_laps"),
+        *("fastest_driver_id", "drives", "stints", "compared_laps"),
+    )
+
+
+def one_request(spark: SparkSession, season: int, location_like: str | None, driver_code: str | None) -> DataFrame:
+    """A table of requests with a single row."""
+    return constant_rows(spark, [(1, season, location_like, driver_code)], SCHEMAS["race_requests"])
+
+
 def analyse_race(
     data: TimingData, output: str, season: int = DEFAULT_SEASON, location_like: str | None = DEFAULT_LOCATION
 ) -> DataFrame:
@@ -96,7 +154,7 @@ def _servable_request(
     data: TimingData, season: int, location_like: str | None, driver_code: str | None = None
 ) -> DataFrame:
     """A table of one request, checked up front so that a mistyped one leaves earlier output alone."""
-    request = constant_rows(data.spark, [(1, season, location_like, driver_code)], SCHEMAS["race_requests"])
+    request = one_request(data.spark, season, location_like, driver_code)
     race_id = pick_race(request, data["races"]).first().race_id
     if race_id is None:
         raise EmptySelectionError(f"season {season} has no races")
@@ -111,12 +169,25 @@ def _servable_request(
 def _pick_races(data: TimingData, requests: DataFrame) -> DataFrame:
     picks = materialize(pick_race(requests, data["races"]))
     fell_back = ~F.col("matched") & (F.col("location_like") != "") & F.col("race_id").isNotNull()
-    fallbacks = picks.where(fell_back).orderBy("request_id").take(_WARNINGS_SHOWN + 1)
-    for pick in fallbacks[:_WARNINGS_SHOWN]:
-        logger.warning(
-            "request %s: no race of %s matches %r, so the season's first race is used",
-            *(pick.request_id, pick.season, pick.location_like),
-        )
-    if len(fallbacks) > _WARNINGS_SHOWN:
-        logger.warning("more patterns match nothing; see the report's 'matched' column")
+    fallbacks = picks.where(fell_back).select("request_id", "season", "location_like")
+    _warn_of_each(fallbacks, "request %s: no race of %s matches %r, so the season's first race is used")
     return picks
+
+
+def _named_drives(data: TimingData, picks: DataFrame) -> DataFrame:
+    """Each pick with the ``driver_id`` of everyone who has its code, whether or not they have laps in its race."""
+    return picks.dropna(subset="race_id").join(driver_details(data["drivers"]).drop("driver_name"), "driver_code")
+
+
+def _backtest_picks(data: TimingData, picks: DataFrame, output: str, default_pit_loss_s: float) -> DataFrame:
+    drives = materialize(_named_drives(data, picks).select(*DRIVE).distinct())
+    return add_backtest(data.only_races(drives).clean_laps, data["races"], drives, output, default_pit_loss_s)
+
+
+def _warn_of_each(requests: DataFrame, message: str) -> None:
+    """Log the message with the columns of each of the first few requests."""
+    first = requests.orderBy("request_id").take(_WARNINGS_SHOWN + 1)
+    for request in first[:_WARNINGS_SHOWN]:
+        logger.warning(message, *request)
+    if len(first) > _WARNINGS_SHOWN:
+        logger.warning("the same goes for further requests")

@@ -1,12 +1,15 @@
 """The tyre-wear job: cut stints, fit a line to each, replay the lines and compare with the real race."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwise.dataset import TimingData
 from lapwise.functions.lines import DEFAULT_PIT_LOSS_S
-from lapwise.keys import LAP_ORDER, STINT
+from lapwise.keys import DRIVE, LAP_ORDER, STINT
 from lapwise.operators import backtest, stints
-from lapwise.sources.parquet import write_tables
+from lapwise.sources.parquet import Writer, write_tables
+from lapwise.sources.result_store import replace_results
 from lapwise.sources.workspace import cached
 
 _LAP_COLUMNS = (
@@ -33,6 +36,21 @@ def write_backtest(
     ``output`` gets the tables ``stint_summary``, ``stint_models``, ``actual_vs_predicted`` and
     ``backtest_totals``, which a rerun replaces. The laps are shuffled and segmented once for all four.
     """
+    return _backtest(clean_laps, races, default_pit_loss_s, partial(write_tables, folder=output))
+
+
+def add_backtest(
+    clean_laps: DataFrame, races: DataFrame, drives: DataFrame, output: str, default_pit_loss_s: float
+) -> DataFrame:
+    """Like :func:`write_backtest` for some ``drives``, leaving other drives' results alone.
+
+    The tables are those of a :mod:`~lapwise.sources.result_store`.
+    """
+    write = partial(replace_results, folder=output, scope=drives.select(*DRIVE))
+    return _backtest(clean_laps.join(drives, DRIVE, "left_semi"), races, default_pit_loss_s, write)
+
+
+def _backtest(clean_laps: DataFrame, races: DataFrame, default_pit_loss_s: float, write: Writer) -> DataFrame:
     indexed = stints.index_pace_laps(stints.number_stints(stints.estimate_pit_losses(clean_laps)))
     with cached(indexed.select(*_LAP_COLUMNS)) as laps, cached(stints.fit_stints(laps, default_pit_loss_s)) as fitted:
         # Fill the caches first, or the four writes would race to compute them.
@@ -43,4 +61,4 @@ def write_backtest(
             "actual_vs_predicted": backtest.actual_vs_predicted(laps, default_pit_loss_s),
             "backtest_totals": backtest.backtest_totals(fitted),
         }
-        return write_tables(tables, output)["backtest_totals"]
+        return write(tables)["backtest_totals"]

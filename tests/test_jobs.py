@@ -15,6 +15,7 @@ from lapwise.plans.backfill import SeasonBackfill
 from lapwise.queries.jobs import refresh_amended_races
 from lapwise.sources import files, lap_csv
 from lapwise.sources.keyed_table import KeyedTable
+from lapwise.sources.result_store import read_results
 from lapwise.sources.schemas import SCHEMAS
 from tests.support import arrow_table, assert_same, drive, expected, rows_of, table, timing_data, write_folder
 
@@ -77,14 +78,14 @@ def test_a_missing_table_is_named_before_anything_is_written(spark, odd_folder,
 def test_one_request_analyses_only_its_race(spark, two_races, tmp_path, caplog):
     report = requests.analyse_race(two_races, tmp_path)
     assert rows_of(report, "race_id", "pace_rank", "driver_id") == [(2, 1, 1), (2, 2, 2)]
-    assert rows_of(written(spark, tmp_path, "race_summary"), "race_tag") == [("Velmora_Marina_2019",)]
+    assert rows_of(read_results(spark, tmp_path, "race_summary"), "race_tag") == [("Velmora_Marina_2019",)]
     assert "matches" not in caplog.text
 
 
 def test_one_request_backtests_only_its_drive_and_warns_of_an_unmatched_pattern(spark, two_races, tmp_path, caplog):
     report = requests.backtest_driver(two_races, tmp_path, 2019, "%Nowhere%", "D2")
     assert rows_of(report, "race_id", "driver_id", "matched", "diff_s") == [(1, 2, False, 22.0)]
-    assert set(rows_of(written(spark, tmp_path, "stint_models"), "race_id", "driver_id")) == {(1, 2)}
+    assert set(rows_of(read_results(spark, tmp_path, "stint_models"), "race_id", "driver_id")) == {(1, 2)}
     assert "no race of 2019 matches '%Nowhere%'" in caplog.text
 
 
@@ -98,6 +99,30 @@ def test_one_request_that_cannot_be_served_fails_clearly(two_races, tmp_path, se
     assert not (tmp_path / "out").exists()
 
 
+def test_a_rerun_clears_its_own_race_and_drive_when_their_laps_are_gone_and_no_others(spark, two_races, tmp_path):
+    first, second = (requests.one_request(spark, 2019, place, "D1") for place in ("Dun%", "Vel%"))
+    requests.serve_requests(two_races, first.union(second), tmp_path)
+    requests.serve_requests(two_races.with_tables(laps=two_races["laps"].where("race_id = 2")), first, tmp_path)
+    assert rows_of(requests.stored_results(spark, tmp_path)) == [(2, "Velmora_Marina_2019", 4, 4, 2, 1, 1, 2, 2)]
+    assert rows_of(read_results(spark, tmp_path, "backtest_totals"), "race_id", "driver_id") == [(2, 1)]
+    assert lap_csv.read_laps(spark, tmp_path / lap_csv.EXPORT_FOLDER).count() == 4
+
+
+def test_a_trace_without_laps_is_reported_and_keeps_earlier_traces(spark, two_races, tmp_path, caplog):
+    for code, laps in [(None, 2), ("nobody", 0)]:
+        request = requests.one_request(spark, 2019, "%", code)
+        assert requests.trace_requests(two_races, request, tmp_path).count() == laps
+    assert caplog.messages == ["request 1: no laps were found for the driver 'nobody' in the chosen race of 2019"]
+    assert read_results(spark, tmp_path, "requested_traces").count() == 2
+
+
+def test_exporting_a_race_that_has_no_clean_laps_any_more_empties_it(two_races, tmp_path):
+    race_analysis.export_clean_laps(two_races, tmp_path)
+    spoilt = two_races["laps"].where("race_id = 1").withColumn("laptime", F.lit(None).cast("string"))
+    exported = race_analysis.export_clean_laps(two_races.with_tables(laps=spoilt), tmp_path)
+    assert rows_of(exported.groupBy("race_id").count()) == [(2, 4)]
+
+
 def test_preparing_a_race_again_replaces_only_that_race(spark, odd_folder, tmp_path):
     data = TimingData(spark, odd_folder)
     first = lap_archive.prepare_archive(data, tmp_path)
