@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwise.dataset import TimingData
-from lapwise.operators import stints, strategy, wear, yellows
+from lapwise.operators import repairs, stints, strategy, wear, yellows
 
 
 def compound_degradation(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,3 +59,8 @@ def team_pit_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Rank each season's pit crews by stop time, corrected for the length of each pit lane."""
     data = TimingData(spark, folder)
     return strategy.team_pit_ranking(data.clean_laps, data["starterfields"])
+
+
+def unrecorded_pit_stops(spark: SparkSession, folder: str) -> DataFrame:
+    """Find the tyre changes whose stop has no duration, and estimate it from the laps in and out."""
+    return repairs.unrecorded_pit_stops(TimingData(spark, folder).tagged_laps)
