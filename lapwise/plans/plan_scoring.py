@@ -1,13 +1,24 @@
-"""Score the strategists' hand-written race plans."""
+"""Score the strategists' hand-written race plans, and recommend plans from earlier seasons."""
 
 from pyspark.sql import DataFrame
 
 from lapwise.dataset import TimingData
+from lapwise.functions.lines import DEFAULT_PIT_LOSS_S
 from lapwise.keys import PLAN
+from lapwise.models import race_plans
 from lapwise.operators.scoring import predict_laps
 from lapwise.sources.parquet import write_table
+from lapwise.sources.workspace import materialize
 
 
 def score_plans(data: TimingData, output: str) -> DataFrame:
     """Write every plan's lap times and running race time as the table ``predicted_laps``, and return it."""
     return write_table(predict_laps(data["stint_plans"], PLAN), output, "predicted_laps")
+
+
+def recommend_plans(data: TimingData, output: str, pit_loss_s: float = DEFAULT_PIT_LOSS_S) -> DataFrame:
+    """Write each race's ``tyre_models`` and ``recommended_stints``, and return the plans with their cost."""
+    models = write_table(race_plans.tyre_models(data.indexed_laps, data["races"]), output, "tyre_models")
+    plans = materialize(race_plans.fastest_plans(models, pit_loss_s))
+    write_table(race_plans.planned_stints(plans), output, "recommended_stints")
+    return plans
