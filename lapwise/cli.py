@@ -9,14 +9,27 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from lapwise.dataset import TimingData
-from lapwise.errors import LapwiseError
+from lapwise.errors import LapwiseError, MissingInputError
 from lapwise.functions.lines import DEFAULT_PIT_LOSS_S
-from lapwise.plans import ingest, lap_archive, plan_scoring, quarantine, race_analysis, requests, tyre_backtest
+from lapwise.plans import (
+    ingest,
+    lap_archive,
+    plan_scoring,
+    quarantine,
+    race_analysis,
+    repairs,
+    requests,
+    season_close,
+    tyre_backtest,
+)
 from lapwise.plans.amendments import LapStore, ModelStore
 from lapwise.plans.backfill import SeasonBackfill
 from lapwise.queries import catalogue
 from lapwise.queries.race_pace import driver_trace
 from lapwise.session import build_session
+from lapwise.sources import files
+from lapwise.sources.constants import constant_rows
+from lapwise.sources.keyed_table import KeyedTable
 from lapwise.sources.parquet import require_table, write_table
 from lapwise.streaming import views
 from lapwise.streaming.job import LiveJob, read_feed
@@ -39,7 +52,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s: %(message)s")
     try:
-        args.run(spark or build_session(args.master), args).show(args.show, truncate=40)
+        args.run(spark or build_session(args.master), args).show(args.show, truncate=args.width)
     except LapwiseError as error:
         print(f"lapwise: {error}", file=sys.stderr)
         return 1
@@ -85,9 +98,27 @@ def _backtest_requests(spark: SparkSession, args: Arguments) -> DataFrame:
     return requests.backtest_requests(data, data["race_requests"], args.output, args.pit_loss).orderBy("request_id")
 
 
+def _serve(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Analyse and backtest what the table race_requests asks for, or one request, adding to earlier results."""
+    data = TimingData(spark, args.source)
+    is_single = args.season is not None
+    asked = requests.one_request(spark, args.season, args.location, args.code) if is_single else data["race_requests"]
+    requests.serve_requests(data, asked, args.output, args.pit_loss)
+    return requests.stored_results(spark, args.output).orderBy("race_id")
+
+
 def _trace(spark: SparkSession, args: Arguments) -> DataFrame:
-    """Write one driver's lap trace in every race, by default that of each race's fastest."""
-    return write_table(driver_trace(spark, args.source, args.code), args.output, "driver_trace")
+    """Write a driver's lap trace, by default the fastest's, in one race or, without a season or location, in all."""
+    if args.season is None and args.location is None:
+        return write_table(driver_trace(spark, args.source, args.code), args.output, "driver_trace")
+    request = requests.one_request(spark, args.season or requests.DEFAULT_SEASON, args.location, args.code)
+    return requests.trace_requests(TimingData(spark, args.source), request, args.output).orderBy("driver_id", "lap")
+
+
+def _trace_requests(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write the lap traces that the table race_requests asks for."""
+    data = TimingData(spark, args.source)
+    return requests.trace_requests(data, data["race_requests"], args.output).orderBy("request_id", "driver_id", "lap")
 
 
 def _export(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -100,6 +131,23 @@ def _score_plans(spark: SparkSession, args: Arguments) -> DataFrame:
     return plan_scoring.score_plans(TimingData(spark, args.source), args.output)
 
 
+def _recommend(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Recommend each race's fastest tyre strategy from earlier seasons at its circuit."""
+    return plan_scoring.recommend_plans(TimingData(spark, args.source), args.output, args.pit_loss)
+
+
+def _close_races(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a copy of the timing database that includes the finished races of the table lap_feed."""
+    live = TimingData(spark, args.feed or args.source)
+    tables = {"lap_feed": live["lap_feed"], "race_rulings": live.optional("race_rulings")}
+    return season_close.archive_finished_races(TimingData(spark, args.source, tables), args.output).where("closed")
+
+
+def _repair(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a copy of the laps with unreadable times recovered from the race times."""
+    return repairs.repair_laps(TimingData(spark, args.source), args.output)
+
+
 def _prepare_archive(spark: SparkSession, args: Arguments) -> DataFrame:
     """Turn the messages in the table lap_feed into archive laps."""
     return lap_archive.prepare_archive(TimingData(spark, args.source), args.output)
@@ -138,6 +186,17 @@ def _live(spark: SparkSession, args: Arguments) -> DataFrame:
     return job.result()
 
 
+def _compact(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Fold the changes of every keyed table in a folder, and list the data folders that are no longer read."""
+    paths = [files.join(args.folder, name) for name in files.list_names(spark, args.folder)]
+    tables = [KeyedTable.open(spark, path) for path in paths if files.is_folder(spark, files.join(path, "versions"))]
+    if not tables:
+        raise MissingInputError(f"{args.folder} holds no keyed table")
+    for table in tables:
+        table.compact()
+    return constant_rows(spark, [(path,) for table in tables for path in table.unused_folders()], "unused string")
+
+
 def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     """Run a ready-made report and write it as a table."""
     return write_table(catalogue()[args.name](spark, args.source), args.output, args.name)
@@ -147,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lapwise", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as 'local[*]'; by default that of spark-submit")
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the result to print")
+    parser.set_defaults(width=40)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     def command(name: str, run: Callable, source: str = "source", **how) -> argparse.ArgumentParser:
@@ -158,7 +218,7 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    landing = command("ingest", _ingest, "databases", nargs="+", help="SQLite files that every executor can open")
+    landing = command("ingest", _ingest, "databases", nargs="+", help="SQLite files, or folders of them")
     landing.add_argument("--lap-buckets", type=int, help="store laps by drive, which spares later jobs their shuffle")
     command("analyse", _analyse)
     one_race = command("analyse-race", _analyse_race)
@@ -170,13 +230,20 @@ def _parser() -> argparse.ArgumentParser:
         picking.add_argument("--season", type=int, default=requests.DEFAULT_SEASON)
         picking.add_argument("--location", default=requests.DEFAULT_LOCATION, help="pattern with %% and _")
     one_drive.add_argument("--code", required=True, help="the driver's initials")
-    for fitting in (all_drives, one_drive, requested_drives):
+    serving = command("serve", _serve)
+    for optional in (serving, command("trace", _trace)):
+        optional.add_argument("--season", type=int)
+        optional.add_argument("--location", help="pattern with %% and _")
+        optional.add_argument("--code", help="the driver's initials")
+    command("trace-requests", _trace_requests)
+    for fitting in (all_drives, one_drive, requested_drives, serving, command("recommend", _recommend)):
         fitting.add_argument("--pit-loss", type=float, default=DEFAULT_PIT_LOSS_S, help="seconds per unrecorded stop")
 
-    command("trace", _trace).add_argument("--code", help="the driver's initials")
     command("export", _export)
     command("score-plans", _score_plans)
     command("prepare-archive", _prepare_archive)
+    command("close-races", _close_races).add_argument("--feed", help="folder of lap_feed and race_rulings")
+    command("repair", _repair)
     command("quarantine", _quarantine)
     command("amend", _amend)
     command("backfill", _backfill).add_argument("--max-seasons", type=int, help="stop after this many")
@@ -186,6 +253,10 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--every", type=int, metavar="SECONDS", help="keep running; by default, catch up and stop")
     live.add_argument("--files-per-batch", type=int)
 
+    compaction = commands.add_parser("compact", help=_compact.__doc__, description=_compact.__doc__)
+    compaction.add_argument("folder", metavar="FOLDER", help="the output folder of a job that is not running")
+    compaction.set_defaults(run=_compact, width=0)
+
     reports = catalogue()
     query = command("query", _query)
     query.add_argument("--name", required=True, choices=reports, metavar="REPORT")

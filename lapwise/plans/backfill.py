@@ -1,6 +1,7 @@
 """Backfill the backtest table one season at a time, and carry on after a stop."""
 
 import json
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 from functools import cached_property
 
@@ -11,12 +12,11 @@ from lapwise.dataset import TimingData
 from lapwise.keys import DRIVE, LAP_ORDER
 from lapwise.operators import stints
 from lapwise.operators.backtest import backtest_totals
-from lapwise.operators.races import race_details, seasons
-from lapwise.scaling.joins import fits_in_broadcast, race_filter
+from lapwise.operators.races import seasons
 from lapwise.sources import files
 from lapwise.sources.constants import constant_rows
 from lapwise.sources.parquet import table_path
-from lapwise.sources.workspace import materialize
+from lapwise.sources.workspace import materialize, short_lived_tables
 
 Season = int | None
 
@@ -51,14 +51,27 @@ class SeasonBackfill:
     def run(self, max_seasons: int | None = None) -> list[Season]:
         """Work through the pending seasons, or the next few of them, and return those done."""
         todo = self.pending()[:max_seasons]
-        for season in todo:
-            self.write(season)
-            self.record(season)
+        with short_lived_tables(self.data.spark):
+            for season in self.write_each(todo):
+                self.record(season)
         return todo
 
-    def write(self, season: Season) -> None:
-        """Backtest one season's races into its partition."""
-        self._backtest(season).write.mode("overwrite").parquet(files.join(self.table, _partition(season)))
+    def write_each(self, todo: Sequence[Season]) -> Iterator[Season]:
+        """Backtest one season after another into its partition, and yield each as soon as it is written.
+
+        Laps do not know their season, so picking out one means reading the archive. For several, a single scan first
+        sorts their laps into a folder per season.
+        """
+        season = F.col("season")
+        is_due = season.isin([number for number in todo if number is not None]) | (season.isNull() & (None in todo))
+        laps = self.data.clean_laps.where(is_due).select(*DRIVE, *LAP_ORDER, *_MODELLED_COLUMNS, season)
+        if len(todo) > 1:
+            laps = materialize(laps, "season")
+        for number in todo:
+            indexed = stints.index_pace_laps(stints.number_stints(laps.where(season.eqNullSafe(F.lit(number)))))
+            partition = files.join(self.table, _partition(number))
+            backtest_totals(stints.fit_stints(indexed)).write.mode("overwrite").parquet(partition)
+            yield number
 
     def record(self, season: Season) -> None:
         """Note durably that a season's partition is complete."""
@@ -86,22 +99,6 @@ class SeasonBackfill:
             )
         )
 
-    def _backtest(self, season: Season) -> DataFrame:
-        """Laps do not know their season. While the races can be broadcast, the scan picks out a season's laps.
-
-        Beyond that, every season would shuffle the whole archive to find its own, so the laps are sorted into
-        one folder per season first.
-        """
-        in_season = F.col("season").eqNullSafe(F.lit(season))
-        if fits_in_broadcast(race_details(self.data["races"])):
-            return self.data.backtest_totals.transform(race_filter(race_details(self.data["races"].where(in_season))))
-        laps = stints.number_stints(self._laps_by_season.where(in_season))
-        return backtest_totals(stints.fit_stints(stints.index_pace_laps(laps)))
-
-    @cached_property
-    def _laps_by_season(self) -> DataFrame:
-        return materialize(self.data.clean_laps.select(*DRIVE, *LAP_ORDER, *_MODELLED_COLUMNS, "season"), "season")
-
 
 def _partition(season: Season) -> str:
     return f"season={_NO_SEASON if season is None else season}"

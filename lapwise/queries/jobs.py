@@ -4,11 +4,12 @@ To keep the output, call the job in :mod:`lapwise.plans` or its command with a f
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapwise.dataset import TimingData
 from lapwise.keys import STINT, STORED_LAP
 from lapwise.operators.amendments import amend
-from lapwise.plans import lap_archive, plan_scoring, quarantine, requests, tyre_backtest
+from lapwise.plans import lap_archive, plan_scoring, quarantine, repairs, requests, season_close, tyre_backtest
 from lapwise.plans import race_analysis as analysis
 from lapwise.plans.amendments import LapStore, ModelStore
 from lapwise.plans.backfill import SeasonBackfill
@@ -42,6 +43,35 @@ def requested_driver_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return requests.backtest_requests(data, data["race_requests"], new_folder(spark, "requested-backtest"))
 
 
+def requested_driver_trace(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the lap trace, with stops and yellow phases, of the drive that each request picks."""
+    data = TimingData(spark, folder)
+    return requests.trace_requests(data, data["race_requests"], new_folder(spark, "requested-traces"))
+
+
+def accumulate_race_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Serve the requests in two runs into one folder, repeat the first, and count what is stored for each race."""
+    data, output = TimingData(spark, folder), new_folder(spark, "results")
+    for run in (0, 1, 0):
+        requests.serve_requests(data, data["race_requests"].where(F.pmod("request_id", F.lit(2)) == run), output)
+    return requests.stored_results(spark, output)
+
+
+def archive_finished_races(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a copy of the timing database with the running season's finished races, and sum it up by race."""
+    return season_close.archive_finished_races(TimingData(spark, folder), new_folder(spark, "database"))
+
+
+def repair_lap_times(spark: SparkSession, folder: str) -> DataFrame:
+    """Recover unreadable and missing lap times from the stored race times."""
+    return repairs.repair_laps(TimingData(spark, folder), new_folder(spark, "repairs")).drop("old_laptime")
+
+
+def recommend_race_strategy(spark: SparkSession, folder: str) -> DataFrame:
+    """Find each race's fastest compounds and stint lengths, from earlier seasons at its circuit."""
+    return plan_scoring.recommend_plans(TimingData(spark, folder), new_folder(spark, "recommendations"))
+
+
 def prepare_lap_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Turn the feed's messages into archive laps with positions, gaps, tyre ages and yellow-phase progress."""
     return lap_archive.prepare_archive(TimingData(spark, folder), new_folder(spark, "lap-archive"))
@@ -84,9 +114,10 @@ def resume_season_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """
     data, output = TimingData(spark, folder), new_folder(spark, "backfill")
     interrupted = SeasonBackfill(data, output)
-    interrupted.run(max_seasons=len(interrupted.seasons) // 2)
-    for season in interrupted.pending()[:1]:
-        interrupted.write(season)
+    reached = interrupted.seasons[: len(interrupted.seasons) // 2 + 1]
+    for season in interrupted.write_each(reached):
+        if season != reached[-1]:
+            interrupted.record(season)
     restarted = SeasonBackfill(data, output)
     restarted.run()
     return restarted.summary()

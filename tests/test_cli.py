@@ -3,8 +3,10 @@
 import pytest
 
 from lapwise.cli import main
+from lapwise.sources import lap_csv
+from lapwise.sources.result_store import read_results
 from tests.odd_data import START
-from tests.support import drive, write_folder
+from tests.support import drive, rows_of, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -23,9 +25,12 @@ def source(tmp_path_factory) -> str:
 @pytest.mark.parametrize(
     ("arguments", "created", "shown"),
     [
-        (["backtest-driver", "--code", "ZOR", "--pit-loss", "19.5"], "stint_models.parquet", "19.5"),
+        (["backtest-driver", "--code", "ZOR", "--pit-loss", "19.5"], "stint_models", "19.5"),
         (["trace", "--code", "ZOR"], "driver_trace.parquet", "ZOR"),
         (["export"], "race=1_Velmora_Marina_2019", "Velmora Marina"),
+        (["serve", "--season", "2019", "--code", "ZOR"], "backtest_totals", "Velmora_Marina_2019"),
+        (["repair"], "repair_log.parquet", "old_laptime"),
+        (["recommend", "--pit-loss", "19.5"], "recommended_stints.parquet", "stint_laps"),
         (["amend"], "stint_models", "77.25"),
         (["live", "--view", "current-laps"], "checkpoint", "87654"),
         (["query", "--name", "race_tag"], "race_tag.parquet", "Velmora_Marina_2019"),
@@ -37,6 +42,32 @@ def test_a_command_writes_its_output_and_shows_the_result(spark, source, tmp_pat
     assert shown in capsys.readouterr().out
 
 
+@pytest.fixture(scope="module")
+def two_races(tmp_path_factory) -> str:
+    return write_folder(
+        tmp_path_factory.mktemp("two-races"),
+        laps=[*drive((90,), race_id=1), *drive((80,), race_id=2), *drive((81,), race_id=2, driver_id=2)],
+        races=[{"id": 1, "season": 2018, "location": "Dunmarrow"}, {"id": 2, "season": 2018, "location": "Yelabry"}],
+        drivers=[{"id": 1, "initials": "ZOR"}, {"id": 2, "initials": "ABE"}],
+    )
+
+
+def test_one_driver_is_traced_in_one_race(spark, two_races, tmp_path):
+    request = ["--season", "2018", "--location", "yel%", "--code", "ZOR"]
+    assert main(["trace", two_races, str(tmp_path), *request], spark) == 0
+    assert rows_of(read_results(spark, tmp_path, "requested_traces"), "race_id", "lap_time_s") == [(2, 80)]
+
+
+def test_two_races_share_a_folder_with_their_previews_also_after_compaction(spark, two_races, tmp_path, capsys):
+    for place in ("Dun%", "Yel%"):
+        assert main(["analyse-race", two_races, str(tmp_path), "--season", "2018", "--location", place], spark) == 0
+    assert main(["compact", str(tmp_path)], spark) == 0
+    assert f"{tmp_path}/lap_preview/data/" in capsys.readouterr().out
+    previews = rows_of(read_results(spark, tmp_path, "lap_preview"), "race_id", "row_no", "driver_code")
+    assert previews == [(1, 1, "ZOR"), (2, 1, "ABE"), (2, 2, "ZOR")]
+    assert lap_csv.read_laps(spark, tmp_path / lap_csv.EXPORT_FOLDER).count() == 3
+
+
 def test_a_failure_is_one_line_and_a_status(spark, source, tmp_path, capsys):
     assert main(["analyse-race", source, str(tmp_path), "--season", "1999"], spark) == 1
     assert capsys.readouterr().err == "lapwise: season 1999 has no races\n"

@@ -7,6 +7,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from lapwise.dataset import TimingData
+from lapwise.plans.backfill import SeasonBackfill
+from lapwise.plans.race_analysis import write_analysis
 from lapwise.queries import catalogue
 from lapwise.scaling.joins import join_summary
 from lapwise.sources.constants import constant_rows
@@ -96,3 +98,27 @@ def test_bucketed_laps_give_the_same_backtest_without_a_shuffle(spark, cluster_s
         totals = QUERIES["backtest"](session, folder)
         assert shuffle_keys(down_to_the_lap_scan(plan_of(totals))) == []
         assert_same(totals, expected(odd_folder, "backtest"))
+
+
+def test_laps_meet_their_yellow_phases_without_a_shuffle_by_race(cluster_spark, odd_folder, plan_of):
+    plan = plan_of(QUERIES["fcy_lap_progress"](cluster_spark, odd_folder))
+    assert shuffle_keys(down_to_the_lap_scan(plan)) == ["race_id, driver_id", "race_id, driver_id, lapno"]
+
+
+def test_nothing_is_staged_while_no_group_is_crowded(spark, odd_folder):
+    assert [path.rpartition("/")[2] for path in QUERIES["race_gaps"](spark, odd_folder).inputFiles()] == [
+        "lap_feed.parquet"
+    ]
+
+
+@pytest.mark.parametrize("job", [write_analysis, lambda data, output: SeasonBackfill(data, output).run()])
+def test_a_job_reads_each_stored_lap_once(spark, odd_folder, tmp_path, job):
+    data, reads = TimingData(spark, odd_folder), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    job(data.with_tables(laps=data["laps"].mapInArrow(counted, data["laps"].schema)), tmp_path)
+    assert reads.value == data["laps"].count()
