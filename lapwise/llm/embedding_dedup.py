@@ -24,6 +24,7 @@ from lapwise.llm.links import FINDINGS, findings, link_classes
 from lapwise.llm.vectors import directions, matrix, polar, usable_vectors
 from lapwise.scaling.components import EDGES_PER_CHUNK, star_edges
 from lapwise.scaling.joins import join_summary
+from lapwise.sources.constants import constant_rows
 from lapwise.sources.workspace import RollingTable, keeps_only_result, materialize
 
 # The most children of a node in the upper levels, and about how many of its points they are chosen from.
@@ -64,23 +65,19 @@ def near_duplicates(
 
 def _traverse(points: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
     """The findings of all levels. A node is named by the id of its centre."""
-    nodes = materialize(
-        points.agg(F.min("id").alias("node"), F.count("*").alias("size"), F.max(F.size("vector")).alias("dims"))
-    )
-    root, largest, dims = nodes.first()
-    points = points.withColumn("node", F.lit(root).cast("long"))
-    open_pairs = nodes.select(F.col("node").alias("a"), F.col("node").alias("b"))
+    root, largest, dims = points.agg(F.min("id"), F.count("*"), F.max(F.size("vector"))).first()
+    points = points.withColumns({"node": F.lit(root).cast("long"), "size": F.lit(largest).cast("long")})
+    open_pairs = constant_rows(points.sparkSession, [(root, root)], "a long, b long")
     level, found = RollingTable(), []
     while largest > cell_rows:
-        points, nodes = _split(join_summary(points, nodes.select("node", "size"), "node"), level, dims, cell_rows)
+        points, nodes = _split(points, level, dims, cell_rows)
         pairs = materialize(_child_pairs(open_pairs, nodes, chord(threshold)))
         open_pairs, linked = pairs.where(~F.col("linked")).select("a", "b"), pairs.where("linked")
         if not linked.isEmpty():
             found.append(materialize(_credit_whole_nodes(linked, points)))
             nodes = materialize(nodes.join(_ends(open_pairs), "node", "left_semi"))
+        points = join_summary(points, nodes.select("node", "size"), "node")
         largest = nodes.agg(F.max("size")).first()[0] or 0
-    if found:
-        points = join_summary(points, nodes.select("node"), "node", "left_semi")
     return reduce(DataFrame.unionByName, found, _compare_cells(points, open_pairs, dims, threshold))
 
 
