@@ -1,8 +1,17 @@
 """Small DataFrame helpers that the operators share."""
 
+import math
+from collections.abc import Callable, Iterator
+from functools import reduce
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
+MOST_PARCELS = 1024
+_REPACKED_BYTES = 8 << 20
+_MOST_TASKS = 2000
+
 
 def spare_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
@@ -18,5 +27,31 @@ def ids_and_texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame
 
 
 def in_blocks(rows: DataFrame, blocks: int, *keys: str) -> GroupedData:
-    """Group by keys with as many tasks as there are blocks, whatever the session's number of shuffle partitions."""
-    return rows.repartition(max(blocks, 1), *keys).groupBy(*keys)
+    """Group by keys with about a task per block. Beyond a few thousand, the session's shuffle partitions decide."""
+    most_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_TASKS)
+    return rows.repartition(min(blocks, most_tasks), *keys).groupBy(*keys)
+
+
+def delivered(
+    deal: Callable[[int], DataFrame], deal_again: Callable[[pa.RecordBatch, int], pa.RecordBatch], blocks: int
+) -> GroupedData:
+    """Group parcels of packed records by their ``block``, in as many shuffles as keep the parcels large.
+
+    A task that dealt its records to a million blocks would pack them one by one. So ``deal(stride)`` makes parcels for
+    the groups ``block // stride``, and ``deal_again(parcels, stride)`` repacks some of one group's for a finer stride,
+    until that is 1. No step deals to more than ``MOST_PARCELS`` groups.
+    """
+    hops = max(math.ceil(math.log(blocks, MOST_PARCELS)), 1)
+    fan_out = math.ceil(blocks ** (1 / hops))
+
+    def refine(parcels: DataFrame, stride: int) -> DataFrame:
+        def repack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                step = len(batch) * _REPACKED_BYTES // batch.nbytes + 1
+                yield from (deal_again(batch.slice(first, step), stride) for first in range(0, len(batch), step))
+
+        parts = parcels.withColumn("part", F.spark_partition_id() % (stride * fan_out))
+        return in_blocks(parts, blocks, "block", "part").applyInArrow(repack, parcels.schema)
+
+    coarsest, *finer = (fan_out**hop for hop in reversed(range(hops)))
+    return in_blocks(reduce(refine, finer, deal(coarsest)), blocks, "block")

@@ -27,14 +27,14 @@ class Entries(NamedTuple):
         """The entries at these positions, or under this mask."""
         return self._make(values[which] for values in self)
 
-    def tiles(self, keys: np.ndarray, blocks: int) -> pa.Table:
-        """Deal the entries into blocks by their keys."""
-        block = (keys % blocks).astype(np.min_scalar_type(blocks))
+    def tiles(self, keys: np.ndarray, blocks: int, stride: int) -> pa.RecordBatch:
+        """Deal the entries into blocks by their keys, with one tile for every ``stride`` blocks."""
+        block = (keys % blocks // stride).astype(np.min_scalar_type(blocks // stride))
         order = np.argsort(block, kind="stable")
         entries, block = self.take(order), block[order]
         tile_bounds, row_bounds = run_bounds(block), run_bounds(block, entries.rows)
         rows_per_tile = np.diff(np.searchsorted(row_bounds, tile_bounds))
-        return pa.table(
+        return pa.record_batch(
             {
                 "block": block[tile_bounds[:-1]].astype(np.int64),
                 "rows": binary_column(entries.rows[row_bounds[:-1]], rows_per_tile),
@@ -45,7 +45,7 @@ class Entries(NamedTuple):
         )
 
 
-def read_tiles(tiles: pa.Table, each_row_once: bool = False) -> Entries:
+def read_tiles(tiles: pa.Table | pa.RecordBatch, each_row_once: bool = False) -> Entries:
     """The entries of tiles. Where several tasks have sent the same part of a row, it can be taken only once."""
     rows, lengths = binary_values(tiles["rows"], np.int64), binary_values(tiles["lengths"], np.int32)
     grams, frequencies = binary_values(tiles["grams"], np.int64), binary_values(tiles["frequencies"], np.uint8)

@@ -16,15 +16,16 @@ last to enter a prefix.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lapwise.llm.arrays import binary_column, binary_values, list_column, positions_in, ranges, starts_of, text_chunks
-from lapwise.llm.frames import ids_and_texts, in_blocks
+from lapwise.llm.frames import delivered, ids_and_texts, in_blocks
 from lapwise.llm.incidence import TILES, Entries, is_first, overlap_counts, read_tiles
 from lapwise.llm.links import FINDINGS, findings, link_classes
 from lapwise.llm.shingles import fingerprints, shingle_sets
@@ -80,7 +81,7 @@ def similar_documents(
         .agg(F.min("id").alias("id"), F.min("size").alias("size"), F.count("*").alias("copies"))
     )
     blocks = (rows.agg(F.sum("size")).first()[0] or 0) // sizes.transposed_entries + 1
-    shared = _shared_entries(texts, words, *_hot_columns(profile, sizes), blocks)
+    shared = _shared_entries(_column_blocks(texts, words, *_hot_columns(profile, sizes), blocks), blocks)
     candidates = materialize(_candidate_rows(shared, rows, bound, blocks))
     linked = rows.join(link_classes(_multiply(candidates, bound, sizes)), "id", "left").select(
         "row",
@@ -129,31 +130,48 @@ def _hot_columns(profile: DataFrame, sizes: BlockSizes) -> tuple[np.ndarray, np.
     return hot["gram"].to_numpy(), _frequency_class(np.append(hot["uses"].to_numpy(), 1))
 
 
-def _shared_entries(
+def _column_blocks(
     texts: DataFrame, words: int, hot_grams: np.ndarray, hot_frequencies: np.ndarray, blocks: int
-) -> DataFrame:
-    """Step 1: the entries of the columns that have several, with their frequencies, as tiles of the row blocks."""
+) -> GroupedData:
+    """The tiles of each block of columns. The entries of hot columns have their frequency already, and go by row."""
+
+    def tiles(entries: Entries, stride: int) -> pa.RecordBatch:
+        return entries.tiles(np.where(entries.frequencies > 0, entries.rows, entries.grams), blocks, stride)
 
-    def by_column(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def deal(batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             grams, sizes = shingle_sets(chunk["text"], words)
             rows = fingerprints(grams, sizes)
             entries = Entries(np.repeat(rows, sizes), grams, hot_frequencies[positions_in(hot_grams, grams)])
-            entries = entries.take(np.repeat(is_first(rows), sizes))
-            keys = np.where(entries.frequencies > 0, entries.rows, entries.grams)
-            yield from entries.tiles(keys, blocks).to_batches()
+            yield tiles(entries.take(np.repeat(is_first(rows), sizes)), stride)
+
+    return delivered(
+        lambda stride: texts.mapInArrow(partial(deal, stride=stride), TILES),
+        lambda coarse, stride: tiles(read_tiles(coarse, each_row_once=True), stride),
+        blocks,
+    )
 
-    def count(tiles: pa.Table) -> pa.Table:
+
+def _shared_entries(column_blocks: GroupedData, blocks: int) -> GroupedData:
+    """Step 1: the entries of the columns that have several, with their frequencies, as the tiles of each row block."""
+
+    def count(tiles: pa.Table, stride: int) -> pa.Table:
         entries = read_tiles(tiles, each_row_once=True)
         _, column, counts = np.unique(entries.grams, return_inverse=True, return_counts=True)
         frequencies = np.where(entries.frequencies > 0, entries.frequencies, _frequency_class(counts)[column])
-        shared = entries._replace(frequencies=frequencies).take(frequencies > 0)
-        return shared.tiles(shared.rows, blocks)
+        return pa.table(by_row(entries._replace(frequencies=frequencies).take(frequencies > 0), stride))
 
-    return in_blocks(texts.mapInArrow(by_column, TILES), blocks, "block").applyInArrow(count, TILES)
+    def by_row(entries: Entries, stride: int) -> pa.RecordBatch:
+        return entries.tiles(entries.rows, blocks, stride)
+
+    return delivered(
+        lambda stride: column_blocks.applyInArrow(lambda tiles: count(tiles, stride), TILES),
+        lambda coarse, stride: by_row(read_tiles(coarse), stride),
+        blocks,
+    )
 
 
-def _candidate_rows(shared: DataFrame, rows: DataFrame, bound: Fraction, blocks: int) -> DataFrame:
+def _candidate_rows(shared: GroupedData, rows: DataFrame, bound: Fraction, blocks: int) -> DataFrame:
     """Step 2: the rows that may have a link, with their shared ``grams`` and their ``prefix``."""
 
     def gather(tiles: pa.Table, headers: pa.Table) -> pa.Table:
@@ -175,7 +193,7 @@ def _candidate_rows(shared: DataFrame, rows: DataFrame, bound: Fraction, blocks:
         )
 
     by_block = in_blocks(rows.withColumn("block", F.pmod("row", F.lit(blocks))), blocks, "block")
-    return in_blocks(shared, blocks, "block").cogroup(by_block).applyInArrow(gather, _CANDIDATES)
+    return shared.cogroup(by_block).applyInArrow(gather, _CANDIDATES)
 
 
 def _multiply(candidates: DataFrame, bound: Fraction, sizes: BlockSizes) -> DataFrame:

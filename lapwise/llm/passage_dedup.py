@@ -8,7 +8,7 @@ becomes a level itself. Hashes only route; every match is a comparison of bytes.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.llm.arrays import binary_column, ranges, run_bounds, runs, slices, text_bytes, text_chunks
-from lapwise.llm.frames import ids_and_texts, in_blocks
+from lapwise.llm.frames import delivered, ids_and_texts
 from lapwise.llm.segments import Segmenter
 from lapwise.llm.suffix_index import SuffixIndex
 from lapwise.sources.workspace import keeps_only_result, materialize
@@ -76,12 +76,16 @@ def repeated_spans(texts: DataFrame, min_bytes: int, sharding: Sharding) -> Data
     hot_anchors = _hot_anchors(texts, segmenter, sharding)
 
     def matches(turn: int) -> DataFrame:
-        def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def deal(batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
             parts = (part for batch in batches for part in segmenter.cut(batch, hot_anchors, turn, sharding.passes))
             for segments, keys in _gathered(parts, segmenter):
-                yield _parcels(segments, keys, segmenter, shards)
+                yield _parcels(_addressed(segments, keys, shards), segmenter, stride)
 
-        parcels = in_blocks(texts.mapInArrow(deal, "shard long, texts binary, places binary"), shards, "shard")
+        parcels = delivered(
+            lambda stride: texts.mapInArrow(partial(deal, stride=stride), "block long, texts binary, places binary"),
+            lambda coarse, stride: _parcels(segmenter.unpack(coarse), segmenter, stride),
+            shards,
+        )
         return materialize(
             parcels.applyInArrow(lambda shard: _match(segmenter.unpack(shard), segmenter, sharding), _SPANS)
         )
@@ -115,19 +119,25 @@ def _gathered(parts: Iterator[tuple[np.ndarray, np.ndarray]], segmenter: Segment
         yield segmenter.join(segments), np.concatenate(keys)
 
 
-def _parcels(segments: np.ndarray, keys: np.ndarray, segmenter: Segmenter, shards: int) -> pa.RecordBatch:
-    """A parcel for each shard.
+def _addressed(segments: np.ndarray, keys: np.ndarray, shards: int) -> np.ndarray:
+    """Give each segment its shard.
 
     This is also the combiner. A segment that equals one of an earlier document needs no index, so it loses its text
     and may go to any shard. A passage that a third of all documents have thus reaches its shard once per parcel.
     """
     copies = _copies(segments, keys)
     segments["repeated"][copies], segments["text"][copies] = True, 0
-    shard = (np.where(segments["repeated"], keys ^ segments["doc"], keys) % shards).astype(np.min_scalar_type(shards))
-    order = np.argsort(shard, kind="stable")
-    groups = [order[run] for run in runs(shard[order])]
+    segments["shard"] = np.where(segments["repeated"], keys ^ segments["doc"], keys) % shards
+    return segments
+
+
+def _parcels(segments: np.ndarray, segmenter: Segmenter, stride: int) -> pa.RecordBatch:
+    """A parcel for every ``stride`` shards. Segments keep their order, in which their places compress best."""
+    block = segments["shard"] // stride
+    order = np.argsort((block - block.min()).astype(np.min_scalar_type(np.ptp(block))), kind="stable")
+    groups = [order[run] for run in runs(block[order])]
     packed = segmenter.pack([segments.take(group) for group in groups])
-    return pa.record_batch({"shard": [int(shard[group[0]]) for group in groups], **packed})
+    return pa.record_batch({"block": [int(block[group[0]]) for group in groups], **packed})
 
 
 def _copies(segments: np.ndarray, keys: np.ndarray) -> np.ndarray:

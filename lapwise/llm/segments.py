@@ -27,7 +27,8 @@ class Segmenter:
     """Makes and stores the segments for windows of ``window`` bytes.
 
     A segment has the ``text`` of its ``count`` windows, padded with zeros; the ``doc`` and the ``start`` there of the
-    first; the offset of their ``anchor``; and whether it is known to be ``repeated`` from an earlier document.
+    first; the offset of their ``anchor``; whether it is known to be ``repeated`` from an earlier document; and the
+    ``shard`` that it is bound for.
     """
 
     def __init__(self, window: int):
@@ -39,7 +40,7 @@ class Segmenter:
         self.width = window + self._choices - 1
         self.mean_windows = (self._choices + 1) / 2
         place = [("doc", np.int64), ("start", np.int32), ("count", np.uint8), ("anchor", np.uint8), ("repeated", bool)]
-        self.dtype = np.dtype([("text", np.uint8, (self.width,)), *place])
+        self.dtype = np.dtype([("text", np.uint8, (self.width,)), *place, ("shard", np.int32)])
 
     def cut(
         self, batch: pa.RecordBatch, hot_anchors: np.ndarray, turn: int = 0, turns: int = 1
@@ -93,7 +94,7 @@ class Segmenter:
             "places": pa.array(map(compress, places), pa.binary()),
         }
 
-    def unpack(self, packed: pa.Table) -> np.ndarray:
+    def unpack(self, packed: pa.Table | pa.RecordBatch) -> np.ndarray:
         """All segments of the rows that :meth:`pack` made."""
         decompress, groups = zstandard.ZstdDecompressor().decompress, []
         for texts, places in zip(packed["texts"].to_pylist(), packed["places"].to_pylist()):

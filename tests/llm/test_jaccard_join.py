@@ -8,6 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
+from lapwise.llm import frames
 from lapwise.llm.incidence import overlap_counts
 from lapwise.llm.jaccard_join import BlockSizes, drop_similar_documents, similar_documents
 from tests.llm.corpus import components, frame, prose, words
@@ -53,7 +54,8 @@ def test_the_sparse_product_equals_the_dense_one(density):
 @pytest.mark.parametrize(
     ("size", "threshold", "sizes"), [(3, "0.9", TINY_BLOCKS), (5, "0.8", BlockSizes()), (1, "0.5", TINY_BLOCKS)]
 )
-def test_classes_and_link_counts_equal_those_of_all_pairs(cluster_spark, size, threshold, sizes):
+def test_classes_and_link_counts_equal_those_of_all_pairs(cluster_spark, monkeypatch, size, threshold, sizes):
+    monkeypatch.setattr(frames, "MOST_PARCELS", 2)
     texts = odd_corpus()
     sets = {no: shingles(text, size) for no, text in texts.items()}
 

@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lapwise.llm import passage_dedup
+from lapwise.llm import frames, passage_dedup
 from lapwise.llm.passage_dedup import Sharding, remove_repeated_passages
 from lapwise.llm.suffix_index import SuffixIndex
 from tests.llm.corpus import frame, prose
@@ -62,7 +62,7 @@ def test_the_index_finds_first_occurrences_and_keeps_few_sorted_levels(text, bat
     ("window", "sharding", "hot_share"),
     [
         (50, Sharding(), 0.25),
-        (50, Sharding(shard_suffixes=40_000, batch_suffixes=500, passes=3), 0.004),
+        (50, Sharding(shard_suffixes=15_000, batch_suffixes=500, passes=3), 0.01),
         (20, Sharding(shard_suffixes=100_000, batch_suffixes=5000, passes=1), 0.001),
         (300, Sharding(passes=1), 0.25),
     ],
@@ -70,6 +70,7 @@ def test_the_index_finds_first_occurrences_and_keeps_few_sorted_levels(text, bat
 def test_removed_spans_and_kept_bytes_equal_brute_force(cluster_spark, monkeypatch, window, sharding, hot_share):
     monkeypatch.setattr(passage_dedup, "_HOT_SAMPLE_RATE", 1)
     monkeypatch.setattr(passage_dedup, "_HOT_SHARE", hot_share)
+    monkeypatch.setattr(frames, "MOST_PARCELS", 2)
     texts = odd_corpus()
     found = remove_repeated_passages(frame(cluster_spark, texts.items()), window, sharding=sharding)
     assert rows_of(found) == brute_force(texts, window)
