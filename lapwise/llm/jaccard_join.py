@@ -103,7 +103,9 @@ def drop_similar_documents(documents: DataFrame, id_col: str = "doc_id", **optio
     """
     classes = similar_documents(documents, id_col=id_col, **options)
     surplus = classes.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    return documents.join(surplus, documents[id_col] == surplus[id_col], "left_anti").distinct()
+    kept = documents.join(surplus, documents[id_col] == surplus[id_col], "left_anti")
+    # Comparing whole rows is costly, and needless if each has a class row of its own.
+    return kept if documents.count() == classes.count() else kept.distinct()
 
 
 def _frequency_class(counts: np.ndarray) -> np.ndarray:
