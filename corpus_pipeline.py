@@ -17,8 +17,8 @@ from lapwise.sources.workspace import RollingTable, short_lived_shuffles
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or that no language of the corpus's labels fits with confidence."""
-    return language_id.keep_identified(docs, language_id.train(docs))
+    """Drop the documents that have no letter, or that are not clearly in one of the corpus's languages."""
+    return language_id.keep_identified(docs, language_id.train(docs), min_score=0.8)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
