@@ -63,10 +63,18 @@ def close_battles(
     positions: DataFrame, within_s: float = BATTLE_INTERVAL_S, min_laps: int = MIN_BATTLE_LAPS
 ) -> DataFrame:
     """Runs of laps on which a driver stayed right behind the same car, from :func:`lap_positions`."""
-    cars_ahead = positions.select(
-        "race_id", "lapno", _place_behind().alias("position"), F.col("driver_id").alias("ahead_driver_id")
+    # Each lap reports to its own place and to the one behind, which takes one scan where a self-join takes two.
+    is_chaser = F.col("is_chaser")
+    roles = F.array_compact(F.array(F.lit(False), F.when(F.col("interval").between(0, within_s), True)))
+    chases = (
+        positions.withColumn("is_chaser", F.explode(roles))
+        .groupBy("race_id", "lapno", F.when(is_chaser, F.col("position")).otherwise(_place_behind()))
+        .agg(
+            *(F.max(F.when(is_chaser, F.col(name))).alias(name) for name in ("driver_id", "interval")),
+            F.max(F.when(~is_chaser, F.col("driver_id"))).alias("ahead_driver_id"),
+        )
+        .where(F.col("driver_id") != F.col("ahead_driver_id"))
     )
-    chases = positions.where(F.col("interval").between(0, within_s)).join(cars_ahead, ["race_id", "lapno", "position"])
     return (
         _number_runs(chases, _by_lap(), "ahead_driver_id", "battle_no")
         .groupBy(*DRIVE, "battle_no", "ahead_driver_id")

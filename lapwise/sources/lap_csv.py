@@ -124,7 +124,7 @@ def _outdated_folders(current: DataFrame, races: DataFrame | None, folder: str)
     exported = current if races is None else current.join(races.select("race_id").distinct(), "race_id", "full")
     logged = spark.read.schema(current.schema).parquet(files.join(folder, _FOLDER_LOG)).toDF("race_id", "old")
     changed = logged.join(exported, "race_id").where(~F.col("old").eqNullSafe(F.col(_FOLDER)))
-    names = changed.select("old", _FOLDER).distinct().collect()
+    names = changed.where(F.col("old").rlike(r"\A[\w-]+\z")).select("old", _FOLDER).distinct().collect()
     return {old: new for old, new in names if files.exists(spark, _path(folder, old))}
 
 
