@@ -1,23 +1,30 @@
 """Turn documents into token ids, in pieces that fit a training sequence."""
 
+import json
 import os
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
 from lapwise.errors import ConfigurationError
-from lapwise.llm.arrays import binary_column, ranges, starts_of, text_bytes, text_chunks
+from lapwise.llm.arrays import binary_column, ranges, starts_of, text_bytes, text_chunks, text_sizes
 from lapwise.llm.frames import ids_and_texts
 
 TOKEN = np.dtype("<u4")
-_CHUNK_BYTES = 2 << 20
-_REMEMBERED_BYTES = 16 << 20
+_CHUNK_BYTES = 4 << 20
+_REMEMBERED_BYTES = 8 << 20
 _WORDS_PER_CALL = 4096
+# How byte-level BPE splits a text before it merges bytes.
+_BYTE_LEVEL_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# Words that stay apart when strung together, in scripts whose character classes all regex engines agree on.
+_PLAIN_WORD = r"^ [\n -~\x{C0}-\x{52F}]*[!-~\x{C0}-\x{52F}]$"
+_LONGEST_PLAIN_WORD = 256
 
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
@@ -45,9 +52,11 @@ def cut_into_pieces(
     A null or empty text gives one piece that holds ``end_id`` alone. Every row is a document, even if its id is null
     or repeated. Other columns are ignored.
     """
+    encoder = WordEncoder(tokenizer)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordEncoder(tokenizer)
+        # Spark runs a task on each core already.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             ids, sizes = encoder.encode(chunk["text"])
             yield _pieces(chunk["id"], np.insert(ids, np.cumsum(sizes), end_id), sizes + 1, capacity)
@@ -64,10 +73,9 @@ class WordEncoder:
     """
 
     def __init__(self, tokenizer: Tokenizer):
-        # Spark runs a task on each core already.
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = tokenizer
         self._cuts_before_spaces = _cuts_before_spaces(tokenizer)
+        self._bulk = _BulkEncoder(tokenizer) if self._cuts_before_spaces and _has_ranks_as_ids(tokenizer) else None
         self._forget()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -88,10 +96,14 @@ class WordEncoder:
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._forget()
         at = pc.fill_null(pc.index_in(words, self._words), -1).to_numpy().copy()
-        new = words.filter(at < 0)
-        at[at < 0] = len(self._words) + np.arange(len(new))
-        answers = [self._ask(new[first : first + _WORDS_PER_CALL]) for first in range(0, len(new), _WORDS_PER_CALL)]
-        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *answers])
+        is_plain = (at < 0) & (self._bulk.accepts(words) if self._bulk else False)
+        plain, other = np.flatnonzero(is_plain), np.flatnonzero((at < 0) & ~is_plain)
+        answers = [self._bulk.encode(words.take(plain))] if len(plain) else []
+        answers += [self._ask(words.take(some)) for some in np.array_split(other, len(other) // _WORDS_PER_CALL + 1)]
+        new = np.append(plain, other)
+        at[new] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, words.take(new)])
+        self._ids = pa.concat_arrays([self._ids, *answers])
         return self._ids.take(at)
 
     def _ask(self, words: pa.StringArray) -> pa.LargeListArray:
@@ -103,6 +115,41 @@ class WordEncoder:
         self._words, self._ids = pa.array([], pa.string()), pa.array([], pa.large_list(pa.uint32()))
 
 
+class _BulkEncoder:
+    """Encodes many plain words in one call of tiktoken, which merges the same vocabulary five times as fast."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        # In a byte-level vocabulary, visible bytes stand for themselves and the others follow in order from U+0100.
+        alphabet = sorted(map(ord, ByteLevel.alphabet()))
+        to_bytes = dict(enumerate((byte for byte in range(256) if byte not in alphabet), 0x100))
+        self._added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        vocabulary = {token: number for token, number in tokenizer.get_vocab().items() if token not in self._added}
+        ranks = {token.translate(to_bytes).encode("latin-1"): number for token, number in vocabulary.items()}
+        self._engine = tiktoken.Encoding("bulk", pat_str=_BYTE_LEVEL_SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self._token_bytes = np.bincount(list(ranks.values()), list(map(len, ranks))).astype(np.int32)
+
+    def accepts(self, words: pa.StringArray) -> np.ndarray:
+        is_plain = pc.and_(pc.match_substring_regex(words, _PLAIN_WORD), text_sizes(words) <= _LONGEST_PLAIN_WORD)
+        for content in self._added:
+            is_plain = pc.and_not(is_plain, pc.match_substring(words, content))
+        return is_plain.to_numpy(zero_copy_only=False)
+
+    def encode(self, words: pa.StringArray) -> pa.LargeListArray:
+        data, offsets = text_bytes(words)
+        ids = self._engine.encode_to_numpy(data.tobytes().decode())
+        return pa.LargeListArray.from_arrays(np.searchsorted(starts_of(self._token_bytes[ids]), offsets), ids)
+
+
+def _has_ranks_as_ids(tokenizer: Tokenizer) -> bool:
+    """Whether the vocabulary is the 256 bytes followed by the results of the merges, in their order."""
+    model = json.loads(tokenizer.to_str())["model"]
+    if model["type"] != "BPE" or model["dropout"] or model["continuing_subword_prefix"] or model["end_of_word_suffix"]:
+        return False
+    numbers = sorted(model["vocab"].get(byte, -1) for byte in ByteLevel.alphabet())
+    numbers += [model["vocab"][left + right] for left, right in model["merges"]]
+    return numbers == list(range(tokenizer.get_vocab_size() - len(tokenizer.get_added_tokens_decoder())))
+
+
 def _cuts_before_spaces(tokenizer: Tokenizer) -> bool:
     """Whether no token ever reaches from a visible character into the space after it, as in byte-level BPE."""
     splitter, added = tokenizer.pre_tokenizer, tokenizer.get_added_tokens_decoder().values()
