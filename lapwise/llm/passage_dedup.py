@@ -74,6 +74,8 @@ def repeated_spans(texts: DataFrame, min_bytes: int, sharding: Sharding) -> Data
     suffixes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = suffixes // (sharding.shard_suffixes * sharding.passes) + 1
     hot_anchors = _hot_anchors(texts, segmenter, sharding)
+    # Where the combiner sends a segment depends on its neighbours, so a retried task must see them in the same order.
+    texts = texts.sortWithinPartitions("id")
 
     def matches(turn: int) -> DataFrame:
         def deal(batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
