@@ -13,6 +13,7 @@ from lapwise.operators.races import with_race
 from lapwise.operators.scoring import predicted_total
 from lapwise.operators.stints import pace_lap_index, with_stint_median
 from lapwise.scaling import quantiles
+from lapwise.sources.workspace import materialize
 
 MIN_HOLDOUT_LAPS = 6
 
@@ -78,7 +79,7 @@ def error_rollup(totals: DataFrame, races: DataFrame) -> DataFrame:
     )
     group = ["level", "season", "location"]
     summary = quantiles.summarise(
-        errors,
+        materialize(errors),
         group,
         [
             F.count("*").alias("drives"),

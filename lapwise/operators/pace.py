@@ -10,6 +10,7 @@ from lapwise.operators.races import with_race
 from lapwise.operators.yellows import green_time, laps_under_fcy, mark_green_laps
 from lapwise.scaling import quantiles, running
 from lapwise.scaling.joins import join_summary
+from lapwise.sources.workspace import materialize
 
 TOP_DRIVERS = 4
 WHISKER_REACH = 1.5
@@ -147,6 +148,7 @@ def racing_pace(green: DataFrame) -> DataFrame:
 
 def rank_racing_pace(pace: DataFrame) -> DataFrame:
     """Rank each race's whole field by :func:`racing_pace`. Equal medians share a rank."""
+    pace = materialize(pace)
     ranked = running.rank_with_tolerance(pace, ["race_id"], "driver_id", "median_lap_s", "pace_rank", SAME_RANK_S)
     return ranked.select(*pace.columns, percent_over("median_lap_s", "best").alias("behind_pct"), "pace_rank")
 
@@ -161,7 +163,7 @@ def fcy_slowdown(laps: DataFrame, races: DataFrame) -> DataFrame:
         .select("race_id", "fcy_types", "is_pit", ratio.alias("ratio"))
     )
     return quantiles.summarise(
-        with_race(ratios, races, "location"),
+        materialize(with_race(ratios, races, "location")),
         ["location", "fcy_types"],
         [
             F.count_distinct("race_id").alias("races"),

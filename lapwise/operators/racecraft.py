@@ -68,7 +68,8 @@ def close_battles(
     roles = F.array_compact(F.array(F.lit(False), F.when(F.col("interval").between(0, within_s), True)))
     chases = (
         positions.withColumn("is_chaser", F.explode(roles))
-        .groupBy("race_id", "lapno", F.when(is_chaser, F.col("position")).otherwise(_place_behind()))
+        .withColumn("position", F.when(is_chaser, F.col("position")).otherwise(_place_behind()))
+        .groupBy("race_id", "lapno", "position")
         .agg(
             *(F.max(F.when(is_chaser, F.col(name))).alias(name) for name in ("driver_id", "interval")),
             F.max(F.when(~is_chaser, F.col("driver_id"))).alias("ahead_driver_id"),

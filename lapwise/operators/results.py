@@ -39,7 +39,7 @@ def grid_slot_outcomes(starters: DataFrame, laps: DataFrame) -> DataFrame:
     start_losses = mark_green_laps(laps).groupBy(*DRIVE).agg((first_lap - F.median(green_time())).alias("start_loss_s"))
     starts = completed_starts(starters).where(F.col("gridposition") >= 1).join(start_losses, DRIVE, "left")
     return quantiles.summarise(
-        starts.select("gridposition", "resultposition", "status", "start_loss_s"),
+        materialize(starts.select("gridposition", "resultposition", "status", "start_loss_s")),
         ["gridposition"],
         [
             F.count("*").alias("starts"),
@@ -112,8 +112,9 @@ def circuit_records(laps: DataFrame, races: DataFrame) -> DataFrame:
     Takes clean laps, or just the :func:`best_laps` of each drive.
     """
     circuit, in_time = ["location"], ["date", "race_id"]
+    dated = races.dropna(subset=["location", "date"])
     visits = running.accumulate(
-        with_race(best_laps(laps, ["race_id"]), races.dropna(subset=["location", "date"]), "location", "date"),
+        materialize(with_race(best_laps(laps, ["race_id"]), dated, "location", "date")),
         circuit,
         in_time,
         before={"record_s": running.lowest("lap_time_s")},

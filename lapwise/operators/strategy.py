@@ -91,7 +91,7 @@ def circuit_pit_loss(laps: DataFrame, races: DataFrame, default_s: float = DEFAU
         .select("race_id", "loss_s", "pitstopduration")
     )
     summary = quantiles.summarise(
-        with_race(stops, races, "location"),
+        materialize(with_race(stops, races, "location")),
         ["location"],
         [F.count("*").alias("stops")],
         {"median_loss_s": ("loss_s", 0.5), "median_duration_s": ("pitstopduration", 0.5)},
@@ -113,7 +113,7 @@ def team_pit_ranking(laps: DataFrame, starters: DataFrame) -> DataFrame:
         "season", "team", (F.col("pitstopduration") - F.col("race_median_s")).alias("excess_s")
     )
     crews = quantiles.summarise(
-        excesses,
+        materialize(excesses),
         ["season", "team"],
         [F.count("*").alias("stops"), F.min("excess_s").alias("best_excess_s")],
         {"median_excess_s": ("excess_s", 0.5)},

@@ -36,12 +36,15 @@ def timed_laps(current: DataFrame) -> DataFrame:
     return with_race_time(current).where(is_timed())
 
 
-def with_gaps(timed: DataFrame) -> DataFrame:
-    """Add each lap's ``position``, its ``gap_ms`` to the leader and its ``interval_ms`` to the car ahead."""
+def with_gaps(timed: DataFrame, messages: DataFrame | None = None) -> DataFrame:
+    """Add each lap's ``position``, its ``gap_ms`` to the leader and its ``interval_ms`` to the car ahead.
+
+    The ``messages`` behind the laps are a cheaper way to tell which fields are crowded.
+    """
     time = F.col("race_time_ms")
     ahead = {"cars_ahead": running.count(), "leader_ms": running.lowest(time), "next_car_ms": running.highest(time)}
     return (
-        running.accumulate(timed, ["race_id", "lapno"], ["race_time_ms", "driver_id"], before=ahead)
+        running.accumulate(timed, ["race_id", "lapno"], ["race_time_ms", "driver_id"], before=ahead, source=messages)
         .withColumns(
             {
                 "position": F.col("cars_ahead") + 1,
@@ -53,9 +56,9 @@ def with_gaps(timed: DataFrame) -> DataFrame:
     )
 
 
-def race_gaps(timed: DataFrame) -> DataFrame:
+def race_gaps(timed: DataFrame, messages: DataFrame | None = None) -> DataFrame:
     """Race time, position, gap and interval of every timed lap."""
-    return with_gaps(timed.select(*FEED_LAP, "laptime_ms", "race_time_ms"))
+    return with_gaps(timed.select(*FEED_LAP, "laptime_ms", "race_time_ms"), messages)
 
 
 def pit_rejoin_positions(timed: DataFrame, pit_loss_s: float = DEFAULT_PIT_LOSS_S) -> DataFrame:
@@ -193,7 +196,7 @@ def archive_laps(laps: DataFrame, starters: DataFrame, phases: DataFrame) -> Dat
     )
     seconds = {"laptime": "laptime_ms", "racetime": "race_time_ms", "gap": "gap_ms", "interval": "interval_ms"}
     return (
-        with_gaps(with_tyre_age(laps, starters).where(is_timed()).drop("msg_id", "crossed_at"))
+        with_gaps(with_tyre_age(laps, starters).where(is_timed()).drop("msg_id", "crossed_at"), laps)
         .join(yellows, FEED_LAP, "left")
         .select(
             *STORED_LAP,

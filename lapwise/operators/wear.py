@@ -7,6 +7,7 @@ from lapwise.functions.lines import fit_line
 from lapwise.keys import DRIVE, STINT, along_stint, earlier, so_far, whole
 from lapwise.operators.races import with_race
 from lapwise.scaling import quantiles
+from lapwise.sources.workspace import materialize
 
 MIN_CLIFF_LAPS = 10
 # A cliff needs this many laps on either side.
@@ -23,7 +24,7 @@ def compound_degradation(stints: DataFrame, races: DataFrame) -> DataFrame:
     """How fast each compound wears at each circuit in each season, over the fitted stints given."""
     group = ["season", "location", "compound"]
     summary = quantiles.summarise(
-        with_race(stints, races, "season", "location").select(*group, "total_laps", "deg_rate"),
+        materialize(with_race(stints, races, "season", "location").select(*group, "total_laps", "deg_rate")),
         group,
         [
             F.count("*").alias("stints"),
@@ -47,7 +48,7 @@ def tyre_age_curve(green_stint_laps: DataFrame) -> DataFrame:
     )
     laps = F.sum("count")
     return quantiles.summarise(
-        losses,
+        materialize(losses),
         ["compound", "tyre_age"],
         [laps.alias("laps"), (F.sum(F.col("loss_s") * F.col("count")) / laps).alias("mean_loss_s")],
         {"median_loss_s": ("loss_s", 0.5)},

@@ -36,6 +36,8 @@ def yellow_spans(phases: DataFrame) -> DataFrame:
     return (
         fcy_phases(phases)
         .where(F.col("start_lap") <= F.col("end_lap"))
+        .groupBy("race_id", "type", "start_lap")
+        .agg(F.max("end_lap").alias("end_lap"))
         .groupBy("race_id")
         .agg(F.aggregate(spans, F.slice(spans, 1, 1), add).alias("yellow_spans"))
     )

@@ -12,6 +12,7 @@ from lapwise.keys import DRIVE
 from lapwise.operators import pace
 from lapwise.operators.laps import lap_preview, starter_grid
 from lapwise.operators.races import with_race
+from lapwise.scaling.joins import fits_in_broadcast
 from lapwise.session import run_together
 from lapwise.sources import files, lap_csv
 from lapwise.sources.parquet import Writer, write_tables
@@ -68,7 +69,9 @@ def _export_rows(data: TimingData) -> DataFrame:
 def _analyse(data: TimingData, top: int, write: Writer, export: Callable[..., None]) -> DataFrame:
     """The tables and the export all come from one copy of the clean laps, shuffled by drive once."""
     data.require(*INPUT_TABLES)
-    with cached(_export_rows(data).repartition(*DRIVE)) as laps:
+    # A ranking that is too large to broadcast can join the cache in place only if its partitions are left unmerged.
+    merged = fits_in_broadcast(data["starterfields"])
+    with cached(_export_rows(data).repartition(*DRIVE), merge_partitions=merged) as laps:
         totals = materialize(pace.driver_totals(laps))
         charts = partial(_write_charts, data, laps, totals, top, write)
         drives = with_race(totals, data["races"], "season", "location")

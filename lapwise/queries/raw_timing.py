@@ -8,7 +8,8 @@ from lapwise.operators import timing
 
 def race_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Derive race time, position, gap to the leader and interval to the car ahead from raw lap times."""
-    return timing.race_gaps(TimingData(spark, folder).timed_feed_laps)
+    data = TimingData(spark, folder)
+    return timing.race_gaps(data.timed_feed_laps, data["lap_feed"])
 
 
 def pit_rejoin_positions(spark: SparkSession, folder: str) -> DataFrame:

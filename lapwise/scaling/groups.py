@@ -20,14 +20,18 @@ def max_group_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
 
 
-def by_group_size(rows: DataFrame, group: Sequence[str], ordinary: Transform, crowded: Transform) -> DataFrame:
+def by_group_size(
+    rows: DataFrame, group: Sequence[str], ordinary: Transform, crowded: Transform, source: DataFrame | None = None
+) -> DataFrame:
     """Apply one method to the groups of bounded size and another, with the same result, to the rest.
 
     The method that spreads a group over the cluster takes more passes, so only the groups that need it get it.
-    They are found by a count that reads only the keys. Nothing is written unless there is one.
+    Nothing is written unless there is one. They are found by counting the keys of the rows, or those of a ``source``
+    that the rows were picked from. Without that, materialize rows that are costly to compute.
     """
     limit = max_group_rows(rows.sparkSession)
-    large = rows.groupBy(*group).agg(F.count("*").alias("_size")).where(F.col("_size") > limit).drop("_size")
+    sizes = (source or rows).groupBy(*group).agg(F.count("*").alias("_size"))
+    large = sizes.where(F.col("_size") > limit).drop("_size")
     if large.isEmpty():
         return ordinary(rows)
     large = materialize(large)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lapwise.keys import so_far, whole
 from lapwise.scaling import running
 from lapwise.scaling.joins import join_summary
+from lapwise.sources.workspace import materialize
 
 # A block of 2**6 places fits the bits of one BIGINT.
 _BLOCK_BITS = 6
@@ -70,7 +71,7 @@ def _across_blocks(rows: DataFrame, group: Sequence[str], old: str, new: str) ->
     )
     back, front = F.col("_back"), 1 - F.col("_back")
     counted = running.accumulate(
-        halves,
+        materialize(halves),
         [*group, "_divide"],
         [new],
         before={"_fronts_ahead": running.total(front), "_backs_ahead": running.total(back)},

@@ -54,10 +54,12 @@ def accumulate(
     order: Sequence[ColumnOrName],
     before: Mapping[str, Fold],
     overall: Mapping[str, Fold] | None = None,
+    source: DataFrame | None = None,
 ) -> DataFrame:
     """Add aggregates of the rows ``before`` each row in its group, and ``overall`` ones of the whole group.
 
-    The result is that of a window over the group. ``order`` must tell a group's rows apart.
+    The result is that of a window over the group. ``order`` must tell a group's rows apart. For ``source``, see
+    :func:`~lapwise.scaling.groups.by_group_size`.
     """
     frames = {name: (fold, earlier) for name, fold in before.items()}
     frames |= {name: (fold, whole) for name, fold in (overall or {}).items()}
@@ -86,7 +88,7 @@ def accumulate(
         joined = join_null_safe(within(sliced, _SLICE), materialize(carries), [*group, _SLICE])
         return joined.withColumns(results).drop(_SLICE, "_carried")
 
-    return by_group_size(rows, group, ordinary=within, crowded=in_slices)
+    return by_group_size(rows, group, ordinary=within, crowded=in_slices, source=source)
 
 
 def number_rows(rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], name: str) -> DataFrame:

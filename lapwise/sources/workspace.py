@@ -106,13 +106,13 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
+def cached(rows: DataFrame, merge_partitions: bool = True) -> Iterator[DataFrame]:
     """Cache rows while a block reads them several times. Lost blocks are recomputed from their lineage."""
     if rows.storageLevel.useMemory or rows.storageLevel.useDisk:
         yield rows
         return
     try:
-        yield _persist_adaptively(rows)
+        yield _persist_adaptively(rows) if merge_partitions else rows.persist()
     finally:
         rows.unpersist()
 
