@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 MOST_PARCELS = 1024
 _REPACKED_BYTES = 8 << 20
 _MOST_TASKS = 2000
+_MOST_FILTER_WORDS = 1 << 20
+_MOST_IDS_PER_WORD = 64
 
 
 def spare_name(rows: DataFrame, stem: str) -> str:
@@ -26,6 +28,27 @@ def ids_and_texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame
     return documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
 
+def without_ids(rows: DataFrame, unwanted: DataFrame, id_col: str) -> DataFrame:
+    """The rows whose id is not in the table ``unwanted``, without shuffling most of them.
+
+    A Bloom filter of bounded size is broadcast, and clears nearly all wanted rows where they lie. Only those that it
+    suspects are joined exactly. With too many ids for any filter to help, all rows are.
+    """
+    unwanted, count = unwanted.select(id_col), unwanted.count()
+    if count > _MOST_FILTER_WORDS * _MOST_IDS_PER_WORD:
+        return rows.join(unwanted, id_col, "left_anti").to(rows.schema)
+    word, bits = spare_name(rows, "word"), spare_name(rows, "bits")
+    words = min(count // 2 + 1, _MOST_FILTER_WORDS)
+    hashed = F.xxhash64(F.col(id_col).cast("long"))
+    slot, one = F.pmod(hashed, F.lit(words)), F.lit(1).cast("long")
+    first, second = (F.call_function("shiftleft", one, F.shiftright(hashed, skip).cast("int")) for skip in (48, 56))
+    mask = first.bitwiseOR(second)
+    bloom = F.broadcast(unwanted.groupBy(slot.alias(word)).agg(F.bit_or(mask).alias(bits)))
+    probed, is_suspect = rows.join(bloom, slot == F.col(word), "left"), F.col(bits).bitwiseAND(mask).eqNullSafe(mask)
+    cleared, suspects = (probed.where(side).drop(word, bits) for side in (~is_suspect, is_suspect))
+    return cleared.unionByName(suspects.join(unwanted, id_col, "left_anti"))
+
+
 def in_blocks(rows: DataFrame, blocks: int, *keys: str) -> GroupedData:
     """Group by keys with about a task per block. Beyond a few thousand, the session's shuffle partitions decide."""
     most_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_TASKS)

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lapwise.llm.arrays import binary_column, binary_values, list_column, positions_in, ranges, starts_of, text_chunks
-from lapwise.llm.frames import delivered, ids_and_texts, in_blocks
+from lapwise.llm.frames import delivered, ids_and_texts, in_blocks, without_ids
 from lapwise.llm.incidence import TILES, Entries, is_first, overlap_counts, read_tiles
 from lapwise.llm.links import FINDINGS, findings, link_classes
 from lapwise.llm.shingles import fingerprints, shingle_sets
@@ -102,8 +102,7 @@ def drop_similar_documents(documents: DataFrame, id_col: str = "doc_id", **optio
     Documents without words or without an id are in no class and stay. Of a repeated row, one stays.
     """
     classes = similar_documents(documents, id_col=id_col, **options)
-    surplus = classes.where(F.col(id_col) != F.col("component_id")).select(id_col)
-    kept = documents.join(surplus, documents[id_col] == surplus[id_col], "left_anti")
+    kept = without_ids(documents, classes.where(F.col(id_col) != F.col("component_id")), id_col)
     # Comparing whole rows is costly, and needless if each has a class row of its own.
     return kept if documents.count() == classes.count() else kept.distinct()
 

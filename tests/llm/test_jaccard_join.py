@@ -76,5 +76,13 @@ def test_one_document_of_each_class_stays_with_all_its_columns(spark):
     assert kept.columns == documents.columns and rows_of(kept, "doc_id") == [(None,), (2,), (4,), (5,)]
 
 
+@pytest.mark.parametrize("filter_words", [1, 8, 1 << 20])
+def test_exactly_the_unwanted_ids_go_however_full_the_filter_is(cluster_spark, monkeypatch, filter_words):
+    monkeypatch.setattr(frames, "_MOST_FILTER_WORDS", filter_words)
+    documents = frame(cluster_spark, [(no, "") for no in (None, *range(-500, 500))])
+    kept = frames.without_ids(documents, documents.where("doc_id % 3 = 0"), "doc_id")
+    assert rows_of(kept, "doc_id") == [(None,), *((no,) for no in range(-500, 500) if no % 3)]
+
+
 def test_no_documents_give_no_rows(spark):
     assert similar_documents(frame(spark, [])).count() == 0
