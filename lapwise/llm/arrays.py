@@ -26,6 +26,8 @@ def text_chunks(batches: Iterator[pa.RecordBatch], limit: int) -> Iterator[pa.Re
     for batch in batches:
         for part in slices(text_sizes(batch["text"]), limit):
             yield batch[part]
+            # Arrow would keep what the chunk's work has freed, and Spark reuses the worker for tasks of other kinds.
+            pa.default_memory_pool().release_unused()
 
 
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
