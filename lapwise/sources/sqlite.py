@@ -1,18 +1,20 @@
 """Read tables from SQLite timing databases, in parallel and without JDBC.
 
-A file on a mounted file system is opened in place, read-only, and split by row-id range. A file on any other, such as
-HDFS or an object store, is fetched by Spark and opened in memory by one task, so it may have 2 GB at most.
+A file on a mounted file system is opened in place, read-only, and its tables are split into key ranges of equally many
+rows. A view has no key and no defined order, so it is not split. A file on any other file system, such as HDFS or an
+object store, is fetched by Spark and opened in memory by one task, so it may have 2 GB at most.
 
 SQLite lets any column hold any type; a value that is not of its column's declared kind becomes null, and a number in a
 text column becomes its text.
 """
 
-import math
+import pickle
 import re
 import sqlite3
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import closing
 from pathlib import Path
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -30,9 +32,7 @@ ROWS_PER_SPLIT = 100_000
 _ROWS_PER_BATCH = 10_000
 _TASKS_PER_CORE = 4
 _PROBLEMS_SHOWN = 5
-_SPLIT = pa.schema(
-    dict(path=pa.string(), table_name=pa.string(), first_row=pa.int64(), last_row=pa.int64(), problem=pa.string())
-)
+_SPLIT = pa.schema(dict(path=pa.string(), table_name=pa.string(), key_range=pa.binary(), problem=pa.string()))
 # Comparing a value with its cast converts it only if it is a well-formed number, so junk fails the test.
 _AS_DECLARED = {
     "bigint": "CASE WHEN CAST({0} AS INTEGER) = {0} THEN CAST({0} AS INTEGER) END",
@@ -41,6 +41,20 @@ _AS_DECLARED = {
 }
 
 
+class _KeyRange(NamedTuple):
+    """The rows whose ``key``, a list of columns in SQL, lies between two rows' values. No values leave an end open."""
+
+    key: str = ""
+    after: tuple = ()
+    up_to: tuple = ()
+
+    def select(self, database: sqlite3.Connection, values: str, table: str, ending: str = "") -> sqlite3.Cursor:
+        ends = [(">", self.after), ("<=", self.up_to)]
+        tests = [f"({self.key}) {sign} ({', '.join('?' * len(end))})" for sign, end in ends if end]
+        statement = f"SELECT {values} FROM [{table}] WHERE {' AND '.join(tests) or 1} {ending}"
+        return database.execute(statement, self.after + self.up_to)
+
+
 def read_database(
     spark: SparkSession,
     paths: Iterable[str],
@@ -94,44 +108,56 @@ def _sources(spark: SparkSession, paths: Iterable[str]) -> tuple[DataFrame, Data
 
 
 def _splits(source: dict, columns: dict[str, list[str]], rows_per_split: int) -> list[tuple]:
-    """A mounted file's row-id ranges for every table, or a single row that says what is wrong with a file."""
+    """A mounted file's key ranges for every table, or a single row that says what is wrong with a file."""
     path, is_mounted = source["path"], source.get("content") is None
     try:
         if is_mounted and not Path(path).is_file():
             raise LookupError("file not found")
         with closing(_connect(source)) as database:
+            for table, names in columns.items():
+                _require_columns(database, table, names)
             splits = [
-                (path, table, *bounds, None)
-                for table, names in columns.items()
-                for bounds in _row_ranges(database, table, names, rows_per_split)
+                (path, table, pickle.dumps(tuple(key_range)), None)
+                for table in columns
+                for key_range in _key_ranges(database, table, rows_per_split)
             ]
     except (LookupError, sqlite3.Error) as error:
-        return [(path, None, None, None, f"{path}: {error}")]
+        return [(path, None, None, f"{path}: {error}")]
     return splits if is_mounted else []
 
 
-def _row_ranges(database: sqlite3.Connection, table: str, names: list[str], rows_per_split: int) -> list[tuple]:
-    stored = {column[1].lower() for column in database.execute(f"PRAGMA table_info([{table}])")}
+def _require_columns(database: sqlite3.Connection, table: str, names: list[str]) -> None:
+    stored = {name.lower() for (name,) in database.execute("SELECT name FROM pragma_table_info(?)", [table])}
     if not stored:
         raise LookupError(f"table '{table}' not found")
     if absent := [name for name in names if name not in stored]:
         raise LookupError(f"table '{table}' lacks the columns {', '.join(absent)}")
-    (rows,) = database.execute(f"SELECT count(*) FROM [{table}]").fetchone()
-    if not rows:
-        return []
-    if rows <= rows_per_split or not _has_row_ids(database, table):
-        return [(None, None)]
-    first, last = (database.execute(f"SELECT {end}(rowid) FROM [{table}]").fetchone()[0] for end in ("min", "max"))
-    step = (last - first) // math.ceil(rows / rows_per_split) + 1
-    return [(start, min(start + step - 1, last)) for start in range(first, last + 1, step)]
-
-
-def _has_row_ids(database: sqlite3.Connection, table: str) -> bool:
-    """Views and WITHOUT ROWID tables have none, and are read by one task per file."""
+
+
+def _key_ranges(database: sqlite3.Connection, table: str, rows_per_split: int) -> Iterator[_KeyRange]:
+    """Step through the stored keys, so that gaps between them do not make the ranges uneven."""
+    rest = _KeyRange(key := _storage_key(database, table))
+    last_of_split = f"ORDER BY {key} LIMIT 1 OFFSET {rows_per_split - 1:d}"
+    while key and (end := rest.select(database, key, table, last_of_split).fetchone()):
+        yield rest._replace(up_to=end)
+        rest = rest._replace(after=end)
+    if rest.select(database, "1", table, "LIMIT 1").fetchone():
+        yield rest
+
+
+def _storage_key(database: sqlite3.Connection, table: str) -> str:
+    """The columns in whose order the rows are stored, which are never null: the row id, or else the primary key."""
+    columns = database.execute("SELECT lower(name), pk FROM pragma_table_xinfo(?) ORDER BY pk", [table]).fetchall()
+    # A column of the same name hides a spelling of the row id.
+    spellings = [name for name in ("rowid", "_rowid_", "oid") if name not in dict(columns)]
+    is_view = "SELECT 1 FROM sqlite_master WHERE type = 'view' AND name = ? COLLATE NOCASE"
+    if not spellings or database.execute(is_view, [table]).fetchone():
+        return ""
     try:
-        return database.execute(f"SELECT rowid FROM [{table}] LIMIT 1").fetchone()[0] is not None
+        database.execute(f"SELECT {spellings[0]} FROM [{table}] LIMIT 0")
     except sqlite3.OperationalError:
-        return False
+        return ", ".join('"{}"'.format(name.replace('"', '""')) for name, place in columns if place)
+    return spellings[0]
 
 
 def _read_splits(splits: DataFrame, table: str) -> DataFrame:
@@ -141,9 +167,9 @@ def _read_splits(splits: DataFrame, table: str) -> DataFrame:
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in (split for batch in batches for split in batch.to_pylist()):
-            in_range = "" if split["first_row"] is None else "WHERE rowid BETWEEN :first_row AND :last_row"
+            key_range = _KeyRange(*pickle.loads(split["key_range"])) if split["key_range"] else _KeyRange()
             with closing(_connect(split)) as database:
-                cursor = database.execute(f"SELECT {values} FROM [{table}] {in_range}", split)
+                cursor = key_range.select(database, values, table)
                 while rows := cursor.fetchmany(_ROWS_PER_BATCH):
                     yield _record_batch(rows, arrow_schema)
 

@@ -79,6 +79,27 @@ def test_a_table_is_read_whole_from_many_splits(spark, tmp_path, layout):
     assert rows_of(drivers, "id") == [(number,) for number in ids]
 
 
+@pytest.mark.parametrize(
+    ("layout", "sizes"),
+    [
+        ("TABLE drivers (id INTEGER PRIMARY KEY, name)", [7, 7, 7, 2]),
+        ("TABLE drivers (id, name, rowid)", [7, 7, 7, 2]),
+        ("TABLE drivers (id, name, PRIMARY KEY (name, id DESC)) WITHOUT ROWID", [7, 7, 7, 2]),
+        ("VIEW drivers AS SELECT * FROM entered", [23]),
+    ],
+)
+def test_splits_are_even_whatever_the_keys(layout, sizes):
+    ids = [-(2**63), *range(21), 2**63 - 1]
+    with closing(sqlite3.connect(":memory:")) as database:
+        database.executescript(f"CREATE TABLE entered (id, name); CREATE {layout}")
+        insert = f"INSERT INTO {'entered' if layout.startswith('VIEW') else 'drivers'} (id, name) VALUES (?, ?)"
+        database.executemany(insert, [(no, [1.5, "a\0b", b"\xff"][no % 3]) for no in ids])
+        key_ranges = sqlite._key_ranges(database, "drivers", 7)
+        splits = [key_range.select(database, "id", "drivers").fetchall() for key_range in key_ranges]
+    assert list(map(len, splits)) == sizes
+    assert sorted(no for split in splits for (no,) in split) == ids
+
+
 def test_loosely_typed_values_take_their_declared_type_or_become_null(spark, tmp_path):
     laps = [
         {"race_id": "12", "lapno": 1.0, "driver_id": "12x", "laptime": 91.5, "tireage": 3, "gap": "1.5", "interval": 2},
