@@ -103,26 +103,37 @@ def _count_teammates(entries: DataFrame, max_ordinary: int) -> DataFrame:
     if outsize.isEmpty():
         return pairs.groupBy("driver_id").agg(F.count("*").alias("teammates"))
 
-    members = outsize.groupBy("driver_id").agg(F.sort_array(F.collect_list(F.struct(*LINE_UP))).alias("cohort"))
-    seats = members.groupBy("cohort").count().select("cohort", "count", F.explode("cohort").alias("line_up"))
-    reach = (
-        seats.drop("count")
-        .join(seats.withColumnRenamed("cohort", "other"), "line_up")
-        .select("cohort", "other", "count")
-        .distinct()
-        .groupBy("cohort")
-        .agg((F.sum("count") - 1).alias("teammates"))
+    members = materialize(_cohorts(outsize))
+    leaders = members.where(F.col("driver_id") == F.col("cohort")).drop("cohort")
+    seats = materialize(outsize.select(*LINE_UP, "driver_id").join(leaders, "driver_id"))
+    met = materialize(teammate_pairs(seats, "cohort_size", tile=max_ordinary).select("a", "b").distinct())
+    neighbours = met.union(met.select("b", "a")).select(
+        F.col("a.driver_id").alias("cohort"), F.col("b.driver_id").alias("other"), "b.cohort_size"
+    )
+    reach = neighbours.groupBy("cohort").agg(F.sum("cohort_size").alias("reach"))
+    in_outsize = join_summary(members, reach, "cohort", "left").select(
+        "driver_id", (F.col("cohort_size") - 1 + F.coalesce("reach", F.lit(0))).alias("teammates")
     )
+    # A driver of no outsize line-up is a cohort of their own.
+    cohort_of = members.select("driver_id", "cohort")
     elsewhere = (
-        pairs.join(members, "driver_id", "left")
-        .join(members.toDF("mate_id", "other"), "mate_id", "left")
-        .where(~F.coalesce(F.arrays_overlap("cohort", "other"), F.lit(False)))
+        pairs.join(cohort_of, "driver_id", "left")
+        .join(cohort_of.toDF("mate_id", "other"), "mate_id", "left")
+        .withColumns({"cohort": F.coalesce("cohort", "driver_id"), "other": F.coalesce("other", "mate_id")})
+        .where(F.col("cohort") != F.col("other"))
+        .join(neighbours, ["cohort", "other"], "left_anti")
         .select("driver_id", F.lit(1).alias("teammates"))
     )
-    return (
-        members.join(reach, "cohort")
-        .select("driver_id", "teammates")
-        .unionByName(elsewhere)
-        .groupBy("driver_id")
-        .agg(F.sum("teammates").alias("teammates"))
-    )
+    return in_outsize.unionByName(elsewhere).groupBy("driver_id").agg(F.sum("teammates").alias("teammates"))
+
+
+def _cohorts(entries: DataFrame) -> DataFrame:
+    """Each driver's ``cohort``, named by the lowest id with the same line-ups, and its ``cohort_size``.
+
+    Sets of line-ups are compared by a 120-bit digest that adds up row by row, so that no career is gathered.
+    """
+    digest = F.sha2(F.concat_ws(":", *LINE_UP), 256)
+    halves = (F.bit_xor(F.conv(F.substring(digest, start, 15), 16, 10).cast("long")) for start in (1, 16))
+    careers = materialize(entries.groupBy("driver_id").agg(F.array(*halves).alias("career")))
+    cohorts = careers.groupBy("career").agg(F.min("driver_id").alias("cohort"), F.count("*").alias("cohort_size"))
+    return join_summary(careers, cohorts, "career").drop("career")

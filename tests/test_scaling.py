@@ -155,6 +155,14 @@ def test_outsize_line_ups_give_the_same_networks(spark, odd_folder):
     assert_same(teammates.networks(starters, max_ordinary=3), expected(odd_folder, "teammate_networks"))
 
 
+def test_a_teammate_from_several_outsize_and_ordinary_line_ups_counts_once(cluster_spark):
+    line_ups = [[1, 2, 3, 4], [3, 4, 5, 6], [4, 6, 7], [10, 11, 12], [1, 2], [1, 3], [1, 5], [7, 8], [8, 9]]
+    rows = [(race, "team", driver) for race, drivers in enumerate(line_ups) for driver in drivers]
+    starters = constant_rows(cluster_spark, rows, "race_id long, team string, driver_id long")
+    found = dict(rows_of(teammates.networks(starters, max_ordinary=2), "driver_id", "teammates"))
+    assert found == {1: 4, 2: 3, 3: 5, 4: 6, 5: 4, 6: 4, 7: 3, 8: 2, 9: 1, 10: 2, 11: 2, 12: 2}
+
+
 def test_tiled_line_ups_give_every_pair_once(cluster_spark, odd_folder):
     starters = TimingData(cluster_spark, odd_folder)["starterfields"]
     pairs = rows_of(teammates.teammate_pairs(starters, tile=2), "race_id", "team", "a.driver_id", "b.driver_id")
