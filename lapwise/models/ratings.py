@@ -60,15 +60,25 @@ def driver_race_effects(pace: DataFrame, tolerance: float = PACE_TOLERANCE) -> D
     with few races towards 1. Given the drivers, the best race effect is a plain mean, so only they are unknowns.
     """
     drives = materialize(pace.select("race_id", F.col("driver_id").alias("id"), F.log("median_lap_s").alias("pace")))
-    adjusted = F.col("pace") - F.col("value")
-    per_race = [F.avg(adjusted).alias("race_effect"), (1 - 1 / F.count("*")).alias("curvature")]
-    per_drive = [F.col("id"), (F.col("race_effect") - adjusted).alias("slope"), F.col("curvature")]
+    # What does not depend on the unknowns is summed per driver once, before the first step.
+    fields = drives.groupBy("race_id").agg(F.avg("pace").alias("field_pace"), F.count("*").alias("cars"))
+    careers = materialize(
+        join_summary(drives, fields, "race_id")
+        .groupBy("id")
+        .agg(
+            F.count("*").alias("races"),
+            F.sum(F.col("field_pace") - F.col("pace")).alias("lead"),
+            F.sum(1 - 1 / F.col("cars")).alias("curvature"),
+        )
+    )
+    own_slope = F.col("lead") + F.col("races") * F.col("value")
 
     def slopes(effects: DataFrame) -> DataFrame:
-        rated = drives.join(effects, "id")
-        return join_summary(rated, rated.groupBy("race_id").agg(*per_race), "race_id").select(*per_drive)
+        own = careers.join(effects, "id").select("id", own_slope.alias("slope"), "curvature")
+        per_race = drives.join(effects, "id").groupBy("race_id").agg((-F.avg("value")).alias("slope"))
+        from_rivals = join_summary(drives, per_race, "race_id").select("id", "slope", F.lit(0.0).alias("curvature"))
+        return own.unionByName(from_rivals)
 
-    careers = drives.groupBy("id").agg(F.count("*").alias("races"))
     return careers.join(minimise(careers, slopes, tolerance), "id").select(
         F.col("id").alias("driver_id"), "races", F.exp("value").alias("pace_factor")
     )
