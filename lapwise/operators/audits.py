@@ -13,8 +13,9 @@ from lapwise.keys import DRIVE, LAP, along_drive
 from lapwise.operators.laps import has_valid_time
 from lapwise.operators.races import with_race
 from lapwise.operators.results import completed_starts, is_retirement
-from lapwise.scaling.joins import join_per_drive, join_summary
+from lapwise.scaling.joins import fits_in_broadcast, join_lookups, join_null_safe, join_per_drive, join_summary
 from lapwise.sources.constants import constant_rows
+from lapwise.sources.workspace import materialize
 
 # Each table's foreign keys, and the table whose id each such column holds.
 FOREIGN_KEYS = {
@@ -31,20 +32,28 @@ MAX_DRIFT_S = 0.0015
 
 
 def rejected_laps(laps: DataFrame, races: DataFrame, drivers: DataFrame) -> DataFrame:
-    """The stored laps that cleaning drops, whole, each with the first ``reason`` that applies."""
+    """The stored laps that cleaning drops, whole, each with the first ``reason`` that applies.
+
+    If races or drivers are too many to broadcast, the drives that lack one are found first, from the keys alone. Those
+    are usually few enough, and then no lap is shuffled.
+    """
     known = [
         races.select(F.col("id").alias("race_id"), F.lit(True).alias("known_race")),
         drivers.select(F.col("id").alias("driver_id"), F.lit(True).alias("known_driver")),
     ]
-    reason = (
-        F.when(F.col("known_race").isNull(), "unknown_race")
-        .when(F.col("known_driver").isNull(), "unknown_driver")
-        .when(has_valid_time(), None)
+    bad_key = F.when(F.isnull("known_race"), "unknown_race").when(F.isnull("known_driver"), "unknown_driver")
+    bad_time = (
+        F.when(has_valid_time(), None)
         .when(F.col("laptime").isNull() | ~F.col("laptime").rlike(r"\S"), "missing_time")
         .when(parse_number("laptime").isNull(), "not_a_number")
         .otherwise("not_positive")
     )
-    return join_per_drive(laps, optional=known).select(*laps.columns, reason.alias("reason")).dropna(subset="reason")
+    if all(map(fits_in_broadcast, known)):
+        checked = join_per_drive(laps, optional=known).withColumn("bad_key", bad_key)
+    else:
+        drives = join_lookups(laps.select(*DRIVE).distinct(), optional=known).select(*DRIVE, bad_key.alias("bad_key"))
+        checked = join_null_safe(laps, materialize(drives.dropna(subset="bad_key").hint("rebalance")), DRIVE, "left")
+    return checked.select(*laps.columns, F.coalesce("bad_key", bad_time).alias("reason")).dropna(subset="reason")
 
 
 def foreign_key_audit(tables: Mapping[str, DataFrame]) -> DataFrame:

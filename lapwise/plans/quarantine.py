@@ -1,11 +1,15 @@
 """Keep the laps that cleaning drops, so that nothing leaves the archive unexplained."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapwise.dataset import TimingData
 from lapwise.errors import DataCheckError
+from lapwise.keys import DRIVE
 from lapwise.operators.audits import rejected_laps
+from lapwise.operators.laps import drives_with_meta, has_valid_time
 from lapwise.sources.parquet import write_table
+from lapwise.sources.workspace import cached
 
 
 def quarantine_laps(data: TimingData, output: str) -> DataFrame:
@@ -14,7 +18,15 @@ def quarantine_laps(data: TimingData, output: str) -> DataFrame:
     Raises :class:`DataCheckError` unless the written and the clean laps add up to the input.
     """
     rejected = write_table(rejected_laps(data["laps"], data["races"], data["drivers"]), output, "quarantined_laps")
-    stored, clean, dropped = data["laps"].count(), data.clean_laps.count(), rejected.count()
+    (stored, clean), dropped = _stored_and_clean(data), rejected.count()
     if clean + dropped != stored:
         raise DataCheckError(f"{clean} clean and {dropped} rejected laps do not add up to the {stored} stored")
     return rejected
+
+
+def _stored_and_clean(data: TimingData) -> tuple[int, int]:
+    """Both counts from one scan, which shuffles a row per drive."""
+    counts = data["laps"].groupBy(*DRIVE).agg(F.count("*").alias("stored"), F.count_if(has_valid_time()).alias("timed"))
+    with cached(counts) as drives:
+        known = drives_with_meta(drives, data["races"], data["drivers"])
+        return drives.agg(F.sum("stored")).first()[0] or 0, known.agg(F.sum("timed")).first()[0] or 0

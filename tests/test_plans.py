@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from lapwise.dataset import TimingData
+from lapwise.operators import audits
 from lapwise.plans.backfill import SeasonBackfill
 from lapwise.plans.race_analysis import write_analysis
 from lapwise.queries import catalogue
@@ -62,6 +63,15 @@ def test_top_rows_per_race_are_cut_before_the_shuffle(spark, odd_folder, plan_of
     assert re.search(r"WindowGroupLimit .* Partial", plan_of(QUERIES[name](spark, odd_folder)))
 
 
+def test_rejecting_laps_shuffles_none_while_their_unknown_drives_are_few(spark, odd_folder, plan_of, monkeypatch):
+    tables = TimingData(spark, odd_folder).require("laps", "races", "drivers")
+    wanted = audits.rejected_laps(**tables)
+    monkeypatch.setattr(audits, "fits_in_broadcast", lambda lookup: False)
+    rejected = audits.rejected_laps(**tables)
+    assert shuffle_keys(plan_of(rejected)) == []
+    assert_same(rejected, wanted)
+
+
 def test_only_the_needed_columns_are_read(spark, odd_folder, plan_of):
     scans = re.findall(r"FileScan parquet \[([^\]]*)\]", plan_of(QUERIES["fastest_drivers"](spark, odd_folder)))
     assert {re.sub(r"#\d+L?", "", scan) for scan in scans} == {"race_id,driver_id,laptime", "id", "id,initials"}
