@@ -5,7 +5,7 @@ import tempfile
 import threading
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -92,17 +92,22 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
+def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Give a setting of the session another value until a block ends."""
+    original = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, original)
+
+
+def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free the shuffle files of each write within a block when that write ends.
 
     It otherwise keeps them until a garbage collection, so that the large shuffles of a job would add up on disk.
     """
-    original = spark.conf.get(_SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(_SHUFFLE_CLEANUP_SETTING, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_SHUFFLE_CLEANUP_SETTING, original)
+    return temporary_setting(spark, _SHUFFLE_CLEANUP_SETTING, "true")
 
 
 @contextmanager
@@ -129,11 +134,5 @@ def _persist_adaptively(rows: DataFrame) -> DataFrame:
 
     Spark reads the setting against this when the cache is declared, so it is changed for just that moment.
     """
-    settings = rows.sparkSession.conf
-    with _settings_lock:
-        original = settings.get(_ADAPTIVE_CACHE_SETTING)
-        settings.set(_ADAPTIVE_CACHE_SETTING, "true")
-        try:
-            return rows.persist()
-        finally:
-            settings.set(_ADAPTIVE_CACHE_SETTING, original)
+    with _settings_lock, temporary_setting(rows.sparkSession, _ADAPTIVE_CACHE_SETTING, "true"):
+        return rows.persist()
