@@ -49,10 +49,18 @@ def without_ids(rows: DataFrame, unwanted: DataFrame, id_col: str) -> DataFrame:
     return cleared.unionByName(suspects.join(unwanted, id_col, "left_anti"))
 
 
-def in_blocks(rows: DataFrame, blocks: int, *keys: str) -> GroupedData:
-    """Group by keys with about a task per block. Beyond a few thousand, the session's shuffle partitions decide."""
-    most_tasks = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_TASKS)
-    return rows.repartition(min(blocks, most_tasks), *keys).groupBy(*keys)
+def in_blocks(rows: DataFrame, blocks: int, key: str) -> GroupedData:
+    """Group by a key that numbers the blocks from 0, and deal those to the tasks in turn.
+
+    Hashing would leave a third of the tasks idle, and the stage would wait for the few that got five or six blocks.
+    """
+    numbered = rows.withColumn(key, F.col(key).cast("int"))
+    return numbered.repartitionById(_tasks(rows, blocks), key).groupBy(key)
+
+
+def in_groups(rows: DataFrame, tasks: int, *keys: str) -> GroupedData:
+    """Group by any keys over about this many tasks, even if the groups are small in bytes."""
+    return rows.repartition(_tasks(rows, tasks), *keys).groupBy(*keys)
 
 
 def delivered(
@@ -74,7 +82,12 @@ def delivered(
                 yield from (deal_again(batch.slice(first, step), stride) for first in range(0, len(batch), step))
 
         parts = parcels.withColumn("part", F.spark_partition_id() % (stride * fan_out))
-        return in_blocks(parts, blocks, "block", "part").applyInArrow(repack, parcels.schema)
+        return in_groups(parts, blocks, "block", "part").applyInArrow(repack, parcels.schema)
 
     coarsest, *finer = (fan_out**hop for hop in reversed(range(hops)))
     return in_blocks(reduce(refine, finer, deal(coarsest)), blocks, "block")
+
+
+def _tasks(rows: DataFrame, wanted: int) -> int:
+    """Beyond a few thousand tasks, the session's shuffle partitions decide."""
+    return min(wanted, max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_TASKS))

@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lapwise.llm.arrays import binary_column, binary_values, list_column, positions_in, ranges, starts_of, text_chunks
-from lapwise.llm.frames import delivered, ids_and_texts, in_blocks, without_ids
+from lapwise.llm.frames import delivered, ids_and_texts, in_blocks, in_groups, without_ids
 from lapwise.llm.incidence import TILES, Entries, is_first, overlap_counts, read_tiles
 from lapwise.llm.links import FINDINGS, findings, link_classes
 from lapwise.llm.shingles import fingerprints, shingle_sets
@@ -217,7 +217,7 @@ def _multiply(candidates: DataFrame, bound: Fraction, sizes: BlockSizes) -> Data
         .distinct()
     )
     factors = wanted.join(candidates.select("row", "id", "size", "copies", "grams"), "row")
-    return in_blocks(factors, blocks, "low", "high").applyInArrow(lambda rows: _link_rows(rows, bound), FINDINGS)
+    return in_groups(factors, blocks, "low", "high").applyInArrow(lambda rows: _link_rows(rows, bound), FINDINGS)
 
 
 def _reaches(part: Column | np.ndarray, whole: Column | np.ndarray, bound: Fraction) -> Column | np.ndarray:

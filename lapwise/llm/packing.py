@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lapwise.errors import DataCheckError
 from lapwise.llm.arrays import binary_values, run_bounds, starts_of
 from lapwise.llm.bin_breeding import Island
-from lapwise.llm.frames import in_blocks, spare_name
+from lapwise.llm.frames import in_blocks, in_groups, spare_name
 from lapwise.sources.workspace import materialize
 
 _POPULATIONS = "pool long, island long, lengths binary, packings binary"
@@ -69,7 +69,7 @@ def _place(items: DataFrame, count: int, capacity: int, evolution: Evolution) ->
     items = items.withColumn("pool", F.pmod(F.xxhash64("key"), F.lit(pools)))
 
     def run_epoch(populations: DataFrame, epoch: int) -> DataFrame:
-        islands = in_blocks(populations, tasks, "pool", "island")
+        islands = in_groups(populations, tasks, "pool", "island")
         return islands.applyInArrow(lambda arrivals: _breed(arrivals, epoch, capacity, evolution), _POPULATIONS)
 
     populations = in_blocks(items, pools, "pool").applyInArrow(lambda pool: _settle(pool, evolution), _POPULATIONS)
