@@ -1,20 +1,26 @@
 """The ready-made reports and the pipeline, on the sample tables."""
 
 import zlib
+from collections.abc import Sequence
 from hashlib import sha256
+from pathlib import Path
+from urllib.parse import urlsplit
 
+import duckdb
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
-from lapwise.llm import queries
+from lapwise.llm import queries, sql
 from lapwise.llm.tokenizing import TOKEN, load_tokenizer
 from lapwise.sources.constants import constant_rows
 from lapwise.sources.workspace import materialize
 from tests.llm.corpus import DOCUMENTS
 from tests.llm.test_passage_dedup import brute_force
-from tests.support import sample_folder
+from tests.support import assert_same, sample_folder
 
 
 @pytest.fixture(scope="module")
@@ -27,6 +33,64 @@ def documents(folder) -> pd.DataFrame:
     return pd.read_parquet(f"{folder}/documents.parquet")
 
 
+def stated(statement: str, folder: Path, name: str, rows: dict[str, Sequence]) -> pa.Table:
+    """Store a table in the folder, and run a statement on it."""
+    pq.write_table(pa.table(rows), path := f"{folder}/{name}.parquet")
+    with duckdb.connect() as database:
+        database.read_parquet(path).create(name)
+        return database.sql(statement).to_arrow_table()
+
+
+def test_classes_of_vectors_match_their_statement(spark, folder, tmp_path):
+    vectors = [vector.tolist() for vector in pd.read_parquet(f"{folder}/embeddings.parquet").embedding]
+    chain, rest = np.linspace(vectors[0], vectors[1], 12).tolist(), vectors[0][1:]
+    vectors += [*chain, None, [0.0] * len(vectors[0]), [None, *rest], [np.nan, *rest], [np.inf, *rest]]
+    rows = {"vec_id": range(len(vectors)), "embedding": vectors}
+    wanted = stated(sql.EMBEDDING_DUPLICATES, tmp_path, "embeddings", rows)
+    assert wanted["component_id"].to_pylist().count(0) >= len(chain) + 2
+    assert_same(queries.embedding_duplicates(spark, tmp_path), wanted)
+
+
+def test_classes_of_documents_match_their_statement(spark, documents, tmp_path):
+    texts = [*documents.text, None, "", " \n", "One two", "one\x0bTWO", "É", "é"]
+    wanted = stated(sql.DOCUMENT_CLASSES, tmp_path, "documents", {"doc_id": range(len(texts)), "text": texts})
+    assert any(wanted["n_links"].to_pylist())
+    assert_same(queries.document_classes(spark, tmp_path), wanted)
+
+
+def test_every_page_gets_a_verdict_and_rules_prevail(spark, folder):
+    pages = pd.read_parquet(f"{folder}/pages.parquet")
+    judged = pages.merge(queries.url_verdicts(spark, folder).toPandas(), validate="1:1")
+    assert list(zip(judged.host, judged.path)) == [(url.netloc.lower(), url.path) for url in map(urlsplit, pages.url)]
+    ruled = judged.dropna(subset="rule")
+    assert set(zip(ruled.rule, ruled.verdict)) <= {(rule.name, rule.verdict) for rule in queries.URL_RULES}
+    assert set(ruled.verdict) == set(judged.verdict) == {"allow", "block"}
+
+
+def test_the_search_finds_nine_in_ten_true_neighbours(spark, folder):
+    stored = pd.read_parquet(f"{folder}/embeddings.parquet").sort_values("vec_id")
+    ids, vectors = stored.vec_id.to_numpy(), np.stack(stored.embedding).astype(np.float64)
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    nearest = ids[np.argsort(-scores, axis=1, kind="stable")[:, :20]]
+    wanted = {(query, other) for query, others in zip(ids, nearest) if query % 20 == 0 for other in others}
+    found = {(row.query_id, row.vec_id) for row in queries.embedding_neighbours(spark, folder).collect()}
+    assert len(found) == len(wanted) and len(found & wanted) >= 0.9 * len(wanted)
+
+
+def test_packed_pieces_hold_every_id_in_nearly_the_fewest_sequences(spark, folder, documents):
+    tokenizer, pieces = load_tokenizer(queries.TOKENIZER_FILE), queries.packed_pieces(spark, folder).toPandas()
+    ids = {
+        row.doc_id: np.array([*tokenizer.encode(row.text, add_special_tokens=False).ids, 2], TOKEN)
+        for row in documents.itertuples()
+    }
+    assert pieces.groupby("doc_id").length.sum().to_dict() == {no: len(own) for no, own in ids.items()}
+    assert all(zlib.crc32(ids[row.doc_id][row.start :][: row.length]) == row.ids_crc32 for row in pieces.itertuples())
+    filled = pieces.sort_values("offset").groupby("sequence_id").length.cumsum()
+    assert (filled - pieces.length - pieces.offset == 0).all() and filled.max() <= 1024
+    assert pieces.sequence_id.nunique() <= 1.05 * pieces.length.sum() / 1024
+
+
 def test_held_out_languages_are_right(spark, folder, documents):
     found = documents.merge(queries.document_languages(spark, folder).toPandas())
     assert found.held_out.tolist() == [zlib.crc32(b"%d" % no) % 4 == 2 for no in documents.doc_id]
