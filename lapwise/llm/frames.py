@@ -2,13 +2,17 @@
 
 import math
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
+from lapwise.sources.workspace import temporary_setting
+
 MOST_PARCELS = 1024
+_BATCH_BYTES = 4 << 20
 _REPACKED_BYTES = 8 << 20
 _MOST_TASKS = 2000
 _MOST_FILTER_WORDS = 1 << 20
@@ -28,6 +32,14 @@ def ids_and_texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame
     return documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
 
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have the jobs that run within a block send rows to Python a few megabytes at a time.
+
+    By default, a batch of texts is ten times as large, and both the JVM and the Python worker hold copies of it.
+    """
+    return temporary_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
+
+
 def without_ids(rows: DataFrame, unwanted: DataFrame, id_col: str) -> DataFrame:
     """The rows whose id is not in the table ``unwanted``, without shuffling most of them.
 

@@ -25,13 +25,14 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lapwise.llm.arrays import binary_column, binary_values, list_column, positions_in, ranges, starts_of, text_chunks
-from lapwise.llm.frames import delivered, ids_and_texts, in_blocks, in_groups, without_ids
+from lapwise.llm.frames import delivered, ids_and_texts, in_blocks, in_groups, small_batches, without_ids
 from lapwise.llm.incidence import TILES, Entries, is_first, overlap_counts, read_tiles
 from lapwise.llm.links import FINDINGS, findings, link_classes
 from lapwise.llm.shingles import fingerprints, shingle_sets
 from lapwise.scaling.joins import join_summary
 from lapwise.sources.workspace import keeps_only_result, materialize
 
+_PROFILE = "id long, row long, size long, gram long, uses long"
 _CANDIDATES = "row long, id long, size long, copies long, anchor long, grams binary, prefix array<long>"
 _CHUNK_BYTES = 4 << 20
 # A chunk reports the shingles that this many of its rows have. The others add too little to make a column hot.
@@ -71,9 +72,8 @@ def similar_documents(
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
     bound = Fraction(threshold).limit_denominator(1_000_000)
     texts = ids_and_texts(documents, id_col, text_col).dropna(subset="id")
-    profile = materialize(
-        texts.mapInArrow(lambda batches: _profile(batches, words), "id long, row long, size long, gram long, uses long")
-    )
+    with small_batches(texts.sparkSession):
+        profile = materialize(texts.mapInArrow(lambda batches: _profile(batches, words), _PROFILE))
     members = materialize(profile.dropna(subset="id").select("id", "row", "size").distinct())
     rows = materialize(
         members.where("size > 0")
@@ -82,7 +82,8 @@ def similar_documents(
     )
     blocks = (rows.agg(F.sum("size")).first()[0] or 0) // sizes.transposed_entries + 1
     shared = _shared_entries(_column_blocks(texts, words, *_hot_columns(profile, sizes), blocks), blocks)
-    candidates = materialize(_candidate_rows(shared, rows, bound, blocks))
+    with small_batches(texts.sparkSession):
+        candidates = materialize(_candidate_rows(shared, rows, bound, blocks))
     linked = rows.join(link_classes(_multiply(candidates, bound, sizes)), "id", "left").select(
         "row",
         F.coalesce("component_id", "id").alias("component_id"),

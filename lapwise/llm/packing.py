@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lapwise.errors import DataCheckError
 from lapwise.llm.arrays import binary_values, run_bounds, starts_of
 from lapwise.llm.bin_breeding import Island
-from lapwise.llm.frames import in_blocks, in_groups, spare_name
+from lapwise.llm.frames import in_blocks, in_groups, small_batches, spare_name
 from lapwise.sources.workspace import materialize
 
 _POPULATIONS = "pool long, island long, lengths binary, packings binary"
@@ -43,7 +43,10 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length", evolution
     """
     key, length = spare_name(pieces, "key"), F.col(length_col)
     # The keys are written once and only read from then on, so a retried task cannot renumber them.
-    stored = materialize(pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id()))
+    keyed = pieces.drop("sequence_id", "offset").withColumn(key, F.monotonically_increasing_id())
+    # This write is usually what runs the tokenizer.
+    with small_batches(pieces.sparkSession):
+        stored = materialize(keyed)
     shares_sequence = F.coalesce(length.between(1, capacity - 1), F.lit(False))
     count, longest = stored.agg(F.count_if(shares_sequence), F.max(length)).first()
     if (longest or 0) > capacity:
