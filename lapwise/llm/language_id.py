@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.errors import ConvergenceError
-from lapwise.llm.arrays import binary_column, binary_values, slices, text_bytes, text_sizes
+from lapwise.llm.arrays import binary_column, slices, text_bytes, text_sizes
 from lapwise.llm.frames import spare_name
 from lapwise.scaling.joins import join_summary
 from lapwise.sources.workspace import materialize
@@ -89,7 +89,7 @@ def train(
     labels, features = _training_sample(labelled, text_col, label_col, sample_size)
     languages = sorted(set(labels))
     if families is None:
-        groups = _cluster({name: features[labels == name].mean(axis=0) for name in languages})
+        groups = _cluster({name: features[labels == name].mean(axis=0, dtype=np.float32) for name in languages})
     else:
         family_of = {name: families.get(name, (name,)) for name in languages}
         groups = [[name for name in languages if family_of[name] == key] for key in dict.fromkeys(family_of.values())]
@@ -185,9 +185,12 @@ def _training_sample(labelled: DataFrame, text_col: str, label_col: str, size: i
 
     chosen = examples.join(F.broadcast(drawn), ["label", "lot"], "left_semi").distinct()
     sample = chosen.select("label", "lot", packed_features("text").alias("features")).toArrow()
-    sample = sample.sort_by([("lot", "ascending"), ("label", "ascending")])
-    features = binary_values(sample["features"], np.float16).reshape(-1, _FEATURES).astype(np.float32)
-    return sample["label"].to_numpy(), features
+    order = pc.sort_indices(sample, [("lot", "ascending"), ("label", "ascending")]).to_numpy()
+    # Filled row by row and kept in half precision, since each whole copy would weigh on the submitting process.
+    features = np.empty((len(order), _FEATURES), np.float16)
+    for place, packed in zip(np.argsort(order), sample["features"]):
+        features[place] = np.frombuffer(packed.as_buffer(), np.float16)
+    return sample["label"].to_numpy()[order], features
 
 
 def _cluster(centroids: Mapping[str, np.ndarray]) -> list[list[str]]:
@@ -205,13 +208,16 @@ def _cluster(centroids: Mapping[str, np.ndarray]) -> list[list[str]]:
 
 
 def _fit_vote(features: np.ndarray, classes: list[np.ndarray], max_epochs: int) -> Vote:
-    machines = []
-    for first, second in combinations(classes, 2):
+    def fit(first: np.ndarray, second: np.ndarray) -> np.ndarray:
         rows = np.flatnonzero(first | second)
-        signed = np.pad(features[rows], [(0, 0), (0, 1)], constant_values=1)
-        signed[second[rows]] *= -1
+        signed = np.ones((len(rows), _FEATURES + 1), np.float32)
+        for place, row in enumerate(rows):
+            signed[place, :-1] = features[row]
+        np.negative(signed, out=signed, where=second[rows, None])
         weights = _fit_machine(signed, max_epochs)
-        machines.append(weights * _log_odds_per_margin(signed @ weights))
+        return weights * _log_odds_per_margin(signed @ weights)
+
+    machines = [fit(first, second) for first, second in combinations(classes, 2)]
     return Vote(len(classes), np.array(machines, np.float64).reshape(-1, _FEATURES + 1))
 
 
