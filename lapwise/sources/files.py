@@ -37,6 +37,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(name for name in names if not name.startswith((".", "_")))
 
 
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and any that lead to it, unless it exists."""
+    file_system, target = _locate(spark, path)
+    file_system.mkdirs(target)
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small UTF-8 file."""
     file_system, target = _locate(spark, path)

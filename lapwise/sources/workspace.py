@@ -16,7 +16,9 @@ from lapwise.sources import files
 _FOLDER_SETTING = "spark.checkpoint.dir"
 _ADAPTIVE_CACHE_SETTING = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_settings_lock = threading.Lock()
+_settings_lock = threading.RLock()
+# For each session and setting, its original value and then those of the blocks that are running.
+_setting_values: dict[tuple[SparkSession, str], list[str]] = {}
 _tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
 
 
@@ -36,6 +38,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return files.join(shared_folder(spark), f"lapwise-{label}-{uuid.uuid4().hex}")
 
 
+def scratch_folder(spark: SparkSession) -> str:
+    """The full path of a new, empty folder for files that tasks write themselves. It lasts as long as a table would."""
+    path = files.absolute(spark, new_folder(spark, "scratch"))
+    files.make_folder(spark, path)
+    _schedule_removal(spark, path)
+    return path
+
+
 def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Compute rows now and keep them as a table in the shared folder, for reuse or to cut a growing lineage.
 
@@ -93,13 +103,23 @@ def short_lived_tables(spark: SparkSession) -> Iterator[None]:
 
 @contextmanager
 def temporary_setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
-    """Give a setting of the session another value until a block ends."""
-    original = spark.conf.get(name)
-    spark.conf.set(name, value)
+    """Give a setting of the session another value until a block ends.
+
+    Blocks in several threads may overlap in any order. The latest that is still running decides, and the original value
+    returns when the last one ends.
+    """
+    with _settings_lock:
+        values = _setting_values.setdefault((spark, name), [spark.conf.get(name)])
+        spark.conf.set(name, value)
+        values.append(value)
     try:
         yield
     finally:
-        spark.conf.set(name, original)
+        with _settings_lock:
+            del values[-1 - values[::-1].index(value)]
+            spark.conf.set(name, values[-1])
+            if len(values) == 1:
+                del _setting_values[spark, name]
 
 
 def short_lived_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
@@ -124,11 +144,15 @@ def cached(rows: DataFrame, merge_partitions: bool = True) -> Iterator[DataFrame
 
 def _adopt(path: str, written: DataFrame) -> DataFrame:
     """Schedule a table that was just written for removal, and read it."""
-    files.remove_at_exit(written.sparkSession, path)
-    _tables_in_scope.get([]).append(path)
+    _schedule_removal(written.sparkSession, path)
     return written.sparkSession.read.schema(written.schema).parquet(path)
 
 
+def _schedule_removal(spark: SparkSession, path: str) -> None:
+    files.remove_at_exit(spark, path)
+    _tables_in_scope.get([]).append(path)
+
+
 def _persist_adaptively(rows: DataFrame) -> DataFrame:
     """By default a cache keeps every shuffle partition, however small, and each would become an output file.
 

@@ -3,7 +3,7 @@
 import csv
 import math
 import sqlite3
-from contextlib import closing
+from contextlib import ExitStack, closing
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -253,6 +253,17 @@ def test_intermediate_tables_go_to_the_shared_folder_and_nothing_else_is_removed
     assert len(list(tmp_path.iterdir())) == 1 and lasting.count() == 5
 
 
+def test_overlapping_blocks_restore_a_setting_only_when_the_last_one_ends(spark):
+    name, session = "spark.sql.shuffle.partitions", spark.newSession()
+    original = session.conf.get(name)
+    first, second = (workspace.temporary_setting(session, name, value) for value in ("11", "12"))
+    with ExitStack() as outlasting:
+        with first:
+            outlasting.enter_context(second)
+        assert session.conf.get(name) == "12"
+    assert session.conf.get(name) == original
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_has_to_name_its_shared_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
