@@ -79,7 +79,7 @@ def binary_values(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
 def positions_in(sorted_keys: np.ndarray, keys: np.ndarray) -> np.ndarray:
     """The position of each key among the sorted ones, or -1."""
     if not len(sorted_keys):
-        return np.full(len(keys), -1)
+        return np.full(keys.shape, -1)
     at = np.searchsorted(sorted_keys[:-1], keys)
     return np.where(sorted_keys[at] == keys, at, -1)
 

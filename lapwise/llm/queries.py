@@ -4,12 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.llm import (
+    chat_format,
     embedding_dedup,
     jaccard_join,
     language_id,
+    lexical_search,
+    license_scan,
     mixing,
     packing,
     passage_dedup,
+    prefix_trie,
     secret_scan,
     tokenizing,
     url_filter,
@@ -30,7 +34,7 @@ SEQUENCE_TOKENS = 1024
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of ``documents``, ``embeddings``, ``pages`` and ``conversations``, with all its columns."""
+    """One of ``documents``, ``embeddings``, ``pages``, ``benchmark`` and ``conversations``, with all its columns."""
     return spark.read.parquet(require_table(spark, folder, name))
 
 
@@ -112,3 +116,38 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def chat_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """What can be read back from each formatted conversation: its turns, its text under the loss mask and its size."""
+    return chat_format.read_back(chat_format.format_turns(read_table(spark, folder, "conversations")))
+
+
+def benchmark_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that BM25 ranks highest for each benchmark item, which are the likeliest to leak it."""
+    index = lexical_search.build_index(read_table(spark, folder, "documents"))
+    return lexical_search.search(index, read_table(spark, folder, "benchmark"), k=20)
+
+
+def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each document names a license, the labels of those and of its notices, and its best containment."""
+
+    def listed(labels: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(labels)), ",")
+
+    named, standing = F.col("mentions.label"), F.filter("notices", lambda notice: ~notice.superseded)
+    return license_scan.scan_licenses(read_table(spark, folder, "documents"), threshold=0.8).select(
+        "doc_id",
+        "n_words",
+        F.size("mentions").cast("long").alias("n_base"),
+        F.array_min("mentions.word").alias("first_word"),
+        F.array_max("mentions.word").alias("last_word"),
+        listed(named).alias("base_labels"),
+        listed(F.concat(named, standing.label)).alias("labels"),
+        F.coalesce(F.array_max("notices.containment"), F.lit(0.0)).alias("score"),
+    )
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct opening of the conversations, with its members and the words that sharing it saves."""
+    return prefix_trie.prefix_trie(read_table(spark, folder, "conversations"))

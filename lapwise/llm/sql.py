@@ -1,4 +1,4 @@
-"""What two of the reports return, stated plainly in DuckDB's SQL and with no regard for scale."""
+"""What some of the reports return, stated plainly in DuckDB's SQL and with no regard for scale."""
 
 EMBEDDING_DUPLICATES = """
 WITH RECURSIVE usable AS (
@@ -45,3 +45,29 @@ SELECT doc_id, n_shingles, (SELECT min(other) FROM reached WHERE reached.doc_id
     (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
 FROM sizes
 """
+
+BENCHMARK_MATCHES = r"""
+WITH texts AS (
+    SELECT doc_id, NULL AS item_id, text FROM documents UNION ALL SELECT DISTINCT NULL, item_id, text FROM benchmark
+), terms AS (
+    SELECT doc_id, item_id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term FROM texts
+), postings AS (
+    SELECT doc_id, term, count(*) AS tf FROM terms WHERE doc_id IS NOT NULL GROUP BY ALL
+), counted AS (
+    SELECT *, count(*) OVER (PARTITION BY term) AS df, sum(tf) OVER (PARTITION BY doc_id) AS length,
+        (SELECT count(DISTINCT doc_id) FROM postings) AS documents, sum(tf) OVER () AS total_length
+    FROM postings
+), impacts AS (
+    SELECT doc_id, term, floor(1000 * ln((2 * documents + 2) / (2 * df + 1)))::BIGINT
+        * (1000000000 * tf // (1000 * tf + 12 * (75 + 25 * length * documents // total_length))) AS impact
+    FROM counted
+), scores AS (
+    SELECT item_id, impacts.doc_id, sum(impact)::BIGINT AS score
+    FROM terms JOIN impacts USING (term) WHERE terms.doc_id IS NULL GROUP BY ALL HAVING score > 0
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INTEGER AS rank, doc_id, score
+FROM scores QUALIFY rank <= 20
+"""

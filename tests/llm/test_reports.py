@@ -18,9 +18,12 @@ from lapwise.llm import queries, sql
 from lapwise.llm.tokenizing import TOKEN, load_tokenizer
 from lapwise.sources.constants import constant_rows
 from lapwise.sources.workspace import materialize
+from tests.llm import test_prefix_trie
 from tests.llm.corpus import DOCUMENTS
+from tests.llm.test_lexical_search import terms_of
+from tests.llm.test_license_scan import mentions_in
 from tests.llm.test_passage_dedup import brute_force
-from tests.support import assert_same, sample_folder
+from tests.support import assert_same, rows_of, sample_folder
 
 
 @pytest.fixture(scope="module")
@@ -33,6 +36,11 @@ def documents(folder) -> pd.DataFrame:
     return pd.read_parquet(f"{folder}/documents.parquet")
 
 
+@pytest.fixture(scope="module")
+def conversations(folder) -> dict[int, list[tuple[str, str]]]:
+    return test_prefix_trie.in_order(pd.read_parquet(f"{folder}/conversations.parquet").itertuples(index=False))
+
+
 def stated(statement: str, folder: Path, name: str, rows: dict[str, Sequence]) -> pa.Table:
     """Store a table in the folder, and run a statement on it."""
     pq.write_table(pa.table(rows), path := f"{folder}/{name}.parquet")
@@ -114,6 +122,37 @@ def test_the_secret_digest_covers_only_the_spans_of_the_patterns(spark, tmp_path
     ]
 
 
+def test_the_best_documents_of_each_item_match_their_statement(spark, folder):
+    with duckdb.connect() as database:
+        for name in ("documents", "benchmark"):
+            database.read_parquet(f"{folder}/{name}.parquet").create(name)
+        wanted = database.sql(sql.BENCHMARK_MATCHES).to_arrow_table()
+    assert wanted.num_rows > 0
+    assert_same(queries.benchmark_matches(spark, folder), wanted)
+
+
+def test_named_licenses_are_counted_and_notices_add_labels(spark, folder, documents):
+    found = {row.doc_id: row for row in queries.document_licenses(spark, folder).collect()}
+    notices = {"All rights reserved.": "all-rights-reserved", "Licensed under CC BY-NC": "cc-by-nc"}
+    assert len(found) == len(documents) and any(row.labels != row.base_labels for row in found.values())
+    for no, text in zip(documents.doc_id, documents.text):
+        places, named = [at for at, _ in mentions_in(text)], {label for _, label in mentions_in(text)}
+        labels = named | {label for notice, label in notices.items() if notice in text}
+        counts = (no, len(terms_of(text)), len(places), min(places, default=None), max(places, default=None))
+        assert found[no] == (*counts, ",".join(sorted(named)), ",".join(sorted(labels)), float(bool(labels)))
+
+
+def test_the_prefixes_of_the_conversations_equal_brute_force(spark, folder, conversations):
+    assert rows_of(queries.conversation_prefixes(spark, folder)) == test_prefix_trie.brute_force(conversations)
+
+
+def test_every_conversation_is_read_back(spark, folder, conversations):
+    assert rows_of(queries.chat_digests(spark, folder), "conv_id", "turns_sha256") == [
+        (no, sha256("".join(f"{role}\n{text}\n" for role, text in turns).encode()).hexdigest())
+        for no, turns in sorted(conversations.items())
+    ]
+
+
 def test_each_stage_of_the_pipeline_takes_effect_and_leaves_clean_documents_alone(spark, folder, documents):
     clean = " ".join(reversed(documents.text[documents.n_chars.between(2000, 9000)].iloc[0].split()))
     # The credential is made up for the test.
