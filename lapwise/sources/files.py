@@ -1,7 +1,9 @@
 """Small control files, on whichever Hadoop file system a path belongs to."""
 
 import uuid
+from functools import lru_cache
 
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +24,12 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(target)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file."""
+    file_system, target = _locate(spark, path)
+    return file_system.getFileStatus(target).getLen()
+
+
 def absolute(spark: SparkSession, path: str) -> str:
     """The path as a full URI."""
     file_system, target = _locate(spark, path)
@@ -93,6 +101,26 @@ def rename(spark: SparkSession, path: str, new_path: str) -> None:
         raise FileExistsError(f"{path} cannot be renamed to {new_path}")
 
 
+def replace(spark: SparkSession, draft: str, path: str) -> None:
+    """Publish a finished file under a name, in place of any earlier version. On a disk or HDFS, that is one step."""
+    file_system, source = _locate(spark, draft)
+    _, target = _locate(spark, path)
+    if file_system.isDirectory(target):
+        raise IsADirectoryError(f"{path} is a folder")
+    if file_system.getUri().getScheme() != "file" or not file_system.rename(source, target):
+        package = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(package.Options.Rename, 1)
+        options[0] = package.Options.Rename.OVERWRITE
+        package.FileUtil.rename(file_system, source, target, options)
+
+
 def _locate(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
-    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
+    as_path, configuration = _hadoop(spark.sparkContext)
+    target = as_path(str(path))
+    return target.getFileSystem(configuration), target
+
+
+@lru_cache(maxsize=1)
+def _hadoop(context: SparkContext):
+    """Looking up a class takes a call to the JVM for each part of its name."""
+    return context._jvm.org.apache.hadoop.fs.Path, context._jsc.hadoopConfiguration()

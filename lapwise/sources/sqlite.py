@@ -1,38 +1,42 @@
 """Read tables from SQLite timing databases, in parallel and without JDBC.
 
-A file on a mounted file system is opened in place, read-only, and its tables are split into key ranges of equally many
-rows. A view has no key and no defined order, so it is not split. A file on any other file system, such as HDFS or an
-object store, is fetched by Spark and opened in memory by one task, so it may have 2 GB at most.
+Tasks split each file's tables into key ranges, and other tasks read a range each, wherever the file lies: see
+:mod:`~lapwise.sources.database_files`. Only the wanted columns and ids go into the statements, so SQLite can answer
+for one race from an index, without touching the pages of the others. A view has no key and no defined order, so it is
+not split.
 
 SQLite lets any column hold any type; a value that is not of its column's declared kind becomes null, and a number in a
 text column becomes its text.
 """
 
 import pickle
-import re
 import sqlite3
-from collections.abc import Iterable, Iterator, Sequence
-from contextlib import closing
-from pathlib import Path
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from itertools import islice, pairwise
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from lapwise.errors import MissingInputError
-from lapwise.sources import files
+from lapwise.scaling.joins import join_summary
 from lapwise.sources.constants import constant_rows
+from lapwise.sources.database_files import PROBLEMS_SHOWN, connect, open_files
 from lapwise.sources.schemas import DATABASE_TABLES, SCHEMAS
 from lapwise.sources.workspace import materialize
 
 ROWS_PER_SPLIT = 100_000
+# The longest list of ids that goes into a statement.
+MAX_LISTED_IDS = 10_000
 
 _ROWS_PER_BATCH = 10_000
 _TASKS_PER_CORE = 4
-_PROBLEMS_SHOWN = 5
-_SPLIT = pa.schema(dict(path=pa.string(), table_name=pa.string(), key_range=pa.binary(), problem=pa.string()))
+# Row ids count as dense if there is no more than one possible id for this many bytes of the file.
+_BYTES_PER_DENSE_ID = 4
+_SPLIT = "table_name string, key_range binary, problem string"
 # Comparing a value with its cast converts it only if it is a well-formed number, so junk fails the test.
 _AS_DECLARED = {
     "bigint": "CASE WHEN CAST({0} AS INTEGER) = {0} THEN CAST({0} AS INTEGER) END",
@@ -41,6 +45,116 @@ _AS_DECLARED = {
 }
 
 
+class Selection(NamedTuple):
+    """What to fetch of a table: some ``columns``, and ``only`` the rows with an id that a table of one column lists.
+
+    That column is named after the integer column to filter on. By default, everything is fetched.
+    """
+
+    columns: Sequence[str] | None = None
+    only: DataFrame | None = None
+
+
+class TimingDatabase:
+    """Some files as one database. A folder stands for the files in it, and a file named twice counts once.
+
+    Every file must hold all of ``tables``. Anything missing is reported before a row is read.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        paths: Iterable[str],
+        tables: Sequence[str] = DATABASE_TABLES,
+        rows_per_split: int = ROWS_PER_SPLIT,
+    ):
+        self.spark = spark
+        self._files, self._rows_per_split = open_files(spark, paths), rows_per_split
+        self._columns = {name: SCHEMAS[name].fieldNames() for name in tables}
+
+    def read(self, **selections: Selection) -> dict[str, DataFrame]:
+        """The selected rows of each named table from all the files, with their declared types.
+
+        Up to ``MAX_LISTED_IDS`` ids are looked up by SQLite. Of more, it gets the range, and Spark does the rest.
+        """
+        filters = {name: _id_filter(selection.only) for name, selection in selections.items()}
+        splits = self._plan(filters)
+        counts = dict(splits.groupBy("table_name").count().collect())
+        if None in counts:
+            problems = splits.dropna(subset="problem").take(PROBLEMS_SHOWN)
+            raise MissingInputError("; ".join(row.problem for row in problems))
+        most_tasks, tables = _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism, {}
+        for name, (columns, only) in selections.items():
+            own = splits.where(F.col("table_name") == name).repartition(min(counts.get(name, 1), most_tasks))
+            columns, id_filter = list(columns or SCHEMAS[name].names), filters[name]
+            joined = [id_filter.column] if id_filter and not id_filter.is_exact else []
+            rows = _read_splits(self._files.with_whole(own), name, dict.fromkeys(columns + joined), id_filter)
+            tables[name] = join_summary(rows, only.distinct(), joined, "left_semi").select(columns) if joined else rows
+        return tables
+
+    def table_sizes(self) -> DataFrame:
+        """For each file's ``path`` and each ``table_name``, its ``row_count`` and ``null_cells``, counted by SQLite."""
+        schema = StructType.fromDDL("path string, table_name string, row_count long, null_cells long")
+        arrow_schema, statements = to_arrow_schema(schema), {}
+        for table, names in self._columns.items():
+            nulls = " + ".join(f"count(*) - count([{name}])" for name in names)
+            statements[table] = f"SELECT count(*), {nulls} FROM [{table}]"
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for source in _rows(batches):
+                with connect(source) as database:
+                    sizes = {table: database.execute(statement).fetchone() for table, statement in statements.items()}
+                yield _record_batch([(source["path"], table, *size) for table, size in sizes.items()], arrow_schema)
+
+        return self._files.with_whole(self._files.seek).mapInArrow(count, schema)
+
+    def _plan(self, filters: Mapping[str, "_IdFilter | None"]) -> DataFrame:
+        schema = StructType([*self._files.seek.schema, *StructType.fromDDL(_SPLIT)])
+        arrow_schema, columns, rows_per_split = to_arrow_schema(schema), self._columns, self._rows_per_split
+
+        def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for source in _rows(batches):
+                splits = [source | split for split in _splits(source, columns, filters, rows_per_split)]
+                yield pa.RecordBatch.from_pylist(splits, arrow_schema)
+
+        return materialize(self._files.with_whole(self._files.seek).mapInArrow(plan, schema))
+
+
+def read_database(
+    spark: SparkSession,
+    paths: Iterable[str],
+    tables: Sequence[str] = DATABASE_TABLES,
+    rows_per_split: int = ROWS_PER_SPLIT,
+    columns: Mapping[str, Sequence[str]] | None = None,
+    race_ids: Iterable[int] | None = None,
+) -> dict[str, DataFrame]:
+    """The rows of ``tables`` from a :class:`TimingDatabase`.
+
+    ``columns`` may name the ones to fetch of some tables. ``race_ids`` narrows down every table that belongs to races.
+    """
+    races = None if race_ids is None else constant_rows(spark, [(race_id,) for race_id in race_ids], "race_id long")
+
+    def selection(name: str) -> Selection:
+        key = "id" if name == "races" else "race_id"
+        return Selection((columns or {}).get(name), races.toDF(key) if races and key in SCHEMAS[name].names else None)
+
+    return TimingDatabase(spark, paths, tables, rows_per_split).read(**{name: selection(name) for name in tables})
+
+
+class _IdFilter(NamedTuple):
+    """A ``test`` in SQL of an integer column. One that is not exact lets some unwanted rows through."""
+
+    column: str
+    test: str
+    is_exact: bool
+
+    def condition(self, database: sqlite3.Connection, table: str) -> str:
+        """Only an integer column is sure to hold its numbers as such, and only a bare column can use an index."""
+        is_integer = "SELECT 1 FROM pragma_table_info(?) WHERE lower(name) = ? AND type LIKE '%INT%'"
+        is_plain = database.execute(is_integer, [table, self.column]).fetchone() and not _is_view(database, table)
+        return f"{'{0}' if is_plain else _AS_DECLARED['bigint']} {self.test}".format(f"[{self.column}]")
+
+
 class _KeyRange(NamedTuple):
     """The rows whose ``key``, a list of columns in SQL, lies between two rows' values. No values leave an end open."""
 
@@ -48,82 +162,41 @@ class _KeyRange(NamedTuple):
     after: tuple = ()
     up_to: tuple = ()
 
-    def select(self, database: sqlite3.Connection, values: str, table: str, ending: str = "") -> sqlite3.Cursor:
+    def select(
+        self, database: sqlite3.Connection, values: str, table: str, condition: str = "1", ending: str = ""
+    ) -> sqlite3.Cursor:
         ends = [(">", self.after), ("<=", self.up_to)]
         tests = [f"({self.key}) {sign} ({', '.join('?' * len(end))})" for sign, end in ends if end]
-        statement = f"SELECT {values} FROM [{table}] WHERE {' AND '.join(tests) or 1} {ending}"
+        statement = f"SELECT {values} FROM [{table}] WHERE {' AND '.join([*tests, condition])} {ending}"
         return database.execute(statement, self.after + self.up_to)
 
 
-def read_database(
-    spark: SparkSession,
-    paths: Iterable[str],
-    tables: Sequence[str] = DATABASE_TABLES,
-    rows_per_split: int = ROWS_PER_SPLIT,
-) -> dict[str, DataFrame]:
-    """The rows of ``tables`` from all the files, with their declared schemas.
+def _id_filter(only: DataFrame | None) -> _IdFilter | None:
+    if only is None:
+        return None
+    (column,) = only.columns
+    listed = sorted(row[0] for row in only.dropna().distinct().take(MAX_LISTED_IDS + 1))
+    if len(listed) <= MAX_LISTED_IDS:
+        return _IdFilter(column, f"IN ({', '.join(f'{number:d}' for number in listed)})", True)
+    return _IdFilter(column, "BETWEEN {:d} AND {:d}".format(*only.agg(F.min(column), F.max(column)).first()), False)
 
-    A folder stands for the files in it, and a file named twice counts once. Every file must hold every table.
-    Anything missing is reported before a row is read.
-    """
-    mounted, fetched = _sources(spark, paths)
-    columns = {name: SCHEMAS[name].fieldNames() for name in tables}
-    most_tasks = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
-
-    def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for source in (source for batch in batches for source in batch.to_pylist()):
-            yield _record_batch(_splits(source, columns, rows_per_split), _SPLIT)
-
-    def with_fetched(work: DataFrame) -> DataFrame:
-        return work if fetched is None else work.unionByName(fetched, allowMissingColumns=True)
-
-    splits = materialize(with_fetched(mounted).mapInArrow(plan, from_arrow_schema(_SPLIT)))
-    counts = dict(splits.groupBy("table_name").count().collect())
-    if None in counts:
-        problems = splits.dropna(subset="problem").take(_PROBLEMS_SHOWN)
-        raise MissingInputError("; ".join(row.problem for row in problems))
-
-    def read(name: str) -> DataFrame:
-        own = splits.where(F.col("table_name") == name).repartition(min(counts.get(name, 1), most_tasks))
-        return _read_splits(with_fetched(own), name)
-
-    return {name: read(name) for name in tables}
-
-
-def _sources(spark: SparkSession, paths: Iterable[str]) -> tuple[DataFrame, DataFrame | None]:
-    """The ``path`` of each file that tasks can open, and the ``path`` and ``content`` of any others."""
-    found = set()
-    for path in (files.absolute(spark, path) for path in paths):
-        is_folder = files.is_folder(spark, path)
-        found.update([files.join(path, name) for name in files.list_names(spark, path)] if is_folder else [path])
-    if not found:
-        raise MissingInputError("no timing database file was given")
-    local = sorted((path.removeprefix("file:"),) for path in found if path.startswith("file:"))
-    remote = sorted(path for path in found if not path.startswith("file:"))
-    if absent := [path for path in remote if not files.exists(spark, path)]:
-        raise MissingInputError("; ".join(f"{path}: file not found" for path in absent[:_PROBLEMS_SHOWN]))
-    literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in remote]
-    fetched = spark.read.load(literal, "binaryFile").select("path", "content") if remote else None
-    return constant_rows(spark, local, "path string"), fetched
-
-
-def _splits(source: dict, columns: dict[str, list[str]], rows_per_split: int) -> list[tuple]:
-    """A mounted file's key ranges for every table, or a single row that says what is wrong with a file."""
-    path, is_mounted = source["path"], source.get("content") is None
+
+def _splits(
+    source: dict, columns: Mapping[str, list[str]], filters: Mapping[str, _IdFilter | None], rows_per_split: int
+) -> list[dict]:
+    """A file's key ranges for the tables to be read, or a single row that says what is wrong with it."""
     try:
-        if is_mounted and not Path(path).is_file():
-            raise LookupError("file not found")
-        with closing(_connect(source)) as database:
+        with connect(source) as database:
             for table, names in columns.items():
                 _require_columns(database, table, names)
-            splits = [
-                (path, table, pickle.dumps(tuple(key_range)), None)
-                for table in columns
-                for key_range in _key_ranges(database, table, rows_per_split)
+            return [
+                {"table_name": table, "key_range": pickle.dumps(tuple(key_range))}
+                for table, id_filter in filters.items()
+                if source.get("content") is None
+                for key_range in _key_ranges(database, table, rows_per_split, id_filter)
             ]
     except (LookupError, sqlite3.Error) as error:
-        return [(path, None, None, f"{path}: {error}")]
-    return splits if is_mounted else []
+        return [{"problem": f"{source['path']}: {error}"}]
 
 
 def _require_columns(database: sqlite3.Connection, table: str, names: list[str]) -> None:
@@ -134,24 +207,50 @@ def _require_columns(database: sqlite3.Connection, table: str, names: list[str])
         raise LookupError(f"table '{table}' lacks the columns {', '.join(absent)}")
 
 
-def _key_ranges(database: sqlite3.Connection, table: str, rows_per_split: int) -> Iterator[_KeyRange]:
-    """Step through the stored keys, so that gaps between them do not make the ranges uneven."""
-    rest = _KeyRange(key := _storage_key(database, table))
-    last_of_split = f"ORDER BY {key} LIMIT 1 OFFSET {rows_per_split - 1:d}"
-    while key and (end := rest.select(database, key, table, last_of_split).fetchone()):
-        yield rest._replace(up_to=end)
-        rest = rest._replace(after=end)
-    if rest.select(database, "1", table, "LIMIT 1").fetchone():
-        yield rest
+def _key_ranges(
+    database: sqlite3.Connection, table: str, rows_per_split: int, id_filter: _IdFilter | None = None
+) -> list[_KeyRange]:
+    """Ranges of at most ``rows_per_split`` rows, found by reading as little of the table as its keys allow.
+
+    If an index serves the filter, only the keys that pass it are stepped through. Dense row ids are divided by
+    arithmetic. Otherwise all keys are stepped through, so that gaps between them do not make the ranges uneven.
+    """
+    everything = _KeyRange(key := _storage_key(database, table))
+    if not key:
+        return [everything]
+    condition = id_filter.condition(database, table) if id_filter else "1"
+    steps = database.execute(f"EXPLAIN QUERY PLAN SELECT 1 FROM [{table}] WHERE {condition}").fetchall()
+    is_indexed = any(step[-1].startswith("SEARCH") for step in steps)
+    if not everything.select(database, "1", table, condition if is_indexed else "1", "LIMIT 1").fetchone():
+        return []
+    if is_indexed:
+        # The plus signs keep SQLite from scanning the whole table for the sake of its order.
+        keys = everything.select(database, key, table, condition, f"ORDER BY +{key}")
+        ends = list(islice(keys, rows_per_split - 1, None, rows_per_split))
+    elif ids := _dense_row_ids(database, table, key):
+        ends = [(end,) for end in ids[rows_per_split - 1 : -1 : rows_per_split]]
+    else:
+        ends, rest, last_of_split = [], everything, f"ORDER BY {key} LIMIT 2 OFFSET {rows_per_split - 1:d}"
+        while len(last_and_next := rest.select(database, key, table, ending=last_of_split).fetchall()) == 2:
+            ends.append(last_and_next[0])
+            rest = rest._replace(after=ends[-1])
+    return [_KeyRange(key, after, up_to) for after, up_to in pairwise([(), *ends, ()])]
+
+
+def _dense_row_ids(database: sqlite3.Connection, table: str, key: str) -> range | None:
+    if key.startswith('"'):
+        return None
+    first, last = (database.execute(f"SELECT {end}({key}) FROM [{table}]").fetchone()[0] for end in ("min", "max"))
+    (size,) = database.execute("SELECT page_count * page_size FROM pragma_page_count, pragma_page_size").fetchone()
+    return range(first, last + 1) if (last - first) * _BYTES_PER_DENSE_ID <= size else None
 
 
 def _storage_key(database: sqlite3.Connection, table: str) -> str:
-    """The columns in whose order the rows are stored, which are never null: the row id, or else the primary key."""
+    """The columns in whose order the rows are stored, which are never null: the row id, or the quoted primary key."""
     columns = database.execute("SELECT lower(name), pk FROM pragma_table_xinfo(?) ORDER BY pk", [table]).fetchall()
     # A column of the same name hides a spelling of the row id.
     spellings = [name for name in ("rowid", "_rowid_", "oid") if name not in dict(columns)]
-    is_view = "SELECT 1 FROM sqlite_master WHERE type = 'view' AND name = ? COLLATE NOCASE"
-    if not spellings or database.execute(is_view, [table]).fetchone():
+    if not spellings or _is_view(database, table):
         return ""
     try:
         database.execute(f"SELECT {spellings[0]} FROM [{table}] LIMIT 0")
@@ -160,29 +259,30 @@ def _storage_key(database: sqlite3.Connection, table: str) -> str:
     return spellings[0]
 
 
-def _read_splits(splits: DataFrame, table: str) -> DataFrame:
-    schema = SCHEMAS[table]
+def _is_view(database: sqlite3.Connection, table: str) -> bool:
+    statement = "SELECT 1 FROM sqlite_master WHERE type = 'view' AND name = ? COLLATE NOCASE"
+    return database.execute(statement, [table]).fetchone() is not None
+
+
+def _read_splits(splits: DataFrame, table: str, columns: Iterable[str], id_filter: _IdFilter | None) -> DataFrame:
+    schema = StructType([SCHEMAS[table][name] for name in columns])
     arrow_schema = to_arrow_schema(schema)
     values = ", ".join(_AS_DECLARED[field.dataType.simpleString()].format(f"[{field.name}]") for field in schema)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for split in (split for batch in batches for split in batch.to_pylist()):
+        for split in _rows(batches):
             key_range = _KeyRange(*pickle.loads(split["key_range"])) if split["key_range"] else _KeyRange()
-            with closing(_connect(split)) as database:
-                cursor = key_range.select(database, values, table)
+            with connect(split) as database:
+                condition = id_filter.condition(database, table) if id_filter else "1"
+                cursor = key_range.select(database, values, table, condition)
                 while rows := cursor.fetchmany(_ROWS_PER_BATCH):
                     yield _record_batch(rows, arrow_schema)
 
     return splits.mapInArrow(read, schema)
 
 
-def _connect(source: dict) -> sqlite3.Connection:
-    if source.get("content") is None:
-        return sqlite3.connect(f"{Path(source['path']).as_uri()}?mode=ro", uri=True)
-    database = sqlite3.connect(":memory:")
-    # Bytes 18 and 19 of the header may ask for a write-ahead log, which a database in memory cannot have.
-    database.deserialize(source["content"][:18] + b"\x01\x01" + source["content"][20:])
-    return database
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    return (row for batch in batches for row in batch.to_pylist())
 
 
 def _record_batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
