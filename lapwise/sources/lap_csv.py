@@ -1,8 +1,11 @@
 """Clean laps as CSV files, one folder per race, for modelling tools outside Spark."""
 
-from collections.abc import Iterable
+import math
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress, islice
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.functions.text import path_safe, race_tag
@@ -12,9 +15,10 @@ from lapwise.scaling.groups import max_group_rows
 from lapwise.scaling.joins import join_summary
 from lapwise.sources import files
 from lapwise.sources.constants import constant_rows
-from lapwise.sources.workspace import materialize
+from lapwise.sources.workspace import materialize, scratch_folder
 
 EXPORT_FOLDER = "clean_laps_csv"
+FOLDERS_PER_BATCH = 20_000
 
 # The columns of an export, in file order.
 EXPORT_COLUMNS = {
@@ -42,6 +46,7 @@ EXPORT_COLUMNS = {
 
 _ROW_ORDER = ("driver_code", "driver_id", "lap", "position")
 _FOLDER = "race"
+_REQUESTS_AT_ONCE = 16
 # A table of every folder that a race has been written to, which spares a later export listing them all.
 _FOLDER_LOG = "_log/folders"
 # Quotes are doubled, as spreadsheets and pandas expect. A fixed line end keeps '\r' inside a value as it is.
@@ -60,24 +65,26 @@ def write_laps(laps: DataFrame, folder: str, races: DataFrame | None = None, dri
     A race whose ``race_id`` is in ``races`` but not in ``laps`` is emptied. If a race's tag has changed, so does the
     name of its folder. Export columns that ``laps`` lacks are skipped. ``drives`` may bring each drive's season,
     location, code and number of ``laps``, if they have been counted already.
+
+    One job empties all such races. Tasks cannot rename folders, so those names are streamed through this process, at
+    most ``FOLDERS_PER_BATCH`` at a time.
     """
     spark, log = laps.sparkSession, files.join(folder, _FOLDER_LOG)
     rows, drives = _with_folder(laps), drives or _count_laps(laps)
     current = _with_folder(drives).select("race_id", _FOLDER).distinct()
-    outdated = _outdated_folders(current, races, folder) if files.exists(spark, log) else {}
+    outdated = _outdated_folders(current, races, folder) if files.exists(spark, log) else None
     current.write.mode("append").parquet(log)
+    if outdated is None:
+        _write(rows, drives, folder, "dynamic")
+        return
 
     # A race is replaced where it lies and renamed afterwards, so that no stop in between leaves it there twice.
-    renamed = [(new, old) for old, new in outdated.items() if new]
-    if renamed:
-        rows = rows.join(constant_rows(spark, renamed, f"{_FOLDER} string, old_folder string"), _FOLDER, "left")
-        rows = rows.withColumn(_FOLDER, F.coalesce("old_folder", _FOLDER)).drop("old_folder")
-    _write(rows, drives, folder, "dynamic")
-    for old, new in outdated.items():
-        if new:
-            files.rename(spark, _path(folder, old), _path(folder, new))
-        else:
-            rows.drop(_FOLDER).limit(0).write.mode("overwrite").options(**_DIALECT).csv(_path(folder, old))
+    retagged, emptied = outdated.dropna(subset=_FOLDER), outdated.where(F.isnull(_FOLDER))
+    in_place = join_summary(rows, retagged, _FOLDER, "left").withColumn(_FOLDER, F.coalesce("old", _FOLDER)).drop("old")
+    _write(in_place, drives, folder, "dynamic")
+    _write_headers(emptied.select(F.col("old").alias(_FOLDER)), rows.drop(_FOLDER).columns, folder)
+    for batch in _in_batches(retagged):
+        _for_each(batch, lambda old, new: files.rename(spark, _path(folder, old), _path(folder, new)))
 
 
 def replace_export(laps: DataFrame, output: str, drives: DataFrame | None = None) -> None:
@@ -118,14 +125,41 @@ def _path(folder: str, race: str) -> str:
     return files.join(folder, f"{_FOLDER}={race}")
 
 
-def _outdated_folders(current: DataFrame, races: DataFrame | None, folder: str) -> dict[str, str | None]:
-    """The folders of the exported races that have been retagged, with their new names, or have lost all laps."""
+def _outdated_folders(current: DataFrame, races: DataFrame | None, folder: str) -> DataFrame | None:
+    """The ``old`` folders of any exported races that are retagged, with their new names, or have lost all laps."""
     spark = current.sparkSession
     exported = current if races is None else current.join(races.select("race_id").distinct(), "race_id", "full")
     logged = spark.read.schema(current.schema).parquet(files.join(folder, _FOLDER_LOG)).toDF("race_id", "old")
     changed = logged.join(exported, "race_id").where(~F.col("old").eqNullSafe(F.col(_FOLDER)))
-    names = changed.where(F.col("old").rlike(r"\A[\w-]+\z")).select("old", _FOLDER).distinct().collect()
-    return {old: new for old, new in names if files.exists(spark, _path(folder, old))}
+    names = materialize(changed.where(F.col("old").rlike(r"\A[\w-]+\z")).select("old", _FOLDER).distinct())
+    # The log also has the names that a race has given up earlier, or that a stopped export did not get to use.
+    existing = None
+    for batch in _in_batches(names):
+        if found := list(compress(batch, _for_each(batch, lambda old, new: files.exists(spark, _path(folder, old))))):
+            existing = existing or scratch_folder(spark)
+            constant_rows(spark, found, names.schema).coalesce(1).write.mode("append").parquet(existing)
+    return existing and spark.read.schema(names.schema).parquet(existing)
+
+
+def _in_batches(names: DataFrame) -> Iterator[list[Row]]:
+    """Spark hands over a partition at a time, so the partitions are made as small as the batches."""
+    if count := names.count():
+        rows = names.repartition(math.ceil(count / FOLDERS_PER_BATCH), "old").toLocalIterator()
+        while batch := list(islice(rows, FOLDERS_PER_BATCH)):
+            yield batch
+
+
+def _for_each(batch: list[Row], request: Callable) -> list:
+    """Requests to a file system spend their time waiting, so several are made at once."""
+    with ThreadPoolExecutor(_REQUESTS_AT_ONCE) as pool:
+        return list(pool.map(request, *zip(*batch)))
+
+
+def _write_headers(races: DataFrame, columns: list[str], folder: str) -> None:
+    """Leave these races a file without laps. Spark writes no file without a row, so the header is written as one."""
+    headers = races.repartition(races.sparkSession.sparkContext.defaultParallelism, _FOLDER)
+    writer = headers.select(_FOLDER, *(F.lit(name).alias(name) for name in columns)).write.partitionBy(_FOLDER)
+    writer.mode("overwrite").options(**_DIALECT | {"header": False}, partitionOverwriteMode="dynamic").csv(str(folder))
 
 
 def _write(rows: DataFrame, drives: DataFrame, folder: str, overwrite_mode: str) -> None:

@@ -1,7 +1,8 @@
 """Comparing frames, running the SQL statements, and writing small tables for a test."""
 
 import os
-from collections.abc import Iterable, Mapping
+import uuid
+from collections.abc import Callable, Iterable, Mapping
 from datetime import timedelta
 from pathlib import Path
 
@@ -88,10 +89,22 @@ def assert_same(actual: DataFrame | pa.Table, wanted: DataFrame | pa.Table, tole
 def _comparable(rows: DataFrame | pa.Table) -> pa.Table:
     rows = rows.toArrow() if isinstance(rows, DataFrame) else rows
     naive = [(f.name, pa.timestamp("us") if pa.types.is_timestamp(f.type) else f.type) for f in rows.schema]
-    exact_first = sorted(rows.schema, key=lambda field: pa.types.is_floating(field.type))
+    sortable = (field for field in rows.schema if not pa.types.is_nested(field.type))
+    exact_first = sorted(sortable, key=lambda field: pa.types.is_floating(field.type))
     return rows.cast(pa.schema(naive)).sort_by([(field.name, "ascending") for field in exact_first])
 
 
+def jobs_run(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many Spark jobs an action takes."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setJobGroup(group, "counted")
+    try:
+        action()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    return len(context.statusTracker().getJobIdsForGroup(group))
+
+
 def drive(*laps: tuple, race_id: int = 1, driver_id: int = 1) -> list[dict]:
     """Stored laps 1, 2, ... of one drive, each given as (time, compound, tyre age, stop duration) or a start of it."""
     rows = []

@@ -18,7 +18,7 @@ from lapwise.sources.constants import constant_rows
 from lapwise.sources.keyed_table import KeyedTable
 from lapwise.sources.schemas import DATABASE_TABLES, SCHEMAS
 from tests import odd_data
-from tests.support import arrow_table, assert_same, drive, rows_of, timing_data
+from tests.support import arrow_table, assert_same, drive, jobs_run, rows_of, timing_data
 
 
 def write_database(path: Path, tables: dict[str, list[dict]], script: str = "") -> str:
@@ -169,6 +169,44 @@ def test_exporting_a_race_again_replaces_only_that_race(spark, tmp_path):
     ]
 
 
+def test_retagging_and_emptying_a_thousand_races_takes_few_jobs_and_bounded_batches(spark, tmp_path, monkeypatch):
+    def export(races: int, location: str) -> None:
+        laps = spark.sql(f"SELECT id race_id, 2019L season, '{location}' location, 1L lap FROM range({races})")
+        lap_csv.write_laps(laps, tmp_path, races=spark.range(1000).toDF("race_id"))
+
+    def noting_sizes(batch, request):
+        sizes.append(len(batch))
+        return for_each(batch, request)
+
+    for_each, sizes = lap_csv._for_each, []
+    monkeypatch.setattr(lap_csv, "_for_each", noting_sizes)
+    monkeypatch.setattr(lap_csv, "FOLDERS_PER_BATCH", 300)
+    export(1001, "Old")
+    assert jobs_run(spark, lambda: export(500, "New")) < 50
+    assert max(sizes) == 300
+
+    names = [f"race={no}_{'New' if no < 500 else 'Old'}_2019" for no in range(1001)]
+    assert sorted(path.name for path in tmp_path.glob("race=*")) == sorted(names)
+    laps = [f"2019,New,1,{no}\n" for no in range(500)] + [""] * 500 + ["2019,Old,1,1000\n"]
+    contents = [[path.read_text() for path in (tmp_path / name).glob("*.csv")] for name in names]
+    assert contents == [[f"season,location,lap,race_id\n{lap}"] for lap in laps]
+
+
+def test_an_export_that_stops_between_renames_leaves_each_race_once_and_is_finished_by_a_rerun(spark, tmp_path):
+    def export(location: str) -> None:
+        lap_csv.write_laps(spark.sql(f"SELECT id race_id, 1L season, '{location}' location FROM range(2)"), out)
+
+    out = tmp_path / "out"
+    export("Old")
+    (obstacle := out / "race=1_New_1").mkdir()
+    with pytest.raises(FileExistsError):
+        export("New")
+    assert rows_of(lap_csv.read_laps(spark, out, ["season", "location", "race_id"])) == [(1, "New", 0), (1, "New", 1)]
+    obstacle.rmdir()
+    export("Last")
+    assert files.list_names(spark, out) == ["race=0_Last_1", "race=1_Last_1"]
+
+
 def test_the_newest_change_decides_a_key_before_and_after_folding(spark, tmp_path):
     def rows(*pairs):
         return constant_rows(spark, pairs, "race_id long, value string")
