@@ -15,8 +15,11 @@ from lapwise.plans import (
     ingest,
     lap_archive,
     plan_scoring,
+    publishing,
     quarantine,
     race_analysis,
+    race_loading,
+    race_parameters,
     repairs,
     requests,
     season_close,
@@ -64,6 +67,21 @@ def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     return ingest.column_profile(ingest.ingest_database(spark, args.databases, args.output, args.lap_buckets))
 
 
+def _load_races(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Read the laps of one race, or of those that a table of requests asks for, straight from SQLite databases."""
+    if args.requests is None:
+        laps = race_loading.load_race(spark, args.databases, args.season, args.location, args.columns)
+    else:
+        asked = TimingData(spark, args.requests)["race_requests"]
+        laps = race_loading.load_requested_races(spark, args.databases, asked, args.columns)
+    return write_table(laps, args.output, "requested_laps")
+
+
+def _publish(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write a self-contained SQLite database for each season."""
+    return publishing.publish_seasons(spark, args.source, args.output, args.seasons).orderBy("season", "table_name")
+
+
 def _analyse(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write the rankings, chart tables and CSV export of every race."""
     return race_analysis.analyse_races(spark, args.source, args.output)
@@ -71,7 +89,7 @@ def _analyse(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _analyse_race(spark: SparkSession, args: Arguments) -> DataFrame:
     """Analyse one race, picked by season and location pattern."""
-    data = TimingData(spark, args.source)
+    data = _data_for_one_race(spark, args)
     return requests.analyse_race(data, args.output, args.season, args.location).orderBy("pace_rank")
 
 
@@ -88,7 +106,7 @@ def _backtest(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _backtest_driver(spark: SparkSession, args: Arguments) -> DataFrame:
     """Fit and replay one drive, picked by season, location pattern and driver code."""
-    data = TimingData(spark, args.source)
+    data = _data_for_one_race(spark, args)
     return requests.backtest_driver(data, args.output, args.season, args.location, args.code, args.pit_loss)
 
 
@@ -126,6 +144,12 @@ def _export(spark: SparkSession, args: Arguments) -> DataFrame:
     return race_analysis.export_clean_laps(TimingData(spark, args.source), args.output)
 
 
+def _export_parameters(spark: SparkSession, args: Arguments) -> DataFrame:
+    """Write each race's parameters for a simulator as a JSON document."""
+    races = args.races and constant_rows(spark, [(race_id,) for race_id in args.races], "race_id long")
+    return race_parameters.export_parameters(spark, args.source, args.output, args.pit_loss, races)
+
+
 def _score_plans(spark: SparkSession, args: Arguments) -> DataFrame:
     """Predict the laps of every plan in the table stint_plans."""
     return plan_scoring.score_plans(TimingData(spark, args.source), args.output)
@@ -202,6 +226,13 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
     return write_table(catalogue()[args.name](spark, args.source), args.output, args.name)
 
 
+def _data_for_one_race(spark: SparkSession, args: Arguments) -> TimingData:
+    if not args.sqlite:
+        return TimingData(spark, args.source)
+    request = requests.one_request(spark, args.season, args.location, None)
+    return race_loading.requested_data(spark, [args.source], request)
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lapwise", description=__doc__)
     parser.add_argument("--master", help="Spark master, such as 'local[*]'; by default that of spark-submit")
@@ -220,13 +251,19 @@ def _parser() -> argparse.ArgumentParser:
 
     landing = command("ingest", _ingest, "databases", nargs="+", help="SQLite files, or folders of them")
     landing.add_argument("--lap-buckets", type=int, help="store laps by drive, which spares later jobs their shuffle")
+    loading = command("load-races", _load_races, "databases", nargs="+", help="SQLite files, or folders of them")
+    loading.add_argument("--requests", metavar="FOLDER", help="folder of the table race_requests")
+    loading.add_argument("--columns", nargs="+", metavar="NAME", help="fetch only these")
+    command("publish", _publish).add_argument("--seasons", type=int, nargs="+", help="by default, all")
     command("analyse", _analyse)
     one_race = command("analyse-race", _analyse_race)
     command("analyse-requests", _analyse_requests)
     all_drives = command("backtest", _backtest)
     one_drive = command("backtest-driver", _backtest_driver)
     requested_drives = command("backtest-requests", _backtest_requests)
-    for picking in (one_race, one_drive):
+    for direct in (one_race, one_drive):
+        direct.add_argument("--sqlite", action="store_true", help="SOURCE is a SQLite file, or a folder of them")
+    for picking in (one_race, one_drive, loading):
         picking.add_argument("--season", type=int, default=requests.DEFAULT_SEASON)
         picking.add_argument("--location", default=requests.DEFAULT_LOCATION, help="pattern with %% and _")
     one_drive.add_argument("--code", required=True, help="the driver's initials")
@@ -236,7 +273,9 @@ def _parser() -> argparse.ArgumentParser:
         optional.add_argument("--location", help="pattern with %% and _")
         optional.add_argument("--code", help="the driver's initials")
     command("trace-requests", _trace_requests)
-    for fitting in (all_drives, one_drive, requested_drives, serving, command("recommend", _recommend)):
+    parameters = command("export-parameters", _export_parameters)
+    parameters.add_argument("--races", type=int, nargs="+", metavar="ID", help="by default, all")
+    for fitting in (all_drives, one_drive, requested_drives, serving, parameters, command("recommend", _recommend)):
         fitting.add_argument("--pit-loss", type=float, default=DEFAULT_PIT_LOSS_S, help="seconds per unrecorded stop")
 
     command("export", _export)

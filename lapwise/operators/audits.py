@@ -15,18 +15,9 @@ from lapwise.operators.races import with_race
 from lapwise.operators.results import completed_starts, is_retirement
 from lapwise.scaling.joins import fits_in_broadcast, join_lookups, join_null_safe, join_per_drive, join_summary
 from lapwise.sources.constants import constant_rows
+from lapwise.sources.schemas import FOREIGN_KEYS, PARENT_TABLES
 from lapwise.sources.workspace import materialize
 
-# Each table's foreign keys, and the table whose id each such column holds.
-FOREIGN_KEYS = {
-    "laps": ("race_id", "driver_id"),
-    "starterfields": ("race_id", "driver_id"),
-    "qualifyings": ("race_id", "driver_id"),
-    "fcyphases": ("race_id",),
-    "retirements": ("driver_id",),
-}
-PARENT_TABLES = {"race_id": "races", "driver_id": "drivers"}
-
 # Three times, each stored to the millisecond, can disagree by this much.
 MAX_DRIFT_S = 0.0015
 

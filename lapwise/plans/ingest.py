@@ -18,12 +18,13 @@ def ingest_database(
     """Write the seven tables of the SQLite files to ``output`` and return them as stored.
 
     Each table is written whole in place of its earlier version, so a rerun after a stop at any point loses
-    and doubles nothing. The sources are only read.
+    and doubles nothing. The sources are only read. A driver whom several seasons' files list alike is landed once.
 
     With ``lap_buckets``, the laps are shuffled by drive now instead of in every later analysis. A bucket is read
     by one task, so aim for a few hundred megabytes in each.
     """
     tables = sqlite.read_database(spark, paths)
+    tables["drivers"] = tables["drivers"].distinct()
     if lap_buckets is None:
         return write_tables(tables, output)
     laps = write_bucketed_laps(tables.pop("laps"), output, lap_buckets)

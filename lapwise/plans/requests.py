@@ -130,6 +130,13 @@ def one_request(spark: SparkSession, season: int, location_like: str | None, dri
     return constant_rows(spark, [(1, season, location_like, driver_code)], SCHEMAS["race_requests"])
 
 
+def warn_of_fallbacks(picks: DataFrame) -> None:
+    """Log the requests whose pattern has matched no race of their season."""
+    fell_back = ~F.col("matched") & (F.col("location_like") != "") & F.col("race_id").isNotNull()
+    fallbacks = picks.where(fell_back).select("request_id", "season", "location_like")
+    _warn_of_each(fallbacks, "request %s: no race of %s matches %r, so the season's first race is used")
+
+
 def analyse_race(
     data: TimingData, output: str, season: int = DEFAULT_SEASON, location_like: str | None = DEFAULT_LOCATION
 ) -> DataFrame:
@@ -168,9 +175,7 @@ def _servable_request(
 
 def _pick_races(data: TimingData, requests: DataFrame) -> DataFrame:
     picks = materialize(pick_race(requests, data["races"]))
-    fell_back = ~F.col("matched") & (F.col("location_like") != "") & F.col("race_id").isNotNull()
-    fallbacks = picks.where(fell_back).select("request_id", "season", "location_like")
-    _warn_of_each(fallbacks, "request %s: no race of %s matches %r, so the season's first race is used")
+    warn_of_fallbacks(picks)
     return picks
 
 

@@ -9,7 +9,17 @@ from pyspark.sql import functions as F
 from lapwise.dataset import TimingData
 from lapwise.keys import STINT, STORED_LAP
 from lapwise.operators.amendments import amend
-from lapwise.plans import lap_archive, plan_scoring, quarantine, repairs, requests, season_close, tyre_backtest
+from lapwise.plans import (
+    lap_archive,
+    plan_scoring,
+    publishing,
+    quarantine,
+    race_parameters,
+    repairs,
+    requests,
+    season_close,
+    tyre_backtest,
+)
 from lapwise.plans import race_analysis as analysis
 from lapwise.plans.amendments import LapStore, ModelStore
 from lapwise.plans.backfill import SeasonBackfill
@@ -26,6 +36,16 @@ def export_clean_laps(spark: SparkSession, folder: str) -> DataFrame:
     return analysis.export_clean_laps(TimingData(spark, folder), new_folder(spark, "export"))
 
 
+def export_race_parameters(spark: SparkSession, folder: str) -> DataFrame:
+    """Write each race's parameters for a simulator as a JSON document, and replay every drive from those."""
+    return race_parameters.export_parameters(spark, folder, new_folder(spark, "parameters"))
+
+
+def publish_season_databases(spark: SparkSession, folder: str) -> DataFrame:
+    """Write a self-contained SQLite database for each season, and count the rows and nulls of its tables."""
+    return publishing.publish_seasons(spark, folder, new_folder(spark, "seasons"))
+
+
 def tyre_model_backtest(spark: SparkSession, folder: str) -> DataFrame:
     """Write the stints, models and lap comparisons of every drive, and report each drive's error."""
     return tyre_backtest.backtest_races(spark, folder, new_folder(spark, "backtest"))
