@@ -119,7 +119,13 @@ class TimingData:
         return timing.timed_laps(self.feed_laps)
 
     @cached_property
-    def classification(self) -> DataFrame:
+    def official_results(self) -> DataFrame:
         """The result of each race of the feed, after any rulings of the stewards."""
+        rulings = self.optional("race_rulings")
+        return classification.official_results(self.feed_laps, self["starterfields"], self["races"], rulings)
+
+    @cached_property
+    def classification(self) -> DataFrame:
+        """The likeliest state of each car of the feed, also while its race is running."""
         latest = feed.latest_messages(self["lap_feed"])
         return classification.classify(latest, self["starterfields"], self["races"], self.optional("race_rulings"))

@@ -1,5 +1,7 @@
 """Derive a race's classification from raw timing: who finished, who retired, and in which order."""
 
+import string
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,9 +20,48 @@ SILENT_LAPS = 2
 REINSTATED, DISTANCE = "REINSTATED", "DISTANCE"
 
 
+def official_results(laps: DataFrame, starters: DataFrame, races: DataFrame, rulings: DataFrame) -> DataFrame:
+    """The result by the rule book, for everyone who started or has a current feed lap in a race that has such laps.
+
+    The flag falls at the first crossing that completes the :func:`race_distances`. A car finishes, with the ``status``
+    F, on its first lap that reaches the distance or ends at or after the flag, and later laps do not count. Any other
+    is DNF, and one whose latest ruling disqualifies it is DQ. If the distance is unknown or nobody has reached it, the
+    highest lap so far takes its place and the result is ``provisional``.
+
+    Results run by ``completedlaps`` and then by who completed them first, with disqualified cars last.
+    """
+    lap, crossed_at, planned = F.col("lapno"), F.col("crossed_at"), F.col("planned")
+    laps = materialize(laps.where(lap >= 1).select(*FEED_LAP, "crossed_at"))
+    lead = laps.groupBy("race_id", "lapno").agg(F.min("crossed_at").alias("crossed_at"))
+    flags = materialize(
+        lead.join(race_distances(races, rulings), "race_id", "left")
+        .withColumn("distance", F.least(planned, F.max(lap).over(Window.partitionBy("race_id"))))
+        .groupBy("race_id", "distance", (~planned.eqNullSafe(F.col("distance"))).alias("provisional"))
+        .agg(F.min(F.when(lap >= F.col("distance"), crossed_at)).alias("flag_at"))
+    )
+    crossing, finishes = F.struct(lap, crossed_at), (lap >= F.col("distance")) | (crossed_at >= F.col("flag_at"))
+    field = (
+        join_summary(laps, flags, "race_id")
+        .groupBy(*DRIVE)
+        .agg(F.min(F.when(finishes, crossing)).alias("finish"), F.max(crossing).alias("last"))
+        .join(starters.select(*DRIVE), DRIVE, "full")
+        .join(disqualifications(rulings), DRIVE, "left")
+    )
+    counted = F.coalesce("finish", "last")
+    status = F.when(F.col("ruled_out"), DISQUALIFIED).when(F.isnotnull("finish"), FINISHED).otherwise(RETIRED)
+    judged = join_summary(field, flags, "race_id").select(
+        *(*DRIVE, "provisional", status.alias("status")),
+        F.coalesce(counted.lapno, F.lit(0)).alias("completedlaps"),
+        counted.crossed_at.alias("crossed_at"),
+    )
+    return _in_result_order(judged).select(*DRIVE, "status", "resultposition", "completedlaps", "provisional")
+
+
 def classify(latest: DataFrame, starters: DataFrame, races: DataFrame, rulings: DataFrame) -> DataFrame:
     """One row for everyone who started or was timed in a race of the feed, from each lap's latest message.
 
+    Unlike :func:`official_results`, this is the likeliest state of each car, in mid-race and with gaps in the timing.
+
     The flag falls when the first car completes the :func:`race_distances`. Each car's race ends with its next
     crossing, and later laps do not count. Until then, or if no distance is known, the result is ``provisional``: what
     it would be if the race were stopped now. ``basis`` says which rule gave a car its ``status``:
@@ -53,9 +94,7 @@ def classify(latest: DataFrame, starters: DataFrame, races: DataFrame, rulings:
         .when((basis == "distance") & (completed >= F.floor(distance * CLASSIFIED_SHARE)), FINISHED)
         .otherwise(RETIRED)
     )
-    judged = materialize(entries.withColumn("basis", _basis()).withColumn("status", status))
-    order = [F.col("status") == DISQUALIFIED, completed.desc(), F.asc_nulls_last("crossed_at"), "driver_id"]
-    return running.number_rows(judged, ["race_id"], order, "resultposition").select(
+    return _in_result_order(entries.withColumn("basis", _basis()).withColumn("status", status)).select(
         *DRIVE,
         *("status", "resultposition", "completedlaps"),
         (distance - completed).alias("laps_down"),
@@ -82,7 +121,12 @@ def disqualifications(rulings: DataFrame) -> DataFrame:
 
 
 def _ruling() -> Column:
-    return F.upper(F.trim("ruling"))
+    return F.translate("ruling", string.ascii_lowercase, string.ascii_uppercase)
+
+
+def _in_result_order(judged: DataFrame) -> DataFrame:
+    order = [F.col("status") == DISQUALIFIED, F.desc("completedlaps"), F.asc_nulls_last("crossed_at"), "driver_id"]
+    return running.number_rows(materialize(judged), ["race_id"], order, "resultposition")
 
 
 def _flags(laps: DataFrame, distances: DataFrame) -> DataFrame:

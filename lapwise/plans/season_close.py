@@ -30,7 +30,7 @@ def archive_finished_races(data: TimingData, output: str) -> DataFrame:
     """
     require_other_folder(data.spark, data.folder, output)
     stored, messages = data.require(*DATABASE_TABLES), data["lap_feed"]
-    final = data.classification.where(~F.col("provisional"))
+    final = data.official_results.where(~F.col("provisional"))
     results = materialize(final.join(race_details(stored["races"]), "race_id", "left_semi"))
     closed = materialize(results.select("race_id").distinct())
     finished = data.with_tables(lap_feed=join_summary(messages, closed, "race_id", "left_semi"))

@@ -25,6 +25,11 @@ def driven_laps(spark: SparkSession, folder: str) -> DataFrame:
 
 def finishing_status(spark: SparkSession, folder: str) -> DataFrame:
     """Derive each starter's result, and whether they finished, retired or were disqualified."""
+    return TimingData(spark, folder).official_results
+
+
+def running_classification(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell which cars are still running, have finished or are out, and why, also in mid-race."""
     return TimingData(spark, folder).classification
 
 

@@ -53,6 +53,24 @@ def test_every_rule_of_a_finished_race(spark):
     ]
 
 
+def test_the_official_result_follows_the_flag_and_the_stewards_alone(spark):
+    messages = [crossing(1, 20, 1805), crossing(2, 21, 1800), crossing(3, 19, 1800), crossing(3, 20, 1900)]
+    messages += [crossing(4, 19, 1750), crossing(5, 19, None), crossing(6, 20, None), crossing(7, 20, 1802)]
+    decisions = [(7, "dq"), (1, " DQ"), (2, "DQ"), (2, "Reinstated"), (7, "reınstated")]
+    rulings = [dict(ruling_id=no, race_id=1, driver_id=who, ruling=how) for no, (who, how) in enumerate(decisions)]
+    tables = {"race_rulings": rulings * 2, "starterfields": [{"race_id": 1, "driver_id": 8, "status": "DQ"}]}
+
+    def official(planned: int) -> DataFrame:
+        races = [{"id": 1, "nolapsplanned": planned}]
+        return timing_data(spark, [], lap_feed=messages * 2, races=races, **tables).official_results
+
+    assert rows_of(official(20).where("NOT provisional"), "resultposition", "driver_id", "status", "completedlaps") == [
+        *[(1, 2, "F", 21), (2, 1, "F", 20), (3, 6, "F", 20), (4, 4, "DNF", 19)],
+        *[(5, 3, "F", 19), (6, 5, "DNF", 19), (7, 8, "DNF", 0), (8, 7, "DQ", 20)],
+    ]
+    assert rows_of(official(50).where("provisional AND status = 'F'"), "driver_id") == [(1,), (2,), (3,)]
+
+
 def test_in_mid_race_only_a_car_that_has_fallen_silent_is_out(spark):
     messages = [*steady(1, 15, 90), *steady(2, 14, 91), *steady(3, 9, 90), *steady(4, 3, 350)]
     assert rows_of(result(spark, messages, 50), "resultposition", "driver_id", "status", "basis", "provisional") == [
