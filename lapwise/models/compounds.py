@@ -1,5 +1,7 @@
 """Recognise a tyre compound from how a stint went, to fill in those that were not recorded."""
 
+from typing import NamedTuple
+
 from pyspark.ml.feature import Interaction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,13 +19,24 @@ LABELS = [*DRY_COMPOUNDS, *WET_COMPOUNDS]
 
 # What a compound is within its race's offer.
 _ROLES = ["hardest", "middle", "softest", *WET_COMPOUNDS]
-# Bounds that keep a stint spoilt by rain or damage from outweighing the others.
-_DRY_WEAR = (-0.03, 0.25)
-_MAX_GAP_S = 1.5
-_MAX_GAP_SHARE = 0.15
 
 
-def missing_compound_guess(stints: DataFrame, races: DataFrame, season: int = FORECAST_SEASON) -> DataFrame:
+class Bounds(NamedTuple):
+    """How far a stint's features may go, so that one spoilt by rain or damage does not outweigh the others.
+
+    A stint beyond a bound still counts, with the bound as its value.
+    """
+
+    # Seconds lost per lap, when compared within the drive.
+    dry_wear: tuple[float, float] = (-0.03, 0.25)
+    # Its pace against the rest of its drive, in seconds, and against its race, as a share.
+    gap_s: float = 1.5
+    gap_share: float = 0.15
+
+
+def missing_compound_guess(
+    stints: DataFrame, races: DataFrame, season: int = FORECAST_SEASON, bounds: Bounds = Bounds()
+) -> DataFrame:
     """Guess the compound of every stint that lacks one and, as a check, of the labelled stints of ``season``.
 
     Softer tyres are faster, wear more and are changed sooner, but only compared with the other tyres of the same
@@ -33,7 +46,7 @@ def missing_compound_guess(stints: DataFrame, races: DataFrame, season: int = FO
     """
     is_labelled = F.col("compound").isin(LABELS)
     is_asked = (F.col("compound") == UNKNOWN_COMPOUND) | (is_labelled & (F.col("season") == season))
-    candidates = _candidates(_describe(stints, races))
+    candidates = _candidates(_describe(stints, races, bounds))
     training = candidates.where(is_labelled & (F.col("season") < season)).withColumns(
         {"trials": F.lit(1), "events": (F.col("candidate") == F.col("compound")).cast("int")}
     )
@@ -45,16 +58,16 @@ def missing_compound_guess(stints: DataFrame, races: DataFrame, season: int = FO
     )
 
 
-def _describe(stints: DataFrame, races: DataFrame) -> DataFrame:
+def _describe(stints: DataFrame, races: DataFrame, bounds: Bounds) -> DataFrame:
     def within_drive(value: Column) -> Column:
         return value - F.avg(value).over(Window.partitionBy(*DRIVE))
 
     length, mean_lap = F.log("total_laps"), F.col("base_pace") + F.col("deg_rate") * (F.col("fit_laps") + 1) / 2
     in_drive = {
-        "drive_wear": within_drive(clamp("deg_rate", *_DRY_WEAR)),
+        "drive_wear": within_drive(clamp("deg_rate", *bounds.dry_wear)),
         "drive_length": within_drive(length),
-        "drive_pace": clamp(within_drive(mean_lap), -_MAX_GAP_S, _MAX_GAP_S),
-        "drive_fresh_pace": clamp(within_drive(F.col("base_pace")), -_MAX_GAP_S, _MAX_GAP_S),
+        "drive_pace": clamp(within_drive(mean_lap), -bounds.gap_s, bounds.gap_s),
+        "drive_fresh_pace": clamp(within_drive(F.col("base_pace")), -bounds.gap_s, bounds.gap_s),
         "drive_fuel": within_drive(F.col("start_lap") + F.col("total_laps") / 2),
         "is_first": F.col("stint_no") == 1,
         "is_last": F.col("is_last"),
@@ -69,7 +82,7 @@ def _describe(stints: DataFrame, races: DataFrame) -> DataFrame:
         relative_wear,
         relative_wear * relative_wear,
         F.col("length") - F.col("race_length"),
-        clamp(F.try_divide("pace", "race_pace") - 1, -_MAX_GAP_SHARE, _MAX_GAP_SHARE),
+        clamp(F.try_divide("pace", "race_pace") - 1, -bounds.gap_share, bounds.gap_share),
     ]
     described = join_summary(shapes, with_race(fields, races, "season", "availablecompounds"), "race_id")
     features = [F.lit(1), wear, F.abs(wear), *map(F.col, in_drive), *in_race]

@@ -4,7 +4,6 @@ from pyspark.ml.feature import CountVectorizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapwise.functions.numbers import clamp
 from lapwise.functions.tyres import DRY_COMPOUNDS, WET_COMPOUNDS
 from lapwise.keys import DRIVE, LAP
 from lapwise.models.learning import FORECAST_SEASON, with_probability
@@ -68,5 +67,7 @@ def _situation() -> dict[str, Column]:
     }
 
 
-def _band(value: Column, top: int) -> Column:
-    return F.floor(clamp(value, 0, top))
+def _band(value: Column, even_until: int) -> Column:
+    """Bands of width 1, and from ``even_until`` on, where cases are few, each twice as wide as the one before."""
+    widening = even_until + F.log2(value / even_until)
+    return F.floor(F.when(value > even_until, widening).when(value < 0, 0).otherwise(value))

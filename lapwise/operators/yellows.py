@@ -43,12 +43,17 @@ def yellow_spans(phases: DataFrame) -> DataFrame:
     )
 
 
+def covering_spans() -> Column:
+    """Those of a row's :func:`yellow_spans` that cover its ``lap``."""
+    return F.filter("yellow_spans", lambda span: F.col("lap").between(span.start_lap, span.end_lap))
+
+
 def tag_yellow_laps(laps: DataFrame) -> DataFrame:
     """Add ``under_fcy`` and ``fcy_types`` to laps that carry their race's :func:`yellow_spans`.
 
     A phase covers its first and its last lap. One with a null bound covers nothing.
     """
-    covering = F.filter("yellow_spans", lambda span: F.col("lap").between(span.start_lap, span.end_lap))
+    covering = covering_spans()
     return laps.withColumns(
         {"under_fcy": F.coalesce(F.array_size(covering) > 0, F.lit(False)), "fcy_types": comma_list(covering.type)}
     )

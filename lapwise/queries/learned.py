@@ -4,7 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapwise.dataset import TimingData
 from lapwise.keys import DRIVE
-from lapwise.models import anomalies, compounds, lap_times, pit_stops, ratings, retirements, robust_fit, stint_types
+from lapwise.models import (
+    anomalies,
+    compounds,
+    lap_times,
+    pit_stops,
+    podiums,
+    ratings,
+    retirements,
+    robust_fit,
+    stint_types,
+    yellow_laps,
+)
 
 
 def teammate_ratings(spark: SparkSession, folder: str) -> DataFrame:
@@ -50,6 +61,25 @@ def pit_stop_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return pit_stops.pit_stop_forecast(data.clean_laps_with(*pit_stops.race_context(data["races"], data["fcyphases"])))
 
 
+def podium_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Give each driver of 2019, after each lap, their chance of finishing in the first three."""
+    data = TimingData(spark, folder)
+    context = podiums.starter_context(data["races"], data["starterfields"], data["qualifyings"])
+    return podiums.podium_forecast(data.clean_laps_with(*context))
+
+
+def yellow_phase_detection(spark: SparkSession, folder: str) -> DataFrame:
+    """Tell from the lap times alone which laps of 2019 were run under a safety car or a virtual one."""
+    data = TimingData(spark, folder)
+    return yellow_laps.detect_yellow_laps(data.clean_laps, data["fcyphases"])
+
+
+def unrecorded_yellow_phases(spark: SparkSession, folder: str) -> DataFrame:
+    """Suggest yellow phases, from the lap times, for the races that have none on record."""
+    data = TimingData(spark, folder)
+    return yellow_laps.unrecorded_phases(data.clean_laps, data["fcyphases"])
+
+
 def retirement_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Give each starter of 2019 their chance of retiring."""
     data = TimingData(spark, folder)

@@ -8,7 +8,7 @@ from pytest import approx
 from lapwise.models.compounds import LABELS
 from lapwise.queries import learned
 from lapwise.sources.schemas import DATABASE_TABLES
-from tests.support import assert_same, drive, expected, sample_folder, write_folder
+from tests.support import assert_same, drive, expected, rows_of, sample_folder, write_folder
 
 
 def area_under_roc(happened: pd.Series, score: pd.Series) -> float:
@@ -16,6 +16,10 @@ def area_under_roc(happened: pd.Series, score: pd.Series) -> float:
     return (score.rank()[happened].sum() - events * (events + 1) / 2) / (events * (len(happened) - events))
 
 
+def f1_score(guessed: pd.Series, true: pd.Series) -> float:
+    return 2 * (guessed & true).sum() / (guessed.sum() + true.sum())
+
+
 def with_other_outcomes(source: str, target, changed: str, change) -> str:
     """A copy of a data set in which ``change`` has rewritten the held-out season's rows of one table."""
     tables = {name: pq.read_table(f"{source}/{name}.parquet").to_pylist() for name in DATABASE_TABLES}
@@ -77,6 +81,80 @@ def test_compounds_are_guessed_better_than_by_the_most_frequent(spark):
     assert (known.compound == known.guessed_compound).mean() >= known.compound.value_counts(normalize=True).max() + 0.15
 
 
+def test_podiums_are_forecast_better_than_by_position(spark):
+    folder = sample_folder("sf0.1")
+    laps, races, grid = (expected(folder, name).to_pandas() for name in ("clean_laps", "season_races", "starter_grid"))
+    laps = laps.merge(races).merge(grid.dropna(subset="resultposition"))
+    laps["on_podium"] = laps.resultposition.between(1, 3)
+    past, asked = laps.query("season < 2019"), laps.query("season == 2019")
+    found = asked.merge(learned.podium_forecast(spark, folder).toPandas(), how="outer")
+    usual = found.position.map(past.groupby("position").on_podium.mean()).fillna(past.on_podium.mean())
+    assert len(found) == len(asked) and found.podium_probability.between(0, 1).all()
+    assert ((found.podium_probability - found.on_podium) ** 2).mean() <= 0.8 * ((usual - found.on_podium) ** 2).mean()
+
+
+def test_yellow_laps_are_labelled_by_their_phases_and_recognised_from_their_times(spark):
+    folder = sample_folder("sf0.1")
+    found = learned.yellow_phase_detection(spark, folder).toPandas()
+    tagged = expected(folder, "laps_under_fcy").to_pandas().merge(expected(folder, "season_races").to_pandas())
+    assert set(zip(found.race_id, found.lap, found.label.fillna("other"))) == {
+        (lap.race_id, lap.lap, min({"SC", "VSC", "other"} & {*lap.fcy_types.split(","), "other"}))
+        if lap.under_fcy
+        else (lap.race_id, lap.lap, "green")
+        for lap in tagged.query("season == 2019").itertuples()
+    }
+    guessed, true = found.dropna().guessed_label, found.dropna().label
+    assert f1_score(guessed != "green", true != "green") >= 0.9
+    assert f1_score(guessed == "SC", true == "SC") >= 0.9 and f1_score(guessed == "VSC", true == "VSC") >= 0.7
+
+
+def test_phases_are_suggested_only_for_races_without_records(spark, tmp_path):
+    def times(race_id: int) -> list[tuple]:
+        slowed = dict.fromkeys(range(3 + race_id % 5, 6 + race_id % 5), 135) | {20: 117, 21: 117}
+        return [(slowed.get(lap, 90) if race_id else 90,) for lap in range(1, 31)]
+
+    phases = [(no, 3 + no % 5, 5 + no % 5, "SC") for no in range(2, 20)] + [(no, 20, 21, "VSC") for no in range(2, 20)]
+    folder = write_folder(
+        tmp_path,
+        laps=[lap for race_id in range(20) for lap in drive(*times(race_id), race_id=race_id)],
+        fcyphases=[dict(zip(["race_id", "startlap", "endlap", "type"], row), id=no) for no, row in enumerate(phases)],
+        races=[{"id": race_id} for race_id in range(20)],
+        drivers=[{"id": 1}],
+    )
+    suggested = learned.unrecorded_yellow_phases(spark, folder).drop("confidence")
+    assert rows_of(suggested) == [(1, "SC", 4, 6), (1, "VSC", 20, 21)]
+
+
+def test_without_earlier_seasons_podium_chances_and_yellow_guesses_are_null(spark, tmp_path):
+    starters = [{"race_id": 1, "driver_id": 1, "resultposition": 3, "status": "DQ"}]
+    tables = {"races": [{"id": 1, "season": 2019}], "drivers": [{"id": 1}], "starterfields": starters}
+    folder = write_folder(tmp_path, laps=drive((90,)), **tables)
+    assert rows_of(learned.podium_forecast(spark, folder)) == [(1, 1, 1, 1, True, None)]
+    assert rows_of(learned.yellow_phase_detection(spark, folder)) == [(1, 1, "green", None)]
+
+
+def test_podium_chances_ignore_results_and_later_laps(spark, odd_folder, tmp_path):
+    def later(lap: dict) -> dict:
+        return {"racetime": "1", "laptime": "1", "pitstopduration": 20.0} if lap["lapno"] > 10 else {}
+
+    other = with_other_outcomes(odd_folder, tmp_path / "laps", "laps", later)
+    other = with_other_outcomes(other, tmp_path, "starterfields", lambda row: {"resultposition": row["driver_id"]})
+    first, second = (
+        learned.podium_forecast(spark, folder).where("lap <= 10").drop("on_podium").toArrow()
+        for folder in (odd_folder, other)
+    )
+    assert first.num_rows > 0 and first.to_pandas().podium_probability.between(0, 1).all()
+    assert_same(first, second.join(first, ["race_id", "lap", "position"], join_type="left semi"))
+
+
+def test_yellow_guesses_ignore_the_phases_and_progress_of_their_season(spark, odd_folder, tmp_path):
+    other = with_other_outcomes(odd_folder, tmp_path / "laps", "laps", lambda lap: {"startlapprog_sc": 0.0})
+    other = with_other_outcomes(other, tmp_path, "fcyphases", lambda row: {"startlap": 1, "endlap": 99, "type": "VSC"})
+    first, second = (learned.yellow_phase_detection(spark, folder).toArrow() for folder in (odd_folder, other))
+    assert first.num_rows > 0 and first["guessed_label"].null_count == 0
+    assert_same(first.drop("label"), second.drop("label"))
+
+
 def test_lap_time_forecasts_ignore_the_lap_times_that_they_forecast(spark, odd_folder, tmp_path):
     def slower(lap: dict) -> dict:
         return {"laptime": "1" + lap["laptime"]} if (lap["laptime"] or "").startswith("90.") else {}
