@@ -22,7 +22,8 @@ def is_finite(value: ColumnOrName) -> Column:
 
 def finite_or_null(value: ColumnOrName) -> Column:
     """The value if it is finite."""
-    return F.when(is_finite(value), as_column(value))
+    # A finite number is its own remainder by infinity, and any other gives NaN. A test would evaluate the value twice.
+    return nan_to_null(as_column(value) % math.inf)
 
 
 def nan_to_null(value: ColumnOrName) -> Column:
