@@ -54,7 +54,7 @@ class ModelStore:
         A race's rows are replaced as a whole and in one step, so stints and drivers that no longer exist go,
         and a refresh that stopped is simply run again.
         """
-        touched = rules.valid_amendments(amendments).select("race_id")
+        touched = rules.valid_amendments(amendments).select("race_id").distinct()
         self.table.replace(_models(amended.only_races(touched), refreshed=True), touched)
 
     def models(self) -> DataFrame:

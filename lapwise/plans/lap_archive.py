@@ -20,7 +20,7 @@ def prepare_archive(data: TimingData, output: str) -> DataFrame:
     it has no laps any more, and leaves the others alone.
     """
     messages, starters, phases = data.require("lap_feed", "starterfields", "fcyphases").values()
-    races = messages.select("race_id").dropna()
+    races = messages.select("race_id").dropna().distinct()
 
     def table(name: str, key: str) -> KeyedTable:
         return KeyedTable(data.spark, files.join(output, name), [key])

@@ -42,7 +42,7 @@ def add_analysis(data: TimingData, races: DataFrame, output: str, top: int = pac
 
     The tables, among them ``lap_preview``, are those of a :mod:`~lapwise.sources.result_store`.
     """
-    scope = races.select("race_id").dropna().distinct()
+    scope = materialize(races.select("race_id").dropna().distinct())
     write = partial(replace_results, folder=output, scope=scope)
 
     def export(laps: DataFrame, drives: DataFrame) -> None:

@@ -88,22 +88,27 @@ class KeyedTable:
         number = version.number + 1 if version else 1
         self._commit(_Version(number, rows.schema.jsonValue(), self._store(rows), {}, self.keys))
 
-    def replace(self, rows: DataFrame, touched: DataFrame | None = None) -> None:
-        """Replace the rows of every key in ``rows``, and remove those of any other key in ``touched``."""
+    def replace(self, rows: DataFrame, touched: DataFrame | None = None) -> DataFrame:
+        """Replace the rows of every key in ``rows``, and remove those of any other key in ``touched``.
+
+        That is stored as it is, so it should list each key once. Returns the new rows as stored.
+        """
         version = self._latest()
         if version is None:
             self.overwrite(rows)
-            return
+            return self.read()
         change = rows.to(StructType.fromJson(version.schema).toNullable()).withColumn(_CLEARS_KEY, F.lit(False))
         if touched is not None:
-            cleared = touched.select(*self.keys).distinct().withColumn(_CLEARS_KEY, F.lit(True))
+            cleared = touched.select(*self.keys).withColumn(_CLEARS_KEY, F.lit(True))
             change = change.unionByName(cleared, allowMissingColumns=True)
         changes, folder, folds = dict(version.changes), self._store(change), 0
+        stored = self._net_changes([folder], version.schema).where(~F.col(_CLEARS_KEY)).drop(_CLEARS_KEY)
         while len(peers := [name for name in changes if changes[name] == folds]) + 1 >= max(self.fold_size, 2):
             folder, folds = self._store(self._net_changes([*peers, folder], version.schema)), folds + 1
             changes = {name: changes[name] for name in changes if name not in peers}
         changes[folder] = folds
         self._commit(_Version(version.number + 1, version.schema, version.base, changes, self.keys))
+        return stored
 
     def compact(self) -> None:
         """Fold all changes into a new base, after which a read is a plain scan again."""

@@ -5,7 +5,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapwise.scaling.joins import join_summary
 from lapwise.session import run_together
 from lapwise.sources import files
 from lapwise.sources.keyed_table import KeyedTable
@@ -15,12 +14,11 @@ def replace_results(tables: Mapping[str, DataFrame], folder: str, scope: DataFra
     """In each table, replace the rows whose key is in ``scope``, and return those rows as stored.
 
     The columns of ``scope`` are the key. A key without new rows loses its old ones, and all other keys keep theirs.
+    Each table reads the scope, so it should be a stored table of distinct keys.
     """
 
     def replace(name: str) -> DataFrame:
-        table = KeyedTable(scope.sparkSession, files.join(folder, name), scope.columns)
-        table.replace(tables[name], scope)
-        return join_summary(table.read(), scope, scope.columns, "left_semi").select(*tables[name].columns)
+        return KeyedTable(scope.sparkSession, files.join(folder, name), scope.columns).replace(tables[name], scope)
 
     return dict(zip(tables, run_together(*(partial(replace, name) for name in tables))))
 

@@ -97,4 +97,4 @@ class LiveJob:
 
         self.ledger.replace(self._distil(touched(self.ledger, self.ledger.keys).unionByName(fresh)))
         for stage, source, table in zip(self.view.stages, [self.ledger, *self.tables], self.tables):
-            table.replace(stage.derive(touched(source, table.keys)), fresh)
+            table.replace(stage.derive(touched(source, table.keys)), fresh.select(*table.keys).distinct())
