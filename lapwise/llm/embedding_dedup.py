@@ -6,10 +6,15 @@ radii settle a pair as having no links or as being linked throughout, so a tight
 comparing its members. Below that, each node is a *cell* with its own :mod:`~lapwise.llm.cover_tree`, and each open
 pair of cells is one traversal in a task.
 
+Some nodes have no smaller cover: noisy copies in many dimensions are all nearer to their original than to each other.
+So a node that has kept more than half of its parent is dealt out evenly instead, to children with true radii of their
+own. Sizes thus halve at least every other level, on any input.
+
 How much is pruned depends on the intrinsic dimension. Vectors spread evenly over many dimensions leave every pair of
-cells open, and the work is then quadratic, though still spread over bounded tasks.
+cells open. Comparisons and shuffled bytes are then quadratic, though tasks and the disk in use stay bounded.
 """
 
+import math
 import pickle
 from functools import reduce
 
@@ -20,6 +25,7 @@ from pyspark.sql import functions as F
 
 from lapwise.llm.arrays import list_column, positions_in, ranges, scramble
 from lapwise.llm.cover_tree import MARGIN, CoverTree, build_tree, chord, linked_nodes
+from lapwise.llm.frames import in_groups
 from lapwise.llm.links import FINDINGS, findings, link_classes
 from lapwise.llm.vectors import directions, matrix, polar, usable_vectors
 from lapwise.scaling.components import EDGES_PER_CHUNK, star_edges
@@ -30,6 +36,10 @@ from lapwise.sources.workspace import RollingTable, keeps_only_result, materiali
 # The most children of a node in the upper levels, and about how many of its points they are chosen from.
 _FANOUT = 64
 _CENTRE_CANDIDATES = 1024
+# Cells are grouped into bands of about this many components, and a task takes the open pairs between two bands.
+_BAND_COMPONENTS = 1 << 21
+# About how many copies of each cell are in the shuffle at a time.
+_COPIES_PER_WAVE = 2
 
 
 @keeps_only_result
@@ -43,7 +53,7 @@ def near_duplicates(
     """Link all vectors whose cosine, in double precision, is at least ``threshold``.
 
     Returns one row per id: ``n_links`` to other vectors, ``component_id``, the smallest id that links lead to, and
-    ``kept``, whether that is its own. A task holds two cells of at most ``cell_rows`` vectors.
+    ``kept``, whether that is its own. A task holds a few cells of at most ``cell_rows`` vectors.
 
     A vector that is null, empty or zero, or has a null or non-finite component, links with nothing. Shorter vectors
     count as padded with zeros. A repeated id counts once, rows without an id are left out, and other columns are
@@ -51,7 +61,7 @@ def near_duplicates(
     """
     if not -1 < threshold < 1 - MARGIN:
         raise ValueError("the threshold must be a cosine between -1 and 1")
-    points = materialize(usable_vectors(vectors, id_col, vector_col))
+    points = usable_vectors(vectors, id_col, vector_col)
     ids = vectors.select(F.col(id_col).cast("long").alias("id")).dropna().distinct()
     component = F.coalesce("component_id", "id")
     return ids.join(link_classes(_traverse(points, threshold, cell_rows)), "id", "left").select(
@@ -65,10 +75,12 @@ def near_duplicates(
 
 def _traverse(points: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
     """The findings of all levels. A node is named by the id of its centre."""
-    root, largest, dims = points.agg(F.min("id"), F.count("*"), F.max(F.size("vector"))).first()
-    points = points.withColumns({"node": F.lit(root).cast("long"), "size": F.lit(largest).cast("long")})
-    open_pairs = constant_rows(points.sparkSession, [(root, root)], "a long, b long")
     level, found = RollingTable(), []
+    points = level.advance(points)
+    root, largest, dims = points.agg(F.min("id"), F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
+    whole = {"node": F.lit(root).cast("long"), "size": F.lit(largest).cast("long"), "stalled": F.lit(False)}
+    points = points.withColumns(whole)
+    open_pairs = constant_rows(points.sparkSession, [(root, root)], "a long, b long")
     while largest > cell_rows:
         points, nodes = _split(points, level, dims, cell_rows)
         pairs = materialize(_child_pairs(open_pairs, nodes, chord(threshold)))
@@ -76,9 +88,11 @@ def _traverse(points: DataFrame, threshold: float, cell_rows: int) -> DataFrame:
         if not linked.isEmpty():
             found.append(materialize(_credit_whole_nodes(linked, points)))
             nodes = materialize(nodes.join(_ends(open_pairs), "node", "left_semi"))
-        points = join_summary(points, nodes.select("node", "size"), "node")
+        points = join_summary(points, nodes.select("node", "size", "stalled"), "node")
         largest = nodes.agg(F.max("size")).first()[0] or 0
-    return reduce(DataFrame.unionByName, found, _compare_cells(points, open_pairs, dims, threshold))
+    planted = points.groupBy("node").applyInArrow(lambda cell: _plant(cell, dims), "node long, cell binary")
+    cells, band_cells = level.advance(planted), max(_BAND_COMPONENTS // (cell_rows * dims), 1)
+    return reduce(DataFrame.unionByName, found + _compare_cells(cells, open_pairs, band_cells, threshold))
 
 
 def _split(points: DataFrame, level: RollingTable, dims: int, cell_rows: int) -> tuple[DataFrame, DataFrame]:
@@ -95,7 +109,7 @@ def _split(points: DataFrame, level: RollingTable, dims: int, cell_rows: int) ->
     )
     # A node of any size is dealt out in parts, and each part gets a copy of the node's centres.
     parts = F.ceil(size / cell_rows)
-    dealt = points.select("id", "vector", F.col("node").alias("parent"), F.pmod(F.xxhash64("id"), parts).alias("part"))
+    dealt = points.withColumn("part", F.pmod(F.xxhash64("id"), parts)).withColumnRenamed("node", "parent")
     copies = centres.withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)))
     assigned = level.advance(
         dealt.groupBy("parent", "part")
@@ -106,7 +120,8 @@ def _split(points: DataFrame, level: RollingTable, dims: int, cell_rows: int) ->
         )
     )
     extents = assigned.groupBy("node").agg(F.count("*").alias("size"), F.max("distance").alias("radius"))
-    return assigned.drop("distance"), materialize(extents.join(centres.drop("size"), "node"))
+    nodes = extents.join(centres.withColumnRenamed("size", "parent_size"), "node")
+    return assigned.drop("distance"), materialize(nodes.withColumn("stalled", 2 * size > F.col("parent_size")))
 
 
 def _choose_centres(candidates: pa.Table, dims: int, cell_rows: int) -> pa.Table:
@@ -125,13 +140,15 @@ def _choose_centres(candidates: pa.Table, dims: int, cell_rows: int) -> pa.Table
 
 
 def _assign(part: pa.Table, centres: pa.Table, dims: int) -> pa.Table:
-    """Give each point to its nearest centre. A hash settles ties, so that even identical points are split up."""
+    """Give each point to its nearest centre. A hash settles ties, and in a stalled node it alone decides."""
     centres = centres.sort_by("node")
     ids, nodes = part["id"].to_numpy(), centres["node"].to_numpy()
     points, middles = directions(part["vector"], dims), matrix(centres["centre"], dims)
-    lots = scramble(scramble(ids.view(np.uint64))[:, None] + nodes.view(np.uint64)) / 2.0**64
+    # The size salts the hash, or a centre would win the same points again at the next level.
+    lots = scramble(scramble((ids + part["size"].to_numpy()).view(np.uint64))[:, None] + nodes.view(np.uint64))
+    appeal = lots if part["stalled"][0].as_py() else points @ middles.T + lots / 2.0**64 * MARGIN**2
     own = positions_in(nodes, ids)
-    child = np.where(own >= 0, own, (points @ middles.T + lots * MARGIN**2).argmax(axis=1))
+    child = np.where(own >= 0, own, appeal.argmax(axis=1))
     distance = np.linalg.norm(points - middles[child], axis=1)
     return pa.table({"id": ids, "vector": part["vector"], "node": nodes[child], "distance": distance})
 
@@ -166,14 +183,23 @@ def _credit_whole_nodes(linked: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def _ends(pairs: DataFrame) -> DataFrame:
-    return pairs.select("a", "b", F.explode(F.array_distinct(F.array("a", "b"))).alias("node"))
+    return pairs.select("*", F.explode(F.array_distinct(F.array("a", "b"))).alias("node"))
+
 
+def _compare_cells(cells: DataFrame, open_pairs: DataFrame, band_cells: int, threshold: float) -> list[DataFrame]:
+    """Send each cell once to every tile of open pairs that it is in. Each wave's shuffle is freed before the next."""
+    count = max(cells.count(), 1)
+    bands = (F.pmod(F.xxhash64(end), F.lit(math.ceil(count / band_cells))) for end in ("a", "b"))
+    ends = _ends(open_pairs.withColumn("tile", F.xxhash64(F.sort_array(F.array(*bands)))))
+    partners = F.collect_list(F.when(F.col("node") == F.col("a"), F.col("b"))).alias("partners")
+    copies = materialize(ends.groupBy("tile", "node").agg(partners))
+    waves = max(math.ceil(copies.count() / count / _COPIES_PER_WAVE), 1)
 
-def _compare_cells(points: DataFrame, open_pairs: DataFrame, dims: int, threshold: float) -> DataFrame:
-    """Build each cell's tree once, and send it to the open pairs that it is in."""
-    cells = points.groupBy("node").applyInArrow(lambda cell: _plant(cell, dims), "node long, cell binary")
-    paired = _ends(open_pairs).join(cells, "node").groupBy("a", "b")
-    return paired.applyInArrow(lambda pair: _link_cells(pair, threshold), FINDINGS)
+    def compare(wave: int) -> DataFrame:
+        tiles = in_groups(copies.where(F.pmod("tile", F.lit(waves)) == wave).join(cells, "node"), count, "tile")
+        return materialize(tiles.applyInArrow(lambda tile: _link_tile(tile, threshold), FINDINGS))
+
+    return [compare(wave) for wave in range(waves)]
 
 
 def _plant(cell: pa.Table, dims: int) -> pa.Table:
@@ -204,8 +230,13 @@ class _Cell:
         return counts, np.stack([self.ids[members], self.centres(owners)])
 
 
-def _link_cells(pair: pa.Table, threshold: float) -> pa.Table:
-    cells = [_Cell(packed) for packed in pair.sort_by("node")["cell"].to_pylist()]
+def _link_tile(tile: pa.Table, threshold: float) -> pa.Table:
+    packed = dict(zip(tile["node"].to_pylist(), tile["cell"]))
+    pairs = (sorted({a, b}) for a, partners in zip(packed, tile["partners"].to_pylist()) for b in partners)
+    return pa.concat_tables(_link_cells([_Cell(packed[node].as_py()) for node in pair], threshold) for pair in pairs)
+
+
+def _link_cells(cells: list[_Cell], threshold: float) -> pa.Table:
     left, right = cells[0], cells[-1]
     edges, held = [], 0
     for a, b in linked_nodes(left.tree, left.points, right.tree, right.points, threshold):

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from lapwise.llm import embedding_dedup
 from lapwise.llm.cover_tree import build_tree, linked_nodes
 from lapwise.llm.embedding_dedup import near_duplicates
 from lapwise.llm.vectors import polar
@@ -57,6 +58,28 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(cluster_spark, dims, c
     assert rows_of(found) == [(no, len(near) - 1, roots[no], roots[no] == no) for no, near in neighbours.items()]
 
 
+@pytest.mark.parametrize(("loose", "cell_rows"), [(0, 8192), (3000, 1500)])
+def test_a_crowd_of_noisy_copies_takes_logarithmically_many_levels(spark, monkeypatch, loose, cell_rows):
+    random = np.random.default_rng(0)
+    original = polar(random.normal(size=(1, 64)))[0]
+    copies, others = random.normal(original, 0.025, (12_000, 64)), random.normal(size=(loose, 64))
+    vectors = np.vstack([original, copies, others]).astype(np.float32)
+    split, levels = embedding_dedup._split, iter(range(2 * math.ceil(math.log2(len(vectors) / cell_rows))))
+    monkeypatch.setattr(embedding_dedup, "_split", lambda *arguments: (next(levels), split(*arguments))[1])
+    found = near_duplicates(frame(spark, enumerate(vectors.tolist()), VECTORS), cell_rows=cell_rows)
+
+    units = polar(vectors)[0]
+    links = np.concatenate([(some @ units.T >= 0.95).sum(axis=1) - 1 for some in np.array_split(units, 20)])
+    assert links[0] == len(copies) and not links[len(copies) + 1 :].any()
+    assert rows_of(found.drop("kept")) == [(no, count, 0 if count else no) for no, count in enumerate(links)]
+
+
+def test_a_cosine_of_exactly_the_threshold_links(spark):
+    # The second vector has a length of 20, and its cosine with the first is 19 / 20.
+    rows = [(1, [1.0]), (2, [19.0, 6.0, 1.0, 1.0, 1.0]), (3, [19.0, -6.0, -1.0, -1.0, -1.0001])]
+    assert rows_of(near_duplicates(frame(spark, rows, VECTORS)), "vec_id", "component_id") == [(1, 1), (2, 1), (3, 3)]
+
+
 def test_unusable_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [3e38]), (22, [1e-45, 0.0, 0.0]), (23, [-1.0]), (None, [1.0])]
