@@ -5,8 +5,9 @@ from collections.abc import Callable, Iterator
 from contextlib import AbstractContextManager
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.sources.workspace import temporary_setting
@@ -32,6 +33,11 @@ def ids_and_texts(documents: DataFrame, id_col: str, text_col: str) -> DataFrame
     return documents.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).alias("text"))
 
 
+def long_array(values: np.ndarray) -> Column:
+    """A constant array. It reaches the JVM as one text, where a literal would take a call for each element."""
+    return F.from_json(F.lit(str(values.tolist())), "array<long>")
+
+
 def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
     """Have the jobs that run within a block send rows to Python a few megabytes at a time.
 
@@ -67,12 +73,12 @@ def in_blocks(rows: DataFrame, blocks: int, key: str) -> GroupedData:
     Hashing would leave a third of the tasks idle, and the stage would wait for the few that got five or six blocks.
     """
     numbered = rows.withColumn(key, F.col(key).cast("int"))
-    return numbered.repartitionById(_tasks(rows, blocks), key).groupBy(key)
+    return numbered.repartitionById(task_count(rows, blocks), key).groupBy(key)
 
 
 def in_groups(rows: DataFrame, tasks: int, *keys: str) -> GroupedData:
     """Group by any keys over about this many tasks, even if the groups are small in bytes."""
-    return rows.repartition(_tasks(rows, tasks), *keys).groupBy(*keys)
+    return rows.repartition(task_count(rows, tasks), *keys).groupBy(*keys)
 
 
 def delivered(
@@ -100,6 +106,6 @@ def delivered(
     return in_blocks(reduce(refine, finer, deal(coarsest)), blocks, "block")
 
 
-def _tasks(rows: DataFrame, wanted: int) -> int:
+def task_count(rows: DataFrame, wanted: int) -> int:
     """Beyond a few thousand tasks, the session's shuffle partitions decide."""
     return min(wanted, max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MOST_TASKS))

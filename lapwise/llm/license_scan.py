@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapwise.llm.arrays import list_column, positions_in, run_bounds, starts_of, text_chunks
-from lapwise.llm.frames import ids_and_texts, small_batches
+from lapwise.llm.frames import ids_and_texts, long_array, small_batches
 from lapwise.llm.license_notices import PHRASES, TEMPLATES
 from lapwise.llm.words import split_words
 from lapwise.sources.constants import constant_rows
@@ -156,7 +156,7 @@ def _containing_blocks(blocks: DataFrame, catalogue: _Catalogue, threshold: floa
     prefix = F.posexplode(F.slice("wanted", 1, F.size("wanted") - needed + 1)).alias("template_place", "rank")
     prefixes = templates.select("template", "needed", F.size("wanted").alias("template_size"), prefix)
 
-    ranks = F.from_json(F.lit(str(rank_of.tolist())), "array<int>")
+    ranks = long_array(rank_of).cast("array<int>")
     ranked = blocks.withColumn("ranks", F.sort_array(F.transform("tokens", lambda token: ranks[token])))
     still_possible = F.least(F.col("template_size") - F.col("template_place"), size - F.col("place")) - 1
     candidates = (

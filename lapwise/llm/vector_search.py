@@ -4,29 +4,34 @@ Vectors are filed in lists around centroids, and a query probes the lists neares
 whole vectors. As in Gao and Long, "High-Dimensional Approximate Nearest Neighbor Search" (2023), all directions are
 turned by one random rotation, after which any block of columns holds a predictable share of a distance. After each
 block, a hypothesis test abandons the candidates that are already too far away to enter the query's best so far.
+
+Equal vectors are filed and scanned once, and equal queries are asked once.
 """
 
 import logging
 import math
 from collections.abc import Iterator
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapwise.llm.arrays import list_column, ranges, run_bounds, runs, scramble, starts_of
+from lapwise.llm.arrays import binary_column, binary_values, run_bounds, runs, starts_of
+from lapwise.llm.frames import long_array, task_count
 from lapwise.llm.vectors import directions, matrix, polar, usable_vectors
 from lapwise.scaling.joins import join_summary
-from lapwise.sources.workspace import keeps_only_result, materialize
+from lapwise.sources.workspace import RollingTable, keeps_only_result, materialize
 
 _log = logging.getLogger(__name__)
 
 _HITS = "query_id long, id long, score double"
 # Queries and candidates meet in squares of this side.
 _TILE = 256
+# The components and hits of the queries that a task holds at once.
+_NUMBERS_PER_QUERY_BLOCK = 1 << 22
 _CENTROID_STEPS = 10
 _SAMPLE_ROWS_PER_LIST = 8
 # Exceeds the rounding error of a squared distance between unit vectors in single precision.
@@ -34,15 +39,10 @@ _ROUNDING = 1e-4
 
 
 class Lists(NamedTuple):
-    """The centroids, and the number of vectors filed under each.
-
-    The lists are laid end to end and cut into shards of ``shard_rows``, so short lists share a task and a crowded
-    one is spread over several.
-    """
+    """The centroids, and the number of vectors filed under each."""
 
     centroids: np.ndarray
     sizes: np.ndarray
-    shard_rows: int
 
     @property
     def dims(self) -> int:
@@ -53,13 +53,20 @@ class Lists(NamedTuple):
         """For each vector, all lists from the nearest on."""
         return np.argsort(-directions(vectors, self.dims) @ self.centroids.T, axis=1, kind="stable")
 
-    def shard_at(self, lists: np.ndarray, places: np.ndarray | int) -> np.ndarray:
-        """The shard that holds a place of a list."""
-        return (starts_of(self.sizes)[lists] + places) // self.shard_rows
+    def probed(self, vectors: pa.Array, probes: int, least_rows: int) -> np.ndarray:
+        """For each vector, a bit for each list: its ``probes`` nearest, and more until they hold ``least_rows``."""
+        nearest = self.by_nearness(vectors)
+        sizes, is_probed = self.sizes[nearest], np.empty(nearest.shape, bool)
+        is_needed = (np.arange(nearest.shape[1]) < probes) | (np.cumsum(sizes, axis=1) - sizes < least_rows)
+        np.put_along_axis(is_probed, nearest, is_needed, axis=1)
+        return np.packbits(is_probed, axis=1, bitorder="little")
 
 
 class VectorIndex(NamedTuple):
-    """A table of ``id``, ``vector`` and ``list``, and what is known about the lists."""
+    """A table of ``id``, ``vector`` and ``list``, and what is known about the lists.
+
+    The lists are laid end to end and cut into even files, so short lists share a task and a crowded one is spread out.
+    """
 
     rows: DataFrame
     lists: Lists
@@ -86,19 +93,27 @@ def nearest_neighbours(
     an id. Shorter vectors count as padded with zeros. A repeated id counts once and other columns are ignored. With
     fewer than ``k`` candidates a query gets them all, and with none it gets no row.
     """
-    index = build_index(usable_vectors(vectors, id_col, vector_col), **index_options)
-    queries = materialize(usable_vectors(queries, id_col, vector_col))
-    probes = probes_for_recall(index, _sample(queries, trial_queries), k, recall)
+    distinct, copies = _collapse(usable_vectors(vectors, id_col, vector_col))
+    asked, askers = _collapse(usable_vectors(queries, id_col, vector_col))
+    index = build_index(distinct, **index_options)
+    probes = probes_for_recall(index, _sample(asked, trial_queries), k, recall)
     _log.info("probing %d of %d lists for a recall of %.2f", probes, len(index.lists.sizes), recall)
-    return search(index, queries, k, probes).withColumnRenamed("id", id_col)
+
+    # A query may find itself, so one more is kept until each has its own id back.
+    first_copies = copies.withColumn("turn", F.row_number().over(Window.partitionBy("id").orderBy("copy_id")))
+    hits = search(index, asked, k + 1, probes).join(first_copies.where(F.col("turn") <= k + 1), "id")
+    shortlists = _ranked(hits.select("query_id", F.col("copy_id").alias("id"), "score"), k + 1)
+    answers = join_summary(askers.withColumnRenamed("id", "query_id"), shortlists, "query_id")
+    others = answers.where("copy_id != id").select(F.col("copy_id").alias("query_id"), "id", "score")
+    return _ranked(others, k).withColumnRenamed("id", id_col)
 
 
 def build_index(vectors: DataFrame, sample_rows: int = 20_000, shard_rows: int = 8192) -> VectorIndex:
     """File every row of ``id`` and ``vector`` under centroids that are fitted to at most ``sample_rows`` of them.
 
-    There are as many lists as the square root of the rows, as far as the sample can support.
+    There are as many lists as the square root of the rows, as far as the sample can support, and a file for about
+    every ``shard_rows``. The rows are read several times, so they should be a stored table.
     """
-    vectors = materialize(vectors)
     count, dims = vectors.agg(F.count("*"), F.coalesce(F.max(F.size("vector")), F.lit(1))).first()
     sample = directions(_sample(vectors, sample_rows)["vector"], dims)
     centroids = _spherical_means(sample, min(math.isqrt(count), len(sample) // _SAMPLE_ROWS_PER_LIST + 1))
@@ -108,24 +123,28 @@ def build_index(vectors: DataFrame, sample_rows: int = 20_000, shard_rows: int =
         tiles = _tiles(directions(batch, dims))
         return pa.array(np.concatenate([(tile @ centroids.T).argmax(axis=1) for tile in tiles]))
 
-    rows = materialize(vectors.withColumn("list", nearest_list("vector")))
-    sizes = np.zeros(len(centroids), np.int64)
+    table = RollingTable()
+    rows, sizes = table.advance(vectors.withColumn("list", nearest_list("vector"))), np.zeros(len(centroids), np.int64)
     for number, size in rows.groupBy("list").count().collect():
         sizes[number] = size
-    return VectorIndex(rows, Lists(centroids, sizes, shard_rows))
+    start, size = (long_array(values)[F.col("list")] for values in (starts_of(sizes), sizes))
+    shards = task_count(vectors, max(count // shard_rows + 1, vectors.sparkSession.sparkContext.defaultParallelism))
+    shard = F.floor((start + F.pmod(F.xxhash64("id"), size)) / max(count, 1) * shards).cast("int")
+    laid_out = rows.repartitionById(shards, shard).sortWithinPartitions("list", "id")
+    return VectorIndex(table.advance(laid_out), Lists(centroids, sizes))
 
 
 def exact_neighbours(index: VectorIndex, queries: pa.Table, k: int) -> DataFrame:
-    """What :func:`search` should find for a few queries, by comparing them with every row."""
+    """The true neighbours of a few queries among the rows of other ids, by comparing them with all."""
     dims = index.lists.dims
     query_ids, asked = queries["id"].to_numpy(), matrix(queries["vector"], dims).astype(np.float64)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         best = _Best(query_ids, k)
         for tile in (tile for batch in batches for tile in _tiles(batch)):
-            scores = asked @ matrix(tile["vector"], dims).T
-            query, row = np.nonzero(scores >= best.floor[:, None])
-            best.offer(query, tile["id"].to_numpy()[row], scores[query, row])
+            ids, scores = tile["id"].to_numpy(), asked @ matrix(tile["vector"], dims).T
+            query, row = np.nonzero((scores >= best.floor[:, None]) & (ids != query_ids[:, None]))
+            best.offer(query, ids[row], scores[query, row])
         yield from best.hits().to_batches()
 
     return _ranked(index.rows.select("id", "vector").mapInArrow(scan, _HITS), k)
@@ -143,34 +162,34 @@ def probes_for_recall(index: VectorIndex, queries: pa.Table, k: int, recall: flo
 
 
 def search(
-    index: VectorIndex, queries: DataFrame, k: int, probes: int, block_dims: int = 32, significance: float = 0.005
+    index: VectorIndex,
+    queries: DataFrame,
+    k: int,
+    probes: int,
+    block_dims: int = 32,
+    significance: float = 0.005,
 ) -> DataFrame:
     """Scan the ``probes`` nearest lists of each query, and further ones if those hold too few vectors.
 
     Columns are read ``block_dims`` at a time. Each test abandons a true neighbour with a chance of ``significance``
-    at most. A shard that many queries want is scanned by several tasks, each for a part of them.
+    at most. The index stays where it is, and is read once for each block of queries. Such a block has a bounded size
+    and is sent to all tasks, so nothing is shuffled but each task's best hits.
     """
-    lists = index.lists
+    lists, scan = index.lists, AdaptiveScan(index.lists.dims, block_dims, significance)
 
-    @F.arrow_udf("long")
-    def shard_of(ids: pa.Array, numbers: pa.Array) -> pa.Array:
-        places = scramble(ids.to_numpy().view(np.uint64)).view(np.int64) % lists.sizes[numbers.to_numpy()]
-        return pa.array(lists.shard_at(numbers.to_numpy(), places))
-
-    visits = materialize(
-        queries.mapInArrow(
-            lambda batches: _route(batches, lists, k, probes),
-            f"id long, vector {queries.schema['vector'].dataType.simpleString()}, shard long, lists array<long>",
-        )
-    )
-    demand = materialize(visits.groupBy("shard").agg(F.ceil(F.count("*") / lists.shard_rows).alias("parts")))
-    asking = join_summary(visits, demand, "shard").withColumn("part", F.pmod(F.xxhash64("id"), "parts"))
-    stored = join_summary(index.rows.withColumn("shard", shard_of("id", "list")), demand, "shard").select(
-        "id", "vector", "list", "shard", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part")
-    )
-    scan = AdaptiveScan(lists.dims, block_dims, significance)
-    met = stored.groupBy("shard", "part").cogroup(asking.drop("parts").groupBy("shard", "part"))
-    return _ranked(met.applyInArrow(lambda rows, guests: _scan_shard(rows, guests, scan, k), _HITS), k)
+    @F.arrow_udf("binary")
+    def probed(vectors: pa.Array) -> pa.Array:
+        bits = np.concatenate([lists.probed(tile, probes, k) for tile in _tiles(vectors)])
+        return binary_column(bits.ravel(), np.full(len(bits), bits.shape[1]))
+
+    def answer(block: int) -> DataFrame:
+        guests = routed.where(F.col("block") == block).toArrow().sort_by("id")
+        return materialize(_ranked(index.rows.mapInArrow(lambda rows: _scan_lists(rows, guests, scan, k), _HITS), k))
+
+    blocks = queries.count() * (lists.dims + 2 * k) // _NUMBERS_PER_QUERY_BLOCK + 1
+    routes = {"probed": probed("vector"), "block": F.pmod(F.xxhash64("id"), F.lit(blocks))}
+    routed = materialize(queries.withColumns(routes).hint("rebalance", "block"), "block")
+    return reduce(DataFrame.unionByName, map(answer, range(blocks)))
 
 
 class AdaptiveScan:
@@ -215,7 +234,7 @@ class _Best:
         return self._scores[:, -1]
 
     def offer(self, query: np.ndarray, ids: np.ndarray, scores: np.ndarray) -> None:
-        matters = (ids != self._query_ids[query]) & (scores >= self.floor[query])
+        matters = scores >= self.floor[query]
         changed = np.unique(query[matters])
         query = np.append(np.repeat(changed, self._k), query[matters])
         ids, scores = np.append(self._ids[changed], ids[matters]), np.append(self._scores[changed], scores[matters])
@@ -228,43 +247,39 @@ class _Best:
         return pa.table({"query_id": self._query_ids[found[0]], "id": self._ids[found], "score": self._scores[found]})
 
 
-def _scan_shard(rows: pa.Table, guests: pa.Table, scan: AdaptiveScan, k: int) -> pa.Table:
-    rows, guests = rows.sort_by([("list", "ascending"), ("id", "ascending")]), guests.sort_by("id")
-    ids, filed = rows["id"].to_numpy(), rows["list"].to_numpy()
-    stored, asked = (matrix(side["vector"], scan.dims).astype(np.float64) for side in (rows, guests))
-    (stored_units, stored_norms), (asked_units, asked_norms) = polar(stored), polar(asked)
-    stored_blocks, asked_blocks = scan.blocks(stored_units), scan.blocks(asked_units)
-    probed = pc.list_flatten(guests["lists"]).to_numpy()
-    prober = np.repeat(np.arange(len(guests)), pc.list_value_length(guests["lists"]).to_numpy())
-    best = _Best(guests["id"].to_numpy(), k)
-    for members in runs(filed):
-        for query in _tiles(prober[probed == filed[members.start]]):
-            query_blocks = [block[query] for block in asked_blocks]
-            for row in _tiles(np.arange(members.start, members.stop)):
-                # The squared distance between the directions at which a product equals the query's floor.
-                limits = 2 - 2 * (best.floor[query] / asked_norms[query])[:, None] / stored_norms[row]
-                i, j = scan.survivors(query_blocks, [block[row] for block in stored_blocks], limits)
-                # Summed from left to right, so that equal vectors tie exactly wherever they lie.
-                best.offer(query[i], ids[row[j]], np.cumsum(asked[query[i]] * stored[row[j]], axis=1)[:, -1])
-    return best.hits()
-
-
-def _route(batches: Iterator[pa.RecordBatch], lists: Lists, k: int, probes: int) -> Iterator[pa.RecordBatch]:
-    """One row for each query and shard, with the lists that it probes there."""
-    for tile in (tile for batch in batches for tile in _tiles(batch)):
-        nearest = lists.by_nearness(tile["vector"])
-        sizes = lists.sizes[nearest]
-        is_needed = (np.arange(nearest.shape[1]) < probes) | (np.cumsum(sizes, axis=1) - sizes <= k)
-        query, turn = np.nonzero(is_needed & (sizes > 0))
-        probed = nearest[query, turn]
-        start = lists.shard_at(probed, 0)
-        spread = lists.shard_at(probed, lists.sizes[probed] - 1) - start + 1
-        query, probed, shard = np.repeat(query, spread), np.repeat(probed, spread), ranges(start, spread)
-        order = np.lexsort((shard, query))
-        bounds = run_bounds(query[order], shard[order])
-        visit = order[bounds[:-1]]
-        columns = [*tile.take(query[visit]).columns, shard[visit], list_column(probed[order], np.diff(bounds))]
-        yield pa.record_batch(columns, names=["id", "vector", "shard", "lists"])
+def _collapse(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each distinct vector under its smallest ``id``, and that with the ``copy_id`` of every row that has it."""
+    table, halves = RollingTable(), {name: F.xxhash64(F.lit(name), "vector") for name in ("low", "high")}
+    hashed = table.advance(vectors.withColumns(halves))
+    distinct = materialize(hashed.groupBy(*halves, "vector").agg(F.min("id").alias("id")))
+    copies = hashed.select(F.col("id").alias("copy_id"), *halves)
+    copies = join_summary(copies, distinct.drop("vector"), list(halves)).select("id", "copy_id")
+    return distinct.select("id", "vector"), table.advance(copies)
+
+
+def _scan_lists(
+    batches: Iterator[pa.RecordBatch], guests: pa.Table, scan: AdaptiveScan, k: int
+) -> Iterator[pa.RecordBatch]:
+    asked = matrix(guests["vector"], scan.dims).astype(np.float64)
+    asked_units, asked_norms = polar(asked)
+    asked_blocks, best = scan.blocks(asked_units), _Best(guests["id"].to_numpy(), k)
+    probed = binary_values(guests["probed"], np.uint8)
+    for rows in batches if len(guests) else ():
+        ids, filed = rows["id"].to_numpy(), rows["list"].to_numpy()
+        stored = matrix(rows["vector"], scan.dims).astype(np.float64)
+        stored_units, stored_norms = polar(stored)
+        stored_blocks = scan.blocks(stored_units)
+        for members in runs(filed):
+            byte, bit = divmod(filed[members.start], 8)
+            for query in _tiles(np.flatnonzero(probed.reshape(len(guests), -1)[:, byte] >> bit & 1)):
+                query_blocks = [block[query] for block in asked_blocks]
+                for row in _tiles(np.arange(members.start, members.stop)):
+                    # The squared distance between the directions at which a product equals the query's floor.
+                    limits = 2 - 2 * (best.floor[query] / asked_norms[query])[:, None] / stored_norms[row]
+                    i, j = scan.survivors(query_blocks, [block[row] for block in stored_blocks], limits)
+                    # Summed from left to right, so that equal products tie exactly wherever they lie.
+                    best.offer(query[i], ids[row[j]], np.cumsum(asked[query[i]] * stored[row[j]], axis=1)[:, -1])
+    yield from best.hits().to_batches()
 
 
 def _largest_share(seen: int, dims: int, significance: float) -> float:

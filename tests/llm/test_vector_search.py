@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pytest import approx
 
+from lapwise.llm import vector_search
 from lapwise.llm.vector_search import AdaptiveScan, nearest_neighbours
 from lapwise.llm.vectors import polar
 from tests.llm.corpus import VECTORS, frame
@@ -46,6 +47,26 @@ def test_recall_is_high_and_scores_are_exact(cluster_spark, shape):
     assert len(truth & set(zip(found.query_id, found.vec_id))) >= 0.9 * len(truth)
 
 
+def test_equal_vectors_are_scanned_once_and_still_listed_by_id(cluster_spark, monkeypatch):
+    def counting(index, queries, *arguments):
+        scanned.extend([index.rows.count(), queries.count()])
+        return search(index, queries, *arguments)
+
+    search, scanned, random = vector_search.search, [], np.random.default_rng(2)
+    monkeypatch.setattr(vector_search, "search", counting)
+    monkeypatch.setattr(vector_search, "_NUMBERS_PER_QUERY_BLOCK", 200)
+    distinct = np.unique(random.integers(1, 9, (30, 4)), axis=0).astype(float)
+    vectors = random.permutation(np.vstack([distinct, distinct[:9], distinct[-1:].repeat(200, axis=0)]))
+    table = frame(cluster_spark, enumerate(vectors.tolist()), VECTORS)
+    found = nearest_neighbours(table, table, 5, recall=1)
+
+    scores = vectors @ vectors.T
+    np.fill_diagonal(scores, -np.inf)
+    nearest = np.argsort(-scores, axis=1, kind="stable")[:, :5]
+    assert rows_of(found) == [(no, rank + 1, other, scores[no, other]) for (no, rank), other in np.ndenumerate(nearest)]
+    assert scanned == [len(distinct)] * 2
+
+
 def test_few_candidates_are_all_returned_with_ties_by_id_and_unusable_vectors_take_no_part(spark):
     usable = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (3, [2.0, 5.0]), (2, [2.0]), (1, [-1.0, 0.0, 7.0]), (None, [9.0, 0.0])]
     unusable = enumerate([None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]], 10)
