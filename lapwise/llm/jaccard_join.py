@@ -9,6 +9,10 @@ overlaps. Most of that product is ruled out by bounds that follow from the sizes
 3. The remaining rows are put into blocks, similar ones together. Two blocks are multiplied only over the rows that
    share a prefix column with a row of a fitting size in the other.
 
+A crowd of near copies would still have all its blocks multiplied with each other. So rows with a crowded prefix column
+are first multiplied with one leader, and those that link with it form a *clan*. Step 3 then leaves out the pairs within
+a clan, which are connected already.
+
 Boilerplate makes no hot key: the most frequent columns are counted beforehand and spread by row, and they are the
 last to enter a prefix.
 """
@@ -32,7 +36,7 @@ from lapwise.llm.shingles import fingerprints, shingle_sets
 from lapwise.scaling.joins import join_summary
 from lapwise.sources.workspace import keeps_only_result, materialize
 
-_PROFILE = "id long, row long, size long, gram long, uses long"
+_PROFILE = "id long, row long, spare_row long, size long, gram long, uses long"
 _CANDIDATES = "row long, id long, size long, copies long, anchor long, grams binary, prefix array<long>"
 _CHUNK_BYTES = 4 << 20
 # A chunk reports the shingles that this many of its rows have. The others add too little to make a column hot.
@@ -58,15 +62,16 @@ def similar_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     sizes: BlockSizes = BlockSizes(),
+    count_links: bool = False,
 ) -> DataFrame:
     """Link all documents whose sets of shingles of ``words`` words have a Jaccard index of ``threshold`` or more.
 
-    Returns one row per document: ``n_shingles``, ``component_id``, the smallest id that links lead to, and ``n_links``
-    to other documents. The threshold is compared as an exact fraction. Shingles and their sets are told apart by
-    64-bit hashes.
+    Returns one row per document: ``n_shingles`` and ``component_id``, the smallest id that links lead to. The threshold
+    is compared as an exact fraction. Shingles are told apart by 64-bit hashes, and their sets by 128-bit ones.
+    ``count_links`` adds ``n_links`` to other documents, and makes the work quadratic in a crowd of near copies.
 
     A text that is null or has no words has no shingles and no links. Repeated rows count once, and an id with
-    different texts has a row for each. Rows without an id are left out and other columns are ignored.
+    different texts has a row for each. Rows without an id are left out, other columns are ignored, and none give none.
     """
     if not 0 < threshold <= 1 or words < 1:
         raise ValueError("a shingle needs a word, and the threshold must be above 0 and at most 1")
@@ -74,17 +79,19 @@ def similar_documents(
     texts = ids_and_texts(documents, id_col, text_col).dropna(subset="id")
     with small_batches(texts.sparkSession):
         profile = materialize(texts.mapInArrow(lambda batches: _profile(batches, words), _PROFILE))
-    members = materialize(profile.dropna(subset="id").select("id", "row", "size").distinct())
+    members, ambiguous = _members(profile.dropna(subset="id"))
     rows = materialize(
         members.where("size > 0")
         .groupBy("row")
         .agg(F.min("id").alias("id"), F.min("size").alias("size"), F.count("*").alias("copies"))
     )
     blocks = (rows.agg(F.sum("size")).first()[0] or 0) // sizes.transposed_entries + 1
-    shared = _shared_entries(_column_blocks(texts, words, *_hot_columns(profile, sizes), blocks), blocks)
+    shared = _shared_entries(_column_blocks(texts, words, ambiguous, *_hot_columns(profile, sizes), blocks), blocks)
     with small_batches(texts.sparkSession):
         candidates = materialize(_candidate_rows(shared, rows, bound, blocks))
-    linked = rows.join(link_classes(_multiply(candidates, bound, sizes)), "id", "left").select(
+    clans = None if count_links else _clans(candidates, bound, sizes)
+    found = _multiply(candidates, clans, bound, sizes)
+    linked = rows.join(link_classes(found.unionByName(clans) if clans else found), "id", "left").select(
         "row",
         F.coalesce("component_id", "id").alias("component_id"),
         (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
@@ -93,7 +100,7 @@ def similar_documents(
         F.col("id").alias(id_col),
         F.col("size").alias("n_shingles"),
         F.coalesce("component_id", "id").alias("component_id"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        *[F.coalesce("n_links", F.lit(0)).alias("n_links")] * count_links,
     )
 
 
@@ -117,13 +124,25 @@ def _profile(batches: Iterator[pa.RecordBatch], words: int) -> Iterator[pa.Recor
     """Two kinds of rows from one scan: each document's ``row`` and ``size``, and the ``uses`` of frequent shingles."""
     for chunk in text_chunks(batches, _CHUNK_BYTES):
         grams, sizes = shingle_sets(chunk["text"], words)
-        rows = fingerprints(grams, sizes)
+        rows, spare_rows = fingerprints(grams, sizes)
         grams, uses = np.unique(grams[np.repeat(is_first(rows), sizes)], return_counts=True)
-        documents = pa.table({"id": chunk["id"], "row": rows, "size": sizes})
+        documents = pa.table({"id": chunk["id"], "row": rows, "spare_row": spare_rows, "size": sizes})
         frequent = pa.table({"gram": grams, "uses": uses}).filter(uses >= _LOCALLY_FREQUENT)
         yield from pa.concat_tables([documents, frequent], promote_options="default").to_batches()
 
 
+def _members(documents: DataFrame) -> tuple[DataFrame, np.ndarray]:
+    """Each document's ``row``, which is half of its set's hash, and the sorted halves that different sets share.
+
+    Such sets go by their other half. Among a trillion documents, some 27,000 halves are expected to be ambiguous.
+    """
+    hashed = materialize(documents.select("id", "row", "spare_row", "size").distinct())
+    halves = hashed.groupBy("row").agg((F.min("spare_row") < F.max("spare_row")).alias("is_ambiguous"))
+    ambiguous = np.sort(halves.where("is_ambiguous").toArrow()["row"].to_numpy())
+    row = F.when(F.col("row").isin(ambiguous.tolist()), F.col("spare_row")).otherwise(F.col("row"))
+    return hashed.select("id", row.alias("row"), "size"), ambiguous
+
+
 def _hot_columns(profile: DataFrame, sizes: BlockSizes) -> tuple[np.ndarray, np.ndarray]:
     """The most frequent shingles in order, and their frequency classes followed by a 0 for all others."""
     totals = profile.dropna(subset="gram").groupBy("gram").agg(F.sum("uses").alias("uses"))
@@ -133,7 +152,7 @@ def _hot_columns(profile: DataFrame, sizes: BlockSizes) -> tuple[np.ndarray, np.
 
 
 def _column_blocks(
-    texts: DataFrame, words: int, hot_grams: np.ndarray, hot_frequencies: np.ndarray, blocks: int
+    texts: DataFrame, words: int, ambiguous: np.ndarray, hot_grams: np.ndarray, hot_frequencies: np.ndarray, blocks: int
 ) -> GroupedData:
     """The tiles of each block of columns. The entries of hot columns have their frequency already, and go by row."""
 
@@ -143,7 +162,8 @@ def _column_blocks(
     def deal(batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             grams, sizes = shingle_sets(chunk["text"], words)
-            rows = fingerprints(grams, sizes)
+            rows, spare_rows = fingerprints(grams, sizes)
+            rows = np.where(positions_in(ambiguous, rows) < 0, rows, spare_rows)
             entries = Entries(np.repeat(rows, sizes), grams, hot_frequencies[positions_in(hot_grams, grams)])
             yield tiles(entries.take(np.repeat(is_first(rows), sizes)), stride)
 
@@ -198,20 +218,54 @@ def _candidate_rows(shared: GroupedData, rows: DataFrame, bound: Fraction, block
     return shared.cogroup(by_block).applyInArrow(gather, _CANDIDATES)
 
 
-def _multiply(candidates: DataFrame, bound: Fraction, sizes: BlockSizes) -> DataFrame:
+def _share_of_block(sizes: BlockSizes) -> Column:
+    return F.greatest(F.col("size") / sizes.multiplied_entries, F.lit(1 / sizes.multiplied_rows))
+
+
+def _clans(candidates: DataFrame, bound: Fraction, sizes: BlockSizes) -> DataFrame | None:
+    """A finding for each row that links with its leader, the ``peer``. None if no prefix column fills a block.
+
+    The leader is the row with the fewest shingles of its own among those that share such a column, as an original has.
+    """
+    rows = candidates.withColumn("weight", _share_of_block(sizes))
+    least_overlap = F.ceil(F.col("size") * bound.numerator / bound.denominator)
+    merit = F.struct((F.col("size") - least_overlap - F.size("prefix")).alias("own"), "id", "row").alias("merit")
+    postings = rows.select("row", "weight", merit, F.explode("prefix").alias("gram"))
+    columns = postings.groupBy("gram").agg(F.sum("weight").alias("load"), F.min("merit").alias("best"))
+    crowded = materialize(columns.where("load > 1").drop("load"))
+    if crowded.isEmpty():
+        return None
+    chosen = join_summary(postings, crowded, "gram").groupBy("row", "weight").agg(F.min("best").row.alias("leader"))
+    followers = materialize(chosen)
+    parts = materialize(followers.groupBy("leader").agg(F.ceil(F.sum("weight")).alias("parts")))
+    following = join_summary(followers, parts, "leader").selectExpr("row", "leader", "pmod(row, parts) part", "1 block")
+    leading = parts.selectExpr("leader row", "leader", "explode(sequence(0L, parts - 1)) part", "0 block")
+    factors = following.union(leading).join(candidates.drop("anchor", "prefix"), "row")
+
+    def follow(part: pa.Table) -> pa.Table:
+        leaders, linked = part["id"].to_numpy()[_linked_pairs(part, 0, 1, bound)]
+        return pa.table({"id": linked, "links": np.zeros_like(linked), "peer": leaders})
+
+    tasks = parts.agg(F.sum("parts")).first()[0]
+    return materialize(in_groups(factors, tasks, "leader", "part").applyInArrow(follow, FINDINGS))
+
+
+def _multiply(candidates: DataFrame, clans: DataFrame | None, bound: Fraction, sizes: BlockSizes) -> DataFrame:
     """Step 3. Similar rows mostly have the same smallest hash, their ``anchor``, and are kept in one block by it."""
-    weight = F.greatest(F.col("size") / sizes.multiplied_entries, F.lit(1 / sizes.multiplied_rows))
+    weight = _share_of_block(sizes)
     blocks = int(candidates.agg(F.sum(weight)).first()[0] or 0) + 1
     # An anchor of any size is dealt out in parts of half a block.
     parts = candidates.groupBy("anchor").agg(F.ceil(2 * F.sum(weight)).alias("parts"))
     block = F.pmod(F.xxhash64("anchor", F.pmod("row", "parts")), F.lit(blocks)).alias("block")
-    placed = join_summary(candidates.select("row", "size", "anchor", "prefix"), parts, "anchor")
-    postings = materialize(placed.select("row", "size", "prefix", block)).withColumn("gram", F.explode("prefix"))
+    placed = join_summary(candidates.select("row", "id", "size", "anchor", "prefix"), parts, "anchor")
+    postings = _postings(materialize(placed.select("row", "id", "size", "prefix", block)), clans)
+    # A column's clan has to visit only the blocks where others hold it.
+    visitors = F.array_distinct(F.array(F.lit(False), ~F.bool_and("in_clan"))).alias("in_clan")
     occupied = postings.groupBy("gram", F.col("block").alias("other")).agg(
-        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.count("*").alias("holders")
+        F.min("size").alias("smallest"), F.max("size").alias("largest"), F.count("*").alias("holders"), visitors
     )
     wanted = (
-        join_summary(postings.drop("prefix"), occupied, "gram")
+        join_summary(postings, occupied.withColumn("in_clan", F.explode("in_clan")), ["gram", "in_clan"])
         .where((F.col("block") != F.col("other")) | (F.col("holders") > 1))
         .where(_reaches(F.col("largest"), F.col("size"), bound) & _reaches(F.col("size"), F.col("smallest"), bound))
         .select("row", "block", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
@@ -221,14 +275,33 @@ def _multiply(candidates: DataFrame, bound: Fraction, sizes: BlockSizes) -> Data
     return in_groups(factors, blocks, "low", "high").applyInArrow(lambda rows: _link_rows(rows, bound), FINDINGS)
 
 
+def _postings(rows: DataFrame, clans: DataFrame | None) -> DataFrame:
+    """Each row with each ``gram`` of its prefix, and whether it is ``in_clan``, the largest that holds that column."""
+    if clans is None:
+        return rows.select("row", "size", "block", F.explode("prefix").alias("gram"), F.lit(False).alias("in_clan"))
+    marked = rows.join(clans.groupBy("id").agg(F.min("peer").alias("clan")), "id", "left")
+    postings = marked.select("row", "size", "block", "clan", F.explode("prefix").alias("gram"))
+    held = postings.dropna(subset="clan").groupBy("gram", "clan").count()
+    largest = materialize(held.groupBy("gram").agg(F.max(F.struct("count", "clan")).clan.alias("largest")))
+    in_clan = F.coalesce(F.col("clan") == F.col("largest"), F.lit(False))
+    return join_summary(postings, largest, "gram", "left").withColumn("in_clan", in_clan).drop("clan", "largest")
+
+
 def _reaches(part: Column | np.ndarray, whole: Column | np.ndarray, bound: Fraction) -> Column | np.ndarray:
     return part * bound.denominator >= whole * bound.numerator
 
 
 def _link_rows(rows: pa.Table, bound: Fraction) -> pa.Table:
     """The findings of one block with another, or with itself."""
-    ids, sizes, copies, block = (rows[name].to_numpy() for name in ("id", "size", "copies", "block"))
-    left, right = (np.flatnonzero(block == rows[side][0].as_py()) for side in ("low", "high"))
+    ids, copies = rows["id"].to_numpy(), rows["copies"].to_numpy()
+    pairs = _linked_pairs(rows, rows["low"][0].as_py(), rows["high"][0].as_py(), bound)
+    return findings(ids, np.bincount(pairs.ravel(), copies[pairs[::-1].ravel()], len(ids)), ids[pairs])
+
+
+def _linked_pairs(rows: pa.Table, low: int, high: int, bound: Fraction) -> np.ndarray:
+    """The positions of the rows of one ``block`` that link with rows of another, and of those. Each pair comes once."""
+    sizes, block = rows["size"].to_numpy(), rows["block"].to_numpy()
+    left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
     lengths = pc.binary_length(rows["grams"]).to_numpy() // 8
     columns = np.unique(binary_values(rows["grams"], np.int64), return_inverse=True)[1]
     starts = starts_of(lengths)
@@ -236,5 +309,4 @@ def _link_rows(rows: pa.Table, bound: Fraction) -> pa.Table:
     union = sizes[left, None] + sizes[right] - overlap
     i, j = np.nonzero(_reaches(overlap, union, bound))
     pairs = np.stack([left[i], right[j]])
-    pairs = pairs[:, (block[pairs[0]] != block[pairs[1]]) | (pairs[0] < pairs[1])]
-    return findings(ids, np.bincount(pairs.ravel(), copies[pairs[::-1].ravel()], len(ids)), ids[pairs])
+    return pairs[:, (low != high) | (pairs[0] < pairs[1])]

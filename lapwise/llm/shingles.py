@@ -30,11 +30,14 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[distinct], np.bincount(owner[distinct], minlength=len(texts))
 
 
-def fingerprints(grams: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each set."""
-    totals = np.append(np.uint64(0), np.cumsum(scramble(grams.view(np.uint64))))
-    starts = starts_of(sizes)
-    return (totals[starts + sizes] - totals[starts]).view(np.int64)
+def fingerprints(grams: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The two halves of a 128-bit hash of each set."""
+
+    def sums(values: np.ndarray) -> np.ndarray:
+        totals, starts = np.append(np.uint64(0), np.cumsum(values)), starts_of(sizes)
+        return (totals[starts + sizes] - totals[starts]).view(np.int64)
+
+    return sums(scramble(grams.view(np.uint64))), sums(grams.view(np.uint64))
 
 
 def _word_codes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

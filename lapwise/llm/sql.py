@@ -41,8 +41,7 @@ WITH RECURSIVE lowered AS (
     UNION
     SELECT reached.doc_id, links.other FROM reached JOIN links ON reached.other = links.doc_id
 )
-SELECT doc_id, n_shingles, (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id,
-    (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+SELECT doc_id, n_shingles, (SELECT min(other) FROM reached WHERE reached.doc_id = sizes.doc_id) AS component_id
 FROM sizes
 """
 

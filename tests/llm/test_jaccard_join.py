@@ -8,7 +8,7 @@ from fractions import Fraction
 import numpy as np
 import pytest
 
-from lapwise.llm import frames
+from lapwise.llm import frames, jaccard_join
 from lapwise.llm.incidence import overlap_counts
 from lapwise.llm.jaccard_join import BlockSizes, drop_similar_documents, similar_documents
 from tests.llm.corpus import components, frame, prose, words
@@ -65,8 +65,30 @@ def test_classes_and_link_counts_equal_those_of_all_pairs(cluster_spark, monkeyp
     neighbours = {no: [other for other in sets if other != no and are_linked(sets[no], sets[other])] for no in sets}
     roots = components(neighbours)
     documents = frame(cluster_spark, [*texts.items(), (5, texts[5]), (None, "one")])
-    found = similar_documents(documents, size, float(threshold), sizes=sizes)
+    found = similar_documents(documents, size, float(threshold), sizes=sizes, count_links=True)
     assert rows_of(found) == [(no, len(sets[no]), roots[no], len(neighbours[no])) for no in texts]
+    if sizes == TINY_BLOCKS:
+        with_clans = similar_documents(documents, size, float(threshold), sizes=sizes)
+        assert rows_of(with_clans) == [(no, len(sets[no]), roots[no]) for no in texts]
+
+
+def test_a_crowd_of_near_copies_is_not_multiplied_with_itself(spark, monkeypatch):
+    def counting(rows, *arguments):
+        multiplied.append(rows.count())
+        return frames.in_groups(rows, *arguments)
+
+    original, multiplied = words(200, 0), []
+    variants = [(no, " ".join([*original[: no % 200], f"v{no}", *original[no % 200 + 1 :]])) for no in range(4000)]
+    monkeypatch.setattr(jaccard_join, "in_groups", counting)
+    found = similar_documents(frame(spark, variants), 3, 0.9, sizes=BlockSizes(multiplied_rows=100))
+    assert rows_of(found.groupBy("component_id").count()) == [(0, 4000)] and sum(multiplied) < 1.5 * len(variants)
+
+
+def test_sets_whose_hashes_agree_in_one_half_stay_apart(spark, monkeypatch):
+    whole = jaccard_join.fingerprints
+    monkeypatch.setattr(jaccard_join, "fingerprints", lambda *sets: (whole(*sets)[0] % 16, whole(*sets)[1]))
+    found = similar_documents(frame(spark, [(no, prose(50, no % 20) + " more" * (no > 39)) for no in range(60)]))
+    assert rows_of(found, "doc_id", "component_id") == [(no, no % 20) for no in range(60)]
 
 
 def test_one_document_of_each_class_stays_with_all_its_columns(spark):
