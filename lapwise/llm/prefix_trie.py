@@ -22,6 +22,8 @@ from lapwise.sources.workspace import keeps_only_result, materialize
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _LANES = ("low", "high")
+_OPENING_CHARACTERS = 32
+_FEWEST_SHARD_MEMBERS = 16
 
 
 @keeps_only_result
@@ -41,15 +43,17 @@ def prefix_trie(
     need not be read again for a second member. ``ends_sha256`` digests the ids of the members that end at the node, in
     ascending order and joined by commas.
 
-    A shard has at most ``shard_members`` conversations and ``shard_levels`` levels, and a node with more members is a
-    shard of its own. A queue spills to the shared folder beyond ``queue_items``.
+    A shard has at most ``shard_levels`` levels and ``shard_members`` conversations, or one task's share of them if that
+    is less. A node with more members is a shard of its own. A queue spills to the shared folder beyond ``queue_items``.
 
     A null role or text is empty, and texts of any length are compared whole. Turns without a number come first, and
-    turns of one number go by role and text, so a repeated row is a repeated turn. Rows without ``conv_id`` are left
-    out, other columns are ignored, and without conversations there is not even a root.
+    turns of one number go by role, by the text's first 32 characters and then by a digest, so a repeated row is a
+    repeated turn. Rows without ``conv_id`` are left out, other columns are ignored, and without conversations there is
+    not even a root.
     """
     paths = _paths(turns, conversations)
-    nodes = materialize(_nodes(paths, shard_members, shard_levels))
+    fair_share = paths.where("depth = 0").count() // int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    nodes = materialize(_nodes(paths, min(shard_members, max(fair_share, _FEWEST_SHARD_MEMBERS)), shard_levels))
     parents = nodes.selectExpr("node AS parent", "shard AS parent_shard", "conv_id AS parent_conv_id")
     totals = subtree_totals(join_summary(nodes, parents, "parent", "left"), ["n_leaves", "saved_tokens"], queue_items)
     return totals.join(_end_digests(paths.where("ends").select("node", "conv_id")), "node", "left").select(
@@ -61,23 +65,31 @@ def prefix_trie(
 
 
 def numbered_turns(turns: DataFrame) -> DataFrame:
-    """``conv_id``, ``role`` and ``text`` without nulls, with each turn's ``depth`` from 1 and whether it ``ends``."""
+    """``conv_id``, ``role`` and ``text`` without nulls, with each turn's ``depth`` from 1 and whether it ``ends``.
+
+    A turn also has its ``words`` and the ``digest`` of role and text. Unless the text is selected, it is not shuffled.
+    """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     said = turns.select(F.col("conv_id").cast("long"), "turn", role, text).dropna(subset="conv_id")
-    count = running.count()
-    counted = running.accumulate(said, ["conv_id"], ["turn", "role", "text"], {"before": count}, {"turns": count})
+    described = said.withColumns(
+        {
+            "opening": F.substring("text", 1, _OPENING_CHARACTERS),
+            "digest": F.unhex(F.sha2(F.concat_ws(":", F.octet_length("role"), "role", "text"), 256)),
+            "words": F.regexp_count("text", F.lit(_WORD)).cast("long"),
+        }
+    )
+    count, order = running.count(), ["turn", "role", "opening", "digest"]
+    counted = running.accumulate(described, ["conv_id"], order, {"before": count}, {"turns": count})
     depth = F.col("before") + 1
-    return counted.select("conv_id", "role", "text", depth.alias("depth"), (depth == F.col("turns")).alias("ends"))
+    places = depth.alias("depth"), (depth == F.col("turns")).alias("ends")
+    return counted.select("conv_id", "role", "text", "words", "digest", *places)
 
 
 def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
-    """A row for each conversation and ``node`` that it passes. No text goes beyond this step."""
+    """A row for each conversation and ``node`` that it passes."""
     depth = F.col("depth")
-    digest = F.sha2(F.concat_ws(":", depth, F.octet_length("role"), "role", "text"), 256).alias("digest")
-    words = F.regexp_count("text", F.lit(_WORD)).cast("long").alias("words")
-    digested = numbered_turns(turns).select("conv_id", "depth", "ends", words, digest)
-    halves = {lane: F.xxhash64(F.lit(lane), "digest") for lane in _LANES}
-    steps = materialize(digested.withColumns(halves).drop("digest"))
+    halves = (F.xxhash64(F.lit(lane), depth, "digest").alias(lane) for lane in _LANES)
+    steps = materialize(numbered_turns(turns).select("conv_id", "depth", "ends", "words", *halves))
     chained = running.accumulate(steps, ["conv_id"], ["depth"], {f"{lane}_before": _parity(lane) for lane in _LANES})
     before = [F.col(f"{lane}_before") for lane in _LANES]
     node = node_key(depth, *(earlier.bitwiseXOR(F.col(lane)) for earlier, lane in zip(before, _LANES)))
