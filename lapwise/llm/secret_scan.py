@@ -3,19 +3,26 @@
 Three patterns catch the well-known shapes. Secrets of any other shape are caught by what sets them apart from the
 names around them: they cannot be compressed. Zstandard is primed with a dictionary of identifiers and given the
 surrounding text, and a candidate's *novelty* is the number of bytes that each of its characters adds to the output.
+
+The dictionary has the corpus's commonest names. All its other names are cleared by a join, however many they are.
 """
 
+import math
 import re
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Container, Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapwise.llm.frames import small_batches, spare_name
+from lapwise.scaling.joins import join_summary
+from lapwise.sources.workspace import materialize
+
 PATTERN_KINDS = ("assign", "access", "hex")
 
 _ASSIGNMENT = re.compile(
@@ -26,11 +33,18 @@ _ACCESS_KEY = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 
 # Words that announce a credential, and the prefixes that issuers put on theirs.
-_SENSITIVE_WORDS = r"passw|passphrase|pwd|secret|token|key|auth|bearer|credential|signature|session|cookie|salt"
+_SENSITIVE_WORDS = (
+    r"pass(?:word|wd|phrase)|pwd|secret|token|key|o?auth(?:ori[sz]ation|entication)?|bearer|credential|signature|"
+    r"session|cookie|salt"
+)
 _ISSUER_PREFIXES = r"gh[opsu]_|glpat-|xox[abps]-|[rs]k_live_|sk-|AIza|eyJ"
-_SENSITIVE_WORD = re.compile(_SENSITIVE_WORDS, re.IGNORECASE | re.ASCII)
+# Where a word starts or ends, also within snake_case, camelCase and HTTPHeader.
+_BOUND = r"(?:(?<![^\W\d_])|(?![^\W\d_])|(?<=[a-z])(?=[A-Z])|(?<=[A-Z])(?=[A-Z][a-z]))"
+_COMPOUND = rf"(?:access|api|app|client|private|refresh)?(?:{_SENSITIVE_WORDS})+(?:id|s)?"
+_SENSITIVE_WORD = re.compile(rf"{_BOUND}(?ai:{_COMPOUND}){_BOUND}")
 _ISSUER_PREFIX = re.compile(_ISSUER_PREFIXES)
-_CANDIDATE = re.compile(r"[A-Za-z0-9+/_~!#$%^*-]{16,}=*")
+_CANDIDATE_CHARACTER = r"[A-Za-z0-9+/_~!#$%^*-]"
+_KEY_BLOCK = re.compile(r"-----BEGIN [A-Z0-9 ]*PRIVATE KEY(?: BLOCK)?-----\s*+((?:\s*+(?!-----)\S)++)\s*+-----END")
 # No text without a match of this has a secret of any kind.
 _ANY_HINT = f"(?i:{_SENSITIVE_WORDS})|{_ISSUER_PREFIXES}|{_ACCESS_KEY.pattern}|{_HEX.pattern}"
 
@@ -56,6 +70,15 @@ _PREAMBLE = (
     b"a very short input is stored as it is, without entropy coding, and then any name in it would look random. "
     b"with some plain words ahead of it there are always enough letters to learn what ordinary writing costs.\n"
 )
+# The compressor's output comes in whole bytes, and a short string can cost this many more by chance. One that is
+# spelled like words is given more benefit of the doubt, since those are far more common than secrets.
+_CHANCE_BYTES, _CHANCE_BYTES_OF_WORDS = 1, 6
+_WORDS = re.compile(r"(?:[A-Z]?[a-z]{2,}+|[\W_])++|[A-Z\W_]++")
+# The lines of a long secret teach the compressor each other's alphabet, so this share of the novelty suffices for them.
+_LINE_SHARE = 0.8
+_SHORTEST_LINE = 24
+_BETWEEN_LINES = re.compile(r"\W++")
+_NEXT_LINE = re.compile(f"{_BETWEEN_LINES.pattern}{_CANDIDATE_CHARACTER}{{{_SHORTEST_LINE}}}")
 _SPAN_FIELDS = [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())]
 
 
@@ -70,13 +93,25 @@ class Span(NamedTuple):
 class Scanner:
     """The search in one text.
 
-    A string is a candidate if it has an issuer's prefix or a sensitive word lies within ``reach`` characters before
-    it. It is reported from ``min_novelty`` on, measured against ``context`` characters on either side. Random
-    strings cost about one byte a character, and names about half of that.
+    A string of ``min_length`` characters or more is a candidate if it has an issuer's prefix, if a sensitive word or a
+    novel string lies within ``reach`` characters before it, or if it continues a candidate after a dot or on a further
+    line. So the context carries on through a secret of any length. A candidate is reported from ``min_novelty`` on,
+    measured against ``context`` characters on either side. Random strings cost about one byte a character, and names
+    about half of that.
+
+    The body of a private key block is reported whole if any of its lines is novel.
     """
 
-    def __init__(self, identifiers: Iterable[str] = (), min_novelty: float = 0.75, reach: int = 48, context: int = 512):
+    def __init__(
+        self,
+        identifiers: Iterable[str] = (),
+        min_novelty: float = 0.7,
+        reach: int = 48,
+        context: int = 512,
+        min_length: int = 8,
+    ):
         self.min_novelty, self.reach, self.context = min_novelty, reach, context
+        self._candidate = re.compile(f"{_CANDIDATE_CHARACTER}{{{min_length:d},}}=*")
         snake_case = "_".join(IDENTIFIER_WORDS)
         known = [*identifiers, snake_case.upper(), snake_case.title().replace("_", ""), snake_case]
         dictionary = zstandard.ZstdCompressionDict(" ".join(known).encode(), zstandard.DICT_TYPE_RAWCONTENT)
@@ -84,19 +119,22 @@ class Scanner:
         dictionary.precompute_compress(level=19)
         self._compressor = zstandard.ZstdCompressor(level=19, dict_data=dictionary, write_content_size=False)
 
-    def spans(self, text: str) -> list[Span]:
-        """All secrets by start, then by kind: ``PATTERN_KINDS`` and ``novel``. Those of different kinds may overlap."""
+    def spans(self, text: str, known: Container[str] = ()) -> list[Span]:
+        """All secrets by start, then by kind: ``PATTERN_KINDS`` and ``novel``. Those of different kinds may overlap.
+
+        The ``known`` names are never novel.
+        """
         assigned = (match for match in _ASSIGNMENT.finditer(text) if len(match[2]) >= _SHORTEST_VALUE)
         found = [
             *(Span("assign", *match.span(2)) for match in assigned),
             *(Span("access", *match.span()) for match in _ACCESS_KEY.finditer(text)),
             *(Span("hex", *match.span()) for match in _HEX.finditer(text)),
-            *(Span("novel", *match.span()) for match in _CANDIDATE.finditer(text) if self._is_novel(match)),
+            *self._novel_spans(text, known),
         ]
         return sorted(found, key=lambda span: span.start)
 
     def novelty(self, text: str, start: int, end: int) -> float:
-        """The compressed bytes that each character of ``text[start:end]`` adds to its surroundings.
+        """The compressed bytes that each character of ``text[start:end]`` adds to its surroundings, beyond chance.
 
         Other copies of it are taken out of those first, or a secret that is written twice would explain itself.
         """
@@ -107,76 +145,151 @@ class Scanner:
         # Capitals throughout say no more than small letters, though they are rare and so cost more.
         spellings = [candidate, candidate.lower()] if candidate.isupper() else [candidate]
         with_it = min(self._cost(surroundings + spelling) for spelling in spellings)
-        return (with_it - self._cost(surroundings)) / len(candidate)
+        chance = _CHANCE_BYTES_OF_WORDS if _WORDS.fullmatch(candidate) else _CHANCE_BYTES
+        return (with_it - self._cost(surroundings) - chance) / len(candidate)
 
-    def redact(self, text: str, placeholder: str) -> str:
+    def redact(self, text: str, placeholder: str, known: Container[str] = ()) -> str:
         """The text with one placeholder for each stretch of overlapping secrets."""
         kept, done = [], 0
-        for span in self.spans(text):
+        for span in self.spans(text, known):
             if span.start >= done:
                 kept += [text[done : span.start], placeholder]
             done = max(done, span.end)
         return "".join(kept) + text[done:]
 
-    def _is_novel(self, match: re.Match) -> bool:
-        text, (start, end) = match.string, match.span()
-        is_sensitive = _ISSUER_PREFIX.match(match[0]) or _SENSITIVE_WORD.search(text, max(start - self.reach, 0), start)
-        return bool(is_sensitive) and self.novelty(text, start, end) >= self.min_novelty
+    def _novel_spans(self, text: str, known: Container[str]) -> Iterator[Span]:
+        done = 0
+        for start, end in (block.span(1) for block in _KEY_BLOCK.finditer(text)):
+            lines = self._candidate.finditer(text, start, end)
+            if any(self.novelty(text, *line.span()) >= self.min_novelty * _LINE_SHARE for line in lines):
+                yield from self._novel_strings(text, done, start, known)
+                yield Span("novel", start, done := end)
+        yield from self._novel_strings(text, done, len(text), known)
+
+    def _novel_strings(self, text: str, first: int, last: int, known: Container[str]) -> Iterator[Span]:
+        previous, novel_end = None, -math.inf
+        for match in self._candidate.finditer(text, first, last):
+            start, end = match.span()
+            continues = previous is not None and _are_parts(previous, match)
+            if continues or start - novel_end <= self.reach or self._is_announced(match):
+                previous, is_line = match, end - start >= _SHORTEST_LINE and (continues or _NEXT_LINE.match(text, end))
+                least = self.min_novelty * (_LINE_SHARE if is_line else 1)
+                if match[0] not in known and self.novelty(text, start, end) >= least:
+                    yield Span("novel", start, novel_end := end)
+
+    def _is_announced(self, match: re.Match) -> bool:
+        lead = max(match.start() - self.reach, 0), match.start()
+        return bool(_ISSUER_PREFIX.match(match[0]) or _SENSITIVE_WORD.search(match.string, *lead))
 
     def _cost(self, text: str) -> int:
         return len(self._compressor.compress(_PREAMBLE + text.encode()))
 
 
-def common_identifiers(
-    documents: DataFrame, text_col: str = "text", most: int = 2000, min_documents: int = 3
-) -> list[str]:
-    """The ``most`` widespread snake-case and camel-case names of the corpus, as a dictionary for the scan.
+def widespread_names(documents: DataFrame, text_col: str = "text", min_documents: int = 3) -> DataFrame:
+    """Each snake-case or camel-case ``name`` that at least ``min_documents`` use, with their ``count``.
 
     Only names made of whole words count, so that a widely copied secret does not become familiar.
     """
-    name = r"\b[A-Za-z][a-z]{2,15}+(?:_[a-z]{2,15}+|[A-Z][a-z]{2,15}+){1,6}+\b"
+    name = r"\b[A-Za-z][a-z]{2,15}+(?:_[a-z]{2,15}+|[A-Z][a-z]{2,15}+)++\b"
     names = documents.select(F.explode(F.array_distinct(F.regexp_extract_all(text_col, F.lit(name), 0))).alias("name"))
-    counted = names.groupBy("name").count().where(F.col("count") >= min_documents)
-    return [row.name for row in counted.orderBy(F.desc("count"), "name").take(most)]
+    return materialize(names.groupBy("name").count().where(F.col("count") >= min_documents))
 
 
-def find_secrets(documents: DataFrame, text_col: str = "text", identifiers: Sequence[str] = (), **options) -> DataFrame:
+def find_secrets(
+    documents: DataFrame,
+    text_col: str = "text",
+    names: DataFrame | None = None,
+    dictionary_names: int = 2000,
+    **options,
+) -> DataFrame:
     """Add ``secrets``: the :meth:`Scanner.spans` of each whole text, as structs of ``kind``, ``start`` and ``end``.
 
-    ``options`` go to :class:`Scanner`. Null and empty texts have no spans. Every row stays, also a repeated one,
-    and so does every column but an earlier ``secrets``.
+    None of the :func:`widespread_names` in ``names`` is novel, and the ``dictionary_names`` commonest also prime the
+    compressor. ``options`` go to :class:`Scanner`. Null and empty texts have no spans, and no documents give no rows.
+    Every row stays, also a repeated one, and so does every column but an earlier ``secrets``.
     """
+    new_scanner = _scanner_factory(names, dictionary_names, options)
 
     @F.arrow_udf("array<struct<kind: string, start: long, end: long>>")
-    def spans(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = Scanner(identifiers, **options)
-        for texts in batches:
+    def spans(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        scanner = new_scanner()
+        for texts, known in batches:
             found = [[] for _ in range(len(texts))]
             for row in np.flatnonzero(_has_hint(texts)):
-                found[row] = scanner.spans(texts[row].as_py())
+                found[row] = scanner.spans(texts[row].as_py(), set(known[row].as_py() or ()))
             yield pa.array(found, pa.list_(pa.struct(_SPAN_FIELDS)))
 
-    return documents.withColumn("secrets", spans(text_col))
+    return _with_result(documents, "secrets", spans, text_col, names, new_scanner)
 
 
 def redact_secrets(
     documents: DataFrame,
     text_col: str = "text",
-    identifiers: Sequence[str] = (),
+    names: DataFrame | None = None,
+    dictionary_names: int = 2000,
     placeholder: str = "<redacted>",
     **options,
 ) -> DataFrame:
     """Replace what :func:`find_secrets` finds. Null texts, clean texts and all other columns stay as they are."""
+    new_scanner = _scanner_factory(names, dictionary_names, options)
 
     @F.arrow_udf("string")
-    def redacted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        scanner = Scanner(identifiers, **options)
-        for texts in batches:
+    def redacted(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        scanner = new_scanner()
+        for texts, known in batches:
             is_suspect = _has_hint(texts)
-            changed = [scanner.redact(text, placeholder) for text in texts.filter(is_suspect).to_pylist()]
+            suspects = zip(texts.filter(is_suspect).to_pylist(), known.filter(is_suspect).to_pylist())
+            changed = [scanner.redact(text, placeholder, set(own or ())) for text, own in suspects]
             yield pc.replace_with_mask(texts, is_suspect, pa.array(changed, texts.type))
 
-    return documents.withColumn(text_col, redacted(text_col))
+    return _with_result(documents, text_col, redacted, text_col, names, new_scanner)
+
+
+def _are_parts(first: re.Match, second: re.Match) -> bool:
+    """Whether a string goes on in the next one: after a dot, or as a further line."""
+    between = _BETWEEN_LINES.fullmatch(first.string, first.end(), second.start())
+    return bool(between) and (between[0] == "." or len(first[0]) >= _SHORTEST_LINE)
+
+
+def _scanner_factory(names: DataFrame | None, dictionary_names: int, options: dict) -> Callable[[], Scanner]:
+    commonest = [] if names is None else names.orderBy(F.desc("count"), "name").take(dictionary_names)
+    identifiers = [*options.get("identifiers", ()), *(row.name for row in commonest)]
+    return lambda: Scanner(**options | {"identifiers": identifiers})
+
+
+def _with_result(
+    documents: DataFrame,
+    result_col: str,
+    scan: Callable[[str, Column], Column],
+    text_col: str,
+    names: DataFrame | None,
+    new_scanner: Callable[[], Scanner],
+) -> DataFrame:
+    """Scan each text together with those of its novel strings that are names.
+
+    A first scan finds these. They are rare, so their table is usually small enough for the texts to stay in place.
+    """
+
+    def novel_strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanner, schema = new_scanner(), pa.schema({"digest": pa.int64(), "name": pa.string()})
+        for batch in batches:
+            found = [
+                {"digest": row["digest"], "name": row["text"][span.start : span.end]}
+                for row in batch.filter(_has_hint(batch["text"])).to_pylist()
+                for span in scanner.spans(row["text"])
+                if span.kind == "novel"
+            ]
+            yield pa.RecordBatch.from_pylist(found, schema)
+
+    if names is None or names.isEmpty():
+        return documents.withColumn(result_col, scan(text_col, F.lit(None).cast("array<string>")))
+    digest, known = spare_name(documents, "digest"), spare_name(documents, "known")
+    texts = documents.select(F.xxhash64(text_col).alias("digest"), F.col(text_col).alias("text"))
+    cleared = join_summary(texts.mapInArrow(novel_strings, "digest long, name string"), names.select("name"), "name")
+    with small_batches(documents.sparkSession):
+        by_text = materialize(cleared.groupBy("digest").agg(F.collect_set("name")).toDF(digest, known))
+    informed = join_summary(documents.withColumn(digest, F.xxhash64(text_col)), by_text, digest, "left")
+    return informed.withColumn(result_col, scan(text_col, F.col(known))).drop(digest, known)
 
 
 def _has_hint(texts: pa.Array) -> pa.BooleanArray:

@@ -1,11 +1,13 @@
 """Finding and redacting secrets. Every credential here is made up for the tests."""
 
+import base64
 import random
 import string
+import textwrap
 
 import pytest
 
-from lapwise.llm.secret_scan import Scanner, common_identifiers, find_secrets, redact_secrets
+from lapwise.llm.secret_scan import Scanner, find_secrets, redact_secrets, widespread_names
 from tests.llm.corpus import frame, prose
 from tests.support import rows_of
 
@@ -54,11 +56,59 @@ def test_a_secret_that_is_written_twice_is_still_novel():
 def test_names_that_the_corpus_uses_widely_stop_being_novel_but_copied_secrets_do_not(spark):
     name = "vexq_jwuz_kybf_zqoph"
     documents = frame(spark, [(no, f"call {name}() {RANDOM_TOKEN} {'only_once' * (no == 0)}") for no in range(3)])
-    identifiers = common_identifiers(documents)
+    identifiers = [row.name for row in widespread_names(documents).collect()]
     assert identifiers == [name]
     assert Scanner().spans(f"key {name}") and not Scanner(identifiers).spans(f"key {name}")
 
 
+def test_no_widespread_name_is_a_secret_however_many_the_dictionary_lacks(cluster_spark):
+    draw = random.Random(0)
+    names = ["".join("".join(draw.sample(string.ascii_lowercase, 4)).title() for _ in range(9)) for _ in range(2500)]
+    rows = [(no, f"call {name}()") for name in names for no in range(2)]
+    rows += [(2, f"{prose(100, 0)} key {name}") for name in names] + [(3, f"key {names[0]} {RANDOM_TOKEN}"), (4, None)]
+    documents = frame(cluster_spark, rows).selectExpr("*", "1 AS digest", "2 AS known")
+    assert sum(bool(Scanner(sorted(names)[:2000]).spans(text)) for _, text in sorted(rows)[-12:-2]) > 3
+    redacted = redact_secrets(documents, names=widespread_names(documents), placeholder="#")
+    assert redacted.columns == documents.columns
+    assert rows_of(redacted, "doc_id", "text") == [*sorted(rows[:-2]), (3, f"key {names[0]} #"), (4, None)]
+
+
+@pytest.mark.parametrize("context_words", [0, 200])
+@pytest.mark.parametrize("line_break", ["\n", "\r\n  ", "\\n"])
+@pytest.mark.parametrize("ending", ["", "-----END RSA PRIVATE KEY-----"])
+def test_no_line_of_a_private_key_survives(context_words, line_break, ending):
+    scanner, around = Scanner(), prose(context_words, 0)
+    for seed in range(20):
+        lines = textwrap.wrap(base64.b64encode(random.Random(seed).randbytes(1154 if ending else 1190)).decode(), 64)
+        redacted = scanner.redact(line_break.join([around, "-----BEGIN RSA PRIVATE KEY-----", *lines, ending]), "#")
+        assert not any(line in redacted for line in lines) and redacted.startswith(around)
+
+
+@pytest.mark.parametrize("lead", ["Authorization: Bearer ", "see "])
+def test_no_signature_of_a_web_token_survives(lead):
+    scanner, draw = Scanner(), random.Random(0)
+    for size in range(100):
+        parts = [b'{"alg":"HS256"}', b'{"sub":"%s"}' % (b"x" * size), draw.randbytes(draw.choice([32, 256]))]
+        parts = [base64.urlsafe_b64encode(part).decode().rstrip("=") for part in parts]
+        assert parts[-1][-12:] not in scanner.redact(f"{prose(size, size)}\n{lead}{'.'.join(parts)}", "#")
+
+
+@pytest.mark.parametrize(("length", "least"), [(8, 70), (12, 90), (15, 90)])
+def test_short_tokens_are_found_too_but_long_words_are_not(length, least):
+    scanner, draw = Scanner(), random.Random(length)
+    tokens = ["".join(draw.choices(string.ascii_letters + string.digits, k=length)) for _ in range(100)]
+    assert sum(bool(scanner.spans(f"{prose(100, token)} Bearer {token}")) for token in tokens) >= least
+    assert not Scanner(min_length=length + 1).spans(f"Bearer {tokens[0]}")
+    assert not scanner.spans("The key Anti-Circumvention provision, Wednesday's __quizzical__ OVERVIEW")
+
+
+def test_sensitive_words_count_only_as_whole_words_or_parts_of_names():
+    scanner, link = Scanner(), "https://www.example.com/watch/dQw4w9WgXcQ-2019/index"
+    ordinary = ["Turkey travel guide:", "TURKEY", "author", "AUTHORITY", "keyboard", "basalt", "possession", "ékey"]
+    announcing = ["API key", "x-api-key", "myAuthToken", "AWSSecretKey", "SESSIONID", "privatekey", "db_password2"]
+    assert [lead for lead in ordinary + announcing if scanner.spans(f"{lead} {link}")] == announcing
+
+
 def test_whole_texts_are_scanned_and_redacted_and_odd_rows_stay(spark):
     long = prose(200_000, 1)
     rows = [(1, None), (2, ""), (3, "clean"), (4, f"{long} token='{HEX}' é"), *[(None, f"bearer {RANDOM_TOKEN}")] * 2]
@@ -75,5 +125,5 @@ def test_whole_texts_are_scanned_and_redacted_and_odd_rows_stay(spark):
 
 def test_no_documents_give_no_rows(spark):
     documents = frame(spark, [])
-    assert common_identifiers(documents) == []
+    assert widespread_names(documents).collect() == []
     assert find_secrets(documents).collect() == redact_secrets(documents).collect() == []
