@@ -4,6 +4,7 @@ Each step is a vote among linear support vector machines, one for each pair of c
 The machines within a family see only its own languages, so they spend their weights on what sets relatives apart.
 """
 
+import logging
 import math
 from collections.abc import Hashable, Iterator, Mapping, Sequence
 from itertools import combinations
@@ -34,6 +35,8 @@ _CODES = np.array([byte if byte >= 0x80 or chr(byte).isalpha() else ord(" ") for
 _PENALTY = 4.0
 _TOLERANCE = 0.01
 
+logger = logging.getLogger(__name__)
+
 
 class Vote(NamedTuple):
     """A choice among ``classes`` by one machine for each pair of them, scaled to give log-odds."""
@@ -102,7 +105,7 @@ def identify(documents: DataFrame, model: LanguageModel, text_col: str = "text")
     """Add ``lang_pred`` and its ``score`` from 0 to 1, which depend on the whole text and on nothing else.
 
     A text that is null or has no letter is ``und`` with a score of 0. A tie goes to the language that the model lists
-    first. Every row stays, also a repeated one. Earlier columns of the two names are replaced.
+    first. Every row stays, also a repeated one, and none give none. Earlier columns of the two names are replaced.
     """
     guess = spare_name(documents, "guess")
     guessed = documents.withColumn(guess, _prediction(model, text_col))
@@ -118,8 +121,15 @@ def keep_identified(
 ) -> DataFrame:
     """Keep, unchanged, the rows that :func:`identify` puts in one of ``languages`` with at least ``min_score``.
 
-    By default, every language of the model is wanted, and only undetermined and doubtful texts go.
+    By default, every language of the model is wanted, and only undetermined and doubtful texts go. A model that has
+    learned nothing can judge no text. All that have a letter then stay, with a warning, and asking for a language that
+    the model does not know is an error.
     """
+    if unknown := sorted(set(languages or ()).difference([UNDETERMINED], *model.families)):
+        raise ValueError(f"the model has not learned {', '.join(unknown)}")
+    if not model.families and languages is None:
+        logger.warning("no labelled text was found to learn languages from, so every text with a letter is kept")
+        return documents.where(F.col(text_col).rlike(_LETTER))
     guess = _prediction(model, text_col)
     is_wanted = guess.lang_pred != UNDETERMINED if languages is None else guess.lang_pred.isin(*languages)
     return documents.where(is_wanted & (guess.score >= min_score))

@@ -1,11 +1,13 @@
 """Language identification on made-up languages, of which two pairs are close relatives."""
 
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from lapwise.errors import ConvergenceError
-from lapwise.llm.language_id import identify, keep_identified, text_features, train
+from lapwise.llm.language_id import Vote, identify, keep_identified, text_features, train
 from tests.llm.corpus import frame, prose
 from tests.support import rows_of
 
@@ -52,6 +54,37 @@ def test_features_do_not_depend_on_the_neighbouring_rows():
     assert (together == np.vstack([next(text_features(texts[no : no + 1]))[1] for no in range(5)])).all()
 
 
+def test_predictions_equal_those_of_plain_votes_over_plainly_counted_grams(model):
+    def features(text: str) -> np.ndarray:
+        data, counts = re.sub(rb"[^a-z\x80-\xff]", b" ", f"  {text.lower()}  ".encode()), np.zeros(4096)
+        for gram in (data[at : at + length] for at in range(len(data) - 2) for length in (1, 2, 3)):
+            counts[slot(gram)] += 1
+        counts[[slot(b" " * length) for length in (1, 2, 3)]] = 0
+        return np.append(np.sqrt(counts / counts.sum()), 1)
+
+    def slot(gram: bytes) -> int:
+        return int.from_bytes(gram) * 0x9E3779B1 % 2**32 >> 20
+
+    for _, text, _ in examples(2000, 25):
+        family = int(model.among.weights[0] @ features(text) < 0)
+        wanted = model.families[family][int(model.within[family].weights[0] @ features(text) < 0)]
+        ((_, found),) = text_features(pa.array([text]))
+        assert found[0] == pytest.approx(features(text)[:-1], abs=1e-6) and model.predict(found)[0] == [wanted]
+
+
+def test_a_tied_vote_goes_to_the_first_class():
+    winners, chances = Vote(3, np.zeros((3, 2))).decide(np.ones((1, 1)))
+    assert (winners.tolist(), chances.tolist()) == ([0], [1 / 3])
+
+
+def test_a_model_that_has_learned_nothing_keeps_every_text_with_a_letter_and_says_so(spark, caplog):
+    documents = frame(spark, [(1, "word", None), (2, "123", None), (3, None, None)], LABELLED)
+    untaught = train(documents)
+    assert rows_of(keep_identified(documents, untaught), "doc_id") == [(1,)] and "no labelled text" in caplog.text
+    with pytest.raises(ValueError, match="has not learned na"):
+        keep_identified(documents, untaught, ["na"])
+
+
 def test_only_wanted_languages_are_kept(spark, model):
     documents = frame(spark, [*examples(1000, 5), (7, "...", None)], LABELLED)
     assert keep_identified(documents, model).count() == 5
