@@ -3,6 +3,9 @@
 Each source gets the repetition rate that would bring it to its share of the output. Each of its documents is then
 repeated a number of times that is Poisson distributed with that mean. The draw inverts the distribution at a hash of
 the document, so it needs no ranking within a source, however large, and a retried task draws the same.
+
+A share of ``exp(-rate)`` of a source's documents is drawn no time at all: 37% at a rate of 1, and 5% at a rate of 3.
+Raise ``epochs`` to see more of them.
 """
 
 import math
@@ -30,22 +33,24 @@ def repetition_rates(
     epochs: float = 1.0,
     source_col: str = "source",
     text_col: str = "text",
+    other_weight: float = 0.0,
 ) -> DataFrame:
     """For each ``source``, its ``size``, its target ``weight`` and the ``rate`` of repetition that reaches it.
 
     A document's size is its characters plus one for its end. The mix is ``epochs`` times as large as the input.
-    ``weights`` are scaled to add up to 1 over the sources that occur, and a source without one is left out. By default
-    a source weighs its size to the power of ``1 / temperature``. Null is a source like any other.
+    ``weights`` are scaled to add up to 1 over the sources that occur. A source without one gets ``other_weight``,
+    which by default leaves it out. Without ``weights``, a source weighs its size to the power of ``1 / temperature``.
+    Null is a source like any other.
     """
-    if not all(0 <= value < math.inf for value in (epochs, *(weights or {}).values())) or not temperature > 0:
+    amounts = (epochs, other_weight, *(weights or {}).values())
+    if not all(0 <= amount < math.inf for amount in amounts) or not temperature > 0:
         raise ValueError("weights and epochs must be finite and not negative, and the temperature above 0")
-    size = F.coalesce(F.length(text_col), F.lit(0)) + 1
-    sizes = materialize(documents.groupBy(F.col(source_col).alias("source")).agg(F.sum(size).alias("size")))
+    sizes = _source_sizes(documents, source_col, text_col)
     if weights is None:
         weighted = sizes.withColumn("weight", F.pow("size", 1 / temperature))
     else:
         given = constant_rows(documents.sparkSession, list(weights.items()), "source string, weight double")
-        weighted = join_null_safe(sizes, given, ["source"], "left").fillna({"weight": 0.0})
+        weighted = join_null_safe(sizes, given, ["source"], "left").fillna({"weight": float(other_weight)})
     total_size, total_weight = weighted.agg(F.sum("size"), F.sum("weight")).first()
     share = F.col("weight") / (total_weight or 1.0)
     # Rounded, so that the order in which the weights were summed leaves no trace.
@@ -65,8 +70,8 @@ def replicate(
     """Repeat each document by a Poisson draw at the ``rate`` of its ``source``, and shuffle all copies.
 
     If ``numbered``, this adds or replaces ``copy``, counted from 0, and ``shuffle_key``, by which the rows are sorted
-    within and across partitions. Count and order depend only on the seed, the id and the text, which may be null;
-    repeated rows draw alike. A source that ``rates`` lacks is left out, and no documents give no rows.
+    within and across partitions. Count and order depend only on the seed, the id and the text, which may be null or
+    of any length; repeated rows draw alike. A source that ``rates`` lacks is left out, and no documents give no rows.
     """
     source, table, lot, copy = (spare_name(documents, stem) for stem in ("origin", "table", "lot", "number"))
     # Wrapped in an array, a null source is a key like any other.
@@ -79,6 +84,17 @@ def replicate(
     return mixed.withColumns({"copy": F.col(copy), "shuffle_key": F.col(lot)} if numbered else {}).drop(lot, copy)
 
 
+def reached_shares(mixed: DataFrame, rates: DataFrame, source_col: str = "source", text_col: str = "text") -> DataFrame:
+    """Add to :func:`repetition_rates` the share of a mix that each source has ``reached``, to hold against its weight.
+
+    ``unseen`` is the share of its documents that a draw at its rate is expected to leave out.
+    """
+    sizes = _source_sizes(mixed, source_col, text_col)
+    shares = sizes.select("source", (F.col("size") / sizes.agg(F.sum("size")).first()[0]).alias("reached"))
+    compared = join_null_safe(rates, shares, ["source"], "left").fillna({"reached": 0.0})
+    return compared.withColumn("unseen", F.exp(-F.col("rate")))
+
+
 def poisson_cumulative(rate: float) -> tuple[int, np.ndarray]:
     """The least count that can be drawn, and the chances of drawing at most that count and each following one."""
     reach = _TAIL_DEVIATIONS * (math.sqrt(rate) + 1)
@@ -88,6 +104,11 @@ def poisson_cumulative(rate: float) -> tuple[int, np.ndarray]:
     return int(counts[0]), mass / mass[-1]
 
 
+def _source_sizes(documents: DataFrame, source_col: str, text_col: str) -> DataFrame:
+    size = F.coalesce(F.length(text_col), F.lit(0)) + 1
+    return materialize(documents.groupBy(F.col(source_col).alias("source")).agg(F.sum(size).alias("size")))
+
+
 def _poisson_table(rate: str) -> Column:
     @F.arrow_udf("struct<least: long, cumulative: array<double>>")
     def tabulate(rates: pa.Array) -> pa.Array:

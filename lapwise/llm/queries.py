@@ -28,6 +28,8 @@ URL_RULES = [
     Rule("block", "example.com", "/de/"),
     Rule("allow", "org", "/fr/"),
 ]
+# The weight of each source in the mix. Those not named weigh 1.
+SOURCE_WEIGHTS = {"src0": 6, "src1": 4, "src2": 3, "src3": 2, "src4": 2, "src18": 0.5, "src19": 0.25}
 TOKENIZER_FILE = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
 SEQUENCE_TOKENS = 1024
@@ -45,6 +47,11 @@ def token_pieces(documents: DataFrame) -> DataFrame:
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
 
+def source_rates(documents: DataFrame) -> DataFrame:
+    """How often each source has to be repeated to reach its share of ``SOURCE_WEIGHTS``."""
+    return mixing.repetition_rates(documents, SOURCE_WEIGHTS, other_weight=1)
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each page is allowed or blocked, by the rules or else by the models learned from them."""
     return url_filter.filter_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
@@ -68,7 +75,7 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(of_kind(kind)).cast("long").alias(f"n_{kind}")
 
     documents = read_table(spark, folder, "documents")
-    return secret_scan.find_secrets(documents, identifiers=secret_scan.common_identifiers(documents)).select(
+    return secret_scan.find_secrets(documents, names=secret_scan.widespread_names(documents)).select(
         "doc_id",
         *map(count, secret_scan.PATTERN_KINDS),
         F.sha2(listed(of_kind(*secret_scan.PATTERN_KINDS)), 256).alias("base_sha256"),
@@ -102,9 +109,16 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """One shuffled epoch in which each source's share follows the square root of its size."""
+    """One shuffled epoch in which each source's share of the characters follows ``SOURCE_WEIGHTS``."""
+    documents = read_table(spark, folder, "documents")
+    return mixing.replicate(documents, source_rates(documents))
+
+
+def source_shares(spark: SparkSession, folder: str) -> DataFrame:
+    """Each source's target weight beside the share that it has reached in :func:`mixed_documents`."""
     documents = read_table(spark, folder, "documents")
-    return mixing.replicate(documents, mixing.repetition_rates(documents))
+    rates = source_rates(documents)
+    return mixing.reached_shares(mixing.replicate(documents, rates), rates)
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """The ready-made reports and the pipeline, on the sample tables."""
 
+import math
+import re
 import zlib
 from collections.abc import Sequence
 from hashlib import sha256
@@ -62,7 +64,7 @@ def test_classes_of_vectors_match_their_statement(spark, folder, tmp_path):
 def test_classes_of_documents_match_their_statement(spark, documents, tmp_path):
     texts = [*documents.text, None, "", " \n", "One two", "one\x0bTWO", "É", "é"]
     wanted = stated(sql.DOCUMENT_CLASSES, tmp_path, "documents", {"doc_id": range(len(texts)), "text": texts})
-    assert any(wanted["n_links"].to_pylist())
+    assert wanted["component_id"] != wanted["doc_id"]
     assert_same(queries.document_classes(spark, tmp_path), wanted)
 
 
@@ -122,6 +124,43 @@ def test_the_secret_digest_covers_only_the_spans_of_the_patterns(spark, tmp_path
     ]
 
 
+def test_the_counts_and_digests_of_secrets_equal_those_of_plain_patterns(spark):
+    folder, wanted = sample_folder("sf0.01"), []
+    patterns = [
+        ("assign", r"""(?ai)(?:password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", 6),
+        ("access", r"(AKIA[A-Z0-9]+)", 20),
+        ("hex", r"([0-9a-f]+)", 24),
+    ]
+    for row in pd.read_parquet(f"{folder}/documents.parquet").itertuples():
+        by_kind = [
+            [(kind, *match.span(1)) for match in re.finditer(pattern, row.text) if len(match[1]) >= least]
+            for kind, pattern, least in patterns
+        ]
+        listed = ",".join("{}:{}:{}".format(*span) for span in sorted(sum(by_kind, []), key=lambda span: span[1]))
+        wanted.append((row.doc_id, *map(len, by_kind), sha256(listed.encode()).hexdigest()))
+    assert any(any(row[1:4]) for row in wanted)
+    assert rows_of(queries.secret_spans(spark, folder).drop("spans", "n_novel")) == sorted(wanted)
+
+
+def test_the_mix_repeats_each_document_by_its_inverted_poisson_draw(spark, folder, documents):
+    sizes = (documents.text.str.len() + 1).groupby(documents.source).sum()
+    weights = pd.Series({source: queries.SOURCE_WEIGHTS.get(source, 1) for source in sizes.index})
+    rates, wanted = weights / weights.sum() * sizes.sum() / sizes, []
+    lots = queries.read_table(spark, folder, "documents").selectExpr("doc_id", "source", "xxhash64(0, doc_id, text)")
+    for no, source, lot in lots.collect():
+        rest, copy, rate = (lot % 2**64 >> 11) / 2**53, 0, rates[source]
+        while (rest := rest - math.exp(-rate) * rate**copy / math.factorial(copy)) >= 0:
+            wanted.append((no, copy))
+            copy += 1
+    assert rows_of(queries.mixed_documents(spark, folder), "doc_id", "copy") == sorted(wanted)
+
+
+def test_sources_come_within_a_point_and_a_half_of_their_unequal_weights(spark):
+    shares = queries.source_shares(spark, sample_folder("sf0.1")).toPandas()
+    assert shares.rate.max() > 3 and shares.rate.min() < 0.2
+    assert (shares.reached - shares.weight).abs().max() < 0.015
+
+
 def test_the_best_documents_of_each_item_match_their_statement(spark, folder):
     with duckdb.connect() as database:
         for name in ("documents", "benchmark"):
