@@ -3,7 +3,8 @@
     spark-submit --conf spark.checkpoint.dir=SHARED_FOLDER corpus_pipeline.py TABLES OUTPUT
 
 Each stage takes a session, all documents that the stage before has kept, and the folder of the input tables. All but
-the last return the columns that they were given.
+the last return the columns that they were given, whatever their names; the last ignores all but id and text. Every
+stage reads texts of any length whole, and gives no rows for none.
 """
 
 import argparse
@@ -13,28 +14,44 @@ from pyspark.sql import functions as F
 
 from lapwise.llm import jaccard_join, language_id, mixing, packing, queries, secret_scan
 from lapwise.session import build_session
+from lapwise.sources import files
+from lapwise.sources.parquet import table_path
 from lapwise.sources.workspace import RollingTable, short_lived_shuffles
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that have no letter, or that are not clearly in one of the corpus's languages."""
-    return language_id.keep_identified(docs, language_id.train(docs), min_score=0.8)
+    """Drop the documents that have no letter, or that are not clearly in one of the corpus's languages.
+
+    The languages are learned from the documents' own ``lang``, and from the table ``language_samples`` of ``text`` and
+    ``lang`` if the folder has one. Without any label, all texts with a letter stay and a warning says so. Repeated rows
+    stay or go together.
+    """
+    labelled = docs.select("text", "lang")
+    if files.exists(spark, samples := table_path(sf_dir, "language_samples")):
+        labelled = labelled.unionByName(spark.read.parquet(samples).select("text", "lang"))
+    return language_id.keep_identified(docs, language_id.train(labelled), min_score=0.8)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies. Texts without words stay."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null texts and others without words stay. Of a repeated row, one stays.
+    """
     return jaccard_join.drop_similar_documents(docs, words=5, threshold=0.8)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace credentials by a placeholder, and count the characters again. Every document stays."""
-    redacted = secret_scan.redact_secrets(docs, identifiers=secret_scan.common_identifiers(docs))
+    """Replace credentials by a placeholder, and count the characters again. Every row stays, also a null text."""
+    redacted = secret_scan.redact_secrets(docs, names=secret_scan.widespread_names(docs))
     return redacted.withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat small sources and thin out large ones, in shuffled order. Copies of a document share its id."""
-    return mixing.replicate(docs, mixing.repetition_rates(docs), numbered=False)
+    """Repeat or thin out each source to its target weight, in shuffled order. Copies of a document share its id.
+
+    A null source is one of weight 1, a null text counts as empty, and repeated rows draw alike.
+    """
+    return mixing.replicate(docs, queries.source_rates(docs), numbered=False)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
