@@ -25,6 +25,8 @@ _SPANS = "id long, start long, end long"
 _CUT_TEXTS = "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 _SEGMENTS_AT_ONCE = 250_000
 _CHUNK_BYTES = 4 << 20
+# Even a small shard is taken in this many batches, so that it is indexed in the same way as a large one.
+_LEAST_BATCHES = 8
 # Hot anchors only affect where segments go, so one document in this many is enough to spot them.
 _HOT_SAMPLE_RATE = 64
 # An anchor is hot if it would fill this share of a shard.
@@ -59,7 +61,8 @@ def remove_repeated_passages(
     Those are binary because a cut may fall inside a character.
 
     A null text is empty. A row without an id takes no part and keeps all. An id must stand for one text: repeated rows
-    are not earlier than each other and get the same result. Other columns are ignored.
+    are not earlier than each other and get the same result. Texts of any length are searched whole, other columns are
+    ignored, and no documents give no rows.
     """
     texts = ids_and_texts(documents, id_col, text_col)
     spans = repeated_spans(texts.dropna(subset="id"), min_bytes, sharding)
@@ -159,7 +162,7 @@ def _match(segments: np.ndarray, segmenter: Segmenter, sharding: Sharding) -> pa
     contested = segments.take(_contested(segments, segmenter))
     index = SuffixIndex(np.ascontiguousarray(contested["text"]).ravel(), segmenter.window)
     docs, counts, repeats = contested["doc"].copy(), contested["count"].astype(np.int64), [np.empty(0, np.int64)]
-    for batch in slices(counts, sharding.batch_suffixes):
+    for batch in slices(counts, min(sharding.batch_suffixes, counts.sum() // _LEAST_BATCHES + 1)):
         positions = ranges(np.arange(batch.start, batch.stop) * segmenter.width, counts[batch])
         first_owners = docs[index.add(positions) // segmenter.width]
         repeats.append(positions[first_owners < docs[positions // segmenter.width]])
