@@ -98,7 +98,7 @@ def format_turns(turns: DataFrame, template: ChatTemplate = CHATML) -> DataFrame
 
     A null role or text is empty. Turns without a number come last, and turns of one number are ordered by role and
     text, so a repeated row is a repeated turn. Rows without ``conv_id`` are one conversation. Other columns are
-    ignored.
+    ignored, and no turns give no segments.
     """
     role, text = (F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text"))
     place = F.struct(F.col("turn").isNull().alias("unnumbered"), "turn", role).alias("place")

@@ -39,7 +39,8 @@ def pack(pieces: DataFrame, capacity: int, length_col: str = "length", evolution
 
     No sequence holds more than ``capacity``. Sequence ids are unique but not consecutive. Every row is a piece of its
     own, also a repeated one. A piece whose length is null or not positive gets nulls, and one that is longer than a
-    sequence is an error. Earlier columns of the two names are replaced and all others are kept.
+    sequence is an error. Earlier columns of the two names are replaced and all others are kept. Pieces of equal
+    length are interchangeable and take their places in any order, and no pieces give no rows.
     """
     key, length = spare_name(pieces, "key"), F.col(length_col)
     # The keys are written once and only read from then on, so a retried task cannot renumber them.

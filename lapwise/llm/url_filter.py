@@ -54,7 +54,8 @@ def filter_urls(
 
     A URL that is null or has no ``://`` has an empty host and path, and null is scored like the empty text. Repeated
     rows stay and are judged alike. If the rules give no example of one of the two classes, nothing can be learned:
-    ``p_allow`` is null and only rules block. Columns of the names above are replaced and all others are kept.
+    ``p_allow`` is null and only rules block. Columns of the names above are replaced and all others are kept. A URL
+    of any length is scored whole, and no pages give no rows.
     """
     key, judged = spare_name(pages, "address"), spare_name(pages, "judged")
     keyed = pages.withColumn(key, F.coalesce(F.col(url_col), F.lit("")))

@@ -64,9 +64,36 @@ def test_a_child_holds_every_item_once_and_overfills_no_bin(lengths, seed):
     assert len(loads) >= fewest_bins(np.array(lengths), 20) >= sum(lengths) / 20
 
 
+def best_fit_decreasing(lengths: list[int], capacity: int) -> int:
+    rooms = []
+    for length in sorted(lengths, reverse=True):
+        if fitting := [room for room in rooms if room >= length]:
+            rooms.remove(min(fitting))
+        rooms.append(min(fitting, default=capacity) - length)
+    return len(rooms)
+
+
+def fewest_by_trying_all(lengths: list[int], capacity: int) -> int:
+    packings = {()}
+    for length in lengths:
+        packings = {
+            tuple(sorted([*loads[:place], load + length, *loads[place + 1 :]]))
+            for loads in packings
+            for place, load in enumerate([*loads, 0])
+            if load + length <= capacity
+        }
+    return min(map(len, packings))
+
+
+def test_even_without_any_slack_the_best_of_all_packings_is_missed_by_one_sequence_at_most(spark):
+    lengths = [44, 44, 24, 24, 22, 21, 17, 17, 8, 8, 6, 6, 61, 3]
+    packed = pack(frame(spark, zip(lengths), "length long"), 61)
+    assert packed.select("sequence_id").distinct().count() <= fewest_by_trying_all(lengths, 61) + 1
+
+
 def test_the_islands_beat_best_fit_decreasing(spark):
     lengths = triplets(40)
-    greedy = Island(lengths, 1000, np.random.default_rng(0)).found(1)[0].max() + 1
+    greedy = best_fit_decreasing(lengths.tolist(), 1000)
     packed = pack(frame(spark, zip(lengths.tolist()), "length long"), 1000, evolution=Evolution(generations=150))
     assert packed.select("sequence_id").distinct().count() <= 42 < greedy - 2
 

@@ -3,6 +3,7 @@
 import math
 import re
 from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 from pytest import approx
@@ -39,6 +40,18 @@ def test_the_longest_fitting_rule_decides_and_odd_urls_get_a_verdict(cluster_spa
     assert {row[name] for row in judged for name in CLASHING} == {"mine"}
 
 
+def test_the_choice_of_rule_equals_a_plain_one_and_the_earlier_of_equally_long_rules_wins(spark):
+    hosts, paths = ["b", "a.b", "aa.b", "a.a.b"], ["", "/", "/x", "/x/", "/xy", "/x/y"]
+    rules = [Rule("block", "b"), Rule("allow", "b", "/x/"), Rule("block", "a.b"), Rule("allow", "a.a.b", "/x")]
+    wanted = []
+    for host, path in product(hosts, paths):
+        fitting = [rule for rule in rules if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)]
+        wanted.append((f"x://{host}{path}", max((rule.name for rule in fitting), key=len, default=None)))
+    urls = constant_rows(spark, [(url,) for url, _ in wanted], "url string")
+    assert ("x://a.b/x/", "b/x/") in wanted
+    assert rows_of(url_filter.apply_rules(urls, rules), "url", "rule") == sorted(wanted)
+
+
 @pytest.mark.parametrize("max_broadcast_grams", [20, 100_000])
 def test_scores_equal_a_plain_witten_bell_model_without_python_in_the_plan(spark, capsys, max_broadcast_grams):
     urls = [(no, "/".join(words(3, no)) + "😀" * (no % 2), ["allow", "block", None][no % 3]) for no in range(40)]
