@@ -12,7 +12,7 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from lapwise.llm.arrays import binary_column, ranges, run_bounds, runs, slices, text_bytes, text_chunks
@@ -21,7 +21,7 @@ from lapwise.llm.segments import Segmenter
 from lapwise.llm.suffix_index import SuffixIndex
 from lapwise.sources.workspace import keeps_only_result, materialize
 
-_SPANS = "id long, start long, end long"
+SPANS = "id long, start long, end long"
 _CUT_TEXTS = "id long, n_bytes long, removed array<struct<start: long, end: long>>, kept binary"
 _SEGMENTS_AT_ONCE = 250_000
 _CHUNK_BYTES = 4 << 20
@@ -66,8 +66,7 @@ def remove_repeated_passages(
     """
     texts = ids_and_texts(documents, id_col, text_col)
     spans = repeated_spans(texts.dropna(subset="id"), min_bytes, sharding)
-    spanned = texts.join(spans, "id", "left").withColumn("removed", F.coalesce("removed", F.array()))
-    return spanned.mapInArrow(_cut_out, _CUT_TEXTS).withColumnRenamed("id", id_col)
+    return without_spans(texts, spans).withColumnRenamed("id", id_col)
 
 
 @keeps_only_result
@@ -76,31 +75,72 @@ def repeated_spans(texts: DataFrame, min_bytes: int, sharding: Sharding) -> Data
     segmenter = Segmenter(min_bytes)
     suffixes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shards = suffixes // (sharding.shard_suffixes * sharding.passes) + 1
-    hot_anchors = _hot_anchors(texts, segmenter, sharding)
-    # Where the combiner sends a segment depends on its neighbours, so a retried task must see them in the same order.
-    texts = texts.sortWithinPartitions("id")
+    hot_anchors = find_hot_anchors(texts, segmenter, sharding)
 
     def matches(turn: int) -> DataFrame:
-        def deal(batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
-            parts = (part for batch in batches for part in segmenter.cut(batch, hot_anchors, turn, sharding.passes))
-            for segments, keys in _gathered(parts, segmenter):
-                yield _parcels(_addressed(segments, keys, shards), segmenter, stride)
-
-        parcels = delivered(
-            lambda stride: texts.mapInArrow(partial(deal, stride=stride), "block long, texts binary, places binary"),
-            lambda coarse, stride: _parcels(segmenter.unpack(coarse), segmenter, stride),
-            shards,
-        )
+        parcels = dealt_segments(texts, segmenter, hot_anchors, shards, turn, sharding.passes)
         return materialize(
-            parcels.applyInArrow(lambda shard: _match(segmenter.unpack(shard), segmenter, sharding), _SPANS)
+            parcels.applyInArrow(lambda shard: _match(segmenter.unpack(shard), segmenter, sharding), SPANS)
         )
 
-    found = reduce(DataFrame.unionByName, map(matches, range(sharding.passes)))
-    merged = found.repartition("id").sortWithinPartitions("id", "start").mapInArrow(_merge_sorted_spans, _SPANS)
+    return maximal_spans(reduce(DataFrame.unionByName, map(matches, range(sharding.passes))))
+
+
+def dealt_segments(
+    texts: DataFrame, segmenter: Segmenter, hot_anchors: np.ndarray, shards: int, turn: int = 0, turns: int = 1
+) -> GroupedData:
+    """The parcels of packed segments that each shard gets in one of several passes."""
+
+    def deal(batches: Iterator[pa.RecordBatch], stride: int) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for part in segmenter.cut(batch, hot_anchors, turn, turns))
+        for segments, keys in _gathered(parts, segmenter):
+            yield _parcels(_addressed(segments, keys, shards), segmenter, stride)
+
+    # Where the combiner sends a segment depends on its neighbours, so a retried task must see them in the same order.
+    in_order = texts.sortWithinPartitions("id")
+    return delivered(
+        lambda stride: in_order.mapInArrow(partial(deal, stride=stride), "block long, texts binary, places binary"),
+        lambda coarse, stride: _parcels(segmenter.unpack(coarse), segmenter, stride),
+        shards,
+    )
+
+
+def maximal_spans(spans: DataFrame) -> DataFrame:
+    """For each ``id``, its spans as the sorted list ``removed``, with those that overlap or touch joined."""
+    merged = spans.repartition("id").sortWithinPartitions("id", "start").mapInArrow(_merge_sorted_spans, SPANS)
     return merged.groupBy("id").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
 
 
-def _hot_anchors(texts: DataFrame, segmenter: Segmenter, sharding: Sharding) -> np.ndarray:
+def without_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+    """Each text's size, its :func:`maximal_spans` and the bytes outside them."""
+    spanned = texts.join(spans, "id", "left").withColumn("removed", F.coalesce("removed", F.array()))
+    return spanned.mapInArrow(_cut_out, _CUT_TEXTS)
+
+
+def repeats_among(
+    segments: np.ndarray, first: int, known: np.ndarray, index: SuffixIndex, segmenter: Segmenter, sharding: Sharding
+) -> pa.Table:
+    """Add the segments from ``first`` on, which are ordered by document, to an index over the text of all of them.
+
+    Returns the spans of their windows that an earlier document has too, and those of the segments ``known`` to repeat.
+    """
+    docs, counts, repeats = segments["doc"].copy(), segments["count"][first:].astype(np.int64), [np.empty(0, np.int64)]
+    for batch in slices(counts, min(sharding.batch_suffixes, counts.sum() // _LEAST_BATCHES + 1)):
+        positions = ranges((first + np.arange(batch.start, batch.stop)) * segmenter.width, counts[batch])
+        first_owners = docs[index.add(positions) // segmenter.width]
+        repeats.append(positions[first_owners < docs[positions // segmenter.width]])
+
+    positions = np.concatenate(repeats)
+    bounds = run_bounds(positions - np.arange(len(positions)))
+    segment, offset = np.divmod(positions[bounds[:-1]], segmenter.width)
+    start = np.append(known["start"], segments["start"][segment] + offset)
+    end = start + np.append(known["count"], np.diff(bounds)) + segmenter.window - 1
+    return pa.table({"id": np.append(known["doc"], docs[segment]), "start": start, "end": end})
+
+
+def find_hot_anchors(texts: DataFrame, segmenter: Segmenter, sharding: Sharding) -> np.ndarray:
+    """The sorted anchors whose segments would crowd a shard."""
+
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from (pa.record_batch({"anchor": keys}) for _, keys in segmenter.cut(batch, np.empty(0, np.int64)))
@@ -161,18 +201,7 @@ def _match(segments: np.ndarray, segmenter: Segmenter, sharding: Sharding) -> pa
     known = segments.take(np.flatnonzero(segments["repeated"]))
     contested = segments.take(_contested(segments, segmenter))
     index = SuffixIndex(np.ascontiguousarray(contested["text"]).ravel(), segmenter.window)
-    docs, counts, repeats = contested["doc"].copy(), contested["count"].astype(np.int64), [np.empty(0, np.int64)]
-    for batch in slices(counts, min(sharding.batch_suffixes, counts.sum() // _LEAST_BATCHES + 1)):
-        positions = ranges(np.arange(batch.start, batch.stop) * segmenter.width, counts[batch])
-        first_owners = docs[index.add(positions) // segmenter.width]
-        repeats.append(positions[first_owners < docs[positions // segmenter.width]])
-
-    positions = np.concatenate(repeats)
-    bounds = run_bounds(positions - np.arange(len(positions)))
-    segment, offset = np.divmod(positions[bounds[:-1]], segmenter.width)
-    start = np.append(known["start"], contested["start"][segment] + offset)
-    end = start + np.append(known["count"], np.diff(bounds)) + segmenter.window - 1
-    return pa.table({"id": np.append(known["doc"], docs[segment]), "start": start, "end": end})
+    return repeats_among(contested, 0, known, index, segmenter, sharding)
 
 
 def _contested(segments: np.ndarray, segmenter: Segmenter) -> np.ndarray:

@@ -1,5 +1,7 @@
 """Ready-made reports. Each is a function of a session and a folder, and applies one operator to a whole table."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,8 +21,10 @@ from lapwise.llm import (
     url_filter,
     vector_search,
 )
+from lapwise.llm.passage_index import PassageIndex
 from lapwise.llm.url_filter import Rule
 from lapwise.sources.parquet import require_table
+from lapwise.sources.workspace import scratch_folder
 
 URL_RULES = [
     Rule("block", "net", "/"),
@@ -123,13 +127,16 @@ def source_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document repeats 50 bytes or more of an earlier one, and a digest of what is left."""
-    return passage_dedup.remove_repeated_passages(read_table(spark, folder, "documents"), min_bytes=50).select(
-        "doc_id",
-        "n_bytes",
-        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
-        F.size("removed").cast("long").alias("n_spans"),
-        F.sha2("kept", 256).alias("kept_sha256"),
-    )
+    return _cut_digests(passage_dedup.remove_repeated_passages(read_table(spark, folder, "documents"), min_bytes=50))
+
+
+def repeated_passages_by_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """The same, with the documents arriving in four batches, each of which meets the stored levels of those before."""
+    documents, index = read_table(spark, folder, "documents"), PassageIndex(spark, scratch_folder(spark), min_bytes=50)
+    quartiles = documents.agg(F.percentile_approx("doc_id", [0.25, 0.5, 0.75])).first()[0] or []
+    batch_no = sum((F.when(F.col("doc_id") > last, 1).otherwise(0) for last in quartiles), F.lit(0))
+    batches = [index.add(documents.where(batch_no == batch)) for batch in range(len(quartiles) + 1)]
+    return _cut_digests(reduce(DataFrame.union, batches))
 
 
 def chat_digests(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,3 +172,13 @@ def document_licenses(spark: SparkSession, folder: str) -> DataFrame:
 def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct opening of the conversations, with its members and the words that sharing it saves."""
     return prefix_trie.prefix_trie(read_table(spark, folder, "conversations"))
+
+
+def _cut_digests(cut: DataFrame) -> DataFrame:
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

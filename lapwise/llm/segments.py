@@ -81,6 +81,15 @@ class Segmenter:
         at = np.arange(len(segments)) * self.dtype.itemsize + segments["anchor"]
         return _hash_at(segments.view(np.uint8), at, self._anchor_bytes) >> _TAG_BITS
 
+    def keys(self, segments: np.ndarray, windows: np.ndarray, hot_anchors: np.ndarray) -> np.ndarray:
+        """The keys that :meth:`cut` gave the windows at these positions in the segments' texts, laid end to end."""
+        segment, offset = np.divmod(windows, self.width)
+        keys = scramble(self.anchors(segments)).view(np.int64)[segment]
+        hot = np.flatnonzero(positions_in(hot_anchors, keys) >= 0)
+        at = segment[hot] * self.dtype.itemsize + offset[hot]
+        keys[hot] = scramble(_hash_at(segments.view(np.uint8), at, self.window)).view(np.int64)
+        return keys
+
     def join(self, parts: list[np.ndarray]) -> np.ndarray:
         """Arrays of segments as one."""
         return np.concatenate([part.view(np.uint8) for part in parts]).view(self.dtype)
@@ -96,7 +105,7 @@ class Segmenter:
 
     def unpack(self, packed: pa.Table | pa.RecordBatch) -> np.ndarray:
         """All segments of the rows that :meth:`pack` made."""
-        decompress, groups = zstandard.ZstdDecompressor().decompress, []
+        decompress, groups = zstandard.ZstdDecompressor().decompress, [np.empty(0, self.dtype)]
         for texts, places in zip(packed["texts"].to_pylist(), packed["places"].to_pylist()):
             texts, places = np.frombuffer(decompress(texts), np.uint8).reshape(-1, self.width), decompress(places)
             group = np.empty(len(texts), self.dtype)

@@ -1,5 +1,8 @@
 """A suffix index that grows batch by batch, by the logarithmic method of Bentley and Saxe."""
 
+from collections.abc import Sequence
+from functools import reduce
+
 import numpy as np
 
 from lapwise.llm.arrays import run_bounds
@@ -13,11 +16,15 @@ class SuffixIndex:
     Each distinct string of that length is in one of the ``levels``, at the position where it was first added. A new
     level is merged with the one before for as long as both have the same size, to the nearest power of two. So there
     are logarithmically many levels, and a suffix takes part in logarithmically many merges.
+
+    An index may start from stored ``levels``, and from ``sealed`` ones, which are searched but never merged.
     """
 
-    def __init__(self, text: np.ndarray, depth: int):
+    def __init__(
+        self, text: np.ndarray, depth: int, sealed: Sequence[np.ndarray] = (), levels: Sequence[np.ndarray] = ()
+    ):
         self._prefixes = np.ndarray(max(len(text) - depth + 1, 0), f"S{depth}", text, strides=(1,))
-        self.levels: list[np.ndarray] = []
+        self._sealed, self.levels = sealed, list(levels)
 
     def add(self, positions: np.ndarray) -> np.ndarray:
         """Index a batch of suffixes, and give for each the first added position at which its prefix occurs."""
@@ -26,7 +33,7 @@ class SuffixIndex:
         bounds = run_bounds(prefixes[order])
         heads = order[bounds[:-1]]
         firsts, unseen, prefixes = positions[heads], np.arange(len(heads)), prefixes[heads]
-        for level in self.levels:
+        for level in (*self._sealed, *self.levels):
             ranks, is_match = self._merge_scan(level, prefixes)
             firsts[unseen[is_match]] = level[ranks[is_match]]
             unseen, prefixes = unseen[~is_match], prefixes[~is_match]
@@ -36,10 +43,16 @@ class SuffixIndex:
         found[order] = np.repeat(firsts, np.diff(bounds))
         return found
 
+    def merge_all(self) -> np.ndarray:
+        """The levels that are not sealed, as one."""
+        return reduce(self._merge, reversed(self.levels), np.empty(0, np.int64))
+
+    def _merge(self, level: np.ndarray, older: np.ndarray) -> np.ndarray:
+        return np.insert(older, self._merge_scan(older, self._prefixes[level])[0], level)
+
     def _push(self, level: np.ndarray) -> None:
         while self.levels and len(self.levels[-1]).bit_length() <= len(level).bit_length():
-            older = self.levels.pop()
-            level = np.insert(older, self._merge_scan(older, self._prefixes[level])[0], level)
+            level = self._merge(level, self.levels.pop())
         self.levels.append(level)
 
     def _merge_scan(self, level: np.ndarray, prefixes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
