@@ -10,7 +10,7 @@ from lapwise.dataset import TimingData
 from lapwise.functions.text import race_tag
 from lapwise.keys import DRIVE
 from lapwise.operators import pace
-from lapwise.operators.laps import lap_preview, starter_grid
+from lapwise.operators.laps import CLEAN_COLUMNS, lap_preview, laps_with_meta, starter_grid
 from lapwise.operators.races import with_race
 from lapwise.scaling.joins import fits_in_broadcast
 from lapwise.session import run_together
@@ -67,15 +67,20 @@ def _export_rows(data: TimingData) -> DataFrame:
 
 
 def _analyse(data: TimingData, top: int, write: Writer, export: Callable[..., None]) -> DataFrame:
-    """The tables and the export all come from one copy of the clean laps, shuffled by drive once."""
+    """The tables and the export all come from one copy of the clean laps, shuffled by drive once.
+
+    The race's and the driver's details are not part of that copy, since only the export needs them.
+    """
     data.require(*INPUT_TABLES)
     # A ranking that is too large to broadcast can join the cache in place only if its partitions are left unmerged.
     merged = fits_in_broadcast(data["starterfields"])
-    with cached(_export_rows(data).repartition(*DRIVE), merge_partitions=merged) as laps:
+    with cached(data.clean_laps.select(*CLEAN_COLUMNS).repartition(*DRIVE), merge_partitions=merged) as laps:
         totals = materialize(pace.driver_totals(laps))
         charts = partial(_write_charts, data, laps, totals, top, write)
         drives = with_race(totals, data["races"], "season", "location")
-        summary, _ = run_together(charts, partial(export, laps, drives=drives))
+        details = data["races"], data["drivers"], starter_grid(data["starterfields"])
+        detailed = laps_with_meta(laps.drop("driver_code"), *details)
+        summary, _ = run_together(charts, partial(export, detailed, drives=drives))
     return summary
 
 
