@@ -46,14 +46,14 @@ def scratch_folder(spark: SparkSession) -> str:
     return path
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str, **options: str) -> DataFrame:
     """Compute rows now and keep them as a table in the shared folder, for reuse or to cut a growing lineage.
 
     Unlike a checkpoint, a Parquet table has a known size and can be read by column, so Spark plans what follows
-    with true figures. It is removed when the application ends.
+    with true figures. It is removed when the application ends. ``options`` go to the writer.
     """
     path = new_folder(rows.sparkSession, "stage")
-    rows.write.partitionBy(*partition_by).parquet(path)
+    rows.write.options(**options).partitionBy(*partition_by).parquet(path)
     return _adopt(path, rows)
 
 
