@@ -10,17 +10,19 @@ from hashlib import sha256
 from itertools import groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapwise.llm.arrays import text_bytes
 from lapwise.llm.time_forward import node_key, subtree_totals
+from lapwise.llm.words import word_openings
 from lapwise.scaling import running
 from lapwise.scaling.groups import by_group_size, max_group_rows
 from lapwise.scaling.joins import join_summary
 from lapwise.sources.workspace import keeps_only_result, materialize
 
-_WORD = r"[^\x20\x09-\x0D]+"
 _LANES = ("low", "high")
 _OPENING_CHARACTERS = 32
 _FEWEST_SHARD_MEMBERS = 16
@@ -75,7 +77,7 @@ def numbered_turns(turns: DataFrame) -> DataFrame:
         {
             "opening": F.substring("text", 1, _OPENING_CHARACTERS),
             "digest": F.unhex(F.sha2(F.concat_ws(":", F.octet_length("role"), "role", "text"), 256)),
-            "words": F.regexp_count("text", F.lit(_WORD)).cast("long"),
+            "words": F.arrow_udf(_count_words, "long")("text"),
         }
     )
     count, order = running.count(), ["turn", "role", "opening", "digest"]
@@ -85,6 +87,13 @@ def numbered_turns(turns: DataFrame) -> DataFrame:
     return counted.select("conv_id", "role", "text", "words", "digest", *places)
 
 
+def _count_words(texts: pa.Array) -> pa.Array:
+    """The runs of anything but ASCII white space in each text."""
+    data, offsets = text_bytes(texts)
+    is_inside = (data != ord(" ")) & ((data < ord("\t")) | (data > ord("\r")))
+    return pa.array(np.diff(np.searchsorted(np.flatnonzero(word_openings(is_inside, offsets)), offsets)))
+
+
 def _paths(turns: DataFrame, conversations: DataFrame | None) -> DataFrame:
     """A row for each conversation and ``node`` that it passes."""
     depth = F.col("depth")

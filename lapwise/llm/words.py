@@ -24,10 +24,15 @@ def split_words(texts: pa.Array) -> Words:
     data, offsets = text_bytes(texts)
     folded = np.frombuffer(data.tobytes().translate(_FOLDED), np.uint8)
     is_inside = folded != 0
-    continues = np.append(False, is_inside)
-    continues[offsets] = False
-    opens = is_inside & ~continues[:-1]
+    opens = word_openings(is_inside, offsets)
     counts = np.diff(np.searchsorted(np.flatnonzero(opens), offsets))
     letters = folded[is_inside]
     encoded = binary_column(letters, np.diff(np.flatnonzero(opens[is_inside]), append=len(letters))).dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), counts)
+
+
+def word_openings(is_inside: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Which bytes start a word, given which are part of one and the offsets between the texts."""
+    continues = np.append(False, is_inside)
+    continues[offsets] = False
+    return is_inside & ~continues[:-1]
