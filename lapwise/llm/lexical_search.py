@@ -28,6 +28,9 @@ from lapwise.sources.workspace import materialize
 
 # For each term, `holders` postings follow one another: a document's place among the ids, and its count of the term.
 _SHARDS = "ids array<long>, lengths array<long>, terms array<binary>, holders array<int>, places binary, counts binary"
+# Spark reads a row group at once, and Parquet would otherwise not look at its size before it has a hundred shards.
+_ROW_GROUP_PER_SHARD = {f"parquet.page.size.row.check.{bound}": "1" for bound in ("min", "max")}
+_ROW_GROUP_PER_SHARD["parquet.block.size"] = str(1 << 20)
 _PLACE, _COUNT = np.uint16, np.uint32
 _MERGED_AT_ONCE = 4096
 
@@ -68,8 +71,9 @@ def build_index(
             yield _shard(pa.Table.from_batches([part for _, part in parts]))
             pa.default_memory_pool().release_unused()
 
+    texts = ids_and_texts(documents, id_col, text_col).dropna(subset="id")
     with small_batches(documents.sparkSession):
-        shards = materialize(ids_and_texts(documents, id_col, text_col).dropna(subset="id").mapInArrow(invert, _SHARDS))
+        shards = materialize(texts.mapInArrow(invert, _SHARDS), **_ROW_GROUP_PER_SHARD)
     lengths = shards.select(F.posexplode("lengths").alias("place", "length"))
     totals = lengths.agg(F.count_if(F.col("place") == 0), F.count_if(F.col("length") > 0), F.sum("length"))
     return Index(shards, *totals.fillna(0).first())

@@ -6,6 +6,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -99,6 +100,13 @@ def test_a_shard_of_very_many_short_texts_is_cut(spark):
     assert index.n_shards == 2 and rows_of(found, "item_id", "doc_id") == [("both", 69_999)]
 
 
+def test_a_reader_of_the_index_holds_one_large_shard_at_a_time(spark):
+    documents = spark.range(120_000, numPartitions=1).selectExpr("id AS doc_id", "sha2(string(id), 256) AS text")
+    index = build_index(documents, shard_bytes=64 * 40_000)
+    (path,) = index.shards.inputFiles()
+    assert pq.read_metadata(path).num_row_groups == index.n_shards == 3
+
+
 def test_no_documents_or_no_queries_give_no_rows(spark):
     for documents, queries in [([], [(1, "word")]), ([(1, None)], [(1, "word")]), ([(1, "word")], [])]:
         assert search(build_index(frame(spark, documents)), frame(spark, queries, QUERIES)).collect() == []
