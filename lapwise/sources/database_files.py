@@ -7,13 +7,13 @@
 4. Only if the tasks' Python reaches neither the file nor the shared folder, Spark hands them the whole file for each
    read. It may then have 2 GB at most, and is not split.
 
-A write-ahead log is honoured in the first case only, so close a database before uploading it.
+Only in the first case can SQLite apply a database's journal or write-ahead log. Elsewhere, one is an error.
 """
 
 import math
 import re
 import sqlite3
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import ExitStack, closing, contextmanager
 from functools import cache, lru_cache, partial
 from itertools import groupby
@@ -26,7 +26,7 @@ from pyspark import RDD
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapwise.errors import ConfigurationError, MissingInputError
+from lapwise.errors import ConfigurationError, DataCheckError, MissingInputError
 from lapwise.sources import files, sqlite_vfs, task_files
 from lapwise.sources.constants import constant_rows
 from lapwise.sources.workspace import scratch_folder
@@ -39,6 +39,9 @@ _BLOCK_BYTES = 256 << 10
 _BLOCKS_KEPT = 64
 _SMALLEST_PAGE = 512
 _LARGEST_VALUE = 2**31 - 1024
+# The endings of the files that SQLite keeps beside a database. The first two hold changes to it.
+_LOGS = ("-journal", "-wal")
+_SIDE_FILES = (*_LOGS, "-shm")
 _SOURCE = "path string, size long, copy string, piece_bytes long"
 
 
@@ -57,13 +60,19 @@ def open_files(spark: SparkSession, paths: Iterable[str]) -> DatabaseFiles:
     """Prepare files for any number of reads. A folder stands for the files in it, and one named twice counts once."""
     found = set()
     for path in (files.absolute(spark, path) for path in paths):
-        is_folder = files.is_folder(spark, path)
-        found.update([files.join(path, name) for name in files.list_names(spark, path)] if is_folder else [path])
+        if files.is_folder(spark, path):
+            names = files.list_names(spark, path)
+            found.update(files.join(path, name) for name in names if not name.endswith(_SIDE_FILES))
+        else:
+            found.add(path)
     if not found:
         raise MissingInputError("no timing database file was given")
     remote = sorted(path for path in found if not task_files.mounted_path(path))
     if absent := [path for path in remote if not files.exists(spark, path)]:
         raise MissingInputError("; ".join(f"{path}: file not found" for path in absent[:PROBLEMS_SHOWN]))
+    for log in (path + ending for path in remote for ending in _LOGS):
+        if files.exists(spark, log) and files.size(spark, log):
+            raise DataCheckError(f"{log} may hold changes that would be missed; close the database before uploading it")
     sources, whole = [(path, None, None, None) for path in sorted(found.difference(remote))], None
     if remote:
         sizes, folder = {path: files.size(spark, path) for path in remote}, scratch_folder(spark)
@@ -95,7 +104,7 @@ def connect(source: dict) -> Iterator[sqlite3.Connection]:
         yield database
 
 
-def _range_reader(source: dict, opened: ExitStack):
+def _range_reader(source: dict, opened: ExitStack) -> Callable[[int, int], bytes]:
     @cache
     def piece(number: int) -> pa.NativeFile:
         path = f"{source['copy']}-{number}" if source["copy"] else source["path"]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lapwise import cli
 from lapwise.dataset import TimingData
-from lapwise.errors import ConfigurationError, EmptySelectionError, MissingInputError
+from lapwise.errors import ConfigurationError, DataCheckError, EmptySelectionError, MissingInputError
 from lapwise.plans.ingest import ingest_database
 from lapwise.plans.publishing import publish_seasons
 from lapwise.plans.race_loading import load_race, load_requested_races
@@ -125,6 +125,24 @@ def test_a_large_remote_file_is_fetched_once_in_pieces_and_read_by_several_tasks
     assert len({task for *_, task in rows}) == 4
 
 
+def test_a_remote_file_that_tasks_reach_themselves_is_read_by_ranges_without_a_copy(spark, tmp_path):
+    # Both Arrow and, by this mount, Hadoop know the disk under the scheme 'local', as they would an object store.
+    settings = spark._jsc.hadoopConfiguration()
+    settings.set("fs.local.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    settings.set(f"fs.viewfs.mounttable.default.link.{tmp_path}", tmp_path.as_uri())
+    database = TimingDatabase(spark, [f"local://{write_laps(tmp_path / 'all laps')}"], ["laps"], rows_per_split=10_000)
+    assert rows_of(database._files.seek, "size", "copy") == [((tmp_path / "all laps").stat().st_size, None)]
+    assert rows_of(database.read(laps=Selection(["lapno"]))["laps"]) == list(zip(range(RACES * LAPS_PER_RACE)))
+
+
+def test_rows_in_a_write_ahead_log_are_read_in_place_and_never_silently_missed(spark, tmp_path):
+    with closing(sqlite3.connect(write_database(tmp_path / "db", {"drivers": [{"id": 1}]}))) as writer:
+        writer.executescript("PRAGMA journal_mode = WAL; INSERT INTO drivers (id) VALUES (2)")
+        assert rows_of(sqlite.read_database(spark, [tmp_path], ["drivers"])["drivers"], "id") == [(1,), (2,)]
+        with pytest.raises(DataCheckError, match="db-wal"):
+            TimingDatabase(spark, [remote(spark, tmp_path)], ["drivers"])
+
+
 def test_files_are_fetched_whole_only_if_tasks_reach_no_shared_folder(spark, tmp_path, monkeypatch):
     write_laps(tmp_path / "db")
     session, folder = spark.newSession(), remote(spark, tmp_path)
