@@ -18,6 +18,7 @@ from lapwise.sources.parquet import write_table
 from lapwise.sources.schemas import DATABASE_TABLES, FOREIGN_KEYS, SCHEMAS
 from lapwise.sources.sqlite import TimingDatabase
 from lapwise.sources.sqlite_writer import FILE_SEASON, season_path, write_seasons
+from lapwise.sources.workspace import materialize
 
 DATABASE_FOLDER = "databases"
 SET_ASIDE_TABLE = "unpublished_rows"
@@ -81,7 +82,7 @@ def _place_rows(data: TimingData, seasons: list[int]) -> dict[str, DataFrame]:
     placed = {name: place(name) for name in DATABASE_TABLES if name != "drivers"}
     naming = (rows.where(F.isnull("reason")) for rows in placed.values() if "driver_id" in rows.columns)
     named = reduce(DataFrame.union, (rows.select(F.col("driver_id").alias("id"), FILE_SEASON) for rows in naming))
-    drivers = data["drivers"].join(named.distinct(), "id", "left")
+    drivers = data["drivers"].join(materialize(named.distinct()), "id", "left")
     return {"drivers": drivers.withColumn("reason", F.when(lacks_file, "never_named")), **placed}
 
 

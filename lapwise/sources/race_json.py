@@ -58,17 +58,20 @@ def write_documents(races: DataFrame, drivers: DataFrame, folder: str) -> None:
 
 def read_races(spark: SparkSession, folder: str) -> DataFrame:
     """The ``RACE_FIELDS`` of each document."""
-    heads = _lines(spark, folder).where(~F.col("line").startswith(_INDENT))
-    closed = F.regexp_replace("line", r"\[\z", f"[{_CLOSING}")
-    return heads.select(F.inline(F.array(_from_json(closed, RACE_FIELDS))))
+    return _races(_lines(spark, folder))
 
 
 def read_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """A row for each driver of each document, with the fields of both. A line that does not fit them is an error."""
-    entries = _lines(spark, folder).where(F.col("line").startswith(_INDENT))
-    bare = F.regexp_replace("line", r"(,|\]\})\z", "")
+    lines, bare = _lines(spark, folder), F.regexp_replace("line", r"(,|\]\})\z", "")
+    entries = lines.where(F.col("line").startswith(_INDENT))
     drivers = entries.select("race_id", F.inline(F.array(_from_json(bare, DRIVER_FIELDS))))
-    return join_summary(drivers, read_races(spark, folder), "race_id")
+    return join_summary(drivers, _races(lines), "race_id")
+
+
+def _races(lines: DataFrame) -> DataFrame:
+    closed = F.regexp_replace("line", r"\[\z", f"[{_CLOSING}")
+    return lines.where(~F.col("line").startswith(_INDENT)).select(F.inline(F.array(_from_json(closed, RACE_FIELDS))))
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
