@@ -44,12 +44,8 @@ def add_analysis(data: TimingData, races: DataFrame, output: str, top: int = pac
     """
     scope = materialize(races.select("race_id").dropna().distinct())
     write = partial(replace_results, folder=output, scope=scope)
-
-    def export(laps: DataFrame, drives: DataFrame) -> None:
-        lap_csv.write_laps(laps, files.join(output, lap_csv.EXPORT_FOLDER), scope, drives)
-        write({"lap_preview": lap_preview(laps)})
-
-    return _analyse(data.only_races(scope), top, write, export)
+    export = partial(lap_csv.write_laps, folder=files.join(output, lap_csv.EXPORT_FOLDER), races=scope)
+    return _analyse(data.only_races(scope), top, write, export, preview=True)
 
 
 def export_clean_laps(data: TimingData, output: str, races: DataFrame | None = None) -> DataFrame:
@@ -66,7 +62,9 @@ def _export_rows(data: TimingData) -> DataFrame:
     return lap_csv.select_existing(data.clean_laps_with(starter_grid(data["starterfields"])), lap_csv.EXPORT_COLUMNS)
 
 
-def _analyse(data: TimingData, top: int, write: Writer, export: Callable[..., None]) -> DataFrame:
+def _analyse(
+    data: TimingData, top: int, write: Writer, export: Callable[..., None], preview: bool = False
+) -> DataFrame:
     """The tables and the export all come from one copy of the clean laps, shuffled by drive once.
 
     The race's and the driver's details are not part of that copy, since only the export needs them.
@@ -75,12 +73,13 @@ def _analyse(data: TimingData, top: int, write: Writer, export: Callable[..., No
     # A ranking that is too large to broadcast can join the cache in place only if its partitions are left unmerged.
     merged = fits_in_broadcast(data["starterfields"])
     with cached(data.clean_laps.select(*CLEAN_COLUMNS).repartition(*DRIVE), merge_partitions=merged) as laps:
-        totals = materialize(pace.driver_totals(laps))
+        totals = materialize(with_race(pace.driver_totals(laps), data["races"], "season", "location"))
         charts = partial(_write_charts, data, laps, totals, top, write)
-        drives = with_race(totals, data["races"], "season", "location")
         details = data["races"], data["drivers"], starter_grid(data["starterfields"])
         detailed = laps_with_meta(laps.drop("driver_code"), *details)
-        summary, _ = run_together(charts, partial(export, detailed, drives=drives))
+        summary, _ = run_together(charts, partial(export, detailed, drives=totals))
+        if preview:
+            write({"lap_preview": lap_preview(laps)})
     return summary
 
 
@@ -99,7 +98,7 @@ def _write_charts(data: TimingData, laps: DataFrame, totals: DataFrame, top: int
 
 
 def _summary(data: TimingData, totals: DataFrame, ranking: DataFrame, outliers: DataFrame) -> DataFrame:
-    fields = totals.groupBy("race_id").agg(
+    fields = totals.groupBy("race_id", "season", "location").agg(
         F.count("*").alias("drivers"), F.sum("laps").alias("laps"), F.sum("pit_laps").alias("pit_laps")
     )
     codes = F.sort_array(F.collect_list(F.struct("pace_rank", F.coalesce("driver_code", F.lit("?")).alias("code"))))
@@ -109,8 +108,7 @@ def _summary(data: TimingData, totals: DataFrame, ranking: DataFrame, outliers:
         F.concat_ws(",", codes.code).alias("fastest_codes"),
     )
     return (
-        with_race(fields, data["races"], "season", "location")
-        .join(fastest, "race_id")
+        fields.join(fastest, "race_id")
         .join(data["fcyphases"].groupBy("race_id").agg(F.count("*").alias("phases")), "race_id", "left")
         .join(outliers.groupBy("race_id").agg(F.count("*").alias("outlier_laps")), "race_id", "left")
         .fillna(0, ["phases", "outlier_laps"])

@@ -6,7 +6,7 @@ can share a folder: each replaces its own races and drives and no others.
 """
 
 import logging
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -116,9 +116,10 @@ def stored_results(spark: SparkSession, output: str) -> DataFrame:
         "stints": stored("stint_models"),
         "compared_laps": stored("actual_vs_predicted"),
     }
+    tagged = (rows.select("race_id", F.lit(name).alias("counted")) for name, rows in counted.items())
+    counts = (F.count_if(F.col("counted") == name).alias(name) for name in counted)
     races = stored("race_summary").select("race_id", "race_tag", "fastest_driver_id")
-    for name, rows in counted.items():
-        races = races.join(rows.groupBy("race_id").agg(F.count("*").alias(name)), "race_id", "left")
+    races = races.join(reduce(DataFrame.union, tagged).groupBy("race_id").agg(*counts), "race_id", "left")
     return races.fillna(0, list(counted)).select(
         *("race_id", "race_tag", "exported_laps", "preview_laps", "trace_laps"),
         *("fastest_driver_id", "drives", "stints", "compared_laps"),
