@@ -3,6 +3,8 @@
 import numpy as np
 import pandas as pd
 import pyarrow.parquet as pq
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
 from pytest import approx
 
 from lapwise.models.compounds import LABELS
@@ -121,6 +123,9 @@ def test_phases_are_suggested_only_for_races_without_records(spark, tmp_path):
         races=[{"id": race_id} for race_id in range(20)],
         drivers=[{"id": 1}],
     )
+    # The cases are separable, so the fit needs its line search, which must also work after another job's observation.
+    spark.range(1).observe(seen := Observation(), F.count("*").alias("rows")).collect()
+    assert seen.get == {"rows": 1}
     suggested = learned.unrecorded_yellow_phases(spark, folder).drop("confidence")
     assert rows_of(suggested) == [(1, "SC", 4, 6), (1, "VSC", 20, 21)]
 
