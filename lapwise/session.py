@@ -30,7 +30,8 @@ def run_together(*actions: Callable[[], object]) -> list:
 
     They keep the caller's job group, so cancelling it cancels them. Returns their results in order.
     """
-    inherit = inheritable_thread_target(SparkSession.active())
+    session = SparkSession.active()
     with ThreadPoolExecutor(len(actions)) as pool:
-        running = [pool.submit(inherit(action)) for action in actions]
+        # Each needs its own copy of the caller's properties, in which Spark keeps a running query's id and settings.
+        running = [pool.submit(inheritable_thread_target(session)(action)) for action in actions]
     return [action.result() for action in running]

@@ -4,7 +4,9 @@ import csv
 import math
 import sqlite3
 from contextlib import ExitStack, closing
+from functools import partial
 from pathlib import Path
+from threading import Barrier
 from types import SimpleNamespace
 
 import pytest
@@ -13,6 +15,7 @@ from pyspark.sql import functions as F
 from lapwise.dataset import TimingData
 from lapwise.errors import ConfigurationError, MissingInputError
 from lapwise.plans.ingest import column_profile, ingest_database
+from lapwise.session import run_together
 from lapwise.sources import files, lap_csv, sqlite, workspace
 from lapwise.sources.constants import constant_rows
 from lapwise.sources.keyed_table import KeyedTable
@@ -291,6 +294,16 @@ def test_intermediate_tables_go_to_the_shared_folder_and_nothing_else_is_removed
     assert len(list(tmp_path.iterdir())) == 1 and lasting.count() == 5
 
 
+def test_actions_that_run_together_do_not_see_each_others_properties(spark):
+    def describe(name: str) -> str:
+        spark.sparkContext.setJobDescription(name)
+        both_have_set.wait()
+        return spark.sparkContext.getLocalProperty("spark.job.description")
+
+    both_have_set = Barrier(2, timeout=60)
+    assert run_together(partial(describe, "first"), partial(describe, "second")) == ["first", "second"]
+
+
 def test_overlapping_blocks_restore_a_setting_only_when_the_last_one_ends(spark):
     name, session = "spark.sql.shuffle.partitions", spark.newSession()
     original = session.conf.get(name)
