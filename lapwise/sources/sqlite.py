@@ -2,8 +2,8 @@
 
 Tasks split each file's tables into key ranges, and other tasks read a range each, wherever the file lies: see
 :mod:`~lapwise.sources.database_files`. Only the wanted columns and ids go into the statements, so SQLite can answer
-for one race from an index, without touching the pages of the others. A view has no key and no defined order, so it is
-not split.
+for one race from an index, without touching the pages of the others. A view is split by the documented key of the table
+that it stands for, if an index serves that. Any other view would be computed anew for each range, so it is not split.
 
 SQLite lets any column hold any type; a value that is not of its column's declared kind becomes null, and a number in a
 text column becomes its text.
@@ -25,7 +25,7 @@ from lapwise.errors import MissingInputError
 from lapwise.scaling.joins import join_summary
 from lapwise.sources.constants import constant_rows
 from lapwise.sources.database_files import PROBLEMS_SHOWN, connect, open_files
-from lapwise.sources.schemas import DATABASE_TABLES, SCHEMAS
+from lapwise.sources.schemas import DATABASE_KEYS, DATABASE_TABLES, SCHEMAS
 from lapwise.sources.workspace import materialize
 
 ROWS_PER_SPLIT = 100_000
@@ -156,20 +156,27 @@ class _IdFilter(NamedTuple):
 
 
 class _KeyRange(NamedTuple):
-    """The rows whose ``key``, a list of columns in SQL, lies between two rows' values. No values leave an end open."""
+    """The rows whose ``key``, a list of columns in SQL, lies between two rows' values. No values leave an end open.
+
+    Only those count that are ``among`` the rows which pass a test in SQL.
+    """
 
     key: str = ""
     after: tuple = ()
     up_to: tuple = ()
+    among: str = "1"
 
     def select(
         self, database: sqlite3.Connection, values: str, table: str, condition: str = "1", ending: str = ""
     ) -> sqlite3.Cursor:
         ends = [(">", self.after), ("<=", self.up_to)]
         tests = [f"({self.key}) {sign} ({', '.join('?' * len(end))})" for sign, end in ends if end]
-        statement = f"SELECT {values} FROM [{table}] WHERE {' AND '.join([*tests, condition])} {ending}"
+        statement = f"SELECT {values} FROM [{table}] WHERE {' AND '.join([*tests, self.among, condition])} {ending}"
         return database.execute(statement, self.after + self.up_to)
 
+    def cut(self, ends: Iterable[tuple]) -> list["_KeyRange"]:
+        return [self._replace(after=after, up_to=up_to) for after, up_to in pairwise([self.after, *ends, self.up_to])]
+
 
 def _id_filter(only: DataFrame | None) -> _IdFilter | None:
     if only is None:
@@ -215,12 +222,13 @@ def _key_ranges(
     If an index serves the filter, only the keys that pass it are stepped through. Dense row ids are divided by
     arithmetic. Otherwise all keys are stepped through, so that gaps between them do not make the ranges uneven.
     """
+    condition = id_filter.condition(database, table) if id_filter else "1"
+    if _is_view(database, table):
+        return _view_ranges(database, table, rows_per_split, condition)
     everything = _KeyRange(key := _storage_key(database, table))
     if not key:
         return [everything]
-    condition = id_filter.condition(database, table) if id_filter else "1"
-    steps = database.execute(f"EXPLAIN QUERY PLAN SELECT 1 FROM [{table}] WHERE {condition}").fetchall()
-    is_indexed = any(step[-1].startswith("SEARCH") for step in steps)
+    is_indexed = _is_indexed(database, table, condition)
     if not everything.select(database, "1", table, condition if is_indexed else "1", "LIMIT 1").fetchone():
         return []
     if is_indexed:
@@ -230,11 +238,35 @@ def _key_ranges(
     elif ids := _dense_row_ids(database, table, key):
         ends = [(end,) for end in ids[rows_per_split - 1 : -1 : rows_per_split]]
     else:
-        ends, rest, last_of_split = [], everything, f"ORDER BY {key} LIMIT 2 OFFSET {rows_per_split - 1:d}"
-        while len(last_and_next := rest.select(database, key, table, ending=last_of_split).fetchall()) == 2:
-            ends.append(last_and_next[0])
-            rest = rest._replace(after=ends[-1])
-    return [_KeyRange(key, after, up_to) for after, up_to in pairwise([(), *ends, ()])]
+        ends = _stepped_ends(database, table, everything, rows_per_split)
+    return everything.cut(ends)
+
+
+def _view_ranges(database: sqlite3.Connection, view: str, rows_per_split: int, condition: str) -> list[_KeyRange]:
+    """Nothing enforces a view's key. Rows that share one stay together, and a last split takes all that lack one."""
+    names = [f"[{name}]" for name in DATABASE_KEYS[view]]
+    key, has_key = ", ".join(names), " AND ".join(f"typeof({name}) = 'integer'" for name in names)
+    if not _is_indexed(database, view, "({0}) > ({1}) AND ({0}) <= ({1})".format(key, ", ".join("0" * len(names)))):
+        return [_KeyRange()]
+    keyed = _KeyRange(key, among=has_key)
+    ends = _stepped_ends(database, view, keyed, rows_per_split, condition)
+    return [*keyed.cut(ends), _KeyRange(among=f"NOT ({has_key})")]
+
+
+def _stepped_ends(
+    database: sqlite3.Connection, table: str, rest: _KeyRange, rows_per_split: int, condition: str = "1"
+) -> Iterator[tuple]:
+    """The last key of every split but the final one. SQLite skips the keys in between without handing them over."""
+    last_of_split = f"ORDER BY {rest.key} LIMIT 2 OFFSET {rows_per_split - 1:d}"
+    while len(last_and_next := rest.select(database, rest.key, table, condition, last_of_split).fetchall()) == 2:
+        yield last_and_next[0]
+        rest = rest._replace(after=last_and_next[0])
+
+
+def _is_indexed(database: sqlite3.Connection, table: str, condition: str) -> bool:
+    """Whether SQLite finds the rows without going through a whole table, be it only to index it on the spot."""
+    steps = [row[-1] for row in database.execute(f"EXPLAIN QUERY PLAN SELECT * FROM [{table}] WHERE {condition}")]
+    return not any(step.startswith("SCAN") or " AUTOMATIC " in step for step in steps)
 
 
 def _dense_row_ids(database: sqlite3.Connection, table: str, key: str) -> range | None:
@@ -250,7 +282,7 @@ def _storage_key(database: sqlite3.Connection, table: str) -> str:
     columns = database.execute("SELECT lower(name), pk FROM pragma_table_xinfo(?) ORDER BY pk", [table]).fetchall()
     # A column of the same name hides a spelling of the row id.
     spellings = [name for name in ("rowid", "_rowid_", "oid") if name not in dict(columns)]
-    if not spellings or _is_view(database, table):
+    if not spellings:
         return ""
     try:
         database.execute(f"SELECT {spellings[0]} FROM [{table}] LIMIT 0")

@@ -110,6 +110,41 @@ def test_a_whole_table_is_planned_from_a_few_pages_and_a_failed_fetch_is_not_tak
     assert len(key_ranges) == 4
 
 
+@pytest.mark.parametrize(
+    ("ending", "tasks"), [(KEYED, 5), ("); CREATE INDEX by_race ON laps (race_id)", 5), (")", 1)]
+)
+def test_a_view_is_split_if_an_index_serves_it_and_loses_no_row_with_an_odd_key(spark, tmp_path, ending, tasks):
+    script = """
+        INSERT INTO laps (race_id, lapno, position, laptime)
+        VALUES (NULL, 1, 1, 'a'), (7, NULL, 1, 'b'), ('x', 1, 1, 'c'), (7, 2.5, 1, 'd'), (7, 2, x'00', 'e');
+        ALTER TABLE laps RENAME TO stored;
+        CREATE VIEW laps AS SELECT * FROM stored WHERE laptime != 'lap 0'
+    """
+    path = write_database(write_laps(tmp_path / "db", ending), {}, script)
+    laps = sqlite.read_database(spark, [path], ["laps"], 10_000, {"laps": ["laptime"]})["laps"]
+    assert rows_of(laps) == sorted(zip([*"abcde", *(f"lap {no}" for no in range(1, RACES * LAPS_PER_RACE))]))
+    assert laps.rdd.getNumPartitions() == tasks
+    assert sqlite.read_database(spark, [path], ["laps"], 150, race_ids=[7])["laps"].count() == LAPS_PER_RACE + 3
+
+
+def test_the_ranges_of_a_view_over_two_tables_keep_repeated_keys_and_fetch_only_their_own_pages(tmp_path):
+    script = "ALTER TABLE laps RENAME TO half; CREATE VIEW laps AS SELECT * FROM half UNION ALL SELECT * FROM half"
+    content, fetched = Path(write_database(write_laps(tmp_path / "db"), {}, script)).read_bytes(), []
+
+    def read(offset: int, length: int) -> bytes:
+        fetched.append(length)
+        return content[offset : offset + length]
+
+    with sqlite_vfs.connect(read, len(content)) as database:
+        key_ranges, laps = sqlite._key_ranges(database, "laps", 9_999), []
+    for key_range in key_ranges[:-1]:
+        fetched.clear()
+        with sqlite_vfs.connect(read, len(content)) as database:
+            laps += key_range.select(database, "lapno, laptime", "laps")
+        assert sum(fetched) < 0.2 * len(content)
+    assert sorted(laps) == sorted([(no, f"lap {no}") for no in range(RACES * LAPS_PER_RACE)] * 2)
+
+
 def test_a_large_remote_file_is_fetched_once_in_pieces_and_read_by_several_tasks(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(database_files, "PIECE_BYTES", 512 << 10)
     path = write_laps(tmp_path / "laps, [all] 100%.sqlite")
