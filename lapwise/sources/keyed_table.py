@@ -23,6 +23,7 @@ from lapwise.sources import files
 
 _CLEARS_KEY = "_clears_key"
 _CHANGE_NO = "_change_no"
+_NEWEST = "_newest"
 
 
 @dataclass(frozen=True)
@@ -78,9 +79,12 @@ class KeyedTable:
         base = self._scan(version.base, StructType.fromJson(version.schema))
         if not version.changes:
             return base
-        changes = self._net_changes(list(version.changes), version.schema)
-        untouched = join_summary(base, changes.select(*self.keys).distinct(), self.keys, "left_anti")
-        return untouched.unionByName(changes.where(~F.col(_CLEARS_KEY)).drop(_CLEARS_KEY)).select(*base.columns)
+        changes = self._numbered(list(version.changes), version.schema)
+        newest = changes.groupBy(*self.keys).agg(F.max(_CHANGE_NO).alias(_NEWEST))
+        # A row of the base has no number, so it stays only if no change names its key.
+        rows = base.unionByName(changes.where(~F.col(_CLEARS_KEY)), allowMissingColumns=True)
+        is_current = F.col(_CHANGE_NO).eqNullSafe(F.col(_NEWEST))
+        return join_summary(rows, newest, self.keys, "left").where(is_current).select(*base.columns)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -121,14 +125,17 @@ class KeyedTable:
         data = files.join(self.path, "data")
         return [files.join(data, name) for name in files.list_names(self.spark, data) if name not in used]
 
-    def _net_changes(self, folders: Sequence[str], schema: dict) -> DataFrame:
+    def _numbered(self, folders: Sequence[str], schema: dict) -> DataFrame:
         marked = StructType.fromJson(schema).add(_CLEARS_KEY, BooleanType())
-        if len(folders) == 1:
-            return self._scan(folders[0], marked)
-        numbered = [self._scan(name, marked).withColumn(_CHANGE_NO, F.lit(no)) for no, name in enumerate(folders)]
-        changes = reduce(DataFrame.unionByName, numbered)
-        newest = changes.groupBy(*self.keys).agg(F.max(_CHANGE_NO).alias(_CHANGE_NO))
-        return changes.join(newest, [*self.keys, _CHANGE_NO], "left_semi").drop(_CHANGE_NO)
+        numbered = (self._scan(name, marked).withColumn(_CHANGE_NO, F.lit(no)) for no, name in enumerate(folders))
+        return reduce(DataFrame.unionByName, numbered)
+
+    def _net_changes(self, folders: Sequence[str], schema: dict) -> DataFrame:
+        changes = self._numbered(folders, schema)
+        if len(folders) > 1:
+            newest = changes.groupBy(*self.keys).agg(F.max(_CHANGE_NO).alias(_CHANGE_NO))
+            changes = changes.join(newest, [*self.keys, _CHANGE_NO], "left_semi")
+        return changes.drop(_CHANGE_NO)
 
     def _scan(self, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(files.join(self.path, "data", folder))
