@@ -4,10 +4,12 @@ import math
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from itertools import compress, islice
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from lapwise.errors import MissingInputError
 from lapwise.functions.text import path_safe, race_tag
 from lapwise.keys import DRIVE
 from lapwise.scaling import running
@@ -53,6 +55,15 @@ _FOLDER_LOG = "_log/folders"
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
 
 
+class _Load(NamedTuple):
+    """How much there is to write: each drive's ``laps``, each race's ``race_laps``, and their sum and maximum."""
+
+    drives: DataFrame
+    races: DataFrame
+    total: int
+    largest: int
+
+
 def select_existing(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     """Those of ``columns`` that ``rows`` has, in the order given."""
     present = set(rows.columns)
@@ -69,19 +80,22 @@ def write_laps(laps: DataFrame, folder: str, races: DataFrame | None = None, dri
     One job empties all such races. Tasks cannot rename folders, so those names are streamed through this process, at
     most ``FOLDERS_PER_BATCH`` at a time.
     """
-    spark, log = laps.sparkSession, files.join(folder, _FOLDER_LOG)
-    rows, drives = _with_folder(laps), drives or _count_laps(laps)
-    current = _with_folder(drives).select("race_id", _FOLDER).distinct()
-    outdated = _outdated_folders(current, races, folder) if files.exists(spark, log) else None
-    current.write.mode("append").parquet(log)
+    spark, rows, drives = laps.sparkSession, _with_folder(laps), drives or _count_laps(laps)
+    exported = materialize(_race_sizes(drives, races))
+    changed = _logged_folders(spark, folder).join(exported, "race_id").where(~F.col("old").eqNullSafe(F.col(_FOLDER)))
+    changed = changed.select("old", _FOLDER)
+    figures = F.count("old"), F.sum("race_laps"), F.max("race_laps")
+    changes, *sizes = exported.unionByName(changed, allowMissingColumns=True).agg(*figures).fillna(0).first()
+    load, outdated = _Load(drives, exported, *sizes), _still_there(changed, folder) if changes else None
+    _log_folders(exported, folder)
     if outdated is None:
-        _write(rows, drives, folder, "dynamic")
+        _write(rows, load, folder, "dynamic")
         return
 
     # A race is replaced where it lies and renamed afterwards, so that no stop in between leaves it there twice.
     retagged, emptied = outdated.dropna(subset=_FOLDER), outdated.where(F.isnull(_FOLDER))
     in_place = join_summary(rows, retagged, _FOLDER, "left").withColumn(_FOLDER, F.coalesce("old", _FOLDER)).drop("old")
-    _write(in_place, drives, folder, "dynamic")
+    _write(in_place, load, folder, "dynamic")
     _write_headers(emptied.select(F.col("old").alias(_FOLDER)), rows.drop(_FOLDER).columns, folder)
     for batch in _in_batches(retagged):
         _for_each(batch, lambda old, new: files.rename(spark, _path(folder, old), _path(folder, new)))
@@ -90,22 +104,34 @@ def write_laps(laps: DataFrame, folder: str, races: DataFrame | None = None, dri
 def replace_export(laps: DataFrame, output: str, drives: DataFrame | None = None) -> None:
     """Like :func:`write_laps`, but make these races the whole of the export ``clean_laps_csv`` in ``output``."""
     drives, folder = drives or _count_laps(laps), files.join(output, EXPORT_FOLDER)
-    _write(_with_folder(laps), drives, folder, "static")
-    _with_folder(drives).select("race_id", _FOLDER).distinct().write.parquet(files.join(folder, _FOLDER_LOG))
-
-
-def read_laps(spark: SparkSession, folder: str, columns: Iterable[str] = tuple(EXPORT_COLUMNS)) -> DataFrame:
+    exported = _race_sizes(drives)
+    sizes = exported.agg(F.sum("race_laps"), F.max("race_laps")).fillna(0).first()
+    _write(_with_folder(laps), _Load(drives, exported, *sizes), folder, "static")
+    _log_folders(exported, folder)
+
+
+def read_laps(
+    spark: SparkSession,
+    folder: str,
+    columns: Iterable[str] = tuple(EXPORT_COLUMNS),
+    race_ids: Iterable[int] | None = None,
+) -> DataFrame:
     """Read an export back. Name its ``columns`` if some were skipped when it was written.
 
+    With ``race_ids``, only those races' folders are listed and opened. A race that was never exported gives no rows.
+
     CSV cannot tell null from empty text. An empty field is null, except in the compounds, which cleaning
     never leaves null.
     """
     written = set(columns)
-    names = [name for name in EXPORT_COLUMNS if name in written]
+    schema = ", ".join(f"{name} {kind}" for name, kind in EXPORT_COLUMNS.items() if name in written)
+    paths = [str(folder)] if race_ids is None else _race_paths(spark, folder, race_ids)
+    if not paths:
+        return constant_rows(spark, [], schema)
     rows = (
-        spark.read.schema(", ".join(f"{name} {EXPORT_COLUMNS[name]}" for name in names))
+        spark.read.schema(schema)
         .options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False, recursiveFileLookup=True)
-        .csv(str(folder))
+        .csv(paths)
     )
     return rows.fillna("", [name for name in ("compound", "nextcompound") if name in written])
 
@@ -115,23 +141,49 @@ def _count_laps(laps: DataFrame) -> DataFrame:
     return materialize(laps.groupBy(*labels).agg(F.count("*").alias("laps")))
 
 
-def _with_folder(laps: DataFrame) -> DataFrame:
-    rows = select_existing(laps, EXPORT_COLUMNS)
+def _folder_name(rows: DataFrame) -> Column:
     tag = [path_safe(race_tag())] if {"location", "season"} <= set(rows.columns) else []
-    return rows.withColumn(_FOLDER, F.concat_ws("_", F.col("race_id").cast("string"), *tag))
+    return F.concat_ws("_", F.col("race_id").cast("string"), *tag).alias(_FOLDER)
+
+
+def _with_folder(laps: DataFrame) -> DataFrame:
+    return select_existing(laps, EXPORT_COLUMNS).select("*", _folder_name(laps))
+
+
+def _race_sizes(drives: DataFrame, races: DataFrame | None = None) -> DataFrame:
+    """Each race's folder and ``race_laps``. Both are null for those of ``races`` that have no drive."""
+    rows = drives.select(F.col("race_id").cast("long"), _folder_name(drives), "laps")
+    if races is not None:
+        rows = rows.unionByName(races.select("race_id"), allowMissingColumns=True)
+    return rows.groupBy("race_id").agg(F.max(_FOLDER).alias(_FOLDER), F.sum("laps").alias("race_laps"))
 
 
 def _path(folder: str, race: str) -> str:
     return files.join(folder, f"{_FOLDER}={race}")
 
 
-def _outdated_folders(current: DataFrame, races: DataFrame | None, folder: str) -> DataFrame | None:
-    """The ``old`` folders of any exported races that are retagged, with their new names, or have lost all laps."""
-    spark = current.sparkSession
-    exported = current if races is None else current.join(races.select("race_id").distinct(), "race_id", "full")
-    logged = spark.read.schema(current.schema).parquet(files.join(folder, _FOLDER_LOG)).toDF("race_id", "old")
-    changed = logged.join(exported, "race_id").where(~F.col("old").eqNullSafe(F.col(_FOLDER)))
-    names = materialize(changed.where(F.col("old").rlike(r"\A[\w-]+\z")).select("old", _FOLDER).distinct())
+def _log_folders(races: DataFrame, folder: str) -> None:
+    races.select("race_id", _FOLDER).dropna().write.mode("append").parquet(files.join(folder, _FOLDER_LOG))
+
+
+def _logged_folders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``race_id`` with every ``old`` name of its folder. Names that would lead out of the export are ignored."""
+    log, schema = files.join(folder, _FOLDER_LOG), f"race_id long, {_FOLDER} string"
+    logged = spark.read.schema(schema).parquet(log) if files.exists(spark, log) else constant_rows(spark, [], schema)
+    return logged.toDF("race_id", "old").where(F.col("old").rlike(r"\A[\w-]+\z"))
+
+
+def _race_paths(spark: SparkSession, folder: str, race_ids: Iterable[int]) -> list[str]:
+    if not files.exists(spark, files.join(folder, _FOLDER_LOG)):
+        raise MissingInputError(f"no export has been written at {folder}")
+    wanted = constant_rows(spark, [(race_id,) for race_id in race_ids], "race_id long")
+    names = _logged_folders(spark, folder).join(wanted, "race_id", "left_semi").select("old").distinct()
+    return [path for row in names.collect() if files.exists(spark, path := _path(folder, row.old))]
+
+
+def _still_there(changed: DataFrame, folder: str) -> DataFrame | None:
+    """Of the ``old`` folders of races that are retagged or have lost all laps, any that exist, with their new names."""
+    spark, names = changed.sparkSession, materialize(changed.distinct())
     # The log also has the names that a race has given up earlier, or that a stopped export did not get to use.
     existing = None
     for batch in _in_batches(names):
@@ -162,9 +214,9 @@ def _write_headers(races: DataFrame, columns: list[str], folder: str) -> None:
     writer.mode("overwrite").options(**_DIALECT | {"header": False}, partitionOverwriteMode="dynamic").csv(str(folder))
 
 
-def _write(rows: DataFrame, drives: DataFrame, folder: str, overwrite_mode: str) -> None:
+def _write(rows: DataFrame, load: _Load, folder: str, overwrite_mode: str) -> None:
     (
-        select_existing(_deal(rows, drives), [*EXPORT_COLUMNS, _FOLDER])
+        select_existing(_deal(rows, load), [*EXPORT_COLUMNS, _FOLDER])
         .sortWithinPartitions(_FOLDER, *_order(rows))
         .write.mode("overwrite")
         .partitionBy(_FOLDER)
@@ -174,12 +226,11 @@ def _write(rows: DataFrame, drives: DataFrame, folder: str, overwrite_mode: str)
     )
 
 
-def _deal(rows: DataFrame, drives: DataFrame) -> DataFrame:
+def _deal(rows: DataFrame, load: _Load) -> DataFrame:
     """Send each race to one task, and a mass race's drives to consecutive ones, so that its files stay in order."""
     spark = rows.sparkSession
     tasks, most_rows = int(spark.conf.get("spark.sql.shuffle.partitions")), max_group_rows(spark)
-    sizes = drives.groupBy("race_id").agg(F.sum("laps").alias("race_laps"))
-    total, largest = sizes.agg(F.sum("race_laps"), F.max("race_laps")).fillna(0).first()
+    drives, sizes, total, largest = load
     tasks = min(tasks, max(total // most_rows, spark.sparkContext.defaultParallelism))
     task = F.pmod(F.xxhash64("race_id"), F.lit(tasks))
     if largest > most_rows and "driver_id" in rows.columns:

@@ -195,6 +195,19 @@ def test_retagging_and_emptying_a_thousand_races_takes_few_jobs_and_bounded_batc
     assert contents == [[f"season,location,lap,race_id\n{lap}"] for lap in laps]
 
 
+def test_chosen_races_are_read_back_under_their_latest_tags_without_opening_the_others(spark, tmp_path):
+    def read(*race_ids: int):
+        return lap_csv.read_laps(spark, tmp_path, ["season", "location", "race_id"], race_ids)
+
+    with pytest.raises(MissingInputError):
+        read(1)
+    for location in ("Old", "New", "New"):
+        lap_csv.write_laps(spark.sql(f"SELECT id race_id, 1L season, '{location}' location FROM range(12)"), tmp_path)
+    chosen = read(1, 3, 3, 99)
+    assert rows_of(chosen) == [(1, "New", 1), (1, "New", 3)] and len(chosen.inputFiles()) == 2
+    assert rows_of(read(99)) == rows_of(read()) == []
+
+
 def test_an_export_that_stops_between_renames_leaves_each_race_once_and_is_finished_by_a_rerun(spark, tmp_path):
     def export(location: str) -> None:
         lap_csv.write_laps(spark.sql(f"SELECT id race_id, 1L season, '{location}' location FROM range(2)"), out)
