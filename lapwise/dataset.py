@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapwise.errors import MissingInputError
 from lapwise.operators import backtest, classification, feed, laps, pace, stints, timing, yellows
-from lapwise.scaling.joins import race_filter
+from lapwise.scaling.joins import RaceScope, race_filter
 from lapwise.sources.constants import constant_rows
 from lapwise.sources.parquet import read_table
 from lapwise.sources.schemas import SCHEMAS
@@ -49,6 +49,16 @@ class TimingData:
         """The same data with the laps of only those races whose ``race_id`` is in ``races``."""
         return self.with_tables(laps=self["laps"].transform(race_filter(races)))
 
+    def within(self, scope: RaceScope, *names: str) -> "TimingData":
+        """The same data with only the scope's races in the named tables. One that names no race stays whole."""
+
+        def narrow(name: str, rows: DataFrame) -> DataFrame:
+            if name == "races":
+                return scope.keep(rows.withColumnRenamed("id", "race_id")).withColumnRenamed("race_id", "id")
+            return scope.keep(rows) if "race_id" in rows.columns else rows
+
+        return self.with_tables(**{name: narrow(name, self[name]) for name in names})
+
     def clean_laps_with(self, *extras: DataFrame) -> DataFrame:
         """Clean laps with race and driver details and any further per-race or per-drive tables."""
         return laps.clean(laps.laps_with_meta(self["laps"], self["races"], self["drivers"], *extras))

@@ -1,7 +1,7 @@
 """The race analysis: clean the laps, rank the drivers, and write the chart tables and the CSV export."""
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from lapwise.keys import DRIVE
 from lapwise.operators import pace
 from lapwise.operators.laps import CLEAN_COLUMNS, lap_preview, laps_with_meta, starter_grid
 from lapwise.operators.races import with_race
-from lapwise.scaling.joins import fits_in_broadcast
+from lapwise.scaling.joins import fits_in_broadcast, race_scope
 from lapwise.session import run_together
 from lapwise.sources import files, lap_csv
 from lapwise.sources.parquet import Writer, write_tables
@@ -21,6 +21,9 @@ from lapwise.sources.workspace import cached, materialize
 
 INPUT_TABLES = ("laps", "races", "drivers", "starterfields", "fcyphases")
 
+# Further work on the analysed races' tables and on their clean laps, which are cached and shuffled by drive.
+LapJob = Callable[[TimingData, DataFrame], object]
+
 
 def analyse_races(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Analyse every race in the folder ``source``. See :func:`write_analysis`."""
@@ -37,15 +40,22 @@ def write_analysis(data: TimingData, output: str, top: int = pace.TOP_DRIVERS) -
     return _analyse(data, top, partial(write_tables, folder=output), partial(lap_csv.replace_export, output=output))
 
 
-def add_analysis(data: TimingData, races: DataFrame, output: str, top: int = pace.TOP_DRIVERS) -> DataFrame:
+def add_analysis(
+    data: TimingData, races: DataFrame, output: str, top: int = pace.TOP_DRIVERS, alongside: Sequence[LapJob] = ()
+) -> DataFrame:
     """Like :func:`write_analysis` for the races with a ``race_id`` in ``races``, leaving other races' results alone.
 
-    The tables, among them ``lap_preview``, are those of a :mod:`~lapwise.sources.result_store`.
+    The tables, among them ``lap_preview``, are those of a :mod:`~lapwise.sources.result_store`. No input is read for
+    any other race, and jobs that run ``alongside`` need not read the laps at all.
     """
-    scope = materialize(races.select("race_id").dropna().distinct())
-    write = partial(replace_results, folder=output, scope=scope)
-    export = partial(lap_csv.write_laps, folder=files.join(output, lap_csv.EXPORT_FOLDER), races=scope)
-    return _analyse(data.only_races(scope), top, write, export, preview=True)
+    scope = race_scope(races)
+    write = partial(replace_results, folder=output, scope=scope.ids)
+    export = partial(lap_csv.write_laps, folder=files.join(output, lap_csv.EXPORT_FOLDER), races=scope.ids)
+
+    def preview(_: TimingData, laps: DataFrame) -> None:
+        write({"lap_preview": lap_preview(laps)})
+
+    return _analyse(data.within(scope, *INPUT_TABLES), top, write, export, preview, *alongside)
 
 
 def export_clean_laps(data: TimingData, output: str, races: DataFrame | None = None) -> DataFrame:
@@ -53,8 +63,12 @@ def export_clean_laps(data: TimingData, output: str, races: DataFrame | None = N
 
     It replaces the ``races`` named, by default those that have any stored lap, whether or not that is clean.
     """
-    chosen = data if races is None else data.only_races(races)
-    lap_csv.write_laps(_export_rows(chosen), output, data["laps"] if races is None else races)
+    if races is None:
+        chosen, replaced = data, data["laps"].select("race_id").distinct()
+    else:
+        scope = race_scope(races)
+        chosen, replaced = data.within(scope, "laps", "races", "starterfields"), scope.ids
+    lap_csv.write_laps(_export_rows(chosen), output, replaced)
     return lap_csv.read_laps(data.spark, output)
 
 
@@ -62,9 +76,7 @@ def _export_rows(data: TimingData) -> DataFrame:
     return lap_csv.select_existing(data.clean_laps_with(starter_grid(data["starterfields"])), lap_csv.EXPORT_COLUMNS)
 
 
-def _analyse(
-    data: TimingData, top: int, write: Writer, export: Callable[..., None], preview: bool = False
-) -> DataFrame:
+def _analyse(data: TimingData, top: int, write: Writer, export: Callable[..., None], *alongside: LapJob) -> DataFrame:
     """The tables and the export all come from one copy of the clean laps, shuffled by drive once.
 
     The race's and the driver's details are not part of that copy, since only the export needs them.
@@ -77,9 +89,8 @@ def _analyse(
         charts = partial(_write_charts, data, laps, totals, top, write)
         details = data["races"], data["drivers"], starter_grid(data["starterfields"])
         detailed = laps_with_meta(laps.drop("driver_code"), *details)
-        summary, _ = run_together(charts, partial(export, detailed, drives=totals))
-        if preview:
-            write({"lap_preview": lap_preview(laps)})
+        further = (partial(job, data, laps) for job in alongside)
+        summary, *_ = run_together(charts, partial(export, detailed, drives=totals), *further)
     return summary
 
 
@@ -98,24 +109,25 @@ def _write_charts(data: TimingData, laps: DataFrame, totals: DataFrame, top: int
 
 
 def _summary(data: TimingData, totals: DataFrame, ranking: DataFrame, outliers: DataFrame) -> DataFrame:
-    fields = totals.groupBy("race_id", "season", "location").agg(
-        F.count("*").alias("drivers"), F.sum("laps").alias("laps"), F.sum("pit_laps").alias("pit_laps")
-    )
-    codes = F.sort_array(F.collect_list(F.struct("pace_rank", F.coalesce("driver_code", F.lit("?")).alias("code"))))
-    fastest = ranking.groupBy("race_id").agg(
-        F.min_by("driver_id", "pace_rank").alias("fastest_driver_id"),
-        F.min_by("mean_lap_s", "pace_rank").alias("fastest_mean_s"),
-        F.concat_ws(",", codes.code).alias("fastest_codes"),
-    )
-    return (
-        fields.join(fastest, "race_id")
-        .join(data["fcyphases"].groupBy("race_id").agg(F.count("*").alias("phases")), "race_id", "left")
-        .join(outliers.groupBy("race_id").agg(F.count("*").alias("outlier_laps")), "race_id", "left")
-        .fillna(0, ["phases", "outlier_laps"])
-        .select(
-            "race_id",
-            race_tag().alias("race_tag"),
-            *("drivers", "laps", "pit_laps", "phases"),
-            *("fastest_driver_id", "fastest_mean_s", "fastest_codes", "outlier_laps"),
-        )
+    """The four tables are stacked, each under its own columns, so that one aggregation sums them all up by race."""
+    place = F.struct("pace_rank", "driver_id", "mean_lap_s", F.coalesce("driver_code", F.lit("?")).alias("code"))
+    parts = [
+        totals.select("race_id", "season", "location", "laps", "pit_laps"),
+        ranking.select("race_id", place.alias("place")),
+        data["fcyphases"].select("race_id", F.lit(True).alias("phase")),
+        outliers.select("race_id", F.lit(True).alias("outlier")),
+    ]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
+    places = F.sort_array(F.collect_list("place"))
+    summary = stacked.groupBy("race_id").agg(
+        race_tag(F.max("location"), F.max("season")).alias("race_tag"),
+        F.count("laps").alias("drivers"),
+        F.sum("laps").alias("laps"),
+        F.sum("pit_laps").alias("pit_laps"),
+        F.count("phase").alias("phases"),
+        F.get(places, 0).driver_id.alias("fastest_driver_id"),
+        F.get(places, 0).mean_lap_s.alias("fastest_mean_s"),
+        F.concat_ws(",", places.code).alias("fastest_codes"),
+        F.count("outlier").alias("outlier_laps"),
     )
+    return summary.where(F.col("drivers") > 0)

@@ -20,7 +20,7 @@ from lapwise.operators.laps import driver_details, driver_laps
 from lapwise.operators.races import pick_race
 from lapwise.plans.race_analysis import add_analysis
 from lapwise.plans.tyre_backtest import add_backtest
-from lapwise.session import run_together
+from lapwise.scaling.joins import race_scope
 from lapwise.sources import files, lap_csv
 from lapwise.sources.constants import constant_rows
 from lapwise.sources.result_store import read_results, replace_results
@@ -57,8 +57,9 @@ def backtest_requests(
 ) -> DataFrame:
     """Backtest the drive that each request picks, and report the error. Drivers who share a code stay apart."""
     picks = _pick_races(data, requests)
-    laps = data.only_races(picks).clean_laps
-    totals = _backtest_picks(data, picks, output, default_pit_loss_s)
+    chosen = data.within(race_scope(picks), "laps", "races")
+    laps = chosen.clean_laps
+    totals = add_backtest(laps, chosen["races"], _distinct_drives(data, picks), output, default_pit_loss_s)
     status = (
         F.when(F.isnull("race_id"), "no_races")
         .when(F.isnull("has_laps"), "no_laps")
@@ -81,12 +82,12 @@ def trace_requests(data: TimingData, requests: DataFrame, output: str) -> DataFr
     A request without a code means the race's fastest driver. One that finds no laps is warned of and gives no rows.
     """
     picks = _pick_races(data, requests)
-    chosen = data.only_races(picks)
+    chosen = data.within(race_scope(picks), "laps", "races", "fcyphases")
     fastest = pace.fastest_drivers(chosen.driver_totals, top=1).select(*DRIVE)
     unnamed = picks.where(F.isnull("driver_code")).join(fastest, "race_id")
     wanted = materialize(_named_drives(data, picks).unionByName(unnamed).select("request_id", "matched", *DRIVE))
     drives = wanted.select(*DRIVE).distinct()
-    traces = pace.lap_trace(chosen.clean_laps.join(drives, DRIVE, "left_semi"), data["fcyphases"])
+    traces = pace.lap_trace(chosen.clean_laps.join(drives, DRIVE, "left_semi"), chosen["fcyphases"])
     (stored,) = replace_results({"requested_traces": traces}, output, drives).values()
     report = wanted.join(stored, DRIVE).select(
         "request_id", "race_id", "matched", "driver_id", "driver_code", *LAP_ORDER, "lap_time_s", "is_pit", "fcy_types"
@@ -101,8 +102,11 @@ def serve_requests(
 ) -> None:
     """Analyse the race and backtest the drive that each request picks. See :func:`stored_results` for the outcome."""
     picks = _pick_races(data, requests)
-    backtests = partial(_backtest_picks, data, picks, output, default_pit_loss_s)
-    run_together(partial(add_analysis, data, picks, output), backtests)
+
+    def backtest(chosen: TimingData, laps: DataFrame) -> None:
+        add_backtest(laps, chosen["races"], _distinct_drives(data, picks), output, default_pit_loss_s)
+
+    add_analysis(data, picks, output, alongside=[backtest])
 
 
 def stored_results(spark: SparkSession, output: str) -> DataFrame:
@@ -185,9 +189,8 @@ def _named_drives(data: TimingData, picks: DataFrame) -> DataFrame:
     return picks.dropna(subset="race_id").join(driver_details(data["drivers"]).drop("driver_name"), "driver_code")
 
 
-def _backtest_picks(data: TimingData, picks: DataFrame, output: str, default_pit_loss_s: float) -> DataFrame:
-    drives = materialize(_named_drives(data, picks).select(*DRIVE).distinct())
-    return add_backtest(data.only_races(drives).clean_laps, data["races"], drives, output, default_pit_loss_s)
+def _distinct_drives(data: TimingData, picks: DataFrame) -> DataFrame:
+    return materialize(_named_drives(data, picks).select(*DRIVE).distinct())
 
 
 def _warn_of_each(requests: DataFrame, message: str) -> None:

@@ -53,11 +53,10 @@ def add_backtest(
 def _backtest(clean_laps: DataFrame, races: DataFrame, default_pit_loss_s: float, write: Writer) -> DataFrame:
     indexed = stints.index_pace_laps(stints.number_stints(stints.estimate_pit_losses(clean_laps)))
     with cached(indexed.select(*_LAP_COLUMNS)) as laps, cached(stints.fit_stints(laps, default_pit_loss_s)) as fitted:
-        # Fill the caches first, or the four writes would race to compute them.
-        fitted.count()
+        # The first write fills the caches, which the other three would otherwise race to compute.
+        write({"stint_models": stints.stint_models(fitted)})
         tables = {
             "stint_summary": stints.stint_summary(fitted, races),
-            "stint_models": stints.stint_models(fitted),
             "actual_vs_predicted": backtest.actual_vs_predicted(laps, default_pit_loss_s),
             "backtest_totals": backtest.backtest_totals(fitted),
         }

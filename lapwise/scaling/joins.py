@@ -1,11 +1,14 @@
 """Joins that keep the lap table from being shuffled by race, or more often than it has to be."""
 
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapwise.keys import DRIVE
+from lapwise.sources.constants import constant_rows
+from lapwise.sources.workspace import materialize
 
 # The longest list of race ids that is turned into a filter.
 MAX_LISTED_RACES = 10_000
@@ -83,8 +86,32 @@ def race_filter(races: DataFrame, max_listed: int = MAX_LISTED_RACES) -> Callabl
     """
     ids = races.select("race_id").dropna().distinct()
     listed = [row.race_id for row in ids.take(max_listed + 1)]
-    if len(listed) > max_listed:
-        return lambda rows: join_summary(rows, ids, "race_id", "left_semi").select(*rows.columns)
+    return _joined_to(ids) if len(listed) > max_listed else _one_of(listed)
+
+
+class RaceScope(NamedTuple):
+    """Some races: a table of their distinct ``ids`` that is cheap to read, and a filter to ``keep`` their rows."""
+
+    ids: DataFrame
+    keep: Callable[[DataFrame], DataFrame]
+
+
+def race_scope(races: DataFrame, max_listed: int = MAX_LISTED_RACES) -> RaceScope:
+    """Work out once which races a job of many steps is about. Up to ``max_listed`` ids become part of its plans."""
+    named = races.select("race_id").dropna()
+    if len(listed := named.limit(max_listed + 1).collect()) > max_listed:
+        ids = materialize(named.distinct())
+        return RaceScope(ids, race_filter(ids, max_listed))
+    distinct = sorted(set(listed))
+    ids = constant_rows(races.sparkSession, distinct, "race_id long").coalesce(1)
+    return RaceScope(ids, _one_of([row.race_id for row in distinct]))
+
+
+def _joined_to(ids: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    return lambda rows: join_summary(rows, ids, "race_id", "left_semi").select(*rows.columns)
+
+
+def _one_of(listed: Sequence[int]) -> Callable[[DataFrame], DataFrame]:
     # One parsed expression, where isin() would send the ids to the JVM one call at a time.
     is_listed = F.expr(f"race_id IN ({', '.join(f'{race_id:d}L' for race_id in listed) or 'NULL'})")
     return lambda rows: rows.where(is_listed)

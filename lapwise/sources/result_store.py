@@ -14,7 +14,7 @@ def replace_results(tables: Mapping[str, DataFrame], folder: str, scope: DataFra
     """In each table, replace the rows whose key is in ``scope``, and return those rows as stored.
 
     The columns of ``scope`` are the key. A key without new rows loses its old ones, and all other keys keep theirs.
-    Each table reads the scope, so it should be a stored table of distinct keys.
+    Each table reads the scope, so it should hold distinct keys and be cheap to read.
     """
 
     def replace(name: str) -> DataFrame:

@@ -17,7 +17,7 @@ from lapwise.sources import files, lap_csv
 from lapwise.sources.keyed_table import KeyedTable
 from lapwise.sources.result_store import read_results
 from lapwise.sources.schemas import SCHEMAS
-from tests.support import arrow_table, assert_same, drive, expected, rows_of, table, timing_data, write_folder
+from tests.support import arrow_table, assert_same, drive, expected, jobs_run, rows_of, table, timing_data, write_folder
 
 
 class Stopped(Exception):
@@ -108,6 +108,12 @@ def test_a_rerun_clears_its_own_race_and_drive_when_their_laps_are_gone_and_no_o
     assert lap_csv.read_laps(spark, tmp_path / lap_csv.EXPORT_FOLDER).count() == 4
 
 
+def test_serving_requests_into_a_used_folder_takes_few_jobs(spark, odd_folder, tmp_path):
+    data = TimingData(spark, odd_folder)
+    runs = [jobs_run(spark, lambda: requests.serve_requests(data, data["race_requests"], tmp_path)) for _ in range(2)]
+    assert max(runs) < 65
+
+
 def test_a_trace_without_laps_is_reported_and_keeps_earlier_traces(spark, two_races, tmp_path, caplog):
     for code, laps in [(None, 2), ("nobody", 0)]:
         request = requests.one_request(spark, 2019, "%", code)

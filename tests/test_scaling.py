@@ -17,7 +17,7 @@ from lapwise.scaling import running
 from lapwise.scaling.bootstrap import bootstrap_means
 from lapwise.scaling.components import connected_components
 from lapwise.scaling.inversions import count_inversions
-from lapwise.scaling.joins import race_filter
+from lapwise.scaling.joins import race_filter, race_scope
 from lapwise.scaling.neighbours import nearest_earlier
 from lapwise.scaling.quantiles import summarise
 from lapwise.sources.constants import constant_rows
@@ -150,6 +150,16 @@ def test_a_race_filter_keeps_the_same_rows_as_a_list_or_a_join(spark, max_listed
     assert rows_of(rows.transform(race_filter(races, max_listed))) == [(1, 1), (3, 3), (5, 1), (7, 3)]
 
 
+@pytest.mark.parametrize("max_listed", [1, 2, 10])
+def test_a_scope_narrows_every_table_that_names_races_however_it_is_held(spark, odd_folder, max_listed):
+    data = TimingData(spark, odd_folder)
+    scope = race_scope(constant_rows(spark, [(2,), (5,), (2,), (None,)], "race_id long"), max_listed)
+    chosen = data.within(scope, "races", "starterfields", "drivers")
+    assert rows_of(scope.ids) == [(2,), (5,)] and chosen["drivers"] is data["drivers"]
+    assert_same(chosen["races"], data["races"].where("id IN (2, 5)"))
+    assert_same(chosen["starterfields"], data["starterfields"].where("race_id IN (2, 5)"))
+
+
 def test_outsize_line_ups_give_the_same_networks(spark, odd_folder):
     starters = TimingData(spark, odd_folder)["starterfields"]
     assert_same(teammates.networks(starters, max_ordinary=3), expected(odd_folder, "teammate_networks"))
