@@ -36,17 +36,20 @@ class ImpactLists:
         self._keys, self._positions = owners + places, np.empty_like(order)
         self._positions[order] = np.arange(len(order))
 
-    def top(self, lists: np.ndarray, factors: np.ndarray, k: int, first_step: int = 16) -> Leaders:
-        """The ``k`` highest sums above zero of impact times factor over some lists. Ties go to the earlier place.
+    def top(self, lists: np.ndarray, factors: np.ndarray, k: int, first_step: int = 16, floor: int = 1) -> Leaders:
+        """The ``k`` highest sums of impact times factor over some lists, from ``floor`` up. Ties go by place.
 
-        The search stops only once the threshold is strictly below the ``k``-th score, since an unseen document with
-        the same score might win the tie. Each step reads twice as far as the one before, to keep the arrays long.
+        The search stops only once the threshold is strictly below the ``k``-th score or the floor, since an unseen
+        document with the same score might win the tie. Each step reads twice as far as the one before, to keep the
+        arrays long.
         """
         places, scores, scored = np.empty(0, np.int64), np.empty(0, np.int64), 0
         marks = bytearray(len(self._places) + 1)
         is_seen = np.frombuffer(marks, bool)
         unseen, ends, step = self._starts[lists], self._starts[lists] + self._sizes[lists], first_step
-        while len(lists):
+        lists, factors, unseen, ends = (values[unseen < ends] for values in (lists, factors, unseen, ends))
+        threshold, needed = factors @ self._impacts[unseen], floor
+        while len(lists) and threshold >= needed:
             read = ranges(unseen, np.minimum(ends - unseen, step))
             fresh = np.unique(self._places[read[~is_seen[read]]])
             batches = np.array_split(fresh, len(fresh) * len(lists) // _LOOKUPS_AT_ONCE + 1)
@@ -58,9 +61,9 @@ class ImpactLists:
             unseen = np.array([marks.find(0, position) for position in unseen.tolist()])
             # A list that has been seen to its end holds no unseen document, so it needs no more lookups either.
             lists, factors, unseen, ends = (values[unseen < ends] for values in (lists, factors, unseen, ends))
-            if len(scores) == k and factors @ self._impacts[unseen - 1] < scores[-1]:
-                break
-        return Leaders(places[scores > 0], scores[scores > 0], scored)
+            threshold = factors @ self._impacts[unseen - 1]
+            needed = max(floor, scores[-1]) if len(scores) == k else floor
+        return Leaders(places[scores >= floor], scores[scores >= floor], scored)
 
     def _score(self, places: np.ndarray, lists: np.ndarray, factors: np.ndarray, is_seen: np.ndarray) -> np.ndarray:
         entries = positions_in(self._keys, (lists[:, None] << 32) + places)

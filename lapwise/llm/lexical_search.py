@@ -4,12 +4,17 @@ The index is divided by document. Each task inverts the texts that it reads into
 posting is ever shuffled, and a term that all documents hold is spread like any other. The weights come from counts over
 all shards. Queries visit the shards in blocks, each shard answers by :mod:`~lapwise.llm.best_positions`, and only its
 ``k`` best documents for each query are merged.
+
+The shards are visited in waves of growing size. The ``k``-th score that a query has reached is a floor for the next
+wave, whose shards stop reading below it and report nothing beneath it. So what is merged grows with the logarithm of
+the number of shards, and the result is still exact.
 """
 
 import math
+import zlib
 from collections.abc import Iterator
-from functools import reduce
-from itertools import groupby
+from functools import partial, reduce
+from itertools import groupby, pairwise
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -24,15 +29,24 @@ from lapwise.llm.best_positions import ImpactLists
 from lapwise.llm.frames import ids_and_texts, small_batches
 from lapwise.llm.words import split_words
 from lapwise.scaling.joins import join_summary
+from lapwise.sources.constants import constant_rows
 from lapwise.sources.workspace import materialize
 
 # For each term, `holders` postings follow one another: a document's place among the ids, and its count of the term.
-_SHARDS = "ids array<long>, lengths array<long>, terms array<binary>, holders array<int>, places binary, counts binary"
+_SHARDS = (
+    "ids array<long>, lengths array<long>, terms array<binary>, holders array<int>, places binary, counts binary, "
+    "lot long"
+)
+# A shard draws one of these lots by a checksum of its ids, and that decides its wave.
+_LOTS = 1 << 32
+_WAVE_GROWTH = 8
 # Spark reads a row group at once, and Parquet would otherwise not look at its size before it has a hundred shards.
 _ROW_GROUP_PER_SHARD = {f"parquet.page.size.row.check.{bound}": "1" for bound in ("min", "max")}
 _ROW_GROUP_PER_SHARD["parquet.block.size"] = str(1 << 20)
 _PLACE, _COUNT = np.uint16, np.uint32
 _MERGED_AT_ONCE = 4096
+# The score and id to beat for a query whose ranking is not full yet.
+_ANY_MATCH = 1, np.iinfo(np.int64).max
 
 
 class Index(NamedTuple):
@@ -103,8 +117,7 @@ def search(
     blocks = max(math.ceil(terms.count() / block_terms), 1)
     block_no = F.pmod(F.xxhash64("query"), F.lit(blocks))
     found = (_search_block(index, terms.where(block_no == block), k, scoring) for block in range(blocks))
-    ranked = _merge(reduce(DataFrame.unionByName, found), index.n_shards, k)
-    return ranked.select(F.col("query").alias(id_col), "rank", "doc_id", "score")
+    return reduce(DataFrame.unionByName, found).select(F.col("query").alias(id_col), "rank", "doc_id", "score")
 
 
 def _numbered_parts(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[tuple[int, pa.RecordBatch]]:
@@ -133,6 +146,7 @@ def _shard(documents: pa.Table) -> pa.RecordBatch:
     return pa.record_batch(
         {name: list_column(values, np.array([len(values)])) for name, values in lists.items()}
         | {name: binary_column(values, np.array([len(values)])) for name, values in packed.items()}
+        | {"lot": pa.array([zlib.crc32(ids[by_id].tobytes())], pa.int64())}
     )
 
 
@@ -154,31 +168,41 @@ def _weighted_terms(index: Index, queries: DataFrame) -> DataFrame:
 
 
 def _search_block(index: Index, terms: DataFrame, k: int, scoring: Bm25) -> DataFrame:
-    """The leaders of every shard for one block of queries."""
-    block, statistics = terms.toArrow().sort_by("query"), (index.documents, index.length)
+    """The ranking for one block of queries."""
+    spark, block = terms.sparkSession, terms.toArrow().sort_by("query")
+    statistics = index.documents, index.length
     asked = block["term"].combine_chunks().dictionary_encode()
     owners = block["query"].combine_chunks().dictionary_encode(null_encoding="encode")
     factors = block["factor"].to_numpy()
 
-    def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        queries = list(runs(owners.indices.to_numpy()))
+    def answer(last_ranked: dict[object, tuple[int, int]], batches: Iterator[pa.RecordBatch]) -> Iterator:
+        queries, lists = list(runs(owners.indices.to_numpy())), asked.indices.to_numpy().astype(np.int64)
+        to_beat = [last_ranked.get(query, _ANY_MATCH) for query in owners.dictionary.to_pylist()]
+        floors, last_ids = np.array(to_beat, np.int64).reshape(-1, 2).T
         for shard in (shard for batch in batches for shard in batch.to_struct_array()):
             impacts = _impact_lists(shard, asked.dictionary, scoring, statistics)
-            lists = asked.indices.to_numpy().astype(np.int64)
-            leaders = [impacts.top(lists[query], factors[query], k) for query in queries]
-            places, scores, _ = zip(*leaders)
-            yield pa.record_batch(
-                {
-                    "query": owners.dictionary.take(np.repeat(np.arange(len(queries)), list(map(len, places)))),
-                    "doc_id": shard["ids"].values.take(np.concatenate(places)),
-                    "score": np.concatenate(scores),
-                }
-            )
-
-    shards = index.shards.where(F.lit(len(block) > 0))
-    with small_batches(terms.sparkSession):
-        query_type = terms.schema["query"].dataType.simpleString()
-        return materialize(shards.mapInArrow(answer, f"query {query_type}, doc_id long, score long"))
+            leaders = [impacts.top(lists[own], factors[own], k, floor=floor) for own, floor in zip(queries, floors)]
+            numbers = np.repeat(np.arange(len(queries)), [len(found.places) for found in leaders])
+            ids = shard["ids"].values.to_numpy()[np.concatenate([found.places for found in leaders])]
+            scores = np.concatenate([found.scores for found in leaders])
+            rows = pa.record_batch({"query": owners.dictionary.take(numbers), "doc_id": ids, "score": scores})
+            yield rows.filter((scores > floors[numbers]) | (ids <= last_ids[numbers]))
+
+    schema = f"query {terms.schema['query'].dataType.simpleString()}, doc_id long, score long"
+    ranked = constant_rows(spark, [], f"{schema}, rank int")
+    with small_batches(spark):
+        for wave in _waves(index) if len(block) else ():
+            last_ranked = {row.query: (row.score, row.doc_id) for row in ranked.where(F.col("rank") == k).collect()}
+            found = materialize(wave.mapInArrow(partial(answer, last_ranked), schema))
+            ranked = materialize(_merge(found.unionByName(ranked.drop("rank")), index.n_shards, k))
+    return ranked
+
+
+def _waves(index: Index) -> list[DataFrame]:
+    """A few shards, and then several times as many at each step. The lots let Parquet skip the shards of the others."""
+    steps = int(math.log(max(index.n_shards / 4, 1), _WAVE_GROWTH))
+    bounds = [0, *(_LOTS // _WAVE_GROWTH**step for step in range(steps, -1, -1))]
+    return [index.shards.where(F.col("lot").between(low, high - 1)) for low, high in pairwise(bounds)]
 
 
 def _impact_lists(shard: pa.StructScalar, terms: pa.Array, scoring: Bm25, statistics: tuple[int, int]) -> ImpactLists:

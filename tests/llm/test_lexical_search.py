@@ -66,6 +66,30 @@ def test_the_leaders_are_exact_among_many_ties(seed, lists, documents, k, first_
     assert (leaders.places.tolist(), leaders.scores.tolist()) == (wanted, scores[wanted].tolist())
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.integers(0, 10**6), st.integers(1, 8), st.integers(1, 16))
+def test_a_floor_keeps_exactly_the_leaders_that_reach_it_and_never_costs_more(seed, k, floor):
+    draw = np.random.default_rng(seed)
+    matrix, factors = draw.integers(-2, 4, (4, 50)).clip(0), draw.integers(1, 3, 4)
+    plain, raised = (impact_lists(matrix).top(np.arange(4), factors, k, 1, lowest) for lowest in (1, floor))
+    assert raised.places.tolist() == plain.places[plain.scores >= floor].tolist() and raised.scored <= plain.scored
+
+
+def test_later_waves_report_little_and_lose_no_tie_among_a_crowd_of_copies(spark, monkeypatch):
+    def noting_sizes(leaders, lists, k):
+        sizes.append(leaders.count())
+        return merge(leaders, lists, k)
+
+    merge, sizes = lexical_search._merge, []
+    monkeypatch.setattr(lexical_search, "_merge", noting_sizes)
+    documents = [(no * 37 % 3001, prose(20, no if no % 3 else 0)) for no in range(3000)]
+    queries = {no: prose(20, no or 0) for no in (None, 1, 2)}
+    index = build_index(frame(spark, documents), shard_bytes=1000)
+    found = rows_of(search(index, frame(spark, list(queries.items()), QUERIES), k=3))
+    assert len(found) == 9 and set(found) == brute_force(documents, queries, 3)
+    assert len(sizes) == 3 and sum(sizes) < 0.1 * len(found) * index.n_shards
+
+
 def test_best_positions_stop_the_search_where_the_last_read_ones_would_not():
     # The heads of the lists add up to 300. Scoring those three reveals the first three positions of every list.
     matrix = np.hstack([[[100, 90, 80], [80, 100, 90], [90, 80, 100]], np.full((3, 1000), 70)])
