@@ -76,7 +76,7 @@ def open_files(spark: SparkSession, paths: Iterable[str]) -> DatabaseFiles:
     sources, whole = [(path, None, None, None) for path in sorted(found.difference(remote))], None
     if remote:
         sizes, folder = {path: files.size(spark, path) for path in remote}, scratch_folder(spark)
-        reached = _reached_by_tasks(spark, [folder, *remote])
+        reached = reached_by_tasks(spark, [folder, *remote])
         sources += [(path, sizes.pop(path), None, None) for path in remote if path in reached]
         if folder in reached:
             sources += _copy_in_pieces(spark, sizes, folder)
@@ -104,6 +104,17 @@ def connect(source: dict) -> Iterator[sqlite3.Connection]:
         yield database
 
 
+def reached_by_tasks(spark: SparkSession, paths: list[str]) -> set[str]:
+    """Those of the paths that tasks can open. The executors' libraries and credentials may differ from ours."""
+
+    @F.arrow_udf("boolean")
+    def can_seek(some: pa.Array) -> pa.Array:
+        return pa.array([sqlite_vfs.is_supported() and task_files.is_reachable(path) for path in some.to_pylist()])
+
+    listed = constant_rows(spark, [(path,) for path in paths], "path string")
+    return {row.path for row in listed.where(can_seek("path")).collect()}
+
+
 def _range_reader(source: dict, opened: ExitStack) -> Callable[[int, int], bytes]:
     @cache
     def piece(number: int) -> pa.NativeFile:
@@ -122,17 +133,6 @@ def _range_reader(source: dict, opened: ExitStack) -> Callable[[int, int], bytes
     return read
 
 
-def _reached_by_tasks(spark: SparkSession, paths: list[str]) -> set[str]:
-    """Tasks have to be asked, since the executors' libraries and credentials may differ from this process's."""
-
-    @F.arrow_udf("boolean")
-    def can_seek(some: pa.Array) -> pa.Array:
-        return pa.array([sqlite_vfs.is_supported() and task_files.is_reachable(path) for path in some.to_pylist()])
-
-    listed = constant_rows(spark, [(path,) for path in paths], "path string")
-    return {row.path for row in listed.where(can_seek("path")).collect()}
-
-
 def _copy_in_pieces(spark: SparkSession, sizes: dict[str, int], folder: str) -> list[tuple]:
     """A task reads a small file, or a range of a large one, and stores it. Returns the sources' rows."""
     copies, piece_bytes = {path: files.join(folder, str(number)) for number, path in enumerate(sizes)}, PIECE_BYTES

@@ -4,17 +4,19 @@ A SQLite file has a single writer, so that is left as little to do as possible.
 small databases, in parallel and without a shuffle of single rows. One task for each season then has SQLite append
 those parts to the file, one at a time and without decoding them.
 
-SQLite needs a mounted file system to write to. For any other, a season is put together in the task's memory and then
-stored by Spark, so it may have 2 GB at most.
+SQLite needs a mounted file system to write to. If the output is elsewhere, the task puts its file together in the
+shared folder and uploads it in chunks. Only if that folder is not mounted either, or Arrow does not reach the output,
+is a season put together in memory and stored by Spark. It may then have 2 GB at most.
 """
 
 import sqlite3
 import uuid
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import closing
-from functools import reduce
+from functools import partial, reduce
 from itertools import groupby
 from operator import itemgetter
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,7 +25,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lapwise.sources import files, task_files
+from lapwise.sources.database_files import reached_by_tasks
 from lapwise.sources.schemas import DATABASE_KEYS, FOREIGN_KEYS, PARENT_TABLES
+from lapwise.sources.workspace import scratch_folder
 
 # The column that says which season's file a row goes to.
 FILE_SEASON = "file_season"
@@ -32,6 +36,7 @@ _COLUMN_TYPES = {"bigint": "INTEGER", "double": "REAL", "string": "TEXT"}
 _PARTS = f"{FILE_SEASON} long, first_key long, part binary"
 # Spark's text writer ends a value with a line break. With these bytes before it, SQLite finds an unused empty block.
 _PADDING = bytes(511)
+_UPLOAD_BYTES = 8 << 20
 
 
 def season_path(folder: str, season: int) -> str:
@@ -104,7 +109,9 @@ def _encode(table: str, rows: DataFrame, script: str) -> DataFrame:
 
 def _write_drafts(parts: DataFrame, seasons: list[int], script: str, drafts: str) -> dict[int, str]:
     """Each attempt of a task writes a file of its own, and only that of the attempt that Spark accepts is used."""
-    mounted = task_files.mounted_path(drafts)
+    spark, mounted = parts.sparkSession, task_files.mounted_path(drafts)
+    if is_uploaded := not mounted and drafts in reached_by_tasks(spark, [drafts]):
+        mounted = task_files.mounted_path(scratch_folder(spark))
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row.as_py() for batch in batches for row in batch.to_struct_array())
@@ -113,6 +120,10 @@ def _write_drafts(parts: DataFrame, seasons: list[int], script: str, drafts: str
             with closing(sqlite3.connect(f"{mounted}/{name}" if mounted else ":memory:")) as database:
                 _append_parts(database, script, own)
                 outcome = name.encode() if mounted else database.serialize() + _PADDING
+            if mounted and is_uploaded:
+                with (assembled := Path(mounted, name)).open("rb") as stream:
+                    task_files.write_file(files.join(drafts, name), iter(partial(stream.read, _UPLOAD_BYTES), b""))
+                assembled.unlink()
             yield pa.record_batch({FILE_SEASON: [season], "outcome": [outcome]})
 
     outcomes = parts.mapInArrow(assemble, f"{FILE_SEASON} long, outcome binary")
@@ -121,7 +132,7 @@ def _write_drafts(parts: DataFrame, seasons: list[int], script: str, drafts: str
         return {season: files.join(drafts, name) for season, name in outcomes.collect()}
     outcomes.write.mode("append").partitionBy(FILE_SEASON).text(drafts)
     folders = {season: files.join(drafts, f"{FILE_SEASON}={season}") for season in seasons}
-    return {season: files.join(own, *files.list_names(parts.sparkSession, own)) for season, own in folders.items()}
+    return {season: files.join(own, *files.list_names(spark, own)) for season, own in folders.items()}
 
 
 def _append_parts(database: sqlite3.Connection, script: str, parts: Iterable[dict]) -> None:

@@ -43,6 +43,15 @@ def remote(spark, folder: Path) -> str:
     return f"viewfs://{name}/store"
 
 
+def object_store(spark, folder: Path) -> str:
+    """The folder on a file system that is not mounted, but that both Arrow and Hadoop know, here as 'local'."""
+    settings = spark._jsc.hadoopConfiguration()
+    settings.set("fs.local.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
+    settings.set("fs.local.impl.disable.cache", "true")
+    settings.set(f"fs.viewfs.mounttable.default.link.{folder}", folder.as_uri())
+    return f"local://{folder}"
+
+
 def without_nan(rows: list[dict]) -> list[dict]:
     return [{key: None if value != value else value for key, value in row.items()} for row in rows]
 
@@ -161,11 +170,8 @@ def test_a_large_remote_file_is_fetched_once_in_pieces_and_read_by_several_tasks
 
 
 def test_a_remote_file_that_tasks_reach_themselves_is_read_by_ranges_without_a_copy(spark, tmp_path):
-    # Both Arrow and, by this mount, Hadoop know the disk under the scheme 'local', as they would an object store.
-    settings = spark._jsc.hadoopConfiguration()
-    settings.set("fs.local.impl", "org.apache.hadoop.fs.viewfs.ViewFileSystemOverloadScheme")
-    settings.set(f"fs.viewfs.mounttable.default.link.{tmp_path}", tmp_path.as_uri())
-    database = TimingDatabase(spark, [f"local://{write_laps(tmp_path / 'all laps')}"], ["laps"], rows_per_split=10_000)
+    write_laps(tmp_path / "all laps")
+    database = TimingDatabase(spark, [f"{object_store(spark, tmp_path)}/all laps"], ["laps"], rows_per_split=10_000)
     assert rows_of(database._files.seek, "size", "copy") == [((tmp_path / "all laps").stat().st_size, None)]
     assert rows_of(database.read(laps=Selection(["lapno"]))["laps"]) == list(zip(range(RACES * LAPS_PER_RACE)))
 
@@ -273,9 +279,16 @@ def test_published_seasons_land_again_with_each_driver_once(spark, published, tm
     assert rows_of(TimingData(spark, tmp_path).clean_laps, "lap_time_s") == [(90.5,), (91.0,), (92.0,), (93.0,)]
 
 
-@pytest.mark.parametrize("is_mounted", [True, False])
-def test_publishing_again_replaces_one_season_and_a_failed_run_none(spark, archive, tmp_path, is_mounted):
-    output = str(tmp_path / "out") if is_mounted else f"{remote(spark, tmp_path)}/out"
+def test_a_season_is_uploaded_to_an_object_store_as_sqlite_wrote_it(spark, archive, published, tmp_path):
+    publish_seasons(spark, archive, object_store(spark, tmp_path), [2019])
+    uploaded, local = (folder / "timing-2019.sqlite" for folder in (tmp_path / "databases", published))
+    assert uploaded.stat().st_size == local.stat().st_size and select(uploaded, "PRAGMA integrity_check") == [("ok",)]
+    assert select(uploaded, "SELECT * FROM laps") == select(local, "SELECT * FROM laps")
+
+
+@pytest.mark.parametrize("store", [None, remote, object_store])
+def test_publishing_again_replaces_one_season_and_a_failed_run_none(spark, archive, tmp_path, store):
+    output = f"{store(spark, tmp_path) if store else tmp_path}/out"
     publish_seasons(spark, archive, output)
     older, newer = paths = sorted((tmp_path / "out/databases").glob("[!.]*"))
     before = older.stat().st_mtime_ns
