@@ -16,6 +16,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression dominates the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A job generates more than the 100 classes that Spark keeps by default, and a stream would compile them per batch.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session has classes of its own, so tasks need no class loader for each session while they compile.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 
