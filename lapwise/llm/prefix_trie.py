@@ -35,6 +35,7 @@ def prefix_trie(
     shard_members: int = 4096,
     shard_levels: int = 4096,
     queue_items: int = 200_000,
+    task_roots: int = 200_000,
 ) -> DataFrame:
     """One row for each distinct sequence of first turns, from rows of ``conv_id``, ``turn``, ``role`` and ``text``.
 
@@ -47,6 +48,7 @@ def prefix_trie(
 
     A shard has at most ``shard_levels`` levels and ``shard_members`` conversations, or one task's share of them if that
     is less. A node with more members is a shard of its own. A queue spills to the shared folder beyond ``queue_items``.
+    Across shards, no group has more than ``task_roots`` of their roots. None of these sizes changes the result.
 
     A null role or text is empty, and texts of any length are compared whole. Turns without a number come first, and
     turns of one number go by role, by the text's first 32 characters and then by a digest, so a repeated row is a
@@ -57,7 +59,8 @@ def prefix_trie(
     fair_share = paths.where("depth = 0").count() // int(turns.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     nodes = materialize(_nodes(paths, min(shard_members, max(fair_share, _FEWEST_SHARD_MEMBERS)), shard_levels))
     parents = nodes.selectExpr("node AS parent", "shard AS parent_shard", "conv_id AS parent_conv_id")
-    totals = subtree_totals(join_summary(nodes, parents, "parent", "left"), ["n_leaves", "saved_tokens"], queue_items)
+    linked = join_summary(nodes, parents, "parent", "left")
+    totals = subtree_totals(linked, ["n_leaves", "saved_tokens"], queue_items, task_roots)
     return totals.join(_end_digests(paths.where("ends").select("node", "conv_id")), "node", "left").select(
         *("conv_id", "depth", "parent_conv_id", "n_convs"),
         F.col("children").alias("n_children"),
@@ -126,6 +129,9 @@ def _nodes(paths: DataFrame, shard_members: int, shard_levels: int) -> DataFrame
 
     Members only get fewer along a path. So a shard starts at the first node that is not crowded and at every multiple
     of ``shard_levels``, and all its members agree on that.
+
+    A node's strand is that of its member with the smallest hash. A child takes it over with a chance equal to its share
+    of the members, so the expected number of strands above any node is logarithmic, whatever the trie's shape.
     """
     crowded = paths.groupBy("node").count().where(F.col("count") > shard_members)
     marked = join_summary(paths, materialize(crowded.select("node", F.lit(True).alias("crowded"))), "node", "left")
@@ -142,6 +148,7 @@ def _nodes(paths: DataFrame, shard_members: int, shard_levels: int) -> DataFrame
             is_leaf.cast("long").alias("n_leaves"),
             ((members - 1) * F.max("words")).alias("saved_tokens"),
             (is_cut_off & ~is_leaf).cast("long").alias("exits"),
+            F.when((F.col("node") == F.col("shard")) & ~is_leaf, F.min(F.xxhash64("conv_id"))).alias("strand"),
         )
     )
 

@@ -12,9 +12,11 @@ from collections.abc import Iterator, Sequence
 from operator import add
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lapwise.scaling import running
+from lapwise.scaling.joins import join_summary
 from lapwise.sources import task_files
 from lapwise.sources.workspace import materialize, scratch_folder
 
@@ -69,16 +71,22 @@ def node_key(depth: Column, *name: Column) -> Column:
     return F.unhex(F.concat(*(F.lpad(F.hex(part), 16, "0") for part in (F.bitwise_not(depth.cast("long")), *name))))
 
 
-def subtree_totals(nodes: DataFrame, values: Sequence[str], queue_items: int) -> DataFrame:
+def subtree_totals(nodes: DataFrame, values: Sequence[str], queue_items: int, task_roots: int) -> DataFrame:
     """Replace the long columns ``values`` by their sums over each node's subtree, and add its number of ``children``.
 
     A row has the :func:`node_key` of its ``node`` and of its ``parent``, which is null for the root. The tree is cut
     into connected shards: ``shard`` and ``parent_shard`` are the top nodes of the row's and of its parent's, and
-    ``exits`` is 1 if it has children in other shards, else 0.
+    ``exits`` is 1 if it has children in other shards, else 0. The tree is also divided into paths, and ``strand`` names
+    the one that a top node with children lies on.
 
     A sweep within the shards finishes every node without an exit below it. Only the roots of the shards with exits take
     part in the sweep across shards, and a last one brings their children's totals to the nodes above the exits.
+
+    If there are more than ``task_roots`` such roots, they are a tree of their own whose shards are pieces of strands.
+    Each repetition finishes the lowest strands, so there are few if every node has few strands above it.
     """
+    if task_roots < 2:
+        raise ValueError("a task must be able to take two shard roots")
     folder, extras = scratch_folder(nodes.sparkSession), [f"extra_{name}" for name in values]
 
     def sweep(rows: DataFrame, names: Sequence[str], parent: str, *shard: str) -> DataFrame:
@@ -101,12 +109,28 @@ def subtree_totals(nodes: DataFrame, values: Sequence[str], queue_items: int) ->
     finished, unfinished, is_top = local.where("exits = 0"), local.where("exits > 0"), F.col("node") == F.col("shard")
 
     trunk = receive(unfinished.where(is_top), finished.where(is_top), "parent_shard").withColumns(with_extras)
-    tops = sweep(trunk, values, "parent_shard").select(*local.columns).unionByName(finished.where(is_top))
+    if unfinished.where(is_top).count() <= task_roots:
+        summed = sweep(trunk, values, "parent_shard")
+    else:
+        roots = materialize(trunk.select("node", F.col("parent_shard").alias("parent"), "strand", *values))
+        totals = subtree_totals(_cut_along_strands(roots, task_roots), values, queue_items, task_roots)
+        summed = materialize(totals.select("node", *values).join(unfinished.select("node", "parent"), "node"))
+    tops = summed.select("parent", *values).unionByName(finished.where(is_top).select("parent", *values))
     completed = sweep(receive(unfinished, tops, "parent"), extras, "parent", "shard")
     completed = completed.withColumns(with_extras | {"children": F.col("children") + F.col("arrivals")})
     return finished.unionByName(completed.select(*local.columns)).drop("senders", "exits")
 
 
+def _cut_along_strands(tree: DataFrame, shard_nodes: int) -> DataFrame:
+    """Add ``shard``, ``parent_shard`` and ``exits``. A shard is up to ``shard_nodes`` neighbours on one strand."""
+    numbered = running.number_rows(tree, ["strand"], ["node"], "number")
+    piece = Window.partitionBy("strand", F.ceil(F.col("number") / shard_nodes))
+    cut = materialize(numbered.withColumn("shard", F.max("node").over(piece)).drop("number"))
+    exits = cut.where("node = shard").select(F.col("parent").alias("node"), F.lit(1).cast("long").alias("exits"))
+    linked = join_summary(cut, cut.selectExpr("node AS parent", "shard AS parent_shard"), "parent", "left")
+    return linked.join(exits.distinct(), "node", "left").fillna(0, "exits")
+
+
 def _sweep(
     batches: Iterator[pa.RecordBatch], names: Sequence[str], queue_items: int, folder: str
 ) -> Iterator[pa.RecordBatch]:

@@ -8,6 +8,7 @@ from hashlib import sha256
 
 import pytest
 
+from lapwise.llm import time_forward
 from lapwise.llm.prefix_trie import prefix_trie
 from lapwise.llm.time_forward import SpillingQueue
 from tests.llm.corpus import frame, prose
@@ -84,6 +85,23 @@ def test_the_trie_equals_brute_force_on_odd_rows_however_it_is_cut(request, sess
     assert rows_of(found) == brute_force(in_order(rows) | {-99: [], 1000: []})
 
 
+def test_more_shard_roots_than_a_task_may_take_are_swept_in_bounded_pieces(spark, monkeypatch):
+    cut_along_strands, sizes, draw = time_forward._cut_along_strands, [], random.Random(2)
+
+    def watched(tree, shard_nodes):
+        cut = cut_along_strands(tree, shard_nodes)
+        sizes.append([size for (size,) in rows_of(cut.groupBy("shard").count(), "count")])
+        return cut
+
+    monkeypatch.setattr(time_forward, "_cut_along_strands", watched)
+    # A long script that one conversation after another leaves, in the order of their ids, and a bush of short ones.
+    rows = [(no, turn, "user", "go on" if turn < 3 * no else "stop") for no in range(60) for turn in range(3 * no + 1)]
+    rows += [(no, turn, "user", draw.choice(["yes", "no"])) for no in range(100, 300) for turn in range(7)]
+    found = prefix_trie(frame(spark, rows, TURNS), shard_members=2, shard_levels=50, task_roots=12)
+    assert rows_of(found) == brute_force(in_order(rows))
+    assert 2 <= len(sizes) <= 3 and sum(sizes[0]) > 200 and max(map(max, sizes)) == 12
+
+
 def test_conversations_without_turns_give_a_root_and_none_give_nothing(spark):
     nothing = frame(spark, [], TURNS)
     assert prefix_trie(nothing).collect() == []
