@@ -1,18 +1,23 @@
 """A lasting family of suffix arrays, against which a corpus is deduplicated batch by batch as it grows.
 
-A *level* is a folder with a suffix array for each shard. A new batch is dealt to the shards and sorted. The task of a
-shard then fetches its part of every level and scans it side by side with the batch, so what is stored is neither
-shuffled nor sorted again. The strings that no level has form a new one, which takes in the youngest levels for as long
-as they are of its size, to the nearest power of two. So there are logarithmically many levels.
-
-The levels take more than four times the bytes of the text. For a corpus that is complete,
-:func:`~lapwise.llm.passage_dedup.remove_repeated_passages` gives the same result without keeping any.
+A *level* is a folder with a sparse suffix array for each shard. That lists only the suffixes which start at an anchor,
+about one in sixteen, in the order of their bytes and each within its segment: see :mod:`~lapwise.llm.segments`. Equal
+windows have equal anchors, so these suffixes lead to every long match.
+
+A new batch is dealt to the shards and sorted likewise. The task of a shard then fetches its part of every level and
+scans it side by side with the batch, so what is stored is neither shuffled nor sorted again. Only the segments that
+meet another get a full suffix array, which finds the matches in them. Those that bring a new window form a new level,
+which takes in the youngest ones for as long as they are of its size, to the nearest power of two. So there are
+logarithmically many levels.
+
+For a corpus that is complete, :func:`~lapwise.llm.passage_dedup.remove_repeated_passages` gives the same result without
+keeping any.
 """
 
 import json
 import uuid
 from collections.abc import Sequence
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -20,8 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.errors import ConfigurationError, DataCheckError
-from lapwise.llm.arrays import starts_of
-from lapwise.llm.frames import ids_and_texts, in_blocks
+from lapwise.llm.arrays import ranges, run_bounds
+from lapwise.llm.frames import ids_and_texts, in_blocks, small_batches
 from lapwise.llm.passage_dedup import (
     SPANS,
     Sharding,
@@ -37,6 +42,9 @@ from lapwise.llm.suffix_index import SuffixIndex
 from lapwise.sources import files, task_files
 from lapwise.sources.workspace import materialize, short_lived_shuffles
 
+# A level is written once and kept, so it is worth compressing harder than a shuffle.
+_COMPRESSION = 3
+
 
 class Level(NamedTuple):
     """A folder's name, the bytes of text that have gone into it, and the number of its files."""
@@ -50,12 +58,14 @@ class PassageIndex:
     """The index in a folder, which Arrow on the executors has to reach. One job at a time may add to it.
 
     A batch counts only once a small version file lists its level, so a job that stops leaves the index as it was.
-    Levels that have been merged stay where they are, for the folder's owner to remove.
+    Of the levels that have been merged, this object removes those that it wrote itself. The folder's owner may remove
+    the others.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_bytes: int = 50, sharding: Sharding = Sharding()):
         self.spark, self.folder = spark, files.absolute(spark, folder)
         self._segmenter, self._sharding = Segmenter(min_bytes), sharding
+        self._own_folders: dict[Level, str] = {}
         self._state = {"version": 0, "min_bytes": min_bytes, "levels": [], "ids": None, "hot_anchors": None}
         if versions := files.list_names(spark, files.join(self.folder, "versions")):
             self._state = json.loads(files.read_text(spark, files.join(self.folder, "versions", versions[-1])))
@@ -90,61 +100,110 @@ class PassageIndex:
             size += merged[0].size
         total = size + sum(level.size for level in kept)
         new = Level(uuid.uuid4().hex, size, 1 << (total // self._sharding.shard_suffixes).bit_length())
-        spans = self._write_level(named, np.array(hot_anchors, np.int64), kept, merged, new)
+        spans = self._write_level(named, ids[0], np.array(hot_anchors, np.int64), kept, merged, new)
 
         state = self._state | {"levels": [*kept, new], "ids": ids, "hot_anchors": hot_anchors}
         state["version"] += 1
         path = files.join(self.folder, "versions", f"{state['version']:012d}.json")
         files.publish_text(self.spark, path, json.dumps(state))
         self._state = state
-        return without_spans(texts, maximal_spans(spans)).withColumnRenamed("id", id_col)
+        for level in self._own_folders.keys() - self.levels:
+            files.remove_now(self.spark, self._own_folders.pop(level))
+        return without_spans(texts, spans).withColumnRenamed("id", id_col)
 
     def _write_level(
-        self, texts: DataFrame, hot_anchors: np.ndarray, kept: Sequence[Level], merged: Sequence[Level], new: Level
+        self,
+        texts: DataFrame,
+        first_id: int,
+        hot_anchors: np.ndarray,
+        kept: Sequence[Level],
+        merged: Sequence[Level],
+        new: Level,
     ) -> DataFrame:
-        """Write the new level, and return the spans of the batch that have occurred before."""
+        """Write the new level, and return the maximal spans of the batch that have occurred before."""
         segmenter, sharding = self._segmenter, self._sharding
-        store = _Store(self.folder, segmenter, hot_anchors, new.shards)
+        store = _Store(self.folder, segmenter, hot_anchors, new.shards, first_id)
 
         def extend(parcels: pa.Table, numbers: pa.Table) -> pa.Table:
             shard, arrived = numbers["block"][0].as_py(), segmenter.unpack(parcels)
-            known, fresh = arrived[arrived["repeated"]], arrived[~arrived["repeated"]]
-            stored = [store.read(level, shard) for level in (*kept, *merged)]
-            parts = [*(segments for segments, _ in stored), fresh[np.lexsort((fresh["start"], fresh["doc"]))]]
-            segments, firsts = segmenter.join(parts), starts_of(np.array(list(map(len, parts))))
-            arrays = [suffixes + first * segmenter.width for (_, suffixes), first in zip(stored, firsts)]
-            index = SuffixIndex(segments["text"].ravel(), segmenter.window, arrays[: len(kept)], arrays[len(kept) :])
-            spans = repeats_among(segments, firsts[-1], known, index, segmenter, sharding)
-            store.write(new, shard, segments, index.merge_all())
+            known, fresh = arrived.compress(arrived["repeated"]), arrived.compress(~arrived["repeated"])
+            levels = [store.read(level, shard) for level in (*kept, *merged)]
+            spans, novel = _merge_scan(_Suffixes.sort(fresh, segmenter), levels, known, segmenter, sharding)
+            store.write(new, shard, novel, levels[len(kept) :])
             return spans
 
-        files.make_folder(self.spark, files.join(self.folder, new.name))
+        self._own_folders[new] = files.join(self.folder, new.name)
+        files.make_folder(self.spark, self._own_folders[new])
         # A shard that gets nothing of the batch still has to carry its merged levels over.
         every_shard = in_blocks(self.spark.range(new.shards).toDF("block"), new.shards, "block")
         dealt = dealt_segments(texts, segmenter, hot_anchors, new.shards)
-        with short_lived_shuffles(self.spark):
-            return materialize(dealt.cogroup(every_shard).applyInArrow(extend, SPANS))
+        with short_lived_shuffles(self.spark), small_batches(self.spark):
+            return materialize(maximal_spans(dealt.cogroup(every_shard).applyInArrow(extend, SPANS)))
+
+
+class _Suffixes(NamedTuple):
+    """A sparse suffix array: segments in the order of the ``prefixes`` of the suffixes that start at their anchors."""
+
+    segments: np.ndarray
+    prefixes: np.ndarray
+
+    @classmethod
+    def sort(cls, segments: np.ndarray, segmenter: Segmenter) -> Self:
+        """Stretches that are in order already are only merged."""
+        prefixes = segmenter.anchor_texts(segments)
+        order = np.argsort(prefixes, kind="stable")
+        return cls(segments.take(order), prefixes[order])
 
 
 class _Store(NamedTuple):
-    """The files of the levels, as the tasks of a job with this many shards see them."""
+    """The files of the levels, as the tasks of a job with this many shards see them.
+
+    All that matters of a stored segment's place is its batch, so its ``doc`` is that batch's ``first_id``.
+    """
 
     folder: str
     segmenter: Segmenter
     hot_anchors: np.ndarray
     shards: int
+    first_id: int
 
-    def read(self, level: Level, shard: int) -> tuple[np.ndarray, np.ndarray]:
-        """Segments, and the sorted suffixes in them that are the shard's. An older level has fewer, wider files."""
+    def read(self, level: Level, shard: int) -> _Suffixes:
+        """The shard's suffixes from earlier batches. An older level has fewer, wider files."""
         with task_files.open_file(f"{self.folder}/{level.name}/{shard % level.shards}") as file:
-            packed = pa.ipc.open_stream(file).read_all()
-        segments = self.segmenter.unpack(packed)
-        suffixes = np.frombuffer(packed["suffixes"][0].as_buffer(), np.uint32).astype(np.int64)
-        return segments, suffixes[self.segmenter.keys(segments, suffixes, self.hot_anchors) % self.shards == shard]
-
-    def write(self, level: Level, shard: int, segments: np.ndarray, suffixes: np.ndarray) -> None:
-        """Store sorted suffixes with only the segments that they lie in."""
-        used, renumbered = np.unique(suffixes // self.segmenter.width, return_inverse=True)
-        moved = (renumbered * self.segmenter.width + suffixes % self.segmenter.width).astype(np.uint32)
-        packed = pa.record_batch(self.segmenter.pack([segments[used]]) | {"suffixes": [moved.tobytes()]})
+            segments = self.segmenter.unpack(pa.ipc.open_stream(file).read_all())
+        keys = self.segmenter.keys(segments, np.arange(len(segments)) * self.segmenter.width, self.hot_anchors)
+        own = segments.compress((keys % self.shards == shard) & (segments["doc"] < self.first_id))
+        return _Suffixes(own, self.segmenter.anchor_texts(own))
+
+    def write(self, level: Level, shard: int, novel: np.ndarray, merged: Sequence[_Suffixes]) -> None:
+        """Store the batch's sorted segments, merged with those of some levels."""
+        novel["doc"], novel["start"] = self.first_id, 0
+        segments, _ = _Suffixes.sort(self.segmenter.join([*(old.segments for old in merged), novel]), self.segmenter)
+        segments["shard"] = shard
+        packed = pa.record_batch(self.segmenter.pack([segments], _COMPRESSION))
         task_files.write_file(f"{self.folder}/{level.name}/{shard}", [packed.schema.serialize(), packed.serialize()])
+
+
+def _merge_scan(
+    batch: _Suffixes, levels: Sequence[_Suffixes], known: np.ndarray, segmenter: Segmenter, sharding: Sharding
+) -> tuple[pa.Table, np.ndarray]:
+    """The batch's repeated spans with those ``known`` to repeat, and in order its segments that bring a new window."""
+    bounds = run_bounds(batch.prefixes)
+    distinct, has_met, rivals = batch.prefixes[bounds[:-1]], np.diff(bounds) > 1, []
+    for level in levels:
+        low, high = (np.searchsorted(level.prefixes, distinct, side) for side in ("left", "right"))
+        rivals.append(level.segments.take(ranges(low, high - low)))
+        has_met |= high > low
+    is_novel = ~np.repeat(has_met, np.diff(bounds))
+    contested = np.flatnonzero(~is_novel)
+    contested = contested[np.argsort(batch.segments["doc"][contested], kind="stable")]
+
+    segments, stored = segmenter.join([*rivals, batch.segments.take(contested)]), sum(map(len, rivals))
+    # As parts of one earliest document, the stored segments do not repeat each other.
+    segments["doc"][:stored] = np.iinfo(np.int64).min
+    index = SuffixIndex(np.ascontiguousarray(segments["text"]).ravel(), segmenter.window)
+    spans = repeats_among(segments, 0, known, index, segmenter, sharding)
+    for first_places in index.levels:
+        owners = first_places // segmenter.width - stored
+        is_novel[contested[owners[owners >= 0]]] = True
+    return spans, batch.segments.compress(is_novel)

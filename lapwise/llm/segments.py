@@ -81,6 +81,12 @@ class Segmenter:
         at = np.arange(len(segments)) * self.dtype.itemsize + segments["anchor"]
         return _hash_at(segments.view(np.uint8), at, self._anchor_bytes) >> _TAG_BITS
 
+    def anchor_texts(self, segments: np.ndarray) -> np.ndarray:
+        """The bytes of each segment's anchor, as strings that compare byte by byte."""
+        data, length = segments.view(np.uint8), self._anchor_bytes
+        strings = np.ndarray(max(len(data) - length + 1, 0), f"S{length}", data, strides=(1,))
+        return strings[np.arange(len(segments)) * self.dtype.itemsize + segments["anchor"]]
+
     def keys(self, segments: np.ndarray, windows: np.ndarray, hot_anchors: np.ndarray) -> np.ndarray:
         """The keys that :meth:`cut` gave the windows at these positions in the segments' texts, laid end to end."""
         segment, offset = np.divmod(windows, self.width)
@@ -94,9 +100,9 @@ class Segmenter:
         """Arrays of segments as one."""
         return np.concatenate([part.view(np.uint8) for part in parts]).view(self.dtype)
 
-    def pack(self, groups: list[np.ndarray]) -> dict[str, pa.Array]:
+    def pack(self, groups: list[np.ndarray], compression: int = 1) -> dict[str, pa.Array]:
         """A row of compressed ``texts`` and ``places`` for each array of segments."""
-        compress = zstandard.ZstdCompressor(level=1).compress
+        compress = zstandard.ZstdCompressor(level=compression).compress
         places = (b"".join(group[name].tobytes() for name in self.dtype.names[1:]) for group in groups)
         return {
             "texts": pa.array([compress(np.ascontiguousarray(group["text"])) for group in groups], pa.binary()),

@@ -49,6 +49,21 @@ def test_a_small_batch_leaves_a_large_level_alone_and_may_come_again_after_a_sto
         PassageIndex(spark, tmp_path, min_bytes=60)
 
 
+def test_levels_are_small_store_no_copies_and_are_removed_only_by_their_writer(spark, tmp_path):
+    def folders() -> dict[str, int]:
+        levels = (folder for folder in tmp_path.iterdir() if folder.name != "versions")
+        return {level.name: sum(file.stat().st_size for file in level.iterdir()) for level in levels}
+
+    text = prose(20_000, 3)
+    PassageIndex(spark, tmp_path).add(frame(spark, [(1, text)]))
+    ((foreign, size),) = folders().items()
+    index = PassageIndex(spark, tmp_path)
+    copies = [index.add(frame(spark, [(no, text) for no in batch])) for batch in ([2], [3, 4])]
+    (level,) = index.levels
+    assert folders().keys() == {foreign, level.name} and folders()[level.name] == size < 2.5 * len(text.encode())
+    assert [rows_of(batch, "kept") for batch in copies] == [[(b"",)], [(b"",)] * 2]
+
+
 def test_the_sample_documents_give_the_same_in_batches_as_at_once(spark):
     folder = sample_folder("sf0.01")
     in_batches = queries.repeated_passages_by_batch(spark, folder).toArrow()
