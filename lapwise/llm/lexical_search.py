@@ -10,6 +10,7 @@ wave, whose shards stop reading below it and report nothing beneath it. So what
 the number of shards, and the result is still exact.
 """
 
+import json
 import math
 import zlib
 from collections.abc import Iterator
@@ -21,14 +22,16 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lapwise.errors import MissingInputError
 from lapwise.llm.arrays import binary_column, list_column, ranges, run_bounds, runs, starts_of, text_sizes
 from lapwise.llm.best_positions import ImpactLists
 from lapwise.llm.frames import ids_and_texts, small_batches
 from lapwise.llm.words import split_words
 from lapwise.scaling.joins import join_summary
+from lapwise.sources import files
 from lapwise.sources.constants import constant_rows
 from lapwise.sources.workspace import materialize
 
@@ -45,6 +48,7 @@ _ROW_GROUP_PER_SHARD = {f"parquet.page.size.row.check.{bound}": "1" for bound in
 _ROW_GROUP_PER_SHARD["parquet.block.size"] = str(1 << 20)
 _PLACE, _COUNT = np.uint16, np.uint32
 _MERGED_AT_ONCE = 4096
+_TOTALS_FILE = "_totals.json"
 # The score and id to beat for a query whose ranking is not full yet.
 _ANY_MATCH = 1, np.iinfo(np.int64).max
 
@@ -93,6 +97,28 @@ def build_index(
     return Index(shards, *totals.fillna(0).first())
 
 
+def save_index(index: Index, folder: str) -> None:
+    """Keep an index in a new folder. Its totals are written last, so one that was cut short cannot be loaded."""
+    index.shards.write.options(**_ROW_GROUP_PER_SHARD).parquet(str(folder))
+    totals = {name: getattr(index, name) for name in Index._fields[1:]}
+    files.publish_text(index.shards.sparkSession, files.join(folder, _TOTALS_FILE), json.dumps(totals))
+
+
+def load_index(spark: SparkSession, folder: str, *more_folders: str) -> Index:
+    """Saved indexes as one, without reading a shard. A folder named twice counts once.
+
+    Shards hold counts and no scores. So a corpus can be indexed batch by batch as it grows, and the batches together
+    rank exactly as one index of all their documents does.
+    """
+    folders, totals = sorted({files.absolute(spark, name) for name in (folder, *more_folders)}), []
+    for name in folders:
+        if not files.exists(spark, path := files.join(name, _TOTALS_FILE)):
+            raise MissingInputError(f"no complete index has been saved in {name}")
+        totals.append(json.loads(files.read_text(spark, path)))
+    shards = spark.read.schema(_SHARDS).parquet(*folders)
+    return Index(shards, *(sum(own[name] for own in totals) for name in Index._fields[1:]))
+
+
 def search(
     index: Index,
     queries: DataFrame,

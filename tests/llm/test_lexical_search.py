@@ -11,9 +11,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from lapwise.errors import MissingInputError
 from lapwise.llm import lexical_search
 from lapwise.llm.best_positions import ImpactLists
-from lapwise.llm.lexical_search import build_index, search
+from lapwise.llm.lexical_search import build_index, load_index, save_index, search
 from lapwise.llm.words import split_words
 from tests.llm.corpus import frame, prose
 from tests.support import rows_of
@@ -134,3 +135,16 @@ def test_a_reader_of_the_index_holds_one_large_shard_at_a_time(spark):
 def test_no_documents_or_no_queries_give_no_rows(spark):
     for documents, queries in [([], [(1, "word")]), ([(1, None)], [(1, "word")]), ([(1, "word")], [])]:
         assert search(build_index(frame(spark, documents)), frame(spark, queries, QUERIES)).collect() == []
+
+
+def test_batches_that_were_saved_apart_rank_as_one_index_and_an_unfinished_one_is_refused(spark, tmp_path):
+    documents, queries = [(no, prose(10 + 3 * no, no % 25)) for no in range(40)], {1: prose(8, 3), 2: prose(30, 99)}
+    batches = {tmp_path / "old": documents[:30], tmp_path / "empty": [], tmp_path / "new": documents[30:]}
+    for folder, batch in batches.items():
+        save_index(build_index(frame(spark, batch)), folder)
+    found = search(load_index(spark, *batches, tmp_path / "old"), frame(spark, list(queries.items()), QUERIES), k=12)
+    assert set(rows_of(found)) == brute_force(documents, queries, 12)
+
+    build_index(frame(spark, documents)).shards.write.parquet(str(tmp_path / "stopped"))
+    with pytest.raises(MissingInputError, match="stopped"):
+        load_index(spark, tmp_path / "old", tmp_path / "stopped")
