@@ -53,6 +53,9 @@ _REQUESTS_AT_ONCE = 16
 _FOLDER_LOG = "_log/folders"
 # Quotes are doubled, as spreadsheets and pandas expect. A fixed line end keeps '\r' inside a value as it is.
 _DIALECT = {"header": True, "encoding": "UTF-8", "escape": '"', "charToEscapeQuoteEscaping": '"', "lineSep": "\n"}
+# On a mounted disk, Hadoop would put a hidden checksum file beside each one. That doubles the files to create, and a
+# file that another tool has corrected could not be read back.
+_PLAIN_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 class _Load(NamedTuple):
@@ -211,7 +214,8 @@ def _write_headers(races: DataFrame, columns: list[str], folder: str) -> None:
     """Leave these races a file without laps. Spark writes no file without a row, so the header is written as one."""
     headers = races.repartition(races.sparkSession.sparkContext.defaultParallelism, _FOLDER)
     writer = headers.select(_FOLDER, *(F.lit(name).alias(name) for name in columns)).write.partitionBy(_FOLDER)
-    writer.mode("overwrite").options(**_DIALECT | {"header": False}, partitionOverwriteMode="dynamic").csv(str(folder))
+    writer = writer.options(**_DIALECT | {"header": False}, **_PLAIN_FILES, partitionOverwriteMode="dynamic")
+    writer.mode("overwrite").csv(str(folder))
 
 
 def _write(rows: DataFrame, load: _Load, folder: str, overwrite_mode: str) -> None:
@@ -220,7 +224,7 @@ def _write(rows: DataFrame, load: _Load, folder: str, overwrite_mode: str) -> No
         .sortWithinPartitions(_FOLDER, *_order(rows))
         .write.mode("overwrite")
         .partitionBy(_FOLDER)
-        .options(**_DIALECT, partitionOverwriteMode=overwrite_mode, emptyValue="")
+        .options(**_DIALECT, **_PLAIN_FILES, partitionOverwriteMode=overwrite_mode, emptyValue="")
         .options(ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
         .csv(str(folder))
     )

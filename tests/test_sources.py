@@ -172,6 +172,13 @@ def test_exporting_a_race_again_replaces_only_that_race(spark, tmp_path):
     ]
 
 
+def test_a_race_folder_holds_only_its_csv_file_which_other_tools_may_correct(spark, tmp_path):
+    lap_csv.write_laps(timing_data(spark, drive((90,), (91,))).clean_laps.select("race_id", "lap_time_s"), tmp_path)
+    (exported,) = (tmp_path / "race=1").iterdir()
+    exported.write_text(exported.read_text().replace("91.0", "92.5"))
+    assert rows_of(lap_csv.read_laps(spark, tmp_path, ["race_id", "lap_time_s"])) == [(90.0, 1), (92.5, 1)]
+
+
 def test_retagging_and_emptying_a_thousand_races_takes_few_jobs_and_bounded_batches(spark, tmp_path, monkeypatch):
     def export(races: int, location: str) -> None:
         laps = spark.sql(f"SELECT id race_id, 2019L season, '{location}' location, 1L lap FROM range({races})")
