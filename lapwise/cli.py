@@ -64,7 +64,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def _ingest(spark: SparkSession, args: Arguments) -> DataFrame:
     """Land SQLite timing databases as Parquet tables."""
-    return ingest.column_profile(ingest.ingest_database(spark, args.databases, args.output, args.lap_buckets))
+    how = args.lap_buckets, args.seasons, args.fill_absent
+    return ingest.column_profile(ingest.ingest_database(spark, args.databases, args.output, *how))
 
 
 def _load_races(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -118,19 +119,18 @@ def _backtest_requests(spark: SparkSession, args: Arguments) -> DataFrame:
 
 def _serve(spark: SparkSession, args: Arguments) -> DataFrame:
     """Analyse and backtest what the table race_requests asks for, or one request, adding to earlier results."""
-    data = TimingData(spark, args.source)
-    is_single = args.season is not None
-    asked = requests.one_request(spark, args.season, args.location, args.code) if is_single else data["race_requests"]
+    data = _data_for_one_race(spark, args)
+    asked = _one_request(spark, args, args.code) if args.sqlite or args.season is not None else data["race_requests"]
     requests.serve_requests(data, asked, args.output, args.pit_loss)
     return requests.stored_results(spark, args.output).orderBy("race_id")
 
 
 def _trace(spark: SparkSession, args: Arguments) -> DataFrame:
     """Write a driver's lap trace, by default the fastest's, in one race or, without a season or location, in all."""
-    if args.season is None and args.location is None:
+    if args.season is None and args.location is None and not args.sqlite:
         return write_table(driver_trace(spark, args.source, args.code), args.output, "driver_trace")
-    request = requests.one_request(spark, args.season or requests.DEFAULT_SEASON, args.location, args.code)
-    return requests.trace_requests(TimingData(spark, args.source), request, args.output).orderBy("driver_id", "lap")
+    data, request = _data_for_one_race(spark, args), _one_request(spark, args, args.code)
+    return requests.trace_requests(data, request, args.output).orderBy("driver_id", "lap")
 
 
 def _trace_requests(spark: SparkSession, args: Arguments) -> DataFrame:
@@ -229,8 +229,12 @@ def _query(spark: SparkSession, args: Arguments) -> DataFrame:
 def _data_for_one_race(spark: SparkSession, args: Arguments) -> TimingData:
     if not args.sqlite:
         return TimingData(spark, args.source)
-    request = requests.one_request(spark, args.season, args.location, None)
-    return race_loading.requested_data(spark, [args.source], request)
+    return race_loading.requested_data(spark, [args.source], _one_request(spark, args))
+
+
+def _one_request(spark: SparkSession, args: Arguments, code: str | None = None) -> DataFrame:
+    season = requests.DEFAULT_SEASON if args.season is None else args.season
+    return requests.one_request(spark, season, args.location, code)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -251,6 +255,8 @@ def _parser() -> argparse.ArgumentParser:
 
     landing = command("ingest", _ingest, "databases", nargs="+", help="SQLite files, or folders of them")
     landing.add_argument("--lap-buckets", type=int, help="store laps by drive, which spares later jobs their shuffle")
+    landing.add_argument("--seasons", type=int, nargs="+", help="fetch only these; by default, all")
+    landing.add_argument("--fill-absent", action="store_true", help="read the columns that an older file lacks as null")
     loading = command("load-races", _load_races, "databases", nargs="+", help="SQLite files, or folders of them")
     loading.add_argument("--requests", metavar="FOLDER", help="folder of the table race_requests")
     loading.add_argument("--columns", nargs="+", metavar="NAME", help="fetch only these")
@@ -261,14 +267,14 @@ def _parser() -> argparse.ArgumentParser:
     all_drives = command("backtest", _backtest)
     one_drive = command("backtest-driver", _backtest_driver)
     requested_drives = command("backtest-requests", _backtest_requests)
-    for direct in (one_race, one_drive):
-        direct.add_argument("--sqlite", action="store_true", help="SOURCE is a SQLite file, or a folder of them")
+    serving, tracing = command("serve", _serve), command("trace", _trace)
+    for direct in (one_race, one_drive, serving, tracing):
+        direct.add_argument("--sqlite", action="store_true", help="take one race from the SQLite file or folder SOURCE")
     for picking in (one_race, one_drive, loading):
         picking.add_argument("--season", type=int, default=requests.DEFAULT_SEASON)
         picking.add_argument("--location", default=requests.DEFAULT_LOCATION, help="pattern with %% and _")
     one_drive.add_argument("--code", required=True, help="the driver's initials")
-    serving = command("serve", _serve)
-    for optional in (serving, command("trace", _trace)):
+    for optional in (serving, tracing):
         optional.add_argument("--season", type=int)
         optional.add_argument("--location", help="pattern with %% and _")
         optional.add_argument("--code", help="the driver's initials")

@@ -7,13 +7,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
-from lapwise.sources import sqlite
+from lapwise.errors import EmptySelectionError
 from lapwise.sources.constants import constant_rows
 from lapwise.sources.parquet import write_bucketed_laps, write_tables
+from lapwise.sources.schemas import DATABASE_TABLES, SCHEMAS
+from lapwise.sources.sqlite import Selection, TimingDatabase
+from lapwise.sources.workspace import materialize
 
 
 def ingest_database(
-    spark: SparkSession, paths: Iterable[str], output: str, lap_buckets: int | None = None
+    spark: SparkSession,
+    paths: Iterable[str],
+    output: str,
+    lap_buckets: int | None = None,
+    seasons: Iterable[int] | None = None,
+    fill_absent: bool = False,
 ) -> dict[str, DataFrame]:
     """Write the seven tables of the SQLite files to ``output`` and return them as stored.
 
@@ -22,8 +30,13 @@ def ingest_database(
 
     With ``lap_buckets``, the laps are shuffled by drive now instead of in every later analysis. A bucket is read
     by one task, so aim for a few hundred megabytes in each.
+
+    With ``seasons``, SQLite hands over only their races, the rows of those races, their retirements and all drivers. A
+    season without races is an error. For ``fill_absent``, see :class:`~lapwise.sources.sqlite.TimingDatabase`.
     """
-    tables = sqlite.read_database(spark, paths)
+    database = TimingDatabase(spark, paths, fill_absent=fill_absent)
+    chosen = {} if seasons is None else _season_selections(database, set(seasons))
+    tables = database.read(**dict.fromkeys(DATABASE_TABLES, Selection()) | chosen)
     tables["drivers"] = tables["drivers"].distinct()
     if lap_buckets is None:
         return write_tables(tables, output)
@@ -62,6 +75,18 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     return labels.join(profile, "column_no", "left").drop("column_no").fillna(0)
 
 
+def _season_selections(database: TimingDatabase, seasons: set[int]) -> dict[str, Selection]:
+    """The calendars are read first, since a race and its laps may lie in different files."""
+    named = constant_rows(database.spark, [(season,) for season in seasons], "season long")
+    races = materialize(database.read(races=Selection(["id", "season"], named))["races"].toDF("race_id", "season"))
+    if empty := seasons - {row.season for row in races.select("season").distinct().collect()}:
+        raise EmptySelectionError(f"season {min(empty)} has no races")
+    filters = {"season": named, "race_id": races.select("race_id")}
+    return {
+        name: Selection(only=filters[key]) for name in DATABASE_TABLES for key in filters if key in SCHEMAS[name].names
+    }
+
+
 def _cell(column_no: int, field: StructField) -> Column:
     """A column's value in the slot for its type, which spares turning every number into text."""
     own_type = field.dataType.simpleString()

@@ -30,6 +30,17 @@ _OFFERED = {
 _STORED_NAMES = {"driver_code": "initials", "driver_name": "name", "lap": "lapno"}
 # The columns that choosing and joining take, whatever the caller needs.
 _ALWAYS = {"races": ["id", "season", "date", "location"], "drivers": ["id"], "laps": DRIVE, "starterfields": DRIVE}
+# The stored columns that the analysis with its export, the backtest and the traces use.
+_ANALYSED = {
+    "races": ["id", *_OFFERED["races"]],
+    "drivers": ["id", *_OFFERED["drivers"]],
+    "laps": [
+        *(*DRIVE, "lapno", "position", "laptime", "racetime"),
+        *("compound", "tireage", "pitstopduration", "nextcompound"),
+    ],
+    "starterfields": [*DRIVE, "gridposition", "resultposition"],
+    "fcyphases": ["race_id", "startlap", "endlap", "type"],
+}
 
 
 def load_requested_races(
@@ -62,9 +73,11 @@ def load_race(
 
 
 def requested_data(spark: SparkSession, paths: Iterable[str], requests: DataFrame) -> TimingData:
-    """As much of the files as the jobs in :mod:`~lapwise.plans.requests` need to serve these requests."""
-    names = ("races", "drivers", "laps", "starterfields", "fcyphases")
-    tables, _ = _fetch(spark, paths, requests, {name: SCHEMAS[name].names for name in names})
+    """As much of the files as the jobs in :mod:`~lapwise.plans.requests` need to serve these requests.
+
+    The columns that those jobs do not use are null, and the files need not have them.
+    """
+    tables, _ = _fetch(spark, paths, requests, _ANALYSED)
     return TimingData(spark, "", tables | {"race_requests": requests})
 
 

@@ -9,6 +9,7 @@ SQLite lets any column hold any type; a value that is not of its column's declar
 text column becomes its text.
 """
 
+import logging
 import pickle
 import sqlite3
 from collections.abc import Iterable, Iterator, Mapping, Sequence
@@ -22,6 +23,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lapwise.errors import MissingInputError
+from lapwise.keys import DRIVE
 from lapwise.scaling.joins import join_summary
 from lapwise.sources.constants import constant_rows
 from lapwise.sources.database_files import PROBLEMS_SHOWN, connect, open_files
@@ -37,6 +39,8 @@ _TASKS_PER_CORE = 4
 # Row ids count as dense if there is no more than one possible id for this many bytes of the file.
 _BYTES_PER_DENSE_ID = 4
 _SPLIT = "table_name string, key_range binary, problem string"
+# In place of a split's table, this marks a problem that is only warned of.
+_TOLERATED = ""
 # Comparing a value with its cast converts it only if it is a well-formed number, so junk fails the test.
 _AS_DECLARED = {
     "bigint": "CASE WHEN CAST({0} AS INTEGER) = {0} THEN CAST({0} AS INTEGER) END",
@@ -44,6 +48,8 @@ _AS_DECLARED = {
     "string": "CAST({0} AS TEXT)",
 }
 
+logger = logging.getLogger(__name__)
+
 
 class Selection(NamedTuple):
     """What to fetch of a table: some ``columns``, and ``only`` the rows with an id that a table of one column lists.
@@ -58,7 +64,9 @@ class Selection(NamedTuple):
 class TimingDatabase:
     """Some files as one database. A folder stands for the files in it, and a file named twice counts once.
 
-    Every file must hold all of ``tables``. Anything missing is reported before a row is read.
+    Every file must hold all of ``tables``, and of their columns those that are fetched or filtered on. Anything missing
+    is reported before a row is read. With ``fill_absent``, files of an older layout may lack columns too, which are
+    then null in their rows, with a warning. That never goes for a key or for a column that is filtered on.
     """
 
     def __init__(
@@ -67,8 +75,9 @@ class TimingDatabase:
         paths: Iterable[str],
         tables: Sequence[str] = DATABASE_TABLES,
         rows_per_split: int = ROWS_PER_SPLIT,
+        fill_absent: bool = False,
     ):
-        self.spark = spark
+        self.spark, self._fill_absent = spark, fill_absent
         self._files, self._rows_per_split = open_files(spark, paths), rows_per_split
         self._columns = {name: SCHEMAS[name].fieldNames() for name in tables}
 
@@ -78,11 +87,15 @@ class TimingDatabase:
         Up to ``MAX_LISTED_IDS`` ids are looked up by SQLite. Of more, it gets the range, and Spark does the rest.
         """
         filters = {name: _id_filter(selection.only) for name, selection in selections.items()}
-        splits = self._plan(filters)
+        needs = {name: self._needs(name, selection) for name, selection in selections.items()}
+        splits = self._plan(dict.fromkeys(self._columns, _Needs()) | needs, filters)
         counts = dict(splits.groupBy("table_name").count().collect())
         if None in counts:
-            problems = splits.dropna(subset="problem").take(PROBLEMS_SHOWN)
+            problems = splits.where(F.isnull("table_name")).take(PROBLEMS_SHOWN)
             raise MissingInputError("; ".join(row.problem for row in problems))
+        if _TOLERATED in counts:
+            gaps = "; ".join(row.problem for row in splits.where(splits.table_name == _TOLERATED).take(PROBLEMS_SHOWN))
+            logger.warning("%d tables lack columns, which are read as null: %s", counts[_TOLERATED], gaps)
         most_tasks, tables = _TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism, {}
         for name, (columns, only) in selections.items():
             own = splits.where(F.col("table_name") == name).repartition(min(counts.get(name, 1), most_tasks))
@@ -108,13 +121,18 @@ class TimingDatabase:
 
         return self._files.with_whole(self._files.seek).mapInArrow(count, schema)
 
-    def _plan(self, filters: Mapping[str, "_IdFilter | None"]) -> DataFrame:
+    def _needs(self, table: str, selection: Selection) -> "_Needs":
+        fetched, filtered = selection.columns or SCHEMAS[table].names, selection.only.columns if selection.only else []
+        required = [name for name in fetched if not self._fill_absent or name in (*DATABASE_KEYS[table], *DRIVE)]
+        return _Needs(list(dict.fromkeys(required + filtered)), [name for name in fetched if name not in required])
+
+    def _plan(self, needs: Mapping[str, "_Needs"], filters: Mapping[str, "_IdFilter | None"]) -> DataFrame:
         schema = StructType([*self._files.seek.schema, *StructType.fromDDL(_SPLIT)])
-        arrow_schema, columns, rows_per_split = to_arrow_schema(schema), self._columns, self._rows_per_split
+        arrow_schema, rows_per_split = to_arrow_schema(schema), self._rows_per_split
 
         def plan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for source in _rows(batches):
-                splits = [source | split for split in _splits(source, columns, filters, rows_per_split)]
+                splits = [source | split for split in _splits(source, needs, filters, rows_per_split)]
                 yield pa.RecordBatch.from_pylist(splits, arrow_schema)
 
         return materialize(self._files.with_whole(self._files.seek).mapInArrow(plan, schema))
@@ -141,6 +159,13 @@ def read_database(
     return TimingDatabase(spark, paths, tables, rows_per_split).read(**{name: selection(name) for name in tables})
 
 
+class _Needs(NamedTuple):
+    """The columns that every file's table must have, and those that are null where it lacks them."""
+
+    required: Sequence[str] = ()
+    optional: Sequence[str] = ()
+
+
 class _IdFilter(NamedTuple):
     """A ``test`` in SQL of an integer column. One that is not exact lets some unwanted rows through."""
 
@@ -189,14 +214,18 @@ def _id_filter(only: DataFrame | None) -> _IdFilter | None:
 
 
 def _splits(
-    source: dict, columns: Mapping[str, list[str]], filters: Mapping[str, _IdFilter | None], rows_per_split: int
+    source: dict, needs: Mapping[str, _Needs], filters: Mapping[str, _IdFilter | None], rows_per_split: int
 ) -> list[dict]:
-    """A file's key ranges for the tables to be read, or a single row that says what is wrong with it."""
+    """A file's gaps and its key ranges for the tables to be read, or a single row that says what is wrong with it."""
     try:
         with connect(source) as database:
-            for table, names in columns.items():
-                _require_columns(database, table, names)
-            return [
+            gaps = []
+            for table, (required, optional) in needs.items():
+                if problem := _lack(database, table, required):
+                    raise LookupError(problem)
+                if problem := _lack(database, table, optional):
+                    gaps.append({"table_name": _TOLERATED, "problem": f"{source['path']}: {problem}"})
+            return gaps + [
                 {"table_name": table, "key_range": pickle.dumps(tuple(key_range))}
                 for table, id_filter in filters.items()
                 if source.get("content") is None
@@ -206,12 +235,17 @@ def _splits(
         return [{"problem": f"{source['path']}: {error}"}]
 
 
-def _require_columns(database: sqlite3.Connection, table: str, names: list[str]) -> None:
-    stored = {name.lower() for (name,) in database.execute("SELECT name FROM pragma_table_info(?)", [table])}
-    if not stored:
-        raise LookupError(f"table '{table}' not found")
-    if absent := [name for name in names if name not in stored]:
-        raise LookupError(f"table '{table}' lacks the columns {', '.join(absent)}")
+def _lack(database: sqlite3.Connection, table: str, names: Sequence[str]) -> str | None:
+    """What is missing, if anything, of a table and some of its columns."""
+    if not (stored := _stored_columns(database, table)):
+        return f"table '{table}' not found"
+    absent = [name for name in names if name not in stored]
+    return f"table '{table}' lacks the columns {', '.join(absent)}" if absent else None
+
+
+def _stored_columns(database: sqlite3.Connection, table: str) -> set[str]:
+    """Generated columns count too."""
+    return {name for (name,) in database.execute("SELECT lower(name) FROM pragma_table_xinfo(?)", [table])}
 
 
 def _key_ranges(
@@ -246,7 +280,8 @@ def _view_ranges(database: sqlite3.Connection, view: str, rows_per_split: int, c
     """Nothing enforces a view's key. Rows that share one stay together, and a last split takes all that lack one."""
     names = [f"[{name}]" for name in DATABASE_KEYS[view]]
     key, has_key = ", ".join(names), " AND ".join(f"typeof({name}) = 'integer'" for name in names)
-    if not _is_indexed(database, view, "({0}) > ({1}) AND ({0}) <= ({1})".format(key, ", ".join("0" * len(names)))):
+    in_a_range = "({0}) > ({1}) AND ({0}) <= ({1})".format(key, ", ".join("0" * len(names)))
+    if _lack(database, view, DATABASE_KEYS[view]) or not _is_indexed(database, view, in_a_range):
         return [_KeyRange()]
     keyed = _KeyRange(key, among=has_key)
     ends = _stepped_ends(database, view, keyed, rows_per_split, condition)
@@ -299,13 +334,15 @@ def _is_view(database: sqlite3.Connection, table: str) -> bool:
 def _read_splits(splits: DataFrame, table: str, columns: Iterable[str], id_filter: _IdFilter | None) -> DataFrame:
     schema = StructType([SCHEMAS[table][name] for name in columns])
     arrow_schema = to_arrow_schema(schema)
-    values = ", ".join(_AS_DECLARED[field.dataType.simpleString()].format(f"[{field.name}]") for field in schema)
+    typed = {field.name: _AS_DECLARED[field.dataType.simpleString()].format(f"[{field.name}]") for field in schema}
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for split in _rows(batches):
             key_range = _KeyRange(*pickle.loads(split["key_range"])) if split["key_range"] else _KeyRange()
             with connect(split) as database:
                 condition = id_filter.condition(database, table) if id_filter else "1"
+                stored = _stored_columns(database, table)
+                values = ", ".join(value if name in stored else "NULL" for name, value in typed.items())
                 cursor = key_range.select(database, values, table, condition)
                 while rows := cursor.fetchmany(_ROWS_PER_BATCH):
                     yield _record_batch(rows, arrow_schema)

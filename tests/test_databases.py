@@ -12,10 +12,12 @@ from pyspark.sql import functions as F
 from lapwise import cli
 from lapwise.dataset import TimingData
 from lapwise.errors import ConfigurationError, DataCheckError, EmptySelectionError, MissingInputError
+from lapwise.plans import requests
 from lapwise.plans.ingest import ingest_database
 from lapwise.plans.publishing import publish_seasons
-from lapwise.plans.race_loading import load_race, load_requested_races
-from lapwise.sources import database_files, sqlite, sqlite_vfs
+from lapwise.plans.race_loading import load_race, load_requested_races, requested_data
+from lapwise.sources import database_files, lap_csv, sqlite, sqlite_vfs
+from lapwise.sources.result_store import read_results
 from lapwise.sources.schemas import DATABASE_KEYS, DATABASE_TABLES, SCHEMAS
 from lapwise.sources.sqlite import Selection, TimingDatabase
 from tests import odd_data
@@ -247,6 +249,67 @@ def test_one_race_is_analysed_straight_from_the_files(spark, published, tmp_path
     assert "ONE|      92.5|" in capsys.readouterr().out
 
 
+def test_a_trace_is_written_straight_from_the_files(spark, published, tmp_path):
+    assert cli.main(["trace", str(published), str(tmp_path), "--sqlite", "--code", "ONE"], spark) == 0
+    assert rows_of(read_results(spark, tmp_path, "requested_traces"), "race_id", "lap_time_s") == [(2, 92.0), (2, 93.0)]
+
+
+def test_requests_are_served_alike_from_tables_and_from_files_without_the_unused_columns(spark, tmp_path):
+    tables = {name: without_nan(rows) for name, rows in odd_data.tables(seed=7).items()}
+    unused = {"races": "comment", "drivers": "carno", "laps": "gap", "starterfields": "team", "fcyphases": "id"}
+    script = ";".join(f"ALTER TABLE {name} DROP COLUMN {column}" for name, column in unused.items())
+    path = write_database(tmp_path / "db", {name: tables[name] for name in unused}, script)
+    landed = TimingData(spark, write_folder(tmp_path / "tables", **tables))
+    asked, outputs = landed["race_requests"], [tmp_path / "landed", tmp_path / "direct"]
+    for data, output in zip([landed, requested_data(spark, [path], asked)], outputs):
+        requests.serve_requests(data, asked, output)
+
+    assert_same(*(lap_csv.read_laps(spark, output / lap_csv.EXPORT_FOLDER) for output in outputs))
+    names = [versions.parent.name for versions in outputs[0].glob("*/versions")]
+    for name in names:
+        assert_same(*(read_results(spark, output, name) for output in outputs))
+    assert len(names) == 11 and not read_results(spark, outputs[1], "backtest_totals").isEmpty()
+
+
+def test_an_older_layout_lands_beside_the_current_one_only_on_request(spark, tmp_path, caplog):
+    def write(name: str, race_id: int, script: str = "") -> str:
+        laps = [{"race_id": race_id, "lapno": 1, "position": 1, "gap": 0.5, "age_vsc": 2.0}]
+        return write_database(tmp_path / name, dict.fromkeys(DATABASE_TABLES, []) | {"laps": laps}, script)
+
+    changes = ["DROP COLUMN age_vsc", "DROP COLUMN gap", "ADD COLUMN gap AS (lapno * 7)"]
+    paths = [write("older", 1, ";".join(f"ALTER TABLE laps {change}" for change in changes)), write("current", 2)]
+    with pytest.raises(MissingInputError, match="older: table 'laps' lacks the columns age_vsc"):
+        ingest_database(spark, paths, tmp_path / "out")
+    laps = ingest_database(spark, paths, tmp_path / "out", fill_absent=True)["laps"]
+    assert rows_of(laps, "race_id", "gap", "age_vsc") == [(1, 7.0, None), (2, 0.5, 2.0)]
+    assert "older: table 'laps' lacks the columns age_vsc" in caplog.text
+    keyless = write("keyless", 3, "ALTER TABLE laps DROP COLUMN driver_id")
+    with pytest.raises(MissingInputError, match="keyless: table 'laps' lacks the columns driver_id$"):
+        ingest_database(spark, [*paths, keyless], tmp_path / "out", fill_absent=True)
+
+
+def test_a_view_needs_only_the_columns_that_are_fetched_or_filtered_on(spark, tmp_path):
+    path = write_database(tmp_path / "db", {}, "CREATE VIEW laps AS SELECT '90.5' AS laptime")
+    narrow = {"tables": ["laps"], "columns": {"laps": ["laptime"]}}
+    assert rows_of(sqlite.read_database(spark, [path], **narrow)["laps"]) == [("90.5",)]
+    with pytest.raises(MissingInputError, match="lacks the columns race_id"):
+        sqlite.read_database(spark, [path], **narrow, race_ids=[1])
+
+
+def test_chosen_seasons_land_however_their_rows_are_spread_and_an_unknown_one_lands_nothing(spark, tmp_path):
+    calendar = {"races": [{"id": no, "season": 2016 + no} for no in (1, 2, 3)], "drivers": [{"id": 1}, {"id": 2}]}
+    timing = {name: [{"race_id": no} for no in (1, 2, 3, 4, None)] for name in ("laps", "fcyphases", "qualifyings")}
+    timing["retirements"] = [{"season": 2017, "driver_id": 1}, {"season": 2018, "driver_id": 2}]
+    empty = dict.fromkeys(DATABASE_TABLES, [])
+    paths = [write_database(tmp_path / str(no), empty | part) for no, part in enumerate([calendar, timing])]
+    landed = ingest_database(spark, paths, tmp_path / "out", seasons=[2017, 2019])
+    assert cli.main(["ingest", *paths, str(tmp_path / "out"), "--seasons", "2018", "1990"], spark) == 1
+
+    assert [rows_of(landed[name], "race_id") for name in ("laps", "fcyphases", "qualifyings")] == [[(1,), (3,)]] * 3
+    assert [rows_of(landed[name], "id") for name in ("races", "drivers")] == [[(1,), (3,)], [(1,), (2,)]]
+    assert rows_of(landed["retirements"], "season") == [(2017,)]
+
+
 def test_a_published_file_is_typed_keyed_and_self_contained(published):
     older, newer = sorted(published.iterdir())
     assert select(older, "SELECT driver_id, laptime, tireage, pitstopduration FROM laps ORDER BY position, lapno") == [
