@@ -7,6 +7,9 @@ import xxhash
 
 from lapwise.llm.arrays import ranges, run_bounds, runs, scramble, starts_of
 
+# So few hashes stay in the processor's cache while all words of their shingles are mixed in.
+_HASHED_AT_ONCE = 8192
+
 
 def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingles of each text as 64-bit hashes, end to end, and how many belong to each.
@@ -19,9 +22,11 @@ def shingle_sets(texts: pa.Array, words: int) -> tuple[np.ndarray, np.ndarray]:
     starts = starts_of(counts + words)
     padded = np.zeros(len(codes) + (len(texts) + 1) * words, np.uint64)
     padded[ranges(starts, counts)] = codes
-    grams = np.uint64(0)
-    for place in range(words):
-        grams = scramble(grams + padded[place : place - words])
+    grams = np.zeros(len(padded) - words, np.uint64)
+    for first in range(0, len(grams), _HASHED_AT_ONCE):
+        some = grams[first : first + _HASHED_AT_ONCE]
+        for place in range(first, first + words):
+            some[:] = scramble(some + padded[place : place + len(some)])
     sizes = np.where(counts > 0, (counts - words + 1).clip(1), 0)
     grams, owner = grams[ranges(starts, sizes)].view(np.int64), np.repeat(np.arange(len(texts)), sizes)
     for own in runs(owner):

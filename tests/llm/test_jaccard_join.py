@@ -84,6 +84,24 @@ def test_a_crowd_of_near_copies_is_not_multiplied_with_itself(spark, monkeypatch
     assert rows_of(found.groupBy("component_id").count()) == [(0, 4000)] and sum(multiplied) < 1.5 * len(variants)
 
 
+def test_copies_that_are_edited_too_much_to_link_do_not_make_a_crowd_quadratic(spark, monkeypatch):
+    def counting(rows, *arguments):
+        multiplied.append(rows.count())
+        return frames.in_groups(rows, *arguments)
+
+    def variant(no: int) -> str:
+        places = range(5 + no % 150, 200, 6)[: 6 if no % 2 else 1]
+        return " ".join(f"v{no}" if no and place in places else word for place, word in enumerate(original))
+
+    original, multiplied = words(200, 0), []
+    monkeypatch.setattr(jaccard_join, "in_groups", counting)
+    variants = frame(spark, [(no, variant(no)) for no in range(2000)])
+    found = similar_documents(variants, 5, 0.8, sizes=BlockSizes(multiplied_rows=100))
+    assert rows_of(found, "doc_id", "component_id") == [(no, no if no % 2 else 0) for no in range(2000)]
+    with_leader, with_each_other = multiplied
+    assert with_leader < 2100 and with_each_other == 0
+
+
 def test_sets_whose_hashes_agree_in_one_half_stay_apart(spark, monkeypatch):
     whole = jaccard_join.fingerprints
     monkeypatch.setattr(jaccard_join, "fingerprints", lambda *sets: (whole(*sets)[0] % 16, whole(*sets)[1]))
