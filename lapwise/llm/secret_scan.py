@@ -99,7 +99,8 @@ class Scanner:
     measured against ``context`` characters on either side. Random strings cost about one byte a character, and names
     about half of that.
 
-    The body of a private key block is reported whole if any of its lines is novel.
+    The body of a private key block is reported whole if any of its lines is novel. The span of an assignment is its
+    value, or with ``whole_assignments`` all from its keyword on.
     """
 
     def __init__(
@@ -109,7 +110,9 @@ class Scanner:
         reach: int = 48,
         context: int = 512,
         min_length: int = 8,
+        whole_assignments: bool = False,
     ):
+        self._assigned_group = 0 if whole_assignments else 2
         self.min_novelty, self.reach, self.context = min_novelty, reach, context
         self._candidate = re.compile(f"{_CANDIDATE_CHARACTER}{{{min_length:d},}}=*")
         snake_case = "_".join(IDENTIFIER_WORDS)
@@ -126,7 +129,7 @@ class Scanner:
         """
         assigned = (match for match in _ASSIGNMENT.finditer(text) if len(match[2]) >= _SHORTEST_VALUE)
         found = [
-            *(Span("assign", *match.span(2)) for match in assigned),
+            *(Span("assign", *match.span(self._assigned_group)) for match in assigned),
             *(Span("access", *match.span()) for match in _ACCESS_KEY.finditer(text)),
             *(Span("hex", *match.span()) for match in _HEX.finditer(text)),
             *self._novel_spans(text, known),

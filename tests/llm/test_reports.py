@@ -119,11 +119,21 @@ def test_the_secret_digest_covers_only_the_spans_of_the_patterns(spark, tmp_path
     rows = [(1, "token = 9f3b07c1d2e84a6655f0ab17"), (2, None)]
     constant_rows(spark, rows, DOCUMENTS).write.parquet(f"{tmp_path}/documents.parquet")
     assert sorted(queries.secret_spans(spark, tmp_path).collect()) == [
-        (1, 1, 0, 1, sha256(b"assign:8:32,hex:8:32").hexdigest(), "assign:8:32,hex:8:32,novel:8:32", 1),
+        (1, 1, 0, 1, sha256(b"assign:0:32,hex:8:32").hexdigest(), "assign:0:32,hex:8:32,novel:8:32", 1),
         (2, 0, 0, 0, sha256().hexdigest(), "", 0),
     ]
 
 
+def test_an_assignment_is_listed_from_its_keyword_but_only_its_value_is_redacted(spark, tmp_path):
+    # The credentials are made up for the test.
+    rows = [(1, "é😀 PassWord : 'abc.12' api_key=short", "en", "src0", 36)]
+    (documents := constant_rows(spark, rows, DOCUMENTS)).write.parquet(f"{tmp_path}/documents.parquet")
+    listed = queries.secret_spans(spark, tmp_path)
+    assert rows_of(listed, "n_assign", "base_sha256") == [(1, sha256(b"assign:3:21").hexdigest())]
+    redacted = corpus_pipeline.redact_secrets(spark, documents, tmp_path)
+    assert rows_of(redacted, "text") == [("é😀 PassWord : '<redacted>' api_key=short",)]
+
+
 def test_the_counts_and_digests_of_secrets_equal_those_of_plain_patterns(spark):
     folder, wanted = sample_folder("sf0.01"), []
     patterns = [
@@ -133,7 +143,7 @@ def test_the_counts_and_digests_of_secrets_equal_those_of_plain_patterns(spark):
     ]
     for row in pd.read_parquet(f"{folder}/documents.parquet").itertuples():
         by_kind = [
-            [(kind, *match.span(1)) for match in re.finditer(pattern, row.text) if len(match[1]) >= least]
+            [(kind, *match.span()) for match in re.finditer(pattern, row.text) if len(match[1]) >= least]
             for kind, pattern, least in patterns
         ]
         listed = ",".join("{}:{}:{}".format(*span) for span in sorted(sum(by_kind, []), key=lambda span: span[1]))
