@@ -13,6 +13,7 @@ from lapwise.operators import pace
 from lapwise.operators.laps import CLEAN_COLUMNS, lap_preview, laps_with_meta, starter_grid
 from lapwise.operators.races import with_race
 from lapwise.scaling.joins import fits_in_broadcast, race_scope
+from lapwise.scaling.sizing import sized_shuffles
 from lapwise.session import run_together
 from lapwise.sources import files, lap_csv
 from lapwise.sources.parquet import Writer, write_tables
@@ -37,7 +38,8 @@ def write_analysis(data: TimingData, output: str, top: int = pace.TOP_DRIVERS) -
     ``lap_time_distribution``, ``lap_time_outliers`` and ``race_summary``, and the CSV export in
     ``clean_laps_csv``. A rerun replaces them all.
     """
-    return _analyse(data, top, partial(write_tables, folder=output), partial(lap_csv.replace_export, output=output))
+    with sized_shuffles(data["laps"]):
+        return _analyse(data, top, partial(write_tables, folder=output), partial(lap_csv.replace_export, output=output))
 
 
 def add_analysis(

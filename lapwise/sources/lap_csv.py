@@ -15,7 +15,7 @@ from lapwise.keys import DRIVE
 from lapwise.scaling import running
 from lapwise.scaling.groups import max_group_rows
 from lapwise.scaling.joins import join_summary
-from lapwise.sources import files
+from lapwise.sources import files, race_folders
 from lapwise.sources.constants import constant_rows
 from lapwise.sources.workspace import materialize, scratch_folder
 
@@ -219,6 +219,9 @@ def _write_headers(races: DataFrame, columns: list[str], folder: str) -> None:
 
 
 def _write(rows: DataFrame, load: _Load, folder: str, overwrite_mode: str) -> None:
+    if race_folders.is_new_and_mounted(rows.sparkSession, folder):
+        _write_new(rows.drop(_FOLDER), load, folder)
+        return
     (
         select_existing(_deal(rows, load), [*EXPORT_COLUMNS, _FOLDER])
         .sortWithinPartitions(_FOLDER, *_order(rows))
@@ -230,6 +233,23 @@ def _write(rows: DataFrame, load: _Load, folder: str, overwrite_mode: str) -> No
     )
 
 
+def _write_new(rows: DataFrame, load: _Load, folder: str) -> None:
+    line = F.concat_ws(",", *(_field(name, kind) for name, kind in rows.dtypes)).alias("line")
+    lines = _deal(rows, load).sortWithinPartitions("race_id", *_order(rows)).select("race_id", line)
+    names = load.races.dropna(subset=_FOLDER).withColumn("name", F.concat(F.lit(f"{_FOLDER}="), _FOLDER))
+    race_folders.write_new(lines, names, folder, "csv", header=",".join(rows.columns) + "\n")
+
+
+def _field(name: str, kind: str) -> Column:
+    """A value as Spark's writer puts it in ``_DIALECT``."""
+    text = F.col(name).cast("string")
+    if kind == "string":
+        needs_quotes = text.contains(",") | text.contains('"') | text.contains("\n") | text.contains("\r")
+        quoted = F.concat(F.lit('"'), F.replace(text, F.lit('"'), F.lit('""')), F.lit('"'))
+        text = F.when(needs_quotes, quoted).otherwise(text)
+    return F.coalesce(text, F.lit(""))
+
+
 def _deal(rows: DataFrame, load: _Load) -> DataFrame:
     """Send each race to one task, and a mass race's drives to consecutive ones, so that its files stay in order."""
     spark = rows.sparkSession
@@ -243,7 +263,9 @@ def _deal(rows: DataFrame, load: _Load) -> DataFrame:
         spread = F.least(F.ceil(F.col("race_laps") / most_rows), F.lit(tasks))
         first = F.pmod(F.xxhash64("race_id"), tasks - spread + 1)
         own = first + F.floor(F.col("laps_before") / F.col("race_laps") * spread)
-        rows, task = rows.join(placed.select(*DRIVE, own.alias("task")), DRIVE, "left"), F.coalesce("task", task)
+        # With its size known, the table of these drives is broadcast, and the laps are spared a shuffle.
+        dealt = materialize(placed.select(*DRIVE, own.alias("task")))
+        rows, task = rows.join(dealt, DRIVE, "left"), F.coalesce("task", task)
     return rows.repartitionById(tasks, task.cast("int"))
 
 
