@@ -1,8 +1,8 @@
 """Write timing databases as SQLite files, one for each season.
 
-A SQLite file has a single writer, so that is left as little to do as possible. Tasks encode the rows that they hold as
-small databases, in parallel and without a shuffle of single rows. One task for each season then has SQLite append
-those parts to the file, one at a time and without decoding them.
+A SQLite file has a single writer, so that is sent as little as possible. Tasks sort the rows that they hold and pack
+them into small compressed parts, column by column, in parallel and without a shuffle of single rows. One task for each
+season then appends those parts to the file, one at a time.
 
 SQLite needs a mounted file system to write to. If the output is elsewhere, the task puts its file together in the
 shared folder and uploads it in chunks. Only if that folder is not mounted either, or Arrow does not reach the output,
@@ -18,8 +18,10 @@ from itertools import groupby
 from operator import itemgetter
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -37,6 +39,9 @@ _PARTS = f"{FILE_SEASON} long, first_key long, part binary"
 # Spark's text writer ends a value with a line break. With these bytes before it, SQLite finds an unused empty block.
 _PADDING = bytes(511)
 _UPLOAD_BYTES = 8 << 20
+# Every version of SQLite takes this many values in one statement.
+_MOST_VALUES = 999
+_WAS_DOUBLE = {b"type": b"double"}
 
 
 def season_path(folder: str, season: int) -> str:
@@ -52,7 +57,7 @@ def write_seasons(tables: Mapping[str, DataFrame], seasons: list[int], folder: s
     """
     spark = next(iter(tables.values())).sparkSession
     script = "".join(_declaration(name, rows.drop(FILE_SEASON).schema) for name, rows in tables.items())
-    parts = reduce(DataFrame.unionByName, (_encode(name, rows, script) for name, rows in tables.items()))
+    parts = reduce(DataFrame.unionByName, (_encode(name, rows) for name, rows in tables.items()))
     task = F.array_position(F.lit(seasons).cast("array<long>"), F.col(FILE_SEASON)).cast("int") - 1
     in_order = parts.repartitionById(len(seasons), task).sortWithinPartitions("table_name", "first_key")
 
@@ -67,15 +72,17 @@ def write_seasons(tables: Mapping[str, DataFrame], seasons: list[int], folder: s
 
 def insert_rows(database: sqlite3.Connection, table: str, batch: pa.RecordBatch) -> None:
     """Append a batch whose columns are those of the table. NaN is stored as null."""
-
-    def values(column: pa.Array) -> list:
-        """NumPy is several times faster, but would turn integers with nulls among them into doubles."""
-        if pa.types.is_integer(column.type) and column.null_count:
-            return column.to_pylist()
-        return column.to_numpy(zero_copy_only=False).tolist()
-
-    statement = f"INSERT INTO [{table}] VALUES ({', '.join('?' * batch.num_columns)})"
-    database.executemany(statement, zip(*map(values, batch.columns)))
+    cells = np.empty((len(batch), batch.num_columns), object)
+    for no, column in enumerate(batch.columns):
+        # Python's driver binds NaN several times faster than None.
+        if column.null_count:
+            cells[:, no].fill(np.nan)
+        present = column.is_valid().to_numpy(zero_copy_only=False) if column.null_count else slice(None)
+        cells[present, no] = column.drop_null().to_numpy(zero_copy_only=False)
+    at_once, row = max(_MOST_VALUES // batch.num_columns, 1), f"({', '.join('?' * batch.num_columns)})"
+    for some, count in zip(np.split(cells, [len(cells) - len(cells) % at_once]), (at_once, 1)):
+        statement = f"INSERT OR FAIL INTO [{table}] VALUES {', '.join([row] * count)}"
+        database.executemany(statement, some.reshape(-1, count * batch.num_columns).tolist())
     database.commit()
 
 
@@ -89,24 +96,43 @@ def _declaration(table: str, schema: StructType) -> str:
     return "CREATE TABLE {} (\n    {}\n);\n".format(table, ",\n    ".join(lines))
 
 
-def _encode(table: str, rows: DataFrame, script: str) -> DataFrame:
-    """A small database for each batch of one season's rows."""
+def _encode(table: str, rows: DataFrame) -> DataFrame:
+    """A part for each batch of one season's rows."""
     keys = DATABASE_KEYS[table]
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for season in batch[FILE_SEASON].unique():
                 own = batch.filter(pc.equal(batch[FILE_SEASON], season)).drop_columns(FILE_SEASON)
-                with closing(sqlite3.connect(":memory:")) as database:
-                    database.executescript(script)
-                    insert_rows(database, table, own)
-                    part = database.serialize()
+                part = _pack(own)
                 yield pa.record_batch({FILE_SEASON: [season.as_py()], "first_key": own[keys[0]][:1], "part": [part]})
 
     parts = rows.sortWithinPartitions(FILE_SEASON, *keys).mapInArrow(encode, _PARTS)
     return parts.withColumn("table_name", F.lit(table))
 
 
+def _pack(batch: pa.RecordBatch) -> bytes:
+    """Measurements have few digits, so doubles go as their shortest exact text, which compresses far better."""
+    fields = [pa.field(f.name, pa.string(), metadata=_WAS_DOUBLE) if f.type == "double" else f for f in batch.schema]
+    split = {field.name: "DELTA_BINARY_PACKED" for field in fields if field.type == "int64"}
+    split |= {field.name: "DELTA_LENGTH_BYTE_ARRAY" for field in fields if field.metadata == _WAS_DOUBLE}
+    pq.write_table(
+        pa.table(batch).cast(pa.schema(fields)),
+        packed := pa.BufferOutputStream(),
+        compression="zstd",
+        use_dictionary=[field.name for field in fields if field.name not in split],
+        column_encoding=split,
+        write_statistics=False,
+    )
+    return packed.getvalue().to_pybytes()
+
+
+def _unpack(part: bytes) -> list[pa.RecordBatch]:
+    rows = pq.ParquetFile(pa.BufferReader(part)).read(use_threads=False)
+    fields = (field.with_type(pa.float64()) if field.metadata == _WAS_DOUBLE else field for field in rows.schema)
+    return rows.cast(pa.schema(fields)).to_batches()
+
+
 def _write_drafts(parts: DataFrame, seasons: list[int], script: str, drafts: str) -> dict[int, str]:
     """Each attempt of a task writes a file of its own, and only that of the attempt that Spark accepts is used."""
     spark, mounted = parts.sparkSession, task_files.mounted_path(drafts)
@@ -137,9 +163,8 @@ def _write_drafts(parts: DataFrame, seasons: list[int], script: str, drafts: str
 
 def _append_parts(database: sqlite3.Connection, script: str, parts: Iterable[dict]) -> None:
     # A draft that is not finished is never used, so it needs no journal, and no flush but the last.
-    database.executescript(f"PRAGMA journal_mode = OFF; PRAGMA synchronous = OFF; {script} ATTACH ':memory:' AS part")
+    database.executescript(f"PRAGMA journal_mode = OFF; PRAGMA synchronous = OFF; PRAGMA cache_size = -65536; {script}")
     for row in parts:
-        database.deserialize(row["part"], name="part")
-        database.execute("INSERT INTO main.[{0}] SELECT * FROM part.[{0}]".format(row["table_name"]))
-        database.commit()
-    database.executescript("DETACH part; PRAGMA synchronous = FULL; PRAGMA user_version = 1")
+        for batch in _unpack(row["part"]):
+            insert_rows(database, row["table_name"], batch)
+    database.executescript("PRAGMA synchronous = FULL; PRAGMA user_version = 1")

@@ -1,12 +1,17 @@
 """What keeps jobs within their time and memory when an archive has very many races."""
 
+import math
+import sqlite3
+from contextlib import closing
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from lapwise.dataset import TimingData
 from lapwise.plans.race_analysis import write_analysis
 from lapwise.scaling.sizing import TASK_BYTES_SETTING, sized_shuffles
-from lapwise.sources import race_folders
+from lapwise.sources import race_folders, sqlite_writer
 
 
 @pytest.fixture
@@ -44,3 +49,19 @@ def test_shuffle_partitions_follow_the_input_only_within_a_block(small_tasks, od
     with sized_shuffles(TimingData(small_tasks, odd_folder).clean_laps):
         assert 1 < int(small_tasks.conf.get("spark.sql.shuffle.partitions")) < 100
     assert small_tasks.conf.get("spark.sql.shuffle.partitions") == "1"
+
+
+def test_the_writer_of_a_season_is_sent_a_few_bytes_for_each_lap(spark):
+    keys = "id div 1000 race_id", "id div 20 % 50 lapno", "id % 20 position", "2019L file_season"
+    laps = spark.range(20_000, numPartitions=1).selectExpr(*keys, "(90000 + pmod(hash(id), 5000)) / 1000 laptime")
+    assert sum(len(row.part) for row in sqlite_writer._encode("laps", laps).collect()) < 5 * 20_000
+
+
+def test_packed_values_reach_the_database_unchanged():
+    numbers = [0.1 + 0.2, 5e-324, 1.7976931348623157e308, -math.inf, math.nan, None] * 100
+    wholes, texts = [2**63 - 1, -(2**63), None] * 200, ["", None, " é\0\n", "1.50"] * 150
+    part = sqlite_writer._pack(pa.record_batch([numbers, wholes, texts], names=["a", "b", "c"]))
+    with closing(sqlite3.connect(":memory:")) as database:
+        sqlite_writer._append_parts(database, "CREATE TABLE t (a, b, c);", [{"table_name": "t", "part": part}])
+        stored = database.execute("SELECT * FROM t").fetchall()
+    assert stored == [(a if a == a else None, b, c) for a, b, c in zip(numbers, wholes, texts)]
