@@ -13,6 +13,7 @@ from lapwise.operators.races import race_details
 from lapwise.operators.stints import fit_stints
 from lapwise.operators.yellows import neutralised_periods
 from lapwise.scaling.joins import join_summary
+from lapwise.scaling.sizing import sized_shuffles
 from lapwise.sources import files, race_json
 from lapwise.sources.workspace import materialize
 
@@ -38,12 +39,15 @@ def export_parameters(
     """
     data, folder = TimingData(spark, source), files.join(output, EXPORT_FOLDER)
     data.require(*INPUT_TABLES)
-    drivers = materialize(_driver_parameters(data if races is None else data.only_races(races), default_pit_loss_s))
+    chosen = data if races is None else data.only_races(races)
+    with sized_shuffles(data["laps"]):
+        drivers = materialize(_driver_parameters(chosen, default_pit_loss_s))
     written = drivers.select("race_id")
     if files.exists(spark, folder):
         scope = (data["laps"] if races is None else races).select("race_id").distinct()
         written = written.union(materialize(scope.join(race_json.read_races(spark, folder), "race_id", "left_semi")))
-    race_json.write_documents(_race_parameters(data, written.distinct()), drivers, folder)
+    with sized_shuffles(drivers):
+        race_json.write_documents(_race_parameters(data, written.distinct()), drivers, folder)
     return replay_documents(spark, folder)
 
 

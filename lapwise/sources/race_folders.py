@@ -7,6 +7,7 @@ files, and all other file systems, are left to Spark's writers.
 
 import uuid
 from collections.abc import Iterator
+from contextlib import AbstractContextManager
 from itertools import groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
@@ -18,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapwise.sources import files, task_files
+from lapwise.sources.workspace import temporary_setting
+
+_LISTING_TASKS_PER_CORE = 4
 
 
 def is_new_and_mounted(spark: SparkSession, folder: str) -> bool:
@@ -66,6 +70,12 @@ def write_new(lines: DataFrame, names: DataFrame, folder: str, extension: str, h
         files.remove_now(spark, hidden)
 
 
+def batched_listing(spark: SparkSession) -> AbstractContextManager[None]:
+    """Have readers that are made within a block list many folders in each task, instead of one."""
+    tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return temporary_setting(spark, "spark.sql.sources.parallelPartitionDiscovery.parallelism", str(tasks))
+
+
 def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, pa.Buffer]]:
     """Each race of each batch, with its texts end to end."""
     for batch in batches:

@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lapwise.scaling.joins import join_summary
+from lapwise.sources import race_folders
+from lapwise.sources.workspace import materialize
 
 # The fields of a document before its list of drivers, and those of a driver, in file order.
 RACE_FIELDS = {
@@ -43,17 +45,19 @@ def write_documents(races: DataFrame, drivers: DataFrame, folder: str) -> None:
     entries = drivers.select("race_id", "driver_id", F.concat(F.lit(_INDENT), _as_json(DRIVER_FIELDS)).alias("line"))
     is_last = F.lead(F.lit(False), 1, True).over(Window.partitionBy("race_id").orderBy("driver_id"))
     ending = F.when(is_last, _CLOSING).when(F.col("driver_id").isNotNull(), ",").otherwise("")
-    (
+    lines = (
         heads.unionByName(entries, allowMissingColumns=True)
         .repartition(int(races.sparkSession.conf.get("spark.sql.shuffle.partitions")), "race_id")
         .withColumn("line", F.concat("line", ending))
         .sortWithinPartitions("race_id", "driver_id")
         .select("race_id", "line")
-        .write.mode("overwrite")
-        .partitionBy("race_id")
-        .options(**_PLAIN_LINES, partitionOverwriteMode="dynamic")
-        .csv(str(folder))
     )
+    if race_folders.is_new_and_mounted(races.sparkSession, folder):
+        names = races.select("race_id", F.concat(F.lit("race_id="), "race_id").alias("name"))
+        race_folders.write_new(lines, names, folder, "json")
+    else:
+        writer = lines.write.mode("overwrite").partitionBy("race_id")
+        writer.options(**_PLAIN_LINES, partitionOverwriteMode="dynamic").csv(str(folder))
 
 
 def read_races(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +67,8 @@ def read_races(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """A row for each driver of each document, with the fields of both. A line that does not fit them is an error."""
-    lines, bare = _lines(spark, folder), F.regexp_replace("line", r"(,|\]\})\z", "")
+    # Opening the many small files is what takes the time, so that is done once for both kinds of lines.
+    lines, bare = materialize(_lines(spark, folder)), F.regexp_replace("line", r"(,|\]\})\z", "")
     entries = lines.where(F.col("line").startswith(_INDENT))
     drivers = entries.select("race_id", F.inline(F.array(_from_json(bare, DRIVER_FIELDS))))
     return join_summary(drivers, _races(lines), "race_id")
@@ -75,7 +80,8 @@ def _races(lines: DataFrame) -> DataFrame:
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.schema("line string, race_id bigint").options(**_PLAIN_LINES).csv(str(folder))
+    with race_folders.batched_listing(spark):
+        return spark.read.schema("line string, race_id bigint").text(str(folder)).where(F.trim("line") != "")
 
 
 def _as_json(fields: dict[str, str]) -> Column:

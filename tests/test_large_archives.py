@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from lapwise.dataset import TimingData
 from lapwise.plans.race_analysis import write_analysis
+from lapwise.plans.race_parameters import export_parameters
 from lapwise.scaling.sizing import TASK_BYTES_SETTING, sized_shuffles
 from lapwise.sources import race_folders, sqlite_writer
 
@@ -65,3 +66,13 @@ def test_packed_values_reach_the_database_unchanged():
         sqlite_writer._append_parts(database, "CREATE TABLE t (a, b, c);", [{"table_name": "t", "part": part}])
         stored = database.execute("SELECT * FROM t").fetchall()
     assert stored == [(a if a == a else None, b, c) for a, b, c in zip(numbers, wholes, texts)]
+
+
+def test_first_documents_equal_those_of_a_rerun_and_are_opened_once(spark, odd_folder, tmp_path):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.delattr(DataFrameWriter, "csv")
+        replayed = export_parameters(spark, odd_folder, tmp_path)
+    assert not any(path.endswith(".json") for path in replayed.inputFiles())
+    first = contents(tmp_path, "race_parameters/*/*.json")
+    export_parameters(spark, odd_folder, tmp_path)
+    assert len(first) > 1 and first == contents(tmp_path, "race_parameters/*/*.json")
