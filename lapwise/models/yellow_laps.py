@@ -15,6 +15,7 @@ from lapwise.functions.tyres import WET_COMPOUNDS
 from lapwise.keys import along_drive, whole
 from lapwise.models.learning import FORECAST_SEASON, with_chance_of
 from lapwise.operators.yellows import covering_spans, yellow_spans
+from lapwise.scaling.sizing import sized_shuffles
 from lapwise.sources.workspace import materialize
 
 GREEN, SAFETY_CAR, VIRTUAL = "green", "SC", "VSC"
@@ -75,14 +76,14 @@ def _race_laps(laps: DataFrame, phases: DataFrame) -> DataFrame:
     summed = paced.groupBy("race_id", "lap", "season").agg(signs.alias("own"))
     in_race, nothing = Window.partitionBy("race_id").orderBy("lap"), F.array_repeat(F.lit(0.0), F.size("own"))
     nearby = (F.coalesce(F.lag("own", step).over(in_race), nothing) for step in range(-_NEIGHBOURS, _NEIGHBOURS + 1))
-    return materialize(
-        summed.join(yellow_spans(phases), "race_id", "left").select(
-            *("race_id", "lap", "season"),
-            F.concat(*nearby, F.array((F.col("lap") == 1).cast("double"))).alias("signs"),
-            _label().alias("label"),
-            F.isnotnull("yellow_spans").alias("has_phases"),
-        )
+    labelled = summed.join(yellow_spans(phases), "race_id", "left").select(
+        *("race_id", "lap", "season"),
+        F.concat(*nearby, F.array((F.col("lap") == 1).cast("double"))).alias("signs"),
+        _label().alias("label"),
+        F.isnotnull("yellow_spans").alias("has_phases"),
     )
+    with sized_shuffles(laps):
+        return materialize(labelled)
 
 
 def _label() -> Column:

@@ -11,8 +11,10 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from lapwise.dataset import TimingData
 from lapwise.plans.race_analysis import write_analysis
 from lapwise.plans.race_parameters import export_parameters
+from lapwise.queries import learned
 from lapwise.scaling.sizing import TASK_BYTES_SETTING, sized_shuffles
 from lapwise.sources import race_folders, sqlite_writer
+from tests.support import assert_same
 
 
 @pytest.fixture
@@ -76,3 +78,9 @@ def test_first_documents_equal_those_of_a_rerun_and_are_opened_once(spark, odd_f
     first = contents(tmp_path, "race_parameters/*/*.json")
     export_parameters(spark, odd_folder, tmp_path)
     assert len(first) > 1 and first == contents(tmp_path, "race_parameters/*/*.json")
+
+
+def test_unrecorded_phases_are_sought_in_as_many_tasks_as_the_laps_need(spark, small_tasks, odd_folder):
+    found = learned.unrecorded_yellow_phases(small_tasks, odd_folder)
+    assert len(found.inputFiles()) > 1
+    assert_same(found, learned.unrecorded_yellow_phases(spark, odd_folder), tolerance=1e-5)
