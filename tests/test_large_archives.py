@@ -84,3 +84,9 @@ def test_unrecorded_phases_are_sought_in_as_many_tasks_as_the_laps_need(spark, s
     found = learned.unrecorded_yellow_phases(small_tasks, odd_folder)
     assert len(found.inputFiles()) > 1
     assert_same(found, learned.unrecorded_yellow_phases(spark, odd_folder), tolerance=1e-5)
+
+
+def test_yellow_laps_are_detected_in_as_many_tasks_as_the_laps_need(spark, small_tasks, odd_folder):
+    found = learned.yellow_phase_detection(small_tasks, odd_folder)
+    assert len(found.inputFiles()) > 1
+    assert_same(found, learned.yellow_phase_detection(spark, odd_folder))
