@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from lapwise.functions.numbers import is_positive
 from lapwise.functions.windows import on_adjacent_lap
-from lapwise.keys import DRIVE, so_far
+from lapwise.keys import DRIVE, STORED_LAP, so_far
 from lapwise.scaling.inversions import count_inversions
+from lapwise.scaling.sizing import spread
 from lapwise.sources.workspace import materialize
 
 BATTLE_INTERVAL_S = 1.0
@@ -19,7 +20,7 @@ UNDERCUT_WINDOW_LAPS = 5
 
 def lap_positions(laps: DataFrame) -> DataFrame:
     """One row per driver and race lap, with ``is_pit``. Of a repeated lap, the better position counts."""
-    driven = laps.where((F.col("lapno") >= 1) & F.col("driver_id").isNotNull())
+    driven = spread(laps.where((F.col("lapno") >= 1) & F.col("driver_id").isNotNull()), *DRIVE)
     return (
         driven.withColumn("repeated", F.lag("lapno").over(_by_lap()).eqNullSafe(F.col("lapno")))
         .where(~F.col("repeated"))
@@ -69,7 +70,8 @@ def close_battles(
     chases = (
         positions.withColumn("is_chaser", F.explode(roles))
         .withColumn("position", F.when(is_chaser, F.col("position")).otherwise(_place_behind()))
-        .groupBy("race_id", "lapno", "position")
+        .transform(spread, *STORED_LAP)
+        .groupBy(*STORED_LAP)
         .agg(
             *(F.max(F.when(is_chaser, F.col(name))).alias(name) for name in ("driver_id", "interval")),
             F.max(F.when(~is_chaser, F.col("driver_id"))).alias("ahead_driver_id"),
@@ -77,7 +79,7 @@ def close_battles(
         .where(F.col("driver_id") != F.col("ahead_driver_id"))
     )
     return (
-        _number_runs(chases, _by_lap(), "ahead_driver_id", "battle_no")
+        _number_runs(spread(chases, *DRIVE), _by_lap(), "ahead_driver_id", "battle_no")
         .groupBy(*DRIVE, "battle_no", "ahead_driver_id")
         .agg(*_lap_range(), F.avg("interval").alias("mean_interval_s"), F.min("interval").alias("min_interval_s"))
         .where(F.col("laps") >= min_laps)

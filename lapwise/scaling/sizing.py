@@ -35,6 +35,20 @@ def sized_shuffles(rows: DataFrame) -> Iterator[None]:
         yield
 
 
+def spread(rows: DataFrame, *keys: str) -> DataFrame:
+    """Like :func:`sized_shuffles` for a plan that runs later: shuffle by the keys of its next step.
+
+    Tables that give no core more than one task's share are left to Spark, as are those stored in buckets by these keys.
+    """
+    spark, tasks = rows.sparkSession, _tasks_for(rows)
+    if tasks <= min(spark.sparkContext.defaultParallelism, int(spark.conf.get(_PARTITIONS_SETTING))):
+        return rows
+    buckets = (table.bucketSpec().get() for table in _stored_tables(rows) if table.bucketSpec().isDefined())
+    if any(spec.bucketColumnNames().mkString(",") == ",".join(keys) for spec in buckets):
+        return rows
+    return rows.repartition(tasks, *keys)
+
+
 def _task_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(TASK_BYTES_SETTING, str(DEFAULT_TASK_BYTES)))
 

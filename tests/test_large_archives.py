@@ -1,6 +1,7 @@
 """What keeps jobs within their time and memory when an archive has very many races."""
 
 import math
+import re
 import sqlite3
 from contextlib import closing
 
@@ -11,10 +12,10 @@ from pyspark.sql import DataFrameWriter, SparkSession
 from lapwise.dataset import TimingData
 from lapwise.plans.race_analysis import write_analysis
 from lapwise.plans.race_parameters import export_parameters
-from lapwise.queries import learned
+from lapwise.queries import learned, racing
 from lapwise.scaling.sizing import TASK_BYTES_SETTING, sized_shuffles
 from lapwise.sources import race_folders, sqlite_writer
-from tests.support import assert_same
+from tests.support import assert_same, expected
 
 
 @pytest.fixture
@@ -90,3 +91,11 @@ def test_yellow_laps_are_detected_in_as_many_tasks_as_the_laps_need(spark, small
     found = learned.yellow_phase_detection(small_tasks, odd_folder)
     assert len(found.inputFiles()) > 1
     assert_same(found, learned.yellow_phase_detection(spark, odd_folder))
+
+
+def test_every_shuffle_of_the_battles_has_as_many_tasks_as_the_laps_need(small_tasks, odd_folder, capsys):
+    battles = racing.close_battles(small_tasks, odd_folder)
+    battles.explain()
+    tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)
+    assert len(tasks) == 3 and min(map(int, tasks)) > 1
+    assert_same(battles, expected(odd_folder, "close_battles"))
