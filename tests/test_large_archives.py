@@ -10,11 +10,13 @@ import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
 
 from lapwise.dataset import TimingData
+from lapwise.models import podiums
 from lapwise.plans.race_analysis import write_analysis
 from lapwise.plans.race_parameters import export_parameters
 from lapwise.queries import learned, racing
 from lapwise.scaling.sizing import TASK_BYTES_SETTING, sized_shuffles
 from lapwise.sources import race_folders, sqlite_writer
+from lapwise.sources.workspace import materialize
 from tests.support import assert_same, expected
 
 
@@ -99,3 +101,14 @@ def test_every_shuffle_of_the_battles_has_as_many_tasks_as_the_laps_need(small_t
     tasks = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", capsys.readouterr().out)
     assert len(tasks) == 3 and min(map(int, tasks)) > 1
     assert_same(battles, expected(odd_folder, "close_battles"))
+
+
+def test_podiums_are_forecast_in_as_many_tasks_as_the_laps_need(spark, small_tasks, odd_folder, monkeypatch):
+    def counting(rows):
+        tasks.append(len((stored := materialize(rows)).inputFiles()))
+        return stored
+
+    wanted, tasks = learned.podium_forecast(spark, odd_folder), []
+    monkeypatch.setattr(podiums, "materialize", counting)
+    assert_same(learned.podium_forecast(small_tasks, odd_folder), wanted, tolerance=1e-5)
+    assert tasks[0] > 1
