@@ -131,11 +131,12 @@ def read_laps(
     paths = [str(folder)] if race_ids is None else _race_paths(spark, folder, race_ids)
     if not paths:
         return constant_rows(spark, [], schema)
-    rows = (
-        spark.read.schema(schema)
-        .options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False, recursiveFileLookup=True)
-        .csv(paths)
-    )
+    with race_folders.batched_listing(spark):
+        rows = (
+            spark.read.schema(schema)
+            .options(**_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False, recursiveFileLookup=True)
+            .csv(paths)
+        )
     return rows.fillna("", [name for name in ("compound", "nextcompound") if name in written])
 
 

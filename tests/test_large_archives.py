@@ -15,7 +15,7 @@ from lapwise.plans.race_analysis import write_analysis
 from lapwise.plans.race_parameters import export_parameters
 from lapwise.queries import learned, racing
 from lapwise.scaling.sizing import TASK_BYTES_SETTING, sized_shuffles
-from lapwise.sources import race_folders, sqlite_writer
+from lapwise.sources import lap_csv, race_folders, sqlite_writer
 from lapwise.sources.workspace import materialize
 from tests.support import assert_same, expected
 
@@ -112,3 +112,17 @@ def test_podiums_are_forecast_in_as_many_tasks_as_the_laps_need(spark, small_tas
     monkeypatch.setattr(podiums, "materialize", counting)
     assert_same(learned.podium_forecast(small_tasks, odd_folder), wanted, tolerance=1e-5)
     assert tasks[0] > 1
+
+
+def test_an_export_is_listed_in_far_fewer_tasks_than_it_has_races(spark, tmp_path):
+    context, tracker = spark.sparkContext, spark.sparkContext.statusTracker()
+    races = 40 * context.defaultParallelism
+    lap_csv.write_laps(spark.range(races).toDF("race_id"), tmp_path)
+    context.setJobGroup(tmp_path.name, "listing")
+    try:
+        exported = lap_csv.read_laps(spark, tmp_path, ["race_id"])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert exported.count() == races
+    stages = [stage for job in tracker.getJobIdsForGroup(tmp_path.name) for stage in tracker.getJobInfo(job).stageIds]
+    assert 0 < sum(tracker.getStageInfo(stage).numTasks for stage in stages) <= races / 10
