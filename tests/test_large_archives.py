@@ -6,18 +6,20 @@ import sqlite3
 from contextlib import closing
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from lapwise.dataset import TimingData
-from lapwise.models import podiums
+from lapwise.models import podiums, yellow_laps
 from lapwise.plans.race_analysis import write_analysis
 from lapwise.plans.race_parameters import export_parameters
 from lapwise.queries import learned, racing
 from lapwise.scaling.sizing import TASK_BYTES_SETTING, sized_shuffles
 from lapwise.sources import lap_csv, race_folders, sqlite_writer
 from lapwise.sources.workspace import materialize
-from tests.support import assert_same, expected
+from tests.support import assert_same, drive, expected, write_folder
 
 
 @pytest.fixture
@@ -57,6 +59,14 @@ def test_shuffle_partitions_follow_the_input_only_within_a_block(small_tasks, od
     assert small_tasks.conf.get("spark.sql.shuffle.partitions") == "1"
 
 
+@pytest.mark.parametrize(("given", "within"), [("1g", "40000"), ("1k", "1024")])
+def test_a_scan_task_is_only_ever_given_less_and_only_within_a_block(small_tasks, given, within):
+    small_tasks.conf.set("spark.sql.files.maxPartitionBytes", given)
+    with sized_shuffles(small_tasks.range(1)):
+        assert small_tasks.conf.get("spark.sql.files.maxPartitionBytes") == within
+    assert small_tasks.conf.get("spark.sql.files.maxPartitionBytes") == given
+
+
 def test_the_writer_of_a_season_is_sent_a_few_bytes_for_each_lap(spark):
     keys = "id div 1000 race_id", "id div 20 % 50 lapno", "id % 20 position", "2019L file_season"
     laps = spark.range(20_000, numPartitions=1).selectExpr(*keys, "(90000 + pmod(hash(id), 5000)) / 1000 laptime")
@@ -95,6 +105,28 @@ def test_yellow_laps_are_detected_in_as_many_tasks_as_the_laps_need(spark, small
     assert_same(found, learned.yellow_phase_detection(spark, odd_folder))
 
 
+def test_a_task_reads_no_more_laps_to_detect_yellow_ones_in_a_larger_archive(small_tasks, tmp_path, monkeypatch):
+    def counting(rows):
+        by_task = TimingData(small_tasks, folder)["laps"].groupBy(F.spark_partition_id()).count()
+        most_laps.append(by_task.agg(F.max("count")).first()[0])
+        return materialize(rows)
+
+    most_laps = []
+    monkeypatch.setattr(yellow_laps, "materialize", counting)
+    # As in a large archive, the number of cores does not decide how the files are split.
+    small_tasks.conf.set("spark.sql.files.minPartitionNum", "1")
+    for races in (50, 200):
+        folder = write_folder(
+            tmp_path / str(races),
+            laps=[lap for race_id in range(races) for lap in drive(*[(90,)] * 40, race_id=race_id)],
+            races=[{"id": race_id, "season": 2019} for race_id in range(races)],
+            drivers=[{"id": 1}],
+        )
+        pq.write_table(pq.read_table(f"{folder}/laps.parquet"), f"{folder}/laps.parquet", row_group_size=100)
+        assert learned.yellow_phase_detection(small_tasks, folder).count() == races * 40
+    assert most_laps[1] <= 1.25 * most_laps[0]
+
+
 def test_every_shuffle_of_the_battles_has_as_many_tasks_as_the_laps_need(small_tasks, odd_folder, capsys):
     battles = racing.close_battles(small_tasks, odd_folder)
     battles.explain()
